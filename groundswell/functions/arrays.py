@@ -35,7 +35,8 @@ def per_matrix(function: Callable[[np.ndarray], Mapping[str, np.ndarray]], colum
         results = function(_matrix(arrays))
         return pa.StructArray.from_arrays([_arrow(values) for values in results.values()], list(results))
 
-    return F.arrow_udf(apply, f"struct<{fields}>")(column)
+    # Marked non-deterministic only to keep the optimizer from copying the call into every field that is read.
+    return F.arrow_udf(apply, f"struct<{fields}>").asNondeterministic()(column)
 
 
 def sum_over_matrices(rows: DataFrame, column: str, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

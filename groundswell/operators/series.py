@@ -41,14 +41,13 @@ def dense_series(lookback: Lookback) -> DataFrame:
     windows = lookback.rows.groupBy(*SERIES, F.expr(f"int({window_number('ts', width)} - {first_window}) AS slot")).agg(
         F.expr("sum(score) AS score"), F.expr("count(*) AS tier_rows")
     )
-    # Wrapping the map in an array binds it once; inlined, it would be rebuilt for every window.
-    zero_filled = f"""transform(
-        array(map_from_entries(sums)),
-        sum_at -> transform(sequence(0, {SERIES_LENGTH - 1}), slot -> coalesce(try_element_at(sum_at, slot), 0D)))[0]"""
+    zero_filled = f"transform(sequence(0, {SERIES_LENGTH - 1}), slot -> coalesce(try_element_at(sum_at, slot), 0D))"
     return (
         windows.groupBy(*SERIES)
         .agg(F.expr("sum(tier_rows) AS tier_rows"), F.expr("collect_list(struct(slot, score)) AS sums"))
         .where(lookback.is_eligible)
+        # Behind a generator the map is built once; inlined, it would be rebuilt for every window.
+        .selectExpr(*SERIES, "explode(array(map_from_entries(sums))) AS sum_at")
         .selectExpr(*SERIES, f"{first_window} AS first_window", f"{width} AS window_s", f"{zero_filled} AS scores")
     )
 
