@@ -1 +1,5 @@
-"""SQL expression builders, and the NumPy helpers that run inside tasks."""
+"""Column expressions, and the small NumPy helpers that run inside tasks."""
+
+from pyspark.sql import Column
+
+ColumnOrName = Column | str

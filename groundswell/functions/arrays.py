@@ -1,4 +1,4 @@
-"""Bridges from array columns to NumPy, through Arrow batches."""
+"""Helpers for array columns, and bridges from them to NumPy through Arrow batches."""
 
 from collections.abc import Callable, Iterator, Mapping
 
@@ -7,36 +7,47 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.functions import ColumnOrName
 
-def _matrix(arrays: pa.ListArray) -> np.ndarray:
+
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row. Spark would repeat it wherever a lambda mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def array_sum(values: ColumnOrName, term: Callable[[Column], Column] = lambda element: element) -> Column:
+    """The sum of ``term`` over an array's elements, added in order."""
+    return F.aggregate(values, F.lit(0.0), lambda total, element: total + term(element))
+
+
+def _to_matrix(arrays: pa.ListArray) -> np.ndarray:
     return arrays.flatten().to_numpy().reshape(len(arrays), -1)
 
 
-def _arrow(values: np.ndarray) -> pa.Array:
+def _to_arrow(values: np.ndarray) -> pa.Array:
     if values.ndim == 1:
         return pa.array(values)
     return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
 
 
-def per_array(function: Callable[[np.ndarray], float | int], column: str, result_type: str) -> Column:
+def per_array(function: Callable[[np.ndarray], float | int], column: ColumnOrName, result_type: str) -> Column:
     """Apply ``function`` to each array of a column whose arrays differ in length."""
 
     def apply(arrays: pa.Array) -> pa.Array:
-        values, bounds = arrays.values.to_numpy(), arrays.offsets.to_numpy()
+        values, bounds = arrays.values.to_numpy(), arrays.offsets.to_pylist()
         return pa.array([function(values[start:end]) for start, end in zip(bounds, bounds[1:])])
 
     return F.arrow_udf(apply, result_type)(column)
 
 
-def per_matrix(function: Callable[[np.ndarray], Mapping[str, np.ndarray]], column: str, fields: str) -> Column:
+def per_matrix(function: Callable[[np.ndarray], Mapping[str, np.ndarray]], column: ColumnOrName, fields: str) -> Column:
     """Apply ``function`` to batches of equally long arrays, one per matrix row, giving a struct of ``fields``."""
 
     def apply(arrays: pa.Array) -> pa.Array:
-        results = function(_matrix(arrays))
-        return pa.StructArray.from_arrays([_arrow(values) for values in results.values()], list(results))
+        results = function(_to_matrix(arrays))
+        return pa.StructArray.from_arrays([_to_arrow(values) for values in results.values()], list(results))
 
-    # Marked non-deterministic only to keep the optimizer from copying the call into every field that is read.
-    return F.arrow_udf(apply, f"struct<{fields}>").asNondeterministic()(column)
+    return F.arrow_udf(apply, f"struct<{fields}>")(column)
 
 
 def sum_over_matrices(rows: DataFrame, column: str, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
@@ -46,7 +57,7 @@ def sum_over_matrices(rows: DataFrame, column: str, function: Callable[[np.ndarr
     """
 
     def partition_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(function(_matrix(batch.column(0))) for batch in batches if batch.num_rows)
+        total = sum(function(_to_matrix(batch.column(0))) for batch in batches if batch.num_rows)
         if np.ndim(total):
             yield pa.record_batch({"slot": np.arange(len(total)), "total": total.astype(np.float64)})
 

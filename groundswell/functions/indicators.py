@@ -1,48 +1,68 @@
-"""SQL expressions for technical indicators over an array of evenly spaced values. Positions start at 1.
+"""Technical indicators over an array of evenly spaced values. Positions start at 1.
 
 The efficiency ratio and the adaptive average follow Kaufman (1995), *Smarter Trading*.
 """
 
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from groundswell.functions import ColumnOrName
+from groundswell.functions.arrays import array_sum, evaluated_once
+
 # Smoothing constants of the adaptive average: those of a 2-period and a 30-period exponential average.
 FASTEST = 2 / 3
 SLOWEST = 2 / 31
 
 
-def mean(values: str) -> str:
+def mean(values: ColumnOrName) -> Column:
     """The arithmetic mean."""
-    return f"(aggregate({values}, 0D, (total, x) -> total + x) / size({values}))"
+    return array_sum(values) / F.size(values)
 
 
-def sample_stddev(values: str) -> str:
+def sample_stddev(values: ColumnOrName) -> Column:
     """The sample standard deviation, in two passes; exactly 0 when all values are equal."""
-    squares = f"aggregate({values}, 0D, (total, x) -> total + (x - centre) * (x - centre))"
-    spread = f"sqrt(transform(array({mean(values)}), centre -> {squares})[0] / (size({values}) - 1))"
-    return f"IF(array_min({values}) = array_max({values}), 0D, {spread})"
+    squares = evaluated_once(mean(values), lambda centre: array_sum(values, lambda x: (x - centre) * (x - centre)))
+    return F.when(F.array_min(values) == F.array_max(values), 0.0).otherwise(F.sqrt(squares / (F.size(values) - 1)))
 
 
-def efficiency_ratio(values: str, position: int | str, period: int) -> str:
+def efficiency_ratio(values: ColumnOrName, position: Column, period: int) -> Column:
     """The net move over the ``period`` steps up to ``position``, divided by the path taken; 0 when flat."""
-    first = f"({position} - {period})"
-    move = f"abs(element_at({values}, {position}) - element_at({values}, {first}))"
-    path = f"aggregate(sequence({first}, {position} - 1), 0D, (path, i) -> path + abs({values}[i] - {values}[i - 1]))"
-    return f"least(coalesce(try_divide({move}, {path}), 0D), 1D)"
+
+    def distance(end: Column, steps: int) -> Column:
+        return F.abs(F.element_at(values, end) - F.element_at(values, end - steps))
+
+    path = array_sum(F.sequence(position - (period - 1), position), lambda end: distance(end, 1))
+    ratio = F.coalesce(F.try_divide(distance(position, period), path), F.lit(0.0))
+    return F.least(ratio, F.lit(1.0))
 
 
-def exponential_averages(values: str, period: int) -> str:
+def _append_step(averages: Column, weight: Column | float, value: Column) -> Column:
+    """Extend a list of averages by moving its last one towards ``value``."""
+    previous = F.element_at(averages, -1)
+    return F.array_append(averages, previous + (value - previous) * weight)
+
+
+def exponential_averages(values: ColumnOrName, period: int) -> Column:
     """The exponential moving average at every position from ``period`` on, seeded with the plain mean."""
-    step = f"element_at(averages, -1) + {2 / (period + 1)!r}D * (next - element_at(averages, -1))"
-    return f"""aggregate(
-        slice({values}, {period + 1}, size({values})),
-        array({mean(f"slice({values}, 1, {period})")}),
-        (averages, next) -> array_append(averages, {step}))"""
+    return F.aggregate(
+        F.slice(values, period + 1, F.size(values)),
+        F.array(mean(F.slice(values, 1, period))),
+        lambda averages, value: _append_step(averages, 2 / (period + 1), value),
+    )
 
 
-def adaptive_averages(values: str, period: int) -> str:
+def adaptive_averages(values: ColumnOrName, period: int) -> Column:
     """The adaptive moving average at every position after ``period``, seeded with the value at ``period``."""
-    weight = f"pow({efficiency_ratio(values, 't', period)} * {FASTEST - SLOWEST!r}D + {SLOWEST!r}D, 2)"
-    step = f"element_at(averages, -1) + {weight} * (element_at({values}, t) - element_at(averages, -1))"
-    return f"""aggregate(
-        sequence({period + 1}, size({values})),
-        array(element_at({values}, {period})),
-        (averages, t) -> array_append(averages, {step}),
-        averages -> slice(averages, 2, size(averages)))"""
+
+    def advance(averages: Column, position: Column) -> Column:
+        weight = F.pow(efficiency_ratio(values, position, period) * (FASTEST - SLOWEST) + SLOWEST, 2)
+        return _append_step(averages, weight, F.element_at(values, position))
+
+    return F.aggregate(
+        F.sequence(F.lit(period + 1), F.size(values)),
+        F.array(F.element_at(values, period)),
+        advance,
+        finish=lambda averages: F.slice(averages, 2, F.size(averages)),
+    )

@@ -1,59 +1,67 @@
-"""SQL expressions on timestamps. They work on epoch microseconds, so the session's time zone never matters."""
+"""Expressions on timestamps. They count from the Unix epoch, so the session's time zone never matters."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from groundswell.timeline import DAY_S, SECOND_US, to_micros
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from groundswell.functions import ColumnOrName
+from groundswell.timeline import DAY_S, SECOND_US, TimeRange, to_micros
 
-def instant(moment: datetime) -> str:
+
+def instant(moment: datetime) -> Column:
     """A timestamp literal."""
-    return f"timestamp_micros({to_micros(moment)}L)"
+    return F.timestamp_micros(F.lit(to_micros(moment)))
+
+
+def within(span: TimeRange, time: str = "ts") -> Column:
+    """Whether a timestamp column lies in ``span``, in a form that Spark pushes down to the scan."""
+    bounds = {">=": span.start_us, "<": span.end_us}
+    tests = [f"`{time}` {test} timestamp_micros({bound})" for test, bound in bounds.items() if bound is not None]
+    return F.expr(" AND ".join(tests) or "true")
 
 
-def window_number(time: str, width_s: int | str) -> str:
+def window_number(time: ColumnOrName, width_s: int | Column) -> Column:
     """How many whole windows lie between the epoch and ``time``; negative before 1970."""
-    width = f"({width_s} * {SECOND_US}L)"
-    return f"((unix_micros({time}) - pmod(unix_micros({time}), {width})) div {width})"
+    return F.floor(F.unix_seconds(time) / width_s)
 
 
-def window_start(time: str, width_s: int) -> str:
+def window_start(time: ColumnOrName, width_s: int) -> Column:
     """The start of the window that holds ``time``."""
-    return f"timestamp_seconds({window_number(time, width_s)} * {width_s})"
+    return F.timestamp_seconds(window_number(time, width_s) * width_s)
 
 
-def window_end(time: str, *widths_s: int) -> str:
-    """The stamp that ``time`` gets from rolling up through ``widths_s``, each end deciding the next window."""
-    if not widths_s:
-        return time
-    seconds = f"({window_number(time, widths_s[0])} + 1) * {widths_s[0]}"
-    for width in widths_s[1:]:
-        seconds = f"(floor({seconds} / {width}D) + 1) * {width}"
-    return f"timestamp_seconds({seconds})"
+def window_end(time: ColumnOrName, width_s: int, *coarser_widths_s: int) -> Column:
+    """The stamp that ``time`` gets from rolling up through the widths, each end deciding the next window."""
+    seconds = F.unix_seconds(time)
+    for width in (width_s, *coarser_widths_s):
+        seconds = (F.floor(seconds / width) + 1) * width
+    return F.timestamp_seconds(seconds)
 
 
-def shifted(time: str, seconds: int | str) -> str:
+def shifted(time: ColumnOrName, seconds: int | Column) -> Column:
     """``time`` plus a whole number of seconds."""
-    return f"timestamp_micros(unix_micros({time}) + {seconds} * {SECOND_US}L)"
+    return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("bigint") * SECOND_US)
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Seconds from ``start`` to ``end``, fractions included."""
-    return f"((unix_micros({end}) - unix_micros({start})) / {SECOND_US}D)"
+    return (F.unix_micros(end) - F.unix_micros(start)) / SECOND_US
 
 
-def utc_date(time: str) -> str:
+def utc_date(time: ColumnOrName) -> Column:
     """The UTC date of ``time``."""
-    return f"date_from_unix_date({window_number(time, DAY_S)})"
+    return F.date_from_unix_date(window_number(time, DAY_S))
 
 
-def as_utc(local_time: str) -> str:
-    """The instant that a ``TIMESTAMP_NTZ`` names when read as UTC."""
-    return f"timestamp_seconds(CAST({local_time} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS DECIMAL(20, 6)))"
+def as_utc(local_time: str) -> Column:
+    """The instant that a ``TIMESTAMP_NTZ`` column names when read as UTC."""
+    since_epoch = F.col(local_time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_seconds(since_epoch.cast("decimal(20, 6)"))
 
 
-def decayed(score: str, time: str, at: str, decay_per_s: float | str) -> str:
-    """What a score from ``time`` is worth at the time ``at``. The rate is a number or a SQL expression."""
-    rate = decay_per_s if isinstance(decay_per_s, str) else f"{decay_per_s!r}D"
-    return f"({score} * exp({rate} * {seconds_between(time, at)}))"
+def decay_weight(time: ColumnOrName, at: ColumnOrName, decay_per_s: float | Column) -> Column:
+    """The share of a score from ``time`` that is left at the time ``at``."""
+    return F.exp(seconds_between(time, at) * decay_per_s)

@@ -3,60 +3,87 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-
-from groundswell.operators.events import message_writes, parse_events, rejected_messages
-from groundswell.operators.points import POINT_IDENTITY, compact
-from groundswell.runtime import concurrently, materialize
-from groundswell.schemas import INPUTS, POINT_FIELDS, POINT_KEY, RAW_TIER
-from groundswell.sources.archive import REJECTED_LINES, read_archive
-from groundswell.sources.store import Store
-from groundswell.sources.tables import TimeTable
-
-# Offsets and log positions cannot be compared, so any message replaces a point that came from the write log.
-WRITE_ORDER = ("origin = 'message'", "seq")
-
-COMPACTED_POINTS = {**POINT_KEY, "seq": "bigint", "written_at": "timestamp", **POINT_FIELDS, "writes": "bigint"}
+from pyspark.sql import functions as F
+
+from groundswell.operators.events import parse_events, rejected_messages
+from groundswell.operators.points import POINT_IDENTITY, compact, latest, to_wide
+from groundswell.runtime import concurrently, materialize, spread_over_cores
+from groundswell.schemas import INPUTS, POINT_FIELDS, POINT_KEY
+from groundswell.sources.archive import read_archive
+from groundswell.sources.store import RAW_TIER, REJECTED_MESSAGES, Store
+from groundswell.sources.tables import Revision, TableSpec
+
+COMPACTED_POINTS = TableSpec(
+    "compacted_points",
+    {**POINT_KEY, "seq": "bigint", "written_at": "timestamp", **POINT_FIELDS, "writes": "bigint"},
+    POINT_IDENTITY,
+    time="ts",
+    sorted_by_time=True,
+)
+IMPORTED_POINTS = TableSpec(
+    "imported_points", {**POINT_KEY, **dict.fromkeys(POINT_FIELDS, "double")}, POINT_IDENTITY, time="ts"
+)
+REJECTED_WRITES = TableSpec("rejected_writes", INPUTS["raw_points"], ["seq"], time="written_at")
+REJECTED_LINES = TableSpec(
+    "rejected_lines",
+    {"file_name": "string", "payload": "string", "reason": "string", "lines": "bigint"},
+    ["payload", "file_name"],
+)
 
 
 def log_writes(log: DataFrame) -> DataFrame:
     """The rows of a write log that have a DOI, in the layout of the raw tier."""
-    return log.where("doi IS NOT NULL").selectExpr("*", "'stored' AS origin").selectExpr(*RAW_TIER)
+    return log.where("doi IS NOT NULL").withColumn("origin", F.lit("stored")).select(*RAW_TIER.columns)
 
 
-def store_writes(store: Store, writes: DataFrame) -> None:
-    """Upsert writes into the raw tier. The outcome does not depend on their order or on repeats."""
-    store.raw.merge(writes, WRITE_ORDER)
+def message_writes(parsed: DataFrame) -> DataFrame:
+    """The valid ones of parsed topic messages in the layout of the raw tier, ordered by their offset."""
+    valid = parsed.where("reason IS NULL").withColumnsRenamed({"msg_offset": "seq", "received_at": "written_at"})
+    return valid.withColumn("origin", F.lit("message")).select(*RAW_TIER.columns)
+
 
+def store_writes(store: Store, writes: DataFrame, batch: str | None = None) -> Revision:
+    """Upsert writes into the raw tier. The outcome does not depend on their order or on repeats."""
+    winners = latest(writes, RAW_TIER.keys, [F.expr(order) for order in RAW_TIER.version])
+    return store[RAW_TIER].upsert(winners, batch)
 
-def store_messages(store: Store, messages: DataFrame, log: DataFrame | None = None) -> DataFrame:
-    """Upsert the valid messages, and any write ``log``, into the raw tier and quarantine the other messages.
 
-    Returns all messages as parsed.
-    """
-    parsed = materialize(parse_events(messages))
+def store_messages(
+    store: Store, messages: DataFrame, log: DataFrame | None = None, batch: str | None = None
+) -> Revision:
+    """Upsert the valid messages, and any write ``log``, into the raw tier and quarantine the other messages."""
+    parsed = materialize(parse_events(spread_over_cores(messages)))
     writes = message_writes(parsed) if log is None else message_writes(parsed).unionByName(log_writes(log))
-    concurrently(
+    stored, _ = concurrently(
         store.spark,
-        lambda: store_writes(store, writes),
-        lambda: store.rejected_messages.upsert(rejected_messages(parsed)),
+        lambda: store_writes(store, writes, batch),
+        lambda: store[REJECTED_MESSAGES].upsert(rejected_messages(parsed), batch),
     )
-    return parsed
+    return stored
+
+
+def quarantine_messages(store: Store, messages: DataFrame) -> None:
+    """Quarantine the invalid messages without storing the valid ones."""
+    store[REJECTED_MESSAGES].upsert(rejected_messages(parse_events(spread_over_cores(messages))))
 
 
 def replay_archive(store: Store, folder: str) -> DataFrame:
-    """The flat events of a JSON-lines archive, one per valid line. Other lines go to ``rejected_lines``."""
+    """The flat events of a JSON-lines archive, one per valid line. Other lines go to :data:`REJECTED_LINES`."""
     parsed = materialize(parse_events(read_archive(store.spark, folder)))
-    store.keyed_table("rejected_lines", REJECTED_LINES, ["file_name"]).upsert(parsed.where("reason IS NOT NULL"))
-    return parsed.where("reason IS NULL").selectExpr(*POINT_KEY, *POINT_FIELDS)
+    invalid = parsed.where("reason IS NOT NULL").groupBy("file_name", "payload", "reason")
+    store[REJECTED_LINES].upsert(invalid.agg(F.count("*").alias("lines")))
+    return parsed.where("reason IS NULL").select(*POINT_KEY, *POINT_FIELDS)
 
 
-def compact_log(store: Store, log: DataFrame) -> TimeTable:
-    """Store a write log as ``compacted_points``, one row per point. Writes without a DOI go to ``rejected_writes``."""
-    compacted = store.time_table("compacted_points", COMPACTED_POINTS, POINT_IDENTITY)
-    rejected = store.time_table("rejected_writes", INPUTS["raw_points"], ["seq"])
+def compact_log(store: Store, log: DataFrame) -> None:
+    """Store a write log as :data:`COMPACTED_POINTS`. Writes without a DOI go to :data:`REJECTED_WRITES`."""
     concurrently(
         store.spark,
-        lambda: compacted.upsert(compact(log)),
-        lambda: rejected.upsert(log.where("doi IS NULL").distinct()),
+        lambda: store[COMPACTED_POINTS].upsert(compact(log)),
+        lambda: store[REJECTED_WRITES].upsert(log.where("doi IS NULL").distinct()),
     )
-    return compacted
+
+
+def import_fields(store: Store, field_writes: DataFrame) -> None:
+    """Store another system's one-field-per-row export as the wide :data:`IMPORTED_POINTS`."""
+    store[IMPORTED_POINTS].upsert(to_wide(field_writes))

@@ -1,76 +1,91 @@
-"""Publish what readers see: KPIs, the trend snapshot and its history, the topic table and digests."""
+"""Publish what readers see: KPIs, the trend snapshot and its history, topic tables and digests."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from groundswell.functions.time import instant
-from groundswell.operators.charts import rank_listed, with_publication
-from groundswell.operators.digest import digests, top_publications
+from groundswell.jobs.tiers import expire_kpis
+from groundswell.operators.charts import rank_listed, ranked_by_score, with_publication
+from groundswell.operators.digest import BOARD, digests, top_publications
 from groundswell.operators.kpis import global_kpis, minutely_kpis
 from groundswell.operators.lookback import Lookback
 from groundswell.operators.topics import topic_members, topic_trends
 from groundswell.operators.trends import trend_table
-from groundswell.runtime import concurrently, materialize
-from groundswell.settings import COVID, KPI_RETENTION_S, TODAY, Horizon, Topic
+from groundswell.runtime import materialize
+from groundswell.schemas import LEADERBOARD_KEY
+from groundswell.settings import COVID, TODAY, Horizon, Topic
 from groundswell.sources.inputs import Inputs
-from groundswell.sources.store import Store
-from groundswell.timeline import DAY_S, floor_time
+from groundswell.sources.store import HISTORY, KPIS, OUTBOX, SNAPSHOT, TOPIC_TRENDS, Store
+from groundswell.sources.tables import TableSpec
+from groundswell.timeline import DAY_S, TimeRange, floor_time
+
+LEADERBOARDS = TableSpec(
+    "leaderboards",
+    {**LEADERBOARD_KEY, "score": "double", "trending_ranking": "bigint", "topic_ranking": "bigint"},
+    list(LEADERBOARD_KEY),
+)
 
 
 def publish_kpis(store: Store, lookback: Lookback) -> None:
     """Add the runs' KPIs to the KPI table, in place of earlier results of the same horizon and time."""
-    store.kpis.upsert(global_kpis(lookback))
+    store[KPIS].upsert(global_kpis(lookback))
 
 
 def backfill_kpis(store: Store, tier_rows: DataFrame, horizon: Horizon, as_of: datetime) -> None:
     """Rebuild a horizon's minute-by-minute KPIs for the retention period, and drop older runs."""
-    store.kpis.expire(as_of - timedelta(seconds=KPI_RETENTION_S))
-    store.kpis.upsert(minutely_kpis(tier_rows, horizon, as_of))
+    expire_kpis(store, as_of)
+    store[KPIS].upsert(minutely_kpis(tier_rows, horizon, as_of))
+
+
+def record_trends(store: Store, lookback: Lookback) -> DataFrame:
+    """Compute the trends of any runs in one plan, add them to the history and return them."""
+    return store[HISTORY].upsert(trend_table(lookback)).rows
 
 
 def publish_trends(store: Store, lookback: Lookback) -> DataFrame:
-    """Compute the trends of one run time, swap them into the snapshot, add them to the history and return them.
+    """Record the trends of one run time, swap them into the snapshot and return them.
 
-    Nothing is written until all rows are computed. A horizon without trends keeps its old snapshot rows.
+    A horizon without trends keeps its old snapshot rows, and a failed computation publishes nothing.
     """
-    trends = materialize(trend_table(lookback))
-    concurrently(store.spark, lambda: store.history.write(trends), lambda: store.snapshot.write(trends))
+    trends = record_trends(store, lookback)
+    store[SNAPSHOT].replace_groups(trends)
     return trends
 
 
-def backfill_history(store: Store, lookback: Lookback) -> None:
-    """Add past runs to the trend history, all in one plan, and leave the snapshot alone."""
-    store.history.write(trend_table(lookback))
-
-
-def members_of(inputs: Inputs, topic: Topic = COVID) -> DataFrame:
-    """The publications that have the topic among their leading entities."""
-    return topic_members(inputs.leading_entities(), [topic])
-
-
-def refresh_topic_table(store: Store, trends: DataFrame, publications: DataFrame, members: DataFrame) -> None:
-    """Replace the topic table with the ranked ``trends`` of one topic's ``members``, unless a key would repeat."""
-    store.topic_trends.replace(with_publication(topic_trends(rank_listed(trends, publications), members), publications))
+def refresh_topic_table(store: Store, trends: DataFrame, inputs: Inputs, topic: Topic = COVID) -> None:
+    """Replace the topic table with those of the ranked ``trends`` that have the topic among their leading entities."""
+    members = topic_members(inputs.leading_entities(), [topic])
+    board = topic_trends(rank_listed(trends, inputs["publications"]), members)
+    store[TOPIC_TRENDS].replace(with_publication(board, inputs["publications"]))
 
 
 def read_topic_table(store: Store) -> DataFrame:
     """The stored topic table in rank order."""
-    return store.topic_trends.read().orderBy("trending_ranking", "duration", "publication_doi")
+    return store[TOPIC_TRENDS].read().orderBy("trending_ranking", "duration", "publication_doi")
+
+
+def publish_leaderboards(store: Store, boards: DataFrame) -> None:
+    """Replace :data:`LEADERBOARDS` with the boards of many topics, adding each row's rank within its board."""
+    store[LEADERBOARDS].replace(ranked_by_score(boards, BOARD, "topic_ranking"))
 
 
 def post_digests(store: Store, drafts: DataFrame, as_of: datetime) -> DataFrame:
-    """Put the publishable digests into the outbox, at most one per topic, duration and UTC day. Returns all drafts."""
+    """Put the publishable digests into the outbox and return all drafts.
+
+    A topic and duration get one digest per UTC day. It may have been sent already, so a later run leaves it alone.
+    """
+    day = floor_time(as_of, DAY_S)
     drafts = materialize(drafts)
-    store.outbox.upsert(drafts.where("publishable").selectExpr("*", f"{instant(floor_time(as_of, DAY_S))} AS day"))
+    due = drafts.where("publishable").withColumn("day", instant(day))
+    store[OUTBOX].upsert(due.join(store[OUTBOX].read(TimeRange.since(day)), list(OUTBOX.keys), "left_anti"))
     return drafts
 
 
 def post_daily_digest(store: Store, inputs: Inputs, as_of: datetime, topic: Topic = COVID) -> DataFrame:
     """Post today's leading publications of the stored topic table."""
-    board = store.topic_trends.read().where(f"duration = '{TODAY.name}'")
-    needed = board.select("topic", "duration", "publication_doi", "trending_ranking", "title")
-    top = top_publications(needed, inputs["publication_authors"], inputs["authors"])
+    board = store[TOPIC_TRENDS].read(group=TODAY.name).select(*BOARD, "publication_doi", "trending_ranking", "title")
+    top = top_publications(board, inputs["publication_authors"], inputs["authors"])
     return post_digests(store, digests(top, [topic], [TODAY.name]), as_of)

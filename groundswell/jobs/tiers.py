@@ -1,30 +1,34 @@
-"""Build, extend, repair, expire and check the stored tiers."""
+"""Build, extend, repair, expire and check the stored tiers.
+
+All rolled-up tiers lie in one table, so each job changes them together or not at all.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
-from functools import partial, reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.functions.time import window_end, window_number
+from groundswell.functions.time import within
 from groundswell.jobs.ingest import log_writes, store_writes
 from groundswell.operators.audits import tier_totals
-from groundswell.operators.points import POINT_IDENTITY, latest_points
-from groundswell.operators.rollup import cascade, downsample
+from groundswell.operators.points import latest_points
+from groundswell.operators.rollup import Stamps, cascade, revise_cascade, sharing_a_window
+from groundswell.operators.skew import fits_a_broadcast
 from groundswell.runtime import concurrently, literal_frame, materialize
 from groundswell.settings import KPI_RETENTION_S, Tier
-from groundswell.sources.store import Store
-from groundswell.timeline import ALL_TIME, DAY_S, TimeRange, floor_time
+from groundswell.sources.store import KPIS, RAW_TIER, ROLLED_TIERS, Store
+from groundswell.sources.tables import Revision, Slice
+from groundswell.timeline import ALL_TIME, TimeRange, floor_time
 
 # A scheduled run redoes the window before the newest closed one as well, to pick up slightly late rows.
 OVERLAP_WINDOWS = 2
-
-Stamps = Mapping[Tier, TimeRange]
+# The totals that every tier must share, each with the relative difference that rounding may cause.
+CONSERVED_TOTALS = {"dois": 0.0, "total_count": 0.0, "total_followers": 1e-9, "total_score": 1e-9}
 
 
 class ReconciliationError(RuntimeError):
@@ -36,39 +40,59 @@ def in_full(tiers: Iterable[Tier]) -> Stamps:
     return dict.fromkeys(tiers, ALL_TIME)
 
 
-def read_tiers(store: Store, stamps: Stamps) -> DataFrame:
-    """The given stamps of several stored tiers, told apart by a ``tier`` column."""
-    return reduce(DataFrame.union, (store.read_tier(tier, span) for tier, span in stamps.items()))
-
-
 def backfill(store: Store, log: DataFrame, stamps: Stamps) -> None:
-    """Fill the given stamps of a new store's tiers from a write log."""
+    """Fill the given stamps of a new store's tiers straight from a write log."""
     rolled = {tier: span for tier, span in stamps.items() if not tier.is_raw}
-    steps = [lambda: store.rolled.write(cascade(latest_points(log), rolled))] if rolled else []
-    for raw in stamps.keys() - rolled.keys():
-        steps.append(partial(store_writes, store, log_writes(log.where(stamps[raw].holds()))))
+    raw = TimeRange.hull(span for tier, span in stamps.items() if tier.is_raw)
+    steps = []
+    if rolled:
+        steps.append(lambda: store[ROLLED_TIERS].upsert(cascade(latest_points(log), rolled)))
+    if not raw.is_empty:
+        steps.append(lambda: store_writes(store, log_writes(log.where(within(raw)))))
     concurrently(store.spark, *steps)
 
 
-def _recomputable(store: Store, source: Tier, tier: Tier) -> TimeRange:
-    """The stamps of ``tier`` whose source rows are all still stored. Recomputing older ones would lose data."""
-    expired = store.mark(f"expired_before.{source.name}")
-    return TimeRange.since(expired and expired + timedelta(seconds=tier.grain_s))
+def _intact_stamps(store: Store) -> Stamps:
+    """The stamps of each tier whose source rows are all still stored. Recomputing older ones would lose data."""
+    intact = {}
+    for source, tier in pairwise(store.tiers):
+        expired = store.mark(f"expired_before.{source.name}")
+        intact[tier] = TimeRange.since(expired and expired + timedelta(seconds=tier.grain_s))
+    return intact
+
+
+def _revise(
+    store: Store,
+    stamps: Mapping[Tier, Sequence[TimeRange]],
+    is_new_point: Column,
+    is_revised: Column,
+    narrow: Callable[[DataFrame, Tier], DataFrame] = lambda rows, _: rows,
+) -> Revision:
+    """Recompute each tier's windows around ``stamps`` from its source, and upsert those that are revised."""
+
+    def read_for(tier: Tier, group: str | None) -> list[Slice]:
+        return [Slice(span.before_rollup(tier.grain_s), group) for span in stamps[tier]]
 
+    finest, table = store.rolled_tiers[0], store[ROLLED_TIERS]
+    points = narrow(store[RAW_TIER].current(read_for(finest, None)), finest).withColumn("is_new", is_new_point)
+    stored = {
+        source: narrow(table.versions(read_for(tier, source.name)), tier)
+        for source, tier in pairwise(store.rolled_tiers)
+        if table.parts(read_for(tier, source.name))
+    }
+    intact = _intact_stamps(store)
+    revised = {tier: is_revised & within(TimeRange.hull(stamps[tier]) & intact[tier]) for tier in store.rolled_tiers}
+    return table.upsert(revise_cascade(points, stored, revised))
 
-def _roll_up(store: Store, source: Tier, tier: Tier, stamps: TimeRange) -> None:
-    rows = store.tier(source).read((stamps & _recomputable(store, source, tier)).before_rollup(tier.grain_s))
-    store.tier(tier).upsert(downsample(rows, tier.grain_s))
 
+def recompute(store: Store, stamps: Stamps) -> Revision:
+    """Recompute and upsert the given stamps of every rolled-up tier from the stored tier before it."""
+    return _revise(store, {tier: [span] for tier, span in stamps.items()}, F.lit(True), F.lit(True))
 
-def rebuild(store: Store) -> None:
-    """Recompute every window, open ones included, from whatever the finer tiers still hold."""
-    raw, *rolled = store.tiers
-    if store.mark(f"expired_before.{raw.name}") is None:
-        store.rolled.write(cascade(store.raw.read(), in_full(rolled)))
-    else:
-        for source, tier in pairwise(store.tiers):
-            _roll_up(store, source, tier, ALL_TIME)
+
+def rebuild(store: Store) -> Revision:
+    """Recompute every window, open ones included, whose source rows are still stored."""
+    return recompute(store, _intact_stamps(store))
 
 
 def last_closed_windows(tier: Tier, as_of: datetime) -> TimeRange:
@@ -77,75 +101,66 @@ def last_closed_windows(tier: Tier, as_of: datetime) -> TimeRange:
     return TimeRange.through(newest, after=newest - timedelta(seconds=OVERLAP_WINDOWS * tier.grain_s))
 
 
-def scheduled_run(store: Store, as_of: datetime) -> Stamps:
-    """Recompute and upsert the last two closed windows of each tier, finest first. Returns their stamps."""
-    written = {}
-    for source, tier in pairwise(store.tiers):
-        written[tier] = last_closed_windows(tier, as_of)
-        _roll_up(store, source, tier, written[tier])
-    return written
+def scheduled_run(store: Store, as_of: datetime) -> Revision:
+    """Recompute and upsert the last two closed windows of each tier."""
+    return recompute(store, {tier: last_closed_windows(tier, as_of) for tier in store.rolled_tiers})
 
 
-def record_progress(store: Store, tier: Tier, as_of: datetime) -> None:
-    """Note that a tier holds every window that had closed by ``as_of``."""
-    store.advance(f"rolled_up_to.{tier.name}", floor_time(as_of, tier.grain_s))
+def record_progress(store: Store, as_of: datetime) -> None:
+    """Note that each tier holds every window that had closed by ``as_of``."""
+    store.advance({f"rolled_up_to.{tier.name}": floor_time(as_of, tier.grain_s) for tier in store.rolled_tiers})
 
 
-def catch_up(store: Store, as_of: datetime) -> Stamps:
-    """Add every window that closed between each tier's recorded progress and ``as_of``. Returns their stamps."""
-    added = {}
-    for source, tier in pairwise(store.tiers):
-        added[tier] = TimeRange.through(as_of, after=store.mark(f"rolled_up_to.{tier.name}"))
-        _roll_up(store, source, tier, added[tier])
-        record_progress(store, tier, as_of)
+def catch_up(store: Store, as_of: datetime) -> Revision:
+    """Add every window that closed between each tier's recorded progress and ``as_of``, so no gap remains."""
+    progress = {tier: store.mark(f"rolled_up_to.{tier.name}") for tier in store.rolled_tiers}
+    added = recompute(store, {tier: TimeRange.through(as_of, after=reached) for tier, reached in progress.items()})
+    record_progress(store, as_of)
     return added
 
 
-def _revisions(store: Store, changed: DataFrame) -> Iterator[tuple[Tier, DataFrame, list[TimeRange]]]:
-    """Per tier, the recomputed windows above the ``changed`` points and the time ranges that they lie in.
+def repair(store: Store, written: Revision) -> Revision:
+    """Revise the windows of all tiers that lie above the points which a write to the raw tier won.
 
-    Each tier is computed from the stored tier before it, so the caller must store one before asking for the next.
+    Only the periods that the write reached are read, and for a small write only the rows that share a window
+    with it. A window whose source rows have partly expired keeps its value.
     """
-    days = changed.groupBy(F.expr(window_number("ts", DAY_S)))
-    extents = days.agg(F.expr("min(unix_micros(ts)) AS first"), F.expr("max(unix_micros(ts)) AS last"))
-    spans = [TimeRange(day.first, day.last + 1) for day in extents.collect()]
-    for source, tier in pairwise(store.tiers):
-        intact = _recomputable(store, source, tier)
-        spans = [span.after_rollup(tier.grain_s) & intact for span in spans]
-        rows = store.tier(source).read_around([span.before_rollup(tier.grain_s) for span in spans])
-        changed = changed.selectExpr("doi", f"{window_end('ts', tier.grain_s)} AS ts").where(intact.holds())
-        yield tier, downsample(rows, tier.grain_s).join(changed, list(POINT_IDENTITY), "left_semi"), spans
+    stamps = {tier: [period.after_rollup(*tier.grains_s) for period in written.periods] for tier in store.rolled_tiers}
+    is_small = bool(store[ROLLED_TIERS].parts()) and fits_a_broadcast(written.rows)
 
+    def narrow(rows: DataFrame, tier: Tier) -> DataFrame:
+        return sharing_a_window(rows, written.rows, tier) if is_small else rows
 
-def repair(store: Store, changed: DataFrame) -> None:
-    """Revise the windows of all tiers that derive from the raw tier's ``changed`` points, given as ``(doi, ts)``.
+    return _revise(store, stamps, F.col("revision") == written.number, F.col("is_new"), narrow)
 
-    A window whose source rows have partly expired keeps its value. ``changed`` is read once per tier.
-    """
-    for tier, windows, _ in _revisions(store, changed):
-        store.tier(tier).upsert(windows)
+
+def repair_and_report(store: Store, written: Revision) -> DataFrame:
+    """Like :func:`repair`, returning the revised rows with the ``old_score`` and ``old_count`` that they replace."""
+    slices = [
+        Slice(period.after_rollup(*tier.grains_s), tier.name) for tier in store.rolled_tiers for period in written.periods
+    ]
+    old = store[ROLLED_TIERS].current(slices).selectExpr(*ROLLED_TIERS.keys, "score AS old_score", "count AS old_count")
+    return repair(store, written).rows.join(old, list(ROLLED_TIERS.keys), "left")
 
 
-def repair_and_report(store: Store, changed: DataFrame) -> DataFrame:
-    """Like :func:`repair`, returning the revised rows with their ``tier``, ``old_score`` and ``old_count``."""
-    reports = []
-    for tier, windows, spans in _revisions(store, changed):
-        old = store.tier(tier).read_around(spans).selectExpr("doi", "ts", "score AS old_score", "count AS old_count")
-        report = materialize(windows.join(old, list(POINT_IDENTITY), "left"))
-        store.tier(tier).upsert(report)
-        reports.append(report.selectExpr(f"'{tier.name}' AS tier", "*"))
-    return reduce(DataFrame.union, reports)
+def expire_kpis(store: Store, as_of: datetime) -> None:
+    """Remove the KPI runs that are older than their retention at ``as_of``."""
+    store[KPIS].expire([Slice(TimeRange.before(as_of - timedelta(seconds=KPI_RETENTION_S)))])
 
 
 def expire(store: Store, as_of: datetime) -> None:
     """Remove the tier rows and KPI runs that are older than their retention at ``as_of``."""
-    steps = [partial(store.kpis.expire, as_of - timedelta(seconds=KPI_RETENTION_S))]
-    for tier in store.tiers:
-        if cutoff := tier.expiry(as_of):
-            # Marked first: after a stop midway, no job may take the half-expired rows for complete.
-            store.advance(f"expired_before.{tier.name}", cutoff)
-            steps.append(partial(store.tier(tier).expire, cutoff))
-    concurrently(store.spark, *steps)
+    cutoffs = {tier: tier.expiry(as_of) for tier in store.tiers if tier.retention_s is not None}
+    # Marked first: after a stop midway, no job may take what is left of a window's rows for all of them.
+    store.advance({f"expired_before.{tier.name}": cutoff for tier, cutoff in cutoffs.items()})
+    raw = [Slice(TimeRange.before(cutoff)) for tier, cutoff in cutoffs.items() if tier.is_raw]
+    rolled = [Slice(TimeRange.before(cutoff), tier.name) for tier, cutoff in cutoffs.items() if not tier.is_raw]
+    concurrently(
+        store.spark,
+        lambda: store[RAW_TIER].expire(raw),
+        lambda: store[ROLLED_TIERS].expire(rolled),
+        lambda: expire_kpis(store, as_of),
+    )
 
 
 def reconcile(store: Store) -> DataFrame:
@@ -154,17 +169,17 @@ def reconcile(store: Store) -> DataFrame:
     Raises :class:`ReconciliationError` if a tier repeats a key or its totals differ from the raw tier's.
     """
     names = literal_frame(store.spark, [[tier.name] for tier in store.tiers], {"tier": "string"})
-    measured = names.join(tier_totals(read_tiers(store, in_full(store.tiers))), "tier", "left")
+    measured = names.join(tier_totals(store.read_tiers(in_full(store.tiers))), "tier", "left")
     measured = materialize(measured.fillna(0, ["tier_rows", "dois", "repeated_keys"]))
-    by_name = {row.tier: row for row in measured.collect()}
-    raw = by_name[store.tiers[0].name]
+    by_name = {row.tier: row for row in measured.take(len(store.tiers))}
+    raw = by_name[store.raw_tier.name]
     faults = [f"{name} repeats {row.repeated_keys} keys" for name, row in by_name.items() if row.repeated_keys]
     faults += [
         f"{name} has {total} {row[total]}, but {raw.tier} has {raw[total]}"
         for name, row in by_name.items()
-        for total, tolerance in (("dois", 0), ("total_count", 0), ("total_followers", 1e-9), ("total_score", 1e-9))
+        for total, tolerance in CONSERVED_TOTALS.items()
         if not math.isclose(row[total] or 0, raw[total] or 0, rel_tol=tolerance, abs_tol=tolerance)
     ]
     if faults:
         raise ReconciliationError("; ".join(faults))
-    return measured.selectExpr("* EXCEPT (repeated_keys)", f"try_divide(tier_rows, {raw.tier_rows}L) AS row_share")
+    return measured.drop("repeated_keys").withColumn("row_share", F.try_divide("tier_rows", F.lit(raw.tier_rows)))

@@ -1 +1 @@
-"""DataFrame-to-DataFrame transformations. None of them changes a stored table."""
+"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored."""

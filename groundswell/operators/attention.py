@@ -5,23 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.operators.ranking import with_mean_rank
-from groundswell.runtime import materialize
+from groundswell.operators.ranking import with_mean_ranks
 
 
 def attention_by_year(points: DataFrame, publications: DataFrame) -> DataFrame:
-    """Per year of publication: papers, posts, citations and Spearman's ``rank_correlation`` of the last two."""
-    posts = points.groupBy("doi").agg(F.expr("count(*) AS posts"))
-    dated = publications.where("year IS NOT NULL").join(posts, "doi", "left")
-    papers = materialize(dated.selectExpr("year", "coalesce(posts, 0) AS posts", "citation_count"))
+    """Per year of publication: papers, posts, citations and Spearman's ``rank_correlation`` of the last two.
 
-    totals = papers.groupBy("year").agg(
-        F.expr("count(*) AS papers"),
-        F.expr("count_if(posts > 0) AS discussed"),
-        F.expr("sum(posts) AS posts"),
-        F.expr("sum(citation_count) AS citations"),
+    Publications without a citation count are ranked apart and play no part in the correlation.
+    """
+    posts = points.groupBy("doi").agg(F.count("*").alias("posts"))
+    papers = (
+        publications.where("year IS NOT NULL")
+        .join(posts, "doi", "left")
+        .select("year", F.zeroifnull("posts").alias("posts"), "citation_count")
+        .withColumn("counted", F.isnotnull("citation_count"))
+    )
+    ranks = {"posts_rank": F.col("posts"), "citation_rank": F.zeroifnull("citation_count")}
+    x, y = (F.when(F.col("counted"), F.col(rank)) for rank in ranks)
+    return (
+        with_mean_ranks(papers, ["year", "counted"], ranks)
+        .groupBy("year")
+        .agg(
+            F.count("*").alias("papers"),
+            F.count_if(F.col("posts") > 0).alias("discussed"),
+            F.sum("posts").alias("posts"),
+            F.sum("citation_count").alias("citations"),
+            F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("rank_correlation"),
+        )
     )
-    by_posts = with_mean_rank(papers.where("citation_count IS NOT NULL"), ["year"], "posts", "x")
-    ranked = with_mean_rank(by_posts, ["year"], "citation_count", "y")
-    correlation = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS rank_correlation"
-    return totals.join(ranked.groupBy("year").agg(F.expr(correlation)), "year", "left")

@@ -5,27 +5,37 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundswell.functions.time import decayed, instant, shifted, window_end, window_number
+from groundswell.functions.time import decay_weight, instant, shifted, window_end, window_number
 from groundswell.operators.lookback import RUN, Lookback
 from groundswell.operators.ranking import with_rank
-from groundswell.operators.trends import decayed_scores
+from groundswell.operators.trends import decayed_scores, post_count
 from groundswell.runtime import literal_frame
 from groundswell.settings import Horizon
 from groundswell.timeline import DAY_S
 
 
-def chart(lookback: Lookback, *aggregates: str) -> DataFrame:
+def ranked_by_score(scores: DataFrame, charts: Sequence[str], name: str = "trending_ranking") -> DataFrame:
+    """Rank by ``score`` within the groups that the ``charts`` columns form."""
+    return with_rank(scores, charts, F.col("score"), name)
+
+
+def of_highest_score(column: str) -> Column:
+    """The aggregated rows' ``column`` where ``score`` is highest; on a tie its lowest value."""
+    return F.min_by(column, F.struct(0 - F.col("score"), column))
+
+
+def chart(lookback: Lookback, *aggregates: Column) -> DataFrame:
     """The eligible series with their ``score`` and their ``trending_ranking`` within each run."""
-    return with_rank(decayed_scores(lookback, *aggregates), RUN, "score", "trending_ranking")
+    return ranked_by_score(decayed_scores(lookback, *aggregates), RUN)
 
 
 def rank_listed(trends: DataFrame, publications: DataFrame) -> DataFrame:
     """Add ``trending_ranking`` per ``duration``. Trends that the catalogue does not list drop out first."""
-    listed = trends.join(publications.selectExpr("doi AS publication_doi"), "publication_doi", "left_semi")
-    return with_rank(listed, ["duration"], "score", "trending_ranking")
+    listed = publications.select(F.col("doi").alias("publication_doi"))
+    return ranked_by_score(trends.join(listed, "publication_doi", "left_semi"), ["duration"])
 
 
 def with_publication(trends: DataFrame, publications: DataFrame) -> DataFrame:
@@ -36,41 +46,49 @@ def with_publication(trends: DataFrame, publications: DataFrame) -> DataFrame:
 def movers(charts: DataFrame, old: datetime, new: datetime) -> DataFrame:
     """Each publication's score and rank in two runs of one horizon, and its ``movement`` between them."""
     sides = [
-        f"max(IF(computed_at = {instant(time)}, {column}, NULL)) AS {side}_{name}"
+        F.max(F.when(F.col("computed_at") == instant(time), F.col(column))).alias(f"{side}_{name}")
         for name, column in (("score", "score"), ("rank", "trending_ranking"))
         for side, time in (("old", old), ("new", new))
     ]
-    movement = """CASE WHEN old_rank IS NULL THEN 'entered' WHEN new_rank IS NULL THEN 'left'
-        WHEN new_rank < old_rank THEN 'up' WHEN new_rank > old_rank THEN 'down' ELSE 'same' END"""
-    side_by_side = charts.groupBy("doi").agg(*map(F.expr, sides))
-    return side_by_side.selectExpr("*", "old_rank - new_rank AS rank_gain", f"{movement} AS movement")
+    gain = F.col("old_rank") - F.col("new_rank")
+    movement = (
+        F.when(F.isnull("old_rank"), "entered")
+        .when(F.isnull("new_rank"), "left")
+        .when(gain > 0, "up")
+        .when(gain < 0, "down")
+        .otherwise("same")
+    )
+    return charts.groupBy("doi").agg(*sides).withColumns({"rank_gain": gain, "movement": movement})
 
 
 def rank_matrix(lookback: Lookback) -> DataFrame:
     """One ``rank_<horizon>`` column per horizon of a single run time, and the number of horizons reached."""
-    ranks = [f"max(IF(horizon = '{h.name}', trending_ranking, NULL)) AS rank_{h.name}" for h in lookback.horizons]
-    return chart(lookback).groupBy("doi").agg(*map(F.expr, [*ranks, "int(count(*)) AS horizon_count"]))
+    ranks = [
+        F.max(F.when(F.col("horizon") == horizon.name, F.col("trending_ranking"))).alias(f"rank_{horizon.name}")
+        for horizon in lookback.horizons
+    ]
+    return chart(lookback).groupBy("doi").agg(*ranks, F.count("*").cast("int").alias("horizon_count"))
 
 
 def compare_decay_rates(lookback: Lookback, rates: Mapping[str, float], baseline: str) -> DataFrame:
     """Rank one run under each named decay rate, with the ``rank_gain`` over the rate named ``baseline``."""
-    sums = [f"sum({decayed('score', 'ts', 'computed_at', rate)}) AS `{name}`" for name, rate in rates.items()]
+    sums = [F.sum(F.col("score") * decay_weight("ts", "computed_at", rate)).alias(name) for name, rate in rates.items()]
     scores = lookback.per_eligible_series(*sums).unpivot("doi", list(rates), "rate_of", "score")
-    baseline_rank = f"max(IF(rate_of = '{baseline}', trending_ranking, NULL)) OVER (PARTITION BY doi)"
-    return with_rank(scores, ["rate_of"], "score", "trending_ranking").selectExpr(
-        "rate_of", "doi", "score", "trending_ranking", f"{baseline_rank} - trending_ranking AS rank_gain"
-    )
+    rank = F.col("trending_ranking")
+    baseline_rank = F.max(F.when(F.col("rate_of") == baseline, rank)).over(Window.partitionBy("doi"))
+    ranked = ranked_by_score(scores, ["rate_of"])
+    return ranked.select("rate_of", "doi", "score", rank, (baseline_rank - rank).alias("rank_gain"))
 
 
 def threshold_curve(lookback: Lookback, thresholds: Sequence[int]) -> DataFrame:
     """How many publications, tier rows and posts each minimum count would admit. Threshold 0 is always included."""
     thresholds = sorted({0, *thresholds})
     admitted = (
-        lookback.per_series("bigint(sum(count)) AS posts")
-        .selectExpr("*", f"explode(array({', '.join(map(str, thresholds))})) AS threshold")
+        lookback.per_series(post_count().alias("posts"))
+        .withColumn("threshold", F.explode(F.lit(thresholds)))
         .where("tier_rows > threshold")
         .groupBy("horizon", "threshold")
-        .agg(F.expr("count(*) AS dois"), F.expr("sum(tier_rows) AS tier_rows"), F.expr("sum(posts) AS posts"))
+        .agg(F.count("*").alias("dois"), F.sum("tier_rows").alias("tier_rows"), F.sum("posts").alias("posts"))
     )
     every_case = literal_frame(
         admitted.sparkSession,
@@ -78,7 +96,7 @@ def threshold_curve(lookback: Lookback, thresholds: Sequence[int]) -> DataFrame:
         {"horizon": "string", "threshold": "int"},
     )
     curve = every_case.join(admitted, ["horizon", "threshold"], "left").fillna(0)
-    return curve.selectExpr("*", "try_divide(posts, max(posts) OVER (PARTITION BY horizon)) AS post_share")
+    return curve.withColumn("post_share", F.try_divide("posts", F.max("posts").over(Window.partitionBy("horizon"))))
 
 
 def daily_charts(tier_rows: DataFrame, horizon: Horizon, until: datetime) -> DataFrame:
@@ -89,40 +107,40 @@ def daily_charts(tier_rows: DataFrame, horizon: Horizon, until: datetime) -> Dat
     days, rest = divmod(horizon.lookback_s, DAY_S)
     if rest:
         raise ValueError(f"The look-back of {horizon.name} is not a whole number of days.")
-    per_day = tier_rows.groupBy("doi", F.expr(f"{window_end('ts', DAY_S)} AS midnight")).agg(
-        F.expr("count(*) AS tier_rows"),
-        F.expr(f"sum({decayed('score', 'ts', window_end('ts', DAY_S), horizon.decay_per_s)}) AS score"),
-    )
+
+    def decayed_sum(time: str, at: str) -> Column:
+        return F.sum(F.col("score") * decay_weight(time, at, horizon.decay_per_s)).alias("score")
+
     scores = (
-        per_day.selectExpr("*", f"explode(sequence(0, {days - 1})) AS days_later")
-        .selectExpr("*", f"{shifted('midnight', f'days_later * {DAY_S}L')} AS computed_at")
-        .where(f"computed_at <= {instant(until)}")
+        tier_rows.withColumn("midnight", window_end("ts", DAY_S))
+        .groupBy("doi", "midnight")
+        .agg(F.count("*").alias("tier_rows"), decayed_sum("ts", at="midnight"))
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .withColumn("computed_at", shifted("midnight", F.col("days_later") * DAY_S))
+        .where(F.col("computed_at") <= instant(until))
         .groupBy("doi", "computed_at")
-        .agg(
-            F.expr("sum(tier_rows) AS tier_rows"),
-            F.expr(f"sum({decayed('score', 'midnight', 'computed_at', horizon.decay_per_s)}) AS score"),
-        )
-        .where(f"tier_rows > {horizon.min_count}")
+        .agg(F.sum("tier_rows").alias("tier_rows"), decayed_sum("midnight", at="computed_at"))
+        .where(F.col("tier_rows") > horizon.min_count)
     )
-    return with_rank(scores, ["computed_at"], "score", "trending_ranking")
+    return ranked_by_score(scores, ["computed_at"])
 
 
 def lifecycles(charts: DataFrame) -> DataFrame:
     """Each publication's career in :func:`daily_charts`. A *spell* is a stretch of consecutive days in the chart."""
-    spell = f"{window_number('computed_at', DAY_S)} - row_number() OVER (PARTITION BY doi ORDER BY computed_at)"
-    career = [
-        "min(computed_at) AS first_run",
-        "max(computed_at) AS last_run",
-        "count(*) AS runs",
-        "count_if(day_of_spell = 1) AS spells",
-        "bigint(max(day_of_spell)) AS longest_spell",
-        "min(trending_ranking) AS best_rank",
-        "max(score) AS peak_score",
-        "min_by(computed_at, struct(0 - score, computed_at)) AS peak_run",
-    ]
+    day, in_time = window_number("computed_at", DAY_S), Window.partitionBy("doi").orderBy("computed_at")
+    continues_spell = (day - 1).eqNullSafe(F.lag(day).over(in_time))
     return (
-        charts.selectExpr("*", f"{spell} AS spell")
-        .selectExpr("*", "row_number() OVER (PARTITION BY doi, spell ORDER BY computed_at) AS day_of_spell")
+        charts.withColumn("entered", F.when(~continues_spell, day))
+        .withColumn("day_of_spell", day - F.max("entered").over(in_time) + 1)
         .groupBy("doi")
-        .agg(*map(F.expr, career))
+        .agg(
+            F.min("computed_at").alias("first_run"),
+            F.max("computed_at").alias("last_run"),
+            F.count("*").alias("runs"),
+            F.count("entered").alias("spells"),
+            F.max("day_of_spell").alias("longest_spell"),
+            F.min("trending_ranking").alias("best_rank"),
+            F.max("score").alias("peak_score"),
+            of_highest_score("computed_at").alias("peak_run"),
+        )
     )

@@ -2,122 +2,121 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import reduce
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.functions.time import decayed, instant, shifted
-from groundswell.operators.rollup import cascade
-from groundswell.runtime import materialize
-from groundswell.schemas import TIER_FIELDS
-from groundswell.settings import Horizon, Tier
+from groundswell.functions.time import decay_weight, instant, shifted, within
+from groundswell.operators.rollup import TIER_AGGREGATES, Aggregate, Stamps, as_tier_fields, cascade
+from groundswell.runtime import concurrently, materialize, union_all
+from groundswell.settings import Horizon
 from groundswell.timeline import TimeRange
 
-RUN = ("horizon", "computed_at")
-SERIES = ("doi", *RUN)
+RUN = ["horizon", "computed_at"]
+SERIES = ["doi", *RUN]
 
 RunTimes = datetime | Sequence[datetime]
 
 
-def on_raw_points(horizon: Horizon) -> Horizon:
-    """The same horizon, measured on single points instead of its rolled-up tier."""
-    return replace(horizon, tier=Tier(horizon.name))
-
-
 def _as_list(as_of: RunTimes) -> list[datetime]:
     return [as_of] if isinstance(as_of, datetime) else sorted(set(as_of))
 
 
-def _labelled(rows: DataFrame, horizon: str, fields: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(f"{horizon} AS horizon", "doi", "ts", *(f"double({field}) AS {field}" for field in fields))
+def stamps_read(horizons: Sequence[Horizon], as_of: RunTimes) -> Stamps:
+    """The stamps of each horizon's tier that the runs at ``as_of`` read."""
+    return {horizon.tier: TimeRange.hull(map(horizon.range_at, _as_list(as_of))) for horizon in horizons}
+
+
+def _setting(horizons: Sequence[Horizon], name: str) -> Column:
+    *others, last = horizons
+    value = F.lit(getattr(last, name))
+    for horizon in others:
+        value = F.when(F.col("horizon") == horizon.name, getattr(horizon, name)).otherwise(value)
+    return value
+
+
+def _per_run(tier_rows: DataFrame | None, horizons: Sequence[Horizon], as_of: RunTimes) -> DataFrame | None:
+    """Each row once for every run that reads it."""
+    if tier_rows is None:
+        return None
+    rows, times = tier_rows.withColumnRenamed("tier", "horizon"), [instant(time) for time in _as_list(as_of)]
+    if len(times) == 1:
+        return rows.withColumn("computed_at", times[0])
+    run_time = F.col("computed_at")
+    is_read = (F.col("ts") < run_time) & (run_time <= shifted("ts", _setting(horizons, "lookback_s")))
+    return rows.withColumn("computed_at", F.explode(F.array(*times))).where(is_read)
 
 
 @dataclass(frozen=True)
 class Lookback:
     """Tier rows tagged with the run that reads them: ``horizon``, ``computed_at``, ``doi``, ``ts`` and fields.
 
-    The rows of one DOI in one run are a *series*. Operators group by :data:`SERIES`, so a single plan
-    serves all runs.
+    The rows of one DOI in one run are a *series*. Operators group by :data:`SERIES`, so a single plan serves
+    all runs. A ``rolled`` series has at most one row per window, 720 with the standard horizons. A ``raw``
+    series can be of any length, which is why the two are kept apart.
     """
 
-    rows: DataFrame
-    horizons: tuple[Horizon, ...]
-
-    @staticmethod
-    def ranges(horizons: Sequence[Horizon], as_of: RunTimes) -> dict[Tier, TimeRange]:
-        """The stamps of each tier that the runs read."""
-        return {horizon.tier: TimeRange.hull(map(horizon.range_at, _as_list(as_of))) for horizon in horizons}
-
-    @classmethod
-    def from_points(
-        cls, points: DataFrame, horizons: Sequence[Horizon], as_of: RunTimes, fields: Sequence[str] = TIER_FIELDS
-    ) -> Lookback:
-        """Roll up just the points and fields that the runs need, without storing any tier."""
-        ranges = cls.ranges(horizons, as_of)
-        raw = {tier: span for tier, span in ranges.items() if tier.is_raw}
-        rolled = {tier: span for tier, span in ranges.items() if not tier.is_raw}
-        parts = [_labelled(points.where(span.holds()), f"'{tier.name}'", fields) for tier, span in raw.items()]
-        if rolled:
-            parts.append(_labelled(cascade(points, rolled, fields), "tier", fields))
-        return cls._for_runs(parts, horizons, as_of)
+    horizons: Sequence[Horizon]
+    raw: DataFrame | None
+    rolled: DataFrame | None
 
     @classmethod
     def from_tiers(
-        cls, read: Callable[[Tier, TimeRange], DataFrame], horizons: Sequence[Horizon], as_of: RunTimes
+        cls, raw: DataFrame | None, rolled: DataFrame | None, horizons: Sequence[Horizon], as_of: RunTimes
     ) -> Lookback:
-        """Take each horizon's range from its stored tier through ``read``."""
-        ranges = cls.ranges(horizons, as_of)
-        parts = [_labelled(read(tier, span), f"'{tier.name}'", TIER_FIELDS) for tier, span in ranges.items()]
-        return cls._for_runs(parts, horizons, as_of)
+        """Wrap the ``(tier, doi, ts, *fields)`` of exactly the stamps in :func:`stamps_read`."""
+        return cls(horizons, _per_run(raw, horizons, as_of), _per_run(rolled, horizons, as_of))
 
     @classmethod
-    def _for_runs(cls, parts: Sequence[DataFrame], horizons: Sequence[Horizon], as_of: RunTimes) -> Lookback:
-        untimed = cls(reduce(DataFrame.union, parts), tuple(horizons))
-        times = [instant(time) for time in _as_list(as_of)]
-        if len(times) == 1:
-            return replace(untimed, rows=untimed.rows.selectExpr("*", f"{times[0]} AS computed_at"))
-        per_run = untimed.rows.selectExpr("*", f"explode(array({', '.join(times)})) AS computed_at")
-        in_range = f"ts < computed_at AND computed_at <= {shifted('ts', untimed.setting('lookback_s'))}"
-        return replace(untimed, rows=per_run.where(in_range))
+    def from_points(
+        cls,
+        points: DataFrame,
+        horizons: Sequence[Horizon],
+        as_of: RunTimes,
+        aggregates: Mapping[str, Aggregate] = TIER_AGGREGATES,
+    ) -> Lookback:
+        """Roll up just the points and fields that the runs need, without storing any tier."""
+        stamps = stamps_read(horizons, as_of)
+        fields = as_tier_fields(points.select("doi", "ts", *aggregates))
+        raw = [fields.where(within(stamps[tier])).withColumn("tier", F.lit(tier.name)) for tier in stamps if tier.is_raw]
+        rolled = {tier: span for tier, span in stamps.items() if not tier.is_raw}
+        return cls.from_tiers(
+            union_all(raw) if raw else None, cascade(fields, rolled, aggregates) if rolled else None, horizons, as_of
+        )
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows of all runs."""
+        return union_all(part for part in (self.raw, self.rolled) if part is not None)
 
     def materialized(self) -> Lookback:
         """The same rows computed once, for operators that read them several times."""
-        return replace(self, rows=materialize(self.rows))
-
-    def setting(self, name: str) -> str:
-        """A SQL expression for an attribute of the row's horizon."""
-        values = {horizon.name: getattr(horizon, name) for horizon in self.horizons}
-        literals = {key: f"{value!r}{'D' if isinstance(value, float) else 'L'}" for key, value in values.items()}
-        if len(literals) == 1:
-            return literals[self.horizons[0].name]
-        cases = " ".join(f"WHEN '{key}' THEN {value}" for key, value in literals.items())
-        return f"CASE horizon {cases} END"
-
-    @property
-    def is_eligible(self) -> str:
-        """The SQL condition that a series with ``tier_rows`` rows must meet to trend."""
-        return f"tier_rows > {self.setting('min_count')}"
-
-    @property
-    def decayed_score(self) -> str:
-        """A SQL expression for what a row's score is worth at its run time."""
-        return decayed("score", "ts", "computed_at", self.setting("decay_per_s"))
-
-    @property
-    def longest_series(self) -> int | None:
-        """The most rows that a series can have; ``None`` if raw points are read, which have no such bound."""
-        if any(horizon.tier.is_raw for horizon in self.horizons):
-            return None
-        return max(horizon.lookback_s // horizon.tier.grain_s + 1 for horizon in self.horizons)
-
-    def per_series(self, *aggregates: str) -> DataFrame:
-        """One row per series, eligible or not, with its number of ``tier_rows`` and the named SQL aggregates."""
-        return self.rows.groupBy(*SERIES).agg(*map(F.expr, ["count(*) AS tier_rows", *aggregates]))
-
-    def per_eligible_series(self, *aggregates: str) -> DataFrame:
+        parts = {name: getattr(self, name) for name in ("raw", "rolled") if getattr(self, name) is not None}
+        computed = concurrently(self.rows.sparkSession, *(partial(materialize, rows) for rows in parts.values()))
+        return replace(self, **dict(zip(parts, computed)))
+
+    def setting(self, name: str) -> Column:
+        """An attribute of the row's :class:`~groundswell.settings.Horizon`."""
+        return _setting(self.horizons, name)
+
+    @cached_property
+    def is_eligible(self) -> Column:
+        """Whether a series with ``tier_rows`` rows may trend."""
+        return F.col("tier_rows") > self.setting("min_count")
+
+    @cached_property
+    def decayed_score(self) -> Column:
+        """What a row's score is worth at its run time."""
+        return F.col("score") * decay_weight("ts", "computed_at", self.setting("decay_per_s"))
+
+    def per_series(self, *aggregates: Column) -> DataFrame:
+        """One row per series, eligible or not, with its number of ``tier_rows`` and the named aggregates."""
+        return self.rows.groupBy(*SERIES).agg(F.count("*").alias("tier_rows"), *aggregates)
+
+    def per_eligible_series(self, *aggregates: Column) -> DataFrame:
         """Like :meth:`per_series`, for the series with enough rows to trend."""
         return self.per_series(*aggregates).where(self.is_eligible)

@@ -2,60 +2,66 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundswell.functions.time import instant, seconds_between, window_end, window_number
 from groundswell.timeline import DAY_S, HOUR_S
 
+# A day is busy with more than this many points.
 BUSY_POINTS = 10
 # How a day's points crowd towards its end tells a rising discussion from a fading one.
-RECENT_HOURS = (12, 6, 2)
-FEATURES = ("recent_points", *(f"last_{hours}_hours" for hours in RECENT_HOURS), "day_before", "week_before")
+RECENT_HOURS = {"last_12_hours": 12, "last_6_hours": 6, "last_2_hours": 2}
+FEATURES = ("recent_points", *RECENT_HOURS, "day_before", "week_before")
 
 
 def daily_candidates(points: DataFrame) -> DataFrame:
     """One row per UTC ``midnight`` and DOI with points on the day before it.
 
-    ``features`` describe only the time before that midnight; ``outcome`` tells whether the day after it was busy.
+    The :data:`FEATURES` describe only the time before that midnight; ``outcome`` tells whether the day after it
+    was busy. Points are counted per day first, so a DOI's window holds one row per day however busy it is.
     """
-    timed = points.selectExpr("doi", "ts", f"{window_end('ts', DAY_S)} AS midnight")
     age = seconds_between("ts", "midnight")
-    counts = [f"count_if({age} <= {hours * HOUR_S}) AS last_{hours}_hours" for hours in RECENT_HOURS]
-    days = timed.groupBy("doi", "midnight").agg(*map(F.expr, ["count(*) AS recent_points", *counts]))
-
-    def points_on(frame: str) -> str:
-        in_days = f"PARTITION BY doi ORDER BY {window_number('midnight', DAY_S)}"
-        return f"coalesce(sum(recent_points) OVER ({in_days} RANGE BETWEEN {frame}), 0)"
-
-    described = days.selectExpr(
-        "*",
-        f"{points_on('1 PRECEDING AND 1 PRECEDING')} AS day_before",
-        f"{points_on('6 PRECEDING AND 1 PRECEDING')} AS week_before",
-        f"{points_on('1 FOLLOWING AND 1 FOLLOWING')} > {BUSY_POINTS} AS outcome",
+    late_counts = [F.count_if(age <= hours * HOUR_S).alias(name) for name, hours in RECENT_HOURS.items()]
+    in_days = Window.partitionBy("doi").orderBy("day")
+
+    def points_on(first_day: int, last_day: int) -> Column:
+        return F.zeroifnull(F.sum("recent_points").over(in_days.rangeBetween(first_day, last_day)))
+
+    return (
+        points.withColumn("midnight", window_end("ts", DAY_S))
+        .groupBy("doi", "midnight")
+        .agg(F.count("*").alias("recent_points"), *late_counts)
+        .withColumn("day", window_number("midnight", DAY_S))
+        .select(
+            "*",
+            points_on(-1, -1).alias("day_before"),
+            points_on(-6, -1).alias("week_before"),
+            (points_on(1, 1) > BUSY_POINTS).alias("outcome"),
+        )
     )
-    features = array_to_vector(F.expr(f"array({', '.join(f'log1p({name})' for name in FEATURES)})"))
-    return described.select("doi", "midnight", "recent_points", "outcome", features.alias("features"))
+
+
+def _with_features(candidates: DataFrame) -> DataFrame:
+    return candidates.withColumn("features", array_to_vector(F.array(*map(F.log1p, FEATURES))))
 
 
 def train(candidates: DataFrame, before: datetime) -> LogisticRegressionModel:
     """Fit a logistic regression on the midnights whose outcome was settled by ``before``."""
-    settled = candidates.where(f"{seconds_between('midnight', instant(before))} >= {DAY_S}")
+    settled = candidates.where(F.col("midnight") <= instant(before - timedelta(days=1)))
+    examples = settled.select(F.col("outcome").cast("bigint").alias("label"), *FEATURES)
     # One featureless example of each outcome (Laplace's rule) keeps the fit defined on a short or one-sided past.
-    prior = candidates.sparkSession.range(2, numPartitions=1).select(
-        F.expr("double(id)"), array_to_vector(F.expr(f"array_repeat(0D, {len(FEATURES)})"))
-    )
-    examples = settled.selectExpr("double(outcome) AS label", "features").union(prior)
-    return LogisticRegression(regParam=1e-4, tol=1e-4).fit(examples)
+    prior = candidates.sparkSession.range(2, numPartitions=1).select("id", *(F.lit(0) for _ in FEATURES))
+    return LogisticRegression(regParam=1e-4, tol=1e-4).fit(_with_features(examples.union(prior)))
 
 
 def predict(candidates: DataFrame, model: LogisticRegressionModel, midnight: datetime) -> DataFrame:
     """The candidates of one midnight with their ``probability`` of a busy day."""
-    scored = model.transform(candidates.where(f"midnight = {instant(midnight)}"))
+    scored = model.transform(_with_features(candidates.where(F.col("midnight") == instant(midnight))))
     # The last digits depend on the order in which tasks added their gradients.
     probability = F.round(vector_to_array("probability")[1], 6)
     return scored.select("doi", "recent_points", "outcome", probability.alias("probability"))

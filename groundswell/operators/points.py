@@ -4,30 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from groundswell.functions import ColumnOrName
 from groundswell.schemas import POINT_FIELDS, TIER_FIELDS
 
+# What time-series stores call the measurement that holds posts.
 MEASUREMENT = "trending"
 
 # Time first: DOIs share long prefixes, which makes them slow leading sort keys.
-POINT_IDENTITY = ("ts", "doi")
+POINT_IDENTITY = ["ts", "doi"]
 
 
-def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[ColumnOrName]) -> DataFrame:
     """Keep the row with the highest ``version`` per key, whole.
 
-    Spark applies the limit on the map side too, so a key that is rewritten very often does not skew the shuffle.
+    Spark applies the limit on the map side too, so each task ships one row of a key that is rewritten very often.
     """
-    newest_first = ", ".join(f"{part} DESC" for part in version)
-    recency = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {newest_first}) AS recency"
-    return rows.selectExpr("*", recency).where("recency = 1").drop("recency")
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, version))
+    return rows.withColumn("recency", F.row_number().over(newest_first)).where("recency = 1").drop("recency")
 
 
 def latest_points(writes: DataFrame) -> DataFrame:
     """One point per ``(doi, ts)`` of a write log: the write with the highest ``seq``. Writes need a DOI."""
-    return latest(writes.where("doi IS NOT NULL"), POINT_IDENTITY, ["seq"])
+    return latest(writes.where("doi IS NOT NULL AND ts IS NOT NULL"), POINT_IDENTITY, ["seq"])
+
+
+def point_times(writes: DataFrame) -> DataFrame:
+    """Just the ``(doi, ts)`` of the points, for which it does not matter which write won."""
+    return writes.where("doi IS NOT NULL").select("doi", "ts").distinct()
 
 
 def compact(writes: DataFrame) -> DataFrame:
@@ -35,21 +41,22 @@ def compact(writes: DataFrame) -> DataFrame:
     rewritten = (
         writes.where("doi IS NOT NULL")
         .groupBy(*POINT_IDENTITY)
-        .agg(F.expr("count(DISTINCT seq) AS writes"))
+        .agg(F.count_distinct("seq").alias("writes"))
         .where("writes > 1")
     )
-    return latest_points(writes).join(rewritten, list(POINT_IDENTITY), "left").fillna({"writes": 1})
+    return latest_points(writes).join(rewritten, POINT_IDENTITY, "left").fillna({"writes": 1})
 
 
 def to_long(points: DataFrame, fields: Sequence[str] = TIER_FIELDS) -> DataFrame:
     """One ``(measurement, doi, ts, field, value)`` row per field that has a value."""
-    as_doubles = (f"CAST(`{field}` AS DOUBLE) AS `{field}`" for field in fields)
-    wide = points.selectExpr(f"'{MEASUREMENT}' AS measurement", "doi", "ts", *as_doubles)
+    as_doubles = (F.col(field).cast("double") for field in fields)
+    wide = points.select(F.lit(MEASUREMENT).alias("measurement"), "doi", "ts", *as_doubles)
     return wide.unpivot(["measurement", "doi", "ts"], list(fields), "field", "value").where("value IS NOT NULL")
 
 
 def to_wide(field_writes: DataFrame, fields: Sequence[str] = tuple(POINT_FIELDS)) -> DataFrame:
     """One row per ``(doi, ts)`` of a long export. The highest ``seq`` wins field by field."""
-    known = field_writes.where(f"measurement = '{MEASUREMENT}' AND doi IS NOT NULL").where(F.col("field").isin(*fields))
-    newest = (F.expr(f"max_by(value, IF(field = '{field}', seq, NULL)) AS `{field}`") for field in fields)
+    name, seq = F.col("field"), F.col("seq")
+    known = field_writes.where((F.col("measurement") == MEASUREMENT) & F.col("doi").isNotNull() & name.isin(*fields))
+    newest = (F.max_by("value", F.when(name == field, seq)).alias(field) for field in fields)
     return known.groupBy("doi", "ts").agg(*newest)

@@ -1,107 +1,102 @@
-"""Exact positions, ranks and medians within groups of any size.
+"""Exact running totals, positions, ranks and medians within groups of any size.
 
-A window function sorts each group in one task. These operators use one only after counting that every group
-fits; otherwise they cut the sort order into ranges, number each range on its own and add the ranges' offsets.
-Group columns must not be null.
+A window function sorts each group in one task, and Spark's median holds each group in memory. These operators
+rely on them only after counting that the groups fit. Otherwise they cut the sort order into ranges, work on
+each range by itself and add what came before it. Group columns must not be null.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundswell.runtime import groups_fit_one_task, materialize
+from groundswell.operators.skew import groups_fit_one_task, split_by_size
+from groundswell.runtime import materialize
 
 
-def _partition_by(groups: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(groups)}" if groups else ""
-
-
-def _numbered_ranges(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's ``_position`` in its group, the group's ``_size`` and the ``_range`` that sorted it."""
+def with_running_totals(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add the sum of each non-null amount up to and including the row. The ``order`` columns must not tie."""
     # The range bounds come from a sample, so both readers below must see the same stored outcome.
-    ranges = materialize(
-        rows.repartitionByRange(*groups, *order)
-        .sortWithinPartitions(*groups, *order)
-        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row")
-    )
+    ranged = materialize(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
+    earlier_ranges = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    so_far_in_range = Window.partitionBy("_range", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
     offsets = (
-        ranges.groupBy(*groups, "_range")
-        .agg(F.expr("count(*) AS _rows"), F.expr("max(_row) AS _last_row"))
-        .selectExpr(
-            *groups,
-            "_range",
-            f"sum(_rows) OVER ({_partition_by(groups)} ORDER BY _range) - _last_row AS _offset",
-            f"sum(_rows) OVER ({_partition_by(groups)}) AS _size",
-        )
+        ranged.groupBy("_range", *groups)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .withColumns({name: F.zeroifnull(F.sum(name).over(earlier_ranges)) for name in amounts})
     )
-    numbered = ranges.join(offsets, ["_range", *groups])
-    return numbered.selectExpr(*(f"`{name}`" for name in rows.columns), "_range", "_size", "_row + _offset AS _position")
-
-
-def _numbered_values(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Number materialized rows by ``_value``, spreading even a very common value over many ranges."""
-    distinguishable = rows.selectExpr("*", "monotonically_increasing_id() AS _tiebreak")
-    return _numbered_ranges(distinguishable, groups, ["_value", "_tiebreak"])
+    totals = [(F.col(name) + F.sum(amount).over(so_far_in_range)).alias(name) for name, amount in amounts.items()]
+    return ranged.join(offsets, ["_range", *groups]).select(*rows.columns, *totals)
 
 
 def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[str], name: str = "position") -> DataFrame:
     """Number the rows of very large groups from 1, ascending by the ``order`` columns, which must not tie."""
-    return _numbered_ranges(rows, groups, order).withColumnRenamed("_position", name).drop("_range", "_size")
+    return with_running_totals(rows, groups, order, {name: F.lit(1)})
+
 
+def _with_places(rows: DataFrame, groups: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """Add per named value the ``first`` and ``last`` ascending place that it takes in the row's group."""
+    placed = materialize(rows.withColumns(dict(values)))
+    if groups_fit_one_task(placed, groups):
+        for name in values:
+            ascending = Window.partitionBy(*groups).orderBy(name)
+            first, last = F.rank().over(ascending).cast("bigint"), F.count("*").over(ascending)
+            placed = placed.withColumn(name, F.struct(first.alias("first"), last.alias("last")))
+        return placed
 
-def _with_tied_places(rows: DataFrame, groups: Sequence[str], value: str, result: str) -> DataFrame:
-    """Add ``result``, an expression of the ``_first`` and ``_last`` ascending place held by the row's value."""
-    valued = materialize(rows.selectExpr("*", f"{value} AS _value"))
-    if groups_fit_one_task(valued, groups):
-        window = f"OVER ({_partition_by(groups)} ORDER BY _value)"
-        placed = valued.selectExpr("*", f"bigint(rank() {window}) AS _first", f"count(*) {window} AS _last")
-    else:
-        numbered = _numbered_values(valued, groups)
-        tie = [*groups, "_value"]
-        places = (
-            numbered.groupBy("_range", *tie)
-            .agg(F.expr("min(_position) AS _first"), F.expr("max(_position) AS _last"))
-            .selectExpr(
-                "_range",
-                *tie,
-                f"min(_first) OVER ({_partition_by(tie)}) AS _first",
-                f"max(_last) OVER ({_partition_by(tie)}) AS _last",
-            )
-        )
-        placed = numbered.join(places, ["_range", *tie])
-    return placed.selectExpr(*(f"`{name}`" for name in rows.columns), result)
+    # Only distinct values are sorted, so a very common one cannot overfill a range.
+    tallies = {name: placed.groupBy(*groups, name).agg(F.count("*").alias("ties")) for name in values}
+    for name, tally in tallies.items():
+        counted = with_running_totals(tally, groups, [name], {"last": F.col("ties")})
+        places = F.struct((F.col("last") - F.col("ties") + 1).alias("first"), "last").alias("_places")
+        placed = placed.join(counted.select(*groups, name, places), [name, *groups])
+        placed = placed.drop(name).withColumnRenamed("_places", name)
+    return placed.select(*rows.columns, *values)
 
 
-def with_rank(rows: DataFrame, groups: Sequence[str], score: str, name: str) -> DataFrame:
-    """Rank by the non-null expression ``score``, highest first. Ties share a rank and leave gaps."""
-    return _with_tied_places(rows, groups, f"0 - ({score})", f"_first AS {name}")
+def with_rank(rows: DataFrame, groups: Sequence[str], score: Column, name: str) -> DataFrame:
+    """Rank by the non-null ``score``, highest first. Ties share a rank and leave gaps."""
+    return _with_places(rows, groups, {name: 0 - score}).withColumn(name, F.col(name)["first"])
 
 
-def with_mean_rank(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
-    """Rank by the non-null expression ``value``, lowest first. Ties take the mean of their places."""
-    return _with_tied_places(rows, groups, value, f"(_first + _last) / 2D AS {name}")
+def with_mean_ranks(rows: DataFrame, groups: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """Add a rank for each named non-null value, lowest first. Ties take the mean of their places."""
+    means = {name: (F.col(name)["first"] + F.col(name)["last"]) / 2 for name in values}
+    return _with_places(rows, groups, values).withColumns(means)
 
 
-def _median_by_ranges(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
-    values = materialize(rows.selectExpr(*groups, f"double({value}) AS _value").where("_value IS NOT NULL"))
-    middle = _numbered_values(values, groups).where("_position IN ((_size + 1) div 2, _size div 2 + 1)")
-    return middle.groupBy(*groups).agg(F.expr(f"avg(_value) AS `{name}`"))
+def _median_by_ranges(rows: DataFrame, groups: Sequence[str], value: Column, frequency: Column, name: str) -> DataFrame:
+    tally = rows.where(value.isNotNull()).groupBy(*groups, value.alias(name)).agg(F.sum(frequency).alias("ties"))
+    tally = materialize(tally)
+    sizes = tally.groupBy(*groups).agg(F.sum("ties").alias("size"))
+    counted = with_running_totals(tally, groups, [name], {"last": F.col("ties")}).join(materialize(sizes), list(groups))
+    middle = counted.where("2 * (last - ties) <= size AND size <= 2 * last")
+    return middle.groupBy(*groups).agg(F.avg(name).alias(name))
 
 
 def aggregate_with_medians(
-    rows: DataFrame, groups: Sequence[str], aggregates: Sequence[str], medians: Mapping[str, str]
+    rows: DataFrame,
+    groups: Sequence[str],
+    aggregates: Sequence[Column],
+    medians: Mapping[str, Column],
+    frequency: Column | None = None,
 ) -> DataFrame:
-    """Group by ``groups``, with named SQL ``aggregates`` and the exact median of each expression in ``medians``.
+    """Group by ``groups``, with named ``aggregates`` and the exact median of each named double in ``medians``.
 
-    Spark's own median holds a group's values in memory, so it serves only if every group fits one task.
+    For the medians a row counts ``frequency`` times, by default once.
     """
-    if not medians or groups_fit_one_task(rows, groups):
-        built_in = [f"double(median({value})) AS `{name}`" for name, value in medians.items()]
-        return rows.groupBy(*groups).agg(*map(F.expr, [*aggregates, *built_in]))
-    result = rows.groupBy(*groups).agg(*map(F.expr, aggregates)) if aggregates else rows.select(*groups).distinct()
+    frequency = F.lit(1) if frequency is None else frequency
+    fitting, oversized = split_by_size(rows, groups) if medians else (rows, None)
+    in_memory = [F.percentile(value, 0.5, frequency).alias(name) for name, value in medians.items()]
+    result = fitting.groupBy(*groups).agg(*aggregates, *in_memory)
+    if oversized is None:
+        return result
+    rest = oversized.groupBy(*groups).agg(*aggregates) if aggregates else oversized.select(*groups).distinct()
     for name, value in medians.items():
-        result = result.join(_median_by_ranges(rows, groups, value, name), list(groups), "left")
-    return result
+        rest = rest.join(_median_by_ranges(oversized, groups, value, frequency, name), list(groups), "left")
+    return result.unionByName(rest)

@@ -6,94 +6,142 @@ Coarser tiers therefore hold means of means and lag a direct rollup slightly.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.functions.time import shifted, window_end
+from groundswell.functions.time import shifted, window_end, within
+from groundswell.operators.points import POINT_IDENTITY, latest
 from groundswell.operators.ranking import aggregate_with_medians
-from groundswell.schemas import AVERAGED_FIELDS, SUMMED_FIELDS, TIER_FIELDS
+from groundswell.runtime import union_all
+from groundswell.schemas import AVERAGED_FIELDS, SUMMED_FIELDS
 from groundswell.settings import ROLLUP_GRACE_S, ROLLUP_INTERVAL_S, Tier
 from groundswell.timeline import TimeRange
 
-AGGREGATES = {
-    "sum": "sum(double({0}))",
-    "mean": "avg(double({0}))",
-    "min": "double(min({0}))",
-    "max": "double(max({0}))",
-    "count": "double(count({0}))",
-    "first": "double(min_by({0}, IF({0} IS NULL, NULL, point_ts)))",
-    "last": "double(max_by({0}, IF({0} IS NULL, NULL, point_ts)))",
-}
+Aggregate = Callable[[Column], Column]
+# Which stamps of which tiers are meant.
+Stamps = Mapping[Tier, TimeRange]
+
 MEDIAN = "median"
-TIER_AGGREGATES = dict.fromkeys(SUMMED_FIELDS, "sum") | dict.fromkeys(AVERAGED_FIELDS, "mean")
+NAMED_AGGREGATES: Mapping[str, Aggregate] = {
+    "sum": F.sum,
+    "mean": F.avg,
+    "min": F.min,
+    "max": F.max,
+    "count": lambda value: F.count(value).cast("double"),
+    "first": lambda value: F.min_by(value, F.when(value.isNotNull(), F.col("ts"))),
+    "last": lambda value: F.max_by(value, F.when(value.isNotNull(), F.col("ts"))),
+}
+# Aggregates whose result does not depend on the tiers in between.
+ASSOCIATIVE = {F.sum, F.min, F.max, F.bit_or}
+
+TIER_AGGREGATES: Mapping[str, Aggregate] = dict.fromkeys(SUMMED_FIELDS, F.sum) | dict.fromkeys(AVERAGED_FIELDS, F.avg)
+
+
+def tier_aggregates(*fields: str) -> dict[str, Aggregate]:
+    """How the tiers roll up just the given fields."""
+    return {field: TIER_AGGREGATES[field] for field in fields}
+
 
-# The time by which a write must arrive to be part of its window's first rollup.
-ROLLUP_DEADLINE = shifted(window_end("ts", ROLLUP_INTERVAL_S), ROLLUP_GRACE_S)
+def as_tier_fields(points: DataFrame) -> DataFrame:
+    """Turn the whole-numbered fields into the doubles that rolled-up tiers hold, whose sums cannot overflow."""
+    whole = [name for name, kind in points.dtypes if name in TIER_AGGREGATES and kind != "double"]
+    return points.withColumns({name: F.col(name).cast("double") for name in whole})
 
 
-def _aggregate(field: str, how: str) -> str:
-    if how not in AGGREGATES:
-        raise ValueError(f"Unknown aggregate {how!r} for {field}; choose from {[*AGGREGATES, MEDIAN]}.")
-    return f"{AGGREGATES[how].format(f'`{field}`')} AS `{field}`"
+def rollup_deadline() -> Column:
+    """The time by which a write must arrive to be part of its window's first rollup."""
+    return shifted(window_end("ts", ROLLUP_INTERVAL_S), ROLLUP_GRACE_S)
 
 
-def downsample(points: DataFrame, every_s: int, aggregates: Mapping[str, str] = TIER_AGGREGATES) -> DataFrame:
+def _applied(aggregates: Mapping[str, Aggregate]) -> list[Column]:
+    return [aggregate(F.col(field)).alias(field) for field, aggregate in aggregates.items()]
+
+
+def downsample(
+    points: DataFrame, every_s: int, aggregates: Mapping[str, str | Aggregate] = TIER_AGGREGATES
+) -> DataFrame:
     """One row per DOI and non-empty window of ``every_s`` seconds, with one aggregate per field.
 
-    An aggregate is ``median`` or a key of :data:`AGGREGATES`. Nulls are skipped and all results are doubles.
+    An aggregate is ``median``, a key of :data:`NAMED_AGGREGATES` or a function such as ``F.stddev``. It gets
+    the field as a double, and nulls are skipped.
     """
-    fields = [f"`{field}`" for field in aggregates]
-    stamped = points.selectExpr("doi", f"{window_end('ts', every_s)} AS ts", "ts AS point_ts", *fields)
-    mergeable = [_aggregate(field, how) for field, how in aggregates.items() if how != MEDIAN]
-    medians = {field: f"`{field}`" for field, how in aggregates.items() if how == MEDIAN}
-    return aggregate_with_medians(stamped, ["ts", "doi"], mergeable, medians).selectExpr("doi", "ts", *fields)
+    unknown = {how for how in aggregates.values() if isinstance(how, str)} - {*NAMED_AGGREGATES, MEDIAN}
+    if unknown:
+        raise ValueError(f"Unknown aggregates {sorted(unknown)}; choose from {[*NAMED_AGGREGATES, MEDIAN]}.")
+    medians = {field: F.col(field) for field, how in aggregates.items() if how == MEDIAN}
+    others = {field: NAMED_AGGREGATES.get(how, how) for field, how in aggregates.items() if how != MEDIAN}
 
+    values = (F.col(field).cast("double") for field in aggregates)
+    stamped = points.select(window_end("ts", every_s).alias("stamp"), "doi", "ts", *values)
+    windows = aggregate_with_medians(stamped, ["stamp", "doi"], _applied(others), medians)
+    return windows.select("doi", F.col("stamp").alias("ts"), *aggregates)
 
-def cascade(points: DataFrame, wanted: Mapping[Tier, TimeRange], fields: Sequence[str] = TIER_FIELDS) -> DataFrame:
-    """``(tier, doi, ts, *fields)`` for the wanted stamps of rolled-up tiers of one chain, in one pass over the points."""
-    needed = TimeRange.hull(stamps.before_rollup(*tier.grains_s) for tier, stamps in wanted.items())
-    build = _sums_directly if set(fields) <= set(SUMMED_FIELDS) else _level_by_level
-    return build(points.where(needed.holds()), wanted, fields)
 
+def _next_tier(rows: DataFrame, grain_s: int, aggregates: Sequence[Column]) -> DataFrame:
+    """Roll up once, keeping the stamp as an aggregate so that no filter on it is pushed further down.
 
-def _sums_directly(points: DataFrame, wanted: Mapping[Tier, TimeRange], fields: Sequence[str]) -> DataFrame:
-    """Sums do not depend on the tiers in between, so each point goes straight to its final stamp."""
-    stamps = ", ".join(f"'{tier.name}', {window_end('ts', *tier.grains_s)}" for tier in wanted)
-    return (
-        points.selectExpr(f"stack({len(wanted)}, {stamps}) AS (tier, stamp)", "doi", *fields)
-        .withColumnRenamed("stamp", "ts")
-        .where(" OR ".join(f"tier = '{tier.name}' AND {span.holds()}" for tier, span in wanted.items()))
-        .groupBy("tier", "doi", "ts")
-        .agg(*(F.expr(_aggregate(field, "sum")) for field in fields))
-    )
+    All tiers of a cascade then rest on identical shuffles, which Spark runs once.
+    """
+    stamp = window_end("ts", grain_s)
+    return rows.groupBy(stamp.alias("stamp"), "doi").agg(F.max(stamp).alias("ts"), *aggregates).drop("stamp")
 
 
-def _level_by_level(points: DataFrame, wanted: Mapping[Tier, TimeRange], fields: Sequence[str]) -> DataFrame:
-    """Aggregate each level from the one before, carrying the finished rows of finer levels along unchanged.
+def _labelled(rows: DataFrame, tier: Tier) -> DataFrame:
+    return rows.select(F.lit(tier.name).alias("tier"), "*")
 
-    The first level shrinks a busy DOI on the map side. After it, all rows behind one window of the coarsest
-    tier (its ``block``) are few, so one shuffle on that window serves every further level.
+
+def cascade(points: DataFrame, wanted: Stamps, aggregates: Mapping[str, Aggregate] = TIER_AGGREGATES) -> DataFrame:
+    """``(tier, doi, ts, *fields)`` for the wanted stamps of one chain's rolled-up tiers, from one pass over points."""
+    needed = TimeRange.hull(stamps.before_rollup(*tier.grains_s) for tier, stamps in wanted.items())
+    rows = as_tier_fields(points.where(within(needed)).select("doi", "ts", *aggregates))
+    columns = _applied(aggregates)
+
+    if ASSOCIATIVE.issuperset(aggregates.values()):
+        targets = [
+            F.when(
+                within(stamps.before_rollup(*tier.grains_s)),
+                F.struct(F.lit(tier.name).alias("tier"), window_end("ts", *tier.grains_s).alias("ts")),
+            )
+            for tier, stamps in wanted.items()
+        ]
+        stamped = rows.select(F.inline(F.array(*targets)), "doi", *aggregates).where("tier IS NOT NULL")
+        return stamped.groupBy("tier", "doi", "ts").agg(*columns)
+
+    grains, finished = max((tier.grains_s for tier in wanted), key=len), []
+    for depth, grain_s in enumerate(grains, start=1):
+        rows = _next_tier(rows, grain_s, columns)
+        reached = (tier for tier in wanted if len(tier.grains_s) == depth)
+        finished += [_labelled(rows.where(within(wanted[tier])), tier) for tier in reached]
+    return union_all(finished)
+
+
+def revise_cascade(points: DataFrame, stored: Mapping[Tier, DataFrame], revised: Mapping[Tier, Column]) -> DataFrame:
+    """Recompute some windows of tiers that already exist, all tiers in one plan.
+
+    ``revised`` gives for each tier, finest first, the condition that picks its windows. It may test their ``ts``,
+    or ``is_new``, which tells whether a window lies above a point that is flagged so.
+
+    Each tier rolls up the recomputed rows of the tier before it together with that tier's ``stored`` rows, of
+    which the highest ``revision`` counts. So a coarse window stays whole when most of its points have expired.
+    """
+    columns, finished = [*_applied(TIER_AGGREGATES), F.bool_or("is_new").alias("is_new")], []
+    source = as_tier_fields(points.select("doi", "ts", "is_new", *TIER_AGGREGATES))
+    for tier, is_revised in revised.items():
+        windows = _next_tier(source, tier.grain_s, columns).where(is_revised).drop("is_new")
+        finished.append(_labelled(windows, tier))
+        source = windows.withColumn("is_new", F.lit(True))
+        if tier in stored:
+            versions = source.unionByName(stored[tier].withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+            source = latest(versions, POINT_IDENTITY, ["is_new", "revision"])
+    return union_all(finished)
+
+
+def sharing_a_window(rows: DataFrame, few_points: DataFrame, tier: Tier) -> DataFrame:
+    """The rows of ``tier``'s source that fall into a window above one of ``few_points``, which are broadcast.
+
+    Windows are matched by their hash, so a stray row may pass as well.
     """
-    by_level = {len(tier.grains_s): tier for tier in wanted}
-    grains = by_level[max(by_level)].grains_s
-    aggregates = {field: TIER_AGGREGATES[field] for field in fields}
-
-    rows = downsample(points, grains[0], aggregates)
-    rows = rows.selectExpr("*", "1 AS level", f"{window_end('ts', *grains[1:])} AS block")
-    if len(grains) > 2:
-        rows = rows.repartition("block", "doi")
-    for level, grain in enumerate(grains[1:], start=1):
-        stays = wanted[by_level[level]].holds() if level in by_level else "false"
-        onward = f"""CASE WHEN level < {level} THEN array(level)
-            WHEN {stays} THEN array({level}, {level + 1}) ELSE array({level + 1}) END"""
-        stamp = f"IF(level > {level}, {window_end('ts', grain)}, ts) AS ts"
-        rows = (
-            rows.selectExpr("block", "doi", f"explode({onward}) AS level", "ts", *fields)
-            .groupBy("block", "doi", "level", F.expr(stamp))
-            .agg(*(F.expr(_aggregate(field, how)) for field, how in aggregates.items()))
-        )
-    names = " ".join(f"WHEN {level} THEN '{tier.name}'" for level, tier in by_level.items())
-    finished = rows.where(f"level < {len(grains)} OR {wanted[by_level[len(grains)]].holds()}")
-    return finished.selectExpr(f"CASE level {names} END AS tier", "doi", "ts", *fields)
+    wanted = few_points.select(F.xxhash64("doi", window_end("ts", *tier.grains_s)).alias("window"))
+    return rows.join(F.broadcast(wanted), F.xxhash64("doi", window_end("ts", tier.grain_s)) == F.col("window"), "semi")

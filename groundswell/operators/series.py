@@ -2,100 +2,134 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundswell.functions import indicators
+from groundswell.functions.arrays import evaluated_once
 from groundswell.functions.time import window_number
 from groundswell.operators.lookback import SERIES, Lookback
+from groundswell.operators.ranking import with_running_totals
+from groundswell.operators.skew import split_by_size
 from groundswell.settings import SERIES_LENGTH
 
-WINDOW_START = "timestamp_seconds((first_window + position - 1) * window_s) AS window_start"
+
+def split_by_length(lookback: Lookback) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the series that fit one task, and those of any longer ones with their number of ``tier_rows``.
+
+    Only raw series have to be counted for this.
+    """
+    short, long = (None, None) if lookback.raw is None else split_by_size(lookback.raw, SERIES)
+    if long is None:
+        return lookback.rows, None
+    short = short if lookback.rolled is None else short.unionByName(lookback.rolled)
+    return short, long.withColumnRenamed("group_rows", "tier_rows")
 
 
 def stored_series(lookback: Lookback) -> DataFrame:
-    """The rolled-up rows of each eligible series with their ``position`` and the decayed ``running_score``."""
-    if lookback.longest_series is None:
-        raise ValueError("Running scores are kept for rolled-up tiers only, whose series have a bounded length.")
-    series = f"PARTITION BY {', '.join(SERIES)} ORDER BY ts"
-    numbered = lookback.rows.selectExpr(
-        *SERIES,
-        f"row_number() OVER ({series}) AS position",
-        "ts",
-        "score",
-        f"sum({lookback.decayed_score}) OVER ({series} ROWS UNBOUNDED PRECEDING) AS running_score",
-        f"count(*) OVER ({series} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS tier_rows",
-    )
-    return numbered.where(lookback.is_eligible).drop("tier_rows")
+    """The rows of each eligible series with their ``position`` in time and the decayed ``running_score``."""
+    short, long = split_by_length(lookback)
+    amounts = {"position": F.lit(1), "running_score": lookback.decayed_score}
+    in_time = Window.partitionBy(*SERIES).orderBy("ts")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    numbered = short.withColumns({**totals, "tier_rows": F.count("*").over(whole)})
+    if long is not None:
+        numbered = numbered.unionByName(with_running_totals(long, SERIES, ["ts"], amounts))
+    eligible = numbered.where(lookback.is_eligible)
+    return eligible.select(*SERIES, F.col("position").cast("int"), "ts", "score", "running_score")
 
 
 def dense_series(lookback: Lookback) -> DataFrame:
     """One row per eligible series with ``scores``: its sums in the last 60 windows that start before the run.
 
     Empty windows are 0. The newest window may be partial, and rows before the oldest count only towards
-    eligibility. Rows are summed per window before they are collected, so a busy DOI gathers at most 61 values.
+    eligibility. Rows are summed per window before they are collected, so a busy DOI gathers no more than others.
     """
     width = lookback.setting("window_s")
-    just_before_run = "timestamp_micros(unix_micros(computed_at) - 1)"
-    first_window = f"({window_number(just_before_run, width)} - {SERIES_LENGTH - 1})"
-    windows = lookback.rows.groupBy(*SERIES, F.expr(f"int({window_number('ts', width)} - {first_window}) AS slot")).agg(
-        F.expr("sum(score) AS score"), F.expr("count(*) AS tier_rows")
-    )
-    zero_filled = f"transform(sequence(0, {SERIES_LENGTH - 1}), slot -> coalesce(try_element_at(sum_at, slot), 0D))"
+    just_before_run = F.timestamp_micros(F.unix_micros("computed_at") - 1)
+    first_window = window_number(just_before_run, width) - (SERIES_LENGTH - 1)
+    slot = (window_number("ts", width) - first_window).cast("int")
+
+    def zero_filled(sums: Column) -> Column:
+        slots = F.sequence(F.lit(0), F.lit(SERIES_LENGTH - 1))
+        return F.transform(slots, lambda each: F.coalesce(F.try_element_at(sums, each), F.lit(0.0)))
+
     return (
-        windows.groupBy(*SERIES)
-        .agg(F.expr("sum(tier_rows) AS tier_rows"), F.expr("collect_list(struct(slot, score)) AS sums"))
+        lookback.rows.groupBy(*SERIES, slot.alias("slot"))
+        .agg(F.sum("score").alias("score"), F.count("*").alias("tier_rows"))
+        .groupBy(*SERIES)
+        .agg(F.sum("tier_rows").alias("tier_rows"), F.collect_list(F.struct("slot", "score")).alias("sums"))
         .where(lookback.is_eligible)
-        # Behind a generator the map is built once; inlined, it would be rebuilt for every window.
-        .selectExpr(*SERIES, "explode(array(map_from_entries(sums))) AS sum_at")
-        .selectExpr(*SERIES, f"{first_window} AS first_window", f"{width} AS window_s", f"{zero_filled} AS scores")
+        .select(
+            *SERIES,
+            first_window.alias("first_window"),
+            width.alias("window_s"),
+            evaluated_once(F.map_from_entries("sums"), zero_filled).alias("scores"),
+        )
     )
 
 
 def series_windows(dense: DataFrame) -> DataFrame:
     """Dense series as one row per ``position``, with its ``window_start`` and ``score``."""
-    positions = dense.selectExpr("*", "posexplode(scores) AS (slot, score)").selectExpr("*", "slot + 1 AS position")
-    return positions.selectExpr("*", WINDOW_START).drop("scores", "slot", "first_window", "window_s")
+    slot = F.col("slot")
+    return (
+        dense.select("*", F.posexplode_outer("scores").alias("slot", "score"))
+        .withColumn("position", slot + 1)
+        .withColumn("window_start", F.timestamp_seconds((F.col("first_window") + slot) * F.col("window_s")))
+        .drop("scores", "slot", "first_window", "window_s")
+    )
 
 
 def with_indicators(dense: DataFrame) -> DataFrame:
     """Add ``stddev``, ``ema``, ``ker`` and ``kama`` at the last position, each over the whole series."""
     steps = SERIES_LENGTH - 1
-    return dense.selectExpr(
+    return dense.select(
         "*",
-        f"{indicators.sample_stddev('scores')} AS stddev",
-        f"{indicators.exponential_averages('scores', SERIES_LENGTH)}[0] AS ema",
-        f"{indicators.efficiency_ratio('scores', SERIES_LENGTH, steps)} AS ker",
-        f"{indicators.adaptive_averages('scores', steps)}[0] AS kama",
+        indicators.sample_stddev("scores").alias("stddev"),
+        F.get(indicators.exponential_averages("scores", SERIES_LENGTH), 0).alias("ema"),
+        indicators.efficiency_ratio("scores", F.lit(SERIES_LENGTH), steps).alias("ker"),
+        F.get(indicators.adaptive_averages("scores", steps), 0).alias("kama"),
     )
 
 
-def _along_series(dense: DataFrame, averages: str, first_position: int) -> DataFrame:
+def _along_series(dense: DataFrame, averages: Column, first_position: int) -> DataFrame:
+    """One row per ``position`` from ``first_position`` on, with its ``score`` and its ``average``."""
     if not 2 <= first_position <= SERIES_LENGTH:
         raise ValueError(f"The period must leave at least one of the {SERIES_LENGTH} positions and span two values.")
-    exploded = dense.selectExpr(*SERIES, "scores", f"posexplode({averages}) AS (step, average)")
-    return exploded.selectExpr("*", f"step + {first_position} AS position", f"scores[step + {first_position - 1}] AS score")
+    return (
+        dense.select(*SERIES, "scores", F.posexplode(averages).alias("step", "average"))
+        .withColumn("position", F.col("step") + first_position)
+        .withColumn("score", F.element_at("scores", F.col("position")))
+    )
 
 
 def moving_averages(dense: DataFrame, period: int) -> DataFrame:
     """``score``, exponential average ``ema`` and rolling ``stddev`` at every position from ``period`` on."""
-    rows = _along_series(dense, indicators.exponential_averages("scores", period), period)
-    return rows.selectExpr("*", f"slice(scores, step + 1, {period}) AS recent").selectExpr(
-        *SERIES, "position", "score", "average AS ema", f"{indicators.sample_stddev('recent')} AS stddev"
+    return (
+        _along_series(dense, indicators.exponential_averages("scores", period), period)
+        .withColumn("recent", F.slice("scores", F.col("position") - (period - 1), period))
+        .withColumn("stddev", indicators.sample_stddev("recent"))
+        .select(*SERIES, "position", "score", F.col("average").alias("ema"), "stddev")
     )
 
 
 def adaptive_averages(dense: DataFrame, period: int) -> DataFrame:
     """``score``, efficiency ratio ``ker`` and adaptive average ``kama`` at every position after ``period``."""
-    rows = _along_series(dense, indicators.adaptive_averages("scores", period), period + 1)
-    ratio = indicators.efficiency_ratio("scores", "position", period)
-    return rows.selectExpr(*SERIES, "position", "score", f"{ratio} AS ker", "average AS kama")
+    return (
+        _along_series(dense, indicators.adaptive_averages("scores", period), period + 1)
+        .withColumn("ker", indicators.efficiency_ratio("scores", F.col("position"), period))
+        .select(*SERIES, "position", "score", "ker", F.col("average").alias("kama"))
+    )
 
 
 def bursts(dense: DataFrame, min_z_score: float) -> DataFrame:
     """The windows that lie at least ``min_z_score`` standard deviations above their own series' mean."""
-    described = dense.selectExpr(
-        "*", f"{indicators.mean('scores')} AS usual", f"{indicators.sample_stddev('scores')} AS spread"
+    described = dense.withColumns({"usual": indicators.mean("scores"), "spread": indicators.sample_stddev("scores")})
+    return (
+        series_windows(described)
+        .withColumn("z_score", F.try_divide(F.col("score") - F.col("usual"), "spread"))
+        .where(F.col("z_score") >= min_z_score)
+        .drop("usual", "spread")
     )
-    scored = series_windows(described).selectExpr("*", "try_divide(score - usual, spread) AS z_score")
-    return scored.where(f"z_score >= {float(min_z_score)!r}D").drop("usual", "spread")

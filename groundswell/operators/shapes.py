@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.sql import DataFrame
 
-from groundswell.functions.arrays import per_matrix, sum_over_matrices
+from groundswell.functions.arrays import array_sum, per_matrix, sum_over_matrices
 from groundswell.runtime import materialize
 from groundswell.settings import SERIES_LENGTH
 
@@ -45,9 +45,10 @@ def shape_clusters(dense: DataFrame, clusters: int) -> DataFrame:
     """``cluster`` and squared ``distance`` to its mean curve for each series with a positive ``total_score``.
 
     A curve is the running share of the total. Clusters start from when a curve reaches one half, so the
-    result involves no chance and low labels mean early attention.
+    result involves no chance and low labels mean early attention; MLlib's k-means cannot be given such a start.
+    Each pass over the series returns only the clusters' sizes and sums.
     """
-    summed = dense.selectExpr("doi", "scores", "aggregate(scores, 0D, (total, x) -> total + x) AS total_score")
+    summed = dense.select("doi", "scores", array_sum("scores").alias("total_score"))
     series = materialize(summed).where("total_score > 0")
 
     def one_pass(label: Labeller, previous: Labeller) -> tuple[float, np.ndarray, np.ndarray]:

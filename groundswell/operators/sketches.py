@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.functions.time import window_number, window_start
-from groundswell.runtime import literal_frame
+from groundswell.functions.time import window_number, window_start, within
+from groundswell.operators.sliding import slide
 from groundswell.settings import Horizon
 from groundswell.timeline import DAY_S, SECOND_US, TimeRange, to_micros
 
@@ -22,41 +22,30 @@ QUANTILE_ACCURACY = 500
 def _per_horizon(rows: DataFrame, horizons: Sequence[Horizon], as_of: datetime) -> DataFrame:
     """Each row once for every ``horizon`` whose look-back holds it."""
     ranges = {horizon.name: horizon.range_at(as_of) for horizon in horizons}
-    names = ", ".join(f"IF({span.holds()}, '{name}', NULL)" for name, span in ranges.items())
-    tagged = rows.where(TimeRange.hull(ranges.values()).holds()).selectExpr("*", f"explode(array({names})) AS horizon")
-    return tagged.where("horizon IS NOT NULL")
+    names = F.array(*(F.when(within(span), name) for name, span in ranges.items()))
+    in_any = rows.where(within(TimeRange.hull(ranges.values())))
+    return in_any.withColumn("horizon", F.explode(names)).where("horizon IS NOT NULL")
 
 
 def daily_publication_sketches(writes: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of the discussed DOIs per UTC ``day``. Repeats and rewrites do not affect it."""
-    days = writes.where("doi IS NOT NULL").groupBy(F.expr(f"{window_start('ts', DAY_S)} AS day"))
-    return days.agg(F.expr(f"hll_sketch_agg(xxhash64(doi), {REGISTER_BITS}) AS sketch"))
+    days = writes.where("doi IS NOT NULL").groupBy(window_start("ts", DAY_S).alias("day"))
+    # The sketch would pass over an empty string, but not over its hash.
+    return days.agg(F.hll_sketch_agg(F.xxhash64("doi"), REGISTER_BITS).alias("sketch"))
 
 
-def sliding_publication_counts(sketches: DataFrame, lookbacks_days: Sequence[int], runs: int, until: datetime) -> DataFrame:
-    """Estimate the distinct DOIs in each look-back before each of the last ``runs`` midnights up to ``until``.
-
-    The calendar is cut into blocks as long as the look-back. Every range is then the tail of one block and the
-    head of the next, so two running unions replace a union of up to a year of sketches per run.
-    """
+def sliding_publication_counts(
+    sketches: DataFrame, lookbacks_days: Sequence[int], runs: int, until: datetime
+) -> DataFrame:
+    """Estimate the distinct DOIs in each look-back before each of the last ``runs`` midnights up to ``until``."""
     last_run = to_micros(until) // (DAY_S * SECOND_US)
-    first_run = last_run - runs + 1
-    lookbacks = literal_frame(sketches.sparkSession, [[days] for days in lookbacks_days], {"lookback_days": "int"})
-    days = lookbacks.selectExpr("*", f"explode(sequence({first_run}L - lookback_days, {last_run - 1}L)) AS day").join(
-        sketches.selectExpr(f"{window_number('day', DAY_S)} AS day", "sketch"), "day", "left"
-    )
-    block = "PARTITION BY lookback_days, floor(day / lookback_days)"
-    return (
-        days.selectExpr(
-            "*",
-            f"hll_union_agg(sketch) OVER ({block} ORDER BY day) AS head",
-            f"hll_union_agg(sketch) OVER ({block} ORDER BY day DESC) AS tail",
-        )
-        .selectExpr("lookback_days", "stack(2, day + 1, head, day + lookback_days, tail) AS (run, part)")
-        .where(f"run BETWEEN {first_run} AND {last_run} AND hll_sketch_estimate(part) > 0")
-        .groupBy(F.expr(f"timestamp_seconds(run * {DAY_S}) AS computed_at"), "lookback_days")
-        .agg(F.expr("hll_sketch_estimate(hll_union_agg(part)) AS pub_count"))
-    )
+    days = sketches.select(window_number("day", DAY_S).alias("step"), "sketch")
+    ranges = slide(days, {"sketch": F.hll_union_agg}, lookbacks_days, range(last_run + 1 - runs, last_run + 1))
+    return ranges.select(
+        F.timestamp_seconds(F.col("run") * DAY_S).alias("computed_at"),
+        F.col("width").alias("lookback_days"),
+        F.hll_sketch_estimate("sketch").alias("pub_count"),
+    ).where("pub_count > 0")
 
 
 def heavy_publications(writes: DataFrame, horizons: Sequence[Horizon], as_of: datetime, min_share: float) -> DataFrame:
@@ -64,14 +53,13 @@ def heavy_publications(writes: DataFrame, horizons: Sequence[Horizon], as_of: da
 
     A frequent-items sketch errs by at most 3.5 rows in its capacity, which is sized to an eighth of the share.
     """
-    reported = 0.75 * min_share
-    sketch = f"approx_top_k(doi, {int(2 / min_share)}, {int(28 / min_share)}) AS frequent"
+    frequent = F.call_function("approx_top_k", F.col("doi"), F.lit(int(2 / min_share)), F.lit(int(28 / min_share)))
     return (
         _per_horizon(writes.where("doi IS NOT NULL"), horizons, as_of)
         .groupBy("horizon")
-        .agg(F.expr(sketch), F.expr("count(*) AS total_writes"))
-        .selectExpr("horizon", "inline(frequent) AS (doi, writes)", "total_writes")
-        .where(f"writes >= {reported!r}D * total_writes")
+        .agg(frequent.alias("frequent"), F.count("*").alias("total_writes"))
+        .select("horizon", F.inline("frequent").alias("doi", "writes"), "total_writes")
+        .where(F.col("writes") >= F.col("total_writes") * (0.75 * min_share))
     )
 
 
@@ -79,18 +67,18 @@ def field_quantiles(
     points: DataFrame, horizons: Sequence[Horizon], as_of: datetime, fields: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
     """Approximate percentiles and the exact ``value_count`` of each field over each look-back's points."""
-    shares = ", ".join(f"{percent / 100!r}D" for percent in percents)
-    summaries = [
-        f"""named_struct('value_count', count({field}),
-            'values', percentile_approx(double({field}), array({shares}), {QUANTILE_ACCURACY})) AS {field}"""
-        for field in fields
-    ]
-    by_percent = f"map_from_arrays(array({', '.join(map(str, percents))}), summary.values)"
+
+    def summary(field: str) -> Column:
+        shares = [percent / 100 for percent in percents]
+        values = F.percentile_approx(F.col(field).cast("double"), shares, QUANTILE_ACCURACY)
+        by_percent = F.map_from_arrays(F.lit(list(percents)), values)
+        return F.struct(F.count(field).alias("value_count"), by_percent.alias("by_percent")).alias(field)
+
     return (
         _per_horizon(points, horizons, as_of)
         .groupBy("horizon")
-        .agg(*map(F.expr, summaries))
+        .agg(*map(summary, fields))
         .unpivot("horizon", list(fields), "field", "summary")
-        .selectExpr("horizon", "field", "summary.value_count", f"explode({by_percent}) AS (pct, value)")
+        .select("horizon", "field", "summary.value_count", F.explode("summary.by_percent").alias("pct", "value"))
         .select("horizon", "field", "pct", "value_count", "value")
     )

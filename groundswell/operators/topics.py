@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundswell.functions.time import instant, utc_date
+from groundswell.functions.time import instant, utc_date, within
+from groundswell.operators.charts import of_highest_score
 from groundswell.operators.ranking import with_rank
-from groundswell.runtime import literal_frame, materialize
+from groundswell.runtime import literal_frame
 from groundswell.settings import Topic
 from groundswell.timeline import DAY_S, TimeRange, floor_time
 
@@ -18,8 +19,11 @@ LEADING_ENTITIES = 3
 
 
 def entity_mentions(mentions: DataFrame, terms: DataFrame) -> DataFrame:
-    """``(publication_doi, value, count)`` of every counted mention of a term that is a named entity."""
-    entities = terms.where("type = 'entity' AND value IS NOT NULL").selectExpr("id AS discussion_data_point_id", "value")
+    """``(publication_doi, value, count)`` of every counted mention of a term that is a named entity.
+
+    Both sides of the join come straight from a scan, so adaptive execution can split a very common term.
+    """
+    entities = terms.where("type = 'entity' AND value IS NOT NULL").withColumnRenamed("id", "discussion_data_point_id")
     counted = mentions.where("count IS NOT NULL")
     return counted.join(entities, "discussion_data_point_id").select("publication_doi", "value", "count")
 
@@ -29,24 +33,28 @@ def leading_entities(mentions: DataFrame, terms: DataFrame, top: int = LEADING_E
 
     Spark applies the rank limit before the shuffle too, so a much discussed publication ships only its leaders.
     """
+    most_mentioned_first = Window.partitionBy("publication_doi").orderBy(F.desc("mentions"))
     return (
         entity_mentions(mentions, terms)
         .groupBy("publication_doi", "value")
-        .agg(F.expr("sum(count) AS mentions"))
-        .selectExpr("*", "rank() OVER (PARTITION BY publication_doi ORDER BY mentions DESC) AS place")
-        .where(f"place <= {top}")
-        .selectExpr("publication_doi", "value", "mentions", "bigint(place) AS entity_rank")
+        .agg(F.sum("count").alias("mentions"))
+        .withColumn("entity_rank", F.rank().over(most_mentioned_first))
+        .where(F.col("entity_rank") <= top)
+        .withColumn("entity_rank", F.col("entity_rank").cast("bigint"))
     )
 
 
 def topic_members(leading: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     """One row per topic and publication with a leading entity that contains the topic's name literally."""
     names = F.lit(sorted({topic.name for topic in topics})).cast("array<string>")
-    matching = F.filter(names, lambda name: F.col("value").contains(name))
     return (
-        leading.withColumn("topic", F.explode(matching))
+        leading.withColumn("topic", F.explode(F.filter(names, lambda name: F.col("value").contains(name))))
         .groupBy("topic", "publication_doi")
-        .agg(F.expr("count(*) AS matched_values"), F.expr("sum(mentions) AS mentions"), F.expr("min(entity_rank) AS best_rank"))
+        .agg(
+            F.count("*").alias("matched_values"),
+            F.sum("mentions").alias("mentions"),
+            F.min("entity_rank").alias("best_rank"),
+        )
     )
 
 
@@ -58,39 +66,45 @@ def topic_trends(ranked: DataFrame, members: DataFrame) -> DataFrame:
 def entity_ranking(scores: DataFrame, leading: DataFrame) -> DataFrame:
     """Rank entities by the summed ``score`` of the publications that they lead."""
     totals = (
-        materialize(scores.selectExpr("doi AS publication_doi", "score"))
-        .join(leading, "publication_doi")
+        leading.join(scores.select(F.col("doi").alias("publication_doi"), "score"), "publication_doi")
         .groupBy("value")
         .agg(
-            F.expr("count(*) AS papers"),
-            F.expr("sum(score) AS score"),
-            F.expr("min_by(publication_doi, struct(0 - score, publication_doi)) AS top_doi"),
+            F.count("*").alias("papers"),
+            F.sum("score").alias("score"),
+            of_highest_score("publication_doi").alias("top_doi"),
         )
     )
     # Entities that lead the same publications must tie, in whatever order their sums were added.
-    return with_rank(totals, [], "round(score, 4)", "entity_ranking")
+    return with_rank(totals, [], F.round("score", 4), "entity_ranking")
 
 
-def daily_topic_scores(points: DataFrame, members: DataFrame, topics: Sequence[Topic], days: int, until: datetime) -> DataFrame:
-    """Each topic's score, points and publications on the whole UTC days before ``until``, and its share of all scores."""
+def daily_topic_scores(
+    points: DataFrame, members: DataFrame, topics: Sequence[Topic], days: int, until: datetime
+) -> DataFrame:
+    """Each topic's score, points and publications on the whole UTC days before ``until``, and its ``score_share``."""
     midnight = floor_time(until, DAY_S)
     per_publication = (
-        points.where(TimeRange.last(days * DAY_S, before=midnight).holds())
-        .groupBy(F.expr("doi AS publication_doi"), F.expr(f"{utc_date('ts')} AS post_date"))
-        .agg(F.expr("sum(score) AS score"), F.expr("count(*) AS points"))
+        points.where(within(TimeRange.last(days * DAY_S, before=midnight)))
+        .groupBy(F.col("doi").alias("publication_doi"), utc_date("ts").alias("post_date"))
+        .agg(F.sum("score").alias("score"), F.count("*").alias("points"))
     )
-    topics_of = members.groupBy("publication_doi").agg(F.expr("collect_list(topic) AS topics"))
+    topics_of = members.groupBy("publication_doi").agg(F.collect_list("topic").alias("topics"))
     # Every publication also counts for the null topic, which yields the day's total in the same pass.
     per_topic = (
         per_publication.join(topics_of, "publication_doi", "left")
-        .selectExpr("*", "explode_outer(array_append(topics, string(NULL))) AS topic")
+        .withColumn("topic", F.explode_outer(F.array_append("topics", F.lit(None).cast("string"))))
         .groupBy("topic", "post_date")
-        .agg(F.expr("sum(score) AS score"), F.expr("sum(points) AS points"), F.expr("count(*) AS pub_count"))
+        .agg(F.sum("score").alias("score"), F.sum("points").alias("points"), F.count("*").alias("pub_count"))
+    )
+    calendar = (
+        literal_frame(points.sparkSession, [[topic.name] for topic in topics], {"topic": "string"})
+        .withColumn("days_back", F.explode(F.sequence(F.lit(1), F.lit(days))))
+        .select("topic", F.date_sub(utc_date(instant(midnight)), "days_back").alias("post_date"))
     )
-    today = utc_date(instant(midnight))
-    calendar = literal_frame(points.sparkSession, [[topic.name] for topic in topics], {"topic": "string"}).selectExpr(
-        "topic", f"explode(transform(sequence(1, {days}), back -> date_sub({today}, back))) AS post_date"
+    day_total = F.sum(F.when(F.isnull("topic"), F.col("score"))).over(Window.partitionBy("post_date"))
+    return (
+        calendar.join(per_topic, ["topic", "post_date"], "full")
+        .fillna(0)
+        .withColumn("score_share", F.try_divide("score", day_total))
+        .where("topic IS NOT NULL")
     )
-    day_total = "sum(IF(topic IS NULL, score, NULL)) OVER (PARTITION BY post_date)"
-    filled = calendar.join(per_topic, ["topic", "post_date"], "full").fillna(0)
-    return filled.selectExpr("*", f"try_divide(score, {day_total}) AS score_share").where("topic IS NOT NULL")

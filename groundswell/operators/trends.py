@@ -2,78 +2,91 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.functions.time import as_utc
+from groundswell.functions.time import as_utc, seconds_between
 from groundswell.operators.forecast import with_forecast
-from groundswell.operators.lookback import RUN, SERIES, Lookback, on_raw_points
+from groundswell.operators.lookback import RUN, SERIES, Lookback, RunTimes
 from groundswell.operators.points import POINT_IDENTITY, latest
 from groundswell.operators.ranking import with_rank
+from groundswell.operators.rollup import tier_aggregates
 from groundswell.operators.series import dense_series, with_indicators
 from groundswell.operators.slopes import median_slopes
-from groundswell.schemas import TREND_SCORES, TRENDS, Columns
+from groundswell.schemas import TIER_FIELDS, TREND_SCORES, TRENDS
 from groundswell.settings import Horizon
-from groundswell.timeline import SECOND_US
-
-_ROUNDED_AGE = f"(unix_micros(computed_at) - unix_micros(ts) + {SECOND_US // 2}) div {SECOND_US}"
-
-# Reach, tone and content of a series. Means are over tier rows, whatever number of posts lies behind each.
-ENGAGEMENT = {
-    "count": "bigint(sum(count))",
-    "sum_followers": "sum(followers)",
-    "mean_score": "avg(try_divide(score, count))",
-    "mean_age": f"avg(IF(length IS NULL, NULL, {_ROUNDED_AGE}))",
-    "abstract_difference": "avg(contains_abstract_raw)",
-    "mean_sentiment": "avg(sentiment_raw)",
-    "mean_length": "avg(length)",
-    "mean_questions": "avg(questions)",
-    "mean_exclamations": "avg(exclamations)",
-    "mean_bot_rating": "avg(bot_rating)",
+
+# The published measures that are the plain mean of a field.
+FIELD_MEANS = {
+    "abstract_difference": "contains_abstract_raw",
+    "mean_sentiment": "sentiment_raw",
+    "mean_length": "length",
+    "mean_questions": "questions",
+    "mean_exclamations": "exclamations",
+    "mean_bot_rating": "bot_rating",
 }
-_NAMED_ENGAGEMENT = [f"{aggregate} AS {name}" for name, aggregate in ENGAGEMENT.items()]
+ENGAGEMENT = ["count", "sum_followers", "mean_score", "mean_age", *FIELD_MEANS]
 
 PUBLISHED_NAMES = {"doi": "publication_doi", "horizon": "duration", "slope": "trending", "forecast": "projected_change"}
 
 
-def _published(rows: DataFrame, columns: Columns) -> DataFrame:
-    return rows.withColumnsRenamed(PUBLISHED_NAMES).selectExpr(*columns)
+def post_count() -> Column:
+    """The number of posts behind the aggregated rows."""
+    return F.sum("count").cast("bigint")
 
 
-def decayed_scores(lookback: Lookback, *aggregates: str) -> DataFrame:
-    """The time-decayed ``score`` of each eligible series, by which trends are ranked, and any further aggregates."""
-    return lookback.per_eligible_series(*aggregates, f"sum({lookback.decayed_score}) AS score")
+def _engagement_measures() -> list[Column]:
+    """Means are over tier rows, whatever number of posts lies behind each."""
+    whole_age = F.floor(seconds_between("ts", "computed_at") + 0.5)
+    return [
+        post_count().alias("count"),
+        F.sum("followers").alias("sum_followers"),
+        F.avg(F.try_divide("score", "count")).alias("mean_score"),
+        F.avg(F.when(F.isnotnull("length"), whole_age)).alias("mean_age"),
+        *(F.avg(field).alias(name) for name, field in FIELD_MEANS.items()),
+    ]
 
 
 def engagement(lookback: Lookback) -> DataFrame:
-    """The :data:`ENGAGEMENT` measures of every series, eligible or not; null where a field has no values."""
-    return lookback.per_series(*_NAMED_ENGAGEMENT)
-
-
-def _fully_measured(lookback: Lookback) -> DataFrame:
-    return decayed_scores(lookback, *_NAMED_ENGAGEMENT).where(" AND ".join(f"{name} IS NOT NULL" for name in ENGAGEMENT))
-
-
-def eligible_scores(lookback: Lookback) -> DataFrame:
-    """``score`` and ``count`` of every eligible series, under their published names."""
-    return _published(decayed_scores(lookback, f"{ENGAGEMENT['count']} AS count"), TREND_SCORES)
+    """Reach, tone and content of every series, eligible or not; null where a field has no values."""
+    return lookback.per_series(*_engagement_measures())
 
 
-def trend_scores(lookback: Lookback) -> DataFrame:
-    """The rows of :func:`trend_table` with ``score`` and ``count`` only, which is all that a chart needs."""
-    return _published(_fully_measured(lookback), TREND_SCORES)
+def decayed_scores(lookback: Lookback, *aggregates: Column) -> DataFrame:
+    """The time-decayed ``score`` of each eligible series, by which trends are ranked, and any further aggregates."""
+    return lookback.per_eligible_series(*aggregates, F.sum(lookback.decayed_score).alias("score"))
 
 
 def trend_table(lookback: Lookback) -> DataFrame:
     """All 17 measures. A series that lacks one, because a field is null throughout, gives no row.
 
-    The rows are read several times, so pass stored tiers or a materialized look-back.
+    The rows are read several times, so pass stored tiers or a materialized look-back. The three parts end up
+    partitioned by series, so joining them takes no further shuffle.
     """
+    totals = decayed_scores(lookback, *_engagement_measures()).dropna(subset=ENGAGEMENT)
     windowed = with_forecast(with_indicators(dense_series(lookback)))
-    measures = _fully_measured(lookback).join(windowed, list(SERIES)).join(median_slopes(lookback), list(SERIES))
-    return _published(measures, TRENDS)
+    measures = totals.join(windowed.hint("merge"), SERIES).join(median_slopes(lookback).hint("merge"), SERIES)
+    return measures.withColumnsRenamed(PUBLISHED_NAMES).select(*TRENDS)
+
+
+def eligible_scores(points: DataFrame, horizons: Sequence[Horizon], as_of: RunTimes) -> DataFrame:
+    """Just ``score`` and ``count`` of every eligible series, which is all that a chart needs.
+
+    ``fully_measured`` tells whether the series has a row in :func:`trend_table`. It comes from one bit per field
+    that has a value, so none of the means has to be rolled up.
+    """
+    bits = [F.when(F.isnotnull(field), 1 << index).otherwise(0) for index, field in enumerate(TIER_FIELDS)]
+    flagged = points.withColumn("fields_seen", sum(bits))
+    aggregates = {**tier_aggregates("score", "count"), "fields_seen": F.bit_or}
+    scores = decayed_scores(
+        Lookback.from_points(flagged, horizons, as_of, aggregates),
+        post_count().alias("count"),
+        (F.bit_count(F.bit_or("fields_seen")) == len(TIER_FIELDS)).alias("fully_measured"),
+    )
+    return scores.withColumnsRenamed(PUBLISHED_NAMES).select(*TREND_SCORES, "fully_measured")
 
 
 def event_trends(
@@ -86,15 +99,14 @@ def event_trends(
     """
     named = events.select(key, time, F.col(score).cast("double"), version).toDF("doi", "ts", "score", "seq")
     if dict(named.dtypes)["ts"] == "timestamp_ntz":
-        named = named.withColumn("ts", F.expr(as_utc("ts")))
-    usable = named.where("doi IS NOT NULL AND abs(score) < double('Infinity')")
+        named = named.withColumn("ts", as_utc("ts"))
+    usable = named.where(F.isnotnull("doi") & (F.abs("score") < float("inf")))
     points = latest(usable, POINT_IDENTITY, ["seq", "score"])
-    lookback = Lookback.from_points(points, [on_raw_points(horizon)], as_of, ["score"]).materialized()
+    lookback = Lookback.from_points(points, [horizon.on_raw_points()], as_of, tier_aggregates("score")).materialized()
     return (
-        with_rank(decayed_scores(lookback), RUN, "score", "trending_ranking")
-        .join(with_indicators(dense_series(lookback)), list(SERIES))
-        .join(median_slopes(lookback).drop("tier_rows"), list(SERIES))
-        .selectExpr(
-            f"doi AS `{key}`", "tier_rows AS points", "score", "trending_ranking", "ema", "stddev", "ker", "kama", "slope AS trending"
-        )
+        with_rank(decayed_scores(lookback), RUN, F.col("score"), "trending_ranking")
+        .join(with_indicators(dense_series(lookback)), SERIES)
+        .join(median_slopes(lookback).drop("tier_rows"), SERIES)
+        .select("doi", "tier_rows", "score", "trending_ranking", "ema", "stddev", "ker", "kama", "slope")
+        .withColumnsRenamed({"tier_rows": "points", "slope": "trending", "doi": key})
     )

@@ -5,14 +5,17 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from groundswell.functions.time import within
 from groundswell.operators import charts
 from groundswell.operators.attention import attention_by_year
 from groundswell.operators.authors import author_ranking
-from groundswell.operators.lookback import Lookback, on_raw_points
-from groundswell.operators.rollup import cascade
+from groundswell.operators.lookback import Lookback
+from groundswell.operators.points import point_times
+from groundswell.operators.rollup import cascade, tier_aggregates
 from groundswell.operators.topics import entity_ranking
-from groundswell.operators.trends import decayed_scores, trend_scores
+from groundswell.operators.trends import decayed_scores, eligible_scores, post_count
 from groundswell.plans.common import RUN_TIME, scores_in
 from groundswell.schemas import PUBLICATION_DETAILS
 from groundswell.settings import MONTH, WEEK, YEAR
@@ -24,18 +27,20 @@ THRESHOLDS = (0, 1, 2, 5, 10, 20, 30, 50, 100)
 
 def listed_charts(inputs: Inputs, as_of: datetime) -> DataFrame:
     """Every horizon's ranked trends among the catalogue's publications, without the costlier measures."""
-    lookback = Lookback.from_points(inputs.points(), inputs.horizons(), as_of)
-    return charts.rank_listed(trend_scores(lookback), inputs["publications"])
+    trends = eligible_scores(inputs.points(), inputs.horizons(), as_of).where("fully_measured")
+    return charts.rank_listed(trends.drop("fully_measured", "computed_at"), inputs["publications"])
 
 
 def _post_counts(inputs: Inputs, as_of: datetime) -> Lookback:
-    return Lookback.from_points(inputs.points(), inputs.horizons(), as_of, ["count"])
+    return Lookback.from_points(inputs.points(), inputs.horizons(), as_of, tier_aggregates("count"))
 
 
 def eligible_publications(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Per horizon, the publications with enough tier rows to be worth a trend calculation."""
     lookback = _post_counts(Inputs(spark, data_dir), as_of)
-    eligible = lookback.per_eligible_series("bigint(sum(count)) AS posts", "min(ts) AS first_ts", "max(ts) AS last_ts")
+    eligible = lookback.per_eligible_series(
+        post_count().alias("posts"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
     return eligible.select("horizon", "doi", "tier_rows", "posts", "first_ts", "last_ts")
 
 
@@ -46,9 +51,9 @@ def eligibility_threshold_curve(spark: SparkSession, data_dir: str, as_of: datet
 
 def decayed_score_ranking(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """What is trending this month, straight from raw points."""
-    lookback = scores_in(Inputs(spark, data_dir), [on_raw_points(MONTH)], as_of)
-    ranked = charts.chart(lookback, "sum(score) AS raw_score")
-    return ranked.selectExpr("doi", "tier_rows AS points", "raw_score", "score", "trending_ranking")
+    lookback = scores_in(Inputs(spark, data_dir), [MONTH.on_raw_points()], as_of)
+    ranked = charts.chart(lookback, F.sum("score").alias("raw_score"))
+    return ranked.select("doi", F.col("tier_rows").alias("points"), "raw_score", "score", "trending_ranking")
 
 
 def ranked_publications(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
@@ -66,7 +71,8 @@ def rank_movers(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME)
 
 def trend_lifecycle(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Each publication's entry, peak, best rank and longest stay over all daily runs of the weekly chart."""
-    tier_rows = cascade(Inputs(spark, data_dir).points(), {WEEK.tier: TimeRange.before(as_of)}, ["score"])
+    points = Inputs(spark, data_dir).points()
+    tier_rows = cascade(points, {WEEK.tier: TimeRange.before(as_of)}, tier_aggregates("score"))
     return charts.lifecycles(charts.daily_charts(tier_rows, WEEK, as_of))
 
 
@@ -99,4 +105,5 @@ def author_trend_ranking(spark: SparkSession, data_dir: str, as_of: datetime = R
 def attention_by_publication_year(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """A year of discussion against citations, per year of publication."""
     inputs = Inputs(spark, data_dir)
-    return attention_by_year(inputs.points().where(YEAR.range_at(as_of).holds()), inputs["publications"])
+    posts = point_times(inputs["raw_points"].where(within(YEAR.range_at(as_of))))
+    return attention_by_year(posts, inputs["publications"])

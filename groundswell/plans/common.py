@@ -8,11 +8,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from groundswell.operators.lookback import Lookback, RunTimes
+from groundswell.operators.rollup import tier_aggregates
 from groundswell.operators.series import dense_series
 from groundswell.runtime import scratch_folder
 from groundswell.settings import HORIZONS, Horizon
 from groundswell.sources.inputs import Inputs
-from groundswell.sources.store import Store, partition_days_for
+from groundswell.sources.store import Store, period_days_for
 
 # A fixed default keeps results repeatable; pass ``as_of`` for any other time.
 RUN_TIME = datetime(2024, 1, 31, tzinfo=UTC)
@@ -20,13 +21,13 @@ RUN_TIME = datetime(2024, 1, 31, tzinfo=UTC)
 
 def new_store(inputs: Inputs, horizons: Sequence[Horizon] = HORIZONS, sized_for: str = "raw_points") -> Store:
     """An empty store in the cluster's shared folder, partitioned to suit the size of one input table."""
-    days = partition_days_for(inputs.size(sized_for))
+    days = period_days_for(inputs.size(sized_for))
     return Store(inputs.spark, scratch_folder(inputs.spark, "store"), horizons, days)
 
 
 def scores_in(inputs: Inputs, horizons: Sequence[Horizon], as_of: RunTimes) -> Lookback:
     """The look-backs of some horizons with the ``score`` field only, straight from the write log."""
-    return Lookback.from_points(inputs.points(), horizons, as_of, ["score"])
+    return Lookback.from_points(inputs.points(), horizons, as_of, tier_aggregates("score"))
 
 
 def series_in(inputs: Inputs, horizons: Sequence[Horizon], as_of: datetime) -> DataFrame:

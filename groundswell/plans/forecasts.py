@@ -6,8 +6,10 @@ from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from groundswell.operators import forecast, outlook
+from groundswell.operators.points import point_times
 from groundswell.operators.shapes import shape_clusters
 from groundswell.plans.common import RUN_TIME, series_in
 from groundswell.runtime import literal_frame, materialize, scratch_folder
@@ -43,8 +45,10 @@ def store_parity_forecast(spark: SparkSession, data_dir: str, as_of: datetime =
     """
     inputs = Inputs(spark, data_dir)
     own = forecast.with_forecast(series_in(inputs, inputs.horizons(), as_of))
-    both = forecast.with_curve_forecast(own.selectExpr("horizon", "doi", "scores", "forecast AS projected_change"))
-    return both.selectExpr("horizon", "doi", "forecast", "sse", "projected_change", "projected_change - forecast AS jump")
+    projected_change = F.col("forecast").alias("projected_change")
+    both = forecast.with_curve_forecast(own.select("horizon", "doi", "scores", projected_change))
+    jump = F.col("projected_change") - F.col("forecast")
+    return both.select("horizon", "doi", "forecast", "sse", "projected_change", jump.alias("jump"))
 
 
 def trend_shape_clusters(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME, clusters: int = 6) -> DataFrame:
@@ -55,8 +59,8 @@ def trend_shape_clusters(spark: SparkSession, data_dir: str, as_of: datetime = R
 def still_trending_model(
     spark: SparkSession, data_dir: str, midnight: datetime = LAST_SETTLED_MIDNIGHT, model_folder: str | None = None
 ) -> DataFrame:
-    """Train on the days before ``midnight``, save the model, and score that midnight's candidates with the saved copy."""
-    candidates = materialize(outlook.daily_candidates(Inputs(spark, data_dir).points()))
+    """Train on the days before ``midnight``, save the model, and score that midnight with the saved copy."""
+    candidates = materialize(outlook.daily_candidates(point_times(Inputs(spark, data_dir)["raw_points"])))
     folder = model_folder or scratch_folder(spark, "model")
     outlook.train(candidates, before=midnight).save(folder)
     return outlook.predict(candidates, LogisticRegressionModel.load(folder), midnight)

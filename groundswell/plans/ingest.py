@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groundswell.jobs import ingest
 from groundswell.operators import events, points
-from groundswell.operators.rollup import cascade
+from groundswell.operators.rollup import cascade, tier_aggregates
 from groundswell.plans.common import RUN_TIME, new_store
-from groundswell.runtime import scratch_folder
+from groundswell.runtime import scratch_folder, spread_over_cores
 from groundswell.schemas import POINT_FIELDS, POINT_KEY, TIER_FIELDS
 from groundswell.settings import TODAY, Tier
 from groundswell.sources.archive import write_archive
 from groundswell.sources.inputs import Inputs
+from groundswell.sources.store import RAW_TIER, REJECTED_MESSAGES
 from groundswell.timeline import TimeRange
 
 LAST_DAY = TODAY.range_at(RUN_TIME)
@@ -25,15 +26,15 @@ def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs, sized_for="discussion_messages")
     ingest.store_messages(store, inputs["discussion_messages"])
-    return store.raw.read().selectExpr(*POINT_KEY, "seq", *POINT_FIELDS)
+    return store[RAW_TIER].read().select(*POINT_KEY, "seq", *POINT_FIELDS)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that cannot become points, with the reason, and read the quarantine back."""
     inputs = Inputs(spark, data_dir)
-    quarantine = new_store(inputs, sized_for="discussion_messages").rejected_messages
-    quarantine.upsert(events.rejected_messages(events.parse_events(inputs["discussion_messages"])))
-    return quarantine.read()
+    store = new_store(inputs, sized_for="discussion_messages")
+    ingest.quarantine_messages(store, inputs["discussion_messages"])
+    return store[REJECTED_MESSAGES].read()
 
 
 def ingest_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,22 +47,23 @@ def ingest_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and kinds of value that senders really use, to notice when the untyped events change."""
-    return events.field_profile(Inputs(spark, data_dir)["discussion_messages"])
+    return events.field_profile(spread_over_cores(Inputs(spark, data_dir)["discussion_messages"]))
 
 
 def raw_tier_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the write log to one stored row per point and read it back."""
     inputs = Inputs(spark, data_dir)
-    return ingest.compact_log(new_store(inputs), inputs["raw_points"]).read()
+    store = new_store(inputs)
+    ingest.compact_log(store, inputs["raw_points"])
+    return store[ingest.COMPACTED_POINTS].read()
 
 
 def field_export_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import another store's one-field-per-row export as a table of wide points."""
     inputs = Inputs(spark, data_dir)
-    wide = points.to_wide(inputs["point_fields"])
-    table = new_store(inputs, sized_for="point_fields").time_table("imported_points", dict(wide.dtypes), POINT_KEY)
-    table.upsert(wide)
-    return table.read()
+    store = new_store(inputs, sized_for="point_fields")
+    ingest.import_fields(store, inputs["point_fields"])
+    return store[ingest.IMPORTED_POINTS].read()
 
 
 def tier_long_export(
@@ -73,7 +75,7 @@ def tier_long_export(
     export_folder: str | None = None,
 ) -> DataFrame:
     """Export a range of a rolled-up tier to a new folder, one field per row, and read the export back."""
-    long = points.to_long(cascade(Inputs(spark, data_dir).points(), {tier: span}, fields), fields)
+    long = points.to_long(cascade(Inputs(spark, data_dir).points(), {tier: span}, tier_aggregates(*fields)), fields)
     folder = export_folder or scratch_folder(spark, "export")
     long.write.mode("errorifexists").parquet(folder)
     return spark.read.schema(long.schema).parquet(folder)

@@ -13,7 +13,10 @@ from groundswell.operators.topics import topic_members
 from groundswell.plans.common import RUN_TIME, new_store
 from groundswell.settings import CURRENTLY
 from groundswell.sources.inputs import Inputs
+from groundswell.sources.store import KPIS
+from groundswell.sources.tables import TableSpec
 
+DAILY_SKETCHES = TableSpec("publication_sketches", {"day": "timestamp", "sketch": "binary"}, ["day"])
 QUANTILE_FIELDS = ("score", "followers", "length", "sentiment_raw", "bot_rating")
 
 
@@ -22,7 +25,7 @@ def kpi_refresh(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME)
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs, inputs.horizons())
     publish.publish_kpis(store, Lookback.from_points(inputs.points(), store.horizons, as_of))
-    return store.kpis.read()
+    return store[KPIS].read()
 
 
 def kpi_history_backfill(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
@@ -30,7 +33,7 @@ def kpi_history_backfill(spark: SparkSession, data_dir: str, as_of: datetime = R
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs)
     publish.backfill_kpis(store, inputs.points(), CURRENTLY, as_of)
-    return store.kpis.read()
+    return store[KPIS].read()
 
 
 def topic_kpis(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
@@ -44,9 +47,8 @@ def topic_kpis(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -
 def approx_pub_count(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Store one sketch per day, and estimate from those a year of daily, weekly, monthly and yearly DOI counts."""
     inputs = Inputs(spark, data_dir)
-    daily = sketches.daily_publication_sketches(inputs["raw_points"])
-    table = new_store(inputs).time_table("publication_sketches", dict(daily.dtypes), ["day"], "day")
-    table.upsert(daily)
+    table = new_store(inputs)[DAILY_SKETCHES]
+    table.upsert(sketches.daily_publication_sketches(inputs["raw_points"]))
     return sketches.sliding_publication_counts(table.read(), lookbacks_days=(1, 7, 30, 365), runs=365, until=as_of)
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from groundswell.operators import series, slopes
-from groundswell.operators.lookback import on_raw_points
 from groundswell.plans.common import RUN_TIME, scores_in, series_in
 from groundswell.settings import CURRENTLY, MONTH, TODAY, WEEK
 from groundswell.sources.inputs import Inputs
@@ -61,11 +61,11 @@ def sens_slope(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -
 
 def approx_sens_slope(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """A one-pass estimate of the Theil-Sen slope over a month of raw points."""
-    lookback = scores_in(Inputs(spark, data_dir), [on_raw_points(MONTH)], as_of).materialized()
-    return slopes.estimated_slopes(lookback).selectExpr("doi", "tier_rows AS points", "slope")
+    lookback = scores_in(Inputs(spark, data_dir), [MONTH.on_raw_points()], as_of).materialized()
+    return slopes.estimated_slopes(lookback).select("doi", F.col("tier_rows").alias("points"), "slope")
 
 
 def trend_significance(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Whether a rise or fall over the last six hours is more than noise, by the Mann-Kendall test."""
     tested = slopes.mann_kendall(scores_in(Inputs(spark, data_dir), [CURRENTLY], as_of).materialized())
-    return tested.selectExpr("doi", "tier_rows AS points", "s", "s_variance", "z", "direction")
+    return tested.select("doi", F.col("tier_rows").alias("points"), "s", "s_variance", "z", "direction")

@@ -5,102 +5,95 @@ The log is delivered in parts by arrival time. A job stops after each part and r
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from groundswell.functions.time import instant
-from groundswell.jobs import ingest
-from groundswell.jobs.tiers import in_full, read_tiers
+from groundswell.jobs.tiers import backfill, in_full
 from groundswell.plans.common import new_store
 from groundswell.runtime import scratch_folder
 from groundswell.settings import CURRENTLY, TODAY
 from groundswell.sources.inputs import Inputs
-from groundswell.sources.store import Store
+from groundswell.sources.store import KPIS, RAW_TIER, ROLLED_TIERS, SNAPSHOT, TOPIC_TRENDS, Store
 from groundswell.sources.streams import folder_stream, replay
 from groundswell.streaming import alerts, health, refresh, scores, tiers
-from groundswell.streaming.batches import clock, start
+from groundswell.streaming.batches import Job, clock, start
 
 DELIVERIES = 3
 ARRIVAL_TIMES = {"raw_points": "written_at", "discussion_messages": "received_at"}
 
 
-def _run_on_replay(inputs: Inputs, table: str, store: Store, job: Callable[[DataFrame, Store], DataStreamWriter]) -> None:
+def _run_on_replay(inputs: Inputs, table: str, store: Store, job: Job) -> Store:
     inbox, restart = (scratch_folder(inputs.spark, purpose) for purpose in ("inbox", "restart"))
     for _ in replay(inputs[table], ARRIVAL_TIMES[table], inbox, DELIVERIES):
-        start(job(folder_stream(inputs.spark, inbox, table), store), restart).awaitTermination()
+        start(folder_stream(inputs.spark, inbox, table), store, job, restart).awaitTermination()
+    return store
 
 
 def _last_refresh(store: Store, rows: DataFrame) -> DataFrame:
     now = clock(store)
-    return rows.where(f"computed_at = {instant(now)}" if now else "false")
+    return rows.where(F.col("computed_at") == instant(now)) if now else rows
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages into a raw tier that already holds the write log, and read the tier back."""
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs)
-    ingest.store_writes(store, ingest.log_writes(inputs["raw_points"]))
+    backfill(store, inputs["raw_points"], in_full([store.raw_tier]))
     _run_on_replay(inputs, "discussion_messages", store, tiers.ingest_messages)
-    return store.raw.read().drop("written_at")
+    return store[RAW_TIER].read().drop("written_at")
 
 
 def ingest_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, redeliveries, rejects and delay of the streamed messages per ten minutes."""
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs, sized_for="discussion_messages")
-    _run_on_replay(inputs, "discussion_messages", store, health.maintain_health)
-    return health.health(store).read()
+    _run_on_replay(inputs, "discussion_messages", store, health.update_health)
+    return store[health.HEALTH].read()
 
 
 def rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed two-minute windows of the streamed writes that arrived in time."""
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs)
-    _run_on_replay(inputs, "raw_points", store, tiers.close_windows)
-    return store.tier(TODAY.tier).read()
+    store = _run_on_replay(inputs, "raw_points", new_store(inputs), tiers.close_windows)
+    return store[ROLLED_TIERS].read(group=TODAY.name).drop("tier")
 
 
 def tiers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rolled-up tiers after revising them batch by batch."""
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs, inputs.horizons())
-    _run_on_replay(inputs, "raw_points", store, tiers.maintain_tiers)
-    return read_tiers(store, in_full(store.tiers[1:]))
+    store = _run_on_replay(inputs, "raw_points", new_store(inputs, inputs.horizons()), tiers.update_tiers)
+    return store[ROLLED_TIERS].read()
 
 
 def kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPIs of all horizons after the last streamed batch."""
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs, inputs.horizons())
-    _run_on_replay(inputs, "raw_points", store, refresh.maintain_kpis)
-    return _last_refresh(store, store.kpis.read())
+    store = _run_on_replay(inputs, "raw_points", new_store(inputs, inputs.horizons()), refresh.update_kpis)
+    return _last_refresh(store, store[KPIS].read())
 
 
 def trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six-hour trends after the last streamed batch."""
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs)
-    _run_on_replay(inputs, "raw_points", store, refresh.maintain_current_trends)
-    return _last_refresh(store, store.snapshot.read())
+    store = _run_on_replay(inputs, "raw_points", new_store(inputs), refresh.update_current_trends)
+    return _last_refresh(store, store[SNAPSHOT].read())
 
 
 def decayed_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every publication's running decayed score after the last streamed batch."""
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs)
-    _run_on_replay(inputs, "raw_points", store, partial(scores.maintain_running_scores, decay_per_s=TODAY.decay_per_s))
-    return scores.running_scores(store).read().drop("eras")
+    job = partial(scores.update_running_scores, decay_per_s=TODAY.decay_per_s)
+    return _run_on_replay(inputs, "raw_points", new_store(inputs), job)[scores.RUNNING_SCORES].read()
 
 
 def eligibility_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each publication first had enough streamed points to trend in the six-hour horizon."""
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs)
-    _run_on_replay(inputs, "raw_points", store, partial(alerts.maintain_alerts, horizon=CURRENTLY))
-    return alerts.alerts(store).read()
+    job = partial(alerts.update_alerts, horizon=CURRENTLY)
+    return _run_on_replay(inputs, "raw_points", new_store(inputs), job)[alerts.ALERTS].read()
 
 
 def worker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,5 +101,5 @@ def worker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox, store_folder, restart = (scratch_folder(spark, purpose) for purpose in ("inbox", "store", "restart"))
     for _ in replay(Inputs(spark, data_dir)["discussion_messages"], "received_at", inbox, DELIVERIES):
         refresh.start_worker(spark, inbox, store_folder, restart, data_dir).awaitTermination()
-    leaderboard = Store(spark, store_folder).topic_trends.read()
+    leaderboard = Store(spark, store_folder)[TOPIC_TRENDS].read()
     return leaderboard.select("publication_doi", "duration", "trending_ranking", "title", "score", "count", "computed_at")

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from groundswell.functions.time import within
 from groundswell.jobs import ingest, tiers
 from groundswell.operators.rollup import downsample
 from groundswell.plans.common import RUN_TIME, new_store
@@ -36,9 +37,9 @@ def rollup_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all five rolled-up tiers, from 2 minutes to 3 days, and read them back."""
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs)
-    rolled = tiers.in_full(store.tiers[1:])
+    rolled = tiers.in_full(store.rolled_tiers)
     tiers.backfill(store, inputs["raw_points"], rolled)
-    return tiers.read_tiers(store, rolled)
+    return store.read_tiers(rolled)
 
 
 def rollup_scheduled_run(spark: SparkSession, data_dir: str, as_of: datetime = EVENING_RUN) -> DataFrame:
@@ -51,7 +52,7 @@ def rollup_scheduled_run(spark: SparkSession, data_dir: str, as_of: datetime = E
         return written & tier.retained(as_of)
 
     tiers.backfill(store, inputs["raw_points"], {tier: left_by_earlier_runs(tier) for tier in store.tiers})
-    return tiers.read_tiers(store, tiers.scheduled_run(store, as_of))
+    return tiers.scheduled_run(store, as_of).rows
 
 
 def rollup_catch_up(
@@ -60,23 +61,20 @@ def rollup_catch_up(
     """Store the tiers as an outage left them, restart the rollups and read the windows that were added."""
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs, inputs.horizons())
-    raw, *rolled = store.tiers
-    at_the_stop = {raw: raw.retained(stopped_at)} | dict.fromkeys(rolled, TimeRange.through(stopped_at))
-    tiers.backfill(store, inputs["raw_points"], at_the_stop)
-    for tier in rolled:
-        tiers.record_progress(store, tier, stopped_at)
-    return tiers.read_tiers(store, tiers.catch_up(store, as_of))
+    rolled_up = dict.fromkeys(store.rolled_tiers, TimeRange.through(stopped_at))
+    tiers.backfill(store, inputs["raw_points"], {store.raw_tier: store.raw_tier.retained(stopped_at), **rolled_up})
+    tiers.record_progress(store, stopped_at)
+    return tiers.catch_up(store, as_of).rows
 
 
 def rollup_late_repair(spark: SparkSession, data_dir: str, built_at: datetime = LAST_BUILD) -> DataFrame:
-    """Build the tiers from the writes before ``built_at``, merge in the later ones and report the closed windows hit."""
+    """Build the tiers from the writes before ``built_at``, merge in later ones and report the closed windows hit."""
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs, inputs.horizons())
-    is_fresh = TimeRange.since(built_at).holds("written_at")
-    tiers.backfill(store, inputs["raw_points"].where(f"NOT {is_fresh}"), tiers.in_full(store.tiers))
-    ingest.store_writes(store, ingest.log_writes(inputs["raw_points"].where(is_fresh)))
-    report = tiers.repair_and_report(store, store.raw.read().where(is_fresh))
-    closed = report.where(TimeRange.through(built_at).holds())
+    is_fresh = within(TimeRange.since(built_at), "written_at")
+    tiers.backfill(store, inputs["raw_points"].where(~is_fresh), tiers.in_full(store.tiers))
+    fresh = ingest.store_writes(store, ingest.log_writes(inputs["raw_points"].where(is_fresh)))
+    closed = tiers.repair_and_report(store, fresh).where(within(TimeRange.through(built_at)))
     return closed.select("tier", "doi", "ts", "score", "count", "old_score", "old_count")
 
 
@@ -86,7 +84,7 @@ def tier_retention(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIM
     store = new_store(inputs, inputs.horizons())
     tiers.backfill(store, inputs["raw_points"], tiers.in_full(store.tiers))
     tiers.expire(store, as_of)
-    return tiers.read_tiers(store, tiers.in_full(store.tiers)).select("tier", "doi", "ts", "score", "count")
+    return store.read_tiers(tiers.in_full(store.tiers)).select("tier", "doi", "ts", "score", "count")
 
 
 def tier_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

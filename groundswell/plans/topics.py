@@ -11,15 +11,11 @@ from groundswell.jobs import publish
 from groundswell.operators import authors, digest, topics
 from groundswell.operators.charts import with_publication
 from groundswell.operators.lookback import Lookback
-from groundswell.operators.ranking import with_rank
 from groundswell.plans.charts import listed_charts
 from groundswell.plans.common import RUN_TIME, new_store
 from groundswell.settings import TODAY, Horizon
 from groundswell.sources.inputs import Inputs
-from groundswell.sources.store import Store
-
-LEADERBOARD_KEY = {"topic": "string", "duration": "string", "publication_doi": "string"}
-LEADERBOARDS = {**LEADERBOARD_KEY, "score": "double", "trending_ranking": "bigint", "topic_ranking": "bigint"}
+from groundswell.sources.store import SNAPSHOT, Store
 
 
 def _members(inputs: Inputs) -> DataFrame:
@@ -29,12 +25,12 @@ def _members(inputs: Inputs) -> DataFrame:
 def _store_with_topic_table(inputs: Inputs, horizons: Sequence[Horizon], as_of: datetime) -> Store:
     store = new_store(inputs)
     publish.publish_trends(store, Lookback.from_points(inputs.points(), horizons, as_of).materialized())
-    publish.refresh_topic_table(store, store.snapshot.read(), inputs["publications"], publish.members_of(inputs))
+    publish.refresh_topic_table(store, store[SNAPSHOT].read(), inputs)
     return store
 
 
 def _top_publications(inputs: Inputs, as_of: datetime) -> DataFrame:
-    boards = topics.topic_trends(listed_charts(inputs, as_of), _members(inputs)).drop("count", "computed_at")
+    boards = topics.topic_trends(listed_charts(inputs, as_of), _members(inputs)).drop("count")
     top = digest.top_publications(boards, inputs["publication_authors"], inputs["authors"])
     return with_publication(top, inputs["publications"])
 
@@ -71,10 +67,9 @@ def daily_digest(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME)
 def multi_topic_leaderboards(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Publish the leaderboards of all watched topics and horizons as one table and read it back."""
     inputs = Inputs(spark, data_dir)
-    boards = topics.topic_trends(listed_charts(inputs, as_of), _members(inputs))
-    table = new_store(inputs).keyed_table("leaderboards", LEADERBOARDS, LEADERBOARD_KEY)
-    table.replace(with_rank(boards, ["topic", "duration"], "score", "topic_ranking"))
-    return table.read()
+    store = new_store(inputs)
+    publish.publish_leaderboards(store, topics.topic_trends(listed_charts(inputs, as_of), _members(inputs)))
+    return store[publish.LEADERBOARDS].read()
 
 
 def topic_top_publications(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
@@ -95,4 +90,4 @@ def multi_topic_digests(spark: SparkSession, data_dir: str, as_of: datetime = RU
 def publication_bylines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short display line with surname and title for every publication that has an author."""
     inputs = Inputs(spark, data_dir)
-    return authors.bylines(inputs["publications"], authors.authorships(inputs["publication_authors"], inputs["authors"]))
+    return authors.bylines(inputs["publications"], inputs["publication_authors"], inputs["authors"])

@@ -1,35 +1,53 @@
-"""What the jobs need from the Spark session: shared scratch space, checkpoints and the size of one task."""
+"""What the jobs need from the Spark session: settings, shared scratch space, checkpoints and small frames."""
 
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import reduce
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from groundswell.schemas import Columns, ddl
 
-ROWS_PER_TASK_SETTING = "spark.groundswell.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 500_000
-MAX_BROADCAST_ROWS = 100_000
-
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_settings_lock = threading.Lock()
+_displaced_settings: WeakKeyDictionary[SparkSession, dict[str, list[str]]] = WeakKeyDictionary()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Any other session works as well."""
-    return SparkSession.builder.appName("groundswell").config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("groundswell")
+    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting inside a block. The old value returns when the last thread leaves such a block."""
+    with _settings_lock:
+        displaced = _displaced_settings.setdefault(spark, {}).setdefault(key, [])
+        displaced.append(spark.conf.get(key))
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(key, displaced.pop())
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -64,20 +82,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def rows_per_task(spark: SparkSession) -> int:
-    """The largest group that one task may sort or hold. Larger groups are split over tasks."""
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+def spread_over_cores(source: DataFrame) -> DataFrame:
+    """Shuffle a freshly read frame if it has fewer partitions than there are cores, ahead of costly work per row."""
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    return source.repartition(cores) if source.rdd.getNumPartitions() < cores else source
 
 
-def groups_fit_one_task(rows: DataFrame, groups: Sequence[str]) -> bool:
-    """Count the rows of every group and tell whether the largest stays within :func:`rows_per_task`."""
-    sizes = rows.groupBy(*groups).agg(F.expr("count(*) AS group_rows"))
-    return sizes.where(f"group_rows > {rows_per_task(rows.sparkSession)}").isEmpty()
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side and return their results; the first failure is raised."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count ``rows`` and ask for a broadcast only if they are few; otherwise the join shuffles."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames with the same columns."""
+    return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
 
 
 def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
@@ -91,10 +111,3 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Column
     if not values:
         return empty_frame(spark, columns)
     return spark.createDataFrame(pa.table(values, names=list(columns)), ddl(columns))
-
-
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results; the first failure is raised."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]

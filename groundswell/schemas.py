@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+# Column names with their Spark SQL types, in order.
 Columns = Mapping[str, str]
 
 
+class SchemaError(ValueError):
+    """A table lacks a declared column or stores it with another type."""
+
+
 def ddl(columns: Columns) -> str:
     """The columns as a schema string for Spark's readers."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
@@ -62,7 +67,7 @@ INPUTS: Mapping[str, Columns] = {
 DIMENSIONS = ("publications", "discussion_data", "discussion_data_points", "publication_authors", "authors")
 
 RAW_TIER = {**POINT_KEY, "origin": "string", "seq": "bigint", "written_at": "timestamp", **POINT_FIELDS}
-ROLLED_TIER = {**POINT_KEY, **dict.fromkeys(TIER_FIELDS, "double")}
+ROLLED_TIERS = {"tier": "string", **POINT_KEY, **dict.fromkeys(TIER_FIELDS, "double")}
 REJECTED_MESSAGES = {"msg_offset": "bigint", "received_at": "timestamp", "reason": "string", "payload": "string"}
 KPIS = {"horizon": "string", "metric": "string", "value": "double", "computed_at": "timestamp"}
 
@@ -96,4 +101,5 @@ TOPIC_TRENDS = {
     "computed_at": "timestamp",
     "topic": "string",
 }
-DIGESTS = {"topic": "string", "duration": "string", "text": "string", "title_limit": "int", "publishable": "boolean"}
+LEADERBOARD_KEY = {"topic": "string", "duration": "string", "publication_doi": "string"}
+OUTBOX = {"topic": "string", "duration": "string", "day": "timestamp", "text": "string", "title_limit": "int"}

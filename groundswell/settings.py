@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from groundswell.timeline import DAY_S, HOUR_S, MINUTE_S, TimeRange
 
+# The number of evenly spaced windows on which indicators and forecasts are computed.
 SERIES_LENGTH = 60
 HISTORY_GRAIN_S = 3 * DAY_S
 KPI_RETENTION_S = 7 * DAY_S
@@ -61,6 +62,12 @@ class Horizon:
     window_s: int
     min_count: int
 
+    def __post_init__(self) -> None:
+        if min(self.lookback_s, self.window_s, *self.tier.grains_s) <= 0:
+            raise ValueError(f"The look-back, window and grain of horizon {self.name} must be positive.")
+        if self.decay_per_s > 0 or self.min_count < 0:
+            raise ValueError(f"Horizon {self.name} needs a decay of at most 0 and a minimum count of at least 0.")
+
     @property
     def name(self) -> str:
         """The name of the horizon and of its tier."""
@@ -70,6 +77,10 @@ class Horizon:
         """The stamps that a run at ``as_of`` reads."""
         return TimeRange.last(self.lookback_s, before=as_of)
 
+    def on_raw_points(self) -> Horizon:
+        """The same horizon, measured on single points instead of its rolled-up tier."""
+        return replace(self, tier=Tier(self.name))
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -87,6 +98,8 @@ def chain_horizons(rows: Iterable[Sequence]) -> tuple[Horizon, ...]:
     """
     horizons, grains = [], ()
     for name, grain_s, retention_s, *measuring in rows:
+        if bool(grain_s) != bool(horizons):
+            raise ValueError(f"Only the first horizon reads raw points, but {name} has a grain of {grain_s} seconds.")
         grains += (grain_s,) if grain_s else ()
         horizons.append(Horizon(Tier(name, grains, retention_s), *measuring))
     return tuple(horizons)

@@ -3,25 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from groundswell.functions.time import window_number
-from groundswell.operators.points import latest
 from groundswell.timeline import HOUR_S
 
-REJECTED_LINES = {"file_name": "string", "reason": "string", "payload": "string"}
 FOLDER_SPAN_S = 6 * HOUR_S
 
 
 def write_archive(messages: DataFrame, folder: str) -> None:
     """Write each distinct message's payload as one line, into a new folder with a subfolder per six hours."""
-    lines = latest(messages.where("payload IS NOT NULL"), ["msg_offset"], ["received_at"]).selectExpr(
-        r"replace(replace(payload, '\r', ' '), '\n', ' ') AS value",
-        f"{window_number('received_at', FOLDER_SPAN_S)} * {FOLDER_SPAN_S} AS received_from",
-    )
+    line = F.col("payload")
+    for line_break in "\r\n":
+        line = F.replace(line, F.lit(line_break), F.lit(" "))
+    received_from = window_number("received_at", FOLDER_SPAN_S) * FOLDER_SPAN_S
+    distinct = messages.where("payload IS NOT NULL").select("msg_offset", "received_at", "payload").distinct()
+    lines = distinct.select(line.alias("value"), received_from.alias("received_from"))
     lines.write.partitionBy("received_from").mode("errorifexists").text(folder)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, payload)`` for every line of every file below ``folder``."""
     lines = spark.read.option("recursiveFileLookup", "true").text(folder)
-    return lines.selectExpr("_metadata.file_path AS file_name", "value AS payload")
+    return lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("payload"))

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from groundswell.runtime import is_single_process
 
+URL_SETTING = "spark.groundswell.databaseUrl"
 # Tables written here carry a hash of their key, by which several connections share a read.
 SHARD, SHARDS = "shard", 1024
+STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -19,62 +25,73 @@ class Database:
     """A JDBC ``url`` with its connection ``properties``, used over at most ``connections`` at a time."""
 
     spark: SparkSession
-    url: str
+    url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 4
 
-    @classmethod
-    def embedded(cls, spark: SparkSession) -> Database:
-        """A new in-memory Derby database, which only the session's own process can see."""
-        if not is_single_process(spark):
-            raise RuntimeError("Executors cannot reach an embedded database; pass the JDBC URL of a shared one.")
-        system = spark._jvm.java.lang.System
-        if system.getProperty("derby.stream.error.file") is None:
-            system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        return cls(spark, f"jdbc:derby:memory:groundswell_{uuid.uuid4().hex};create=true")
-
     def read(self, table: str) -> DataFrame:
         """A whole table, in parallel if it has a shard column."""
-        reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=table, fetchsize=10_000, **self.properties)
-        rows = reader.load()
+        options = {"url": self.url, "dbtable": table, "fetchsize": 10_000, **self.properties}
+        rows = self.spark.read.load(format="jdbc", **options)
         if SHARD not in rows.columns:
             return rows
-        return reader.load(partitionColumn=SHARD, lowerBound=0, upperBound=SHARDS, numPartitions=self.connections).drop(SHARD)
+        shares = {"partitionColumn": SHARD, "lowerBound": 0, "upperBound": SHARDS, "numPartitions": self.connections}
+        return self.spark.read.load(format="jdbc", **options, **shares).drop(SHARD)
 
-    def load_if_missing(self, table: str, rows: DataFrame, key: str) -> None:
-        """Create ``table`` from ``rows``; an existing table is left alone."""
-        self._writer(table, rows, key).mode("ignore").save()
+    def load_if_empty(self, table: str, rows: DataFrame, key: str) -> None:
+        """Fill ``table`` with ``rows``, all or nothing, if it is missing or empty; otherwise leave it alone."""
+        self._writer(table, rows.limit(0), key).mode("ignore").save()
+        if self.read(table).isEmpty():
+            with self._staged(table, rows, key) as staging:
+                self._transact([_copy_statement(staging, table, rows.columns)])
 
     def replace_groups(self, table: str, rows: DataFrame, key: str, group: str) -> None:
-        """Replace all rows of each ``group`` that occurs in ``rows``, all or nothing. A missing table is created.
+        """Replace all rows of each ``group`` that occurs in ``rows``, all or nothing. A missing table is created."""
+        # Spark's usual type for text is a large object in some databases, and those cannot be compared.
+        types = {"createTableColumnTypes": f"`{group}` VARCHAR(255)"}
+        self._writer(table, rows.limit(0), key).mode("ignore").save(**types)
+        with self._staged(table, rows, key, **types) as staging:
+            clear = f'DELETE FROM {table} WHERE "{group}" IN (SELECT DISTINCT "{group}" FROM {staging})'
+            self._transact([clear, _copy_statement(staging, table, rows.columns)])
+
+    @contextmanager
+    def _staged(self, table: str, rows: DataFrame, key: str, **options: str) -> Iterator[str]:
+        """A temporary table that tasks have filled with exactly ``rows``, for one transaction to take over.
 
-        Tasks load a staging table in parallel, and one transaction then swaps the groups. A retried task can
-        insert its rows twice, so the staged rows are counted first.
+        A task that is retried after it committed inserts its rows twice. The count reveals that, and the load
+        then starts over.
         """
-        staging = f"{table}_{uuid.uuid4().hex[:12]}"
-        comparable = f"`{group}` VARCHAR(255)"
-        self._writer(table, rows.limit(0), key).mode("ignore").save(createTableColumnTypes=comparable)
-        self._writer(staging, rows.limit(0), key).save(createTableColumnTypes=comparable)
-        try:
-            self._writer(staging, rows, key).mode("append").save()
-            if self.read(staging).count() != rows.count():
-                raise RuntimeError(f"Rows were staged twice, so {table} was left as it was. Publish again.")
-            columns = ", ".join(f'"{column}"' for column in (*rows.columns, SHARD))
-            self._transact(
-                [
-                    f'DELETE FROM {table} WHERE "{group}" IN (SELECT DISTINCT "{group}" FROM {staging})',
-                    f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
-                ]
-            )
-        finally:
-            self._transact([f"DROP TABLE {staging}"])
+        expected = rows.count()
+        for _ in range(STAGING_ATTEMPTS):
+            staging = f"{table}_{uuid.uuid4().hex[:12]}"
+            self._writer(staging, rows.limit(0), key).save(**options)
+            try:
+                self._writer(staging, rows, key).mode("append").save()
+                if self._count(staging) == expected:
+                    yield staging
+                    return
+            finally:
+                self._transact([f"DROP TABLE {staging}"])
+        raise RuntimeError(f"The rows for {table} could not be staged exactly once, so it was left as it was.")
 
     def _writer(self, table: str, rows: DataFrame, key: str) -> DataFrameWriter:
-        sharded = rows.selectExpr("*", f"int(pmod(xxhash64({key}), {SHARDS})) AS {SHARD}")
+        sharded = rows.withColumn(SHARD, F.pmod(F.hash(key), F.lit(SHARDS)))
         writer = sharded.write.format("jdbc").option("numPartitions", self.connections)
         return writer.options(url=self.url, dbtable=table, **self.properties)
 
+    def _count(self, table: str) -> int:
+        with self._transaction() as statement:
+            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
+            result.next()
+            return result.getLong(1)
+
     def _transact(self, statements: Sequence[str]) -> None:
+        with self._transaction() as statement:
+            for text in statements:
+                statement.executeUpdate(text)
+
+    @contextmanager
+    def _transaction(self) -> Iterator[Any]:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.properties.items():
@@ -82,11 +99,39 @@ class Database:
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
+            yield connection.createStatement()
             connection.commit()
         except BaseException:
             connection.rollback()
             raise
         finally:
             connection.close()
+
+
+def _copy_statement(source: str, target: str, columns: Sequence[str]) -> str:
+    names = ", ".join(f'"{column}"' for column in (*columns, SHARD))
+    return f"INSERT INTO {target} ({names}) SELECT {names} FROM {source}"
+
+
+@contextmanager
+def connect(spark: SparkSession, url: str | None = None, **properties: str) -> Iterator[Database]:
+    """The database at ``url``, or else the one that ``spark.groundswell.databaseUrl`` names.
+
+    Without either, a new in-memory Derby database stands in until the block ends. It opens no port, so only a
+    single-process session can use it.
+    """
+    if url := url or spark.conf.get(URL_SETTING, None):
+        yield Database(spark, url, properties)
+        return
+    if not is_single_process(spark):
+        raise RuntimeError(f"Executors cannot reach an embedded database; set {URL_SETTING} to a shared one.")
+    java = spark._jvm.java
+    if java.lang.System.getProperty("derby.stream.error.file") is None:
+        java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    embedded = f"jdbc:derby:memory:groundswell_{uuid.uuid4().hex}"
+    try:
+        yield Database(spark, f"{embedded};create=true")
+    finally:
+        # Derby reports a successful drop as an exception.
+        with suppress(Py4JJavaError):
+            java.sql.DriverManager.getConnection(f"{embedded};drop=true")

@@ -1,64 +1,106 @@
-"""Look at folders and keep small text files on whichever file system Spark is configured for."""
+"""Folders and small JSON records, on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
+import json
+import uuid
+from bisect import bisect_left
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
-class Location:
-    """A file or folder, reached through the Hadoop file system of its path."""
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the same table or marks in the meantime."""
+
+
+class Folder:
+    """A folder and the entries below it, reached through the Hadoop file system of its path."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._entry("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._created: set[str] = set()
 
-    def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+    def _entry(self, name: str) -> Any:
+        return self._hadoop_path(f"{self.path}/{name}")
 
-    def exists(self) -> bool:
-        """Whether anything is stored at the path."""
-        return self._files.exists(self._hadoop_path)
+    def has(self, name: str) -> bool:
+        """Whether the entry exists."""
+        return self._files.exists(self._entry(name))
 
-    def names(self) -> list[str]:
-        """The entries of the folder; none if it is missing."""
-        entries = self._files.listStatus(self._hadoop_path) if self.exists() else []
+    def names(self, subfolder: str = "") -> list[str]:
+        """The entries of the folder, or of one below it; none if it is missing."""
+        entries = self._files.listStatus(self._entry(subfolder)) if self.has(subfolder) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self) -> int:
-        """The bytes stored at or below the path."""
-        return self._files.getContentSummary(self._hadoop_path).getLength()
-
-    def modified(self) -> int:
-        """When the entry was last changed, in milliseconds since the epoch."""
-        return self._files.getFileStatus(self._hadoop_path).getModificationTime()
-
-    def make_folder(self) -> None:
-        """Create the folder unless it exists."""
-        self._files.mkdirs(self._hadoop_path)
-
-    def read_line(self) -> str | None:
-        """The line that :meth:`write_line` last stored in full; ``None`` if there is none."""
-        for copy in (self, self._spare_copy()):
-            if copy.exists():
-                stream = self._files.open(copy._hadoop_path)
-                try:
-                    text = bytes(stream.readAllBytes()).decode()
-                finally:
-                    stream.close()
-                if text.endswith("\n"):
-                    return text.removesuffix("\n")
-        return None
-
-    def write_line(self, line: str) -> None:
-        """Store one line, twice in turn, so that one whole copy survives a stop at any moment."""
-        for copy in (self._spare_copy(), self):
-            stream = self._files.create(copy._hadoop_path, True)
-            try:
-                stream.write(f"{line}\n".encode())
-            finally:
-                stream.close()
-
-    def _spare_copy(self) -> Location:
-        return Location(self.spark, f"{self.path}.spare")
+    def size(self, name: str) -> int:
+        """The bytes stored in or below an entry."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._entry(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Add a new file, which appears whole or not at all."""
+        draft = self._entry(f"{name}.{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.has(name) or not self._files.rename(draft, self._entry(name)):
+            raise ConcurrentWriteError(f"{self.path}/{name} was written by another process.")
+
+    def new_subfolder(self, prefix: str) -> str:
+        """A name that nothing else uses. Only what is written under such a name can be removed again."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._created.add(name)
+        return name
+
+    def remove(self, name: str) -> None:
+        """Remove a subfolder that :meth:`new_subfolder` of this very object named, or a part of one."""
+        if name.partition("/")[0] not in self._created:
+            raise PermissionError(f"{self.path}/{name} was not made in this run.")
+        self._files.delete(self._entry(name), True)
+
+
+class Journal:
+    """A small JSON record that changes in one step: each state is a new numbered file, and the last one counts."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        self._known: tuple[int, dict[str, Any]] = (0, {})
+
+    @staticmethod
+    def _file(number: int) -> str:
+        return f"{number:08}.json"
+
+    def latest(self) -> tuple[int, dict[str, Any]]:
+        """The number and content of the last state; ``(0, {})`` before the first.
+
+        Numbers have no gaps, so a few probes find the last one without listing a long history.
+        """
+        known, _ = self._known
+
+        def is_missing(ahead: int) -> bool:
+            return not self._folder.has(self._file(known + ahead))
+
+        reach = 1
+        while not is_missing(reach):
+            reach *= 2
+        if reach > 1:
+            last = known + bisect_left(range(1, reach), True, key=is_missing)
+            self._known = (last, json.loads(self._folder.read_text(self._file(last))))
+        return self._known
+
+    def record(self, number: int, state: dict[str, Any]) -> None:
+        """Add the state that follows ``number - 1``. Raises :class:`ConcurrentWriteError` if it is taken."""
+        self._folder.create_text(self._file(number), json.dumps(state))
+        self._known = (number, state)

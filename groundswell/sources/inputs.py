@@ -8,17 +8,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from groundswell.operators.points import latest_points
 from groundswell.operators.topics import leading_entities
-from groundswell.schemas import INPUTS, ddl
+from groundswell.schemas import INPUTS, SchemaError, ddl
 from groundswell.settings import Horizon, Topic, chain_horizons
-from groundswell.sources.files import Location
+from groundswell.sources.files import Folder
 
+# Settings become part of query plans, so their tables must be small.
 MAX_SETTINGS_ROWS = 10_000
 
 
-class SchemaError(ValueError):
-    """An input table lacks a declared column or stores it with another type."""
-
-
 @dataclass(frozen=True)
 class Inputs:
     """A folder that holds ``<name>.parquet`` for the tables of :data:`~groundswell.schemas.INPUTS`."""
@@ -35,7 +32,7 @@ class Inputs:
 
     def size(self, *names: str) -> int:
         """The stored bytes of the named tables."""
-        return sum(Location(self.spark, self.path(name)).size() for name in names)
+        return sum(Folder(self.spark, self.folder).size(f"{name}.parquet") for name in names)
 
     def check(self, *names: str) -> None:
         """Raise :class:`SchemaError` unless the tables store their declared columns.

@@ -2,105 +2,113 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from groundswell import schemas
-from groundswell.functions.time import utc_date
-from groundswell.operators.lookback import Lookback, RunTimes
+from groundswell.operators.lookback import Lookback, RunTimes, stamps_read
 from groundswell.operators.points import POINT_IDENTITY
-from groundswell.settings import HORIZONS, Horizon, Tier, tiers_of
-from groundswell.sources.files import Location
-from groundswell.sources.tables import ONE_PARTITION, KeyedTable, Table, TimeTable, TimeTableGroup
-from groundswell.timeline import ALL_TIME, TimeRange, from_micros, to_micros
-
-TARGET_PARTITION_BYTES = 128 * 2**20
-MAX_PARTITION_DAYS = 64
-
-
-def partition_days_for(bytes_per_year: int) -> int:
+from groundswell.operators.rollup import Stamps, as_tier_fields
+from groundswell.runtime import union_all
+from groundswell.settings import HORIZONS, Horizon, tiers_of
+from groundswell.sources.files import Journal
+from groundswell.sources.tables import Slice, Table, TableSpec
+from groundswell.timeline import from_micros, to_micros
+
+TARGET_PERIOD_BYTES = 128 * 2**20
+MAX_PERIOD_DAYS = 64
+
+# Offsets and log positions cannot be compared, so any message replaces a point that came from the write log.
+WRITE_ORDER = ("origin = 'message'", "seq")
+TREND_KEY = list(schemas.TREND_KEY)
+
+RAW_TIER = TableSpec("raw_tier", schemas.RAW_TIER, POINT_IDENTITY, WRITE_ORDER, time="ts", sorted_by_time=True)
+ROLLED_TIERS = TableSpec(
+    "rolled_tiers", schemas.ROLLED_TIERS, [*POINT_IDENTITY, "tier"], group="tier", time="ts", sorted_by_time=True
+)
+REJECTED_MESSAGES = TableSpec("rejected_messages", schemas.REJECTED_MESSAGES, ["msg_offset"], time="received_at")
+KPIS = TableSpec("kpis", schemas.KPIS, ["computed_at", "horizon", "metric"], time="computed_at")
+SNAPSHOT = TableSpec("trends", schemas.TRENDS, TREND_KEY, group="duration")
+HISTORY = TableSpec("trend_history", schemas.TRENDS, ["computed_at", *TREND_KEY], group="duration", time="computed_at")
+TOPIC_TRENDS = TableSpec("topic_trends", schemas.TOPIC_TRENDS, TREND_KEY, group="duration")
+OUTBOX = TableSpec("outbox", schemas.OUTBOX, ["day", "topic", "duration"], time="day")
+
+STANDARD_TABLES = (RAW_TIER, ROLLED_TIERS, REJECTED_MESSAGES, KPIS, SNAPSHOT, HISTORY, TOPIC_TRENDS, OUTBOX)
+
+
+def period_days_for(bytes_per_year: int) -> int:
     """Daily partitions, unless the data is so small that they would hold only tiny files."""
-    return max(1, min(MAX_PARTITION_DAYS, 365 * TARGET_PARTITION_BYTES // max(bytes_per_year, 1)))
+    return max(1, min(MAX_PERIOD_DAYS, 365 * TARGET_PERIOD_BYTES // max(bytes_per_year, 1)))
 
 
 class Store:
-    """Open the store at ``root``, or start one there if the folder is missing or empty.
+    """The tables below ``root``, for one run of a job: ``store[SNAPSHOT].read()``.
 
-    A folder with other content is refused, so the jobs only ever replace what they wrote themselves.
-    ``partition_days`` applies to a new store; an existing one keeps its layout.
+    Opening a store writes nothing, and a table that was never written reads as empty.
     """
 
-    def __init__(self, spark: SparkSession, root: str, horizons: Sequence[Horizon] = HORIZONS, partition_days: int = 1):
+    def __init__(self, spark: SparkSession, root: str, horizons: Sequence[Horizon] = HORIZONS, period_days: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
         self.horizons = tuple(horizons)
         self.tiers = tiers_of(self.horizons)
-        self._marks = Location(spark, f"{self.root}/_marks")
-        self.partition_days = self._settle_layout(partition_days)
-
-        self.raw = self.time_table("raw_tier", schemas.RAW_TIER, POINT_IDENTITY)
-        self.rolled = TimeTableGroup(spark, f"{self.root}/tiers", schemas.ROLLED_TIER, "tier", "ts", self.partition_days)
-        self.rejected_messages = self.time_table("rejected_messages", schemas.REJECTED_MESSAGES, ["msg_offset"], "received_at")
-        self.kpis = self.time_table("kpis", schemas.KPIS, ["horizon", "computed_at"], "computed_at")
-        self.snapshot = self.keyed_table("trends", schemas.TRENDS, schemas.TREND_KEY, {"horizon": "duration"})
-        by_run = {"duration": "duration", "run_date": utc_date("computed_at"), "run": "unix_micros(computed_at)"}
-        self.history = self.table("trend_history", schemas.TRENDS, by_run)
-        self.topic_trends = self.keyed_table("topic_trends", schemas.TOPIC_TRENDS, schemas.TREND_KEY)
-        self.outbox = self.time_table("outbox", {**schemas.DIGESTS, "day": "timestamp"}, ["topic", "duration", "day"], "day")
+        self.raw_tier, *self.rolled_tiers = self.tiers
+        self._period_days = period_days
+        self._tables: dict[str, Table] = {}
+        self._marks = Journal(spark, f"{self.root}/_marks")
+        self._lock = threading.Lock()
+
+    def __getitem__(self, spec: TableSpec) -> Table:
+        with self._lock:
+            if spec.name not in self._tables:
+                self._tables[spec.name] = Table(self.spark, self.root, spec, self._period_days)
+            return self._tables[spec.name]
 
     def create_tables(self) -> None:
         """Create the standard tables that are missing and keep those that exist."""
-        results = (self.rejected_messages, self.kpis, self.snapshot, self.history, self.topic_trends, self.outbox)
-        for table in (*map(self.tier, self.tiers), *results):
-            table.create()
-
-    def table(self, name: str, columns: schemas.Columns, partitions: Mapping[str, str] = ONE_PARTITION) -> Table:
-        """A table in this store whose partitions are written whole."""
-        return Table(self.spark, f"{self.root}/{name}", columns, partitions)
+        for spec in STANDARD_TABLES:
+            self[spec].create()
 
-    def keyed_table(
-        self, name: str, columns: schemas.Columns, keys: Sequence[str], partition: Mapping[str, str] = ONE_PARTITION
-    ) -> KeyedTable:
-        """A table in this store that takes upserts."""
-        return KeyedTable(self.spark, f"{self.root}/{name}", columns, keys, partition)
+    def sweep(self) -> None:
+        """Remove the files that this run wrote and has since superseded."""
+        for table in list(self._tables.values()):
+            table.sweep()
 
-    def time_table(self, name: str, columns: schemas.Columns, keys: Sequence[str], time: str = "ts") -> TimeTable:
-        """A table in this store that takes upserts and can be read by time range."""
-        return TimeTable(self.spark, f"{self.root}/{name}", columns, keys, time, self.partition_days)
-
-    def tier(self, tier: Tier) -> TimeTable:
-        """The table of one tier."""
-        return self.raw if tier.is_raw else self.time_table(f"tiers/tier={tier.name}", schemas.ROLLED_TIER, POINT_IDENTITY)
-
-    def read_tier(self, tier: Tier, span: TimeRange = ALL_TIME) -> DataFrame:
-        """A range of one tier as ``tier``, ``doi``, ``ts`` and the nine fields that all tiers have, as doubles."""
-        fields = (f"double({field}) AS {field}" for field in schemas.TIER_FIELDS)
-        return self.tier(tier).read(span).selectExpr(f"'{tier.name}' AS tier", "doi", "ts", *fields)
+    def read_tiers(self, stamps: Stamps) -> DataFrame:
+        """The given stamps of any tiers as ``tier``, ``doi``, ``ts`` and the nine fields that all tiers have."""
+        return union_all(rows for rows in self._raw_and_rolled(stamps) if rows is not None)
 
     def lookback(self, as_of: RunTimes, horizons: Sequence[Horizon] | None = None) -> Lookback:
         """What runs of the given horizons, by default of all, read from the stored tiers."""
-        return Lookback.from_tiers(self.read_tier, horizons or self.horizons, as_of)
+        horizons = horizons or self.horizons
+        return Lookback.from_tiers(*self._raw_and_rolled(stamps_read(horizons, as_of)), horizons, as_of)
+
+    def _raw_and_rolled(self, stamps: Stamps) -> tuple[DataFrame | None, DataFrame | None]:
+        raw = [self[RAW_TIER].read(stamps[tier]).withColumn("tier", F.lit(tier.name)) for tier in stamps if tier.is_raw]
+        slices = [Slice(span, tier.name) for tier, span in stamps.items() if not tier.is_raw]
+        return (
+            as_tier_fields(union_all(raw).select(*ROLLED_TIERS.columns)) if raw else None,
+            self[ROLLED_TIERS].current(slices).drop("revision") if slices else None,
+        )
 
     def mark(self, name: str) -> datetime | None:
         """The time recorded under ``name``, if any."""
-        line = (self._marks / name).read_line()
-        return None if line is None else datetime.fromisoformat(line)
-
-    def advance(self, name: str, moment: datetime) -> datetime:
-        """Move a mark forward to ``moment`` and return where it stands. Marks never move back."""
-        moment, current = from_micros(to_micros(moment)), self.mark(name)
-        if current is not None and current >= moment:
-            return current
-        (self._marks / name).write_line(moment.isoformat())
-        return moment
-
-    def _settle_layout(self, partition_days: int) -> int:
-        if not self._marks.exists() and Location(self.spark, self.root).names():
-            raise FileExistsError(f"{self.root} is neither empty nor a store.")
-        layout = self._marks / "partition_days"
-        recorded = layout.read_line()
-        if recorded is None:
-            layout.write_line(str(partition_days))
-        return int(recorded or partition_days)
+        recorded = self._marks.latest()[1].get(name)
+        return None if recorded is None else datetime.fromisoformat(recorded)
+
+    def advance(self, marks: Mapping[str, datetime]) -> None:
+        """Move marks forward, all in one step. A mark never moves back."""
+        in_utc = {name: from_micros(to_micros(moment)) for name, moment in marks.items()}
+        with self._lock:
+            number, state = self._marks.latest()
+            moved = {
+                name: moment.isoformat()
+                for name, moment in in_utc.items()
+                if name not in state or datetime.fromisoformat(state[name]) < moment
+            }
+            if moved:
+                self._marks.record(number + 1, {**state, **moved})

@@ -6,16 +6,22 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from groundswell.functions.time import within
 from groundswell.schemas import INPUTS, ddl
 from groundswell.timeline import TimeRange
 
 MAX_TOPIC_PARTITIONS = 2**14
 
 
-def folder_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, with the declared schema of the input ``table``."""
-    return spark.readStream.schema(ddl(INPUTS[table])).parquet(folder)
+def folder_stream(spark: SparkSession, folder: str, table: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that arrive in ``folder``, with the declared schema of the input ``table``.
+
+    ``max_batch_bytes`` splits a backlog over several batches.
+    """
+    reader = spark.readStream.schema(ddl(INPUTS[table]))
+    return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(folder)
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:
@@ -23,8 +29,10 @@ def kafka_messages(records: DataFrame) -> DataFrame:
 
     ``msg_offset`` is unique across partitions and ordered within each, so senders should key events by DOI.
     """
-    return records.selectExpr(
-        f"offset * {MAX_TOPIC_PARTITIONS} + partition AS msg_offset", "timestamp AS received_at", "string(value) AS payload"
+    return records.select(
+        (F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition")).alias("msg_offset"),
+        F.col("timestamp").alias("received_at"),
+        F.col("value").cast("string").alias("payload"),
     )
 
 
@@ -35,10 +43,9 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
 
 
 def replay(log: DataFrame, arrival: str, folder: str, deliveries: int) -> Iterator[TimeRange]:
-    """Deliver a stored log to ``folder`` in about equal parts by its ``arrival`` time, pausing after each part."""
+    """Deliver a stored log, unchanged, to ``folder`` in about equal parts by ``arrival`` time, pausing after each."""
     shares = [part / deliveries for part in range(1, deliveries)]
-    arrivals = log.selectExpr(f"unix_micros({arrival}) AS micros")
-    cuts = sorted({int(cut) for cut in arrivals.approxQuantile("micros", shares, 0.01)}) if shares else []
-    for part in (TimeRange(*bounds) for bounds in pairwise([None, *cuts, None])):
-        log.where(part.holds(arrival)).write.mode("append").parquet(folder)
+    cuts = log.agg(F.percentile_approx(F.unix_micros(arrival), shares, 100)).first()[0] if shares else None
+    for part in (TimeRange(*bounds) for bounds in pairwise([None, *sorted(set(cuts or [])), None])):
+        log.where(within(part, arrival)).write.mode("append").parquet(folder)
         yield part

@@ -1,190 +1,284 @@
-"""Parquet tables that are changed partition by partition, through Spark's dynamic partition overwrite.
+"""Parquet tables that take upserts, replacements and expiry without ever overwriting a file.
 
-Spark computes and stages all new files before it swaps any partition, so a failed job leaves a table as it
-was, and repeating a write gives the same table. A table has one writer at a time.
+Every write is a *revision*: Spark writes it to a new folder, and one small manifest then names the folders that
+make up the table from there on. A failed job therefore publishes nothing, and a reader keeps the state that it
+started with. An upsert writes only its own rows; reads pick the newest row per key where revisions meet.
+
+A table has one writer at a time. A run removes superseded folders only if it wrote them itself. Those of
+earlier runs are no longer read, and :meth:`Table.obsolete_folders` lists them for whoever owns the storage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime
-from functools import partial
+from collections import Counter, defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property, reduce
+from operator import or_
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundswell.functions.time import window_number
+from groundswell.functions.time import window_number, within
 from groundswell.operators.points import latest
-from groundswell.runtime import concurrently, empty_frame, materialize
-from groundswell.schemas import Columns, ddl
-from groundswell.sources.files import Location
+from groundswell.runtime import empty_frame, session_setting
+from groundswell.schemas import Columns, SchemaError, ddl
+from groundswell.sources.files import Folder, Journal
 from groundswell.timeline import ALL_TIME, DAY_S, SECOND_US, TimeRange
 
-ONE_PARTITION = {"version": "'current'"}
-STAGING_PREFIX = ".spark-staging-"
+# An upsert first folds any partition that has collected more revisions than this.
+MAX_REVISIONS_PER_PARTITION = 24
 
 
 class DuplicateKeyError(ValueError):
     """Rows that were about to be published repeat a key."""
 
 
-class Table:
-    """A Parquet folder with declared columns. ``partitions`` maps each partition column to its SQL expression."""
+@dataclass(frozen=True)
+class TableSpec:
+    """What a table holds and how it is laid out.
 
-    def __init__(self, spark: SparkSession, path: str, columns: Columns, partitions: Mapping[str, str] = ONE_PARTITION):
-        self.spark = spark
-        self.path = path
-        self.columns = columns
-        self.partitions = partitions
+    Of rows with equal ``keys``, the highest by the ``version`` expressions counts, and then the last written.
+    Without keys, rows only add up. The table is partitioned by its ``group`` column and by periods of its
+    ``time`` column, which the keys must determine. ``sorted_by_time`` suits large tables: it costs a sampling
+    pass per write, and lets a read of a few hours skip most files of their period.
+    """
 
-    def create(self) -> None:
-        """Create the table's folder if it is missing."""
-        Location(self.spark, self.path).make_folder()
-
-    def read(self) -> DataFrame:
-        """All stored rows; none if the table has not been written yet."""
-        return self._read_folders([self.path] if Location(self.spark, self.path).exists() else [])
-
-    def write(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into and leave the others. No rows change nothing."""
-        labels = [f"{label} AS {name}" for name, label in self.partitions.items() if name not in self.columns]
-        writer = self._into_files(self._conformed(rows, *labels)).write.partitionBy(*self.partitions)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-    def _into_files(self, labelled: DataFrame) -> DataFrame:
-        """Rebalancing merges small partitions into few files and splits large ones over many tasks."""
-        return labelled.hint("rebalance", *self.partitions)
-
-    def _conformed(self, rows: DataFrame, *more: str) -> DataFrame:
-        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()), *more)
-
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, self.columns)
-        stored = self.spark.read.schema(ddl(self.columns)).parquet(*folders)
-        return stored.selectExpr(*(f"`{name}`" for name in self.columns))
-
-    def _write_no_rows(self, partition: str) -> None:
-        """Give one partition an empty content, which a dynamic overwrite cannot express."""
-        empty_frame(self.spark, self.columns).write.mode("overwrite").parquet(f"{self.path}/{partition}")
-
-
-class KeyedTable(Table):
-    """A table whose rows are replaced by ``keys``. Its one partition column must follow from the keys."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, columns: Columns, keys: Sequence[str], partition: Mapping[str, str] = ONE_PARTITION
-    ):
-        super().__init__(spark, path, columns, partition)
-        self.keys = list(keys)
-        ((self._label, self._label_of_row),) = partition.items()
-
-    def read(self) -> DataFrame:
-        """All stored rows; none if the table has not been written yet."""
-        return self._read_folders(list(self._stored_partitions().values()))
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Store ``rows`` in place of the stored rows with the same keys. Only their partitions are rewritten."""
-        if not self._stored_partitions():
-            return self.write(rows)
-        rows = materialize(self._conformed(rows))
-        kept = self._read_partitions(self._partitions_of(rows)).join(rows, self.keys, "left_anti")
-        return self.write(rows.unionByName(kept))
-
-    def merge(self, rows: DataFrame, version: Sequence[str]) -> None:
-        """Keep the highest ``version`` per key among stored rows and ``rows``, so that arrival order does not matter.
-
-        ``rows`` are read twice.
-        """
-        stored = self._read_partitions(self._partitions_of(rows) if self._stored_partitions() else [])
-        self.write(latest(stored.union(self._conformed(rows)), self.keys, version))
+    name: str
+    columns: Columns
+    keys: Sequence[str] = ()
+    version: Sequence[str] = ()
+    group: str | None = None
+    time: str | None = None
+    sorted_by_time: bool = False
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table, but only after checking that ``rows`` repeat no key."""
-        rows = materialize(self._conformed(rows))
-        repeated = rows.groupBy(*self.keys).agg(F.expr("count(*) AS copies")).where("copies > 1").first()
-        if repeated:
-            raise DuplicateKeyError(f"{self.path} would hold {repeated.asDict()}")
-        stored = self._stored_partitions()
-        self.write(rows)
-        for label in stored.keys() - self._partitions_of(rows) if stored else ():
-            self._write_no_rows(f"{self._label}={label}")
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        return {label for (label,) in rows.selectExpr(f"string({self._label_of_row})").distinct().collect()}
+class Slice(NamedTuple):
+    """The rows of a time range, in one group or in all."""
 
-    def _read_partitions(self, labels: Iterable[str]) -> DataFrame:
-        stored = self._stored_partitions()
-        return self._read_folders([stored[label] for label in labels if label in stored])
+    span: TimeRange = ALL_TIME
+    group: str | None = None
 
-    def _stored_partitions(self) -> dict[str, str]:
-        """The folder of each partition by its label.
 
-        A process that dies between Spark's removing an old partition and moving the new one into place leaves
-        the new one, complete, in a staging folder. It is read from there until it is next written.
-        """
-        table, prefix = Location(self.spark, self.path), f"{self._label}="
-        entries = table.names()
-        staged = sorted((table / name for name in entries if name.startswith(STAGING_PREFIX)), key=Location.modified)
-        listings = [*((folder, folder.names()) for folder in staged if (folder / "_SUCCESS").exists()), (table, entries)]
-        return {
-            name.removeprefix(prefix): f"{folder.path}/{name}"
-            for folder, names in listings
-            for name in names
-            if name.startswith(prefix)
-        }
-
-
-def period_of(time: str, days: int) -> dict[str, str]:
-    """The partition column of a time: the first day of its period, counted from the epoch."""
-    return {"epoch_day": f"{window_number(time, days * DAY_S)} * {days}"}
-
-
-class TimeTable(KeyedTable):
-    """A keyed table that is partitioned into periods of ``days`` by its ``time`` column and sorted by it in files."""
-
-    def __init__(self, spark: SparkSession, path: str, columns: Columns, keys: Sequence[str], time: str, days: int):
-        super().__init__(spark, path, columns, keys, period_of(time, days))
-        self.time = time
-        self.days = days
-
-    def read(self, span: TimeRange = ALL_TIME) -> DataFrame:
-        """The rows in a time range. Other periods are not even listed."""
-        return self.read_around([span])
-
-    def read_around(self, spans: Sequence[TimeRange]) -> DataFrame:
-        """The rows in any of ``spans``, and possibly rows of the same periods that lie between them."""
-        periods = self._stored_partitions().items()
-        wanted = [folder for day, folder in periods if any(not (self._period(day) & span).is_empty for span in spans)]
-        return self._read_folders(wanted).where(TimeRange.hull(spans).holds(self.time))
-
-    def expire(self, before: datetime) -> None:
-        """Rewrite each period that holds rows older than ``before`` with just the rows that it keeps."""
-        kept = TimeRange.since(before)
-
-        def trim(day: str) -> None:
-            survivors = self.read(self._period(day) & kept)
-            if survivors.isEmpty():
-                self._write_no_rows(f"{self._label}={day}")
-            else:
-                self.write(survivors)
+class Part(NamedTuple):
+    """The folder with what one revision wrote to one partition."""
+
+    folder: str
+    partition: Slice
+
+    def overlaps(self, wanted: Slice) -> bool:
+        """Whether the folder can hold rows of a slice."""
+        return wanted.group in (None, self.partition.group) and wanted.span.overlaps(self.partition.span)
 
-        affected = self._partitions_of(self.read(TimeRange.before(before)))
-        concurrently(self.spark, *(partial(trim, day) for day in affected))
+    def lies_in(self, wanted: Slice) -> bool:
+        """Whether all its rows belong to a slice."""
+        return self.overlaps(wanted) and wanted.span & self.partition.span == self.partition.span
 
-    def _period(self, first_day: str) -> TimeRange:
-        return TimeRange(*(day * DAY_S * SECOND_US for day in (int(first_day), int(first_day) + self.days)))
 
-    def _into_files(self, labelled: DataFrame) -> DataFrame:
-        return super()._into_files(labelled).sortWithinPartitions(*self.partitions, self.time)
+@dataclass(frozen=True)
+class Revision:
+    """One write to a table."""
 
+    table: Table
+    number: int
+    parts: Sequence[Part]
 
-class TimeTableGroup(Table):
-    """Time tables with equal columns under one folder, told apart by the column ``member``: one job writes all."""
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The written rows, read from their files."""
+        return self.table.scan(self.parts).drop("revision")
 
-    def __init__(self, spark: SparkSession, path: str, columns: Columns, member: str, time: str, days: int):
-        super().__init__(spark, path, {member: "string", **columns}, {member: member, **period_of(time, days)})
-        self.time = time
+    @property
+    def periods(self) -> list[TimeRange]:
+        """The periods that the rows fall into."""
+        return [part.partition.span for part in self.parts]
 
-    def _into_files(self, labelled: DataFrame) -> DataFrame:
-        return super()._into_files(labelled).sortWithinPartitions(*self.partitions, self.time)
+
+class Table:
+    """The table ``spec`` in the folder ``root``. ``period_days`` applies to a new table; others keep their own."""
+
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, period_days: int = 1):
+        self.spark = spark
+        self.spec = spec
+        self._folder = Folder(spark, f"{root}/{spec.name}")
+        self._manifests = Journal(spark, f"{self._folder.path}/_manifests")
+        self._written: dict[str, set[Part]] = {}
+
+        _, manifest = self._manifests.latest()
+        self._period_days = manifest.get("period_days", period_days)
+        if manifest and manifest["columns"] != dict(spec.columns):
+            raise SchemaError(f"{self._folder.path} holds {ddl(manifest['columns'])}, not {ddl(spec.columns)}.")
+
+    def create(self) -> None:
+        """Create the table, empty, unless it exists."""
+        if not self._manifests.latest()[0]:
+            self._publish(1, [])
+
+    def read(self, span: TimeRange = ALL_TIME, group: str | None = None) -> DataFrame:
+        """The current rows, or those of a time range or group. Other partitions are not even listed."""
+        return self.current([Slice(span, group)]).drop("revision")
+
+    def current(self, slices: Sequence[Slice]) -> DataFrame:
+        """Like :meth:`versions`, with just the row that counts for each key."""
+        return self._merged(self.parts(slices), self._is_in(slices))
+
+    def versions(self, slices: Sequence[Slice]) -> DataFrame:
+        """All stored rows in ``slices`` with their ``revision``, and maybe rows of those partitions in between."""
+        return self.scan(self.parts(slices)).where(self._is_in(slices))
+
+    def parts(self, slices: Sequence[Slice] = (Slice(),)) -> list[Part]:
+        """The folders that make up the table, or the given slices of it."""
+        return [part for part in self._state()[1] if any(map(part.overlaps, slices))]
+
+    def scan(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows in some of the table's folders, with their ``revision``."""
+        columns = {**self.spec.columns, "revision": "bigint"}
+        if not parts:
+            return empty_frame(self.spark, columns)
+        reader = self.spark.read.schema(ddl(columns)).option("recursiveFileLookup", "true")
+        return reader.parquet(*(f"{self._folder.path}/{part.folder}" for part in parts))
+
+    def upsert(self, rows: DataFrame, batch: str | None = None) -> Revision:
+        """Add ``rows``, which must not repeat a key, in place of stored rows with the same keys.
+
+        If the last write was made under the same ``batch`` name, nothing is written and that write is returned.
+        """
+        number, parts = self._state()
+        if batch is not None and batch == self._manifests.latest()[1].get("batch"):
+            return Revision(self, number, [part for part in parts if part.folder.startswith(f"{number:08}-")])
+        self.compact(MAX_REVISIONS_PER_PARTITION)
+        number, parts = self._state()
+        revision = self._write(number + 1, rows)
+        if revision.parts:
+            self._publish(revision.number, [*parts, *revision.parts], batch)
+        return revision
+
+    def replace_groups(self, rows: DataFrame) -> Revision:
+        """Replace all rows of each group that occurs in ``rows``. Other groups stay, so no rows change nothing."""
+        number, parts = self._state()
+        revision = self._write(number + 1, rows)
+        replaced = {part.partition.group for part in revision.parts}
+        kept = [part for part in parts if part.partition.group not in replaced]
+        self._publish(revision.number, [*kept, *revision.parts])
+        return revision
+
+    def replace(self, rows: DataFrame) -> Revision:
+        """Replace the whole table. Raises :class:`DuplicateKeyError`, and changes nothing, if a key repeats."""
+        revision = self._write(self._state()[0] + 1, rows)
+        repeated = revision.rows.groupBy(*self.spec.keys).agg(F.count("*").alias("copies")).where("copies > 1").first()
+        if repeated:
+            raise DuplicateKeyError(f"{self.spec.name} would hold {repeated.asDict()}")
+        self._publish(revision.number, revision.parts)
+        return revision
+
+    def expire(self, slices: Sequence[Slice]) -> None:
+        """Take out the rows of ``slices``, at most one per group. Only partitions on a border are rewritten."""
+        touched, is_expired = self.parts(slices), self._is_in(slices)
+        whole = [part for part in touched if any(map(part.lies_in, slices))]
+        border = _without(touched, whole)
+        if border and not self.scan(border).where(is_expired).isEmpty():
+            self._swap(touched, self._merged(border, ~is_expired))
+        elif whole:
+            self._swap(whole, None)
+        self.sweep()
+
+    def compact(self, max_revisions: int = 1) -> None:
+        """Fold each partition with more than ``max_revisions`` into one, which can be read without a shuffle."""
+        if crowded := _crowded(self.parts(), max_revisions):
+            self._swap(crowded, self._merged(crowded, F.lit(True)))
+
+    def sweep(self) -> None:
+        """Remove the folders that this run wrote and that are not, or no longer, part of the table."""
+        live = set(self.parts())
+        for folder, parts in list(self._written.items()):
+            if parts & live:
+                for part in parts - live:
+                    self._folder.remove(part.folder)
+                parts &= live
+            else:
+                self._folder.remove(folder)
+                del self._written[folder]
+
+    def obsolete_folders(self) -> list[str]:
+        """The stored folders that are not part of the table. They are safe to delete while no job writes to it."""
+        live = set(self.parts())
+        stored = (part for folder in self._folder.names() for part in self._parts_below(folder))
+        return [f"{self._folder.path}/{part.folder}" for part in stored if part not in live]
+
+    def _state(self) -> tuple[int, list[Part]]:
+        number, manifest = self._manifests.latest()
+        return number, [self._part(folder) for folder in manifest.get("folders", [])]
+
+    def _publish(self, number: int, parts: Sequence[Part], batch: str | None = None) -> None:
+        layout = {"columns": dict(self.spec.columns), "period_days": self._period_days}
+        self._manifests.record(number, {**layout, "batch": batch, "folders": [part.folder for part in parts]})
+
+    def _swap(self, old: Sequence[Part], rows: DataFrame | None) -> None:
+        number, parts = self._state()
+        new = [] if rows is None else self._write(number + 1, rows).parts
+        self._publish(number + 1, [*_without(parts, old), *new])
+
+    def _write(self, number: int, rows: DataFrame) -> Revision:
+        spec, days = self.spec, self._period_days
+        labels = {"group": F.col(spec.group) if spec.group else F.lit("all")}
+        if spec.time:
+            labels["epoch_day"] = window_number(spec.time, days * DAY_S) * days
+        typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in spec.columns.items()))
+        labelled = typed.withColumns({**labels, "revision": F.lit(number).cast("bigint")})
+        if spec.sorted_by_time:
+            order = list(dict.fromkeys(name for name in (spec.group, spec.time, *spec.keys) if name))
+            arranged = labelled.repartitionByRange(*order).sortWithinPartitions(*labels, spec.time)
+        else:
+            arranged = labelled.hint("rebalance", *labels)
+
+        folder = self._folder.new_subfolder(f"{number:08}")
+        self._written[folder] = set()
+        # Spark's default encoding of timestamps has no statistics, so no file could be skipped by time.
+        with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+            arranged.write.partitionBy(*labels).parquet(f"{self._folder.path}/{folder}")
+        parts = self._parts_below(folder)
+        self._written[folder].update(parts)
+        return Revision(self, number, parts)
+
+    def _parts_below(self, revision_folder: str) -> list[Part]:
+        folders = [revision_folder]
+        for _ in range(2 if self.spec.time else 1):
+            folders = [f"{parent}/{name}" for parent in folders for name in self._folder.names(parent) if "=" in name]
+        return [self._part(folder) for folder in folders]
+
+    def _part(self, folder: str) -> Part:
+        labels = dict(level.split("=", 1) for level in folder.split("/")[1:])
+        period = ALL_TIME
+        if "epoch_day" in labels:
+            first_day = int(labels["epoch_day"])
+            period = TimeRange(*(day * DAY_S * SECOND_US for day in (first_day, first_day + self._period_days)))
+        return Part(folder, Slice(period, unquote(labels["group"])))
+
+    def _is_in(self, slices: Sequence[Slice]) -> Column:
+        spans = defaultdict(list)
+        for span, group in slices:
+            spans[group].append(span)
+        in_time = {group: within(TimeRange.hull(spans[group]), self.spec.time) for group in spans}
+        tests = [test if group is None else test & (F.col(self.spec.group) == group) for group, test in in_time.items()]
+        return reduce(or_, tests, F.lit(False))
+
+    def _merged(self, parts: Sequence[Part], wanted: Column) -> DataFrame:
+        """The wanted rows that count. Only partitions with several revisions need a shuffle for that."""
+        revised = _crowded(parts, 1) if self.spec.keys else []
+        settled = self.scan(_without(parts, revised)).where(wanted)
+        if not revised:
+            return settled
+        precedence = [*map(F.expr, self.spec.version), "revision"]
+        return settled.union(latest(self.scan(revised).where(wanted), self.spec.keys, precedence))
+
+
+def _without(parts: Sequence[Part], others: Sequence[Part]) -> list[Part]:
+    excluded = set(others)
+    return [part for part in parts if part not in excluded]
+
+
+def _crowded(parts: Sequence[Part], max_revisions: int) -> list[Part]:
+    revisions = Counter(part.partition for part in parts)
+    return [part for part in parts if revisions[part.partition] > max_revisions]

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from groundswell.functions.time import decayed, shifted, window_number
-from groundswell.operators.points import latest_points
-from groundswell.runtime import concurrently, materialize
+from groundswell.functions.time import decay_weight, shifted, window_number
+from groundswell.operators.points import POINT_IDENTITY, latest_points
+from groundswell.schemas import POINT_KEY
 from groundswell.settings import Horizon
 from groundswell.sources.store import Store
-from groundswell.sources.tables import KeyedTable
-from groundswell.streaming.batches import on_each_batch
+from groundswell.sources.tables import TableSpec
+from groundswell.streaming.batches import Batch
 
-ALERTS = {"doi": "string", "alert_ts": "timestamp", "since_ts": "timestamp", "score": "double"}
-CANDIDATES = {"doi": "string", "ts": "timestamp", "seq": "bigint", "score": "double"}
+ALERTS = TableSpec(
+    "alerts", {"doi": "string", "alert_ts": "timestamp", "since_ts": "timestamp", "score": "double"}, ["doi"]
+)
+CANDIDATES = TableSpec("alert_candidates", {**POINT_KEY, "seq": "bigint", "score": "double"}, POINT_IDENTITY, ["seq"])
 
 
 def candidate_points(writes: DataFrame, horizon: Horizon) -> DataFrame:
@@ -23,49 +25,32 @@ def candidate_points(writes: DataFrame, horizon: Horizon) -> DataFrame:
     Once a block holds enough points, the last of those qualifies, and later ones cannot matter. This bounds
     what is kept and sorted per DOI by the calendar, however busy the DOI is.
     """
-    place = f"row_number() OVER (PARTITION BY {window_number('ts', horizon.lookback_s)}, doi ORDER BY ts) AS place"
-    points = latest_points(writes.select(*CANDIDATES))
-    return points.selectExpr("*", place).where(f"place <= {horizon.min_count + 1}").drop("place")
+    in_block = Window.partitionBy(window_number("ts", horizon.lookback_s), "doi").orderBy("ts")
+    numbered = latest_points(writes.select(*CANDIDATES.columns)).withColumn("place", F.row_number().over(in_block))
+    return numbered.where(F.col("place") <= horizon.min_count + 1).drop("place")
 
 
 def first_alerts(candidates: DataFrame, horizon: Horizon) -> DataFrame:
-    """Each DOI's earliest point with more than ``min_count`` points in the look-back that ends with it.
-
-    That range holds exactly ``min_count + 1`` points, or else an earlier point would have qualified.
-    """
-    in_time = "PARTITION BY doi ORDER BY ts"
-    score = f"aggregate(recent, 0D, (total, p) -> total + {decayed('p.score', 'p.ts', 'ts', horizon.decay_per_s)})"
+    """Each DOI's earliest point with more than ``min_count`` points in the look-back that ends with it."""
+    ts, alert_ts, of_doi = F.col("ts"), F.col("alert_ts"), Window.partitionBy("doi")
     return (
-        candidates.selectExpr(
-            "doi",
-            "ts",
-            f"lag(ts, {horizon.min_count}) OVER ({in_time}) AS since_ts",
-            f"collect_list(struct(ts, score)) OVER ({in_time} ROWS {horizon.min_count} PRECEDING) AS recent",
+        candidates.withColumn("leaves_range", shifted(ts, horizon.lookback_s))
+        .withColumn("qualifies", F.lag("leaves_range", horizon.min_count).over(of_doi.orderBy(ts)) > ts)
+        .withColumn("alert_ts", F.min(F.when(F.col("qualifies"), ts)).over(of_doi))
+        .where((ts <= alert_ts) & (alert_ts < F.col("leaves_range")))
+        .groupBy("doi", "alert_ts")
+        .agg(
+            F.min(ts).alias("since_ts"),
+            F.sum(F.col("score") * decay_weight(ts, alert_ts, horizon.decay_per_s)).alias("score"),
         )
-        .where(f"{shifted('since_ts', horizon.lookback_s)} > ts")
-        .selectExpr("*", f"row_number() OVER ({in_time}) AS place")
-        .where("place = 1")
-        .selectExpr("doi", "ts AS alert_ts", "since_ts", f"{score} AS score")
     )
 
 
-def alerts(store: Store) -> KeyedTable:
-    """The table that :func:`maintain_alerts` keeps."""
-    return store.keyed_table("eligibility_alerts", ALERTS, ["doi"])
-
-
-def maintain_alerts(log: DataFrame, store: Store, horizon: Horizon) -> DataStreamWriter:
-    """Upsert the alerts of the DOIs in each batch. Late writes can move an alert earlier, but never add a second."""
-    kept = store.keyed_table("alert_candidates", CANDIDATES, ["doi"])
-
-    def update(batch: DataFrame, _: int) -> None:
-        writes = batch.select(*CANDIDATES)
-        known = kept.read().join(writes.select("doi").distinct(), "doi", "left_semi")
-        candidates = materialize(candidate_points(writes.unionByName(known), horizon))
-        concurrently(
-            store.spark,
-            lambda: kept.upsert(candidates),
-            lambda: alerts(store).upsert(first_alerts(candidates, horizon)),
-        )
-
-    return on_each_batch(log, update)
+def update_alerts(store: Store, batch: Batch, horizon: Horizon) -> None:
+    """Upsert the alerts that a batch of the write log affects. Late writes can move one, but never add a second."""
+    raised = store[ALERTS].read().select("doi", "alert_ts")
+    # An alert only ever moves earlier, so points after it need not be kept.
+    relevant = candidate_points(batch.rows, horizon).join(raised, "doi", "left").where("alert_ts IS NULL OR ts <= alert_ts")
+    added = store[CANDIDATES].upsert(relevant, batch.name)
+    affected = store[CANDIDATES].read().join(added.rows.select("doi").distinct(), "doi", "left_semi")
+    store[ALERTS].upsert(first_alerts(affected, horizon), batch.name)

@@ -1,44 +1,63 @@
 """How the streaming jobs are wired and started.
 
-Spark may hand over a micro-batch again after a failure. Every update is therefore an upsert or replaces a
-partition of its own, and the clock is a maximum.
+A job is a function that applies one micro-batch to a store. Its results must not depend on arrival order, so no
+watermark may drop a row, and what a job has to remember lies in the store's tables. Spark may hand over a batch
+again after a failure, so every update is an upsert or is made once per batch name, and the clock is a maximum.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from groundswell.runtime import empty_frame
 from groundswell.sources.store import Store
-from groundswell.timeline import floor_time, from_micros
+from groundswell.timeline import TimeRange, floor_time, from_micros
 
 NEWEST_ARRIVAL = "newest_arrival"
 
 
-def on_each_batch(stream: DataFrame, update: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that calls ``update`` with the new or changed rows of each micro-batch and its number."""
+class Batch(NamedTuple):
+    """The rows of a micro-batch, and a name that only a replay of this batch shares."""
 
-    def handle(batch: DataFrame, number: int) -> None:
-        # A stream runs in a copy of the session without adaptive execution; the union brings its rows back.
-        update(empty_frame(stream.sparkSession, dict(batch.dtypes)).union(batch), number)
+    rows: DataFrame
+    name: str
 
-    return stream.writeStream.outputMode("update").foreachBatch(handle)
 
+Job = Callable[[Store, Batch], object]
 
-def start(job: DataStreamWriter, restart_folder: str, interval_s: int | None = None) -> StreamingQuery:
+
+def start(
+    stream: DataFrame, store: Store, job: Job, restart_folder: str, interval_s: int | None = None
+) -> StreamingQuery:
     """Start or resume a job. Without an interval it works through what has arrived and then stops."""
+
+    def handle(rows: DataFrame, number: int) -> None:
+        query = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # What the previous batch superseded has stayed until now for the sake of readers in flight.
+        store.sweep()
+        job(store, Batch(rows, f"{query}/{number}"))
+
     trigger = {"availableNow": True} if interval_s is None else {"processingTime": f"{interval_s} seconds"}
-    return job.option("checkpointLocation", restart_folder).trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", restart_folder)
+    return writer.trigger(**trigger).start()
+
+
+def extent(rows: DataFrame, time: str) -> TimeRange:
+    """The smallest range that holds every row's ``time``; empty without rows."""
+    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    return TimeRange(0, 0) if first is None else TimeRange(first, last + 1)
 
 
-def note_arrivals(store: Store, batch: DataFrame, arrival: str) -> datetime | None:
-    """Record and return the newest ``arrival`` time read so far."""
-    newest = batch.selectExpr(f"max(unix_micros({arrival}))").first()[0]
-    return store.mark(NEWEST_ARRIVAL) if newest is None else store.advance(NEWEST_ARRIVAL, from_micros(newest))
+def note_arrivals(store: Store, rows: DataFrame, arrival: str) -> None:
+    """Record the newest ``arrival`` time read so far."""
+    arrivals = extent(rows, arrival)
+    if not arrivals.is_empty:
+        store.advance({NEWEST_ARRIVAL: from_micros(arrivals.end_us - 1)})
 
 
 def clock(store: Store) -> datetime | None:

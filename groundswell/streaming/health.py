@@ -4,83 +4,62 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from groundswell.functions.time import seconds_between, utc_date, window_start
+from groundswell.functions.time import seconds_between, window_start
 from groundswell.operators.events import parse_events
-from groundswell.runtime import materialize
+from groundswell.runtime import spread_over_cores
 from groundswell.sources.store import Store
-from groundswell.sources.tables import TimeTable
-from groundswell.streaming.batches import on_each_batch
-from groundswell.timeline import MINUTE_S, TimeRange
+from groundswell.sources.tables import Slice, TableSpec
+from groundswell.streaming.batches import Batch, extent
+from groundswell.timeline import MINUTE_S
 
 HEALTH_WINDOW_S = 10 * MINUTE_S
 
-RECEIPTS = {
-    "window_start": "timestamp",
-    "msg_offset": "bigint",
-    "doi": "string",
-    "lag_s": "double",
-    "deliveries": "bigint",
-    "day": "date",
-}
-HEALTH = {
-    "window_start": "timestamp",
-    "deliveries": "bigint",
-    "messages": "bigint",
-    "rejected": "bigint",
-    "dois": "bigint",
-    "max_lag_s": "double",
-}
+RECEIPTS = TableSpec(
+    "ingest_receipts",
+    {"window_start": "timestamp", "msg_offset": "bigint", "doi": "string", "lag_s": "double"},
+    time="window_start",
+)
+HEALTH = TableSpec(
+    "ingest_health",
+    {
+        "window_start": "timestamp",
+        **dict.fromkeys(["deliveries", "messages", "rejected", "dois"], "bigint"),
+        "max_lag_s": "double",
+    },
+    ["window_start"],
+    time="window_start",
+)
 
 
 def receipts(messages: DataFrame, window_s: int = HEALTH_WINDOW_S) -> DataFrame:
-    """One narrow row per message with its number of ``deliveries``. Only valid messages have a ``doi`` and ``lag_s``."""
-    described = parse_events(messages).selectExpr(
-        f"{window_start('received_at', window_s)} AS window_start",
+    """One narrow row per delivery. Only valid messages have a ``doi`` and a ``lag_s``."""
+    is_valid = F.isnull("reason")
+    return parse_events(messages).select(
+        window_start("received_at", window_s).alias("window_start"),
         "msg_offset",
-        "IF(reason IS NULL, doi, NULL) AS doi",
-        f"IF(reason IS NULL, {seconds_between('ts', 'received_at')}, NULL) AS lag_s",
+        F.when(is_valid, F.col("doi")).alias("doi"),
+        F.when(is_valid, seconds_between("ts", "received_at")).alias("lag_s"),
     )
-    counted = described.groupBy(*described.columns).agg(F.expr("count(*) AS deliveries"))
-    return counted.selectExpr("*", f"{utc_date('window_start')} AS day")
 
 
 def window_health(received: DataFrame) -> DataFrame:
-    """The figures of each window from receipts, in which a redelivered message may occur several times."""
+    """The figures of each window from its receipts. Going by DOI first makes do with one distinct count."""
     per_doi = received.groupBy("window_start", "doi").agg(
-        F.expr("sum(deliveries) AS deliveries"), F.expr("count(DISTINCT msg_offset) AS messages"), F.expr("max(lag_s) AS lag_s")
+        F.count("*").alias("deliveries"), F.count_distinct("msg_offset").alias("messages"), F.max("lag_s").alias("lag_s")
     )
     return per_doi.groupBy("window_start").agg(
-        F.expr("sum(deliveries) AS deliveries"),
-        F.expr("sum(messages) AS messages"),
-        F.expr("sum(IF(doi IS NULL, messages, 0)) AS rejected"),
-        F.expr("count(doi) AS dois"),
-        F.expr("max(lag_s) AS max_lag_s"),
+        F.sum("deliveries").alias("deliveries"),
+        F.sum("messages").alias("messages"),
+        F.sum(F.when(F.isnull("doi"), F.col("messages")).otherwise(0)).alias("rejected"),
+        F.count("doi").alias("dois"),
+        F.max("lag_s").alias("max_lag_s"),
     )
 
 
-def health(store: Store) -> TimeTable:
-    """The table that :func:`maintain_health` keeps."""
-    return store.time_table("ingest_health", HEALTH, ["window_start"], "window_start")
-
-
-def maintain_health(messages: DataFrame, store: Store, window_s: int = HEALTH_WINDOW_S) -> DataStreamWriter:
-    """Recount the windows that each batch reaches, exactly.
-
-    Each batch files its receipts in partitions of its own, so a replay replaces them instead of adding to them.
-    """
-
-    def update(batch: DataFrame, number: int) -> None:
-        ledger = store.table("ingest_receipts", RECEIPTS, {"day": "day", "batch": f"{number}L"})
-        new = materialize(receipts(batch, window_s))
-        ledger.write(new)
-        extent = [F.expr(f"{end}(unix_micros(window_start))") for end in ("min", "max")]
-        reached = [
-            f"day = DATE '{day}' AND {TimeRange(first, last + 1).holds('window_start')}"
-            for day, first, last in new.groupBy("day").agg(*extent).collect()
-        ]
-        if reached:
-            health(store).upsert(window_health(ledger.read().where(" OR ".join(reached))))
-
-    return on_each_batch(messages, update)
+def update_health(store: Store, batch: Batch, window_s: int = HEALTH_WINDOW_S) -> None:
+    """File a batch's receipts, once, and recount the windows that it reaches, exactly."""
+    filed = store[RECEIPTS].upsert(receipts(spread_over_cores(batch.rows), window_s), batch.name)
+    reached = extent(filed.rows, "window_start")
+    received = store[RECEIPTS].current([Slice(period & reached) for period in filed.periods])
+    store[HEALTH].upsert(window_health(received), batch.name)

@@ -1,4 +1,4 @@
-"""Streams that refresh KPIs, trends and the topic table after each batch, at the stream's clock.
+"""Streaming jobs that refresh KPIs, trends and the topic table after each batch, at the stream's clock.
 
 Medians and fitted forecasts cannot be merged batch by batch, and a sliding year would copy each row into
 hundreds of windows of state. So each refresh is the batch job, run on the stored tiers.
@@ -6,66 +6,53 @@ hundreds of windows of state. So each refresh is the batch job, run on the store
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from groundswell.functions.time import within
 from groundswell.jobs import ingest, publish, tiers
+from groundswell.jobs.worker import open_store
 from groundswell.runtime import concurrently
 from groundswell.settings import COVID, Topic
 from groundswell.sources.inputs import Inputs
-from groundswell.sources.store import Store, partition_days_for
+from groundswell.sources.store import Store
 from groundswell.sources.streams import folder_stream
-from groundswell.streaming.batches import clock, note_arrivals, on_each_batch, start
-from groundswell.streaming.tiers import absorb_writes
+from groundswell.streaming.batches import Batch, clock, note_arrivals, start
+from groundswell.streaming.tiers import ingest_messages, update_tiers
 from groundswell.timeline import EPOCH
 
 
-def maintain_kpis(log: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep the tiers current and store the KPIs of all horizons after each batch."""
-
-    def update(batch: DataFrame, _: int) -> None:
-        concurrently(store.spark, lambda: absorb_writes(store, batch), lambda: note_arrivals(store, batch, "written_at"))
-        if now := clock(store):
-            publish.publish_kpis(store, store.lookback(now))
-
-    return on_each_batch(log, update)
+def update_kpis(store: Store, batch: Batch) -> None:
+    """Take a batch of the write log into all tiers and store the KPIs of all horizons."""
+    concurrently(store.spark, lambda: update_tiers(store, batch), lambda: note_arrivals(store, batch.rows, "written_at"))
+    if now := clock(store):
+        publish.publish_kpis(store, store.lookback(now))
 
 
-def maintain_current_trends(log: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep the snapshot and history of the horizon that reads raw points current.
+def update_current_trends(store: Store, batch: Batch) -> None:
+    """Take in a batch of the write log and publish the trends of the horizon that reads raw points.
 
     The clock never moves back, so a write that is already past the raw tier's retention is not stored.
     """
-    horizon = store.horizons[0]
+    note_arrivals(store, batch.rows, "written_at")
+    if now := clock(store):
+        retained = batch.rows.where(within(store.raw_tier.retained(now)))
+        ingest.store_writes(store, ingest.log_writes(retained), batch.name)
+        publish.publish_trends(store, store.lookback(now, store.horizons[:1]).materialized())
 
-    def update(batch: DataFrame, _: int) -> None:
-        note_arrivals(store, batch, "written_at")
-        if now := clock(store):
-            ingest.store_writes(store, ingest.log_writes(batch.where(horizon.tier.retained(now).holds())))
-            publish.publish_trends(store, store.lookback(now, [horizon]))
 
-    return on_each_batch(log, update)
-
-
-def maintain_leaderboard(messages: DataFrame, store: Store, inputs: Inputs, topic: Topic = COVID) -> DataStreamWriter:
-    """Take messages all the way to the topic table. A new store is first filled from the write log in ``inputs``."""
-    if store.mark("backfilled") is None:
-        ingest.store_writes(store, ingest.log_writes(inputs["raw_points"]))
-        tiers.rebuild(store)
-        store.advance("backfilled", EPOCH)
-
-    def update(batch: DataFrame, _: int) -> None:
-        parsed = ingest.store_messages(store, batch)
-        concurrently(
-            store.spark,
-            lambda: tiers.repair(store, parsed.where("reason IS NULL")),
-            lambda: note_arrivals(store, parsed, "received_at"),
-        )
-        if now := clock(store):
-            trends = publish.publish_trends(store, store.lookback(now))
-            publish.refresh_topic_table(store, trends, inputs["publications"], publish.members_of(inputs, topic))
-
-    return on_each_batch(messages, update)
+def update_leaderboard(store: Store, batch: Batch, inputs: Inputs, topic: Topic = COVID) -> None:
+    """Take a batch of messages through the tiers and the trends of all horizons to the topic table."""
+    concurrently(
+        store.spark,
+        lambda: tiers.repair(store, ingest_messages(store, batch)),
+        lambda: note_arrivals(store, batch.rows, "received_at"),
+    )
+    if now := clock(store):
+        trends = publish.publish_trends(store, store.lookback(now).materialized())
+        publish.refresh_topic_table(store, trends, inputs, topic)
 
 
 def start_worker(
@@ -76,8 +63,14 @@ def start_worker(
     input_folder: str,
     interval_s: int | None = None,
 ) -> StreamingQuery:
-    """Start or resume the continuous worker on a folder of message files, or on any stream of messages."""
+    """Start or resume the continuous worker on a folder of message files, or on any stream of messages.
+
+    ``input_folder`` has the settings and dimension tables, and the write log from which a new store is filled.
+    """
     inputs = Inputs(spark, input_folder)
-    store = Store(spark, store_folder, inputs.horizons(), partition_days_for(inputs.size("raw_points")))
+    store = open_store(inputs, store_folder)
+    if store.mark("backfilled") is None:
+        tiers.backfill(store, inputs["raw_points"], tiers.in_full(store.tiers))
+        store.advance({"backfilled": EPOCH})
     messages = folder_stream(spark, source, "discussion_messages") if isinstance(source, str) else source
-    return start(maintain_leaderboard(messages, store, inputs), restart_folder, interval_s)
+    return start(messages, store, partial(update_leaderboard, inputs=inputs), restart_folder, interval_s)

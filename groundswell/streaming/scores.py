@@ -1,62 +1,60 @@
-"""A running time-decayed score per publication, kept in Spark's streaming state."""
+"""A running time-decayed score per publication, which never rereads the writes that it has counted."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from groundswell.functions.time import decayed, window_end
+from groundswell.functions.time import decay_weight, window_end
 from groundswell.runtime import materialize
 from groundswell.sources.store import Store
-from groundswell.sources.tables import KeyedTable
-from groundswell.streaming.batches import on_each_batch
+from groundswell.sources.tables import TableSpec
+from groundswell.streaming.batches import Batch, extent
 from groundswell.timeline import DAY_S
 
-# Within one era a weight falls by at most e ** -300, which leaves a double most of its range.
-ERA_EXPONENT = 300
-LONGEST_ERA_S = 3650 * DAY_S
-
-ERA = "struct<era: timestamp, writes: bigint, last_ts: timestamp, total: double>"
-RUNNING_SCORES = {"doi": "string", "writes": "bigint", "last_ts": "timestamp", "score": "double", "eras": f"array<{ERA}>"}
-
+RUNNING_SCORES = TableSpec(
+    "running_scores", {"doi": "string", "writes": "bigint", "last_ts": "timestamp", "score": "double"}, ["doi"]
+)
+COUNTED_WRITES = TableSpec("counted_writes", {"seq": "bigint", "written_at": "timestamp"}, time="written_at")
 
-def running_scores(store: Store) -> KeyedTable:
-    """The table that :func:`maintain_running_scores` keeps."""
-    return store.keyed_table("running_scores", RUNNING_SCORES, ["doi"])
+# Within one era a weight falls by at most e ** -100, which leaves a double most of its range.
+ERA_EXPONENT = 100
+LONGEST_ERA_S = 3650 * DAY_S
 
 
-def maintain_running_scores(log: DataFrame, store: Store, decay_per_s: float) -> DataStreamWriter:
-    """Publish each changed publication's ``score`` as of its ``last_ts``, over all its distinct writes.
+def add_writes(scores: DataFrame, writes: DataFrame, decay_per_s: float) -> DataFrame:
+    """Add ``writes`` to running ``scores``, each of which is decayed to its publication's ``last_ts``.
 
-    Decayed to a fixed instant, scores simply add up, so Spark's own streaming sum can hold them and combine a
-    busy DOI on the map side. No single instant suits all times, so there is one sum per era of some months.
-    A repeat may come at any time, so the state also holds every ``seq``; use the RocksDB state store.
+    Decayed to a fixed instant, scores simply add up, so a busy DOI is combined on the map side. No single
+    instant suits all times, so writes are summed per era of some weeks, and the few sums are aged afterwards.
     """
-    era_s = int(ERA_EXPONENT / max(abs(decay_per_s), ERA_EXPONENT / LONGEST_ERA_S))
-    sums = (
-        log.where("doi IS NOT NULL")
-        .selectExpr("seq", "doi", "ts", "score", f"{window_end('ts', era_s)} AS era")
-        .dropDuplicates(["seq"])
-        .groupBy("doi", "era")
+    era_end = window_end("ts", int(ERA_EXPONENT / max(-decay_per_s, ERA_EXPONENT / LONGEST_ERA_S)))
+    per_era = writes.groupBy("doi", era_end.alias("valued_at")).agg(
+        F.count("*").alias("writes"),
+        F.max("ts").alias("last_ts"),
+        F.sum(F.col("score") * decay_weight("ts", era_end, decay_per_s)).alias("score"),
+    )
+    return (
+        per_era.unionByName(scores.withColumn("valued_at", F.col("last_ts")))
+        .withColumn("last_ts", F.max("last_ts").over(Window.partitionBy("doi")))
+        .groupBy("doi", "last_ts")
         .agg(
-            F.expr("count(*) AS writes"),
-            F.expr("max(ts) AS last_ts"),
-            F.expr(f"sum({decayed('score', 'ts', 'era', decay_per_s)}) AS total"),
+            F.sum("writes").alias("writes"),
+            F.sum(F.col("score") * decay_weight("valued_at", "last_ts", decay_per_s)).alias("score"),
         )
     )
-    score = f"aggregate(eras, 0D, (so_far, e) -> so_far + {decayed('e.total', 'e.era', 'last_ts', decay_per_s)})"
-    table = running_scores(store)
-
-    def update(batch: DataFrame, _: int) -> None:
-        changed = materialize(batch)
-        published = table.read().join(changed, "doi", "left_semi").selectExpr("doi", "inline(eras)")
-        eras = changed.unionByName(published.join(changed, ["doi", "era"], "left_anti"))
-        per_doi = eras.groupBy("doi").agg(
-            F.expr("sum(writes) AS writes"),
-            F.expr("max(last_ts) AS last_ts"),
-            F.expr("sort_array(collect_list(struct(era, writes, last_ts, total))) AS eras"),
-        )
-        table.upsert(per_doi.selectExpr("*", f"{score} AS score"))
 
-    return on_each_batch(sums, update)
+
+def update_running_scores(store: Store, batch: Batch, decay_per_s: float) -> None:
+    """Publish the scores that a batch of the write log changes.
+
+    A repeat of a write may come at any time, so counted writes are kept in a table rather than in streaming
+    state. A repeat has the same ``written_at``, so only the batch's own stretch of that table is read.
+    """
+    writes = batch.rows.where("doi IS NOT NULL").select("seq", "written_at", "doi", "ts", "score")
+    counted = store[COUNTED_WRITES].read(extent(writes, "written_at"))
+    new = materialize(writes.distinct().join(counted, "seq", "left_anti"))
+    before = store[RUNNING_SCORES].read().join(new.select("doi").distinct(), "doi", "left_semi")
+    # In this order: a replay finds the same new writes for as long as the scores may lack them.
+    store[RUNNING_SCORES].upsert(add_writes(before, new, decay_per_s), batch.name)
+    store[COUNTED_WRITES].upsert(new, batch.name)

@@ -1,72 +1,60 @@
-"""Streams that keep the raw and rolled-up tiers current."""
+"""Streaming jobs that keep the raw and rolled-up tiers current."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from groundswell.jobs import ingest, tiers
-from groundswell.operators.rollup import ROLLUP_DEADLINE, downsample
+from groundswell.operators.rollup import downsample, rollup_deadline
 from groundswell.runtime import concurrently
 from groundswell.schemas import INPUTS
 from groundswell.settings import ROLLUP_GRACE_S, ROLLUP_INTERVAL_S
-from groundswell.sources.store import Store
-from groundswell.sources.tables import TimeTable
-from groundswell.streaming.batches import note_arrivals, on_each_batch
+from groundswell.sources.store import RAW_TIER, ROLLED_TIERS, Store
+from groundswell.sources.tables import Revision, TableSpec
+from groundswell.streaming.batches import NEWEST_ARRIVAL, Batch, extent, note_arrivals
 from groundswell.timeline import TimeRange, floor_time, from_micros
 
+LATE_WRITES = TableSpec("late_writes", INPUTS["raw_points"], ["seq"], time="written_at")
 
-def ingest_messages(messages: DataFrame, store: Store) -> DataStreamWriter:
-    """Upsert valid messages into the raw tier and quarantine the others."""
-    return on_each_batch(messages, lambda batch, _: ingest.store_messages(store, batch))
 
+def ingest_messages(store: Store, batch: Batch) -> Revision:
+    """Upsert a batch's valid messages into the raw tier and quarantine the others."""
+    return ingest.store_messages(store, batch.rows, batch=batch.name)
 
-def absorb_writes(store: Store, log: DataFrame) -> None:
-    """Upsert a piece of the write log into the raw tier and revise every window above it."""
-    writes = ingest.log_writes(log)
-    ingest.store_writes(store, writes)
-    tiers.repair(store, writes)
 
+def update_tiers(store: Store, batch: Batch) -> None:
+    """Upsert a batch of the write log and revise every window above it, open ones included, however late it is."""
+    tiers.repair(store, ingest.store_writes(store, ingest.log_writes(batch.rows), batch.name))
 
-def maintain_tiers(log: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep all tiers equal to a full rebuild, open windows included, however late writes arrive."""
-    return on_each_batch(log, lambda batch, _: absorb_writes(store, batch))
 
+def close_windows(store: Store, batch: Batch) -> None:
+    """Write each window of the finest rolled-up tier once its deadline has passed.
 
-def late_writes(store: Store) -> TimeTable:
-    """The writes that :func:`close_windows` set aside."""
-    return store.time_table("late_writes", INPUTS["raw_points"], ["seq"], "written_at")
-
-
-def close_windows(log: DataFrame, store: Store) -> DataStreamWriter:
-    """Write each window of the finest rolled-up tier once its deadline has passed. Late writes never change it.
-
-    A write is late by its own ``written_at``, not by a watermark, so batch boundaries have no effect.
+    Late writes go to :data:`LATE_WRITES` and never change a window. A write is late by its own ``written_at``,
+    not by a watermark, so batch boundaries have no effect.
     """
-    tier = store.tiers[1]
+    tier = store.rolled_tiers[0]
     progress = f"closed_up_to.{tier.name}"
-
-    def update(batch: DataFrame, _: int) -> None:
-        on_time = ingest.log_writes(batch.where(f"written_at < {ROLLUP_DEADLINE}"))
-        late = batch.where(f"doi IS NOT NULL AND written_at >= {ROLLUP_DEADLINE}").distinct()
-        newest_arrival, oldest_point, *_ = concurrently(
-            store.spark,
-            lambda: note_arrivals(store, batch, "written_at"),
-            lambda: on_time.selectExpr("min(unix_micros(ts))").first()[0],
-            lambda: ingest.store_writes(store, on_time),
-            lambda: late_writes(store).upsert(late),
-        )
-        if newest_arrival is None:
-            return
-        closed = floor_time(newest_arrival - timedelta(seconds=ROLLUP_GRACE_S), ROLLUP_INTERVAL_S)
-        resume = store.mark(progress)
-        if resume is not None and oldest_point is not None:
-            # A punctual write can still be delivered out of order, after its window was written.
-            resume = min(resume, floor_time(from_micros(oldest_point), tier.grain_s))
-        due = TimeRange.since(resume) & TimeRange.before(closed)
-        store.tier(tier).upsert(downsample(store.raw.read(due), tier.grain_s))
-        store.advance(progress, closed)
-
-    return on_each_batch(log, update)
+    is_late = F.col("written_at") >= rollup_deadline()
+    on_time = ingest.log_writes(batch.rows.where(~is_late))
+    posts, *_ = concurrently(
+        store.spark,
+        lambda: extent(on_time, "ts"),
+        lambda: note_arrivals(store, batch.rows, "written_at"),
+        lambda: ingest.store_writes(store, on_time, batch.name),
+        lambda: store[LATE_WRITES].upsert(batch.rows.where(is_late & F.isnotnull("doi")).distinct(), batch.name),
+    )
+    newest_arrival = store.mark(NEWEST_ARRIVAL)
+    if newest_arrival is None:
+        return
+
+    closed = floor_time(newest_arrival - timedelta(seconds=ROLLUP_GRACE_S), ROLLUP_INTERVAL_S)
+    resume = store.mark(progress)
+    if resume is not None and not posts.is_empty:
+        # A punctual write can still be delivered out of order, after its window was written.
+        resume = min(resume, floor_time(from_micros(posts.start_us), tier.grain_s))
+    due = store[RAW_TIER].read(TimeRange.since(resume) & TimeRange.before(closed))
+    store[ROLLED_TIERS].upsert(downsample(due, tier.grain_s).withColumn("tier", F.lit(tier.name)), batch.name)
+    store.advance({progress: closed})

@@ -74,6 +74,10 @@ class TimeRange:
         """Whether no instant lies in the range."""
         return self.start_us is not None and self.end_us is not None and self.start_us >= self.end_us
 
+    def overlaps(self, other: TimeRange) -> bool:
+        """Whether some instant lies in both ranges."""
+        return not (self & other).is_empty
+
     def before_rollup(self, *grains_s: int) -> TimeRange:
         """The times of the rows that end up stamped in this range once rolled up through ``grains_s``."""
         bounds = (self.start_us, self.end_us)
@@ -89,11 +93,5 @@ class TimeRange:
             end = None if end is None else ((end - 1) // width + 1) * width + 1
         return self if self.is_empty else TimeRange(start, end)
 
-    def holds(self, column: str = "ts") -> str:
-        """A SQL condition on a timestamp column, in a form that Spark pushes down to the scan."""
-        bounds = ((">=", self.start_us), ("<", self.end_us))
-        tests = [f"{column} {test} timestamp_micros({bound}L)" for test, bound in bounds if bound is not None]
-        return f"({' AND '.join(tests or ['true'])})"
-
 
 ALL_TIME = TimeRange()
