@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 from groundswell.functions import ColumnOrName
 
 
-def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once per row. Spark would repeat it wherever a lambda mentions it."""
+def computed_once(*columns: ColumnOrName) -> Column:
+    """Select named columns through a generator, which keeps the optimizer from copying them into later steps."""
+    return F.inline_outer(F.array(F.struct(*columns)))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` as one expression, with ``value`` computed once however often ``use`` mentions it."""
     return F.get(F.transform(F.array(value), use), 0)
 
 

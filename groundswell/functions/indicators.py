@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from groundswell.functions import ColumnOrName
-from groundswell.functions.arrays import array_sum, evaluated_once
+from groundswell.functions.arrays import array_sum, let
 
 # Smoothing constants of the adaptive average: those of a 2-period and a 30-period exponential average.
 FASTEST = 2 / 3
@@ -23,7 +23,7 @@ def mean(values: ColumnOrName) -> Column:
 
 def sample_stddev(values: ColumnOrName) -> Column:
     """The sample standard deviation, in two passes; exactly 0 when all values are equal."""
-    squares = evaluated_once(mean(values), lambda centre: array_sum(values, lambda x: (x - centre) * (x - centre)))
+    squares = let(mean(values), lambda centre: array_sum(values, lambda x: (x - centre) * (x - centre)))
     return F.when(F.array_min(values) == F.array_max(values), 0.0).otherwise(F.sqrt(squares / (F.size(values) - 1)))
 
 

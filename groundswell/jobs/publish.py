@@ -17,6 +17,7 @@ from groundswell.operators.trends import trend_table
 from groundswell.runtime import materialize
 from groundswell.schemas import LEADERBOARD_KEY
 from groundswell.settings import COVID, TODAY, Horizon, Topic
+from groundswell.sources.database import Database
 from groundswell.sources.inputs import Inputs
 from groundswell.sources.store import HISTORY, KPIS, OUTBOX, SNAPSHOT, TOPIC_TRENDS, Store
 from groundswell.sources.tables import TableSpec
@@ -55,6 +56,11 @@ def publish_trends(store: Store, lookback: Lookback) -> DataFrame:
     return trends
 
 
+def sync_snapshot(store: Store, database: Database) -> None:
+    """Copy the stored snapshot to a database table of the same name, replacing its horizons all or nothing."""
+    database.replace_groups(SNAPSHOT.name, store[SNAPSHOT].read(), key="publication_doi", group="duration")
+
+
 def refresh_topic_table(store: Store, trends: DataFrame, inputs: Inputs, topic: Topic = COVID) -> None:
     """Replace the topic table with those of the ranked ``trends`` that have the topic among their leading entities."""
     members = topic_members(inputs.leading_entities(), [topic])

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundswell.functions import indicators
-from groundswell.functions.arrays import evaluated_once
+from groundswell.functions.arrays import computed_once
 from groundswell.functions.time import window_number
 from groundswell.operators.lookback import SERIES, Lookback
 from groundswell.operators.ranking import with_running_totals
@@ -51,23 +51,16 @@ def dense_series(lookback: Lookback) -> DataFrame:
     just_before_run = F.timestamp_micros(F.unix_micros("computed_at") - 1)
     first_window = window_number(just_before_run, width) - (SERIES_LENGTH - 1)
     slot = (window_number("ts", width) - first_window).cast("int")
-
-    def zero_filled(sums: Column) -> Column:
-        slots = F.sequence(F.lit(0), F.lit(SERIES_LENGTH - 1))
-        return F.transform(slots, lambda each: F.coalesce(F.try_element_at(sums, each), F.lit(0.0)))
-
+    every_slot = F.sequence(F.lit(0), F.lit(SERIES_LENGTH - 1))
+    zero_filled = F.transform(every_slot, lambda each: F.coalesce(F.try_element_at("sum_at", each), F.lit(0.0)))
     return (
         lookback.rows.groupBy(*SERIES, slot.alias("slot"))
         .agg(F.sum("score").alias("score"), F.count("*").alias("tier_rows"))
         .groupBy(*SERIES)
         .agg(F.sum("tier_rows").alias("tier_rows"), F.collect_list(F.struct("slot", "score")).alias("sums"))
         .where(lookback.is_eligible)
-        .select(
-            *SERIES,
-            first_window.alias("first_window"),
-            width.alias("window_s"),
-            evaluated_once(F.map_from_entries("sums"), zero_filled).alias("scores"),
-        )
+        .select(*SERIES, computed_once(F.map_from_entries("sums").alias("sum_at")))
+        .select(*SERIES, first_window.alias("first_window"), width.alias("window_s"), zero_filled.alias("scores"))
     )
 
 

@@ -18,7 +18,7 @@ from groundswell.settings import CURRENTLY, TODAY
 from groundswell.sources.inputs import Inputs
 from groundswell.sources.store import KPIS, RAW_TIER, ROLLED_TIERS, SNAPSHOT, TOPIC_TRENDS, Store
 from groundswell.sources.streams import folder_stream, replay
-from groundswell.streaming import alerts, health, refresh, scores, tiers
+from groundswell.streaming import alerts, health, live, refresh, scores, tiers
 from groundswell.streaming.batches import Job, clock, start
 
 DELIVERIES = 3
@@ -61,6 +61,16 @@ def rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return store[ROLLED_TIERS].read(group=TODAY.name).drop("tier")
 
 
+def watermark_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two-minute windows of the streamed writes that a four-minute watermark has closed."""
+    inputs = Inputs(spark, data_dir)
+    store = new_store(inputs)
+    inbox, restart = (scratch_folder(spark, purpose) for purpose in ("inbox", "restart"))
+    for _ in replay(inputs["raw_points"], "written_at", inbox, DELIVERIES):
+        live.start_live_windows(folder_stream(spark, inbox, "raw_points"), store, restart).awaitTermination()
+    return store[live.LIVE_WINDOWS].read()
+
+
 def tiers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rolled-up tiers after revising them batch by batch."""
     inputs = Inputs(spark, data_dir)
@@ -98,8 +108,9 @@ def eligibility_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The COVID-19 leaderboard after the continuous worker has taken in all messages."""
+    inputs = Inputs(spark, data_dir)
     inbox, store_folder, restart = (scratch_folder(spark, purpose) for purpose in ("inbox", "store", "restart"))
-    for _ in replay(Inputs(spark, data_dir)["discussion_messages"], "received_at", inbox, DELIVERIES):
-        refresh.start_worker(spark, inbox, store_folder, restart, data_dir).awaitTermination()
+    for _ in replay(inputs["discussion_messages"], "received_at", inbox, DELIVERIES):
+        refresh.start_worker(inputs, inbox, store_folder, restart).awaitTermination()
     leaderboard = Store(spark, store_folder)[TOPIC_TRENDS].read()
     return leaderboard.select("publication_doi", "duration", "trending_ranking", "title", "score", "count", "computed_at")

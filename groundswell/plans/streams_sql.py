@@ -42,6 +42,12 @@ ROLLUP_STREAM = query(
     FROM (SELECT * FROM points WHERE {DEADLINE} <= (SELECT max(written_at) FROM raw_points)) GROUP BY 1, 2""",
 )
 
+WATERMARK_ROLLUP_STREAM = query(
+    points(writes=f"(SELECT * FROM raw_points WHERE ts <= written_at AND written_at < {plus('ts', 240)})"),
+    f"windows AS (SELECT doi, {stamp('ts', 120)} AS ts, {TIER_AGGREGATES} FROM points GROUP BY 1, 2)",
+    f"SELECT * FROM windows WHERE ts <= (SELECT {plus('max(ts)', -240)} FROM points)",
+)
+
 TIERS_STREAM = ROLLUP_CASCADE
 
 KPI_STREAM = query(TIERS, runs(_WRITE_CLOCK), KPIS, "SELECT * FROM kpis")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 
 from groundswell.timeline import DAY_S, HOUR_S, MINUTE_S, TimeRange
 
@@ -15,6 +15,8 @@ KPI_RETENTION_S = 7 * DAY_S
 # Raw points are rolled up at this interval, a few seconds after each mark so that writes in flight can land.
 ROLLUP_INTERVAL_S = 4 * MINUTE_S
 ROLLUP_GRACE_S = 6
+# The UTC time of day from which the continuous worker posts the morning digest.
+DIGEST_TIME = time(5, 59)
 
 
 @dataclass(frozen=True)

@@ -1,15 +1,18 @@
-"""The input tables: one Parquet file or folder per table, read against its declared schema."""
+"""The input tables, read against their declared schemas."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from groundswell.operators.points import latest_points
 from groundswell.operators.topics import leading_entities
-from groundswell.schemas import INPUTS, SchemaError, ddl
+from groundswell.runtime import concurrently
+from groundswell.schemas import DIMENSIONS, INPUTS, SchemaError, ddl
 from groundswell.settings import Horizon, Topic, chain_horizons
+from groundswell.sources.database import Database
 from groundswell.sources.files import Folder
 
 # Settings become part of query plans, so their tables must be small.
@@ -18,30 +21,31 @@ MAX_SETTINGS_ROWS = 10_000
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds ``<name>.parquet`` for the tables of :data:`~groundswell.schemas.INPUTS`."""
+    """A folder with a Parquet file or folder ``<name>.parquet`` per table of :data:`~groundswell.schemas.INPUTS`.
+
+    With a ``database``, the five dimension tables are read from there instead.
+    """
 
     spark: SparkSession
     folder: str
-
-    def path(self, name: str) -> str:
-        """Where a table is stored."""
-        return f"{self.folder}/{name}.parquet"
+    database: Database | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(INPUTS[name])).parquet(self.path(name))
+        if self.database and name in DIMENSIONS:
+            return self.database.read(name).select(*INPUTS[name])
+        return self.spark.read.schema(ddl(INPUTS[name])).parquet(f"{self.folder}/{name}.parquet")
 
-    def size(self, *names: str) -> int:
-        """The stored bytes of the named tables."""
-        return sum(Folder(self.spark, self.folder).size(f"{name}.parquet") for name in names)
+    def size(self, name: str) -> int:
+        """The bytes in a table's files."""
+        return Folder(self.spark, self.folder).size(f"{name}.parquet")
 
     def check(self, *names: str) -> None:
-        """Raise :class:`SchemaError` unless the tables store their declared columns.
+        """Raise :class:`~groundswell.schemas.SchemaError` unless the tables store their declared columns.
 
         Without this check a missing column reads as null. Timestamps without a zone pass, as UTC.
         """
         faults = []
-        for name in names:
-            stored = dict(self.spark.read.parquet(self.path(name)).dtypes)
+        for name, stored in zip(names, concurrently(self.spark, *(partial(self._stored_types, name) for name in names))):
             for column, kind in INPUTS[name].items():
                 if column not in stored:
                     faults.append(f"{name} has no column {column}")
@@ -66,6 +70,11 @@ class Inputs:
         """The watched topics."""
         return tuple(Topic(*row) for row in self._settings("topics"))
 
+    def _stored_types(self, name: str) -> dict[str, str]:
+        if self.database and name in DIMENSIONS:
+            return dict(self.database.read(name).dtypes)
+        return dict(self.spark.read.parquet(f"{self.folder}/{name}.parquet").dtypes)
+
     def _settings(self, name: str) -> list[Row]:
         rows = self[name].take(MAX_SETTINGS_ROWS + 1)
         if len(rows) > MAX_SETTINGS_ROWS:

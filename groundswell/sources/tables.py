@@ -267,11 +267,11 @@ class Table:
     def _merged(self, parts: Sequence[Part], wanted: Column) -> DataFrame:
         """The wanted rows that count. Only partitions with several revisions need a shuffle for that."""
         revised = _crowded(parts, 1) if self.spec.keys else []
-        settled = self.scan(_without(parts, revised)).where(wanted)
+        settled = _without(parts, revised)
         if not revised:
-            return settled
-        precedence = [*map(F.expr, self.spec.version), "revision"]
-        return settled.union(latest(self.scan(revised).where(wanted), self.spec.keys, precedence))
+            return self.scan(settled).where(wanted)
+        newest = latest(self.scan(revised).where(wanted), self.spec.keys, [*map(F.expr, self.spec.version), "revision"])
+        return newest.union(self.scan(settled).where(wanted)) if settled else newest
 
 
 def _without(parts: Sequence[Part], others: Sequence[Part]) -> list[Part]:

@@ -6,22 +6,23 @@ hundreds of windows of state. So each refresh is the batch job, run on the store
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from groundswell.functions.time import within
 from groundswell.jobs import ingest, publish, tiers
 from groundswell.jobs.worker import open_store
 from groundswell.runtime import concurrently
-from groundswell.settings import COVID, Topic
+from groundswell.settings import COVID, DIGEST_TIME, Topic
 from groundswell.sources.inputs import Inputs
 from groundswell.sources.store import Store
 from groundswell.sources.streams import folder_stream
 from groundswell.streaming.batches import Batch, clock, note_arrivals, start
 from groundswell.streaming.tiers import ingest_messages, update_tiers
-from groundswell.timeline import EPOCH
 
 
 def update_kpis(store: Store, batch: Batch) -> None:
@@ -55,22 +56,32 @@ def update_leaderboard(store: Store, batch: Batch, inputs: Inputs, topic: Topic
         publish.refresh_topic_table(store, trends, inputs, topic)
 
 
+def update_everything(store: Store, batch: Batch, inputs: Inputs, topic: Topic = COVID) -> None:
+    """:func:`update_leaderboard`, followed by the KPIs, the day's digest if it is still due, and expiry."""
+    update_leaderboard(store, batch, inputs, topic)
+    if now := clock(store):
+        publish.publish_kpis(store, store.lookback(now))
+        if now.time() >= DIGEST_TIME:
+            publish.post_daily_digest(store, inputs, now, topic)
+        tiers.expire(store, now)
+
+
 def start_worker(
-    spark: SparkSession,
+    inputs: Inputs,
     source: str | DataFrame,
     store_folder: str,
     restart_folder: str,
-    input_folder: str,
     interval_s: int | None = None,
+    job: Callable[[Store, Batch, Inputs], None] = update_leaderboard,
 ) -> StreamingQuery:
     """Start or resume the continuous worker on a folder of message files, or on any stream of messages.
 
-    ``input_folder`` has the settings and dimension tables, and the write log from which a new store is filled.
+    ``inputs`` has the settings and dimension tables, and the write log from which a new store is first filled.
     """
-    inputs = Inputs(spark, input_folder)
     store = open_store(inputs, store_folder)
     if store.mark("backfilled") is None:
-        tiers.backfill(store, inputs["raw_points"], tiers.in_full(store.tiers))
-        store.advance({"backfilled": EPOCH})
-    messages = folder_stream(spark, source, "discussion_messages") if isinstance(source, str) else source
-    return start(messages, store, partial(update_leaderboard, inputs=inputs), restart_folder, interval_s)
+        ingest.store_writes(store, ingest.log_writes(inputs["raw_points"]))
+        tiers.rebuild(store)
+        store.advance({"backfilled": datetime.now(UTC)})
+    messages = folder_stream(inputs.spark, source, "discussion_messages") if isinstance(source, str) else source
+    return start(messages, store, partial(job, inputs=inputs), restart_folder, interval_s)
