@@ -4,19 +4,33 @@ from __future__ import annotations
 
 import json
 import os
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from groundswell.operators.lookback import Lookback
+from groundswell.operators.points import latest_points
 from groundswell.schemas import INPUTS, Columns, ddl
+from groundswell.settings import CURRENTLY
 
 NOW = datetime(2024, 1, 31, tzinfo=UTC)
+ARROW_TYPES = {
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "timestamp_ntz": pa.timestamp("us"),
+    "array<double>": pa.list_(pa.float64()),
+}
 
 
 def sample_folder(scale: str) -> str:
@@ -31,7 +45,7 @@ def ago(**span: float) -> datetime:
 
 def arrow_table(columns: Columns, rows) -> pa.Table:
     """A table from rows that are tuples or dicts."""
-    schema = to_arrow_schema(StructType.fromDDL(ddl(columns)))
+    schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in columns.items()})
     return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(columns, row)) for row in rows], schema)
 
 
@@ -41,6 +55,16 @@ def frame(spark: SparkSession, columns: Columns | str, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(columns, rows), ddl(columns))
 
 
+def save_table(folder: Path, name: str, rows, columns: Columns | None = None) -> None:
+    """Store rows as the named input table."""
+    pq.write_table(arrow_table(columns or INPUTS[name], rows), folder / f"{name}.parquet")
+
+
+def files_below(folder: str | Path) -> set[str]:
+    """The paths of all files in and below a folder."""
+    return {str(path) for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def write(seq: int, doi: str | None, ts: datetime, score: float = 1.0, **fields) -> dict:
     """A row of the write log, written one second after its post unless ``written_at`` says otherwise."""
     usual = {"contains_abstract_raw": 0.25, "sentiment_raw": -0.5, "followers": 120, "length": 140, "questions": 1}
@@ -49,6 +73,17 @@ def write(seq: int, doi: str | None, ts: datetime, score: float = 1.0, **fields)
     return usual | {"seq": seq, "doi": doi, "ts": ts, "score": float(score)} | fields
 
 
+def posts(doi: str, scores, every_s: float = 1.0) -> list[dict]:
+    """Writes with the given scores, evenly spaced and ending just before :data:`NOW`."""
+    return [write(at, doi, ago(seconds=(len(scores) - at) * every_s), score) for at, score in enumerate(scores)]
+
+
+def current_lookback(spark: SparkSession, writes, as_of: datetime = NOW, min_count: int = 0) -> Lookback:
+    """What the six-hour horizon reads from some writes, by default with every publication eligible."""
+    horizon = replace(CURRENTLY, min_count=min_count)
+    return Lookback.from_points(latest_points(frame(spark, "raw_points", writes)), [horizon], as_of)
+
+
 def event(doi="10.5555/a", timestamp="2024-01-30T23:00:00Z", without: str | None = None, **processed) -> str:
     """The JSON text of a discussion event that is made up for the tests."""
     usual = {"score": 10.0, "contains_abstract_raw": 0.25, "sentiment_raw": -0.5, "followers": 120, "length": 140}
@@ -61,7 +96,8 @@ def event(doi="10.5555/a", timestamp="2024-01-30T23:00:00Z", without: str | None
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The sorted rows of a result as tuples, with timestamps in UTC."""
     table = (result.selectExpr(*columns) if columns else result).toArrow()
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=lambda row: [(v is None, v) for v in row])
+    rows = zip(*(column.to_pylist() for column in table.columns))
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
