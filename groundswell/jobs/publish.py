@@ -61,11 +61,13 @@ def sync_snapshot(store: Store, database: Database) -> None:
     database.replace_groups(SNAPSHOT.name, store[SNAPSHOT].read(), key="publication_doi", group="duration")
 
 
-def refresh_topic_table(store: Store, trends: DataFrame, inputs: Inputs, topic: Topic = COVID) -> None:
-    """Replace the topic table with those of the ranked ``trends`` that have the topic among their leading entities."""
+def refresh_topic_table(
+    store: Store, trends: DataFrame, inputs: Inputs, topic: Topic = COVID, table: TableSpec = TOPIC_TRENDS
+) -> None:
+    """Replace a topic table with those of the ranked ``trends`` that have the topic among their leading entities."""
     members = topic_members(inputs.leading_entities(), [topic])
     board = topic_trends(rank_listed(trends, inputs["publications"]), members)
-    store[TOPIC_TRENDS].replace(with_publication(board, inputs["publications"]))
+    store[table].replace(with_publication(board, inputs["publications"]))
 
 
 def read_topic_table(store: Store) -> DataFrame:

@@ -74,7 +74,7 @@ def _revise(
         return [Slice(span.before_rollup(tier.grain_s), group) for span in stamps[tier]]
 
     finest, table = store.rolled_tiers[0], store[ROLLED_TIERS]
-    points = narrow(store[RAW_TIER].current(read_for(finest, None)), finest).withColumn("is_new", is_new_point)
+    points = store[RAW_TIER].current(read_for(finest, None), lambda rows: narrow(rows, finest))
     stored = {
         source: narrow(table.versions(read_for(tier, source.name)), tier)
         for source, tier in pairwise(store.rolled_tiers)
@@ -82,7 +82,7 @@ def _revise(
     }
     intact = _intact_stamps(store)
     revised = {tier: is_revised & within(TimeRange.hull(stamps[tier]) & intact[tier]) for tier in store.rolled_tiers}
-    return table.upsert(revise_cascade(points, stored, revised))
+    return table.upsert(revise_cascade(points.withColumn("is_new", is_new_point), stored, revised))
 
 
 def recompute(store: Store, stamps: Stamps) -> Revision:
@@ -137,7 +137,9 @@ def repair(store: Store, written: Revision) -> Revision:
 def repair_and_report(store: Store, written: Revision) -> DataFrame:
     """Like :func:`repair`, returning the revised rows with the ``old_score`` and ``old_count`` that they replace."""
     slices = [
-        Slice(period.after_rollup(*tier.grains_s), tier.name) for tier in store.rolled_tiers for period in written.periods
+        Slice(period.after_rollup(*tier.grains_s), tier.name)
+        for tier in store.rolled_tiers
+        for period in written.periods
     ]
     old = store[ROLLED_TIERS].current(slices).selectExpr(*ROLLED_TIERS.keys, "score AS old_score", "count AS old_count")
     return repair(store, written).rows.join(old, list(ROLLED_TIERS.keys), "left")

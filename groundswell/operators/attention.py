@@ -22,6 +22,9 @@ def attention_by_year(points: DataFrame, publications: DataFrame) -> DataFrame:
     )
     ranks = {"posts_rank": F.col("posts"), "citation_rank": F.zeroifnull("citation_count")}
     x, y = (F.when(F.col("counted"), F.col(rank)) for rank in ranks)
+    # Tested exactly, because the deviation of a constant can come out a hair above zero.
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    correlation = F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
     return (
         with_mean_ranks(papers, ["year", "counted"], ranks)
         .groupBy("year")
@@ -30,6 +33,6 @@ def attention_by_year(points: DataFrame, publications: DataFrame) -> DataFrame:
             F.count_if(F.col("posts") > 0).alias("discussed"),
             F.sum("posts").alias("posts"),
             F.sum("citation_count").alias("citations"),
-            F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("rank_correlation"),
+            correlation.alias("rank_correlation"),
         )
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.time import decay_weight, instant, shifted, within
-from groundswell.operators.rollup import TIER_AGGREGATES, Aggregate, Stamps, as_tier_fields, cascade
+from groundswell.operators.rollup import TIER_AGGREGATES, Aggregate, Stamps, as_tier_fields, cascade, in_tier
 from groundswell.runtime import concurrently, materialize, union_all
 from groundswell.settings import Horizon
 from groundswell.timeline import TimeRange
@@ -82,7 +82,7 @@ class Lookback:
         """Roll up just the points and fields that the runs need, without storing any tier."""
         stamps = stamps_read(horizons, as_of)
         fields = as_tier_fields(points.select("doi", "ts", *aggregates))
-        raw = [fields.where(within(stamps[tier])).withColumn("tier", F.lit(tier.name)) for tier in stamps if tier.is_raw]
+        raw = [in_tier(fields.where(within(span)), tier) for tier, span in stamps.items() if tier.is_raw]
         rolled = {tier: span for tier, span in stamps.items() if not tier.is_raw}
         return cls.from_tiers(
             union_all(raw) if raw else None, cascade(fields, rolled, aggregates) if rolled else None, horizons, as_of

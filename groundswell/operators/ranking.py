@@ -1,6 +1,6 @@
 """Exact running totals, positions, ranks and medians within groups of any size.
 
-A window function sorts each group in one task, and Spark's median holds each group in memory. These operators
+A window function sorts each group in one task, and a median holds each group in memory. These operators
 rely on them only after counting that the groups fit. Otherwise they cut the sort order into ranges, work on
 each range by itself and add what came before it. Group columns must not be null.
 """
@@ -70,9 +70,19 @@ def with_mean_ranks(rows: DataFrame, groups: Sequence[str], values: Mapping[str,
     return _with_places(rows, groups, values).withColumns(means)
 
 
-def _median_by_ranges(rows: DataFrame, groups: Sequence[str], value: Column, frequency: Column, name: str) -> DataFrame:
-    tally = rows.where(value.isNotNull()).groupBy(*groups, value.alias(name)).agg(F.sum(frequency).alias("ties"))
-    tally = materialize(tally)
+def _median_in_memory(value: Column, frequency: Column | None) -> Column:
+    """Spark's percentile has a high cost per group, so plain values are sorted as a list instead."""
+    if frequency is not None:
+        return F.percentile(value, 0.5, frequency)
+    ordered, size = F.sort_array(F.collect_list(value)), F.count(value).cast("int")
+    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+
+
+def _median_by_ranges(
+    rows: DataFrame, groups: Sequence[str], value: Column, frequency: Column | None, name: str
+) -> DataFrame:
+    ties = F.count("*") if frequency is None else F.sum(frequency)
+    tally = materialize(rows.where(value.isNotNull()).groupBy(*groups, value.alias(name)).agg(ties.alias("ties")))
     sizes = tally.groupBy(*groups).agg(F.sum("ties").alias("size"))
     counted = with_running_totals(tally, groups, [name], {"last": F.col("ties")}).join(materialize(sizes), list(groups))
     middle = counted.where("2 * (last - ties) <= size AND size <= 2 * last")
@@ -90,9 +100,8 @@ def aggregate_with_medians(
 
     For the medians a row counts ``frequency`` times, by default once.
     """
-    frequency = F.lit(1) if frequency is None else frequency
     fitting, oversized = split_by_size(rows, groups) if medians else (rows, None)
-    in_memory = [F.percentile(value, 0.5, frequency).alias(name) for name, value in medians.items()]
+    in_memory = [_median_in_memory(value, frequency).alias(name) for name, value in medians.items()]
     result = fitting.groupBy(*groups).agg(*aggregates, *in_memory)
     if oversized is None:
         return result

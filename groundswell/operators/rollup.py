@@ -88,7 +88,8 @@ def _next_tier(rows: DataFrame, grain_s: int, aggregates: Sequence[Column]) -> D
     return rows.groupBy(stamp.alias("stamp"), "doi").agg(F.max(stamp).alias("ts"), *aggregates).drop("stamp")
 
 
-def _labelled(rows: DataFrame, tier: Tier) -> DataFrame:
+def in_tier(rows: DataFrame, tier: Tier) -> DataFrame:
+    """The rows with a leading ``tier`` column."""
     return rows.select(F.lit(tier.name).alias("tier"), "*")
 
 
@@ -96,24 +97,25 @@ def cascade(points: DataFrame, wanted: Stamps, aggregates: Mapping[str, Aggregat
     """``(tier, doi, ts, *fields)`` for the wanted stamps of one chain's rolled-up tiers, from one pass over points."""
     needed = TimeRange.hull(stamps.before_rollup(*tier.grains_s) for tier, stamps in wanted.items())
     rows = as_tier_fields(points.where(within(needed)).select("doi", "ts", *aggregates))
-    columns = _applied(aggregates)
-
-    if ASSOCIATIVE.issuperset(aggregates.values()):
-        targets = [
-            F.when(
-                within(stamps.before_rollup(*tier.grains_s)),
-                F.struct(F.lit(tier.name).alias("tier"), window_end("ts", *tier.grains_s).alias("ts")),
-            )
-            for tier, stamps in wanted.items()
-        ]
-        stamped = rows.select(F.inline(F.array(*targets)), "doi", *aggregates).where("tier IS NOT NULL")
-        return stamped.groupBy("tier", "doi", "ts").agg(*columns)
-
-    grains, finished = max((tier.grains_s for tier in wanted), key=len), []
-    for depth, grain_s in enumerate(grains, start=1):
+    build = _straight_to_each_tier if ASSOCIATIVE.issuperset(aggregates.values()) else _tier_by_tier
+    return build(rows, wanted, aggregates)
+
+
+def _straight_to_each_tier(points: DataFrame, wanted: Stamps, aggregates: Mapping[str, Aggregate]) -> DataFrame:
+    stamps = [
+        F.when(within(span.before_rollup(*tier.grains_s)), window_end("ts", *tier.grains_s)).alias(tier.name)
+        for tier, span in wanted.items()
+    ]
+    stamped = points.unpivot(["doi", *aggregates], stamps, "tier", "ts").where("ts IS NOT NULL")
+    return stamped.groupBy("tier", "doi", "ts").agg(*_applied(aggregates))
+
+
+def _tier_by_tier(rows: DataFrame, wanted: Stamps, aggregates: Mapping[str, Aggregate]) -> DataFrame:
+    columns, finished = _applied(aggregates), []
+    for depth, grain_s in enumerate(max((tier.grains_s for tier in wanted), key=len), start=1):
         rows = _next_tier(rows, grain_s, columns)
         reached = (tier for tier in wanted if len(tier.grains_s) == depth)
-        finished += [_labelled(rows.where(within(wanted[tier])), tier) for tier in reached]
+        finished += [in_tier(rows.where(within(wanted[tier])), tier) for tier in reached]
     return union_all(finished)
 
 
@@ -130,7 +132,7 @@ def revise_cascade(points: DataFrame, stored: Mapping[Tier, DataFrame], revised:
     source = as_tier_fields(points.select("doi", "ts", "is_new", *TIER_AGGREGATES))
     for tier, is_revised in revised.items():
         windows = _next_tier(source, tier.grain_s, columns).where(is_revised).drop("is_new")
-        finished.append(_labelled(windows, tier))
+        finished.append(in_tier(windows, tier))
         source = windows.withColumn("is_new", F.lit(True))
         if tier in stored:
             versions = source.unionByName(stored[tier].withColumn("is_new", F.lit(False)), allowMissingColumns=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from groundswell.functions.time import as_utc, seconds_between
 from groundswell.operators.forecast import with_forecast
 from groundswell.operators.lookback import RUN, SERIES, Lookback, RunTimes
-from groundswell.operators.points import POINT_IDENTITY, latest
+from groundswell.operators.points import POINT_IDENTITY, latest, latest_points
 from groundswell.operators.ranking import with_rank
 from groundswell.operators.rollup import tier_aggregates
 from groundswell.operators.series import dense_series, with_indicators
@@ -60,26 +60,35 @@ def decayed_scores(lookback: Lookback, *aggregates: Column) -> DataFrame:
     return lookback.per_eligible_series(*aggregates, F.sum(lookback.decayed_score).alias("score"))
 
 
+def _fully_measured(lookback: Lookback) -> DataFrame:
+    return decayed_scores(lookback, *_engagement_measures()).dropna(subset=ENGAGEMENT)
+
+
+def trend_scores(lookback: Lookback) -> DataFrame:
+    """The rows of :func:`trend_table` with ``score`` and ``count`` only, which takes a single aggregation."""
+    return _fully_measured(lookback).withColumnsRenamed(PUBLISHED_NAMES).select(*TREND_SCORES)
+
+
 def trend_table(lookback: Lookback) -> DataFrame:
     """All 17 measures. A series that lacks one, because a field is null throughout, gives no row.
 
     The rows are read several times, so pass stored tiers or a materialized look-back. The three parts end up
     partitioned by series, so joining them takes no further shuffle.
     """
-    totals = decayed_scores(lookback, *_engagement_measures()).dropna(subset=ENGAGEMENT)
+    totals = _fully_measured(lookback)
     windowed = with_forecast(with_indicators(dense_series(lookback)))
     measures = totals.join(windowed.hint("merge"), SERIES).join(median_slopes(lookback).hint("merge"), SERIES)
     return measures.withColumnsRenamed(PUBLISHED_NAMES).select(*TRENDS)
 
 
-def eligible_scores(points: DataFrame, horizons: Sequence[Horizon], as_of: RunTimes) -> DataFrame:
-    """Just ``score`` and ``count`` of every eligible series, which is all that a chart needs.
+def eligible_scores(log: DataFrame, horizons: Sequence[Horizon], as_of: RunTimes) -> DataFrame:
+    """``score`` and ``count`` of every eligible series straight from a write log, without any stored tier.
 
     ``fully_measured`` tells whether the series has a row in :func:`trend_table`. It comes from one bit per field
-    that has a value, so none of the means has to be rolled up.
+    that has a value, so the fields themselves are never shuffled.
     """
     bits = [F.when(F.isnotnull(field), 1 << index).otherwise(0) for index, field in enumerate(TIER_FIELDS)]
-    flagged = points.withColumn("fields_seen", sum(bits))
+    flagged = latest_points(log.withColumn("fields_seen", sum(bits)))
     aggregates = {**tier_aggregates("score", "count"), "fields_seen": F.bit_or}
     scores = decayed_scores(
         Lookback.from_points(flagged, horizons, as_of, aggregates),

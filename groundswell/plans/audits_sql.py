@@ -8,7 +8,9 @@ LATE_WRITE_REPORT = f"""
     SELECT (ts AT TIME ZONE 'UTC')::DATE AS post_date, count(*) AS writes, count(*) FILTER (missed) AS missed_rollup,
         coalesce(sum(score) FILTER (missed), 0) AS missed_score, count(*) FILTER (lag_s > 25200) AS past_retention,
         count(*) FILTER (lag_s < 0) AS early, median(lag_s) AS median_lag_s, max(lag_s) AS max_lag_s
-    FROM (SELECT DISTINCT seq, ts, score, {age("ts", "written_at")} AS lag_s, written_at >= {DEADLINE} AS missed FROM raw_points)
+    FROM (
+        SELECT DISTINCT seq, ts, score, {age("ts", "written_at")} AS lag_s, written_at >= {DEADLINE} AS missed
+        FROM raw_points)
     GROUP BY 1"""
 
 OVERWRITTEN_EVENTS = """
@@ -30,19 +32,20 @@ CASCADE_DRIFT = query(
     FROM tiers_year c FULL JOIN direct d USING (doi, ts)""",
 )
 
+_UNKNOWN_DOIS = "count(*) FILTER (publication_doi NOT IN (SELECT doi FROM publications))"
 _FAULTS = (
     ("publications", "no_title", "count(*) FILTER (title IS NULL OR title = '')"),
     ("publications", "year_mismatch", "count(*) FILTER (year <> year(pub_date))"),
     ("authors", "no_name", "count(*) FILTER (name IS NULL OR name = '')"),
     ("discussion_data", "no_value", "count(*) FILTER (value IS NULL OR value = '')"),
-    ("discussion_data_points", "unknown_doi", "count(*) FILTER (publication_doi NOT IN (SELECT doi FROM publications))"),
+    ("discussion_data_points", "unknown_doi", _UNKNOWN_DOIS),
     (
         "discussion_data_points",
         "unknown_term",
         "count(*) FILTER (discussion_data_point_id NOT IN (SELECT id FROM discussion_data))",
     ),
     ("discussion_data_points", "no_count", "count(*) - count(count)"),
-    ("publication_authors", "unknown_doi", "count(*) FILTER (publication_doi NOT IN (SELECT doi FROM publications))"),
+    ("publication_authors", "unknown_doi", _UNKNOWN_DOIS),
     ("publication_authors", "unknown_author", "count(*) FILTER (author_id NOT IN (SELECT id FROM authors))"),
     ("publication_authors", "repeated", "count(*) - count(DISTINCT (publication_doi, author_id))"),
 )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,3 +21,9 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def sql_statements() -> dict[str, str]:
+    """The DuckDB statement of each query that has one: the constant of its name in the module beside it."""
+    beside = {name: import_module(f"{query.__module__}_sql") for name, query in ready_made_queries().items()}
+    return {name: getattr(module, name.upper()) for name, module in beside.items() if hasattr(module, name.upper())}

@@ -27,7 +27,7 @@ THRESHOLDS = (0, 1, 2, 5, 10, 20, 30, 50, 100)
 
 def listed_charts(inputs: Inputs, as_of: datetime) -> DataFrame:
     """Every horizon's ranked trends among the catalogue's publications, without the costlier measures."""
-    trends = eligible_scores(inputs.points(), inputs.horizons(), as_of).where("fully_measured")
+    trends = eligible_scores(inputs["raw_points"], inputs.horizons(), as_of).where("fully_measured")
     return charts.rank_listed(trends.drop("fully_measured", "computed_at"), inputs["publications"])
 
 
@@ -36,7 +36,10 @@ def _post_counts(inputs: Inputs, as_of: datetime) -> Lookback:
 
 
 def eligible_publications(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Per horizon, the publications with enough tier rows to be worth a trend calculation."""
+    """Per horizon, the publications with enough tier rows to be worth a trend calculation.
+
+    The test counts tier rows, not posts, and needs strictly more than the horizon's minimum.
+    """
     lookback = _post_counts(Inputs(spark, data_dir), as_of)
     eligible = lookback.per_eligible_series(
         post_count().alias("posts"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
@@ -45,65 +48,100 @@ def eligible_publications(spark: SparkSession, data_dir: str, as_of: datetime =
 
 
 def eligibility_threshold_curve(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """How much of each horizon's discussion various minimum counts would admit, for tuning that setting."""
+    """How much of each horizon's discussion various minimum counts would admit, for tuning that setting.
+
+    One row per horizon and threshold, with the admitted publications, their tier rows, their posts and their share
+    of all posts.
+    """
     return charts.threshold_curve(_post_counts(Inputs(spark, data_dir), as_of), THRESHOLDS)
 
 
 def decayed_score_ranking(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """What is trending this month, straight from raw points."""
+    """What is trending this month, straight from raw points.
+
+    A quick answer that needs no tiers. Publications with more than 30 points are ranked by the sum of their scores,
+    each weighted down by its age.
+    """
     lookback = scores_in(Inputs(spark, data_dir), [MONTH.on_raw_points()], as_of)
     ranked = charts.chart(lookback, F.sum("score").alias("raw_score"))
     return ranked.select("doi", F.col("tier_rows").alias("points"), "raw_score", "score", "trending_ranking")
 
 
 def ranked_publications(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """The overall chart of each horizon, with title, date and citations."""
+    """The overall chart of each horizon, with title, date and citations.
+
+    Trends that the catalogue does not list drop out before ranking. These are the ranks that topic leaderboards and
+    digests show.
+    """
     inputs = Inputs(spark, data_dir)
     ranked = charts.with_publication(listed_charts(inputs, as_of), inputs["publications"])
     return ranked.select("duration", "publication_doi", "trending_ranking", "score", "count", *PUBLICATION_DETAILS)
 
 
 def rank_movers(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Who entered, left, climbed or fell in the weekly chart since the day before."""
+    """Who entered, left, climbed or fell in the weekly chart since the day before.
+
+    One row per publication in either chart. ``rank_gain`` is positive for a climb.
+    """
     runs = (as_of - timedelta(days=1), as_of)
     return charts.movers(charts.chart(scores_in(Inputs(spark, data_dir), [WEEK], runs)), *runs)
 
 
 def trend_lifecycle(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Each publication's entry, peak, best rank and longest stay over all daily runs of the weekly chart."""
+    """Each publication's entry, peak, best rank and longest stay over all daily runs of the weekly chart.
+
+    There is a chart at every UTC midnight up to ``as_of``. ``spells`` counts the separate stays in it.
+    """
     points = Inputs(spark, data_dir).points()
     tier_rows = cascade(points, {WEEK.tier: TimeRange.before(as_of)}, tier_aggregates("score"))
     return charts.lifecycles(charts.daily_charts(tier_rows, WEEK, as_of))
 
 
 def horizon_rank_matrix(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Each publication's ranks in all horizons side by side, which tells sudden from lasting attention."""
+    """Each publication's ranks in all horizons side by side, which tells sudden from lasting attention.
+
+    A rank is null in a horizon in which the publication is not eligible.
+    """
     inputs = Inputs(spark, data_dir)
     return charts.rank_matrix(scores_in(inputs, inputs.horizons(), as_of))
 
 
 def decay_rate_comparison(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """The same week ranked under the decay rate of each horizon."""
+    """The same week ranked under the decay rate of each horizon.
+
+    ``rank_gain`` is how far a publication would climb if the week used the rate of the horizon ``rate_of``, which
+    shows what that setting does.
+    """
     inputs = Inputs(spark, data_dir)
     rates = {horizon.name: horizon.decay_per_s for horizon in inputs.horizons()}
     return charts.compare_decay_rates(scores_in(inputs, [WEEK], as_of), rates, baseline=WEEK.name)
 
 
 def entity_trend_ranking(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """The subjects that trend this week, by the scores of the publications that they lead."""
+    """The subjects that trend this week, by the scores of the publications that they lead.
+
+    This finds topics that nobody watches yet. ``top_doi`` is the entity's best scoring publication.
+    """
     inputs = Inputs(spark, data_dir)
     return entity_ranking(decayed_scores(scores_in(inputs, [WEEK], as_of)), inputs.leading_entities())
 
 
 def author_trend_ranking(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """The authors that trend this week, by the scores of their publications."""
+    """The authors that trend this week, by the scores of their publications.
+
+    ``score`` gives each author a publication's whole score, and ``shared_score`` an equal part of it.
+    """
     inputs = Inputs(spark, data_dir)
     scores = decayed_scores(scores_in(inputs, [WEEK], as_of))
     return author_ranking(scores, inputs["publication_authors"], inputs["authors"])
 
 
 def attention_by_publication_year(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """A year of discussion against citations, per year of publication."""
+    """A year of discussion against citations, per year of publication.
+
+    ``rank_correlation`` tells whether the much discussed publications of a year are also the much cited ones. It is
+    null if either side does not vary.
+    """
     inputs = Inputs(spark, data_dir)
     posts = point_times(inputs["raw_points"].where(within(YEAR.range_at(as_of))))
     return attention_by_year(posts, inputs["publications"])

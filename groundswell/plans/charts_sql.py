@@ -15,7 +15,8 @@ from groundswell.plans.common_sql import (
 )
 
 _WEEKLY = "(SELECT doi AS publication_doi, score FROM scores WHERE horizon = 'week')"
-_EVERY_MIDNIGHT = f"to_timestamp(86400 * unnest(range((SELECT epoch_ms(min(ts)) FROM points) // 86400000, epoch_ms({T}) // 86400000 + 1)))"
+_FIRST_DAY = "(SELECT epoch_ms(min(ts)) FROM points) // 86400000"
+_EVERY_MIDNIGHT = f"to_timestamp(86400 * unnest(range({_FIRST_DAY}, epoch_ms({T}) // 86400000 + 1)))"
 
 ELIGIBLE_PUBLICATIONS = query(
     RUNS_AT_T,

@@ -4,10 +4,12 @@ T = "TIMESTAMPTZ '2024-01-31 00:00:00+00'"
 
 FIELDS = """score, contains_abstract_raw, sentiment_raw, followers, length, questions, exclamations, bot_rating,
     time_score, type_factor, user_score, content_score, count"""
-TIER_FIELDS = "score, count, followers, sentiment_raw, contains_abstract_raw, questions, exclamations, length, bot_rating"
+TIER_FIELDS = """score, count, followers,
+    sentiment_raw, contains_abstract_raw, questions, exclamations, length, bot_rating"""
 TIER_AGGREGATES = """sum(score) AS score, sum(count::DOUBLE) AS count, sum(followers::DOUBLE) AS followers,
-    avg(sentiment_raw) AS sentiment_raw, avg(contains_abstract_raw) AS contains_abstract_raw, avg(questions) AS questions,
-    avg(exclamations) AS exclamations, avg(length) AS length, avg(bot_rating) AS bot_rating"""
+    avg(sentiment_raw) AS sentiment_raw, avg(contains_abstract_raw) AS contains_abstract_raw,
+    avg(questions) AS questions, avg(exclamations) AS exclamations, avg(length) AS length,
+    avg(bot_rating) AS bot_rating"""
 
 # Each rolled-up tier with its source and its window in seconds.
 TIER_CHAIN = (
@@ -90,8 +92,11 @@ RUNS_AT_T = f"{TIERS}, {runs(T)}"
 DENSE = f"""
     grid AS (
         SELECT horizon, computed_at, doi, position::INT AS position,
-            {plus(floor_to("computed_at - INTERVAL 1 MICROSECOND", "window_s"), "(position - 60) * window_s")} AS window_start
-        FROM (SELECT *, unnest(range(1, 61)) AS position FROM (SELECT DISTINCT horizon, computed_at, doi, window_s FROM eligible))),
+            {plus(floor_to("computed_at - INTERVAL 1 MICROSECOND", "window_s"), "(position - 60) * window_s")}
+                AS window_start
+        FROM (
+            SELECT *, unnest(range(1, 61)) AS position
+            FROM (SELECT DISTINCT horizon, computed_at, doi, window_s FROM eligible))),
     dense AS (
         SELECT grid.*, coalesce(x, 0) AS x FROM grid LEFT JOIN (
             SELECT horizon, computed_at, doi, {floor_to("ts", "window_s")} AS window_start, sum(score) AS x
@@ -101,13 +106,15 @@ INDICATORS = """
     indicators AS (
         SELECT horizon, computed_at, doi, stddev_samp(x) AS stddev, avg(x) AS ema,
             coalesce(abs(arg_max(x, position) - arg_min(x, position)) / nullif(sum(abs(x - previous)), 0), 0) AS ker,
-            arg_max(previous, position) + pow(ker * (2 / 3 - 2 / 31) + 2 / 31, 2) * arg_max(x - previous, position) AS kama
+            arg_max(previous, position)
+                + pow(ker * (2 / 3 - 2 / 31) + 2 / 31, 2) * arg_max(x - previous, position) AS kama
         FROM (SELECT *, lag(x) OVER (PARTITION BY horizon, computed_at, doi ORDER BY position) AS previous FROM dense)
         GROUP BY horizon, computed_at, doi)"""
 
 SLOPES = """
     numbered AS (
-        SELECT horizon, computed_at, doi, score, row_number() OVER (PARTITION BY horizon, computed_at, doi ORDER BY ts) AS i
+        SELECT horizon, computed_at, doi, score,
+            row_number() OVER (PARTITION BY horizon, computed_at, doi ORDER BY ts) AS i
         FROM eligible),
     slopes AS (
         SELECT horizon, computed_at, doi, max(b.i) AS tier_rows, median((b.score - a.score) / (b.i - a.i)) AS slope,
@@ -181,4 +188,5 @@ LEADERS = """
 ABOUT_COVID = "publication_doi IN (SELECT publication_doi FROM leaders WHERE contains(value, 'COVID-19'))"
 
 AUTHORED = """
-    authored AS (SELECT DISTINCT publication_doi, author_id, name FROM publication_authors JOIN authors ON author_id = id)"""
+    authored AS (
+        SELECT DISTINCT publication_doi, author_id, name FROM publication_authors JOIN authors ON author_id = id)"""

@@ -21,20 +21,31 @@ SHARED_FIT = {"horizon": "string", "series_count": "bigint"} | dict.fromkeys(["a
 
 
 def holt_forecast(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """The smoothing model fitted to each eligible publication's series, and its forecast of the next window."""
+    """The smoothing model fitted to each eligible publication's series, and its forecast of the next window.
+
+    The forecast is the trend table's ``projected_change``; here it comes with the chosen parameters and their
+    summed squared error.
+    """
     inputs = Inputs(spark, data_dir)
     fitted = forecast.with_forecast(series_in(inputs, inputs.horizons(), as_of))
     return fitted.select("horizon", "doi", "alpha", "beta", "phi", "sse", "forecast")
 
 
 def holt_shared_fit(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """One set of smoothing parameters tuned on all of the week's series, for series too sparse to fit alone."""
+    """One set of smoothing parameters tuned on all of the week's series, for series too sparse to fit alone.
+
+    One row, or none without series. Each series' error is taken relative to its size, so that a viral publication
+    does not decide for all.
+    """
     fit = forecast.shared_fit(series_in(Inputs(spark, data_dir), [WEEK], as_of))
     return literal_frame(spark, [(WEEK.name, *fit)] if fit else [], SHARED_FIT)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Whether the fitted forecast beat the last value and the mean on today's last twelve windows."""
+    """Whether the fitted forecast beat the last value and the mean on today's last twelve windows.
+
+    One row per method and origin, with the mean absolute and the root-mean-square error over all eligible series.
+    """
     return forecast.backtest(series_in(Inputs(spark, data_dir), [TODAY], as_of), first_origin=48)
 
 
@@ -51,15 +62,24 @@ def store_parity_forecast(spark: SparkSession, data_dir: str, as_of: datetime =
     return both.select("horizon", "doi", "forecast", "sse", "projected_change", jump.alias("jump"))
 
 
-def trend_shape_clusters(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME, clusters: int = 6) -> DataFrame:
-    """The week's trending publications grouped by shape, from early burst to late surge."""
+def trend_shape_clusters(
+    spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME, clusters: int = 6
+) -> DataFrame:
+    """The week's trending publications grouped by shape, from early burst to late surge.
+
+    The shape is the running share of the week's score, so size plays no part.
+    """
     return shape_clusters(series_in(Inputs(spark, data_dir), [WEEK], as_of), clusters)
 
 
 def still_trending_model(
     spark: SparkSession, data_dir: str, midnight: datetime = LAST_SETTLED_MIDNIGHT, model_folder: str | None = None
 ) -> DataFrame:
-    """Train on the days before ``midnight``, save the model, and score that midnight with the saved copy."""
+    """Train on the days before ``midnight``, save the model, and score that midnight with the saved copy.
+
+    ``probability`` is the chance that a publication discussed on the day before gets more than ten points on the
+    day after. ``outcome`` tells whether it did, and never enters the model.
+    """
     candidates = materialize(outlook.daily_candidates(point_times(Inputs(spark, data_dir)["raw_points"])))
     folder = model_folder or scratch_folder(spark, "model")
     outlook.train(candidates, before=midnight).save(folder)

@@ -22,7 +22,11 @@ LAST_DAY = TODAY.range_at(RUN_TIME)
 
 
 def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the message backlog into a raw tier, quarantining invalid messages, and read the tier back."""
+    """Load the message backlog into a raw tier, quarantining invalid messages, and read the tier back.
+
+    One row per ``(doi, ts)``, taken whole from the valid message with the highest offset, which becomes ``seq``.
+    The topic may redeliver or reorder messages without changing the tier.
+    """
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs, sized_for="discussion_messages")
     ingest.store_messages(store, inputs["discussion_messages"])
@@ -30,7 +34,11 @@ def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the messages that cannot become points, with the reason, and read the quarantine back."""
+    """Quarantine the messages that cannot become points, with the reason, and read the quarantine back.
+
+    One row per offset, with its payload unchanged so that it can be repaired and sent again. The reason is the
+    first of ``bad_json``, ``bad_doi``, ``bad_timestamp``, ``missing_field`` and ``bad_value`` that applies.
+    """
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs, sized_for="discussion_messages")
     ingest.quarantine_messages(store, inputs["discussion_messages"])
@@ -38,7 +46,11 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the backlog as JSON-lines files and replay the archive into flat events."""
+    """Archive the backlog as JSON-lines files and replay the archive into flat events.
+
+    Lines carry no offsets, so nothing can be replaced or merged: every valid line is one row. Invalid lines are
+    quarantined with the name of their file.
+    """
     inputs = Inputs(spark, data_dir)
     archive = scratch_folder(spark, "archive")
     write_archive(inputs["discussion_messages"], archive)
@@ -46,12 +58,20 @@ def ingest_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and kinds of value that senders really use, to notice when the untyped events change."""
+    """The keys and kinds of value that senders really use, to notice when the untyped events change.
+
+    One row per key under ``subj.processed`` and JSON kind, with how many messages use it and between which offsets.
+    Events count even if they are otherwise invalid.
+    """
     return events.field_profile(spread_over_cores(Inputs(spark, data_dir)["discussion_messages"]))
 
 
 def raw_tier_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the write log to one stored row per point and read it back."""
+    """Compact the write log to one stored row per point and read it back.
+
+    The write with the highest ``seq`` wins whole, nulls included, and ``writes`` tells how many there were. Writes
+    without a DOI are quarantined.
+    """
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs)
     ingest.compact_log(store, inputs["raw_points"])
@@ -59,7 +79,11 @@ def raw_tier_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_export_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import another store's one-field-per-row export as a table of wide points."""
+    """Import another store's one-field-per-row export as a table of wide points.
+
+    The last write wins field by field, and a field that was never written stays null. Other measurements and
+    unknown field names are left out.
+    """
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs, sized_for="point_fields")
     ingest.import_fields(store, inputs["point_fields"])
@@ -74,7 +98,10 @@ def tier_long_export(
     fields: Sequence[str] = TIER_FIELDS,
     export_folder: str | None = None,
 ) -> DataFrame:
-    """Export a range of a rolled-up tier to a new folder, one field per row, and read the export back."""
+    """Export a range of a rolled-up tier to a new folder, one field per row, and read the export back.
+
+    This is the form that time-series tools read. A field without a value gives no row.
+    """
     long = points.to_long(cascade(Inputs(spark, data_dir).points(), {tier: span}, tier_aggregates(*fields)), fields)
     folder = export_folder or scratch_folder(spark, "export")
     long.write.mode("errorifexists").parquet(folder)

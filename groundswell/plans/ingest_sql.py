@@ -4,6 +4,7 @@ from groundswell.plans.common_sql import FIELDS, RUNS_AT_T, TIER_FIELDS, points,
 from groundswell.schemas import POINT_FIELDS
 
 _NUMBERS = ["score", "sentiment_raw", "time_score", "type_factor", "user_score", "content_score"]
+_NULLABLE = ["bot_rating", "contains_abstract_raw"]
 _COUNTS = ["followers", "length", "question_mark_count", "exclamation_mark_count"]
 
 
@@ -23,7 +24,7 @@ _PRESENT = " AND ".join(f"{_kind(key)} IS NOT NULL" for key in [*_NUMBERS, *_COU
 _READABLE = " AND ".join(
     [
         *map(_is_number, _NUMBERS),
-        *(f"(coalesce({_kind(key)}, 'NULL') = 'NULL' OR {_is_number(key)})" for key in ("bot_rating", "contains_abstract_raw")),
+        *(f"(coalesce({_kind(key)}, 'NULL') = 'NULL' OR {_is_number(key)})" for key in _NULLABLE),
         *(f"({_kind(key)} = 'NULL' OR {_is_number(key)} AND {_number(key)} % 1 = 0)" for key in _COUNTS),
     ]
 )
@@ -58,7 +59,9 @@ MERGED_POINTS = f"""{MESSAGES},
 
 INGEST_MESSAGES = query(MESSAGES, points(writes="valid"), f"SELECT doi, ts, seq, {FIELDS} FROM points")
 
-INGEST_REJECTS = query(MESSAGES, "SELECT msg_offset, received_at, reason, payload FROM messages WHERE reason IS NOT NULL")
+INGEST_REJECTS = query(
+    MESSAGES, "SELECT msg_offset, received_at, reason, payload FROM messages WHERE reason IS NOT NULL"
+)
 
 INGEST_JSON_LINES = query(MESSAGES, f"SELECT doi, ts, {FIELDS} FROM valid")
 

@@ -21,7 +21,11 @@ QUANTILE_FIELDS = ("score", "followers", "length", "sentiment_raw", "bot_rating"
 
 
 def kpi_refresh(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Add one run of the ten figures of every horizon to a KPI table and read it back."""
+    """Add one run of the ten figures of every horizon to a KPI table and read it back.
+
+    One row per horizon and metric: the sums of ``score``, ``count`` and ``followers``, the means of the six other
+    fields over the horizon's tier rows, and the exact ``pub_count``. All publications count, trending or not.
+    """
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs, inputs.horizons())
     publish.publish_kpis(store, Lookback.from_points(inputs.points(), store.horizons, as_of))
@@ -29,7 +33,11 @@ def kpi_refresh(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME)
 
 
 def kpi_history_backfill(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Rebuild seven days of minute-by-minute KPIs of the six-hour horizon and read them back."""
+    """Rebuild seven days of minute-by-minute KPIs of the six-hour horizon and read them back.
+
+    The result equals running :func:`kpi_refresh` at every one of those minutes, yet no point is copied into the 360
+    runs that see it.
+    """
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs)
     publish.backfill_kpis(store, inputs.points(), CURRENTLY, as_of)
@@ -37,7 +45,10 @@ def kpi_history_backfill(spark: SparkSession, data_dir: str, as_of: datetime = R
 
 
 def topic_kpis(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """The ten figures of the six-hour horizon for each watched topic."""
+    """The ten figures of the six-hour horizon for each watched topic.
+
+    A publication's points count once for each topic that it belongs to. A topic without points has no rows.
+    """
     inputs = Inputs(spark, data_dir)
     members = topic_members(inputs.leading_entities(), inputs.topics())
     lookback = Lookback.from_points(inputs.points(), [CURRENTLY], as_of)
@@ -45,7 +56,10 @@ def topic_kpis(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -
 
 
 def approx_pub_count(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Store one sketch per day, and estimate from those a year of daily, weekly, monthly and yearly DOI counts."""
+    """Store one sketch per day, and estimate from those a year of daily, weekly, monthly and yearly DOI counts.
+
+    The sketches take a few kilobytes per day, so they can outlive the points. The standard error is 0.8%.
+    """
     inputs = Inputs(spark, data_dir)
     table = new_store(inputs)[DAILY_SKETCHES]
     table.upsert(sketches.daily_publication_sketches(inputs["raw_points"]))
@@ -53,12 +67,19 @@ def approx_pub_count(spark: SparkSession, data_dir: str, as_of: datetime = RUN_T
 
 
 def approx_heavy_publications(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """The publications behind at least 0.2% of the writes in each horizon's look-back."""
+    """The publications behind at least 0.2% of the writes in each horizon's look-back.
+
+    These are the keys that skew every job. Repeats and rewrites count too, because they are load as well.
+    ``writes`` comes from a sketch and ``total_writes`` is exact.
+    """
     inputs = Inputs(spark, data_dir)
     return sketches.heavy_publications(inputs["raw_points"], inputs.horizons(), as_of, min_share=0.002)
 
 
 def approx_field_quantiles(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Medians and upper percentiles per horizon, which a few huge accounts cannot distort as they do sums."""
+    """Medians and upper percentiles per horizon, which a few huge accounts cannot distort as they do sums.
+
+    One row per horizon, field and percentile, over single points. A value is off by at most 0.2 percentiles.
+    """
     inputs = Inputs(spark, data_dir)
     return sketches.field_quantiles(inputs.points(), inputs.horizons(), as_of, QUANTILE_FIELDS, percents=(50, 90, 99))

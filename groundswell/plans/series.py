@@ -16,56 +16,89 @@ MID_WINDOW_RUN = datetime(2024, 1, 30, 21, 25, 15, tzinfo=UTC)
 
 
 def score_series(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Today's stored scores of each eligible publication, with the running total that becomes its trend score."""
+    """Today's stored scores of each eligible publication, with the running total that becomes its trend score.
+
+    One row per two-minute tier row, in time order and with no gaps filled. This is the series that the slope reads.
+    """
     stored = series.stored_series(scores_in(Inputs(spark, data_dir), [TODAY], as_of))
     return stored.select("doi", "position", "ts", "score", "running_score")
 
 
 def dense_score_series(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Each eligible publication's scores on 60 evenly spaced, zero-filled windows per horizon."""
+    """Each eligible publication's scores on 60 evenly spaced, zero-filled windows per horizon.
+
+    This is the series that the indicators and the forecast read. Position 1 is the oldest window.
+    """
     inputs = Inputs(spark, data_dir)
     windows = series.series_windows(series_in(inputs, inputs.horizons(), as_of))
     return windows.select("horizon", "doi", "position", "window_start", "score")
 
 
 def series_indicators(spark: SparkSession, data_dir: str, as_of: datetime = MID_WINDOW_RUN) -> DataFrame:
-    """Volatility, moving average, efficiency ratio and adaptive average per horizon, without the other measures."""
+    """Volatility, moving average, efficiency ratio and adaptive average per horizon, without the other measures.
+
+    The default run time falls inside a window, as live runs do, so the newest window is partial.
+    """
     inputs = Inputs(spark, data_dir)
     described = series.with_indicators(series_in(inputs, inputs.horizons(), as_of))
     return described.select("horizon", "doi", "stddev", "ema", "ker", "kama")
 
 
-def moving_average_series(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME, period: int = 12) -> DataFrame:
-    """The weekly series smoothed by a short exponential average, with its rolling volatility."""
+def moving_average_series(
+    spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME, period: int = 12
+) -> DataFrame:
+    """The weekly series smoothed by a short exponential average, with its rolling volatility.
+
+    Meant for charts: one row per eligible publication and position from ``period`` to 60.
+    """
     smoothed = series.moving_averages(series_in(Inputs(spark, data_dir), [WEEK], as_of), period)
     return smoothed.select("doi", "position", "score", "ema", "stddev")
 
 
-def adaptive_average_series(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME, period: int = 10) -> DataFrame:
-    """The daily series followed by Kaufman's efficiency ratio and adaptive average."""
+def adaptive_average_series(
+    spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME, period: int = 10
+) -> DataFrame:
+    """The daily series followed by Kaufman's efficiency ratio and adaptive average.
+
+    The average moves fast while the series moves straight, and hardly at all through noise. One row per eligible
+    publication and position after ``period``.
+    """
     followed = series.adaptive_averages(series_in(Inputs(spark, data_dir), [TODAY], as_of), period)
     return followed.select("doi", "position", "score", "ker", "kama")
 
 
 def score_bursts(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME, min_z_score: float = 3.0) -> DataFrame:
-    """The windows of the week in which a publication's score stands far above its own usual level."""
+    """The windows of the week in which a publication's score stands far above its own usual level.
+
+    The ``z_score`` uses the mean and deviation of all 60 windows. A flat series has no bursts.
+    """
     found = series.bursts(series_in(Inputs(spark, data_dir), [WEEK], as_of), min_z_score)
     return found.select("doi", "position", "window_start", "score", "z_score")
 
 
 def sens_slope(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """The exact Theil-Sen slope of each eligible publication per horizon."""
+    """The exact Theil-Sen slope of each eligible publication per horizon.
+
+    It is the median rise per position over all pairs of tier rows, so a single viral post cannot turn it.
+    """
     inputs = Inputs(spark, data_dir)
-    return slopes.median_slopes(scores_in(inputs, inputs.horizons(), as_of)).select("horizon", "doi", "tier_rows", "slope")
+    found = slopes.median_slopes(scores_in(inputs, inputs.horizons(), as_of))
+    return found.select("horizon", "doi", "tier_rows", "slope")
 
 
 def approx_sens_slope(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """A one-pass estimate of the Theil-Sen slope over a month of raw points."""
+    """A one-pass estimate of the Theil-Sen slope over a month of raw points.
+
+    Short series get the exact slope. A long one gets the median of random pairs, the same ones on every run.
+    """
     lookback = scores_in(Inputs(spark, data_dir), [MONTH.on_raw_points()], as_of).materialized()
     return slopes.estimated_slopes(lookback).select("doi", F.col("tier_rows").alias("points"), "slope")
 
 
 def trend_significance(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Whether a rise or fall over the last six hours is more than noise, by the Mann-Kendall test."""
+    """Whether a rise or fall over the last six hours is more than noise, by the Mann-Kendall test.
+
+    ``direction`` is ``increasing`` or ``decreasing`` at the two-sided 5% level, and otherwise ``no trend``.
+    """
     tested = slopes.mann_kendall(scores_in(Inputs(spark, data_dir), [CURRENTLY], as_of).materialized())
     return tested.select("doi", F.col("tier_rows").alias("points"), "s", "s_variance", "z", "direction")

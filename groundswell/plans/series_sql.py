@@ -12,7 +12,11 @@ SCORE_SERIES = query(
 DENSE_SCORE_SERIES = query(RUNS_AT_T, DENSE, "SELECT horizon, doi, position, window_start, x AS score FROM dense")
 
 SERIES_INDICATORS = query(
-    TIERS, runs("TIMESTAMPTZ '2024-01-30 21:25:15+00'"), DENSE, INDICATORS, "SELECT * EXCLUDE (computed_at) FROM indicators"
+    TIERS,
+    runs("TIMESTAMPTZ '2024-01-30 21:25:15+00'"),
+    DENSE,
+    INDICATORS,
+    "SELECT * EXCLUDE (computed_at) FROM indicators",
 )
 
 MOVING_AVERAGE_SERIES = query(
@@ -35,7 +39,9 @@ ADAPTIVE_AVERAGE_SERIES = query(
     """ratios AS (
         SELECT doi, position, x, coalesce(abs(x - first(x) OVER (in_time ROWS 10 PRECEDING))
             / nullif(sum(step) OVER (in_time ROWS 9 PRECEDING), 0), 0) AS ker
-        FROM (SELECT *, abs(x - lag(x) OVER (PARTITION BY doi ORDER BY position)) AS step FROM dense WHERE horizon = 'today')
+        FROM (
+            SELECT *, abs(x - lag(x) OVER (PARTITION BY doi ORDER BY position)) AS step
+            FROM dense WHERE horizon = 'today')
         WINDOW in_time AS (PARTITION BY doi ORDER BY position))""",
     """averaged AS (
         SELECT doi, position, x AS score, ker, x AS kama FROM ratios WHERE position = 10

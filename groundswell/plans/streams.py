@@ -5,10 +5,12 @@ The log is delivered in parts by arrival time. A job stops after each part and r
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from groundswell.functions.time import instant
 from groundswell.jobs.tiers import backfill, in_full
@@ -16,7 +18,7 @@ from groundswell.plans.common import new_store
 from groundswell.runtime import scratch_folder
 from groundswell.settings import CURRENTLY, TODAY
 from groundswell.sources.inputs import Inputs
-from groundswell.sources.store import KPIS, RAW_TIER, ROLLED_TIERS, SNAPSHOT, TOPIC_TRENDS, Store
+from groundswell.sources.store import KPIS, RAW_TIER, ROLLED_TIERS, SNAPSHOT, TOPIC_CHART, Store
 from groundswell.sources.streams import folder_stream, replay
 from groundswell.streaming import alerts, health, live, refresh, scores, tiers
 from groundswell.streaming.batches import Job, clock, start
@@ -25,10 +27,15 @@ DELIVERIES = 3
 ARRIVAL_TIMES = {"raw_points": "written_at", "discussion_messages": "received_at"}
 
 
+def _replay(inputs: Inputs, table: str, resume: Callable[[DataFrame, str], StreamingQuery]) -> None:
+    """After each delivery of a table, call ``resume`` with its stream and the restart folder, and wait for the stop."""
+    restart = scratch_folder(inputs.spark, "restart")
+    for inbox in replay(inputs[table], ARRIVAL_TIMES[table], DELIVERIES):
+        resume(folder_stream(inputs.spark, inbox, table), restart).awaitTermination()
+
+
 def _run_on_replay(inputs: Inputs, table: str, store: Store, job: Job) -> Store:
-    inbox, restart = (scratch_folder(inputs.spark, purpose) for purpose in ("inbox", "restart"))
-    for _ in replay(inputs[table], ARRIVAL_TIMES[table], inbox, DELIVERIES):
-        start(folder_stream(inputs.spark, inbox, table), store, job, restart).awaitTermination()
+    _replay(inputs, table, lambda stream, restart: start(stream, store, job, restart))
     return store
 
 
@@ -38,7 +45,11 @@ def _last_refresh(store: Store, rows: DataFrame) -> DataFrame:
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the messages into a raw tier that already holds the write log, and read the tier back."""
+    """Stream the messages into a raw tier that already holds the write log, and read the tier back.
+
+    A valid message replaces a stored point whole, and ``origin`` tells which of the two a row came from. Invalid
+    messages are quarantined.
+    """
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs)
     backfill(store, inputs["raw_points"], in_full([store.raw_tier]))
@@ -47,7 +58,10 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, redeliveries, rejects and delay of the streamed messages per ten minutes."""
+    """Volume, redeliveries, rejects and delay of the streamed messages per ten minutes.
+
+    Windows are of arrival time, and all counts are exact.
+    """
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs, sized_for="discussion_messages")
     _run_on_replay(inputs, "discussion_messages", store, health.update_health)
@@ -55,62 +69,84 @@ def ingest_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closed two-minute windows of the streamed writes that arrived in time."""
+    """The closed two-minute windows of the streamed writes that arrived in time.
+
+    A write is in time until six seconds after the next four-minute mark. Later ones are set aside in a table of
+    their own.
+    """
     inputs = Inputs(spark, data_dir)
     store = _run_on_replay(inputs, "raw_points", new_store(inputs), tiers.close_windows)
     return store[ROLLED_TIERS].read(group=TODAY.name).drop("tier")
 
 
 def watermark_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two-minute windows of the streamed writes that a four-minute watermark has closed."""
+    """The two-minute windows of the streamed writes that a four-minute watermark has closed.
+
+    The windows are built in Spark's streaming state, from the writes made within four minutes of their post. No raw
+    points are stored.
+    """
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs)
-    inbox, restart = (scratch_folder(spark, purpose) for purpose in ("inbox", "restart"))
-    for _ in replay(inputs["raw_points"], "written_at", inbox, DELIVERIES):
-        live.start_live_windows(folder_stream(spark, inbox, "raw_points"), store, restart).awaitTermination()
+    _replay(inputs, "raw_points", lambda log, restart: live.start_live_windows(log, store, restart))
     return store[live.LIVE_WINDOWS].read()
 
 
 def tiers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rolled-up tiers after revising them batch by batch."""
+    """All rolled-up tiers after revising them batch by batch.
+
+    No write is too late, so the result equals a full rebuild.
+    """
     inputs = Inputs(spark, data_dir)
     store = _run_on_replay(inputs, "raw_points", new_store(inputs, inputs.horizons()), tiers.update_tiers)
     return store[ROLLED_TIERS].read()
 
 
 def kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The KPIs of all horizons after the last streamed batch."""
+    """The KPIs of all horizons after the last streamed batch.
+
+    Their run time is the stream's clock: the first whole second after the newest write.
+    """
     inputs = Inputs(spark, data_dir)
     store = _run_on_replay(inputs, "raw_points", new_store(inputs, inputs.horizons()), refresh.update_kpis)
     return _last_refresh(store, store[KPIS].read())
 
 
 def trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six-hour trends after the last streamed batch."""
+    """The six-hour trends after the last streamed batch.
+
+    Every batch replaces the snapshot and adds a run to the history, at the stream's clock.
+    """
     inputs = Inputs(spark, data_dir)
     store = _run_on_replay(inputs, "raw_points", new_store(inputs), refresh.update_current_trends)
     return _last_refresh(store, store[SNAPSHOT].read())
 
 
 def decayed_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every publication's running decayed score after the last streamed batch."""
+    """Every publication's running decayed score after the last streamed batch.
+
+    There is no look-back and no threshold: every distinct write counts, decayed to the publication's newest post.
+    """
     inputs = Inputs(spark, data_dir)
     job = partial(scores.update_running_scores, decay_per_s=TODAY.decay_per_s)
     return _run_on_replay(inputs, "raw_points", new_store(inputs), job)[scores.RUNNING_SCORES].read()
 
 
 def eligibility_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each publication first had enough streamed points to trend in the six-hour horizon."""
+    """When each publication first had enough streamed points to trend in the six-hour horizon.
+
+    One row per publication. ``since_ts`` and ``score`` describe the points that raised the alert.
+    """
     inputs = Inputs(spark, data_dir)
     job = partial(alerts.update_alerts, horizon=CURRENTLY)
     return _run_on_replay(inputs, "raw_points", new_store(inputs), job)[alerts.ALERTS].read()
 
 
 def worker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The COVID-19 leaderboard after the continuous worker has taken in all messages."""
-    inputs = Inputs(spark, data_dir)
-    inbox, store_folder, restart = (scratch_folder(spark, purpose) for purpose in ("inbox", "store", "restart"))
-    for _ in replay(inputs["discussion_messages"], "received_at", inbox, DELIVERIES):
-        refresh.start_worker(inputs, inbox, store_folder, restart).awaitTermination()
-    leaderboard = Store(spark, store_folder)[TOPIC_TRENDS].read()
-    return leaderboard.select("publication_doi", "duration", "trending_ranking", "title", "score", "count", "computed_at")
+    """The COVID-19 leaderboard after the continuous worker has taken in all messages.
+
+    Every batch passes through the raw and rolled-up tiers, and then all horizons are ranked anew at the stream's
+    clock.
+    """
+    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "store")
+    _replay(inputs, "discussion_messages", lambda rows, restart: refresh.start_worker(inputs, rows, folder, restart))
+    return Store(spark, folder)[TOPIC_CHART].read()

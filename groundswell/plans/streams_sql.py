@@ -30,8 +30,8 @@ INGEST_STREAM = query(MERGED_POINTS, "SELECT * EXCLUDE (written_at) FROM points"
 
 INGEST_HEALTH_STREAM = query(
     MESSAGES,
-    f"""SELECT {floor_to("received_at", 600)} AS window_start, sum(deliveries)::BIGINT AS deliveries, count(*) AS messages,
-        count(reason) AS rejected, count(DISTINCT doi) FILTER (reason IS NULL) AS dois,
+    f"""SELECT {floor_to("received_at", 600)} AS window_start, sum(deliveries)::BIGINT AS deliveries,
+        count(*) AS messages, count(reason) AS rejected, count(DISTINCT doi) FILTER (reason IS NULL) AS dois,
         max({age("ts", "received_at")}) FILTER (reason IS NULL) AS max_lag_s
     FROM messages GROUP BY 1""",
 )
@@ -63,7 +63,8 @@ DECAYED_SCORE_STREAM = f"""
 
 ELIGIBILITY_ALERT_STREAM = query(
     POINTS,
-    f"""SELECT a.doi, a.ts AS alert_ts, min(b.ts) AS since_ts, sum(b.score * exp(-0.00036 * {age("b.ts", "a.ts")})) AS score
+    f"""SELECT a.doi, a.ts AS alert_ts, min(b.ts) AS since_ts,
+        sum(b.score * exp(-0.00036 * {age("b.ts", "a.ts")})) AS score
     FROM points a JOIN points b ON a.doi = b.doi AND b.ts <= a.ts AND b.ts > {plus("a.ts", -21600)}
     GROUP BY a.doi, a.ts HAVING count(*) > 10 QUALIFY a.ts = min(a.ts) OVER (PARTITION BY a.doi)""",
 )
@@ -75,5 +76,6 @@ WORKER_STREAM = query(
     ENGAGEMENT,
     LISTED,
     LEADERS,
-    f"SELECT publication_doi, duration, trending_ranking, title, score, count, computed_at FROM listed WHERE {ABOUT_COVID}",
+    f"""SELECT publication_doi, duration, trending_ranking, title, score, count, computed_at
+    FROM listed WHERE {ABOUT_COVID}""",
 )

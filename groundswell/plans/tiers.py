@@ -34,7 +34,11 @@ HOURLY_PROFILE = {
 
 
 def rollup_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all five rolled-up tiers, from 2 minutes to 3 days, and read them back."""
+    """Store all five rolled-up tiers, from 2 minutes to 3 days, and read them back.
+
+    Each tier is rolled up from the one before, so that a long horizon reads few rows. ``score``, ``count`` and
+    ``followers`` are summed and the other six fields averaged; a row is stamped with the end of its window.
+    """
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs)
     rolled = tiers.in_full(store.rolled_tiers)
@@ -43,7 +47,11 @@ def rollup_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_scheduled_run(spark: SparkSession, data_dir: str, as_of: datetime = EVENING_RUN) -> DataFrame:
-    """Bring a store to where earlier runs would have left it, run the periodic rollup once and read what it wrote."""
+    """Bring a store to where earlier runs would have left it, run the periodic rollup once and read what it wrote.
+
+    The run recomputes each tier's last two closed windows and leaves every other stored window alone. The window
+    that holds the run time is still open and is not written.
+    """
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs)
 
@@ -58,7 +66,11 @@ def rollup_scheduled_run(spark: SparkSession, data_dir: str, as_of: datetime = E
 def rollup_catch_up(
     spark: SparkSession, data_dir: str, stopped_at: datetime = OUTAGE_START, as_of: datetime = RUN_TIME
 ) -> DataFrame:
-    """Store the tiers as an outage left them, restart the rollups and read the windows that were added."""
+    """Store the tiers as an outage left them, restart the rollups and read the windows that were added.
+
+    Each tier resumes from its recorded progress, so afterwards it equals a full rebuild cut off at ``as_of``,
+    however long the outage was.
+    """
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs, inputs.horizons())
     rolled_up = dict.fromkeys(store.rolled_tiers, TimeRange.through(stopped_at))
@@ -68,7 +80,11 @@ def rollup_catch_up(
 
 
 def rollup_late_repair(spark: SparkSession, data_dir: str, built_at: datetime = LAST_BUILD) -> DataFrame:
-    """Build the tiers from the writes before ``built_at``, merge in later ones and report the closed windows hit."""
+    """Build the tiers from the writes before ``built_at``, merge in later ones and report the closed windows hit.
+
+    One row per revised window of any tier, with its new and its old ``score`` and ``count``. The old values are
+    null if the window did not exist.
+    """
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs, inputs.horizons())
     is_fresh = within(TimeRange.since(built_at), "written_at")
@@ -79,7 +95,11 @@ def rollup_late_repair(spark: SparkSession, data_dir: str, built_at: datetime =
 
 
 def tier_retention(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Store all tiers in full, expire what is past its retention and read back the rest."""
+    """Store all tiers in full, expire what is past its retention and read back the rest.
+
+    Each horizon's tier keeps a little more than its look-back, and ``history`` keeps everything. Expiring a fine
+    tier never changes a coarser one.
+    """
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs, inputs.horizons())
     tiers.backfill(store, inputs["raw_points"], tiers.in_full(store.tiers))
@@ -88,7 +108,11 @@ def tier_retention(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIM
 
 
 def tier_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all tiers, check that they conserve totals and show how much each shrinks the data."""
+    """Store all tiers, check that they conserve totals and show how much each shrinks the data.
+
+    One row per tier. Raises :class:`~groundswell.jobs.tiers.ReconciliationError` if two tiers disagree on their
+    DOIs or sums, or if a tier holds a key twice.
+    """
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs, inputs.horizons())
     tiers.backfill(store, inputs["raw_points"], tiers.in_full(store.tiers))
@@ -98,5 +122,9 @@ def tier_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_downsample(
     spark: SparkSession, data_dir: str, every_s: int = HOUR_S, aggregates: Mapping[str, str] = HOURLY_PROFILE
 ) -> DataFrame:
-    """Downsample the points with any window and any aggregate per field."""
+    """Downsample the points with any window and any aggregate per field.
+
+    This also reaches the fields that the standard tiers drop. See :func:`~groundswell.operators.rollup.downsample`
+    for the aggregates.
+    """
     return downsample(Inputs(spark, data_dir).points(), every_s, aggregates)

@@ -36,36 +36,57 @@ def _top_publications(inputs: Inputs, as_of: datetime) -> DataFrame:
 
 
 def top_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three leading entities in the discussion of every publication."""
+    """The three leading entities in the discussion of every publication.
+
+    Mentions of the same text add up across term ids. Ties share a rank, so a publication can have more than three.
+    """
     return Inputs(spark, data_dir).leading_entities()
 
 
 def topic_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The publications of each watched topic."""
+    """The publications of each watched topic.
+
+    A publication belongs to a topic if one of its leading entities contains the topic's name, literally and
+    case-sensitively.
+    """
     return _members(Inputs(spark, data_dir))
 
 
 def topic_score_series(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """A year of each watched topic's daily score and share of all discussion."""
+    """A year of each watched topic's daily score and share of all discussion.
+
+    Every topic has a row for every UTC day, with zeros on quiet days.
+    """
     inputs = Inputs(spark, data_dir)
     return topics.daily_topic_scores(inputs.points(), _members(inputs), inputs.topics(), days=365, until=as_of)
 
 
 def topic_leaderboard(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Publish all horizons' trends, refresh the COVID-19 table from that snapshot and read it in rank order."""
+    """Publish all horizons' trends, refresh the COVID-19 table from that snapshot and read it in rank order.
+
+    Ranks are those of the overall chart, so they skip numbers. Each row has the catalogue's details and all 17
+    measures.
+    """
     inputs = Inputs(spark, data_dir)
-    return publish.read_topic_table(_store_with_topic_table(inputs, inputs.horizons(), as_of)).drop("computed_at", "topic")
+    store = _store_with_topic_table(inputs, inputs.horizons(), as_of)
+    return publish.read_topic_table(store).drop("computed_at", "topic")
 
 
 def daily_digest(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """The morning post on today's three leading COVID-19 publications; it goes to an outbox if it is publishable."""
+    """The morning post on today's three leading COVID-19 publications; it goes to an outbox if it is publishable.
+
+    Always one row. Titles are shortened until the text fits 280 characters.
+    """
     inputs = Inputs(spark, data_dir)
     today = [horizon for horizon in inputs.horizons() if horizon.name == TODAY.name]
     return publish.post_daily_digest(_store_with_topic_table(inputs, today, as_of), inputs, as_of)
 
 
 def multi_topic_leaderboards(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Publish the leaderboards of all watched topics and horizons as one table and read it back."""
+    """Publish the leaderboards of all watched topics and horizons as one table and read it back.
+
+    ``trending_ranking`` is the rank in the overall chart and ``topic_ranking`` that within the topic.
+    """
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs)
     publish.publish_leaderboards(store, topics.topic_trends(listed_charts(inputs, as_of), _members(inputs)))
@@ -73,14 +94,19 @@ def multi_topic_leaderboards(spark: SparkSession, data_dir: str, as_of: datetime
 
 
 def topic_top_publications(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """The three leading publications of every watched topic and horizon, each with one author."""
-    return _top_publications(Inputs(spark, data_dir), as_of).select(
-        "topic", "duration", "position", "publication_doi", "trending_ranking", "score", "author_id", "author_name", "title"
-    )
+    """The three leading publications of every watched topic and horizon, each with one author.
+
+    These are the publications that digests name. Those without a known author are passed over.
+    """
+    details = ["publication_doi", "trending_ranking", "score", "author_id", "author_name", "title"]
+    return _top_publications(Inputs(spark, data_dir), as_of).select("topic", "duration", "position", *details)
 
 
 def multi_topic_digests(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """A digest for every watched topic and horizon; the publishable ones go to an outbox."""
+    """A digest for every watched topic and horizon; the publishable ones go to an outbox.
+
+    A topic without publications still gets its header and footer.
+    """
     inputs = Inputs(spark, data_dir)
     durations = [horizon.name for horizon in inputs.horizons()]
     drafts = digest.digests(_top_publications(inputs, as_of), inputs.topics(), durations)
@@ -88,6 +114,9 @@ def multi_topic_digests(spark: SparkSession, data_dir: str, as_of: datetime = RU
 
 
 def publication_bylines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A short display line with surname and title for every publication that has an author."""
+    """A short display line with surname and title for every publication that has an author.
+
+    Titles over 100 characters are cut at a space, in the same way as in digests.
+    """
     inputs = Inputs(spark, data_dir)
     return authors.bylines(inputs["publications"], inputs["publication_authors"], inputs["authors"])

@@ -16,7 +16,8 @@ _SURNAME = "string_split(coalesce(author_name, ''), ' ')[-1]"
 
 
 def _short_title(limit: int | str) -> str:
-    return rf"""CASE WHEN length(title) > {limit} THEN regexp_replace(left(title, {limit} + 1), '(^| )[^ ]*\z', '') || ' (...)'
+    return rf"""CASE WHEN length(title) > {limit}
+        THEN regexp_replace(left(title, {limit} + 1), '(^| )[^ ]*\z', '') || ' (...)'
         ELSE coalesce(title, '') END"""
 
 
@@ -25,11 +26,13 @@ _ALL_BOARDS = "boards AS (SELECT topic, listed.* FROM listed JOIN members USING
 
 _TOP = f"""{AUTHORED},
     top AS (
-        SELECT topic, duration, (row_number() OVER (PARTITION BY topic, duration ORDER BY trending_ranking))::INT AS position,
+        SELECT topic, duration,
+            (row_number() OVER (PARTITION BY topic, duration ORDER BY trending_ranking))::INT AS position,
             publication_doi, trending_ranking, score, author_id, name AS author_name, title
         FROM (
             SELECT * FROM boards JOIN authored USING (publication_doi)
-            QUALIFY row_number() OVER (PARTITION BY topic, duration, trending_ranking ORDER BY publication_doi, author_id) = 1)
+            QUALIFY row_number() OVER (
+                PARTITION BY topic, duration, trending_ranking ORDER BY publication_doi, author_id) = 1)
         QUALIFY position <= 3)"""
 
 _DIGESTS = f"""
@@ -51,8 +54,8 @@ TOPIC_SCORE_SERIES = query(
     POINTS,
     LEADERS,
     "posts AS (SELECT doi AS publication_doi, (ts AT TIME ZONE 'UTC')::DATE AS post_date, score AS x FROM points)",
-    """SELECT topic, post_date, coalesce(sum(x), 0) AS score, count(x) AS points, count(DISTINCT publication_doi) AS pub_count,
-        score / nullif(any_value(day_total), 0) AS score_share
+    """SELECT topic, post_date, coalesce(sum(x), 0) AS score, count(x) AS points,
+        count(DISTINCT publication_doi) AS pub_count, score / nullif(any_value(day_total), 0) AS score_share
     FROM (SELECT topic, DATE '2024-01-30' - unnest(range(365))::INT AS post_date FROM topics)
     LEFT JOIN (SELECT * FROM posts JOIN members USING (publication_doi)) USING (topic, post_date)
     LEFT JOIN (SELECT post_date, sum(x) AS day_total FROM posts GROUP BY post_date) USING (post_date)

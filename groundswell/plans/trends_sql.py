@@ -75,7 +75,8 @@ SNAPSHOT_REPLACE = query(
     TIERS,
     runs(plus(T, -86400), T, plus(T, 7 * 86400)),
     f"""SELECT {_SCORES} FROM scores
-    WHERE computed_at < {T} OR computed_at = {T} AND horizon IN ('today', 'week') OR computed_at > {T} AND horizon = 'currently'
+    WHERE computed_at < {T} OR computed_at = {T} AND horizon IN ('today', 'week')
+        OR computed_at > {T} AND horizon = 'currently'
     QUALIFY computed_at = max(computed_at) OVER (PARTITION BY horizon)""",
 )
 
@@ -83,7 +84,8 @@ SNAPSHOT_UPSERT = query(
     TIERS,
     runs(plus(T, -86400), T),
     f"""SELECT {_SCORES},
-        CASE WHEN count(*) OVER one_key = 2 THEN 'replaced' WHEN computed_at = {T} THEN 'inserted' ELSE 'kept' END AS action
+        CASE WHEN count(*) OVER one_key = 2 THEN 'replaced'
+            WHEN computed_at = {T} THEN 'inserted' ELSE 'kept' END AS action
     FROM scores WINDOW one_key AS (PARTITION BY horizon, doi) QUALIFY computed_at = max(computed_at) OVER one_key""",
 )
 

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, time, timedelta
 
-from groundswell.timeline import DAY_S, HOUR_S, MINUTE_S, TimeRange
+from groundswell.timeline import DAY_S, HOUR_S, MINUTE_S, TimeRange, floor_time
 
 # The number of evenly spaced windows on which indicators and forecasts are computed.
 SERIES_LENGTH = 60
@@ -41,6 +41,10 @@ class Tier:
         """The width of the tier's own windows."""
         return self.grains_s[-1]
 
+    def has_news(self, since: datetime | None, as_of: datetime) -> bool:
+        """Whether a window closed between two moments. The raw tier can change at any time."""
+        return self.is_raw or since is None or floor_time(since, self.grain_s) < floor_time(as_of, self.grain_s)
+
     def expiry(self, as_of: datetime) -> datetime | None:
         """The oldest time that the tier still keeps at ``as_of``."""
         return None if self.retention_s is None else as_of - timedelta(seconds=self.retention_s)

@@ -11,7 +11,7 @@ from groundswell.operators.points import latest_points
 from groundswell.operators.topics import leading_entities
 from groundswell.runtime import concurrently
 from groundswell.schemas import DIMENSIONS, INPUTS, SchemaError, ddl
-from groundswell.settings import Horizon, Topic, chain_horizons
+from groundswell.settings import HORIZONS, Horizon, Topic, chain_horizons
 from groundswell.sources.database import Database
 from groundswell.sources.files import Folder
 
@@ -35,6 +35,10 @@ class Inputs:
             return self.database.read(name).select(*INPUTS[name])
         return self.spark.read.schema(ddl(INPUTS[name])).parquet(f"{self.folder}/{name}.parquet")
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a table."""
+        return Folder(self.spark, self.folder).has(f"{name}.parquet")
+
     def size(self, name: str) -> int:
         """The bytes in a table's files."""
         return Folder(self.spark, self.folder).size(f"{name}.parquet")
@@ -44,8 +48,8 @@ class Inputs:
 
         Without this check a missing column reads as null. Timestamps without a zone pass, as UTC.
         """
-        faults = []
-        for name, stored in zip(names, concurrently(self.spark, *(partial(self._stored_types, name) for name in names))):
+        faults, stored_types = [], concurrently(self.spark, *(partial(self._stored_types, name) for name in names))
+        for name, stored in zip(names, stored_types):
             for column, kind in INPUTS[name].items():
                 if column not in stored:
                     faults.append(f"{name} has no column {column}")
@@ -63,8 +67,8 @@ class Inputs:
         return leading_entities(self["discussion_data_points"], self["discussion_data"])
 
     def horizons(self) -> tuple[Horizon, ...]:
-        """The configured horizons, finest first."""
-        return chain_horizons(row[1:] for row in self._settings("horizons"))
+        """The configured horizons, finest first; the standard ones if there is no such table."""
+        return chain_horizons(row[1:] for row in self._settings("horizons")) if self.has("horizons") else HORIZONS
 
     def topics(self) -> tuple[Topic, ...]:
         """The watched topics."""

@@ -7,12 +7,11 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from groundswell import schemas
 from groundswell.operators.lookback import Lookback, RunTimes, stamps_read
 from groundswell.operators.points import POINT_IDENTITY
-from groundswell.operators.rollup import Stamps, as_tier_fields
+from groundswell.operators.rollup import Stamps, as_tier_fields, in_tier
 from groundswell.runtime import union_all
 from groundswell.settings import HORIZONS, Horizon, tiers_of
 from groundswell.sources.files import Journal
@@ -35,9 +34,12 @@ KPIS = TableSpec("kpis", schemas.KPIS, ["computed_at", "horizon", "metric"], tim
 SNAPSHOT = TableSpec("trends", schemas.TRENDS, TREND_KEY, group="duration")
 HISTORY = TableSpec("trend_history", schemas.TRENDS, ["computed_at", *TREND_KEY], group="duration", time="computed_at")
 TOPIC_TRENDS = TableSpec("topic_trends", schemas.TOPIC_TRENDS, TREND_KEY, group="duration")
+TOPIC_CHART = TableSpec("topic_chart", schemas.TOPIC_CHART, TREND_KEY)
 OUTBOX = TableSpec("outbox", schemas.OUTBOX, ["day", "topic", "duration"], time="day")
 
-STANDARD_TABLES = (RAW_TIER, ROLLED_TIERS, REJECTED_MESSAGES, KPIS, SNAPSHOT, HISTORY, TOPIC_TRENDS, OUTBOX)
+POINT_TABLES = (RAW_TIER, ROLLED_TIERS, REJECTED_MESSAGES)
+PUBLISHED_TABLES = (KPIS, SNAPSHOT, HISTORY, TOPIC_TRENDS, TOPIC_CHART, OUTBOX)
+STANDARD_TABLES = POINT_TABLES + PUBLISHED_TABLES
 
 
 def period_days_for(bytes_per_year: int) -> int:
@@ -88,7 +90,7 @@ class Store:
         return Lookback.from_tiers(*self._raw_and_rolled(stamps_read(horizons, as_of)), horizons, as_of)
 
     def _raw_and_rolled(self, stamps: Stamps) -> tuple[DataFrame | None, DataFrame | None]:
-        raw = [self[RAW_TIER].read(stamps[tier]).withColumn("tier", F.lit(tier.name)) for tier in stamps if tier.is_raw]
+        raw = [in_tier(self[RAW_TIER].read(span), tier) for tier, span in stamps.items() if tier.is_raw]
         slices = [Slice(span, tier.name) for tier, span in stamps.items() if not tier.is_raw]
         return (
             as_tier_fields(union_all(raw).select(*ROLLED_TIERS.columns)) if raw else None,

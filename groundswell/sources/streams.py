@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.functions.time import within
+from groundswell.runtime import shared_folder
 from groundswell.schemas import INPUTS, ddl
+from groundswell.sources.files import Folder
 from groundswell.timeline import TimeRange
 
 MAX_TOPIC_PARTITIONS = 2**14
@@ -42,10 +44,18 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     return kafka_messages(spark.readStream.format("kafka").options(**options).load())
 
 
-def replay(log: DataFrame, arrival: str, folder: str, deliveries: int) -> Iterator[TimeRange]:
-    """Deliver a stored log, unchanged, to ``folder`` in about equal parts by ``arrival`` time, pausing after each."""
+def replay(log: DataFrame, arrival: str, deliveries: int) -> Iterator[str]:
+    """Deliver a stored log, unchanged, in about equal parts by its ``arrival`` time.
+
+    The parts go to a new folder in the shared folder, whose path is yielded after each. It is removed at the end.
+    """
     shares = [part / deliveries for part in range(1, deliveries)]
     cuts = log.agg(F.percentile_approx(F.unix_micros(arrival), shares, 100)).first()[0] if shares else None
-    for part in (TimeRange(*bounds) for bounds in pairwise([None, *sorted(set(cuts or [])), None])):
-        log.where(within(part, arrival)).write.mode("append").parquet(folder)
-        yield part
+    shared = Folder(log.sparkSession, shared_folder(log.sparkSession))
+    inbox = shared.new_subfolder("groundswell-inbox")
+    try:
+        for bounds in pairwise([None, *sorted(set(cuts or [])), None]):
+            log.where(within(TimeRange(*bounds), arrival)).write.mode("append").parquet(f"{shared.path}/{inbox}")
+            yield f"{shared.path}/{inbox}"
+    finally:
+        shared.remove(inbox)

@@ -11,7 +11,7 @@ earlier runs are no longer read, and :meth:`Table.obsolete_folders` lists them f
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import or_
@@ -31,6 +31,8 @@ from groundswell.timeline import ALL_TIME, DAY_S, SECOND_US, TimeRange
 # An upsert first folds any partition that has collected more revisions than this.
 MAX_REVISIONS_PER_PARTITION = 24
 
+Selection = Callable[[DataFrame], DataFrame]
+
 
 class DuplicateKeyError(ValueError):
     """Rows that were about to be published repeat a key."""
@@ -120,9 +122,9 @@ class Table:
         """The current rows, or those of a time range or group. Other partitions are not even listed."""
         return self.current([Slice(span, group)]).drop("revision")
 
-    def current(self, slices: Sequence[Slice]) -> DataFrame:
-        """Like :meth:`versions`, with just the row that counts for each key."""
-        return self._merged(self.parts(slices), self._is_in(slices))
+    def current(self, slices: Sequence[Slice], narrow: Selection = lambda rows: rows) -> DataFrame:
+        """Like :meth:`versions`, with just the row that counts for each key. ``narrow`` drops keys beforehand."""
+        return self._merged(self.parts(slices), lambda rows: narrow(rows.where(self._is_in(slices))))
 
     def versions(self, slices: Sequence[Slice]) -> DataFrame:
         """All stored rows in ``slices`` with their ``revision``, and maybe rows of those partitions in between."""
@@ -179,7 +181,7 @@ class Table:
         whole = [part for part in touched if any(map(part.lies_in, slices))]
         border = _without(touched, whole)
         if border and not self.scan(border).where(is_expired).isEmpty():
-            self._swap(touched, self._merged(border, ~is_expired))
+            self._swap(touched, self._merged(border, lambda rows: rows.where(~is_expired)))
         elif whole:
             self._swap(whole, None)
         self.sweep()
@@ -187,7 +189,7 @@ class Table:
     def compact(self, max_revisions: int = 1) -> None:
         """Fold each partition with more than ``max_revisions`` into one, which can be read without a shuffle."""
         if crowded := _crowded(self.parts(), max_revisions):
-            self._swap(crowded, self._merged(crowded, F.lit(True)))
+            self._swap(crowded, self._merged(crowded, lambda rows: rows))
 
     def sweep(self) -> None:
         """Remove the folders that this run wrote and that are not, or no longer, part of the table."""
@@ -264,14 +266,14 @@ class Table:
         tests = [test if group is None else test & (F.col(self.spec.group) == group) for group, test in in_time.items()]
         return reduce(or_, tests, F.lit(False))
 
-    def _merged(self, parts: Sequence[Part], wanted: Column) -> DataFrame:
-        """The wanted rows that count. Only partitions with several revisions need a shuffle for that."""
+    def _merged(self, parts: Sequence[Part], select: Selection) -> DataFrame:
+        """The selected rows that count. Only partitions with several revisions need a shuffle for that."""
         revised = _crowded(parts, 1) if self.spec.keys else []
         settled = _without(parts, revised)
         if not revised:
-            return self.scan(settled).where(wanted)
-        newest = latest(self.scan(revised).where(wanted), self.spec.keys, [*map(F.expr, self.spec.version), "revision"])
-        return newest.union(self.scan(settled).where(wanted)) if settled else newest
+            return select(self.scan(settled))
+        newest = latest(select(self.scan(revised)), self.spec.keys, [*map(F.expr, self.spec.version), "revision"])
+        return newest.union(select(self.scan(settled))) if settled else newest
 
 
 def _without(parts: Sequence[Part], others: Sequence[Part]) -> list[Part]:

@@ -49,8 +49,8 @@ def first_alerts(candidates: DataFrame, horizon: Horizon) -> DataFrame:
 def update_alerts(store: Store, batch: Batch, horizon: Horizon) -> None:
     """Upsert the alerts that a batch of the write log affects. Late writes can move one, but never add a second."""
     raised = store[ALERTS].read().select("doi", "alert_ts")
+    candidates = candidate_points(batch.rows, horizon).join(raised, "doi", "left")
     # An alert only ever moves earlier, so points after it need not be kept.
-    relevant = candidate_points(batch.rows, horizon).join(raised, "doi", "left").where("alert_ts IS NULL OR ts <= alert_ts")
-    added = store[CANDIDATES].upsert(relevant, batch.name)
+    added = store[CANDIDATES].upsert(candidates.where("alert_ts IS NULL OR ts <= alert_ts"), batch.name)
     affected = store[CANDIDATES].read().join(added.rows.select("doi").distinct(), "doi", "left_semi")
     store[ALERTS].upsert(first_alerts(affected, horizon), batch.name)

@@ -46,7 +46,9 @@ def receipts(messages: DataFrame, window_s: int = HEALTH_WINDOW_S) -> DataFrame:
 def window_health(received: DataFrame) -> DataFrame:
     """The figures of each window from its receipts. Going by DOI first makes do with one distinct count."""
     per_doi = received.groupBy("window_start", "doi").agg(
-        F.count("*").alias("deliveries"), F.count_distinct("msg_offset").alias("messages"), F.max("lag_s").alias("lag_s")
+        F.count("*").alias("deliveries"),
+        F.count_distinct("msg_offset").alias("messages"),
+        F.max("lag_s").alias("lag_s"),
     )
     return per_doi.groupBy("window_start").agg(
         F.sum("deliveries").alias("deliveries"),

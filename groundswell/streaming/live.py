@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from groundswell.functions.time import seconds_between
-from groundswell.operators.points import POINT_IDENTITY
 from groundswell.operators.rollup import TIER_AGGREGATES, as_tier_fields
-from groundswell.runtime import session_setting
+from groundswell.runtime import materialize, session_setting
 from groundswell.schemas import POINT_KEY, TIER_FIELDS
 from groundswell.settings import ROLLUP_INTERVAL_S
 from groundswell.sources.store import Store
@@ -46,7 +45,8 @@ def watermarked_windows(log: DataFrame, every_s: int, delay_s: int) -> DataFrame
 
 
 def _store_windows(store: Store, batch: Batch) -> None:
-    store[LIVE_WINDOWS].upsert(batch.rows, batch.name)
+    # Spark advances its state only by computing the batch, so that must happen even if a replay writes nothing.
+    store[LIVE_WINDOWS].upsert(materialize(batch.rows), batch.name)
 
 
 def start_live_windows(

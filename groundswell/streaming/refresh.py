@@ -16,18 +16,24 @@ from pyspark.sql.streaming import StreamingQuery
 from groundswell.functions.time import within
 from groundswell.jobs import ingest, publish, tiers
 from groundswell.jobs.worker import open_store
+from groundswell.operators.trends import trend_scores
 from groundswell.runtime import concurrently
 from groundswell.settings import COVID, DIGEST_TIME, Topic
 from groundswell.sources.inputs import Inputs
-from groundswell.sources.store import Store
+from groundswell.sources.store import SNAPSHOT, TOPIC_CHART, Store
 from groundswell.sources.streams import folder_stream
 from groundswell.streaming.batches import Batch, clock, note_arrivals, start
 from groundswell.streaming.tiers import ingest_messages, update_tiers
+from groundswell.timeline import HOUR_S, floor_time
 
 
 def update_kpis(store: Store, batch: Batch) -> None:
     """Take a batch of the write log into all tiers and store the KPIs of all horizons."""
-    concurrently(store.spark, lambda: update_tiers(store, batch), lambda: note_arrivals(store, batch.rows, "written_at"))
+    concurrently(
+        store.spark,
+        lambda: update_tiers(store, batch),
+        lambda: note_arrivals(store, batch.rows, "written_at"),
+    )
     if now := clock(store):
         publish.publish_kpis(store, store.lookback(now))
 
@@ -44,26 +50,41 @@ def update_current_trends(store: Store, batch: Batch) -> None:
         publish.publish_trends(store, store.lookback(now, store.horizons[:1]).materialized())
 
 
-def update_leaderboard(store: Store, batch: Batch, inputs: Inputs, topic: Topic = COVID) -> None:
-    """Take a batch of messages through the tiers and the trends of all horizons to the topic table."""
+def _take_in_messages(store: Store, batch: Batch) -> datetime | None:
+    """Take a batch of messages into all tiers and return the clock."""
     concurrently(
         store.spark,
         lambda: tiers.repair(store, ingest_messages(store, batch)),
         lambda: note_arrivals(store, batch.rows, "received_at"),
     )
-    if now := clock(store):
-        trends = publish.publish_trends(store, store.lookback(now).materialized())
-        publish.refresh_topic_table(store, trends, inputs, topic)
+    return clock(store)
+
+
+def update_leaderboard(store: Store, batch: Batch, inputs: Inputs, topic: Topic = COVID) -> None:
+    """Take in a batch of messages, rank all horizons anew and replace the topic's chart of ranks and scores."""
+    if now := _take_in_messages(store, batch):
+        publish.refresh_topic_table(store, trend_scores(store.lookback(now)), inputs, topic, TOPIC_CHART)
 
 
 def update_everything(store: Store, batch: Batch, inputs: Inputs, topic: Topic = COVID) -> None:
-    """:func:`update_leaderboard`, followed by the KPIs, the day's digest if it is still due, and expiry."""
-    update_leaderboard(store, batch, inputs, topic)
-    if now := clock(store):
-        publish.publish_kpis(store, store.lookback(now))
-        if now.time() >= DIGEST_TIME:
-            publish.post_daily_digest(store, inputs, now, topic)
-        tiers.expire(store, now)
+    """Take in a batch of messages, publish KPIs, all trend measures, the topic table and the digest, and expire rows.
+
+    A horizon is refreshed only when its tier has closed another window, so the year is not measured every minute.
+    """
+    now = _take_in_messages(store, batch)
+    if now is None:
+        return
+    due = {horizon: f"refreshed.{horizon.name}" for horizon in store.horizons}
+    due = {horizon: mark for horizon, mark in due.items() if horizon.tier.has_news(store.mark(mark), now)}
+    lookback = store.lookback(now, list(due)).materialized()
+    publish.publish_kpis(store, lookback)
+    publish.publish_trends(store, lookback)
+    publish.refresh_topic_table(store, store[SNAPSHOT].read(), inputs, topic)
+    store.advance(dict.fromkeys(due.values(), now))
+    if now.time() >= DIGEST_TIME:
+        publish.post_daily_digest(store, inputs, now, topic)
+    # Expiring by the hour spares rewriting each tier's oldest partition after every batch.
+    tiers.expire(store, floor_time(now, HOUR_S))
 
 
 def start_worker(
@@ -76,10 +97,10 @@ def start_worker(
 ) -> StreamingQuery:
     """Start or resume the continuous worker on a folder of message files, or on any stream of messages.
 
-    ``inputs`` has the settings and dimension tables, and the write log from which a new store is first filled.
+    ``inputs`` has the settings and dimension tables, and any write log from which a new store is first filled.
     """
     store = open_store(inputs, store_folder)
-    if store.mark("backfilled") is None:
+    if inputs.has("raw_points") and store.mark("backfilled") is None:
         ingest.store_writes(store, ingest.log_writes(inputs["raw_points"]))
         tiers.rebuild(store)
         store.advance({"backfilled": datetime.now(UTC)})

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from groundswell.jobs import ingest, tiers
-from groundswell.operators.rollup import downsample, rollup_deadline
+from groundswell.operators.rollup import downsample, in_tier, rollup_deadline
 from groundswell.runtime import concurrently
 from groundswell.schemas import INPUTS
 from groundswell.settings import ROLLUP_GRACE_S, ROLLUP_INTERVAL_S
@@ -56,5 +56,5 @@ def close_windows(store: Store, batch: Batch) -> None:
         # A punctual write can still be delivered out of order, after its window was written.
         resume = min(resume, floor_time(from_micros(posts.start_us), tier.grain_s))
     due = store[RAW_TIER].read(TimeRange.since(resume) & TimeRange.before(closed))
-    store[ROLLED_TIERS].upsert(downsample(due, tier.grain_s).withColumn("tier", F.lit(tier.name)), batch.name)
+    store[ROLLED_TIERS].upsert(in_tier(downsample(due, tier.grain_s), tier), batch.name)
     store.advance({progress: closed})

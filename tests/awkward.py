@@ -50,8 +50,8 @@ def awkward_messages(writes: list[dict]) -> list[tuple]:
 def save_settings(folder: Path) -> None:
     """Store the standard horizons and some topics."""
     horizons = [
-        (no, h.name, sum(h.tier.grains_s[-1:]), h.tier.retention_s, h.lookback_s, h.decay_per_s, h.window_s, h.min_count)
-        for no, h in enumerate(HORIZONS)
+        {**vars(horizon), **vars(horizon.tier), "tier_no": number, "grain_s": horizon.tier.grain_s if number else 0}
+        for number, horizon in enumerate(HORIZONS)
     ]
     save_table(folder, "horizons", reversed(horizons))
     save_table(folder, "topics", [("COVID-19", "📈 Top:", "more"), ("5%_", "h" * 250, ""), ("nothing", "None:", "")])

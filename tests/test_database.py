@@ -25,7 +25,8 @@ def publish_scores(database, *rows):
 
 
 def test_the_catalogue_comes_back_unchanged_and_is_loaded_once(spark, database, tmp_path):
-    rows = [("a ", date(2020, 2, 29), 2020, 2**62, "📈 é\n" * 20_000), ("a", None, None, None, None), ("", None, 1, 0, "")]
+    rows = [("a ", date(2020, 2, 29), 2020, 2**62, "📈 é\n" * 20_000)]
+    rows += [("a", None, None, None, None), ("", None, 1, 0, "")]
     for loaded in (rows, rows[:1]):
         database.load_if_empty("publications", frame(spark, "publications", loaded), key="doi")
     inputs = Inputs(spark, str(tmp_path), database)

@@ -50,7 +50,8 @@ REJECTED = {
 }
 ELEVEN = datetime(2024, 1, 30, 23, tzinfo=UTC)
 ACCEPTED = {
-    "plain": (event(), {"doi": "10.5555/a", "ts": ELEVEN, "score": 10.0, "questions": 1, "exclamations": 0, "count": 1}),
+    "plain": (event(), {"doi": "10.5555/a", "ts": ELEVEN, "score": 10.0, "count": 1}),
+    "mark counts": (event(), {"questions": 1, "exclamations": 0}),
     "padded": (f" \n{event(doi=' É ')}\t", {"doi": " É "}),
     "absent overlap": (event(without="contains_abstract_raw"), {"contains_abstract_raw": 0.0}),
     "nulls": (event(contains_abstract_raw=None, length=None), {"contains_abstract_raw": 0.0, "length": None}),
@@ -89,8 +90,8 @@ def test_a_valid_event_becomes_a_point(parsed, case):
 def test_the_profile_counts_each_message_once_and_the_last_value_of_a_key(spark):
     first = '{"subj": {"processed": {"a": "1", "A": null, "b": [], "b": {"c": 1}}}}'
     second = '{"subj": {"processed": {"a": 1e3, "A": false}}}'
-    payloads = {1: first, 2: second, 3: '{"subj": {"processed": {}}}', 4: second, 5: '{"subj": {"processed": 1}}', 6: "{"}
-    messages = [(offset, NOW, payload) for offset, payload in payloads.items()]
+    payloads = [first, second, '{"subj": {"processed": {}}}', second, '{"subj": {"processed": 1}}', "{"]
+    messages = [(offset, NOW, payload) for offset, payload in enumerate(payloads, start=1)]
     assert rows_of(field_profile(frame(spark, "discussion_messages", messages + messages[:1]))) == [
         ("A", "boolean", 2, 0.5, 2, 4),
         ("A", "null", 1, 0.25, 1, 1),

@@ -34,7 +34,8 @@ def last(exact, seconds, before=NOW):
 
 def test_publication_counts_from_daily_sketches(log, exact):
     estimates = sketches.sliding_publication_counts(sketches.daily_publication_sketches(log), (1, 7, 30), 45, NOW)
-    truth = {(ago(days=d), days): last(exact, days * 86400, ago(days=d)).doi.nunique() for d in range(45) for days in (1, 7, 30)}
+    runs = [ago(days=back) for back in range(45)]
+    truth = {(run, days): last(exact, days * 86400, run).doi.nunique() for run in runs for days in (1, 7, 30)}
     found = {(run, days): count for run, days, count in rows_of(estimates)}
     assert found == pytest.approx({key: count for key, count in truth.items() if count}, rel=0.05, abs=2)
 
@@ -59,7 +60,8 @@ def test_heavy_publications(log, exact):
 
 def test_field_quantiles(log, exact):
     found = sketches.field_quantiles(log, [CURRENTLY, YEAR], NOW, ["score", "length"], [50, 90, 99]).collect()
-    assert {(row.horizon, row.field) for row in found} == {("currently", "score"), ("year", "score"), ("year", "length")}
+    measured = {(row.horizon, row.field) for row in found}
+    assert measured == {("currently", "score"), ("year", "score"), ("year", "length")}
     for row in found:
         values = last(exact, (YEAR if row.horizon == "year" else CURRENTLY).lookback_s)[row.field].dropna()
         assert row.value_count == len(values)

@@ -52,7 +52,9 @@ def test_inversions_are_the_falling_pairs(y):
 
 def test_exact_slopes_of_series_of_any_length(spark, any_task_size):
     found = rows_of(slopes.median_slopes(lookback_of(spark, SERIES)), "doi", "tier_rows", "slope")
-    assert found == [(doi, len(y), pytest.approx(np.median(pair_slopes(y)), abs=1e-12)) for doi, y in sorted(SERIES.items())]
+    assert found == [
+        (doi, len(y), pytest.approx(np.median(pair_slopes(y)), abs=1e-12)) for doi, y in sorted(SERIES.items())
+    ]
 
 
 def test_mann_kendall_of_series_of_any_length(spark, any_task_size):
@@ -61,7 +63,8 @@ def test_mann_kendall_of_series_of_any_length(spark, any_task_size):
         terms = [n * (n - 1) * (2 * n + 5) for n in (len(y), *Counter(y).values())]
         assert tested[doi].s == np.sign(pair_slopes(y)).sum()
         assert tested[doi].s_variance == pytest.approx((terms[0] - sum(terms[1:])) / 18)
-    assert [tested[doi].direction for doi in ("one step", "straight", "zero")] == ["increasing", "decreasing", "no trend"]
+    directions = [tested[doi].direction for doi in ("one step", "straight", "zero")]
+    assert directions == ["increasing", "decreasing", "no trend"]
 
 
 def test_estimated_slopes_are_near_the_median_and_repeatable(spark, any_task_size):

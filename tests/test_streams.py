@@ -20,7 +20,7 @@ from groundswell.sources.inputs import Inputs
 from groundswell.sources.store import HISTORY, KPIS, OUTBOX, RAW_TIER, ROLLED_TIERS, TOPIC_TRENDS, Store
 from groundswell.sources.streams import folder_stream
 from groundswell.sources.tables import TableSpec
-from groundswell.streaming import alerts, health, refresh, scores, tiers
+from groundswell.streaming import alerts, health, live, refresh, scores, tiers
 from groundswell.streaming.batches import Batch, Job, clock, start
 from tests.support import NOW, ago, assert_same_rows, event, frame, rows_of, run_sql, save_table, write
 
@@ -109,6 +109,27 @@ def test_a_stop_between_publishing_scores_and_noting_their_writes_counts_nothing
     assert rows_of(store[scores.RUNNING_SCORES].read()) == [("a", 2, NOW, pytest.approx(3))]
 
 
+def test_watermarked_windows_close_once_also_when_a_batch_is_replayed(spark, store, tmp_path, monkeypatch):
+    def resume():
+        log = folder_stream(spark, str(tmp_path / "inbox"), "raw_points")
+        live.start_live_windows(log, store, str(tmp_path / "restart")).awaitTermination()
+
+    def write_and_stop(rows, batch):
+        if upsert(rows, batch).parts:
+            raise InterruptedError
+
+    rewritten = [write(2, "a", ago(minutes=10), 7), write(1, "a", ago(minutes=10), 5)]
+    misdated = [write(3, "a", ago(days=-1), written_at=NOW), write(4, "a", ago(minutes=9), written_at=NOW)]
+    (tmp_path / "inbox").mkdir()
+    save_table(tmp_path / "inbox", "raw_points", [*rewritten, *misdated, write(5, "a", ago(minutes=3))])
+    upsert = store[live.LIVE_WINDOWS].upsert
+    with monkeypatch.context() as failing, pytest.raises(StreamingQueryException):
+        failing.setattr(store[live.LIVE_WINDOWS], "upsert", write_and_stop)
+        resume()
+    resume()
+    assert rows_of(store[live.LIVE_WINDOWS].read(), "ts", "score", "count") == [(ago(minutes=8), 7, 1)]
+
+
 def test_the_full_worker_also_posts_the_digest_and_expires_rows(spark, awkward_tables, tmp_path):
     morning = NOW + timedelta(hours=6)
     (tmp_path / "inbox").mkdir()

@@ -73,7 +73,8 @@ def test_coarse_windows_stay_whole_after_their_points_have_expired(built):
 
 
 def test_expiry_keeps_the_row_on_the_border_and_a_second_run_changes_nothing(store):
-    take_in(store, [write(1, "a", ago(hours=7, microseconds=1)), write(2, "a", ago(hours=7)), write(3, "a", ago(days=-1))])
+    times = [ago(hours=7, microseconds=1), ago(hours=7), ago(days=-1)]
+    take_in(store, [write(seq, "a", ts) for seq, ts in enumerate(times, start=1)])
     tiers.expire(store, NOW)
     after = files_below(store.root)
     tiers.expire(store, NOW)

@@ -20,7 +20,8 @@ def leaders(spark, mentions):
 
 def digest_of(spark, papers, topic=COVID):
     rows = [(topic.name, "today", *paper) for paper in papers]
-    (row,) = digests(frame(spark, {**BOARD, "author_name": "string", "title": "string"}, rows), [topic], ["today"]).collect()
+    top = frame(spark, {**BOARD, "author_name": "string", "title": "string"}, rows)
+    (row,) = digests(top, [topic], ["today"]).collect()
     return row
 
 
@@ -31,7 +32,8 @@ def test_ties_can_give_more_than_three_leading_entities(spark):
 
 
 def test_topics_match_literally_and_count_a_publication_once(spark):
-    mentions = [("a", "COVID-19", 2), ("a", "COVID-19 vaccine", 5), ("b", "covid-19", 1), ("c", "5ab", 1), ("d", "5%_", 1)]
+    mentions = [("a", "COVID-19", 2), ("a", "COVID-19 vaccine", 5), ("b", "covid-19", 1)]
+    mentions += [("c", "5ab", 1), ("d", "5%_", 1)]
     members = topic_members(leaders(spark, mentions), [COVID, Topic("5%_", "", "")])
     assert rows_of(members) == [("5%_", "d", 1, 1, 1), ("COVID-19", "a", 2, 7, 1)]
     assert topic_members(leaders(spark, mentions), []).isEmpty()
@@ -59,9 +61,11 @@ def test_the_surname_follows_the_last_space(spark):
 
 def test_each_rank_is_stood_for_by_its_lowest_doi_that_has_an_author(spark):
     ranks = {"no author": 1, "unknown author": 2, "z": 2, "é": 2, "b": 7, "c": 9, "d": 12}
-    board = frame(spark, {**BOARD, "publication_doi": "string"}, [("t", "today", rank, doi) for doi, rank in ranks.items()])
+    rows = [("t", "today", rank, doi) for doi, rank in ranks.items()]
+    board = frame(spark, {**BOARD, "publication_doi": "string"}, rows)
+    authors = frame(spark, "authors", [(1, "A"), (2, None)])
     links = [("unknown author", 0), ("z", 0), ("z", 2), ("z", 1), *((doi, 2) for doi in "ébcd")]
-    top = top_publications(board, frame(spark, "publication_authors", links), frame(spark, "authors", [(1, "A"), (2, None)]))
+    top = top_publications(board, frame(spark, "publication_authors", links), authors)
     assert rows_of(top, "position", "publication_doi", "author_name") == [(1, "z", "A"), (2, "b", None), (3, "c", None)]
 
 
@@ -72,7 +76,8 @@ def test_a_digest_lists_papers_by_their_overall_rank(spark):
 
 
 @pytest.mark.parametrize(
-    ("surname_length", "expected"), [(22, (277, 40, True)), (23, (280, 40, False)), (24, (268, 30, True)), (99, (433, 10, False))]
+    ("surname_length", "expected"),
+    [(22, (277, 40, True)), (23, (280, 40, False)), (24, (268, 30, True)), (99, (433, 10, False))],
 )
 def test_titles_shrink_until_the_digest_fits(spark, surname_length, expected):
     digest = digest_of(spark, [(rank, "n" * surname_length, "word " * 8) for rank in (1, 2, 3)])

@@ -70,7 +70,8 @@ def test_a_flat_series_has_no_bursts_and_no_volatility(spark):
 def test_the_running_score_ends_at_the_trend_score(spark, any_task_size):
     lookback = current_lookback(spark, posts("long", range(350)) + posts("short", [4, 2]))
     stored = rows_of(series.stored_series(lookback), "doi", "position", "score", "running_score")
-    assert [row[:3] for row in stored] == [("long", at + 1, at) for at in range(350)] + [("short", 1, 4), ("short", 2, 2)]
+    in_order = [("long", at + 1, at) for at in range(350)] + [("short", 1, 4), ("short", 2, 2)]
+    assert [row[:3] for row in stored] == in_order
     final = {doi: running for doi, _, _, running in stored}
     assert final == pytest.approx(dict(rows_of(trends.decayed_scores(lookback), "doi", "score")))
 

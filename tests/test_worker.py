@@ -39,12 +39,13 @@ def test_a_kpi_backfill_replaces_runs_of_the_same_time_and_drops_old_ones(spark,
         publish.publish_kpis(store, current_lookback(spark, [write(1, "a", as_of - timedelta(seconds=1), 99)], as_of))
     assert store[KPIS].read().count() == 20
     publish.backfill_kpis(store, frame(spark, "raw_points", [write(1, "a", ago(seconds=61), 5)]), CURRENTLY, NOW)
-    assert rows_of(store[KPIS].read().where("metric = 'score'"), "computed_at", "value") == [(ago(minutes=1), 5), (NOW, 5)]
+    scores = store[KPIS].read().where("metric = 'score'")
+    assert rows_of(scores, "computed_at", "value") == [(ago(minutes=1), 5), (NOW, 5)]
 
 
 def test_the_outbox_takes_one_publishable_digest_per_day(spark, store):
     drafts = spark.sql("SELECT 't' AS topic, 'today' AS duration, 40 AS title_limit")
-    for hours, text, publishable in ((5, "too short", False), (6, "first", True), (7, "again", True), (30, "next", True)):
+    for hours, text, publishable in ((5, "short", False), (6, "first", True), (7, "again", True), (30, "next", True)):
         draft = drafts.selectExpr("*", f"'{text}' AS text", f"{publishable} AS publishable")
         publish.post_digests(store, draft, NOW + timedelta(hours=hours))
     assert rows_of(store[OUTBOX].read(), "text") == [("first",), ("next",)]
