@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from groundswell.functions.time import instant
 from groundswell.jobs.tiers import expire_kpis
@@ -56,6 +57,11 @@ def publish_trends(store: Store, lookback: Lookback) -> DataFrame:
     return trends
 
 
+def read_snapshot(store: Store, duration: str) -> DataFrame:
+    """One horizon of the stored snapshot, highest score first."""
+    return store[SNAPSHOT].read(group=duration).orderBy(F.desc("score"), "publication_doi")
+
+
 def sync_snapshot(store: Store, database: Database) -> None:
     """Copy the stored snapshot to a database table of the same name, replacing its horizons all or nothing."""
     database.replace_groups(SNAPSHOT.name, store[SNAPSHOT].read(), key="publication_doi", group="duration")

@@ -1,20 +1,31 @@
 """Properties of physical plans on which the cost at scale depends."""
 
 import re
+from contextlib import ExitStack
 
 import pytest
 
 from groundswell import runtime
 from groundswell.jobs.tiers import in_full
+from groundswell.operators.authors import bylines, lead_authors
 from groundswell.operators.events import parse_events, rejected_messages
 from groundswell.operators.lookback import stamps_read
 from groundswell.operators.rollup import cascade
+from groundswell.operators.topics import leading_entities
 from groundswell.operators.trends import trend_table
 from groundswell.plans import series
 from groundswell.settings import HORIZONS, tiers_of
 from groundswell.sources.inputs import Inputs
 from tests.support import NOW, current_lookback, posts
 
+# Spark's size thresholds, scaled down to the tables of a test.
+AS_IF_HUGE = {
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+}
+
 
 @pytest.fixture
 def inputs(spark, awkward_tables):
@@ -50,6 +61,23 @@ def test_all_tiers_come_from_one_scan_and_one_shuffle_each(inputs, executed, wan
     assert plan.count("FileScan") == 1 and plan.count("+- Exchange") == len(wanted) + 1
 
 
+@pytest.mark.parametrize("operator", ["leading_entities", "lead_authors", "bylines"])
+def test_a_key_with_a_third_of_the_rows_is_split_in_joins_too_large_to_broadcast(spark, executed, operator):
+    numbers = spark.range(60_000, numPartitions=8)
+    links = numbers.selectExpr("string(id) AS publication_doi", "IF(id % 3 = 0, 0, id) AS author_id")
+    mentions = links.selectExpr("publication_doi", "author_id AS discussion_data_point_id", "1L AS count")
+    named = numbers.selectExpr("id", "'x' AS name", "string(id) AS value", "'entity' AS type")
+    plans = {
+        "leading_entities": leading_entities(mentions, named),
+        "lead_authors": lead_authors(links, named),
+        "bylines": bylines(numbers.selectExpr("string(id) AS doi", "'t' AS title"), links, named),
+    }
+    with ExitStack() as settings:
+        for key, value in AS_IF_HUGE.items():
+            settings.enter_context(runtime.session_setting(spark, key, value))
+        assert executed(plans[operator]).count("skew=true") == (2 if operator == "bylines" else 1)
+
+
 def test_a_payload_is_parsed_once(inputs, executed):
     assert executed(rejected_messages(parse_events(inputs["discussion_messages"]))).count("parseJson") == 1
 

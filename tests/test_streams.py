@@ -140,5 +140,5 @@ def test_the_full_worker_also_posts_the_digest_and_expires_rows(spark, awkward_t
     store = Store(spark, folders[1])
     assert clock(store) == morning + timedelta(seconds=1)
     ((oldest, newest),) = rows_of(store[RAW_TIER].read(), "min(ts)", "max(ts)")
-    assert oldest > ago(hours=1) and newest >= morning
+    assert oldest == morning - timedelta(hours=7) and newest >= morning
     assert not any(store[spec].read().isEmpty() for spec in (KPIS, TOPIC_TRENDS, OUTBOX))

@@ -34,6 +34,11 @@ def test_runs_replace_the_snapshot_and_add_to_the_history_unless_empty_or_repeat
     assert rows_of(store[HISTORY].read(), "publication_doi", "computed_at") == [("a", NOW), ("b", later)]
 
 
+def test_the_snapshot_is_offered_by_score(spark, store):
+    publish.publish_trends(store, current_lookback(spark, posts("a", [2]) + posts("b", [9]) + posts("c", [5])))
+    assert [row.publication_doi for row in publish.read_snapshot(store, "currently").collect()] == ["b", "c", "a"]
+
+
 def test_a_kpi_backfill_replaces_runs_of_the_same_time_and_drops_old_ones(spark, store):
     for as_of in (ago(days=8), NOW, NOW):
         publish.publish_kpis(store, current_lookback(spark, [write(1, "a", as_of - timedelta(seconds=1), 99)], as_of))
