@@ -98,8 +98,10 @@ def post_digests(store: Store, drafts: DataFrame, as_of: datetime) -> DataFrame:
     return drafts
 
 
-def post_daily_digest(store: Store, inputs: Inputs, as_of: datetime, topic: Topic = COVID) -> DataFrame:
-    """Post today's leading publications of the stored topic table."""
-    board = store[TOPIC_TRENDS].read(group=TODAY.name).select(*BOARD, "publication_doi", "trending_ranking", "title")
+def post_daily_digest(
+    store: Store, inputs: Inputs, as_of: datetime, topic: Topic = COVID, table: TableSpec = TOPIC_TRENDS
+) -> DataFrame:
+    """Post today's leading publications of a stored topic table."""
+    board = store[table].read(group=TODAY.name).select(*BOARD, "publication_doi", "trending_ranking", "title")
     top = top_publications(board, inputs["publication_authors"], inputs["authors"])
     return post_digests(store, digests(top, [topic], [TODAY.name]), as_of)

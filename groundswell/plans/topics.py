@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,24 +10,18 @@ from groundswell.jobs import publish
 from groundswell.operators import authors, digest, topics
 from groundswell.operators.charts import with_publication
 from groundswell.operators.lookback import Lookback
+from groundswell.operators.trends import eligible_scores
 from groundswell.plans.charts import listed_charts
 from groundswell.plans.common import RUN_TIME, new_store
-from groundswell.settings import TODAY, Horizon
+from groundswell.settings import TODAY
 from groundswell.sources.inputs import Inputs
-from groundswell.sources.store import SNAPSHOT, Store
+from groundswell.sources.store import SNAPSHOT, TOPIC_CHART
 
 
 def _members(inputs: Inputs) -> DataFrame:
     return topics.topic_members(inputs.leading_entities(), inputs.topics())
 
 
-def _store_with_topic_table(inputs: Inputs, horizons: Sequence[Horizon], as_of: datetime) -> Store:
-    store = new_store(inputs)
-    publish.publish_trends(store, Lookback.from_points(inputs.points(), horizons, as_of).materialized())
-    publish.refresh_topic_table(store, store[SNAPSHOT].read(), inputs)
-    return store
-
-
 def _top_publications(inputs: Inputs, as_of: datetime) -> DataFrame:
     boards = topics.topic_trends(listed_charts(inputs, as_of), _members(inputs)).drop("count")
     top = digest.top_publications(boards, inputs["publication_authors"], inputs["authors"])
@@ -68,7 +61,9 @@ def topic_leaderboard(spark: SparkSession, data_dir: str, as_of: datetime = RUN_
     measures.
     """
     inputs = Inputs(spark, data_dir)
-    store = _store_with_topic_table(inputs, inputs.horizons(), as_of)
+    store = new_store(inputs, inputs.horizons())
+    publish.publish_trends(store, Lookback.from_points(inputs.points(), store.horizons, as_of).materialized())
+    publish.refresh_topic_table(store, store[SNAPSHOT].read(), inputs)
     return publish.read_topic_table(store).drop("computed_at", "topic")
 
 
@@ -79,7 +74,10 @@ def daily_digest(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME)
     """
     inputs = Inputs(spark, data_dir)
     today = [horizon for horizon in inputs.horizons() if horizon.name == TODAY.name]
-    return publish.post_daily_digest(_store_with_topic_table(inputs, today, as_of), inputs, as_of)
+    trends = eligible_scores(inputs["raw_points"], today, as_of).where("fully_measured")
+    store = new_store(inputs)
+    publish.refresh_topic_table(store, trends, inputs, table=TOPIC_CHART)
+    return publish.post_daily_digest(store, inputs, as_of, table=TOPIC_CHART)
 
 
 def multi_topic_leaderboards(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:

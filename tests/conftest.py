@@ -7,23 +7,17 @@ from groundswell.runtime import build_session
 from groundswell.sources.store import Store
 from tests.awkward import write_awkward_tables
 
-# Tests run thousands of tiny plans once each, which the optimizing compiler only slows down.
-SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     """A small session. Its time zone is far from UTC, to show that no result depends on it."""
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": SHORT_LIVED_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         }
     )
     session.sparkContext.setLogLevel("OFF")

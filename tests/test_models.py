@@ -7,8 +7,9 @@ import pytest
 
 from groundswell.operators import forecast
 from groundswell.operators.shapes import shape_clusters
-from groundswell.plans.forecasts import still_trending_model
-from tests.support import ago, frame, rows_of, save_table, write
+from groundswell.plans import forecasts
+from groundswell.plans.series_sql import DENSE_SCORE_SERIES
+from tests.support import ago, frame, rows_of, run_sql, save_table, write
 
 MIDNIGHT = ago(days=1)
 
@@ -37,19 +38,30 @@ def area_under_curve(values, outcomes):
     return np.mean((np.sign(np.subtract.outer(values[outcomes], values[~outcomes])) + 1) / 2)
 
 
-def test_the_shared_fit_converges(spark):
-    series = bursts(40)
-
+def assert_converged(fit, series):
     def loss(parameters):
-        return np.mean([squared_errors(scores, *parameters) / np.square(scores).sum() for scores in series[:-1]])
+        return np.mean([squared_errors(scores, *parameters) / np.square(scores).sum() for scores in used])
 
-    fit = forecast.shared_fit(dense(spark, series))
-    best = np.array([fit.alpha, fit.beta, fit.phi])
-    assert fit.series_count == 40 and fit.loss == pytest.approx(loss(best)) and fit.loss <= loss((0.5, 0.1, 0.9))
+    used, best = series[series.any(axis=1)], np.array([fit.alpha, fit.beta, fit.phi])
+    assert fit.series_count == len(used) < len(series)
+    assert fit.loss == pytest.approx(loss(best)) and fit.loss <= loss((0.5, 0.1, 0.9))
     for move in np.vstack([np.eye(3), -np.eye(3)]) / 100:
         assert loss(np.clip(best + move, (0, 0, 0.8), 1)) >= fit.loss * (1 - 1e-8)
 
 
+@pytest.fixture(scope="module")
+def awkward_series(awkward_tables):
+    """The weekly series of the awkward tables in order of DOI, as DuckDB computes them."""
+    statement = f"""SELECT list(score ORDER BY position) FROM ({DENSE_SCORE_SERIES})
+        WHERE horizon = 'week' GROUP BY doi ORDER BY doi"""
+    return np.array(run_sql(statement, awkward_tables).column(0).to_pylist())
+
+
+def test_the_shared_fit_converges(spark, awkward_tables, awkward_series):
+    assert_converged(forecast.shared_fit(dense(spark, bursts(40))), bursts(40))
+    assert_converged(forecasts.holt_shared_fit(spark, awkward_tables).first(), awkward_series)
+
+
 def self_fed_path(level, trend, alpha, beta, phi):
     """61 values of the smoothing model when each step takes the previous forecast for an observation."""
     path, reach = [level + phi * trend], phi
@@ -68,30 +80,35 @@ def test_the_curve_forecast_predicts_the_held_out_end_of_lines_and_of_the_models
     assert [row[1:] for row in fitted] == [pytest.approx((end, 0), abs=1e-6) for end in series[:, 60]]
 
 
-def test_the_curve_fits_noisy_series_at_least_as_well_as_a_line(spark):
-    series = bursts(30)
-    for (_, sse), scores in zip(rows_of(forecast.with_curve_forecast(dense(spark, series)), "doi", "sse"), series):
+def test_the_curve_fits_noisy_series_at_least_as_well_as_a_line(spark, awkward_tables, awkward_series):
+    fitted = rows_of(forecast.with_curve_forecast(dense(spark, bursts(30))), "doi", "sse")
+    fitted += rows_of(forecasts.store_parity_forecast(spark, awkward_tables).where("horizon = 'week'"), "doi", "sse")
+    for (_, sse), scores in zip(fitted, [*bursts(30), *awkward_series], strict=True):
         line = np.polyval(np.polyfit(np.arange(59), scores[1:], 1), np.arange(59))
         assert sse <= np.square(scores[1:] - line).sum() + 1e-6
 
 
-@pytest.mark.parametrize("count", [2, 300])
-def test_shape_clusters_are_settled_and_beat_grouping_by_half_time(spark, count):
-    series = bursts(count)
-    found = rows_of(shape_clusters(dense(spark, series), 6), "doi", "cluster", "distance")
+def assert_settled_and_better_than_half_time(clustered, series):
+    found, series = rows_of(clustered, "doi", "cluster", "distance"), series[series.sum(axis=1) > 0]
     labels, distances = (np.array([row[at] for row in found]) for at in (1, 2))
-    curves = series[:-1].cumsum(axis=1) / series[:-1].sum(axis=1, keepdims=True)
+    curves = series.cumsum(axis=1) / series.sum(axis=1, keepdims=True)
 
     def to_means(groups):
         to_each = {group: np.square(curves - curves[groups == group].mean(axis=0)).sum(axis=1) for group in set(groups)}
         return np.array([to_each[group][at] for at, group in enumerate(groups)]), np.min([*to_each.values()], axis=0)
 
     own, nearest = to_means(labels)
-    assert len(found) == count and set(labels) <= set(range(6)) and distances == pytest.approx(own)
+    assert len(found) == len(series) and set(labels) <= set(range(6)) and distances == pytest.approx(own)
     assert np.mean(own <= nearest + 1e-12) >= 0.98
     assert own.sum() <= to_means((curves >= 0.5).argmax(axis=1) // 10)[0].sum() + 1e-9
 
 
+def test_shape_clusters(spark, awkward_tables, awkward_series):
+    for series in (bursts(2), bursts(300)):
+        assert_settled_and_better_than_half_time(shape_clusters(dense(spark, series), 6), series)
+    assert_settled_and_better_than_half_time(forecasts.trend_shape_clusters(spark, awkward_tables), awkward_series)
+
+
 @pytest.fixture(scope="module")
 def discussions():
     """500 publications whose attention rises and fades over the ten days up to the day after MIDNIGHT."""
@@ -105,7 +122,7 @@ def discussions():
 def outlook(spark, folder, log):
     folder.mkdir()
     save_table(folder, "raw_points", log)
-    result = still_trending_model(spark, str(folder), MIDNIGHT, model_folder=str(folder / "model"))
+    result = forecasts.still_trending_model(spark, str(folder), MIDNIGHT, model_folder=str(folder / "model"))
     return result.toArrow().to_pandas().sort_values("doi")
 
 

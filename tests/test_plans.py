@@ -22,6 +22,7 @@ from tests.support import NOW, current_lookback, posts
 AS_IF_HUGE = {
     "spark.sql.shuffle.partitions": "64",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
 }

@@ -48,22 +48,38 @@ def test_stored_sketches_count_a_few_awkward_publications_exactly(spark, awkward
     assert rows_of(kpis.approx_pub_count(spark, awkward_tables)) == truth
 
 
-def test_heavy_publications(log, exact):
-    found = sketches.heavy_publications(log, HORIZONS, NOW, min_share=0.002).collect()
+def assert_heavy_publications(found, writes):
     for horizon in HORIZONS:
-        counts = last(exact, horizon.lookback_s).doi.value_counts()
+        counts = last(writes, horizon.lookback_s).doi.value_counts()
         reported, total = {row.doi: row for row in found if row.horizon == horizon.name}, counts.sum()
         assert set(counts[counts >= 0.002 * total].index) <= set(reported) <= set(counts[counts >= 0.001 * total].index)
         for doi, row in reported.items():
             assert row.total_writes == total and abs(row.writes - counts[doi]) <= 0.001 * total
 
 
-def test_field_quantiles(log, exact):
-    found = sketches.field_quantiles(log, [CURRENTLY, YEAR], NOW, ["score", "length"], [50, 90, 99]).collect()
-    measured = {(row.horizon, row.field) for row in found}
-    assert measured == {("currently", "score"), ("year", "score"), ("year", "length")}
+def assert_quantiles(found, points):
+    lookbacks_s = {horizon.name: horizon.lookback_s for horizon in HORIZONS}
     for row in found:
-        values = last(exact, (YEAR if row.horizon == "year" else CURRENTLY).lookback_s)[row.field].dropna()
+        values = last(points, lookbacks_s[row.horizon])[row.field].dropna()
         assert row.value_count == len(values)
         assert 100 * np.mean(values < row.value) <= row.pct + 0.5
         assert 100 * np.mean(values > row.value) <= 100 - row.pct + 0.5
+
+
+def test_heavy_publications(log, exact):
+    assert_heavy_publications(sketches.heavy_publications(log, HORIZONS, NOW, min_share=0.002).collect(), exact)
+
+
+def test_field_quantiles(log, exact):
+    found = sketches.field_quantiles(log, [CURRENTLY, YEAR], NOW, ["score", "length"], [50, 90, 99]).collect()
+    measured = {(row.horizon, row.field) for row in found}
+    assert measured == {("currently", "score"), ("year", "score"), ("year", "length")}
+    assert_quantiles(found, exact)
+
+
+def test_load_counts_every_awkward_write_but_quantiles_only_the_points(spark, awkward_tables):
+    writes = run_sql("SELECT * FROM raw_points ORDER BY seq", awkward_tables).to_pandas()
+    assert_heavy_publications(kpis.approx_heavy_publications(spark, awkward_tables).collect(), writes)
+    quantiles = kpis.approx_field_quantiles(spark, awkward_tables).collect()
+    assert len(quantiles) == 75
+    assert_quantiles(quantiles, writes.dropna(subset="doi").drop_duplicates(["doi", "ts"], keep="last"))

@@ -9,7 +9,9 @@ from hypothesis import strategies as st
 
 from groundswell.functions import inversions
 from groundswell.operators import slopes
-from tests.support import current_lookback, posts, rows_of
+from groundswell.plans.common_sql import POINTS
+from groundswell.plans.series import approx_sens_slope
+from tests.support import current_lookback, posts, rows_of, run_sql
 
 CHANCE = np.random.default_rng(5)
 SERIES = {
@@ -28,6 +30,13 @@ def pair_slopes(y):
     return (y[later] - y[earlier]) / (later - earlier)
 
 
+def assert_near_the_median(found, series):
+    assert found.keys() == series.keys()
+    for doi, slope in found.items():
+        pairs = pair_slopes(series[doi])
+        assert max(np.mean(pairs < slope - 1e-9), np.mean(pairs > slope + 1e-9)) <= 0.52, doi
+
+
 def lookback_of(spark, series):
     return current_lookback(spark, [row for doi, scores in series.items() for row in posts(doi, scores)]).materialized()
 
@@ -72,6 +81,11 @@ def test_estimated_slopes_are_near_the_median_and_repeatable(spark, any_task_siz
     lookback = lookback_of(spark, series)
     found = rows_of(slopes.estimated_slopes(lookback), "doi", "slope")
     assert len(found) == len(series) and found == rows_of(slopes.estimated_slopes(lookback), "doi", "slope")
-    for doi, slope in found:
-        pairs = pair_slopes(series[doi])
-        assert max(np.mean(pairs < slope - 1e-9), np.mean(pairs > slope + 1e-9)) <= 0.52, doi
+    assert_near_the_median(dict(found), series)
+
+
+def test_estimated_slopes_of_the_awkward_month(spark, awkward_tables):
+    statement = f"""WITH {POINTS} SELECT doi, list(score ORDER BY ts) AS scores FROM points
+        WHERE ts >= '2024-01-01' AND ts < '2024-01-31' GROUP BY doi HAVING count(*) > 30"""
+    series = {row["doi"]: np.array(row["scores"]) for row in run_sql(statement, awkward_tables).to_pylist()}
+    assert_near_the_median(dict(rows_of(approx_sens_slope(spark, awkward_tables), "doi", "slope")), series)
