@@ -35,7 +35,7 @@ SNAPSHOT = TableSpec("trends", schemas.TRENDS, TREND_KEY, group="duration")
 HISTORY = TableSpec("trend_history", schemas.TRENDS, ["computed_at", *TREND_KEY], group="duration", time="computed_at")
 # The topic table comes in two widths: with all 17 measures, and with just what a chart or a digest shows.
 TOPIC_TRENDS = TableSpec("topic_trends", schemas.TOPIC_TRENDS, TREND_KEY, group="duration")
-TOPIC_CHART = TableSpec("topic_chart", schemas.TOPIC_CHART, TREND_KEY)
+TOPIC_CHART = TableSpec("topic_chart", schemas.TOPIC_CHART, TREND_KEY, group="duration")
 OUTBOX = TableSpec("outbox", schemas.OUTBOX, ["day", "topic", "duration"], time="day")
 
 POINT_TABLES = (RAW_TIER, ROLLED_TIERS, REJECTED_MESSAGES)
