@@ -230,7 +230,8 @@ class Table:
         typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in spec.columns.items()))
         labelled = typed.withColumns({**labels, "revision": F.lit(number).cast("bigint")})
         if spec.sorted_by_time:
-            order = list(dict.fromkeys(name for name in (spec.group, spec.time, *spec.keys) if name))
+            # The columns after the time let a single crowded instant spread over several tasks.
+            order = dict.fromkeys(filter(None, (spec.group, spec.time, *(spec.keys or spec.columns))))
             arranged = labelled.repartitionByRange(*order).sortWithinPartitions(*labels, spec.time)
         else:
             arranged = labelled.hint("rebalance", *labels)

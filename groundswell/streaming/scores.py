@@ -15,7 +15,9 @@ from groundswell.timeline import DAY_S
 RUNNING_SCORES = TableSpec(
     "running_scores", {"doi": "string", "writes": "bigint", "last_ts": "timestamp", "score": "double"}, ["doi"]
 )
-COUNTED_WRITES = TableSpec("counted_writes", {"seq": "bigint", "written_at": "timestamp"}, time="written_at")
+COUNTED_WRITES = TableSpec(
+    "counted_writes", {"seq": "bigint", "written_at": "timestamp"}, time="written_at", sorted_by_time=True
+)
 
 # Within one era a weight falls by at most e ** -100, which leaves a double most of its range.
 ERA_EXPONENT = 100
