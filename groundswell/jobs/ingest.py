@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.functions.time import within
 from groundswell.operators.events import parse_events, rejected_messages
 from groundswell.operators.points import POINT_IDENTITY, compact, latest, to_wide
 from groundswell.runtime import concurrently, materialize, spread_over_cores
@@ -12,6 +13,7 @@ from groundswell.schemas import INPUTS, POINT_FIELDS, POINT_KEY
 from groundswell.sources.archive import read_archive
 from groundswell.sources.store import RAW_TIER, REJECTED_MESSAGES, Store
 from groundswell.sources.tables import Revision, TableSpec
+from groundswell.timeline import TimeRange
 
 COMPACTED_POINTS = TableSpec(
     "compacted_points",
@@ -43,8 +45,9 @@ def message_writes(parsed: DataFrame) -> DataFrame:
 
 
 def store_writes(store: Store, writes: DataFrame, batch: str | None = None) -> Revision:
-    """Upsert writes into the raw tier. The outcome does not depend on their order or on repeats."""
-    winners = latest(writes, RAW_TIER.keys, [F.expr(order) for order in RAW_TIER.version])
+    """Upsert writes into the raw tier, unless their time has been expired. Order and repeats do not matter."""
+    retained = writes.where(within(TimeRange.since(store.expired_before(store.raw_tier))))
+    winners = latest(retained, RAW_TIER.keys, [F.expr(order) for order in RAW_TIER.version])
     return store[RAW_TIER].upsert(winners, batch)
 
 

@@ -41,12 +41,12 @@ def in_full(tiers: Iterable[Tier]) -> Stamps:
 
 
 def backfill(store: Store, log: DataFrame, stamps: Stamps) -> None:
-    """Fill the given stamps of a new store's tiers straight from a write log."""
+    """Fill the given stamps of tiers straight from a write log. Rolled-up tiers lose whatever else they held."""
     rolled = {tier: span for tier, span in stamps.items() if not tier.is_raw}
     raw = TimeRange.hull(span for tier, span in stamps.items() if tier.is_raw)
     steps = []
     if rolled:
-        steps.append(lambda: store[ROLLED_TIERS].upsert(cascade(latest_points(log), rolled)))
+        steps.append(lambda: store[ROLLED_TIERS].replace_groups(cascade(latest_points(log), rolled)))
     if not raw.is_empty:
         steps.append(lambda: store_writes(store, log_writes(log.where(within(raw)))))
     concurrently(store.spark, *steps)
@@ -56,7 +56,7 @@ def _intact_stamps(store: Store) -> Stamps:
     """The stamps of each tier whose source rows are all still stored. Recomputing older ones would lose data."""
     intact = {}
     for source, tier in pairwise(store.tiers):
-        expired = store.mark(f"expired_before.{source.name}")
+        expired = store.expired_before(source)
         intact[tier] = TimeRange.since(expired and expired + timedelta(seconds=tier.grain_s))
     return intact
 
@@ -154,7 +154,7 @@ def expire(store: Store, as_of: datetime) -> None:
     """Remove the tier rows and KPI runs that are older than their retention at ``as_of``."""
     cutoffs = {tier: tier.expiry(as_of) for tier in store.tiers if tier.retention_s is not None}
     # Marked first: after a stop midway, no job may take what is left of a window's rows for all of them.
-    store.advance({f"expired_before.{tier.name}": cutoff for tier, cutoff in cutoffs.items()})
+    store.note_expiry(cutoffs)
     raw = [Slice(TimeRange.before(cutoff)) for tier, cutoff in cutoffs.items() if tier.is_raw]
     rolled = [Slice(TimeRange.before(cutoff), tier.name) for tier, cutoff in cutoffs.items() if not tier.is_raw]
     concurrently(

@@ -86,8 +86,8 @@ def watermark_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     points are stored.
     """
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs)
-    _replay(inputs, "raw_points", lambda log, restart: live.start_live_windows(log, store, restart))
+    store, cores = new_store(inputs), spark.sparkContext.defaultParallelism
+    _replay(inputs, "raw_points", lambda log, restart: live.start_live_windows(log, store, restart, cores))
     return store[live.LIVE_WINDOWS].read()
 
 
@@ -149,4 +149,4 @@ def worker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "store")
     _replay(inputs, "discussion_messages", lambda rows, restart: refresh.start_worker(inputs, rows, folder, restart))
-    return Store(spark, folder)[TOPIC_CHART].read()
+    return Store(spark, folder)[TOPIC_CHART].read().drop("topic")

@@ -101,6 +101,6 @@ TOPIC_TRENDS = {
     "computed_at": "timestamp",
     "topic": "string",
 }
-TOPIC_CHART = {name: TOPIC_TRENDS[name] for name in (*TREND_KEY, "trending_ranking", "title", *TREND_SCORES)}
+TOPIC_CHART = {name: TOPIC_TRENDS[name] for name in (*TREND_KEY, "trending_ranking", "title", *TREND_SCORES, "topic")}
 LEADERBOARD_KEY = {"topic": "string", "duration": "string", "publication_doi": "string"}
 OUTBOX = {"topic": "string", "duration": "string", "day": "timestamp", "text": "string", "title_limit": "int"}

@@ -13,7 +13,7 @@ from groundswell.operators.lookback import Lookback, RunTimes, stamps_read
 from groundswell.operators.points import POINT_IDENTITY
 from groundswell.operators.rollup import Stamps, as_tier_fields, in_tier
 from groundswell.runtime import union_all
-from groundswell.settings import HORIZONS, Horizon, tiers_of
+from groundswell.settings import HORIZONS, Horizon, Tier, tiers_of
 from groundswell.sources.files import Journal
 from groundswell.sources.tables import Slice, Table, TableSpec
 from groundswell.timeline import from_micros, to_micros
@@ -98,6 +98,14 @@ class Store:
             self[ROLLED_TIERS].current(slices).drop("revision") if slices else None,
         )
 
+    def expired_before(self, tier: Tier) -> datetime | None:
+        """The time before which a tier's rows have been expired, if any have."""
+        return self.mark(f"expired_before.{tier.name}")
+
+    def note_expiry(self, cutoffs: Mapping[Tier, datetime]) -> None:
+        """Record for each tier that rows before its cutoff are gone."""
+        self.advance({f"expired_before.{tier.name}": cutoff for tier, cutoff in cutoffs.items()})
+
     def mark(self, name: str) -> datetime | None:
         """The time recorded under ``name``, if any."""
         recorded = self._marks.latest()[1].get(name)

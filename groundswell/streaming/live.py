@@ -50,9 +50,20 @@ def _store_windows(store: Store, batch: Batch) -> None:
 
 
 def start_live_windows(
-    log: DataFrame, store: Store, restart_folder: str, interval_s: int | None = None, delay_s: int = ROLLUP_INTERVAL_S
+    log: DataFrame,
+    store: Store,
+    restart_folder: str,
+    state_partitions: int,
+    interval_s: int | None = None,
+    delay_s: int = ROLLUP_INTERVAL_S,
 ) -> StreamingQuery:
-    """Start or resume writing the closed windows of the finest rolled-up tier to :data:`LIVE_WINDOWS`."""
+    """Start or resume writing the closed windows of the finest rolled-up tier to :data:`LIVE_WINDOWS`.
+
+    Spark fixes ``state_partitions`` at the first start and never merges small ones; about one per core is right.
+    """
     windows = watermarked_windows(log, store.rolled_tiers[0].grain_s, delay_s)
-    with session_setting(store.spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE):
+    with (
+        session_setting(store.spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE),
+        session_setting(store.spark, "spark.sql.shuffle.partitions", str(state_partitions)),
+    ):
         return start(windows, store, _store_windows, restart_folder, interval_s)

@@ -7,6 +7,7 @@ import pytest
 from groundswell.jobs import ingest
 from groundswell.operators.events import field_profile, parse_events
 from groundswell.sources.archive import write_archive
+from groundswell.sources.store import RAW_TIER, REJECTED_MESSAGES
 from groundswell.sources.streams import kafka_messages
 from tests.support import NOW, ago, event, frame, rows_of
 
@@ -101,6 +102,14 @@ def test_the_profile_counts_each_message_once_and_the_last_value_of_a_key(spark)
     ]
 
 
+def test_loading_a_backlog_again_changes_neither_points_nor_rejects(spark, store):
+    backlog = [(2, NOW, event(score=7)), (1, NOW, event(score=5)), (3, NOW, "{"), (3, NOW, "{")]
+    for loaded in (backlog, backlog[1:]):
+        ingest.store_messages(store, frame(spark, "discussion_messages", loaded))
+    assert rows_of(store[RAW_TIER].read(), "seq", "score") == [(2, 7)]
+    assert rows_of(store[REJECTED_MESSAGES].read()) == [(3, NOW, "bad_json", "{")]
+
+
 def test_an_archive_keeps_equal_lines_and_quarantines_bad_ones_with_their_file(spark, store, tmp_path):
     multiline = event().replace(", ", ",\r\n")
     messages = [(1, ago(days=1), multiline), (1, ago(days=1), multiline), (2, NOW, event()), (3, NOW, None)]

@@ -112,7 +112,7 @@ def test_a_stop_between_publishing_scores_and_noting_their_writes_counts_nothing
 def test_watermarked_windows_close_once_also_when_a_batch_is_replayed(spark, store, tmp_path, monkeypatch):
     def resume():
         log = folder_stream(spark, str(tmp_path / "inbox"), "raw_points")
-        live.start_live_windows(log, store, str(tmp_path / "restart")).awaitTermination()
+        live.start_live_windows(log, store, str(tmp_path / "restart"), state_partitions=2).awaitTermination()
 
     def write_and_stop(rows, batch):
         if upsert(rows, batch).parts:

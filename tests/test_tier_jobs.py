@@ -33,6 +33,14 @@ def built(store):
     return store
 
 
+def test_a_second_backfill_changes_nothing(spark, store):
+    log = frame(spark, "raw_points", LOG)
+    for _ in range(2):
+        tiers.backfill(store, log, tiers.in_full(store.tiers))
+    assert_same_rows(store[RAW_TIER].read().select(log.columns), latest_points(log))
+    assert_tiers_hold(store, LOG)
+
+
 def test_catching_up_in_steps_leaves_no_gap_and_a_second_restart_adds_nothing(store):
     take_in(store, LOG)
     for restart in (ago(days=2, minutes=7), NOW):

@@ -75,6 +75,13 @@ def test_a_stopped_cycle_resumes_and_a_repeated_one_changes_nothing(spark, awkwa
     assert files_below(tmp_path) == finished
 
 
+def test_a_later_cycle_on_expired_tiers_ends_like_a_fresh_one(spark, awkward_tables, tmp_path):
+    for as_of in (ago(hours=3, seconds=17), NOW):
+        store = worker.run_cycle(Inputs(spark, awkward_tables), str(tmp_path), as_of)
+    assert_same_rows(worker.summary(store, NOW), run_sql(trends_sql.WORKER_CYCLE, awkward_tables))
+    assert store[HISTORY].read().select("computed_at").distinct().count() == 2
+
+
 def test_a_missing_column_or_a_wrong_type_is_named(spark, tmp_path):
     save_table(tmp_path, "authors", [], {"id": "string"})
     save_table(tmp_path, "events", [], {**INPUTS["events"], "ts": "timestamp_ntz", "extra": "int"})
