@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from groundswell.functions.time import shifted, window_end, within
 from groundswell.operators.points import POINT_IDENTITY, latest
 from groundswell.operators.ranking import aggregate_with_medians
-from groundswell.runtime import union_all
+from groundswell.runtime import materialize, union_all
 from groundswell.schemas import AVERAGED_FIELDS, SUMMED_FIELDS
 from groundswell.settings import ROLLUP_GRACE_S, ROLLUP_INTERVAL_S, Tier
 from groundswell.timeline import TimeRange
@@ -79,12 +79,11 @@ def downsample(
     return windows.select("doi", F.col("stamp").alias("ts"), *aggregates)
 
 
-def _next_tier(rows: DataFrame, grain_s: int, aggregates: Sequence[Column]) -> DataFrame:
+def _next_tier(rows: DataFrame, stamp: Column, aggregates: Sequence[Column]) -> DataFrame:
     """Roll up once, keeping the stamp as an aggregate so that no filter on it is pushed further down.
 
     All tiers of a cascade then rest on identical shuffles, which Spark runs once.
     """
-    stamp = window_end("ts", grain_s)
     return rows.groupBy(stamp.alias("stamp"), "doi").agg(F.max(stamp).alias("ts"), *aggregates).drop("stamp")
 
 
@@ -113,14 +112,14 @@ def _straight_to_each_tier(points: DataFrame, wanted: Stamps, aggregates: Mappin
 def _tier_by_tier(rows: DataFrame, wanted: Stamps, aggregates: Mapping[str, Aggregate]) -> DataFrame:
     columns, finished = _applied(aggregates), []
     for depth, grain_s in enumerate(max((tier.grains_s for tier in wanted), key=len), start=1):
-        rows = _next_tier(rows, grain_s, columns)
+        rows = _next_tier(rows, window_end("ts", grain_s), columns)
         reached = (tier for tier in wanted if len(tier.grains_s) == depth)
         finished += [in_tier(rows.where(within(wanted[tier])), tier) for tier in reached]
     return union_all(finished)
 
 
 def revise_cascade(points: DataFrame, stored: Mapping[Tier, DataFrame], revised: Mapping[Tier, Column]) -> DataFrame:
-    """Recompute some windows of tiers that already exist, all tiers in one plan.
+    """Recompute some windows of tiers that already exist.
 
     ``revised`` gives for each tier, finest first, the condition that picks its windows. It may test their ``ts``,
     or ``is_new``, which tells whether a window lies above a point that is flagged so.
@@ -129,17 +128,29 @@ def revise_cascade(points: DataFrame, stored: Mapping[Tier, DataFrame], revised:
     which the highest ``revision`` counts. So a coarse window stays whole when most of its points have expired.
     """
     columns, finished = [*_applied(TIER_AGGREGATES), F.bool_or("is_new").alias("is_new")], []
-    source = as_tier_fields(points.select("doi", "ts", "is_new", *TIER_AGGREGATES))
+    source, stored_source = as_tier_fields(points.select("doi", "ts", "is_new", *TIER_AGGREGATES)), None
     for tier, is_revised in revised.items():
-        windows = _next_tier(source, tier.grain_s, columns).where(is_revised).drop("is_new")
+        stamp = window_end("ts", tier.grain_s)
+        if stored_source is not None:
+            source, stamp = _overlaid(source, stored_source, stamp), F.col("stamp")
+        windows = _next_tier(source, stamp, columns).where(is_revised).drop("is_new")
+        # A tier is read by the next one and by the result, and merging with stored rows is too costly to repeat.
+        windows = materialize(windows) if stored else windows
         finished.append(in_tier(windows, tier))
-        source = windows.withColumn("is_new", F.lit(True))
-        if tier in stored:
-            versions = source.unionByName(stored[tier].withColumn("is_new", F.lit(False)), allowMissingColumns=True)
-            source = latest(versions, POINT_IDENTITY, ["is_new", "revision"])
+        source, stored_source = windows.withColumn("is_new", F.lit(True)), stored.get(tier)
     return union_all(finished)
 
 
+def _overlaid(new: DataFrame, stored: DataFrame, stamp: Column) -> DataFrame:
+    """The ``new`` rows of a tier and the stored ones that they leave standing, with their ``stamp`` in the next tier.
+
+    A window has only a handful of rolled-up rows below it, so one shuffle by window serves the rollup as well.
+    """
+    versions = new.unionByName(stored.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+    by_window = versions.withColumn("stamp", stamp).repartition("stamp", "doi")
+    return latest(by_window, [*POINT_IDENTITY, "stamp"], ["is_new", "revision"])
+
+
 def sharing_a_window(rows: DataFrame, few_points: DataFrame, tier: Tier) -> DataFrame:
     """The rows of ``tier``'s source that fall into a window above one of ``few_points``, which are broadcast.
 
