@@ -95,6 +95,12 @@ def rebuild(store: Store) -> Revision:
     return recompute(store, _intact_stamps(store))
 
 
+def build(store: Store, log: DataFrame) -> None:
+    """Take a whole write log into the raw tier and roll it up through all others."""
+    store_writes(store, log_writes(log))
+    rebuild(store)
+
+
 def last_closed_windows(tier: Tier, as_of: datetime) -> TimeRange:
     """The stamps that a scheduled run at ``as_of`` writes to a tier."""
     newest = floor_time(as_of, tier.grain_s)

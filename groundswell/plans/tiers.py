@@ -88,7 +88,7 @@ def rollup_late_repair(spark: SparkSession, data_dir: str, built_at: datetime =
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs, inputs.horizons())
     is_fresh = within(TimeRange.since(built_at), "written_at")
-    tiers.backfill(store, inputs["raw_points"].where(~is_fresh), tiers.in_full(store.tiers))
+    tiers.build(store, inputs["raw_points"].where(~is_fresh))
     fresh = ingest.store_writes(store, ingest.log_writes(inputs["raw_points"].where(is_fresh)))
     closed = tiers.repair_and_report(store, fresh).where(within(TimeRange.through(built_at)))
     return closed.select("tier", "doi", "ts", "score", "count", "old_score", "old_count")
@@ -102,7 +102,7 @@ def tier_retention(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIM
     """
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs, inputs.horizons())
-    tiers.backfill(store, inputs["raw_points"], tiers.in_full(store.tiers))
+    tiers.build(store, inputs["raw_points"])
     tiers.expire(store, as_of)
     return store.read_tiers(tiers.in_full(store.tiers)).select("tier", "doi", "ts", "score", "count")
 
@@ -115,7 +115,7 @@ def tier_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs, inputs.horizons())
-    tiers.backfill(store, inputs["raw_points"], tiers.in_full(store.tiers))
+    tiers.build(store, inputs["raw_points"])
     return tiers.reconcile(store)
 
 

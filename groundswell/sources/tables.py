@@ -70,6 +70,11 @@ class Part(NamedTuple):
     folder: str
     partition: Slice
 
+    @property
+    def revision(self) -> int:
+        """The number of the revision, with which the folder's name starts."""
+        return int(self.folder.partition("-")[0])
+
     def overlaps(self, wanted: Slice) -> bool:
         """Whether the folder can hold rows of a slice."""
         return wanted.group in (None, self.partition.group) and wanted.span.overlaps(self.partition.span)
@@ -79,6 +84,14 @@ class Part(NamedTuple):
         return self.overlaps(wanted) and wanted.span & self.partition.span == self.partition.span
 
 
+class Manifest(NamedTuple):
+    """The ``parts`` of a table after its ``number``-th change, and the ``batch`` that made that change, if any."""
+
+    number: int
+    parts: list[Part]
+    batch: str | None
+
+
 @dataclass(frozen=True)
 class Revision:
     """One write to a table."""
@@ -108,15 +121,16 @@ class Table:
         self._manifests = Journal(spark, f"{self._folder.path}/_manifests")
         self._written: dict[str, set[Part]] = {}
 
-        _, manifest = self._manifests.latest()
-        self._period_days = manifest.get("period_days", period_days)
-        if manifest and manifest["columns"] != dict(spec.columns):
-            raise SchemaError(f"{self._folder.path} holds {ddl(manifest['columns'])}, not {ddl(spec.columns)}.")
+        _, recorded = self._manifests.latest()
+        self._period_days = recorded.get("period_days", period_days)
+        if recorded and recorded["columns"] != dict(spec.columns):
+            raise SchemaError(f"{self._folder.path} holds {ddl(recorded['columns'])}, not {ddl(spec.columns)}.")
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        if not self._manifests.latest()[0]:
-            self._publish(1, [])
+        manifest = self._manifest()
+        if not manifest.number:
+            self._publish(manifest, [])
 
     def read(self, span: TimeRange = ALL_TIME, group: str | None = None) -> DataFrame:
         """The current rows, or those of a time range or group. Other partitions are not even listed."""
@@ -132,7 +146,7 @@ class Table:
 
     def parts(self, slices: Sequence[Slice] = (Slice(),)) -> list[Part]:
         """The folders that make up the table, or the given slices of it."""
-        return [part for part in self._state()[1] if any(map(part.overlaps, slices))]
+        return _overlapping(self._manifest().parts, slices)
 
     def scan(self, parts: Sequence[Part]) -> DataFrame:
         """The rows in some of the table's folders, with their ``revision``."""
@@ -147,49 +161,50 @@ class Table:
 
         If the last write was made under the same ``batch`` name, nothing is written and that write is returned.
         """
-        number, parts = self._state()
-        if batch is not None and batch == self._manifests.latest()[1].get("batch"):
-            return Revision(self, number, [part for part in parts if part.folder.startswith(f"{number:08}-")])
+        last = self._manifest()
+        if batch is not None and batch == last.batch:
+            return Revision(self, last.number, [part for part in last.parts if part.revision == last.number])
         self.compact(MAX_REVISIONS_PER_PARTITION)
-        number, parts = self._state()
-        revision = self._write(number + 1, rows)
+        before = self._manifest()
+        revision = self._write(before, rows)
         if revision.parts:
-            self._publish(revision.number, [*parts, *revision.parts], batch)
+            self._publish(before, [*before.parts, *revision.parts], batch)
         return revision
 
-    def replace_groups(self, rows: DataFrame) -> Revision:
+    def replace_groups(self, rows: DataFrame) -> None:
         """Replace all rows of each group that occurs in ``rows``. Other groups stay, so no rows change nothing."""
-        number, parts = self._state()
-        revision = self._write(number + 1, rows)
-        replaced = {part.partition.group for part in revision.parts}
-        kept = [part for part in parts if part.partition.group not in replaced]
-        self._publish(revision.number, [*kept, *revision.parts])
-        return revision
+        before = self._manifest()
+        new = self._write(before, rows).parts
+        replaced = {part.partition.group for part in new}
+        self._publish(before, [*(part for part in before.parts if part.partition.group not in replaced), *new])
 
-    def replace(self, rows: DataFrame) -> Revision:
+    def replace(self, rows: DataFrame) -> None:
         """Replace the whole table. Raises :class:`DuplicateKeyError`, and changes nothing, if a key repeats."""
-        revision = self._write(self._state()[0] + 1, rows)
+        before = self._manifest()
+        revision = self._write(before, rows)
         repeated = revision.rows.groupBy(*self.spec.keys).agg(F.count("*").alias("copies")).where("copies > 1").first()
         if repeated:
             raise DuplicateKeyError(f"{self.spec.name} would hold {repeated.asDict()}")
-        self._publish(revision.number, revision.parts)
-        return revision
+        self._publish(before, revision.parts)
 
     def expire(self, slices: Sequence[Slice]) -> None:
         """Take out the rows of ``slices``, at most one per group. Only partitions on a border are rewritten."""
-        touched, is_expired = self.parts(slices), self._is_in(slices)
-        whole = [part for part in touched if any(map(part.lies_in, slices))]
-        border = _without(touched, whole)
+        before, is_expired = self._manifest(), self._is_in(slices)
+        kept = [part for part in before.parts if not any(map(part.lies_in, slices))]
+        border = _overlapping(kept, slices)
         if border and not self.scan(border).where(is_expired).isEmpty():
-            self._swap(touched, self._merged(border, lambda rows: rows.where(~is_expired)))
-        elif whole:
-            self._swap(whole, None)
+            survivors = self._merged(border, lambda rows: rows.where(~is_expired))
+            kept = [*_without(kept, border), *self._write(before, survivors).parts]
+        if kept != before.parts:
+            self._publish(before, kept)
         self.sweep()
 
     def compact(self, max_revisions: int = 1) -> None:
         """Fold each partition with more than ``max_revisions`` into one, which can be read without a shuffle."""
-        if crowded := _crowded(self.parts(), max_revisions):
-            self._swap(crowded, self._merged(crowded, lambda rows: rows))
+        before = self._manifest()
+        if crowded := _crowded(before.parts, max_revisions):
+            folded = self._write(before, self._merged(crowded, lambda rows: rows))
+            self._publish(before, [*_without(before.parts, crowded), *folded.parts])
 
     def sweep(self) -> None:
         """Remove the folders that this run wrote and that are not, or no longer, part of the table."""
@@ -209,21 +224,19 @@ class Table:
         stored = (part for folder in self._folder.names() for part in self._parts_below(folder))
         return [f"{self._folder.path}/{part.folder}" for part in stored if part not in live]
 
-    def _state(self) -> tuple[int, list[Part]]:
-        number, manifest = self._manifests.latest()
-        return number, [self._part(folder) for folder in manifest.get("folders", [])]
+    def _manifest(self) -> Manifest:
+        number, recorded = self._manifests.latest()
+        return Manifest(number, [self._part(folder) for folder in recorded.get("folders", [])], recorded.get("batch"))
 
-    def _publish(self, number: int, parts: Sequence[Part], batch: str | None = None) -> None:
+    def _publish(self, before: Manifest, parts: Sequence[Part], batch: str | None = None) -> None:
+        """Make ``parts`` the table, unless another writer has changed it since ``before``."""
         layout = {"columns": dict(self.spec.columns), "period_days": self._period_days}
-        self._manifests.record(number, {**layout, "batch": batch, "folders": [part.folder for part in parts]})
-
-    def _swap(self, old: Sequence[Part], rows: DataFrame | None) -> None:
-        number, parts = self._state()
-        new = [] if rows is None else self._write(number + 1, rows).parts
-        self._publish(number + 1, [*_without(parts, old), *new])
+        content = {"batch": batch, "folders": [part.folder for part in parts]}
+        self._manifests.record(before.number + 1, layout | content)
 
-    def _write(self, number: int, rows: DataFrame) -> Revision:
-        spec, days = self.spec, self._period_days
+    def _write(self, before: Manifest, rows: DataFrame) -> Revision:
+        """Write the files of the next revision, which no reader sees yet."""
+        spec, days, number = self.spec, self._period_days, before.number + 1
         labels = {"group": F.col(spec.group) if spec.group else F.lit("all")}
         if spec.time:
             labels["epoch_day"] = window_number(spec.time, days * DAY_S) * days
@@ -277,6 +290,10 @@ class Table:
         return newest.union(select(self.scan(settled))) if settled else newest
 
 
+def _overlapping(parts: Sequence[Part], slices: Sequence[Slice]) -> list[Part]:
+    return [part for part in parts if any(map(part.overlaps, slices))]
+
+
 def _without(parts: Sequence[Part], others: Sequence[Part]) -> list[Part]:
     excluded = set(others)
     return [part for part in parts if part not in excluded]

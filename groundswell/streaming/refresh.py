@@ -101,8 +101,7 @@ def start_worker(
     """
     store = open_store(inputs, store_folder)
     if inputs.has("raw_points") and store.mark("backfilled") is None:
-        ingest.store_writes(store, ingest.log_writes(inputs["raw_points"]))
-        tiers.rebuild(store)
+        tiers.build(store, inputs["raw_points"])
         store.advance({"backfilled": datetime.now(UTC)})
     messages = folder_stream(inputs.spark, source, "discussion_messages") if isinstance(source, str) else source
     return start(messages, store, partial(job, inputs=inputs), restart_folder, interval_s)

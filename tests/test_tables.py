@@ -126,6 +126,17 @@ def test_partitions_are_folded_before_they_collect_many_revisions(table, rows, m
     assert numbers(table.read()) == [1, 2, 4, 13] and len(table.parts()) == 3
 
 
+def test_a_writer_that_was_overtaken_publishes_nothing(spark, table, rows, tmp_path, monkeypatch):
+    def overtaken(parts):
+        Table(spark, str(tmp_path), SPEC).upsert(rows(("a", KEPT, 30)))
+        return Table.scan(table, parts)
+
+    with monkeypatch.context() as racing, pytest.raises(ConcurrentWriteError):
+        racing.setattr(table, "scan", overtaken)
+        table.expire(BEFORE_NOON)
+    assert numbers(table.read()) == [1, 2, 4, 30]
+
+
 def test_a_table_is_not_opened_under_other_columns(spark, table, tmp_path):
     with pytest.raises(SchemaError):
         Table(spark, str(tmp_path), replace(SPEC, columns={**SPEC.columns, "n": "string"}))
