@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,6 @@ from groundswell.jobs.ingest import log_writes, store_writes
 from groundswell.operators.audits import tier_totals
 from groundswell.operators.points import latest_points
 from groundswell.operators.rollup import Stamps, cascade, revise_cascade, sharing_a_window
-from groundswell.operators.skew import fits_a_broadcast
 from groundswell.runtime import concurrently, literal_frame, materialize
 from groundswell.settings import KPI_RETENTION_S, Tier
 from groundswell.sources.store import KPIS, RAW_TIER, ROLLED_TIERS, Store
@@ -61,14 +61,22 @@ def _intact_stamps(store: Store) -> Stamps:
     return intact
 
 
+def _all_rows(rows: DataFrame, _: Tier) -> DataFrame:
+    return rows
+
+
 def _revise(
     store: Store,
     stamps: Mapping[Tier, Sequence[TimeRange]],
     is_new_point: Column,
     is_revised: Column,
-    narrow: Callable[[DataFrame, Tier], DataFrame] = lambda rows, _: rows,
+    narrow: Callable[[DataFrame, Tier], DataFrame] = _all_rows,
 ) -> Revision:
-    """Recompute each tier's windows around ``stamps`` from its source, and upsert those that are revised."""
+    """Recompute each tier's windows around ``stamps`` from its source, and upsert those that are revised.
+
+    ``is_new_point`` and ``is_revised`` are as in :func:`~groundswell.operators.rollup.revise_cascade`. ``narrow``
+    may drop, from the source rows of a tier, those of windows that are not revised.
+    """
 
     def read_for(tier: Tier, group: str | None) -> list[Slice]:
         return [Slice(span.before_rollup(tier.grain_s), group) for span in stamps[tier]]
@@ -128,15 +136,11 @@ def catch_up(store: Store, as_of: datetime) -> Revision:
 def repair(store: Store, written: Revision) -> Revision:
     """Revise the windows of all tiers that lie above the points which a write to the raw tier won.
 
-    Only the periods that the write reached are read, and for a small write only the rows that share a window
-    with it. A window whose source rows have partly expired keeps its value.
+    Only the periods that the write reached are read, and of those only the rows that share a window with it are
+    shuffled. A window whose source rows have partly expired keeps its value.
     """
     stamps = {tier: [period.after_rollup(*tier.grains_s) for period in written.periods] for tier in store.rolled_tiers}
-    is_small = bool(store[ROLLED_TIERS].parts()) and fits_a_broadcast(written.rows)
-
-    def narrow(rows: DataFrame, tier: Tier) -> DataFrame:
-        return sharing_a_window(rows, written.rows, tier) if is_small else rows
-
+    narrow = partial(sharing_a_window, points=written.rows) if store[ROLLED_TIERS].parts() else _all_rows
     return _revise(store, stamps, F.col("revision") == written.number, F.col("is_new"), narrow)
 
 

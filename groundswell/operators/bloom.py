@@ -1,0 +1,28 @@
+"""Thin out a large frame before its shuffle, with a Bloom filter of the keys that matter."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The filter is a table of at most this many 64-bit words, whatever the number of keys. It lets about 1% of
+# other rows pass at two million keys, and a fifth at ten million.
+WORDS = 2**19
+# Where the hash of a key holds the positions of its three bits within its word.
+BIT_FIELDS = (32, 40, 48)
+
+
+def _word_and_bits(key_hash: Column) -> tuple[Column, Column]:
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.shiftright(key_hash, field), 64).cast("int"))
+        for field in BIT_FIELDS
+    )
+    return F.pmod(key_hash, WORDS), first.bitwiseOR(second).bitwiseOR(third)
+
+
+def probably_among(rows: DataFrame, row_hash: Column, keys: DataFrame, key_hash: Column) -> DataFrame:
+    """All ``rows`` whose 64-bit hash is that of one of ``keys``, and a few others."""
+    word, bits = _word_and_bits(key_hash)
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = _word_and_bits(row_hash)
+    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "semi")

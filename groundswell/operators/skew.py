@@ -11,7 +11,7 @@ from groundswell.runtime import materialize
 
 ROWS_PER_TASK_SETTING = "spark.groundswell.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
-MAX_BROADCAST_ROWS = 300_000
+MAX_BROADCAST_ROWS = 100_000
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -19,14 +19,9 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def fits_a_broadcast(rows: DataFrame) -> bool:
-    """Count ``rows``, which must be narrow, and tell whether they are few enough to send to every executor."""
-    return rows.count() <= MAX_BROADCAST_ROWS
-
-
 def join_side(rows: DataFrame) -> DataFrame:
-    """Broadcast ``rows`` in a join if they are counted to be few, and shuffle them otherwise."""
-    return rows.hint("broadcast" if fits_a_broadcast(rows) else "merge")
+    """Broadcast ``rows``, which must be narrow, in a join if they are counted to be few; otherwise shuffle them."""
+    return rows.hint("broadcast" if rows.count() <= MAX_BROADCAST_ROWS else "merge")
 
 
 def _oversized_groups(rows: DataFrame, groups: Sequence[str]) -> DataFrame:

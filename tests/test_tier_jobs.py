@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from groundswell.jobs import ingest, tiers
-from groundswell.operators import skew
+from groundswell.operators import bloom
 from groundswell.operators.points import latest_points
 from groundswell.operators.rollup import cascade
 from groundswell.sources.store import RAW_TIER, ROLLED_TIERS
@@ -60,9 +60,9 @@ def test_a_scheduled_run_picks_up_late_rows_of_its_own_windows_only(built):
     assert_same_rows(built[ROLLED_TIERS].read().where("doi != 'new'"), before)
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_a_repair_rewrites_just_the_windows_above_winning_writes(built, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_limit)
+@pytest.mark.parametrize("filter_words", [1, bloom.WORDS])
+def test_a_repair_rewrites_just_the_windows_above_winning_writes(built, monkeypatch, filter_words):
+    monkeypatch.setattr(bloom, "WORDS", filter_words)
     rewritten, outranked = (next(row for row in LOG if row["doi"] == doi) for doi in ("busy", "unlisted"))
     late = [rewritten | {"seq": 9000, "length": None}, outranked | {"seq": -1}, write(9001, "Busy", ago(days=3))]
     for _ in range(2):
