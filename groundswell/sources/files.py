@@ -18,7 +18,7 @@ class Folder:
     """A folder and the entries below it, reached through the Hadoop file system of its path."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._entry("").getFileSystem(spark._jsc.hadoopConfiguration())
         self._created: set[str] = set()

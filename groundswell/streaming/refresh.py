@@ -74,13 +74,13 @@ def update_everything(store: Store, batch: Batch, inputs: Inputs, topic: Topic =
     now = _take_in_messages(store, batch)
     if now is None:
         return
-    due = {horizon: f"refreshed.{horizon.name}" for horizon in store.horizons}
-    due = {horizon: mark for horizon, mark in due.items() if horizon.tier.has_news(store.mark(mark), now)}
-    lookback = store.lookback(now, list(due)).materialized()
+    marks = {horizon: f"refreshed.{horizon.name}" for horizon in store.horizons}
+    due = [horizon for horizon in store.horizons if horizon.tier.has_news(store.mark(marks[horizon]), now)]
+    lookback = store.lookback(now, due).materialized()
     publish.publish_kpis(store, lookback)
     publish.publish_trends(store, lookback)
     publish.refresh_topic_table(store, store[SNAPSHOT].read(), inputs, topic)
-    store.advance(dict.fromkeys(due.values(), now))
+    store.advance({marks[horizon]: now for horizon in due})
     if now.time() >= DIGEST_TIME:
         publish.post_daily_digest(store, inputs, now, topic)
     # Expiring by the hour spares rewriting each tier's oldest partition after every batch.

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from groundswell import cli
 from groundswell.jobs.tiers import backfill, in_full
 from groundswell.plans import streams_sql
 from groundswell.schemas import INPUTS
@@ -130,15 +131,36 @@ def test_watermarked_windows_close_once_also_when_a_batch_is_replayed(spark, sto
     assert rows_of(store[live.LIVE_WINDOWS].read(), "ts", "score", "count") == [(ago(minutes=8), 7, 1)]
 
 
-def test_the_full_worker_also_posts_the_digest_and_expires_rows(spark, awkward_tables, tmp_path):
-    morning = NOW + timedelta(hours=6)
-    (tmp_path / "inbox").mkdir()
-    save_table(tmp_path / "inbox", "discussion_messages", [(1, morning, event("busy", morning.isoformat()))])
-    folders = [str(tmp_path / name) for name in ("inbox", "store", "restart")]
-    refresh.start_worker(Inputs(spark, awkward_tables), *folders, job=refresh.update_everything).awaitTermination()
+def test_a_running_stream_splits_a_backlog_and_picks_up_later_files(spark, store, tmp_path):
+    def deliver(seq):
+        save_table(tmp_path, "raw_points", [write(seq, "a", NOW)])
+        (tmp_path / "raw_points.parquet").rename(tmp_path / "inbox" / f"{seq}.parquet")
 
-    store = Store(spark, folders[1])
-    assert clock(store) == morning + timedelta(seconds=1)
+    (tmp_path / "inbox").mkdir()
+    for seq in (1, 2):
+        deliver(seq)
+    batches, log = {}, folder_stream(spark, str(tmp_path / "inbox"), "raw_points", max_batch_bytes=1)
+    query = start(log, store, lambda _, batch: batches.update({batch.name: batch.rows.count()}), f"{tmp_path}/r", 1)
+    query.processAllAvailable()
+    deliver(3)
+    query.processAllAvailable()
+    query.stop()
+    assert list(batches.values()) == [1, 1, 1]
+
+
+def test_the_full_worker_refreshes_what_is_due_posts_one_digest_and_expires_rows(spark, awkward_tables, tmp_path):
+    morning, store = NOW + timedelta(hours=6), Store(spark, f"{tmp_path}/store")
+    (tmp_path / "inbox").mkdir()
+    for minute in (0, 3):
+        arrival = morning + timedelta(minutes=minute)
+        message = (minute, arrival, event("busy", arrival.isoformat()))
+        save_table(tmp_path / "inbox", f"part-{minute}", [message], INPUTS["discussion_messages"])
+        folders = ["--inputs", awkward_tables, "--store", store.root, "--restart", f"{tmp_path}/restart"]
+        cli.main(["stream", f"{tmp_path}/inbox", *folders])
+
+    assert clock(store) == morning + timedelta(minutes=3, seconds=1)
+    runs = store[KPIS].read().groupBy("horizon").agg(F.count_distinct("computed_at"))
+    assert dict(rows_of(runs)) == {"currently": 2, "today": 2, "week": 1, "month": 1, "year": 1}
     ((oldest, newest),) = rows_of(store[RAW_TIER].read(), "min(ts)", "max(ts)")
     assert oldest == morning - timedelta(hours=7) and newest >= morning
-    assert not any(store[spec].read().isEmpty() for spec in (KPIS, TOPIC_TRENDS, OUTBOX))
+    assert store[OUTBOX].read().count() == 1 and not store[TOPIC_TRENDS].read().isEmpty()

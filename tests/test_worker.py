@@ -1,5 +1,6 @@
 """Publishing, the whole cycle and the command line. Names and titles are made up for the tests."""
 
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -7,8 +8,8 @@ import pytest
 from groundswell import cli
 from groundswell.jobs import ingest, publish, worker
 from groundswell.plans import kpis_sql, topics_sql, trends_sql
-from groundswell.schemas import INPUTS, SchemaError
-from groundswell.settings import CURRENTLY
+from groundswell.schemas import DIMENSIONS, INPUTS, SchemaError
+from groundswell.settings import CURRENTLY, HORIZONS
 from groundswell.sources.inputs import Inputs
 from groundswell.sources.store import HISTORY, KPIS, OUTBOX, REJECTED_MESSAGES, SNAPSHOT, Store
 from tests.support import (
@@ -82,6 +83,13 @@ def test_a_later_cycle_on_expired_tiers_ends_like_a_fresh_one(spark, awkward_tab
     assert store[HISTORY].read().select("computed_at").distinct().count() == 2
 
 
+def test_a_cycle_needs_neither_a_write_log_nor_horizon_settings(spark, awkward_tables, tmp_path):
+    for name in ("discussion_messages", *DIMENSIONS):
+        shutil.copy(f"{awkward_tables}/{name}.parquet", tmp_path)
+    store = worker.run_cycle(Inputs(spark, str(tmp_path)), f"{tmp_path}/store", NOW)
+    assert len(rows_of(worker.summary(store, NOW).where("tier_rows > 0"))) == len(HORIZONS)
+
+
 def test_a_missing_column_or_a_wrong_type_is_named(spark, tmp_path):
     save_table(tmp_path, "authors", [], {"id": "string"})
     save_table(tmp_path, "events", [], {**INPUTS["events"], "ts": "timestamp_ntz", "extra": "int"})
