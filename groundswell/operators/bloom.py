@@ -20,9 +20,10 @@ def _word_and_bits(key_hash: Column) -> tuple[Column, Column]:
     return F.pmod(key_hash, WORDS), first.bitwiseOR(second).bitwiseOR(third)
 
 
-def probably_among(rows: DataFrame, row_hash: Column, keys: DataFrame, key_hash: Column) -> DataFrame:
-    """All ``rows`` whose 64-bit hash is that of one of ``keys``, and a few others."""
+def sift(rows: DataFrame, row_hash: Column, keys: DataFrame, key_hash: Column) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those whose 64-bit hash may be that of one of ``keys``, and those whose hash is not."""
     word, bits = _word_and_bits(key_hash)
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    bloom = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     word, bits = _word_and_bits(row_hash)
-    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "semi")
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.time import shifted, window_end, within
-from groundswell.operators.bloom import probably_among
+from groundswell.operators.bloom import sift
 from groundswell.operators.points import POINT_IDENTITY, latest
 from groundswell.operators.ranking import aggregate_with_medians
 from groundswell.runtime import materialize, union_all
@@ -155,4 +155,5 @@ def _overlaid(new: DataFrame, stored: DataFrame, stamp: Column) -> DataFrame:
 def sharing_a_window(rows: DataFrame, tier: Tier, points: DataFrame) -> DataFrame:
     """The rows of ``tier``'s source that fall into a window above one of ``points``, and a few other windows' rows."""
     window_of_row = F.xxhash64("doi", window_end("ts", tier.grain_s))
-    return probably_among(rows, window_of_row, points, F.xxhash64("doi", window_end("ts", *tier.grains_s)))
+    sharing, _ = sift(rows, window_of_row, points, F.xxhash64("doi", window_end("ts", *tier.grains_s)))
+    return sharing

@@ -86,9 +86,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread_over_cores(source: DataFrame) -> DataFrame:
-    """Shuffle a freshly read frame if it has fewer partitions than there are cores, ahead of costly work per row."""
+    """Shuffle a freshly read frame of few partitions over all cores, ahead of costly work per row.
+
+    Spark cuts any input into about one partition per core, but those without a Parquet row group stay empty.
+    """
     cores = source.sparkSession.sparkContext.defaultParallelism
-    return source.repartition(cores) if source.rdd.getNumPartitions() < cores else source
+    return source.repartition(cores) if source.rdd.getNumPartitions() < 2 * cores else source
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -22,14 +22,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.functions.time import window_number, within
+from groundswell.operators.bloom import sift
 from groundswell.operators.points import latest
-from groundswell.runtime import empty_frame, session_setting
+from groundswell.runtime import empty_frame, session_setting, union_all
 from groundswell.schemas import Columns, SchemaError, ddl
 from groundswell.sources.files import Folder, Journal
 from groundswell.timeline import ALL_TIME, DAY_S, SECOND_US, TimeRange
 
 # An upsert first folds any partition that has collected more revisions than this.
 MAX_REVISIONS_PER_PARTITION = 24
+# Sifting out unchanged rows takes two more Spark jobs, which pays only if it spares shuffling this much.
+MIN_SPARED_BYTES = 32 * 2**20
 
 Selection = Callable[[DataFrame], DataFrame]
 
@@ -286,8 +289,23 @@ class Table:
         settled = _without(parts, revised)
         if not revised:
             return select(self.scan(settled))
-        newest = latest(select(self.scan(revised)), self.spec.keys, [*map(F.expr, self.spec.version), "revision"])
-        return newest.union(select(self.scan(settled))) if settled else newest
+        contested, uncontested = self._contested(revised, select)
+        newest = latest(contested, self.spec.keys, [*map(F.expr, self.spec.version), "revision"])
+        return union_all([newest, *uncontested, *([select(self.scan(settled))] if settled else [])])
+
+    def _contested(self, revised: Sequence[Part], select: Selection) -> tuple[DataFrame, list[DataFrame]]:
+        """The rows whose key may occur in several revisions, and frames of rows whose key cannot.
+
+        If a large first revision was changed only a little, most of its rows skip the shuffle this way.
+        """
+        first = list({part.partition: part for part in reversed(revised)}.values())
+        later = _without(revised, first)
+        first_bytes, later_bytes = (sum(self._folder.size(part.folder) for part in parts) for parts in (first, later))
+        if first_bytes - later_bytes < MIN_SPARED_BYTES:
+            return select(self.scan(revised)), []
+        changes, key = select(self.scan(later)), F.xxhash64(*self.spec.keys)
+        changed, unchanged = sift(select(self.scan(first)), key, changes, key)
+        return changed.unionByName(changes), [unchanged]
 
 
 def _overlapping(parts: Sequence[Part], slices: Sequence[Slice]) -> list[Part]:

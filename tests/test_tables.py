@@ -21,6 +21,13 @@ OLD, BORDER, KEPT, NEW = ago(days=9), ago(hours=20), ago(hours=3), NOW
 BEFORE_NOON = [Slice(TimeRange.before(ago(hours=12)), "a")]
 
 
+@pytest.fixture(params=["all_rows_shuffled", "unchanged_rows_sifted_out"])
+def any_table_size(request, monkeypatch):
+    """Run a test both ways in which revisions are merged."""
+    if request.param == "unchanged_rows_sifted_out":
+        monkeypatch.setattr(tables, "MIN_SPARED_BYTES", float("-inf"))
+
+
 @pytest.fixture
 def rows(spark):
     return lambda *values: frame(spark, SPEC.columns, values)
@@ -41,14 +48,14 @@ def stored_numbers(folder):
     return sorted(n for file in folder.rglob("*.parquet") for n in pq.ParquetFile(file).read()["n"].to_pylist())
 
 
-def test_an_upsert_replaces_by_key_without_touching_stored_files(table, rows, tmp_path):
+def test_an_upsert_replaces_by_key_without_touching_stored_files(table, rows, tmp_path, any_table_size):
     before, earlier_reader = files_below(tmp_path), table.read()
     written = table.upsert(rows(("a", KEPT, 30), ("a", NEW, 50)))
     assert numbers(table.read()) == [1, 2, 4, 30, 50] and numbers(written.rows) == [30, 50]
     assert before < files_below(tmp_path) and numbers(earlier_reader) == [1, 2, 3, 4]
 
 
-def test_a_declared_version_outranks_the_order_of_writing(spark, rows, tmp_path):
+def test_a_declared_version_outranks_the_order_of_writing(spark, rows, tmp_path, any_table_size):
     versioned = Table(spark, str(tmp_path), replace(SPEC, version=["n"]))
     for n in (9, 5):
         versioned.upsert(rows(("a", NEW, n)))
@@ -89,7 +96,7 @@ def test_a_failed_or_ambiguous_replacement_publishes_nothing(table, rows):
     assert numbers(table.read()) == [1, 2, 3, 4]
 
 
-def test_expiry_frees_the_storage_of_this_run_and_is_done_once(table, rows, tmp_path):
+def test_expiry_frees_the_storage_of_this_run_and_is_done_once(table, rows, tmp_path, any_table_size):
     table.upsert(rows(("a", KEPT, 30)))
     table.expire(BEFORE_NOON)
     after = files_below(tmp_path)
@@ -117,7 +124,7 @@ def test_a_later_run_removes_nothing_but_lists_what_is_obsolete(spark, table, tm
         Folder(spark, str(tmp_path)).remove(SPEC.name)
 
 
-def test_partitions_are_folded_before_they_collect_many_revisions(table, rows, monkeypatch):
+def test_partitions_are_folded_before_they_collect_many_revisions(table, rows, monkeypatch, any_table_size):
     monkeypatch.setattr(tables, "MAX_REVISIONS_PER_PARTITION", 2)
     for n in range(10, 14):
         table.upsert(rows(("a", KEPT, n)))
