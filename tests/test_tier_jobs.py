@@ -1,6 +1,6 @@
 """Keeping stored tiers right. A full cascade over all points is the yardstick throughout."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +89,16 @@ def test_expiry_keeps_the_row_on_the_border_and_a_second_run_changes_nothing(sto
     assert rows_of(store[RAW_TIER].read(), "seq") == [(2,), (3,)] and files_below(store.root) == after
 
 
+def test_points_dated_in_other_centuries_pass_through_all_tiers(store):
+    times = [datetime(year, 12, 31, 23, 59, 59, tzinfo=UTC) for year in (1500, 1969, 9000)]
+    first, late = ([write(seq, "a", ts, score=seq) for ts in times] for seq in (1, 2))
+    for rows in (first, late):
+        tiers.repair(store, take_in(store, rows))
+    assert_tiers_hold(store, late)
+    tiers.expire(store, NOW)
+    assert rows_of(store[RAW_TIER].read(), "ts", "score") == [(times[-1], 2)]
+
+
 def test_reconciliation_fails_on_a_lost_point_and_on_a_repeated_key(built):
     take_in(built, [write(9000, "busy", ago(minutes=1, seconds=0.25))])
     window = built[ROLLED_TIERS].read(group="week").limit(1).withColumn("ts", F.lit(ago(days=50)))
