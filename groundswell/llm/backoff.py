@@ -174,7 +174,8 @@ def _looked_up(blocks: DataFrame, model: NgramCounts) -> DataFrame:
         return ngrams.select(["block", "bucket"]).append_column("counts", _lists(counts, np.cumsum(lengths) - lengths))
 
     def gather(block: pa.Table) -> pa.Table:
-        return pa.table({"block": block["block"][:1], "counts": [_compressed(_flat(block.sort_by("bucket")["counts"]))]})
+        counts = _flat(block.sort_by("bucket")["counts"])
+        return pa.table({"block": block["block"][:1], "counts": [_compressed(counts)]})
 
     def one_pass(turn: int) -> DataFrame:
         ngrams = _exploded(blocks, model.partitioning, turn).drop("counts").groupBy("bucket")
@@ -202,7 +203,7 @@ def score_blocks(blocks: DataFrame, model: NgramCounts, leave_out: bool = False)
         lengths = np.array(block["lengths"])
         owner = np.repeat(np.arange(len(lengths)), lengths)
         grams, exists = _ngrams(block, order)
-        known = np.concatenate([_expanded(part) for part in found.sort_by("turn")["counts"].to_pylist()])
+        known = np.concatenate([np.empty(0, np.int64), *map(_expanded, found.sort_by("turn")["counts"].to_pylist())])
         counts, corpus = np.zeros(exists.shape, np.int64), np.full(len(owner), total_words)
         counts[exists] = known[np.unique(grams, return_inverse=True)[1]]
         if leave_out:
