@@ -2,7 +2,7 @@
 
 A line's *key* is the line without ASCII white space at its ends and with A-Z in lower case. Empty keys are never
 counted and their lines always stay. A *run* is a table of key hashes with their number of documents, bucketed and
-sorted by hash, so that merging with a run neither shuffles nor sorts it.
+sorted by hash, so that joining a batch with a run neither shuffles nor sorts it.
 """
 
 from __future__ import annotations
@@ -22,7 +22,16 @@ from groundswell.schemas import ddl
 from groundswell.sources.files import Folder, Journal
 
 RUN = {"hash": "binary", "n_docs": "bigint"}
-TRUST_SORTED_BUCKETS = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+
+
+@contextmanager
+def _merging(spark: SparkSession) -> Iterator[None]:
+    """Trust the order of runs, but not that their union is still bucketed: Spark 4.1 assumes so and then miscounts."""
+    with (
+        session_setting(spark, "spark.sql.unionOutputPartitioning", "false"),
+        session_setting(spark, "spark.sql.legacy.bucketedTableScan.outputOrdering", "true"),
+    ):
+        yield
 
 
 def _lines(text: str) -> Column:
@@ -81,9 +90,10 @@ class LineIndex:
         levels, merged = self.levels, []
         # Spark finds distinct strings by hashing, but compares binary values pair by pair.
         keys = hashed.select(F.explode(F.array_distinct(F.col("hashes").cast("array<string>"))).alias("hash"))
-        fresh = keys.dropna().groupBy(F.col("hash").cast("binary").alias("hash")).agg(F.count("*").alias("n_docs"))
-        fresh = fresh.repartition(self._buckets, "hash")
-        with session_setting(self._spark, TRUST_SORTED_BUCKETS, "true"):
+        tally = keys.dropna().groupBy(F.col("hash").cast("binary").alias("hash")).agg(F.count("*").alias("n_docs"))
+        # Stored, or the optimizer would join before it counts, and send all copies of a line to one task.
+        fresh = materialize(tally).repartition(self._buckets, "hash")
+        with _merging(self._spark):
             for run in sum(levels, []):
                 fresh = fresh.join(self._common(self._read(run)).hint("merge"), "hash", "left_anti")
             levels[0].append(self._write(fresh))
@@ -91,7 +101,7 @@ class LineIndex:
                 if len(level) >= self._fanout:
                     if depth + 1 == len(levels):
                         levels.append([])
-                    levels[depth + 1].append(self._write(self._summed(level)))
+                    levels[depth + 1].append(self._write(self._summed(level).repartition(self._buckets, "hash")))
                     merged += level
                     level.clear()
         settings = {"min_docs": self._min_docs, "buckets": self._buckets}
@@ -101,7 +111,8 @@ class LineIndex:
 
     def common_keys(self) -> DataFrame:
         """The ``hash`` of every common key."""
-        return materialize(self._common(self._summed(sum(self.levels, []))))
+        with _merging(self._spark):
+            return materialize(self._common(self._summed(sum(self.levels, []))))
 
     def _common(self, counts: DataFrame) -> DataFrame:
         return counts.where(F.col("n_docs") >= self._min_docs).select("hash")
