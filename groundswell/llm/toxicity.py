@@ -24,10 +24,10 @@ from groundswell.runtime import materialize
 WORD = r"[\p{L}\p{M}\p{N}]+"
 MAX_TRAINING_DOCS = 20_000
 MAX_FEATURES = 4096
-# The G statistic that a word reaches by chance once in a hundred times.
-MIN_EVIDENCE = 6.63
-# A word marks abuse if at least this share of the labelled documents that hold it are toxic.
-MARKER_PRECISION = 0.9
+# The G statistic that a word reaches by chance once in a thousand times.
+MIN_EVIDENCE = 10.83
+# A word marks abuse if at least so many, and such a share, of the labelled documents that hold it are toxic.
+MARKER_DOCS, MARKER_PRECISION = 5, 0.9
 STEPS = 600
 
 
@@ -90,7 +90,8 @@ def labelled_examples(
     worded = texts.select("doc_id", "grade", computed_once(F.array_distinct(_words()).alias("words")))
     # Copies and most near copies agree in their smallest word hashes.
     sketch = F.slice(F.sort_array(F.transform("words", lambda word: F.xxhash64(word))), 1, 6)
-    sample = materialize(worded.groupBy("grade", sketch.alias("sketch")).agg(F.min_by("words", "doc_id").alias("words")))
+    alike = worded.groupBy("grade", sketch.alias("sketch"))
+    sample = materialize(alike.agg(F.min_by("words", "doc_id").alias("words")))
 
     is_toxic = F.col("grade") > 0
     toxic, total = sample.agg(F.count_if(is_toxic), F.count("*")).first()
@@ -111,10 +112,11 @@ def labelled_examples(
     return Examples(words, rows.to_numpy(), columns.to_numpy(), held["grade"].to_numpy())
 
 
-def with_severity_grades(examples: Examples, steps: Sequence[int] = (3, 6)) -> Examples:
+def with_severity_grades(examples: Examples, steps: Sequence[int] = (2, 4)) -> Examples:
     """Refine yes-or-no labels: a toxic document gains a grade at each of ``steps`` different marker words."""
     is_toxic = examples.grades > 0
-    is_marker = examples.per_word(is_toxic) >= MARKER_PRECISION * examples.per_word(np.ones(len(is_toxic)))
+    holders = examples.per_word(np.ones(len(is_toxic)))
+    is_marker = examples.per_word(is_toxic) >= np.maximum(MARKER_PRECISION * holders, MARKER_DOCS)
     return replace(examples, grades=is_toxic * (1 + np.searchsorted(steps, examples.per_document(is_marker), "right")))
 
 
@@ -122,9 +124,10 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
-def fit(examples: Examples, penalty: float = 0.5) -> OrdinalModel:
-    """Maximise the likelihood of the grades less ``penalty`` times the sum of the weights, by projected Adam steps.
+def fit(examples: Examples, lasso: float = 0.02, ridge: float = 0.02) -> OrdinalModel:
+    """Maximise the likelihood of the grades under an elastic-net penalty, by projected Adam steps.
 
+    ``lasso`` drops needless words, and ``ridge`` shares weight between words that tend to come together.
     Without a toxic example the model has no thresholds, and finds every document clean.
     """
     grades, words = examples.grades, len(examples.words)
@@ -143,7 +146,8 @@ def fit(examples: Examples, penalty: float = 0.5) -> OrdinalModel:
         narrowness = 1 / np.expm1(np.diff(bounds))[grades]
         by_bound = np.bincount(grades, too_low + narrowness, top + 2)
         by_bound -= np.bincount(grades + 1, too_high + narrowness, top + 2)
-        return np.concatenate([examples.per_word(too_high - too_low) + penalty, np.cumsum(by_bound[top:0:-1])[::-1]])
+        by_weight = examples.per_word(too_high - too_low) + lasso + ridge * parameters[:words]
+        return np.concatenate([by_weight, np.cumsum(by_bound[top:0:-1])[::-1]])
 
     momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
