@@ -15,13 +15,14 @@ import os
 import struct
 import sys
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame
 
@@ -102,7 +103,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         described = json.load(file)
     model, splitter, added = described["model"], described["pre_tokenizer"] or {}, described["added_tokens"]
     extras = [described["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
-    extras += [model.get(key) for key in ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")]
+    extras += map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix"))
     extras += [token[key] for token in added for key in ("single_word", "lstrip", "rstrip")]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         raise ValueError(f"{file.name} is not a plain byte-level BPE tokenizer.")
@@ -240,6 +241,24 @@ class StreamingDecoder:
             yield self.feed(packed[start : start + CHUNK], final=start + CHUNK >= len(packed))
 
 
+def token_counter(vocabulary: Vocabulary) -> Callable[[str], int]:
+    """A function that gives the number of tokens of a text.
+
+    A text of one chunk needs no streaming, and tiktoken counts the same tokens about twice as fast.
+    """
+    ranks = {vocabulary.spelling[token]: rank for rank, token in enumerate(vocabulary.ids)}
+    specials = {content: len(ranks) + number for number, content in enumerate(vocabulary.specials)}
+    at_once = tiktoken.Encoding("", pat_str=vocabulary.word_pattern, mergeable_ranks=ranks, special_tokens=specials)
+    streaming = StreamingEncoder(vocabulary)
+
+    def count(text: str) -> int:
+        if len(text) <= CHUNK:
+            return len(at_once.encode(text, allowed_special="all"))
+        return sum(map(len, streaming.stream(text))) // ID_BYTES
+
+    return count
+
+
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``(doc_id, n_tokens, token_ids)`` for every row. A null or empty text has no tokens.
 
@@ -259,13 +278,13 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def token_lengths(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(doc_id, n_tokens)`` as in :func:`encode`, without ever holding the ids of a document."""
+    """``(doc_id, n_tokens)`` as in :func:`encode`, without keeping the ids."""
     shared = documents.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = StreamingEncoder(Vocabulary(**shared.value))
+        count = token_counter(Vocabulary(**shared.value))
         for batch in slices(batches):
-            lengths = [sum(map(len, encoder.stream(text))) // ID_BYTES for text in batch["text"].to_pylist()]
+            lengths = list(map(count, batch["text"].to_pylist()))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": lengths})
 
     texts = documents.select(documents["doc_id"].cast("bigint"), whole_text())
