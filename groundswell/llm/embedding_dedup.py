@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.llm.batches import counting_up, shuffle_partitions, slices
-from groundswell.llm.links import connected_components, deal_into_tiles, smallest_linked, tile_pairs
+from groundswell.llm.links import connected_components, deal_into_tiles, plan_tiles, smallest_linked, tile_pairs
 from groundswell.llm.multi_index import MultiIndex
 from groundswell.runtime import empty_frame, materialize
 from groundswell.schemas import ddl
@@ -118,7 +118,9 @@ def _findings(distinct: DataFrame, search: Search) -> DataFrame:
 
     visits = distinct.mapInArrow(visit, "group binary, node bigint, cell bigint, is_visitor boolean")
     entries = materialize(visits.select(F.struct("group", "cell").alias("bucket"), "node", "is_visitor"))
-    dealt = deal_into_tiles(entries, search.tile_size).join(distinct.hint("merge"), "node")
+    # Vectors are fetched last, so none travels to an empty cell. Adaptive execution splits the join of a crowded one.
+    planned = entries.join(plan_tiles(entries, search.tile_size).hint("shuffle_hash"), "bucket")
+    dealt = deal_into_tiles(planned).join(distinct.hint("merge"), "node")
     return materialize(tile_pairs(dealt, "node", "copies", "embedding").mapInArrow(verify, ddl(FINDINGS)))
 
 

@@ -1,8 +1,9 @@
 """Fuzzy keys from the binary Golay code.
 
 The code is perfect: every 23-bit word lies within three bits of exactly one of its 4,096 codewords. The keys of a
-word are the indices of the codewords that it and its one-bit neighbours decode to, which are at most six. Two words
-that differ in at most :data:`TOLERANCE` bits have a neighbour in common, and therefore a key.
+word are the indices of the codewords that it and its one-bit neighbours decode to, which are at most six. Words two
+bits apart have a neighbour in common, and therefore a key. Words one bit apart share the greater of their own two
+indices, so for them a word can do without the keys below its own.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from itertools import combinations
 import numpy as np
 
 LENGTH, CHECK_BITS, CORRECTS = 23, 11, 3
-TOLERANCE = 2
 # The generator polynomial x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 GENERATOR = 0b110001110101
 
@@ -38,9 +38,10 @@ def decode(words: np.ndarray) -> np.ndarray:
     return (words ^ ERRORS_BY_SYNDROME[_syndromes(words)]) >> CHECK_BITS
 
 
-def nearby_codewords(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of words of ``width`` bits, laid end to end, and the number that each word has."""
+def nearby_codewords(words: np.ndarray, width: int, errors: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that forgive one or two ``errors`` in words of ``width`` bits, end to end, and how many each has."""
     flips = np.array([0, *(1 << bit for bit in range(width))], np.int32)
-    indices = np.sort(decode(words.astype(np.int32)[:, None] ^ flips), axis=1)
-    is_new = np.diff(indices, axis=1, prepend=-1) > 0
-    return indices[is_new], is_new.sum(axis=1)
+    decoded = decode(words.astype(np.int32)[:, None] ^ flips)
+    indices = np.sort(decoded, axis=1)
+    is_key = (np.diff(indices, axis=1, prepend=-1) > 0) & ((indices >= decoded[:, :1]) | (errors > 1))
+    return indices[is_key], is_key.sum(axis=1)

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundswell.runtime import materialize
@@ -15,39 +15,48 @@ LINKS = "node bigint, parent bigint"
 LINKS_IN_MEMORY = 500_000
 
 
-def deal_into_tiles(entries: DataFrame, tile_size: int) -> DataFrame:
-    """Repeat each entry ``(bucket, node, is_visitor, ...)`` for the pairs of tiles that it takes part in.
-
-    The residents of a bucket are to meet each other and its visitors. Both are cut by hash into tiles of about
-    ``tile_size``, and each two that are to meet do so in exactly one pair of tiles ``(bucket, low, high)``. So a
-    bucket of any size becomes many small tasks. Buckets in which nobody meets are left out.
-    """
+def plan_tiles(entries: DataFrame, tile_size: float) -> DataFrame:
+    """The numbers of ``home_tiles`` and ``visitor_tiles`` of the buckets of ``(bucket, is_visitor)`` where two meet."""
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.count_if("is_visitor").alias("visitors"))
-    plan = sizes.where("size > 1 AND size > visitors").selectExpr(
-        "bucket",
-        f"ceil((size - visitors) / {tile_size}) AS home_tiles",
-        f"ceil(visitors / {tile_size}) AS visitor_tiles",
+    return materialize(
+        sizes.where("size > 1 AND size > visitors").select(
+            "bucket",
+            F.ceil((F.col("size") - F.col("visitors")) / tile_size).alias("home_tiles"),
+            F.ceil(F.col("visitors") / tile_size).alias("visitor_tiles"),
+        )
     )
+
+
+def deal_into_tiles(planned: DataFrame) -> DataFrame:
+    """Repeat each entry ``(bucket, node, is_visitor, ...)``, joined to its plan, for the pairs of tiles that it is in.
+
+    The residents of a bucket are to meet each other and its visitors. Both are cut into tiles by hash, and each two
+    that are to meet do so in exactly one pair of tiles ``(bucket, low, high)``. So a bucket of any size becomes many
+    small pieces of work.
+    """
     tile = "IF(is_visitor, home_tiles + pmod(xxhash64(node), visitor_tiles), pmod(xxhash64(node), home_tiles))"
     others = "sequence(0, home_tiles + IF(is_visitor, 0, visitor_tiles) - 1)"
-    # Against a stored plan, adaptive execution can split the join of a crowded bucket.
-    return (
-        entries.join(materialize(plan).hint("shuffle_hash"), "bucket")
-        .selectExpr(*entries.columns, f"{tile} AS tile", f"explode({others}) AS other")
-        .selectExpr(*entries.columns, "tile", "least(tile, other) AS low", "greatest(tile, other) AS high")
-    )
+    dealt = planned.selectExpr("*", f"{tile} AS tile", f"explode({others}) AS other")
+    return dealt.selectExpr("*", "least(tile, other) AS low", "greatest(tile, other) AS high")
 
 
 def tile_pairs(dealt: DataFrame, *fields: str) -> DataFrame:
-    """One row per pair of tiles, with the ``fields`` of their members in the arrays ``left`` and ``right``.
+    """One row per pair of tiles in which two meet, with the ``fields`` of the members in arrays ``left`` and ``right``.
 
     Where a tile meets itself, ``is_same`` holds and the arrays are equal.
     """
-    member, is_low, is_same = F.struct(*fields), F.col("tile") == F.col("low"), F.col("low") == F.col("high")
-    sides = [F.collect_list(F.when(is_low, member)).alias("left"), F.collect_list(F.when(~is_low, member)).alias("right")]
-    pairs = dealt.repartition("bucket", "low", "high").groupBy("bucket", "low", "high").agg(*sides)
-    right = F.when(is_same, F.col("left")).otherwise(F.col("right"))
-    return pairs.select(is_same.alias("is_same"), "left", right.alias("right")).where("size(left) * size(right) > 0")
+    pair, member = ["bucket", "low", "high"], F.struct(*fields)
+    is_low, is_same = F.col("tile") == F.col("low"), F.col("low") == F.col("high")
+    left, right = (F.collect_list(F.when(is_on_side, member)) for is_on_side in (is_low, ~is_low | is_same))
+    return (
+        dealt.repartition(*pair)
+        .withColumn("members", F.count("*").over(Window.partitionBy(*pair)))
+        .where("members > 1")
+        .groupBy(*pair)
+        .agg(left.alias("left"), right.alias("right"))
+        .where("size(left) > 0 AND size(right) > 0")
+        .select(is_same.alias("is_same"), "left", "right")
+    )
 
 
 def smallest_linked(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +94,7 @@ def _contracted(links: DataFrame) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return spanning_links((batch["node"].to_numpy(), batch["parent"].to_numpy()) for batch in batches)
 
-    return materialize(links.repartition("node").sortWithinPartitions("node").mapInArrow(contract, LINKS))
+    return materialize(links.distinct().repartition("node").sortWithinPartitions("node").mapInArrow(contract, LINKS))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -98,11 +107,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         links = _contracted(links)
         mentions = links.selectExpr("stack(2, node, parent, parent, NULL) AS (parent, above)")
+        # The work is done when every node with a parent has just that one, and no children.
         unsettled = materialize(
             mentions.groupBy("parent")
-            .agg(F.min("above").alias("grandparent"), F.max("above").alias("last"), F.expr("any(above IS NULL) AS inner"))
-            .where("grandparent IS NOT NULL AND (`inner` OR grandparent < last)")
-            .select("parent", "grandparent")
+            .agg(F.min("above").alias("grandparent"), F.expr("any(above IS NULL) OR min(above) < max(above) AS busy"))
+            .where("busy AND grandparent IS NOT NULL")
+            .drop("busy")
         )
         if unsettled.count() == 0:
             return links.groupBy("node").agg(F.min("parent").alias("component_id"))

@@ -1,8 +1,8 @@
 """Near-duplicate documents by SimHash (Charikar 2002), with candidates from Golay-code fuzzy hashing.
 
-A fingerprint is cut into three segments. A bucket takes from each segment either its exact bits, or one of its fuzzy
-keys, or nothing. By the pigeonhole principle a few such *layouts* cover every way of spreading the permitted errors
-over the segments, so no link is missed. For four bits a bucket is named by at least 33 bits.
+A fingerprint is cut into three segments. A bucket takes from each segment either its exact bits, or a Golay key that
+forgives one or two errors, or nothing. By the pigeonhole principle a few such *layouts* cover every way of spreading
+the permitted errors over the segments, so no link is missed. For four bits a bucket is named by at least 33 bits.
 """
 
 from __future__ import annotations
@@ -13,22 +13,25 @@ from itertools import islice, product, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundswell.llm import golay
 from groundswell.llm.batches import counting_up, packed_row, shuffle_partitions, slices
-from groundswell.llm.links import LINKS, connected_components, deal_into_tiles, spanning_links, tile_pairs
+from groundswell.llm.links import LINKS, connected_components, deal_into_tiles, plan_tiles, spanning_links, tile_pairs
+from groundswell.operators.skew import join_side
 from groundswell.runtime import materialize
 
 BITS, SEED = 64, 42
 # The lowest bit and the width of each segment.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 # The errors in a segment that a bucket forgives.
-EXACT, FUZZY, IGNORED = 0, golay.TOLERANCE, BITS
+EXACT, FUZZY, IGNORED = 0, (1, 2), BITS
 SHINGLES_AT_ONCE = 1 << 15
 PAIRS_AT_ONCE = 1 << 19
 TILE_SIZE = 256
+# One fingerprint in so many is counted to find the crowded buckets. That decides only how the work is split.
+CROWD_SAMPLING = 16
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -60,45 +63,63 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
 
 def layouts(max_distance: int) -> list[tuple[int, ...]]:
     """What each segment must forgive for all spreads of ``max_distance`` errors, without layouts that others cover."""
-    if not 0 <= max_distance < len(SEGMENTS) * (FUZZY + 1):
-        raise ValueError(f"The distance must lie between 0 and {len(SEGMENTS) * (FUZZY + 1) - 1}.")
-    spreads = (spread for spread in product(range(max_distance + 1), repeat=len(SEGMENTS)) if sum(spread) == max_distance)
-    needed = {tuple(min(way for way in (EXACT, FUZZY, IGNORED) if way >= errors) for errors in each) for each in spreads}
+    if not 0 <= max_distance < len(SEGMENTS) * (max(FUZZY) + 1):
+        raise ValueError("At this distance no segment is sure to be within reach of its fuzzy keys.")
+    needed = set()
+    for spread in product(range(max_distance + 1), repeat=len(SEGMENTS)):
+        if sum(spread) == max_distance:
+            layout = [errors if errors <= max(FUZZY) else IGNORED for errors in spread]
+            # An exact segment and one more are as selective as three fuzzy ones.
+            if EXACT in layout and IGNORED not in layout:
+                layout[layout.index(EXACT) - 1] = IGNORED
+            needed.add(tuple(layout))
     return sorted(one for one in needed if not any(np.less_equal(one, other).all() for other in needed - {one}))
 
 
-def _with_fuzzy_keys(distinct: DataFrame) -> DataFrame:
-    """Add to ``(bits, node)`` the value ``exact_i`` and the keys ``fuzzy_i`` of each segment ``i``."""
+def _with_keys(distinct: DataFrame) -> DataFrame:
+    """Add to ``(bits, node)`` the arrays ``keys_s_e`` of the keys that forgive ``e`` errors in segment ``s``."""
+    ways = list(product(range(len(SEGMENTS)), (EXACT, *FUZZY)))
+
+    def keys(bits: np.ndarray, segment: int, errors: int) -> pa.ListArray:
+        lowest, width = SEGMENTS[segment]
+        words = (bits >> lowest & (1 << width) - 1).astype(np.int32)
+        values, counts = golay.nearby_codewords(words, width, errors) if errors else (words, np.ones_like(words))
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), values)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, (lowest, width) in enumerate(SEGMENTS):
-                segment = (batch["bits"].to_numpy() >> lowest & (1 << width) - 1).astype(np.int32)
-                keys, counts = golay.nearby_codewords(segment, width)
-                fuzzy = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), keys)
-                batch = batch.append_column(f"exact_{number}", pa.array(segment)).append_column(f"fuzzy_{number}", fuzzy)
+            for segment, errors in ways:
+                batch = batch.append_column(f"keys_{segment}_{errors}", keys(batch["bits"].to_numpy(), segment, errors))
             yield batch
 
-    added = ", ".join(f"exact_{number} int, fuzzy_{number} array<int>" for number in range(len(SEGMENTS)))
+    added = ", ".join(f"keys_{segment}_{errors} array<int>" for segment, errors in ways)
     return distinct.select("bits", "node").mapInArrow(run, f"bits bigint, node bigint, {added}")
 
 
 def _buckets(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """One entry for every layout and every combination of a fingerprint's keys in it."""
+    """One entry for every combination of a fingerprint's keys that some layout takes.
+
+    Layouts that differ only in how much their fuzzy segments forgive form a *family*, which shares its buckets.
+    """
+
+    def keys(segment: int, errors: int) -> str:
+        return "array(0)" if errors == IGNORED else f"keys_{segment}_{errors}"
 
-    def keys(segment: int, forgives: int) -> Column:
-        ways = {EXACT: F.array(f"exact_{segment}"), FUZZY: F.col(f"fuzzy_{segment}"), IGNORED: F.array(F.lit(0))}
-        return ways[forgives].alias(f"key_{segment}")
+    def takes(layout: tuple[int, ...]) -> str:
+        return " AND ".join(f"array_contains({keys(at, errors)}, key_{at})" for at, errors in enumerate(layout))
 
+    widest = {layout: tuple(max(FUZZY) if way in FUZZY else way for way in layout) for layout in layouts(max_distance)}
+    families = sorted(set(widest.values()))
     choices = [
-        F.struct(F.lit(number).alias("layout"), *(keys(*choice) for choice in enumerate(layout)))
-        for number, layout in enumerate(layouts(max_distance))
+        F.struct(F.lit(number).alias("family"), *(F.expr(f"{keys(*way)} AS key_{way[0]}") for way in enumerate(family)))
+        for number, family in enumerate(families)
     ]
-    entries = _with_fuzzy_keys(distinct).select("bits", "node", F.inline(F.array(*choices)))
+    entries = _with_keys(distinct).select("*", F.inline(F.array(*choices)))
     parts = [f"key_{segment}" for segment in range(len(SEGMENTS))]
     for part in parts:
         entries = entries.withColumn(part, F.explode(part))
-    return entries.select(F.xxhash64("layout", *parts).alias("bucket"), "node", "bits", F.lit(False).alias("is_visitor"))
+    taken = entries.where(" OR ".join(f"family = {families.index(widest[one])} AND {takes(one)}" for one in widest))
+    return taken.select(F.xxhash64("family", *parts).alias("bucket"), "node", "bits", F.lit(False).alias("is_visitor"))
 
 
 def _close_pairs(tiles: pa.RecordBatch, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -134,7 +155,10 @@ def link_fingerprints(fingerprinted: DataFrame, max_distance: int = 4, tile_size
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return spanning_links(pairs for tiles in slices(batches) for pairs in _close_pairs(tiles, max_distance))
 
-    tiles = tile_pairs(deal_into_tiles(_buckets(distinct, max_distance), tile_size), "node", "bits")
+    counted = _buckets(distinct.where(F.xxhash64("bits") % CROWD_SAMPLING == 0), max_distance)
+    crowded = join_side(plan_tiles(counted, tile_size / CROWD_SAMPLING).where("home_tiles > 1"))
+    planned = _buckets(distinct, max_distance).join(crowded, "bucket", "left")
+    tiles = tile_pairs(deal_into_tiles(planned.fillna({"home_tiles": 1, "visitor_tiles": 0})), "node", "bits")
     components = connected_components(tiles.mapInArrow(verify, LINKS))
     labelled = distinct.join(components.hint("merge"), "node", "left")
     by_bits = materialize(labelled.select("bits", F.coalesce("component_id", "node").alias("component_id")))
