@@ -41,27 +41,49 @@ def stored_series(lookback: Lookback) -> DataFrame:
     return eligible.select(*SERIES, F.col("position").cast("int"), "ts", "score", "running_score")
 
 
-def dense_series(lookback: Lookback) -> DataFrame:
+def _first_window(lookback: Lookback) -> Column:
+    just_before_run = F.timestamp_micros(F.unix_micros("computed_at") - 1)
+    return window_number(just_before_run, lookback.setting("window_s")) - (SERIES_LENGTH - 1)
+
+
+def _window_sums(rows: DataFrame, lookback: Lookback, *aggregates: Column) -> DataFrame:
+    slot = (window_number("ts", lookback.setting("window_s")) - _first_window(lookback)).cast("int")
+    return rows.groupBy(*SERIES, slot.alias("slot")).agg(F.sum("score").alias("sum"), *aggregates)
+
+
+def _zero_filled(sums: DataFrame, lookback: Lookback, **aggregates: Column) -> DataFrame:
+    every_slot = F.sequence(F.lit(0), F.lit(SERIES_LENGTH - 1))
+    scores = F.transform(every_slot, lambda each: F.coalesce(F.try_element_at("sum_at", each), F.lit(0.0)))
+    further = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return (
+        sums.groupBy(*SERIES)
+        .agg(F.collect_list(F.struct("slot", "sum")).alias("sums"), *further)
+        .select(*SERIES, *aggregates, computed_once(F.map_from_entries("sums").alias("sum_at")))
+        .withColumns({"first_window": _first_window(lookback), "window_s": lookback.setting("window_s")})
+        .withColumn("scores", scores)
+        .drop("sum_at")
+    )
+
+
+def dense_series(lookback: Lookback, rows: DataFrame | None = None) -> DataFrame:
     """One row per eligible series with ``scores``: its sums in the last 60 windows that start before the run.
 
     Empty windows are 0. The newest window may be partial, and rows before the oldest count only towards
     eligibility. Rows are summed per window before they are collected, so a busy DOI gathers no more than others.
+    ``rows`` restricts the look-back to some of its series.
     """
-    width = lookback.setting("window_s")
-    just_before_run = F.timestamp_micros(F.unix_micros("computed_at") - 1)
-    first_window = window_number(just_before_run, width) - (SERIES_LENGTH - 1)
-    slot = (window_number("ts", width) - first_window).cast("int")
-    every_slot = F.sequence(F.lit(0), F.lit(SERIES_LENGTH - 1))
-    zero_filled = F.transform(every_slot, lambda each: F.coalesce(F.try_element_at("sum_at", each), F.lit(0.0)))
-    return (
-        lookback.rows.groupBy(*SERIES, slot.alias("slot"))
-        .agg(F.sum("score").alias("score"), F.count("*").alias("tier_rows"))
-        .groupBy(*SERIES)
-        .agg(F.sum("tier_rows").alias("tier_rows"), F.collect_list(F.struct("slot", "score")).alias("sums"))
-        .where(lookback.is_eligible)
-        .select(*SERIES, computed_once(F.map_from_entries("sums").alias("sum_at")))
-        .select(*SERIES, first_window.alias("first_window"), width.alias("window_s"), zero_filled.alias("scores"))
-    )
+    sums = _window_sums(lookback.rows if rows is None else rows, lookback, F.count("*").alias("tier_rows"))
+    counted = sums.withColumn("tier_rows", F.sum("tier_rows").over(Window.partitionBy(*SERIES)))
+    return _zero_filled(counted.where(lookback.is_eligible), lookback)
+
+
+def dense_and_stored_series(lookback: Lookback, rows: DataFrame) -> DataFrame:
+    """Like :func:`dense_series` for eligible ``rows`` whose series each fit one task, adding the ``stored_scores``.
+
+    These are the scores of the rows in time order. Both arrays come from one shuffle.
+    """
+    sums = _window_sums(rows.repartition(*SERIES), lookback, F.collect_list(F.struct("ts", "score")).alias("stored"))
+    return _zero_filled(sums, lookback, stored_scores=F.sort_array(F.flatten(F.collect_list("stored")))["score"])
 
 
 def series_windows(dense: DataFrame) -> DataFrame:

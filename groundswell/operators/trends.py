@@ -9,13 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.time import as_utc, seconds_between
+from groundswell.operators import long_series
+from groundswell.operators.blocks import to_blocks
 from groundswell.operators.forecast import with_forecast
 from groundswell.operators.lookback import RUN, SERIES, Lookback, RunTimes
 from groundswell.operators.points import POINT_IDENTITY, latest, latest_points
 from groundswell.operators.ranking import with_rank
 from groundswell.operators.rollup import tier_aggregates
-from groundswell.operators.series import dense_series, with_indicators
-from groundswell.operators.slopes import median_slopes
+from groundswell.operators.series import dense_and_stored_series, dense_series, with_indicators
+from groundswell.operators.skew import join_side, rows_per_task
+from groundswell.operators.slopes import median_slopes, slope_of
+from groundswell.runtime import materialize
 from groundswell.schemas import TIER_FIELDS, TREND_SCORES, TRENDS
 from groundswell.settings import Horizon
 
@@ -72,12 +76,18 @@ def trend_scores(lookback: Lookback) -> DataFrame:
 def trend_table(lookback: Lookback) -> DataFrame:
     """All 17 measures. A series that lacks one, because a field is null throughout, gives no row.
 
-    The rows are read several times, so pass stored tiers or a materialized look-back. The three parts end up
-    partitioned by series, so joining them takes no further shuffle.
+    A first pass takes the totals, which tell which series are eligible and how long they are. A second one gathers the
+    scores of just those. So pass stored tiers or a materialized look-back.
     """
-    totals = _fully_measured(lookback)
-    windowed = with_forecast(with_indicators(dense_series(lookback)))
-    measures = totals.join(windowed.hint("merge"), SERIES).join(median_slopes(lookback).hint("merge"), SERIES)
+    totals, scores = materialize(_fully_measured(lookback)), lookback.rows.select(*SERIES, "ts", "score")
+    is_long = F.col("tier_rows") > rows_per_task(totals.sparkSession)
+    gathered = dense_and_stored_series(lookback, scores.join(totals.where(~is_long), SERIES, "left_semi"))
+    series = gathered.select(*SERIES, "scores", slope_of("stored_scores"))
+    if not totals.where(is_long).isEmpty():
+        long = scores.join(join_side(totals.where(is_long).select(*SERIES, "tier_rows")), SERIES)
+        spread = dense_series(lookback, long).join(long_series.median_slopes(to_blocks(long)), SERIES)
+        series = series.unionByName(spread.select(*series.columns))
+    measures = totals.join(with_forecast(with_indicators(series)).hint("merge"), SERIES)
     return measures.withColumnsRenamed(PUBLISHED_NAMES).select(*TRENDS)
 
 

@@ -87,12 +87,12 @@ def sens_slope(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -
 
 
 def approx_sens_slope(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """A one-pass estimate of the Theil-Sen slope over a month of raw points.
+    """The Theil-Sen slope over a month of raw points, where a viral publication has too many pairs to list.
 
-    Short series get the exact slope. A long one gets the median of random pairs, the same ones on every run.
+    Counting inversions is cheap enough for the exact median at every length, so the estimate has no error.
     """
     lookback = scores_in(Inputs(spark, data_dir), [MONTH.on_raw_points()], as_of).materialized()
-    return slopes.estimated_slopes(lookback).select("doi", F.col("tier_rows").alias("points"), "slope")
+    return slopes.median_slopes(lookback).select("doi", F.col("tier_rows").alias("points"), "slope")
 
 
 def trend_significance(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:

@@ -9,14 +9,14 @@ from groundswell import runtime
 from groundswell.jobs.tiers import in_full
 from groundswell.operators.authors import bylines, lead_authors
 from groundswell.operators.events import parse_events, rejected_messages
-from groundswell.operators.lookback import stamps_read
+from groundswell.operators.lookback import Lookback, stamps_read
 from groundswell.operators.rollup import cascade
 from groundswell.operators.topics import leading_entities
 from groundswell.operators.trends import trend_table
 from groundswell.plans import series
 from groundswell.settings import HORIZONS, tiers_of
 from groundswell.sources.inputs import Inputs
-from tests.support import NOW, current_lookback, posts
+from tests.support import NOW, current_lookback, posts, save_table
 
 # Spark's size thresholds, scaled down to the tables of a test.
 AS_IF_HUGE = {
@@ -86,7 +86,14 @@ def test_a_payload_is_parsed_once(inputs, executed):
 def test_the_trend_table_has_no_pairwise_join_and_no_row_wise_python(spark, executed):
     plan = executed(trend_table(current_lookback(spark, posts("a", [1, 2, 3]))))
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
-    assert plan.count("ArrowEvalPython") == 2
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_after_its_totals_the_trend_table_reads_once_and_gathers_only_eligible_series(spark, tmp_path, executed):
+    save_table(tmp_path, "raw_points", posts("a", [1] * 11) + posts("too quiet", [1] * 10))
+    points = Inputs(spark, str(tmp_path))["raw_points"]
+    plan = executed(trend_table(Lookback.from_points(points, HORIZONS[:1], NOW)))
+    assert plan.count("FileScan") == 1 and plan.rindex("collect_list") < plan.index("LeftSemi")
 
 
 def test_a_cluster_never_gets_a_local_scratch_folder(spark, monkeypatch):

@@ -1,5 +1,6 @@
 """Slopes and trend tests against listing every pair."""
 
+import math
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from groundswell.functions import inversions
-from groundswell.operators import slopes
+from groundswell.operators import long_series, slopes
 from groundswell.plans.common_sql import POINTS
 from groundswell.plans.series import approx_sens_slope
 from tests.support import current_lookback, posts, rows_of, run_sql
@@ -30,13 +31,6 @@ def pair_slopes(y):
     return (y[later] - y[earlier]) / (later - earlier)
 
 
-def assert_near_the_median(found, series):
-    assert found.keys() == series.keys()
-    for doi, slope in found.items():
-        pairs = pair_slopes(series[doi])
-        assert max(np.mean(pairs < slope - 1e-9), np.mean(pairs > slope + 1e-9)) <= 0.52, doi
-
-
 def lookback_of(spark, series):
     return current_lookback(spark, [row for doi, scores in series.items() for row in posts(doi, scores)]).materialized()
 
@@ -76,16 +70,14 @@ def test_mann_kendall_of_series_of_any_length(spark, any_task_size):
     assert directions == ["increasing", "decreasing", "no trend"]
 
 
-def test_estimated_slopes_are_near_the_median_and_repeatable(spark, any_task_size):
-    series = {**SERIES, "very long": np.random.default_rng(6).gamma(2, 5, 1500)}
-    lookback = lookback_of(spark, series)
-    found = rows_of(slopes.estimated_slopes(lookback), "doi", "slope")
-    assert len(found) == len(series) and found == rows_of(slopes.estimated_slopes(lookback), "doi", "slope")
-    assert_near_the_median(dict(found), series)
+def test_pairs_are_counted_beyond_64_bits(spark):
+    points = 10**13 + 1
+    assert rows_of(spark.range(points, points + 1).select(long_series.pair_count("id"))) == [(math.comb(points, 2),)]
 
 
-def test_estimated_slopes_of_the_awkward_month(spark, awkward_tables):
+def test_the_slopes_of_the_awkward_month_are_the_same_at_any_task_size(spark, awkward_tables, any_task_size):
     statement = f"""WITH {POINTS} SELECT doi, list(score ORDER BY ts) AS scores FROM points
         WHERE ts >= '2024-01-01' AND ts < '2024-01-31' GROUP BY doi HAVING count(*) > 30"""
     series = {row["doi"]: np.array(row["scores"]) for row in run_sql(statement, awkward_tables).to_pylist()}
-    assert_near_the_median(dict(rows_of(approx_sens_slope(spark, awkward_tables), "doi", "slope")), series)
+    medians = {doi: pytest.approx(np.median(pair_slopes(y)), abs=1e-12) for doi, y in series.items()}
+    assert dict(rows_of(approx_sens_slope(spark, awkward_tables), "doi", "slope")) == medians
