@@ -1,4 +1,4 @@
-"""A relational database reached over JDBC, for the publication catalogue and the trend snapshot."""
+"""A relational database reached over JDBC, for the publication catalogue, the trend snapshot and the topic table."""
 
 from __future__ import annotations
 
@@ -10,52 +10,74 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from groundswell.runtime import is_single_process
 
 URL_SETTING = "spark.groundswell.databaseUrl"
-# Tables written here carry a hash of their key, by which several connections share a read.
-SHARD, SHARDS = "shard", 1024
 STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC ``url`` with its connection ``properties``, used over at most ``connections`` at a time."""
+    """A JDBC ``url`` with its connection ``properties``, used over at most ``connections`` at a time.
+
+    ``names`` gives the database's own name for any table of this library. ``split_by`` says per table how connections
+    share its rows: by ranges of an integer column, or by a list of predicates of which every row meets exactly one.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 4
+    names: Mapping[str, str] = field(default_factory=dict)
+    split_by: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
 
     def read(self, table: str) -> DataFrame:
-        """A whole table, in parallel if it has a shard column."""
-        options = {"url": self.url, "dbtable": table, "fetchsize": 10_000, **self.properties}
-        rows = self.spark.read.load(format="jdbc", **options)
-        if SHARD not in rows.columns:
-            return rows
-        shares = {"partitionColumn": SHARD, "lowerBound": 0, "upperBound": SHARDS, "numPartitions": self.connections}
-        return self.spark.read.load(format="jdbc", **options, **shares).drop(SHARD)
-
-    def load_if_empty(self, table: str, rows: DataFrame, key: str) -> None:
+        """A whole table, with its column names in lower case. By default it is split by its first integer column."""
+        name, options = self.names.get(table, table), {"fetchsize": "10000", **self.properties}
+        rows = self.spark.read.jdbc(self.url, name, properties=options)
+        integers = (column.name for column in rows.schema if isinstance(column.dataType, IntegralType))
+        split = self.split_by.get(table) or next(integers, None)
+        if isinstance(split, str):
+            column = next(column for column in rows.columns if column.lower() == split.lower())
+            lowest, highest = self._numbers(name, f'MIN("{column}")', f'MAX("{column}")')
+            rows = self.spark.read.jdbc(self.url, name, column, lowest, highest, self.connections, properties=options)
+        elif split:
+            rows = self.spark.read.jdbc(self.url, name, predicates=list(split), properties=options)
+        return rows.toDF(*map(str.lower, rows.columns))
+
+    def load_if_empty(self, table: str, rows: DataFrame) -> None:
         """Fill ``table`` with ``rows``, all or nothing, if it is missing or empty; otherwise leave it alone."""
-        self._writer(table, rows.limit(0), key).mode("ignore").save()
+        self._writer(self.names.get(table, table), rows.limit(0)).mode("ignore").save()
         if self.read(table).isEmpty():
-            with self._staged(table, rows, key) as staging:
-                self._transact([_copy_statement(staging, table, rows.columns)])
+            self.replace(table, rows)
 
-    def replace_groups(self, table: str, rows: DataFrame, key: str, group: str) -> None:
-        """Replace all rows of each ``group`` that occurs in ``rows``, all or nothing. A missing table is created."""
+    def replace(self, table: str, rows: DataFrame, group: str | None = None) -> None:
+        """Replace the table's rows, or those of each ``group`` that occurs in ``rows``, all or nothing.
+
+        A missing table is created. One that exists keeps its definition, and takes the columns that it has.
+        """
         # Spark's usual type for text is a large object in some databases, and those cannot be compared.
-        types = {"createTableColumnTypes": f"`{group}` VARCHAR(255)"}
-        self._writer(table, rows.limit(0), key).mode("ignore").save(**types)
-        with self._staged(table, rows, key, **types) as staging:
-            clear = f'DELETE FROM {table} WHERE "{group}" IN (SELECT DISTINCT "{group}" FROM {staging})'
-            self._transact([clear, _copy_statement(staging, table, rows.columns)])
+        types = {"createTableColumnTypes": f"`{group}` VARCHAR(255)"} if group else {}
+        name = self.names.get(table, table)
+        self._writer(name, rows.limit(0)).mode("ignore").save(**types)
+        stored = self.spark.read.jdbc(self.url, name, properties=dict(self.properties)).columns
+        targets = {column.lower(): f'"{column}"' for column in stored if column.lower() in rows.columns}
+        with self._staged(name, rows.select(*targets), **types) as staging:
+            replaced = f' WHERE {targets[group]} IN (SELECT DISTINCT "{group}" FROM {staging})' if group else ""
+            sources = ", ".join(f'"{column}"' for column in targets)
+            copy = f"INSERT INTO {name} ({', '.join(targets.values())}) SELECT {sources} FROM {staging}"
+            self.transact([f"DELETE FROM {name}{replaced}", copy])
+
+    def transact(self, statements: Sequence[str]) -> None:
+        """Run statements in one transaction."""
+        with self._transaction() as statement:
+            for text in statements:
+                statement.executeUpdate(text)
 
     @contextmanager
-    def _staged(self, table: str, rows: DataFrame, key: str, **options: str) -> Iterator[str]:
+    def _staged(self, table: str, rows: DataFrame, **options: str) -> Iterator[str]:
         """A temporary table that tasks have filled with exactly ``rows``, for one transaction to take over.
 
         A task that is retried after it committed inserts its rows twice. The count reveals that, and the load
@@ -64,31 +86,25 @@ class Database:
         expected = rows.count()
         for _ in range(STAGING_ATTEMPTS):
             staging = f"{table}_{uuid.uuid4().hex[:12]}"
-            self._writer(staging, rows.limit(0), key).save(**options)
+            self._writer(staging, rows.limit(0)).save(**options)
             try:
-                self._writer(staging, rows, key).mode("append").save()
-                if self._count(staging) == expected:
+                self._writer(staging, rows).mode("append").save()
+                if self._numbers(staging, "COUNT(*)") == [expected]:
                     yield staging
                     return
             finally:
-                self._transact([f"DROP TABLE {staging}"])
+                self.transact([f"DROP TABLE {staging}"])
         raise RuntimeError(f"The rows for {table} could not be staged exactly once, so it was left as it was.")
 
-    def _writer(self, table: str, rows: DataFrame, key: str) -> DataFrameWriter:
-        sharded = rows.withColumn(SHARD, F.pmod(F.hash(key), F.lit(SHARDS)))
-        writer = sharded.write.format("jdbc").option("numPartitions", self.connections)
+    def _writer(self, table: str, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.format("jdbc").option("numPartitions", self.connections)
         return writer.options(url=self.url, dbtable=table, **self.properties)
 
-    def _count(self, table: str) -> int:
+    def _numbers(self, table: str, *aggregates: str) -> list[int]:
         with self._transaction() as statement:
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
+            result = statement.executeQuery(f"SELECT {', '.join(aggregates)} FROM {table}")
             result.next()
-            return result.getLong(1)
-
-    def _transact(self, statements: Sequence[str]) -> None:
-        with self._transaction() as statement:
-            for text in statements:
-                statement.executeUpdate(text)
+            return [result.getLong(place + 1) for place in range(len(aggregates))]
 
     @contextmanager
     def _transaction(self) -> Iterator[Any]:
@@ -108,11 +124,6 @@ class Database:
             connection.close()
 
 
-def _copy_statement(source: str, target: str, columns: Sequence[str]) -> str:
-    names = ", ".join(f'"{column}"' for column in (*columns, SHARD))
-    return f"INSERT INTO {target} ({names}) SELECT {names} FROM {source}"
-
-
 @contextmanager
 def connect(spark: SparkSession, url: str | None = None, **properties: str) -> Iterator[Database]:
     """The database at ``url``, or else the one that ``spark.groundswell.databaseUrl`` names.

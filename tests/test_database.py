@@ -1,15 +1,19 @@
 """Publishing over JDBC, with an embedded database that opens no port."""
 
+import shutil
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from groundswell.jobs import publish
+from groundswell.jobs import worker
+from groundswell.schemas import TREND_MEASURES
 from groundswell.sources.database import Database, connect
 from groundswell.sources.inputs import Inputs
-from groundswell.sources.store import SNAPSHOT
-from tests.support import assert_same_rows, current_lookback, frame, posts, rows_of
+from groundswell.sources.store import SNAPSHOT, TOPIC_TRENDS, Store
+from groundswell.streaming import refresh
+from tests.support import NOW, assert_same_rows, frame, rows_of
 
 COLUMNS = {"doi": "string", "duration": "string", "score": "double"}
 
@@ -21,14 +25,14 @@ def database(spark):
 
 
 def publish_scores(database, *rows):
-    database.replace_groups("scores", frame(database.spark, COLUMNS, rows), key="doi", group="duration")
+    database.replace("scores", frame(database.spark, COLUMNS, rows), group="duration")
 
 
 def test_the_catalogue_comes_back_unchanged_and_is_loaded_once(spark, database, tmp_path):
     rows = [("a ", date(2020, 2, 29), 2020, 2**62, "📈 é\n" * 20_000)]
     rows += [("a", None, None, None, None), ("", None, 1, 0, "")]
     for loaded in (rows, rows[:1]):
-        database.load_if_empty("publications", frame(spark, "publications", loaded), key="doi")
+        database.load_if_empty("publications", frame(spark, "publications", loaded))
     inputs = Inputs(spark, str(tmp_path), database)
     inputs.check("publications")
     assert_same_rows(inputs["publications"], frame(spark, "publications", rows))
@@ -41,29 +45,60 @@ def test_a_run_replaces_its_own_horizon_only(database):
     assert rows_of(database.read("scores")) == [("a", "week", 3), ("c", "today", 4)]
 
 
-def test_a_failed_swap_keeps_the_old_rows(spark, database):
+@pytest.mark.parametrize("group", ["duration", None])
+def test_a_failed_swap_keeps_the_old_rows(spark, database, group):
+    database.transact(["CREATE TABLE scores (doi VARCHAR(9), duration VARCHAR(9), score DOUBLE CHECK (score > 0))"])
     publish_scores(database, ("a", "today", 1))
-    misfit = frame(spark, {**COLUMNS, "unknown": "int"}, [("b", "today", 2, 0)])
     with pytest.raises(Py4JJavaError):
-        database.replace_groups("scores", misfit, key="doi", group="duration")
+        database.replace("scores", frame(spark, COLUMNS, [("b", "today", 2), ("c", "today", -2)]), group)
     assert rows_of(database.read("scores")) == [("a", "today", 1)]
 
 
+@pytest.mark.parametrize(("split", "tasks"), [(None, 4), ("age", 4), (["name < 'n5'", "name >= 'n5'"], 2)])
+def test_a_table_of_others_is_read_over_several_connections(database, split, tasks):
+    rows = [(f"n{number}", number, -number) for number in range(9)]
+    insert = f"INSERT INTO people VALUES {', '.join(map(str, rows))}, ('none', NULL, NULL)"
+    database.transact(["CREATE TABLE people (name VARCHAR(9), id BIGINT, age INT)", insert])
+    read = replace(database, names={"authors": "people"}, split_by={"authors": split}).read("authors")
+    assert rows_of(read) == [*rows, ("none", None, None)] and read.rdd.getNumPartitions() == tasks
+
+
 def test_rows_that_a_retried_task_staged_twice_are_loaded_again(database, monkeypatch):
     writer, doubled = Database._writer, []
 
-    def doubling_once(self, table, rows, key):
+    def doubling_once(self, table, rows):
         if not doubled and not rows.isEmpty():
             doubled.append(table)
             rows = rows.union(rows)
-        return writer(self, table, rows, key)
+        return writer(self, table, rows)
 
     monkeypatch.setattr(Database, "_writer", doubling_once)
     publish_scores(database, ("a", "today", 1))
     assert doubled and rows_of(database.read("scores")) == [("a", "today", 1)]
 
 
-def test_the_whole_snapshot_can_be_mirrored(spark, store, database):
-    publish.publish_trends(store, current_lookback(spark, posts("a", [1, 5, 2])))
-    publish.sync_snapshot(store, database)
-    assert_same_rows(database.read(SNAPSHOT.name), store[SNAPSHOT].read())
+@pytest.mark.parametrize("continuous", [False, True])
+def test_the_worker_publishes_into_a_snapshot_table_of_others(spark, database, awkward_tables, tmp_path, continuous):
+    measures = ", ".join(f'"{name}" {kind}' for name, kind in TREND_MEASURES.items())
+    database = replace(database, names={SNAPSHOT.name: "trending", TOPIC_TRENDS.name: "trending_covid"})
+    database.transact(
+        [
+            f"CREATE TABLE trending (duration VARCHAR(20), publication_doi VARCHAR(99), {measures})",
+            """INSERT INTO trending (publication_doi, duration, "score") VALUES ('old', 'today', 1), ('x', 'age', 2)""",
+        ]
+    )
+    database.load_if_empty("publications", Inputs(spark, awkward_tables)["publications"])
+    inputs, store = Inputs(spark, awkward_tables, database, ["publications"]), Store(spark, f"{tmp_path}/store")
+    if continuous:
+        (tmp_path / "inbox").mkdir()
+        shutil.copy(f"{awkward_tables}/discussion_messages.parquet", tmp_path / "inbox")
+        folders = (f"{tmp_path}/inbox", store.root, f"{tmp_path}/restart")
+        refresh.start_worker(inputs, *folders, job=refresh.update_everything).awaitTermination()
+    else:
+        worker.run_cycle(inputs, store.root, NOW)
+
+    snapshot, topic = database.read(SNAPSHOT.name), database.read(TOPIC_TRENDS.name)
+    assert snapshot.columns == ["duration", "publication_doi", *TREND_MEASURES] and not topic.isEmpty()
+    assert rows_of(snapshot.where("duration = 'age'"), "publication_doi") == [("x",)]
+    assert_same_rows(snapshot.where("duration != 'age'"), store[SNAPSHOT].read().select(snapshot.columns))
+    assert_same_rows(topic, store[TOPIC_TRENDS].read().drop("computed_at", "topic"))
