@@ -1,6 +1,18 @@
 """The results of :mod:`groundswell.plans.audits` in DuckDB SQL."""
 
-from groundswell.plans.common_sql import AUTHORED, ENGAGEMENT, LEADERS, RUNS_AT_T, TIERS, age, plus, query, stamp
+from groundswell.plans.common_sql import (
+    AUTHORED,
+    ENGAGEMENT,
+    LEADERS,
+    RUNS_AT_T,
+    TIER_CHAIN,
+    TIERS,
+    T,
+    age,
+    plus,
+    query,
+    stamp,
+)
 
 DEADLINE = plus(stamp("ts", 240), 6)
 
@@ -67,3 +79,31 @@ TREND_DROPOUTS = query(
             WHEN doi NOT IN (SELECT publication_doi FROM authored) THEN 'no_author' END AS reason, score
     FROM scores WHERE horizon = 'today' AND reason IS NOT NULL""",
 )
+
+_STAMPS = {"currently": "w.ts"}
+for _tier, _finer, _grain in TIER_CHAIN:
+    _STAMPS[_tier] = f"make_timestamptz((epoch_us({_STAMPS[_finer]}) // {_grain}000000 + 1) * {_grain}000000)"
+
+SCHEDULE_REPLAY_AUDIT = query(
+    f"""schedule AS (
+        SELECT name, {plus(T, "unnest(range(first_s, 86400, every_s)) - 86400")} AS computed_at
+        FROM (VALUES ('currently', 15, 180), ('today', 75, 600), ('week', 1515, 3600), ('month', 315, 10800),
+            ('year', 7455, 86400)) v(name, first_s, every_s))""",
+    f"""stamped AS (
+        SELECT *, CASE name {" ".join(f"WHEN {tier!r} THEN {time}" for tier, time in _STAMPS.items())} END AS stamp
+        FROM raw_points w, horizons WHERE doi IS NOT NULL)""",
+    f"""known AS (
+        SELECT * FROM stamped JOIN schedule USING (name), (VALUES ('live'), ('final')) v(side)
+        WHERE stamp < computed_at AND computed_at <= {plus("stamp", "lookback_s")}
+            AND (side = 'final' OR written_at < computed_at)
+        QUALIFY row_number() OVER (PARTITION BY side, name, computed_at, doi, ts ORDER BY seq DESC) = 1)""",
+    f"""charts AS (
+        SELECT *, rank() OVER (PARTITION BY side, duration, computed_at ORDER BY score DESC) AS place FROM (
+            SELECT side, name AS duration, computed_at, doi,
+                sum(score * exp(decay_per_s * {age("stamp", "computed_at")})) AS score
+            FROM known GROUP BY ALL HAVING count(DISTINCT stamp) > max(min_count)))""",
+    """SELECT duration, computed_at, doi, l.score AS live_score, l.place AS live_rank,
+        f.score AS final_score, f.place AS final_rank
+    FROM (FROM charts WHERE side = 'live') l
+    FULL JOIN (FROM charts WHERE side = 'final') f USING (duration, computed_at, doi)""",
+)

@@ -129,5 +129,14 @@ HORIZONS = chain_horizons(
 )
 CURRENTLY, TODAY, WEEK, MONTH, YEAR = HORIZONS
 
+# When trends are run: per horizon, the second of the UTC day of its first run and the seconds between runs.
+TREND_SCHEDULE = {
+    "currently": (15, 3 * MINUTE_S),
+    "today": (MINUTE_S + 15, 10 * MINUTE_S),
+    "week": (25 * MINUTE_S + 15, HOUR_S),
+    "month": (5 * MINUTE_S + 15, 3 * HOUR_S),
+    "year": (2 * HOUR_S + 4 * MINUTE_S + 15, DAY_S),
+}
+
 # The topic of the daily digest, with the fixed lines of its post.
 COVID = Topic("COVID-19", "Todays trending COVID-19 papers:", "https://t.example/hot3")
