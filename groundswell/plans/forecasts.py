@@ -49,10 +49,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str, as_of: datetime = RUN_
     return forecast.backtest(series_in(Inputs(spark, data_dir), [TODAY], as_of), first_origin=48)
 
 
-def store_parity_forecast(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """The curve-fit ``forecast`` that continues a history migrated from a time-series store.
+def curve_fit_forecast(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """A second opinion on the next window: the ``forecast`` of a damped curve fitted to each whole series.
 
-    Beside it stand this library's own ``projected_change`` and the ``jump`` that switching to it would cause.
+    Beside it stand the published ``projected_change`` and the ``jump`` between the two, which shows how much a
+    forecast owes to its method. It does not reproduce the forecasts of any other system.
     """
     inputs = Inputs(spark, data_dir)
     own = forecast.with_forecast(series_in(inputs, inputs.horizons(), as_of))

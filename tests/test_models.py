@@ -82,7 +82,7 @@ def test_the_curve_forecast_predicts_the_held_out_end_of_lines_and_of_the_models
 
 def test_the_curve_fits_noisy_series_at_least_as_well_as_a_line(spark, awkward_tables, awkward_series):
     fitted = rows_of(forecast.with_curve_forecast(dense(spark, bursts(30))), "doi", "sse")
-    fitted += rows_of(forecasts.store_parity_forecast(spark, awkward_tables).where("horizon = 'week'"), "doi", "sse")
+    fitted += rows_of(forecasts.curve_fit_forecast(spark, awkward_tables).where("horizon = 'week'"), "doi", "sse")
     for (_, sse), scores in zip(fitted, [*bursts(30), *awkward_series], strict=True):
         line = np.polyval(np.polyfit(np.arange(59), scores[1:], 1), np.arange(59))
         assert sse <= np.square(scores[1:] - line).sum() + 1e-6
