@@ -15,8 +15,8 @@ from groundswell.runtime import build_session
 from groundswell.settings import Horizon
 from groundswell.sources.database import URL_SETTING, Database
 from groundswell.sources.inputs import Inputs
-from groundswell.sources.store import SNAPSHOT, STANDARD_TABLES, Store
-from groundswell.sources.streams import kafka_stream
+from groundswell.sources.store import STANDARD_TABLES, Store
+from groundswell.sources.streams import MAX_BATCH_BYTES, MAX_BATCH_MESSAGES, folder_stream, kafka_stream
 from groundswell.streaming import refresh
 from groundswell.timeline import floor_time
 
@@ -30,10 +30,10 @@ def _store(inputs: Inputs, options: Namespace) -> Store:
 
 
 def _chosen_horizons(store: Store, options: Namespace) -> list[Horizon]:
-    known = {horizon.name: horizon for horizon in store.horizons}
-    if unknown := set(options.horizon) - set(known):
-        raise SystemExit(f"Unknown horizons {sorted(unknown)}; choose from {list(known)}.")
-    return [known[name] for name in options.horizon or known]
+    try:
+        return store.horizons_named(options.horizon)
+    except ValueError as fault:
+        raise SystemExit(str(fault)) from None
 
 
 def _deliver(rows: DataFrame, options: Namespace) -> None:
@@ -49,11 +49,11 @@ def run_cycle(inputs: Inputs, options: Namespace) -> None:
 
 
 def run_ingest(inputs: Inputs, options: Namespace) -> None:
-    """Load the message backlog into the raw tier and quarantine invalid messages."""
+    """Load the new messages and writes into the raw tier and quarantine invalid messages."""
     store = _store(inputs, options)
-    written = ingest.store_messages(store, inputs["discussion_messages"])
+    ingest.take_in_new(store, inputs)
     if options.repair:
-        tiers.repair(store, written)
+        tiers.roll_up_new(store)
 
 
 def run_rollup(inputs: Inputs, options: Namespace) -> None:
@@ -70,12 +70,11 @@ def run_kpis(inputs: Inputs, options: Namespace) -> None:
 
 
 def run_trends(inputs: Inputs, options: Namespace) -> None:
-    """Publish trends to the snapshot, the history and any database, and refresh the topic table."""
+    """Publish trends to the snapshot and the history and refresh the topic table, in any database as well."""
     store = _store(inputs, options)
-    publish.publish_trends(store, store.lookback(options.as_of, _chosen_horizons(store, options)).materialized())
-    if inputs.database:
-        publish.sync_snapshot(store, inputs.database)
-    publish.refresh_topic_table(store, store[SNAPSHOT].read(), inputs)
+    lookback = store.lookback(options.as_of, _chosen_horizons(store, options)).materialized()
+    publish.publish_trends(store, lookback, inputs.database)
+    publish.publish_topic(store, inputs)
 
 
 def run_digest(inputs: Inputs, options: Namespace) -> None:
@@ -89,10 +88,10 @@ def run_expire(inputs: Inputs, options: Namespace) -> None:
 
 
 def run_compact(inputs: Inputs, options: Namespace) -> None:
-    """Fold upserts into their partitions, so that the tables can be read without a shuffle."""
+    """Rewrite the tables without their replaced and expired rows, which leaves their old folders obsolete."""
     store = _store(inputs, options)
-    for spec in STANDARD_TABLES:
-        store[spec].compact()
+    store.create_tables()
+    tiers.compact(store)
 
 
 def run_obsolete(inputs: Inputs, options: Namespace) -> None:
@@ -105,7 +104,10 @@ def run_obsolete(inputs: Inputs, options: Namespace) -> None:
 
 def run_stream(inputs: Inputs, options: Namespace) -> None:
     """Run the worker continuously on a folder of message files or on a Kafka topic."""
-    source = kafka_stream(inputs.spark, options.kafka, options.source) if options.kafka else options.source
+    if options.kafka:
+        source = kafka_stream(inputs.spark, options.kafka, options.source, options.batch_messages)
+    else:
+        source = folder_stream(inputs.spark, options.source, "discussion_messages", options.batch_bytes)
     job = refresh.update_everything
     refresh.start_worker(inputs, source, options.store, options.restart, options.interval, job).awaitTermination()
 
@@ -150,6 +152,8 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
     stream.add_argument("--restart", required=True, help="folder in which Spark records the stream's progress")
     stream.add_argument("--interval", type=int, metavar="SECONDS", help="default: stop once all that arrived is done")
+    stream.add_argument("--batch-bytes", type=int, default=MAX_BATCH_BYTES, help="the most per batch from a folder")
+    stream.add_argument("--batch-messages", type=int, default=MAX_BATCH_MESSAGES, help="the most per batch from Kafka")
 
     show, query = add(run_show), add(run_query, stored=False)
     show.add_argument("table", choices=TABLES)

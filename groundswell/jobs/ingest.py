@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial, reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.time import within
-from groundswell.operators.events import parse_events, rejected_messages
+from groundswell.operators.events import parsed_once, rejected_messages
 from groundswell.operators.points import POINT_IDENTITY, compact, latest, to_wide
-from groundswell.runtime import concurrently, materialize, spread_over_cores
-from groundswell.schemas import INPUTS, POINT_FIELDS, POINT_KEY
+from groundswell.runtime import concurrently
+from groundswell.schemas import POINT_FIELDS, POINT_KEY
 from groundswell.sources.archive import read_archive
-from groundswell.sources.store import RAW_TIER, REJECTED_MESSAGES, Store
-from groundswell.sources.tables import Revision, TableSpec
-from groundswell.timeline import TimeRange
+from groundswell.sources.inputs import Inputs
+from groundswell.sources.store import RAW_TIER, REJECTED_MESSAGES, SET_ASIDE_WRITES, Store
+from groundswell.sources.tables import TableSpec, Written
+
+# The column that numbers the rows of each log.
+LOG_POSITIONS = {"discussion_messages": "msg_offset", "raw_points": "seq"}
 
 COMPACTED_POINTS = TableSpec(
     "compacted_points",
@@ -25,7 +31,6 @@ COMPACTED_POINTS = TableSpec(
 IMPORTED_POINTS = TableSpec(
     "imported_points", {**POINT_KEY, **dict.fromkeys(POINT_FIELDS, "double")}, POINT_IDENTITY, time="ts"
 )
-REJECTED_WRITES = TableSpec("rejected_writes", INPUTS["raw_points"], ["seq"], time="written_at")
 REJECTED_LINES = TableSpec(
     "rejected_lines",
     {"file_name": "string", "payload": "string", "reason": "string", "lines": "bigint"},
@@ -34,8 +39,8 @@ REJECTED_LINES = TableSpec(
 
 
 def log_writes(log: DataFrame) -> DataFrame:
-    """The rows of a write log that have a DOI, in the layout of the raw tier."""
-    return log.where("doi IS NOT NULL").withColumn("origin", F.lit("stored")).select(*RAW_TIER.columns)
+    """The rows of a write log in the layout of the raw tier."""
+    return log.withColumn("origin", F.lit("stored")).select(*RAW_TIER.columns)
 
 
 def message_writes(parsed: DataFrame) -> DataFrame:
@@ -44,49 +49,90 @@ def message_writes(parsed: DataFrame) -> DataFrame:
     return valid.withColumn("origin", F.lit("message")).select(*RAW_TIER.columns)
 
 
-def store_writes(store: Store, writes: DataFrame, batch: str | None = None) -> Revision:
-    """Upsert writes into the raw tier, unless their time has been expired. Order and repeats do not matter."""
-    retained = writes.where(within(TimeRange.since(store.expired_before(store.raw_tier))))
-    winners = latest(retained, RAW_TIER.keys, [F.expr(order) for order in RAW_TIER.version])
-    return store[RAW_TIER].upsert(winners, batch)
+def set_aside(store: Store, writes: DataFrame, reason: Column, batch: str | None = None) -> None:
+    """Keep writes that no tier takes in ``SET_ASIDE_WRITES``, whole and with their ``reason``."""
+    if not writes.isEmpty():
+        store[SET_ASIDE_WRITES].append(writes.withColumn("reason", reason).distinct(), batch)
+
+
+def store_writes(store: Store, writes: DataFrame, batch: str | None = None, is_late: Column | None = None) -> Written:
+    """Append writes to the raw tier. Order and repeats do not matter.
+
+    A write is set aside if it has ``no_doi`` or ``no_time``, is ``late`` by the caller's rule, or is ``too_old``: some
+    of the points that it would be rolled up with have expired.
+    """
+    tests = {
+        "no_doi": F.isnotnull("doi"),
+        "no_time": F.isnotnull("ts"),
+        "late": F.lit(True) if is_late is None else ~is_late,
+        "too_old": within(store.open_times()),
+    }
+    is_accepted = reduce(and_, tests.values())
+    reason = F.coalesce(*(F.when(~passes, name) for name, passes in tests.items()))
+    winners = latest(writes.where(is_accepted), RAW_TIER.keys, [F.expr(order) for order in RAW_TIER.version])
+    stored, _ = concurrently(
+        store.spark,
+        lambda: store[RAW_TIER].append(winners, batch),
+        lambda: set_aside(store, writes.where(~is_accepted), reason, batch),
+    )
+    return stored
 
 
 def store_messages(
     store: Store, messages: DataFrame, log: DataFrame | None = None, batch: str | None = None
-) -> Revision:
-    """Upsert the valid messages, and any write ``log``, into the raw tier and quarantine the other messages."""
-    parsed = materialize(parse_events(spread_over_cores(messages)))
+) -> Written:
+    """Append the valid messages, and any write ``log``, to the raw tier and quarantine the other messages."""
+    parsed = parsed_once(messages)
     writes = message_writes(parsed) if log is None else message_writes(parsed).unionByName(log_writes(log))
     stored, _ = concurrently(
         store.spark,
         lambda: store_writes(store, writes, batch),
-        lambda: store[REJECTED_MESSAGES].upsert(rejected_messages(parsed), batch),
+        lambda: store[REJECTED_MESSAGES].append(rejected_messages(parsed), batch),
     )
     return stored
 
 
+def take_in_new(store: Store, inputs: Inputs) -> None:
+    """Store the messages, and the rows of any write log, that lie beyond the positions at which the last run stopped.
+
+    Like a consumer of the topic, this relies on both growing only at their end.
+    """
+    new = {}
+    for name in filter(inputs.has, LOG_POSITIONS):
+        taken = store.position(f"taken.{name}")
+        new[name] = inputs[name] if taken is None else inputs[name].where(F.col(LOG_POSITIONS[name]) > taken)
+
+    def end_of(name: str) -> int | None:
+        return new[name].agg(F.max(LOG_POSITIONS[name])).first()[0]
+
+    ends = concurrently(store.spark, *(partial(end_of, name) for name in new))
+    if reached := {f"taken.{name}": end for name, end in zip(new, ends) if end is not None}:
+        store_messages(store, new["discussion_messages"], new.get("raw_points"), batch=str(reached))
+        store.advance(reached)
+
+
 def quarantine_messages(store: Store, messages: DataFrame) -> None:
     """Quarantine the invalid messages without storing the valid ones."""
-    store[REJECTED_MESSAGES].upsert(rejected_messages(parse_events(spread_over_cores(messages))))
+    store[REJECTED_MESSAGES].append(rejected_messages(parsed_once(messages)))
 
 
 def replay_archive(store: Store, folder: str) -> DataFrame:
     """The flat events of a JSON-lines archive, one per valid line. Other lines go to :data:`REJECTED_LINES`."""
-    parsed = materialize(parse_events(read_archive(store.spark, folder)))
+    parsed = parsed_once(read_archive(store.spark, folder))
     invalid = parsed.where("reason IS NOT NULL").groupBy("file_name", "payload", "reason")
-    store[REJECTED_LINES].upsert(invalid.agg(F.count("*").alias("lines")))
+    store[REJECTED_LINES].append(invalid.agg(F.count("*").alias("lines")))
     return parsed.where("reason IS NULL").select(*POINT_KEY, *POINT_FIELDS)
 
 
 def compact_log(store: Store, log: DataFrame) -> None:
-    """Store a write log as :data:`COMPACTED_POINTS`. Writes without a DOI go to :data:`REJECTED_WRITES`."""
+    """Store a write log as :data:`COMPACTED_POINTS`. Writes without a DOI are set aside."""
     concurrently(
         store.spark,
-        lambda: store[COMPACTED_POINTS].upsert(compact(log)),
-        lambda: store[REJECTED_WRITES].upsert(log.where("doi IS NULL").distinct()),
+        lambda: store[COMPACTED_POINTS].append(compact(log)),
+        lambda: set_aside(store, log_writes(log.where("doi IS NULL")), F.lit("no_doi")),
     )
 
 
 def import_fields(store: Store, field_writes: DataFrame) -> None:
     """Store another system's one-field-per-row export as the wide :data:`IMPORTED_POINTS`."""
-    store[IMPORTED_POINTS].upsert(to_wide(field_writes))
+    store[IMPORTED_POINTS].append(to_wide(field_writes))

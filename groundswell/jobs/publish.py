@@ -11,16 +11,16 @@ from groundswell.functions.time import instant
 from groundswell.jobs.tiers import expire_kpis
 from groundswell.operators.charts import rank_listed, ranked_by_score, with_publication
 from groundswell.operators.digest import BOARD, digests, top_publications
-from groundswell.operators.kpis import global_kpis, minutely_kpis
+from groundswell.operators.kpis import global_kpis, minutely_kpis, minutely_runs
 from groundswell.operators.lookback import Lookback
 from groundswell.operators.topics import topic_members, topic_trends
 from groundswell.operators.trends import trend_table
-from groundswell.runtime import materialize
-from groundswell.schemas import LEADERBOARD_KEY
+from groundswell.runtime import concurrently, materialize
+from groundswell.schemas import LEADERBOARD_KEY, TREND_KEY, TREND_MEASURES
 from groundswell.settings import COVID, TODAY, Horizon, Topic
 from groundswell.sources.database import Database
 from groundswell.sources.inputs import Inputs
-from groundswell.sources.store import HISTORY, KPIS, OUTBOX, SNAPSHOT, TOPIC_TRENDS, Store
+from groundswell.sources.store import HISTORY, KPIS, OUTBOX, SNAPSHOT, TOPIC_MEMBERS, TOPIC_TRENDS, Store
 from groundswell.sources.tables import TableSpec
 from groundswell.timeline import DAY_S, TimeRange, floor_time
 
@@ -32,28 +32,30 @@ LEADERBOARDS = TableSpec(
 
 
 def publish_kpis(store: Store, lookback: Lookback) -> None:
-    """Add the runs' KPIs to the KPI table, in place of earlier results of the same horizon and time."""
-    store[KPIS].upsert(global_kpis(lookback))
+    """Add the runs' KPIs to the KPI table, in place of all earlier results of the same horizon and time."""
+    store[KPIS].replace_runs(lookback.runs, global_kpis(lookback))
 
 
 def backfill_kpis(store: Store, tier_rows: DataFrame, horizon: Horizon, as_of: datetime) -> None:
     """Rebuild a horizon's minute-by-minute KPIs for the retention period, and drop older runs."""
     expire_kpis(store, as_of)
-    store[KPIS].upsert(minutely_kpis(tier_rows, horizon, as_of))
+    store[KPIS].replace_runs(minutely_runs(store.spark, horizon, as_of), minutely_kpis(tier_rows, horizon, as_of))
 
 
 def record_trends(store: Store, lookback: Lookback) -> DataFrame:
-    """Compute the trends of any runs in one plan, add them to the history and return them."""
-    return store[HISTORY].upsert(trend_table(lookback)).rows
+    """Compute the trends of any runs in one plan, put them in the history in place of those runs and return them."""
+    return store[HISTORY].replace_runs(lookback.runs, trend_table(lookback)).rows
 
 
-def publish_trends(store: Store, lookback: Lookback) -> DataFrame:
-    """Record the trends of one run time, swap them into the snapshot and return them.
+def publish_trends(store: Store, lookback: Lookback, database: Database | None = None) -> DataFrame:
+    """Record the trends of one run time, swap them into the snapshot, also that of a database, and return them.
 
     A horizon without trends keeps its old snapshot rows, and a failed computation publishes nothing.
     """
     trends = record_trends(store, lookback)
     store[SNAPSHOT].replace_groups(trends)
+    if database:
+        database.replace(SNAPSHOT.name, trends, group="duration")
     return trends
 
 
@@ -62,18 +64,41 @@ def read_snapshot(store: Store, duration: str) -> DataFrame:
     return store[SNAPSHOT].read(group=duration).orderBy(F.desc("score"), "publication_doi")
 
 
-def sync_snapshot(store: Store, database: Database) -> None:
-    """Copy the stored snapshot to a database table of the same name, replacing its horizons all or nothing."""
-    database.replace_groups(SNAPSHOT.name, store[SNAPSHOT].read(), key="publication_doi", group="duration")
+def read_database_snapshot(database: Database) -> DataFrame:
+    """A database's snapshot, with the rank and title of the rows that are in its topic table."""
+    # Joined in Spark, because databases may ignore case or trailing spaces when they compare text.
+    ranks = database.read(TOPIC_TRENDS.name).select(*TREND_KEY, "trending_ranking", "title")
+    return database.read(SNAPSHOT.name).join(ranks, list(TREND_KEY), "left").select(*ranks.columns, *TREND_MEASURES)
+
+
+def members_of(store: Store, inputs: Inputs, topic: Topic) -> DataFrame:
+    """The stored publications of a topic. They are worked out anew only when the terms or mentions have changed."""
+    edition = inputs.edition("discussion_data", "discussion_data_points")
+    members = topic_members(inputs.leading_entities(), [topic])
+    store[TOPIC_MEMBERS].replace(members, batch=edition and f"{edition}/{topic.name}")
+    return store[TOPIC_MEMBERS].read()
 
 
 def refresh_topic_table(
     store: Store, trends: DataFrame, inputs: Inputs, topic: Topic = COVID, table: TableSpec = TOPIC_TRENDS
 ) -> None:
     """Replace a topic table with those of the ranked ``trends`` that have the topic among their leading entities."""
-    members = topic_members(inputs.leading_entities(), [topic])
-    board = topic_trends(rank_listed(trends, inputs["publications"]), members)
-    store[table].replace(with_publication(board, inputs["publications"]))
+    publications = inputs["publications"]
+    ranked, members = concurrently(
+        store.spark, lambda: rank_listed(trends, publications), lambda: members_of(store, inputs, topic)
+    )
+    store[table].replace(with_publication(topic_trends(ranked, members), publications))
+
+
+def publish_topic(store: Store, inputs: Inputs, topic: Topic = COVID) -> None:
+    """Refresh the topic table from the whole snapshot. With a database, its snapshot counts and it gets the table."""
+    if inputs.database is None:
+        refresh_topic_table(store, store[SNAPSHOT].read(), inputs, topic)
+        return
+    snapshot = inputs.database.read(SNAPSHOT.name)
+    timed = snapshot if "computed_at" in snapshot.columns else snapshot.withColumn("computed_at", F.lit(None))
+    refresh_topic_table(store, timed.select(*SNAPSHOT.columns), inputs, topic)
+    inputs.database.replace(TOPIC_TRENDS.name, store[TOPIC_TRENDS].read().drop("computed_at", "topic"))
 
 
 def read_topic_table(store: Store) -> DataFrame:
@@ -94,7 +119,7 @@ def post_digests(store: Store, drafts: DataFrame, as_of: datetime) -> DataFrame:
     day = floor_time(as_of, DAY_S)
     drafts = materialize(drafts)
     due = drafts.where("publishable").withColumn("day", instant(day))
-    store[OUTBOX].upsert(due.join(store[OUTBOX].read(TimeRange.since(day)), list(OUTBOX.keys), "left_anti"))
+    store[OUTBOX].append(due.join(store[OUTBOX].read(TimeRange.since(day)), list(OUTBOX.keys), "left_anti"))
     return drafts
 
 

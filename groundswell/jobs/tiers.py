@@ -17,16 +17,19 @@ from pyspark.sql import functions as F
 from groundswell.functions.time import within
 from groundswell.jobs.ingest import log_writes, store_writes
 from groundswell.operators.audits import tier_totals
-from groundswell.operators.points import latest_points
+from groundswell.operators.points import extent, latest_points
 from groundswell.operators.rollup import Stamps, cascade, revise_cascade, sharing_a_window
 from groundswell.runtime import concurrently, literal_frame, materialize
 from groundswell.settings import KPI_RETENTION_S, Tier
 from groundswell.sources.store import KPIS, RAW_TIER, ROLLED_TIERS, Store
-from groundswell.sources.tables import Revision, Slice
-from groundswell.timeline import ALL_TIME, TimeRange, floor_time
+from groundswell.sources.tables import Slice, Written
+from groundswell.timeline import ALL_TIME, TimeRange, floor_time, from_micros, to_micros
 
 # A scheduled run redoes the window before the newest closed one as well, to pick up slightly late rows.
 OVERLAP_WINDOWS = 2
+# The last revision of the raw tier whose points have reached all other tiers.
+ROLLED_UP = "rolled_up_revision"
+COMPACTION_INTERVAL = timedelta(days=1)
 # The totals that every tier must share, each with the relative difference that rounding may cause.
 CONSERVED_TOTALS = {"dois": 0.0, "total_count": 0.0, "total_followers": 1e-9, "total_score": 1e-9}
 
@@ -48,19 +51,10 @@ def backfill(store: Store, log: DataFrame, stamps: Stamps) -> None:
     if rolled:
         steps.append(lambda: store[ROLLED_TIERS].replace_groups(cascade(latest_points(log), rolled)))
     if not raw.is_empty:
-        steps.append(lambda: store_writes(store, log_writes(log.where(within(raw)))))
+        steps.append(lambda: store_writes(store, log_writes(log.where(within(raw) & F.isnotnull("doi")))))
     concurrently(store.spark, *steps)
 
 
-def _intact_stamps(store: Store) -> Stamps:
-    """The stamps of each tier whose source rows are all still stored. Recomputing older ones would lose data."""
-    intact = {}
-    for source, tier in pairwise(store.tiers):
-        expired = store.expired_before(source)
-        intact[tier] = TimeRange.since(expired and expired + timedelta(seconds=tier.grain_s))
-    return intact
-
-
 def _all_rows(rows: DataFrame, _: Tier) -> DataFrame:
     return rows
 
@@ -71,8 +65,8 @@ def _revise(
     is_new_point: Column,
     is_revised: Column,
     narrow: Callable[[DataFrame, Tier], DataFrame] = _all_rows,
-) -> Revision:
-    """Recompute each tier's windows around ``stamps`` from its source, and upsert those that are revised.
+) -> Written:
+    """Recompute each tier's windows around ``stamps`` from its source, and append those that are revised.
 
     ``is_new_point`` and ``is_revised`` are as in :func:`~groundswell.operators.rollup.revise_cascade`. ``narrow``
     may drop, from the source rows of a tier, those of windows that are not revised.
@@ -86,21 +80,24 @@ def _revise(
     stored = {
         source: narrow(table.versions(read_for(tier, source.name)), tier)
         for source, tier in pairwise(store.rolled_tiers)
-        if table.parts(read_for(tier, source.name))
+        if table.revisions
     }
-    intact = _intact_stamps(store)
+    intact = store.intact_stamps()
     revised = {tier: is_revised & within(TimeRange.hull(stamps[tier]) & intact[tier]) for tier in store.rolled_tiers}
-    return table.upsert(revise_cascade(points.withColumn("is_new", is_new_point), stored, revised))
+    return table.append(revise_cascade(points.withColumn("is_new", is_new_point), stored, revised))
 
 
-def recompute(store: Store, stamps: Stamps) -> Revision:
-    """Recompute and upsert the given stamps of every rolled-up tier from the stored tier before it."""
+def recompute(store: Store, stamps: Stamps) -> Written:
+    """Recompute and store the given stamps of every rolled-up tier from the stored tier before it."""
     return _revise(store, {tier: [span] for tier, span in stamps.items()}, F.lit(True), F.lit(True))
 
 
-def rebuild(store: Store) -> Revision:
+def rebuild(store: Store) -> Written:
     """Recompute every window, open ones included, whose source rows are still stored."""
-    return recompute(store, _intact_stamps(store))
+    taken_in = max(store[RAW_TIER].revisions, default=0)
+    written = recompute(store, store.intact_stamps())
+    store.advance({ROLLED_UP: taken_in})
+    return written
 
 
 def build(store: Store, log: DataFrame) -> None:
@@ -115,8 +112,8 @@ def last_closed_windows(tier: Tier, as_of: datetime) -> TimeRange:
     return TimeRange.through(newest, after=newest - timedelta(seconds=OVERLAP_WINDOWS * tier.grain_s))
 
 
-def scheduled_run(store: Store, as_of: datetime) -> Revision:
-    """Recompute and upsert the last two closed windows of each tier."""
+def scheduled_run(store: Store, as_of: datetime) -> Written:
+    """Recompute and store the last two closed windows of each tier."""
     return recompute(store, {tier: last_closed_windows(tier, as_of) for tier in store.rolled_tiers})
 
 
@@ -125,7 +122,7 @@ def record_progress(store: Store, as_of: datetime) -> None:
     store.advance({f"rolled_up_to.{tier.name}": floor_time(as_of, tier.grain_s) for tier in store.rolled_tiers})
 
 
-def catch_up(store: Store, as_of: datetime) -> Revision:
+def catch_up(store: Store, as_of: datetime) -> Written:
     """Add every window that closed between each tier's recorded progress and ``as_of``, so no gap remains."""
     progress = {tier: store.mark(f"rolled_up_to.{tier.name}") for tier in store.rolled_tiers}
     added = recompute(store, {tier: TimeRange.through(as_of, after=reached) for tier, reached in progress.items()})
@@ -133,46 +130,80 @@ def catch_up(store: Store, as_of: datetime) -> Revision:
     return added
 
 
-def repair(store: Store, written: Revision) -> Revision:
+def repair(store: Store, written: Written) -> Written:
     """Revise the windows of all tiers that lie above the points which a write to the raw tier won.
 
-    Only the periods that the write reached are read, and of those only the rows that share a window with it are
-    shuffled. A window whose source rows have partly expired keeps its value.
+    Only the times that the write reached are read, and of those only the rows that share a window with it are rolled
+    up. A window whose source rows have partly expired keeps its value.
     """
-    stamps = {tier: [period.after_rollup(*tier.grains_s) for period in written.periods] for tier in store.rolled_tiers}
-    narrow = partial(sharing_a_window, points=written.rows) if store[ROLLED_TIERS].parts() else _all_rows
-    return _revise(store, stamps, F.col("revision") == written.number, F.col("is_new"), narrow)
+    stamps = {tier: [span.after_rollup(*tier.grains_s) for span in written.extents] for tier in store.rolled_tiers}
+    narrow = partial(sharing_a_window, points=written.rows) if store[ROLLED_TIERS].revisions else _all_rows
+    return _revise(store, stamps, F.col("revision").isin(*written.revisions), F.col("is_new"), narrow)
+
+
+def roll_up_new(store: Store) -> None:
+    """Revise the windows above whatever the raw tier has received since this last ran. Nothing new costs nothing."""
+    new = store[RAW_TIER].written_after(store.position(ROLLED_UP) or 0)
+    if new.revisions:
+        repair(store, new)
+        store.advance({ROLLED_UP: max(new.revisions)})
 
 
-def repair_and_report(store: Store, written: Revision) -> DataFrame:
+def repair_and_report(store: Store, written: Written) -> DataFrame:
     """Like :func:`repair`, returning the revised rows with the ``old_score`` and ``old_count`` that they replace."""
     slices = [
-        Slice(period.after_rollup(*tier.grains_s), tier.name)
-        for tier in store.rolled_tiers
-        for period in written.periods
+        Slice(span.after_rollup(*tier.grains_s), tier.name) for tier in store.rolled_tiers for span in written.extents
     ]
     old = store[ROLLED_TIERS].current(slices).selectExpr(*ROLLED_TIERS.keys, "score AS old_score", "count AS old_count")
     return repair(store, written).rows.join(old, list(ROLLED_TIERS.keys), "left")
 
 
 def expire_kpis(store: Store, as_of: datetime) -> None:
-    """Remove the KPI runs that are older than their retention at ``as_of``."""
-    store[KPIS].expire([Slice(TimeRange.before(as_of - timedelta(seconds=KPI_RETENTION_S)))])
+    """Expire the KPI runs that are older than their retention at ``as_of``."""
+    store[KPIS].expire({None: as_of - timedelta(seconds=KPI_RETENTION_S)})
 
 
 def expire(store: Store, as_of: datetime) -> None:
-    """Remove the tier rows and KPI runs that are older than their retention at ``as_of``."""
+    """Expire the tier rows and KPI runs that are older than their retention at ``as_of``.
+
+    Points that have not reached every tier yet, as after an outage of the rollups, are rolled up first.
+    """
+    roll_up_new(store)
     cutoffs = {tier: tier.expiry(as_of) for tier in store.tiers if tier.retention_s is not None}
-    # Marked first: after a stop midway, no job may take what is left of a window's rows for all of them.
-    store.note_expiry(cutoffs)
-    raw = [Slice(TimeRange.before(cutoff)) for tier, cutoff in cutoffs.items() if tier.is_raw]
-    rolled = [Slice(TimeRange.before(cutoff), tier.name) for tier, cutoff in cutoffs.items() if not tier.is_raw]
-    concurrently(
-        store.spark,
-        lambda: store[RAW_TIER].expire(raw),
-        lambda: store[ROLLED_TIERS].expire(rolled),
-        lambda: expire_kpis(store, as_of),
-    )
+    store[RAW_TIER].expire({None: cutoff for tier, cutoff in cutoffs.items() if tier.is_raw})
+    store[ROLLED_TIERS].expire({tier.name: cutoff for tier, cutoff in cutoffs.items() if not tier.is_raw})
+    expire_kpis(store, as_of)
+
+
+def compact(store: Store) -> None:
+    """Rewrite the tables that this run has used without their replaced and expired rows."""
+    is_rolled_up = not store[RAW_TIER].written_after(store.position(ROLLED_UP) or 0).revisions
+    concurrently(store.spark, *(table.compact for table in store.opened_tables))
+    if is_rolled_up:
+        store.advance({ROLLED_UP: max(store[RAW_TIER].revisions, default=0)})
+
+
+def expire_and_compact_daily(store: Store, as_of: datetime) -> None:
+    """Expire rows, and compact if the last compaction lies a day back."""
+    expire(store, as_of)
+    due = store.position("compaction_due")
+    if due is None or due <= to_micros(as_of):
+        compact(store)
+        store.advance({"compaction_due": as_of + COMPACTION_INTERVAL})
+
+
+def upkeep(store: Store, log: DataFrame, as_of: datetime) -> None:
+    """Take in what a write log has received since the last run, revise all tiers, expire rows and compact.
+
+    The log must grow in order of ``written_at``. Every write ends up in the tiers or is set aside with its reason.
+    """
+    new = log.where(within(TimeRange.since(store.mark("taken.written_at")), "written_at"))
+    arrivals = extent(new, "written_at")
+    if not arrivals.is_empty:
+        store_writes(store, log_writes(new), batch=str(arrivals))
+        store.advance({"taken.written_at": from_micros(arrivals.end_us)})
+    expire(store, as_of)
+    compact(store)
 
 
 def reconcile(store: Store) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from groundswell.functions.time import decay_weight, instant, shifted, within
 from groundswell.operators.rollup import TIER_AGGREGATES, Aggregate, Stamps, as_tier_fields, cascade, in_tier
-from groundswell.runtime import concurrently, materialize, union_all
+from groundswell.runtime import concurrently, literal_frame, materialize, union_all
 from groundswell.settings import Horizon
-from groundswell.timeline import TimeRange
+from groundswell.timeline import TimeRange, to_micros
 
 RUN = ["horizon", "computed_at"]
 SERIES = ["doi", *RUN]
@@ -61,6 +61,7 @@ class Lookback:
     """
 
     horizons: Sequence[Horizon]
+    run_times: Sequence[datetime]
     raw: DataFrame | None
     rolled: DataFrame | None
 
@@ -69,7 +70,7 @@ class Lookback:
         cls, raw: DataFrame | None, rolled: DataFrame | None, horizons: Sequence[Horizon], as_of: RunTimes
     ) -> Lookback:
         """Wrap the ``(tier, doi, ts, *fields)`` of exactly the stamps in :func:`stamps_read`."""
-        return cls(horizons, _per_run(raw, horizons, as_of), _per_run(rolled, horizons, as_of))
+        return cls(horizons, _as_list(as_of), _per_run(raw, horizons, as_of), _per_run(rolled, horizons, as_of))
 
     @classmethod
     def from_points(
@@ -93,6 +94,13 @@ class Lookback:
         """The rows of all runs."""
         return union_all(part for part in (self.raw, self.rolled) if part is not None)
 
+    @cached_property
+    def runs(self) -> DataFrame:
+        """The ``horizon`` and ``computed_at`` of every run, whether it has rows or not."""
+        named = [(horizon.name, to_micros(time)) for horizon in self.horizons for time in self.run_times]
+        listed = literal_frame(self.rows.sparkSession, named, {"horizon": "string", "computed_at": "bigint"})
+        return listed.withColumn("computed_at", F.timestamp_micros("computed_at"))
+
     def materialized(self) -> Lookback:
         """The same rows computed once, for operators that read them several times."""
         parts = {name: getattr(self, name) for name in ("raw", "rolled") if getattr(self, name) is not None}

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.time import shifted, window_end, within
-from groundswell.operators.bloom import sift
 from groundswell.operators.points import POINT_IDENTITY, latest
 from groundswell.operators.ranking import aggregate_with_medians
 from groundswell.runtime import materialize, union_all
@@ -147,13 +146,14 @@ def _overlaid(new: DataFrame, stored: DataFrame, stamp: Column) -> DataFrame:
 
     A window has only a handful of rolled-up rows below it, so one shuffle by window serves the rollup as well.
     """
-    versions = new.unionByName(stored.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+    standing = stored.select("doi", "ts", *TIER_AGGREGATES, "revision", F.lit(False).alias("is_new"))
+    versions = new.unionByName(standing, allowMissingColumns=True)
     by_window = versions.withColumn("stamp", stamp).repartition("stamp", "doi")
     return latest(by_window, [*POINT_IDENTITY, "stamp"], ["is_new", "revision"])
 
 
 def sharing_a_window(rows: DataFrame, tier: Tier, points: DataFrame) -> DataFrame:
-    """The rows of ``tier``'s source that fall into a window above one of ``points``, and a few other windows' rows."""
-    window_of_row = F.xxhash64("doi", window_end("ts", tier.grain_s))
-    sharing, _ = sift(rows, window_of_row, points, F.xxhash64("doi", window_end("ts", *tier.grains_s)))
-    return sharing
+    """The rows of ``tier``'s source that fall into a window above one of ``points``."""
+    touched = points.select(window_end("ts", *tier.grains_s).alias("stamp"), "doi").distinct()
+    stamped = rows.withColumn("stamp", window_end("ts", tier.grain_s))
+    return stamped.join(touched, ["stamp", "doi"], "left_semi").drop("stamp")

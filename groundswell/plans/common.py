@@ -13,16 +13,15 @@ from groundswell.operators.series import dense_series
 from groundswell.runtime import scratch_folder
 from groundswell.settings import HORIZONS, Horizon
 from groundswell.sources.inputs import Inputs
-from groundswell.sources.store import Store, period_days_for
+from groundswell.sources.store import Store
 
 # A fixed default keeps results repeatable; pass ``as_of`` for any other time.
 RUN_TIME = datetime(2024, 1, 31, tzinfo=UTC)
 
 
-def new_store(inputs: Inputs, horizons: Sequence[Horizon] = HORIZONS, sized_for: str = "raw_points") -> Store:
-    """An empty store in the cluster's shared folder, partitioned to suit the size of one input table."""
-    days = period_days_for(inputs.size(sized_for))
-    return Store(inputs.spark, scratch_folder(inputs.spark, "store"), horizons, days)
+def new_store(inputs: Inputs, horizons: Sequence[Horizon] = HORIZONS) -> Store:
+    """An empty store in the cluster's shared folder."""
+    return Store(inputs.spark, scratch_folder(inputs.spark, "store"), horizons)
 
 
 def scores_in(inputs: Inputs, horizons: Sequence[Horizon], as_of: RunTimes) -> Lookback:

@@ -10,7 +10,7 @@ from groundswell.jobs import ingest
 from groundswell.operators import events, points
 from groundswell.operators.rollup import cascade, tier_aggregates
 from groundswell.plans.common import RUN_TIME, new_store
-from groundswell.runtime import scratch_folder, spread_over_cores
+from groundswell.runtime import scratch_folder
 from groundswell.schemas import POINT_FIELDS, POINT_KEY, TIER_FIELDS
 from groundswell.settings import TODAY, Tier
 from groundswell.sources.archive import write_archive
@@ -28,7 +28,7 @@ def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     The topic may redeliver or reorder messages without changing the tier.
     """
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs, sized_for="discussion_messages")
+    store = new_store(inputs)
     ingest.store_messages(store, inputs["discussion_messages"])
     return store[RAW_TIER].read().select(*POINT_KEY, "seq", *POINT_FIELDS)
 
@@ -40,7 +40,7 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     first of ``bad_json``, ``bad_doi``, ``bad_timestamp``, ``missing_field`` and ``bad_value`` that applies.
     """
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs, sized_for="discussion_messages")
+    store = new_store(inputs)
     ingest.quarantine_messages(store, inputs["discussion_messages"])
     return store[REJECTED_MESSAGES].read()
 
@@ -54,7 +54,7 @@ def ingest_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     archive = scratch_folder(spark, "archive")
     write_archive(inputs["discussion_messages"], archive)
-    return ingest.replay_archive(new_store(inputs, sized_for="discussion_messages"), archive)
+    return ingest.replay_archive(new_store(inputs), archive)
 
 
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per key under ``subj.processed`` and JSON kind, with how many messages use it and between which offsets.
     Events count even if they are otherwise invalid.
     """
-    return events.field_profile(spread_over_cores(Inputs(spark, data_dir)["discussion_messages"]))
+    return events.field_profile(Inputs(spark, data_dir)["discussion_messages"])
 
 
 def raw_tier_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def field_export_import(spark: SparkSession, data_dir: str) -> DataFrame:
     unknown field names are left out.
     """
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs, sized_for="point_fields")
+    store = new_store(inputs)
     ingest.import_fields(store, inputs["point_fields"])
     return store[ingest.IMPORTED_POINTS].read()
 

@@ -62,7 +62,7 @@ def approx_pub_count(spark: SparkSession, data_dir: str, as_of: datetime = RUN_T
     """
     inputs = Inputs(spark, data_dir)
     table = new_store(inputs)[DAILY_SKETCHES]
-    table.upsert(sketches.daily_publication_sketches(inputs["raw_points"]))
+    table.append(sketches.daily_publication_sketches(inputs["raw_points"]))
     return sketches.sliding_publication_counts(table.read(), lookbacks_days=(1, 7, 30, 365), runs=365, until=as_of)
 
 

@@ -18,7 +18,7 @@ from groundswell.plans.common import new_store
 from groundswell.runtime import scratch_folder
 from groundswell.settings import CURRENTLY, TODAY
 from groundswell.sources.inputs import Inputs
-from groundswell.sources.store import KPIS, RAW_TIER, ROLLED_TIERS, SNAPSHOT, TOPIC_CHART, Store
+from groundswell.sources.store import HISTORY, KPIS, RAW_TIER, ROLLED_TIERS, TOPIC_CHART, Store
 from groundswell.sources.streams import folder_stream, replay
 from groundswell.streaming import alerts, health, live, refresh, scores, tiers
 from groundswell.streaming.batches import Job, clock, start
@@ -63,7 +63,7 @@ def ingest_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     Windows are of arrival time, and all counts are exact.
     """
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs, sized_for="discussion_messages")
+    store = new_store(inputs)
     _run_on_replay(inputs, "discussion_messages", store, health.update_health)
     return store[health.HEALTH].read()
 
@@ -83,7 +83,7 @@ def watermark_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-minute windows of the streamed writes that a four-minute watermark has closed.
 
     The windows are built in Spark's streaming state, from the writes made within four minutes of their post. No raw
-    points are stored.
+    points are stored, and all other writes are set aside with their reason.
     """
     inputs = Inputs(spark, data_dir)
     store, cores = new_store(inputs), spark.sparkContext.defaultParallelism
@@ -114,11 +114,12 @@ def kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six-hour trends after the last streamed batch.
 
-    Every batch replaces the snapshot and adds a run to the history, at the stream's clock.
+    Every batch replaces the snapshot and adds a run to the history, at the stream's clock. The result is the
+    history's last run, so it is empty if that refresh was, while the snapshot then keeps its rows.
     """
     inputs = Inputs(spark, data_dir)
     store = _run_on_replay(inputs, "raw_points", new_store(inputs), refresh.update_current_trends)
-    return _last_refresh(store, store[SNAPSHOT].read())
+    return _last_refresh(store, store[HISTORY].read())
 
 
 def decayed_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,40 @@ RETAINED = f"""
 
 TIER_RETENTION = query(TIERS, RETAINED, "SELECT * FROM retained")
 
+_RUN_BEFORE = f"(SELECT max(run) FROM (SELECT {plus(T, '-3600 * unnest([36, 11, 1])')} AS run) WHERE run <= written_at)"
+
+STORE_UPKEEP = query(
+    f"""writes AS (
+        SELECT DISTINCT *, coalesce({plus("ts", 25200)} < {_RUN_BEFORE}, false) AS too_old
+        FROM raw_points WHERE doi IS NOT NULL)""",
+    points(writes="(SELECT * FROM writes WHERE NOT too_old)"),
+    tiers(),
+    RETAINED,
+    """SELECT * FROM retained UNION ALL
+    SELECT 'too_old', doi, ts, sum(score), sum(count)::DOUBLE FROM writes WHERE too_old GROUP BY doi, ts""",
+)
+
+_PLAIN = """regexp_replace(translate(regexp_replace(doi, '^ +| +$', '', 'g'),
+    'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '^doi:', '') AS plain"""
+_TOTALS = "tier, doi, count(*) AS tier_rows, sum(count)::BIGINT AS count, sum(score) AS score"
+
+DOI_SPELLING_MERGE = query(
+    TIERS,
+    f"""moves AS (
+        SELECT DISTINCT doi, merged_into FROM (SELECT doi, {_PLAIN} FROM points ANTI JOIN publications USING (doi))
+        JOIN (SELECT {_PLAIN}, min(doi) AS merged_into FROM publications GROUP BY 1 HAVING count(*) = 1)
+            USING (plain))""",
+    "affected AS (SELECT * FROM moves UNION SELECT merged_into, NULL FROM moves)",
+    "moved AS (SELECT p.* REPLACE (coalesce(merged_into, doi) AS doi) FROM points p LEFT JOIN moves USING (doi))",
+    points("merged", "moved"),
+    tiers("new_tiers", "merged"),
+    f"""SELECT tier, doi, merged_into,
+        coalesce(o.tier_rows, 0) AS old_rows, coalesce(o.count, 0) AS old_count, coalesce(o.score, 0) AS old_score,
+        coalesce(n.tier_rows, 0) AS new_rows, coalesce(n.count, 0) AS new_count, coalesce(n.score, 0) AS new_score
+    FROM (SELECT {_TOTALS} FROM tiers GROUP BY ALL) o
+    FULL JOIN (SELECT {_TOTALS} FROM new_tiers GROUP BY ALL) n USING (tier, doi) JOIN affected USING (doi)""",
+)
+
 TIER_RECONCILIATION = query(
     TIERS,
     """SELECT tier, count(doi) AS tier_rows, count(DISTINCT doi) AS dois, min(ts) AS first_ts, max(ts) AS last_ts,

@@ -18,7 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groundswell.schemas import Columns, ddl
 
+# With this setting the last value counts where a JSON object repeats a key. Without it the event is invalid.
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 SESSION_DEFAULTS = {
+    REPEATED_JSON_KEYS: "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

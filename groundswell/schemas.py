@@ -102,5 +102,6 @@ TOPIC_TRENDS = {
     "topic": "string",
 }
 TOPIC_CHART = {name: TOPIC_TRENDS[name] for name in (*TREND_KEY, "trending_ranking", "title", *TREND_SCORES, "topic")}
+TOPIC_MEMBERS = {"topic": "string", "publication_doi": "string"}
 LEADERBOARD_KEY = {"topic": "string", "duration": "string", "publication_doi": "string"}
 OUTBOX = {"topic": "string", "duration": "string", "day": "timestamp", "text": "string", "title_limit": "int"}

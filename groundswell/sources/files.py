@@ -30,14 +30,15 @@ class Folder:
         """Whether the entry exists."""
         return self._files.exists(self._entry(name))
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The entries of the folder, or of one below it; none if it is missing."""
-        entries = self._files.listStatus(self._entry(subfolder)) if self.has(subfolder) else []
+    def names(self) -> list[str]:
+        """The entries of the folder; none if it is missing."""
+        entries = self._files.listStatus(self._entry("")) if self.has("") else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self, name: str) -> int:
-        """The bytes stored in or below an entry."""
-        return self._files.getContentSummary(self._entry(name)).getLength()
+    def stamp(self, name: str) -> tuple[int, int]:
+        """The bytes stored in or below an entry, and the time at which it last changed."""
+        entry = self._entry(name)
+        return self._files.getContentSummary(entry).getLength(), self._files.getFileStatus(entry).getModificationTime()
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -64,8 +65,15 @@ class Folder:
         self._created.add(name)
         return name
 
+    def claim(self, name: str) -> bool:
+        """Take a name for a subfolder that is about to be written, unless it exists. It can then be removed again."""
+        if self.has(name):
+            return False
+        self._created.add(name)
+        return True
+
     def remove(self, name: str) -> None:
-        """Remove a subfolder that :meth:`new_subfolder` of this very object named, or a part of one."""
+        """Remove a subfolder that this very object named or claimed, or a part of one."""
         if name.partition("/")[0] not in self._created:
             raise PermissionError(f"{self.path}/{name} was not made in this run.")
         self._files.delete(self._entry(name), True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,15 +25,16 @@ MAX_SETTINGS_ROWS = 10_000
 class Inputs:
     """A folder with a Parquet file or folder ``<name>.parquet`` per table of :data:`~groundswell.schemas.INPUTS`.
 
-    With a ``database``, the five dimension tables are read from there instead.
+    With a ``database``, the tables ``in_database``, by default the five dimensions, are read from there instead.
     """
 
     spark: SparkSession
     folder: str
     database: Database | None = None
+    in_database: Sequence[str] = DIMENSIONS
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self.database and name in DIMENSIONS:
+        if self._is_in_database(name):
             return self.database.read(name).select(*INPUTS[name])
         return self.spark.read.schema(ddl(INPUTS[name])).parquet(f"{self.folder}/{name}.parquet")
 
@@ -39,9 +42,13 @@ class Inputs:
         """Whether the folder holds a table."""
         return Folder(self.spark, self.folder).has(f"{name}.parquet")
 
-    def size(self, name: str) -> int:
-        """The bytes in a table's files."""
-        return Folder(self.spark, self.folder).size(f"{name}.parquet")
+    def edition(self, *names: str) -> str | None:
+        """A text that changes whenever the files of these tables do; none if one lies in the database."""
+        if any(map(self._is_in_database, names)):
+            return None
+        folder = Folder(self.spark, self.folder)
+        files = [(sorted(self[name].inputFiles()), folder.stamp(f"{name}.parquet")) for name in names]
+        return hashlib.sha256(repr(files).encode()).hexdigest()
 
     def check(self, *names: str) -> None:
         """Raise :class:`~groundswell.schemas.SchemaError` unless the tables store their declared columns.
@@ -74,8 +81,11 @@ class Inputs:
         """The watched topics."""
         return tuple(Topic(*row) for row in self._settings("topics"))
 
+    def _is_in_database(self, name: str) -> bool:
+        return self.database is not None and name in self.in_database
+
     def _stored_types(self, name: str) -> dict[str, str]:
-        if self.database and name in DIMENSIONS:
+        if self._is_in_database(name):
             return dict(self.database.read(name).dtypes)
         return dict(self.spark.read.parquet(f"{self.folder}/{name}.parquet").dtypes)
 

@@ -4,22 +4,22 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 
 from groundswell import schemas
-from groundswell.operators.lookback import Lookback, RunTimes, stamps_read
+from groundswell.operators.lookback import RUN, Lookback, RunTimes, stamps_read
 from groundswell.operators.points import POINT_IDENTITY
 from groundswell.operators.rollup import Stamps, as_tier_fields, in_tier
 from groundswell.runtime import union_all
-from groundswell.settings import HORIZONS, Horizon, Tier, tiers_of
+from groundswell.settings import HORIZONS, Horizon, tiers_of
 from groundswell.sources.files import Journal
 from groundswell.sources.tables import Slice, Table, TableSpec
-from groundswell.timeline import from_micros, to_micros
-
-TARGET_PERIOD_BYTES = 128 * 2**20
-MAX_PERIOD_DAYS = 64
+from groundswell.timeline import TimeRange, from_micros, to_micros
 
 # Offsets and log positions cannot be compared, so any message replaces a point that came from the write log.
 WRITE_ORDER = ("origin = 'message'", "seq")
@@ -27,40 +27,52 @@ TREND_KEY = list(schemas.TREND_KEY)
 
 RAW_TIER = TableSpec("raw_tier", schemas.RAW_TIER, POINT_IDENTITY, WRITE_ORDER, time="ts", sorted_by_time=True)
 ROLLED_TIERS = TableSpec(
-    "rolled_tiers", schemas.ROLLED_TIERS, [*POINT_IDENTITY, "tier"], group="tier", time="ts", sorted_by_time=True
+    "rolled_tiers",
+    schemas.ROLLED_TIERS,
+    [*POINT_IDENTITY, "tier"],
+    group="tier",
+    time="ts",
+    # Days per partition. The raw tier has a week, and each coarser tier has fewer rows per day.
+    longer_periods={"today": 14, "week": 28, "month": 56, "year": 112, "history": 224},
+    sorted_by_time=True,
 )
 REJECTED_MESSAGES = TableSpec("rejected_messages", schemas.REJECTED_MESSAGES, ["msg_offset"], time="received_at")
-KPIS = TableSpec("kpis", schemas.KPIS, ["computed_at", "horizon", "metric"], time="computed_at")
+SET_ASIDE_WRITES = TableSpec(
+    "set_aside_writes", {**schemas.RAW_TIER, "reason": "string"}, ["seq", "origin"], time="written_at", period_days=224
+)
+KPIS = TableSpec("kpis", schemas.KPIS, [*RUN, "metric"], run=RUN, time="computed_at")
 SNAPSHOT = TableSpec("trends", schemas.TRENDS, TREND_KEY, group="duration")
-HISTORY = TableSpec("trend_history", schemas.TRENDS, ["computed_at", *TREND_KEY], group="duration", time="computed_at")
+HISTORY = TableSpec(
+    "trend_history",
+    schemas.TRENDS,
+    ["computed_at", *TREND_KEY],
+    run=["duration", "computed_at"],
+    group="duration",
+    time="computed_at",
+)
+TOPIC_MEMBERS = TableSpec("topic_members", schemas.TOPIC_MEMBERS, list(schemas.TOPIC_MEMBERS))
 # The topic table comes in two widths: with all 17 measures, and with just what a chart or a digest shows.
 TOPIC_TRENDS = TableSpec("topic_trends", schemas.TOPIC_TRENDS, TREND_KEY, group="duration")
 TOPIC_CHART = TableSpec("topic_chart", schemas.TOPIC_CHART, TREND_KEY, group="duration")
 OUTBOX = TableSpec("outbox", schemas.OUTBOX, ["day", "topic", "duration"], time="day")
 
-POINT_TABLES = (RAW_TIER, ROLLED_TIERS, REJECTED_MESSAGES)
-PUBLISHED_TABLES = (KPIS, SNAPSHOT, HISTORY, TOPIC_TRENDS, TOPIC_CHART, OUTBOX)
+POINT_TABLES = (RAW_TIER, ROLLED_TIERS, REJECTED_MESSAGES, SET_ASIDE_WRITES)
+PUBLISHED_TABLES = (KPIS, SNAPSHOT, HISTORY, TOPIC_MEMBERS, TOPIC_TRENDS, TOPIC_CHART, OUTBOX)
 STANDARD_TABLES = POINT_TABLES + PUBLISHED_TABLES
 
 
-def period_days_for(bytes_per_year: int) -> int:
-    """Daily partitions, unless the data is so small that they would hold only tiny files."""
-    return max(1, min(MAX_PERIOD_DAYS, 365 * TARGET_PERIOD_BYTES // max(bytes_per_year, 1)))
-
-
 class Store:
     """The tables below ``root``, for one run of a job: ``store[SNAPSHOT].read()``.
 
     Opening a store writes nothing, and a table that was never written reads as empty.
     """
 
-    def __init__(self, spark: SparkSession, root: str, horizons: Sequence[Horizon] = HORIZONS, period_days: int = 1):
+    def __init__(self, spark: SparkSession, root: str, horizons: Sequence[Horizon] = HORIZONS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.horizons = tuple(horizons)
         self.tiers = tiers_of(self.horizons)
         self.raw_tier, *self.rolled_tiers = self.tiers
-        self._period_days = period_days
         self._tables: dict[str, Table] = {}
         self._marks = Journal(spark, f"{self.root}/_marks")
         self._lock = threading.Lock()
@@ -68,17 +80,30 @@ class Store:
     def __getitem__(self, spec: TableSpec) -> Table:
         with self._lock:
             if spec.name not in self._tables:
-                self._tables[spec.name] = Table(self.spark, self.root, spec, self._period_days)
+                self._tables[spec.name] = Table(self.spark, self.root, spec)
             return self._tables[spec.name]
 
+    def horizons_named(self, names: Sequence[str]) -> list[Horizon]:
+        """The horizons of these names, or all if none is named."""
+        known = {horizon.name: horizon for horizon in self.horizons}
+        if unknown := set(names) - set(known):
+            raise ValueError(f"Unknown horizons {sorted(unknown)}; choose from {list(known)}.")
+        return [known[name] for name in names or known]
+
     def create_tables(self) -> None:
         """Create the standard tables that are missing and keep those that exist."""
         for spec in STANDARD_TABLES:
             self[spec].create()
 
+    @property
+    def opened_tables(self) -> list[Table]:
+        """The tables that this run has used so far."""
+        with self._lock:
+            return list(self._tables.values())
+
     def sweep(self) -> None:
         """Remove the files that this run wrote and has since superseded."""
-        for table in list(self._tables.values()):
+        for table in self.opened_tables:
             table.sweep()
 
     def read_tiers(self, stamps: Stamps) -> DataFrame:
@@ -95,31 +120,34 @@ class Store:
         slices = [Slice(span, tier.name) for tier, span in stamps.items() if not tier.is_raw]
         return (
             as_tier_fields(union_all(raw).select(*ROLLED_TIERS.columns)) if raw else None,
-            self[ROLLED_TIERS].current(slices).drop("revision") if slices else None,
+            self[ROLLED_TIERS].current(slices).select(*ROLLED_TIERS.columns) if slices else None,
         )
 
-    def expired_before(self, tier: Tier) -> datetime | None:
-        """The time before which a tier's rows have been expired, if any have."""
-        return self.mark(f"expired_before.{tier.name}")
+    def intact_stamps(self) -> Stamps:
+        """The stamps of each rolled-up tier whose source rows are all kept. Recomputing older ones would lose data."""
+        intact = {}
+        for source, tier in pairwise(self.tiers):
+            kept_from = self[RAW_TIER].kept_from() if source.is_raw else self[ROLLED_TIERS].kept_from(source.name)
+            intact[tier] = TimeRange.since(kept_from and kept_from + timedelta(seconds=tier.grain_s))
+        return intact
+
+    def open_times(self) -> TimeRange:
+        """The times at which a new point can still reach every tier."""
+        return reduce(and_, (stamps.before_rollup(*tier.grains_s) for tier, stamps in self.intact_stamps().items()))
 
-    def note_expiry(self, cutoffs: Mapping[Tier, datetime]) -> None:
-        """Record for each tier that rows before its cutoff are gone."""
-        self.advance({f"expired_before.{tier.name}": cutoff for tier, cutoff in cutoffs.items()})
+    def position(self, name: str) -> int | None:
+        """The number recorded under ``name``, if any."""
+        return self._marks.latest()[1].get(name)
 
     def mark(self, name: str) -> datetime | None:
         """The time recorded under ``name``, if any."""
-        recorded = self._marks.latest()[1].get(name)
-        return None if recorded is None else datetime.fromisoformat(recorded)
+        recorded = self.position(name)
+        return None if recorded is None else from_micros(recorded)
 
-    def advance(self, marks: Mapping[str, datetime]) -> None:
-        """Move marks forward, all in one step. A mark never moves back."""
-        in_utc = {name: from_micros(to_micros(moment)) for name, moment in marks.items()}
+    def advance(self, marks: Mapping[str, datetime | int]) -> None:
+        """Move times or numbers forward, all in one step. None ever moves back."""
+        numbers = {name: mark if isinstance(mark, int) else to_micros(mark) for name, mark in marks.items()}
         with self._lock:
-            number, state = self._marks.latest()
-            moved = {
-                name: moment.isoformat()
-                for name, moment in in_utc.items()
-                if name not in state or datetime.fromisoformat(state[name]) < moment
-            }
-            if moved:
-                self._marks.record(number + 1, {**state, **moved})
+            step, state = self._marks.latest()
+            if moved := {name: number for name, number in numbers.items() if number > state.get(name, number - 1)}:
+                self._marks.record(step + 1, state | moved)

@@ -15,33 +15,37 @@ from groundswell.sources.files import Folder
 from groundswell.timeline import TimeRange
 
 MAX_TOPIC_PARTITIONS = 2**14
+# A longer backlog is split over several batches.
+MAX_BATCH_BYTES, MAX_BATCH_MESSAGES = 16 * 2**30, 50_000_000
 
 
-def folder_stream(spark: SparkSession, folder: str, table: str, max_batch_bytes: int | None = None) -> DataFrame:
+def folder_stream(spark: SparkSession, folder: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The Parquet files that arrive in ``folder``, with the declared schema of the input ``table``.
 
     ``max_batch_bytes`` splits a backlog over several batches.
     """
-    reader = spark.readStream.schema(ddl(INPUTS[table]))
-    return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(folder)
+    return spark.readStream.schema(ddl(INPUTS[table])).option("maxBytesPerTrigger", max_batch_bytes).parquet(folder)
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Kafka records as messages.
 
-    ``msg_offset`` is unique across partitions and ordered within each, so senders should key events by DOI.
+    ``msg_offset`` is unique across partitions and ordered within each, so senders should key events by DOI. A record
+    that cannot be numbered in this way stops the query.
     """
+    fits = (F.col("partition") < MAX_TOPIC_PARTITIONS) & (F.col("offset") < 2**63 // MAX_TOPIC_PARTITIONS)
+    numbered = F.when(fits, F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition"))
     return records.select(
-        (F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition")).alias("msg_offset"),
+        numbered.otherwise(F.raise_error("The topic has too many partitions or messages.")).alias("msg_offset"),
         F.col("timestamp").alias("received_at"),
         F.col("value").cast("string").alias("payload"),
     )
 
 
-def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+def kafka_stream(spark: SparkSession, servers: str, topic: str, max_batch: int = MAX_BATCH_MESSAGES) -> DataFrame:
     """The messages of a Kafka topic from its beginning. Spark's Kafka connector must be on the class path."""
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    return kafka_messages(spark.readStream.format("kafka").options(**options).load())
+    return kafka_messages(spark.readStream.format("kafka").options(**options, maxOffsetsPerTrigger=max_batch).load())
 
 
 def replay(log: DataFrame, arrival: str, deliveries: int) -> Iterator[str]:

@@ -1,38 +1,34 @@
-"""Parquet tables that take upserts, replacements and expiry without ever overwriting a file.
+"""Partitioned Parquet tables behind one small pointer, so that a failed write publishes nothing.
 
-Every write is a *revision*: Spark writes it to a new folder, and one small manifest then names the folders that
-make up the table from there on. A failed job therefore publishes nothing, and a reader keeps the state that it
-started with. An upsert writes only its own rows; reads pick the newest row per key where revisions meet.
+Spark writes every *revision* to its own partition ``revision=n``, and the pointer says which revisions count. An append
+extends that range, and readers keep the latest row per key. Any other write is the table's next version, and starts the
+range anew. A table has one writer at a time.
 
-A table has one writer at a time. A run removes superseded folders only if it wrote them itself. Those of
-earlier runs are no longer read, and :meth:`Table.obsolete_folders` lists them for whoever owns the storage.
+A run removes superseded revisions only if it wrote them itself. :meth:`Table.obsolete_folders` lists the others for
+whoever owns the storage.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime
+from functools import cached_property, lru_cache, reduce
 from operator import or_
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.functions.time import window_number, within
-from groundswell.operators.bloom import sift
 from groundswell.operators.points import latest
-from groundswell.runtime import empty_frame, session_setting, union_all
+from groundswell.runtime import empty_frame, session_setting
 from groundswell.schemas import Columns, SchemaError, ddl
 from groundswell.sources.files import Folder, Journal
-from groundswell.timeline import ALL_TIME, DAY_S, SECOND_US, TimeRange
+from groundswell.timeline import ALL_TIME, DAY_S, SECOND_US, TimeRange, from_micros, to_micros
 
-# An upsert first folds any partition that has collected more revisions than this.
-MAX_REVISIONS_PER_PARTITION = 24
-# Sifting out unchanged rows takes two more Spark jobs, which pays only if it spares shuffling this much.
-MIN_SPARED_BYTES = 32 * 2**20
+BUCKETS = 32
 
 Selection = Callable[[DataFrame], DataFrame]
 
@@ -43,21 +39,27 @@ class DuplicateKeyError(ValueError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds and how it is laid out.
+    """What a table holds and how it is laid out, which is the same at every size.
 
-    Of rows with equal ``keys``, the highest by the ``version`` expressions counts, and then the last written.
-    Without keys, rows only add up. The table is partitioned by its ``group`` column and by periods of its
-    ``time`` column, which the keys must determine. ``sorted_by_time`` suits large tables: it costs a sampling
-    pass per write, and lets a read of a few hours skip most files of their period.
+    Of rows with equal ``keys``, the highest by the ``version`` expressions counts, and then the last written. Without
+    keys, rows only add up. Where some of the keys name a ``run``, the last write of a run replaces all its rows.
+
+    The table is partitioned by its ``group`` column, by periods of its ``time`` column, and by a hash of the column
+    ``bucketed_by``. A period has ``period_days``, or a group's ``longer_periods``. ``sorted_by_time`` suits large
+    tables: it costs a sampling pass per write, and lets a read of a few hours skip most files of their period.
     """
 
     name: str
     columns: Columns
     keys: Sequence[str] = ()
     version: Sequence[str] = ()
+    run: Sequence[str] = ()
     group: str | None = None
     time: str | None = None
+    period_days: int = 7
+    longer_periods: Mapping[str, int] = field(default_factory=dict)
     sorted_by_time: bool = False
+    bucketed_by: str | None = None
 
 
 class Slice(NamedTuple):
@@ -67,256 +69,251 @@ class Slice(NamedTuple):
     group: str | None = None
 
 
-class Part(NamedTuple):
-    """The folder with what one revision wrote to one partition."""
+@dataclass(frozen=True)
+class Pointer:
+    """A table is its revisions from ``first`` to ``last`` but the ``failed`` ones, from the times ``kept_from`` on."""
 
-    folder: str
-    partition: Slice
+    columns: Columns
+    first: int = 1
+    last: int = 0
+    failed: Sequence[int] = ()
+    batch: str | None = None
+    kept_from: Mapping[str, int] = field(default_factory=dict)
+    is_compact: bool = True
 
     @property
-    def revision(self) -> int:
-        """The number of the revision, with which the folder's name starts."""
-        return int(self.folder.partition("-")[0])
-
-    def overlaps(self, wanted: Slice) -> bool:
-        """Whether the folder can hold rows of a slice."""
-        return wanted.group in (None, self.partition.group) and wanted.span.overlaps(self.partition.span)
-
-    def lies_in(self, wanted: Slice) -> bool:
-        """Whether all its rows belong to a slice."""
-        return self.overlaps(wanted) and wanted.span & self.partition.span == self.partition.span
-
-
-class Manifest(NamedTuple):
-    """The ``parts`` of a table after its ``number``-th change, and the ``batch`` that made that change, if any."""
-
-    number: int
-    parts: list[Part]
-    batch: str | None
+    def revisions(self) -> tuple[int, ...]:
+        """The numbers of the revisions that count."""
+        return tuple(number for number in range(self.first, self.last + 1) if number not in self.failed)
 
 
 @dataclass(frozen=True)
-class Revision:
-    """One write to a table."""
+class Written:
+    """What some revisions of a table wrote."""
 
     table: Table
-    number: int
-    parts: Sequence[Part]
+    revisions: tuple[int, ...]
 
     @cached_property
     def rows(self) -> DataFrame:
         """The written rows, read from their files."""
-        return self.table.scan(self.parts).drop("revision")
+        return self.table.declared(self.table.scan(self.revisions))
 
-    @property
-    def periods(self) -> list[TimeRange]:
-        """The periods that the rows fall into."""
-        return [part.partition.span for part in self.parts]
+    @cached_property
+    def extents(self) -> list[TimeRange]:
+        """The range from the first to the last row of each period that was written to."""
+        times = F.unix_micros(self.table.spec.time)
+        periods = self.table.scan(self.revisions).groupBy("period").agg(F.min(times), F.max(times) + 1)
+        return [TimeRange(*bounds) for _, *bounds in periods.collect()]
 
 
 class Table:
-    """The table ``spec`` in the folder ``root``. ``period_days`` applies to a new table; others keep their own."""
+    """The table ``spec`` in the folder ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, period_days: int = 1):
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
+        self.scan = lru_cache(maxsize=2)(self._scan)
         self._folder = Folder(spark, f"{root}/{spec.name}")
-        self._manifests = Journal(spark, f"{self._folder.path}/_manifests")
-        self._written: dict[str, set[Part]] = {}
+        self._pointers = Journal(spark, f"{self._folder.path}/_pointer")
+        self._written: set[int] = set()
+        if self._pointer.columns != dict(spec.columns):
+            raise SchemaError(f"{self._folder.path} holds {ddl(self._pointer.columns)}, not {ddl(spec.columns)}.")
 
-        _, recorded = self._manifests.latest()
-        self._period_days = recorded.get("period_days", period_days)
-        if recorded and recorded["columns"] != dict(spec.columns):
-            raise SchemaError(f"{self._folder.path} holds {ddl(recorded['columns'])}, not {ddl(spec.columns)}.")
+    @property
+    def revisions(self) -> tuple[int, ...]:
+        """The numbers of the revisions that make up the table."""
+        return self._pointer.revisions
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        manifest = self._manifest()
-        if not manifest.number:
-            self._publish(manifest, [])
+        if not self._pointers.latest()[0]:
+            self._pointers.record(1, asdict(self._pointer))
 
     def read(self, span: TimeRange = ALL_TIME, group: str | None = None) -> DataFrame:
-        """The current rows, or those of a time range or group. Other partitions are not even listed."""
-        return self.current([Slice(span, group)]).drop("revision")
+        """The current rows, or those of a time range or group."""
+        return self.declared(self.current([Slice(span, group)]))
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose ``bucketed_by`` value occurs in ``wanted``. Other buckets are not read."""
+        column = self.spec.bucketed_by
+        is_near = F.col("bucket").isin([bucket for (bucket,) in wanted.select(self._bucket).distinct().collect()])
+        values = wanted.select(column).distinct()
+        found = self.current([Slice()], lambda rows: rows.where(is_near).join(values, column, "left_semi"))
+        return self.declared(found)
 
     def current(self, slices: Sequence[Slice], narrow: Selection = lambda rows: rows) -> DataFrame:
-        """Like :meth:`versions`, with just the row that counts for each key. ``narrow`` drops keys beforehand."""
-        return self._merged(self.parts(slices), lambda rows: narrow(rows.where(self._is_in(slices))))
+        """Like :meth:`versions`, with just the rows that count. ``narrow`` may drop whole keys beforehand."""
+        spec, rows = self.spec, narrow(self.versions(slices))
+        if not spec.keys or len(self.revisions) < 2:
+            return rows
+        if spec.run:
+            last_writes = rows.groupBy(*spec.run).agg(F.max("revision").alias("revision"))
+            return rows.join(last_writes, [*spec.run, "revision"], "left_semi")
+        return latest(rows, spec.keys, [*map(F.expr, spec.version), "revision"])
 
     def versions(self, slices: Sequence[Slice]) -> DataFrame:
-        """All stored rows in ``slices`` with their ``revision``, and maybe rows of those partitions in between."""
-        return self.scan(self.parts(slices)).where(self._is_in(slices))
+        """All unexpired rows in ``slices`` with their ``revision``, and maybe rows of those periods in between."""
+        pointer, spans = self._pointer, defaultdict(list)
+        for span, group in slices:
+            spans[group].append(span)
+        rows = self.scan(pointer.revisions).where(reduce(or_, map(self._is_in, spans, spans.values()), F.lit(False)))
+        for group, cutoff in pointer.kept_from.items():
+            rows = rows.where(within(TimeRange(cutoff), self.spec.time) | ~self._is_in(group or None, [ALL_TIME]))
+        return rows
 
-    def parts(self, slices: Sequence[Slice] = (Slice(),)) -> list[Part]:
-        """The folders that make up the table, or the given slices of it."""
-        return _overlapping(self._manifest().parts, slices)
+    def declared(self, rows: DataFrame) -> DataFrame:
+        """Scanned rows without the partition columns, and without the rows that only stand for a run."""
+        return (rows.dropna(subset=list(self.spec.keys)) if self.spec.run else rows).select(*self.spec.columns)
 
-    def scan(self, parts: Sequence[Part]) -> DataFrame:
-        """The rows in some of the table's folders, with their ``revision``."""
-        columns = {**self.spec.columns, "revision": "bigint"}
-        if not parts:
-            return empty_frame(self.spark, columns)
-        reader = self.spark.read.schema(ddl(columns)).option("recursiveFileLookup", "true")
-        return reader.parquet(*(f"{self._folder.path}/{part.folder}" for part in parts))
+    def written_after(self, revision: int) -> Written:
+        """What was written after a revision."""
+        return Written(self, tuple(number for number in self.revisions if number > revision))
+
+    def kept_from(self, group: str | None = None) -> datetime | None:
+        """The time before which the rows of the table, or of one group, have been expired."""
+        cutoff = self._pointer.kept_from.get(group or "")
+        return None if cutoff is None else from_micros(cutoff)
 
-    def upsert(self, rows: DataFrame, batch: str | None = None) -> Revision:
-        """Add ``rows``, which must not repeat a key, in place of stored rows with the same keys.
+    def append(self, rows: DataFrame, batch: str | None = None) -> Written:
+        """Add ``rows``, which must not repeat a key. Readers see them in place of stored rows with the same keys.
 
         If the last write was made under the same ``batch`` name, nothing is written and that write is returned.
         """
-        last = self._manifest()
-        if batch is not None and batch == last.batch:
-            return Revision(self, last.number, [part for part in last.parts if part.revision == last.number])
-        self.compact(MAX_REVISIONS_PER_PARTITION)
-        before = self._manifest()
-        revision = self._write(before, rows)
-        if revision.parts:
-            self._publish(before, [*before.parts, *revision.parts], batch)
-        return revision
+        state, before = self._pointers.latest()[0], self._pointer
+        if batch is not None and batch == before.batch:
+            return Written(self, (before.last,))
+        number = self._write(before, rows)
+        failed = [*before.failed, *range(before.last + 1, number)]
+        after = replace(before, last=number, failed=failed, batch=batch, is_compact=not before.revisions)
+        self._pointers.record(state + 1, asdict(after))
+        return Written(self, (number,))
+
+    def replace_runs(self, runs: DataFrame, rows: DataFrame) -> Written:
+        """Put ``rows`` in place of all that is stored for the ``runs``, also for those that have no rows now."""
+        # Each run gets one more row with nothing but its name, so that an empty run supersedes the stored one too.
+        return self.append(rows.unionByName(runs.toDF(*self.spec.run), allowMissingColumns=True))
+
+    def upsert(self, rows: DataFrame, by: Sequence[str] | None = None) -> None:
+        """Write the next version: ``rows``, and the stored rows that equal none of them in the keys, or in ``by``."""
+        by = list(by or self.spec.keys)
+        self._next_version(lambda: self.read().join(rows.select(*by).distinct(), by, "left_anti"), rows)
 
     def replace_groups(self, rows: DataFrame) -> None:
         """Replace all rows of each group that occurs in ``rows``. Other groups stay, so no rows change nothing."""
-        before = self._manifest()
-        new = self._write(before, rows).parts
-        replaced = {part.partition.group for part in new}
-        self._publish(before, [*(part for part in before.parts if part.partition.group not in replaced), *new])
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table. Raises :class:`DuplicateKeyError`, and changes nothing, if a key repeats."""
-        before = self._manifest()
-        revision = self._write(before, rows)
-        repeated = revision.rows.groupBy(*self.spec.keys).agg(F.count("*").alias("copies")).where("copies > 1").first()
-        if repeated:
+        self.upsert(rows, by=[self.spec.group])
+
+    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Replace the whole table, unless the last write was made under the same ``batch`` name.
+
+        Raises :class:`DuplicateKeyError`, and changes nothing, if a key repeats.
+        """
+        state, before = self._pointers.latest()[0], self._pointer
+        if batch is not None and batch == before.batch:
+            return
+        number = self._write(before, rows)
+        copies = self.scan((number,)).groupBy(*self.spec.keys).agg(F.count("*").alias("copies"))
+        if repeated := copies.where("copies > 1").first():
             raise DuplicateKeyError(f"{self.spec.name} would hold {repeated.asDict()}")
-        self._publish(before, revision.parts)
-
-    def expire(self, slices: Sequence[Slice]) -> None:
-        """Take out the rows of ``slices``, at most one per group. Only partitions on a border are rewritten."""
-        before, is_expired = self._manifest(), self._is_in(slices)
-        kept = [part for part in before.parts if not any(map(part.lies_in, slices))]
-        border = _overlapping(kept, slices)
-        if border and not self.scan(border).where(is_expired).isEmpty():
-            survivors = self._merged(border, lambda rows: rows.where(~is_expired))
-            kept = [*_without(kept, border), *self._write(before, survivors).parts]
-        if kept != before.parts:
-            self._publish(before, kept)
-        self.sweep()
+        self._start_anew(state, replace(before, batch=batch), number)
+
+    def expire(self, cutoffs: Mapping[str | None, datetime]) -> None:
+        """Stop reading the rows before each group's cutoff, or before that of ``None`` in all groups.
 
-    def compact(self, max_revisions: int = 1) -> None:
-        """Fold each partition with more than ``max_revisions`` into one, which can be read without a shuffle."""
-        before = self._manifest()
-        if crowded := _crowded(before.parts, max_revisions):
-            folded = self._write(before, self._merged(crowded, lambda rows: rows))
-            self._publish(before, [*_without(before.parts, crowded), *folded.parts])
+        Only the pointer moves. :meth:`compact` then leaves those rows behind.
+        """
+        state, before = self._pointers.latest()[0], self._pointer
+        wanted = {group or "": to_micros(cutoff) for group, cutoff in cutoffs.items()}
+        kept_from = before.kept_from | {group: max(at, before.kept_from.get(group, at)) for group, at in wanted.items()}
+        if kept_from != before.kept_from:
+            self._pointers.record(state + 1, asdict(replace(before, kept_from=kept_from, is_compact=not before.last)))
+
+    def compact(self) -> None:
+        """Write the current rows as the next version, which is read without a shuffle, and sweep."""
+        if not self._pointer.is_compact:
+            self._next_version(self.read)
+        self.sweep()
 
     def sweep(self) -> None:
-        """Remove the folders that this run wrote and that are not, or no longer, part of the table."""
-        live = set(self.parts())
-        for folder, parts in list(self._written.items()):
-            if parts & live:
-                for part in parts - live:
-                    self._folder.remove(part.folder)
-                parts &= live
-            else:
-                self._folder.remove(folder)
-                del self._written[folder]
+        """Remove the revisions that this run wrote and that are not, or no longer, part of the table."""
+        for number in self._written - set(self.revisions):
+            self._folder.remove(_revision_folder(number))
+            self._written.remove(number)
 
     def obsolete_folders(self) -> list[str]:
-        """The stored folders that are not part of the table. They are safe to delete while no job writes to it."""
-        live = set(self.parts())
-        stored = (part for folder in self._folder.names() for part in self._parts_below(folder))
-        return [f"{self._folder.path}/{part.folder}" for part in stored if part not in live]
-
-    def _manifest(self) -> Manifest:
-        number, recorded = self._manifests.latest()
-        return Manifest(number, [self._part(folder) for folder in recorded.get("folders", [])], recorded.get("batch"))
-
-    def _publish(self, before: Manifest, parts: Sequence[Part], batch: str | None = None) -> None:
-        """Make ``parts`` the table, unless another writer has changed it since ``before``."""
-        layout = {"columns": dict(self.spec.columns), "period_days": self._period_days}
-        content = {"batch": batch, "folders": [part.folder for part in parts]}
-        self._manifests.record(before.number + 1, layout | content)
-
-    def _write(self, before: Manifest, rows: DataFrame) -> Revision:
-        """Write the files of the next revision, which no reader sees yet."""
-        spec, days, number = self.spec, self._period_days, before.number + 1
-        labels = {"group": F.col(spec.group) if spec.group else F.lit("all")}
+        """The stored revisions that are not part of the table. They are safe to delete while no job writes to it."""
+        stored = {name for name in self._folder.names() if name.startswith("revision=")}
+        return [f"{self._folder.path}/{name}" for name in sorted(stored - set(map(_revision_folder, self.revisions)))]
+
+    @property
+    def _pointer(self) -> Pointer:
+        return Pointer(**self._pointers.latest()[1] or {"columns": dict(self.spec.columns)})
+
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.spec.bucketed_by), F.lit(BUCKETS))
+
+    def _period_s(self, group: str | None) -> int:
+        return self.spec.longer_periods.get(group, self.spec.period_days) * DAY_S
+
+    def _scan(self, revisions: tuple[int, ...]) -> DataFrame:
+        """The rows of some revisions, with the partition columns."""
+        partitions = {"revision": True, "period": self.spec.time, "bucket": self.spec.bucketed_by}
+        columns = {**self.spec.columns, **{name: "bigint" for name, is_used in partitions.items() if is_used}}
+        if not revisions:
+            return empty_frame(self.spark, columns)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self._folder.path)
+        return reader.parquet(*(f"{self._folder.path}/{_revision_folder(number)}" for number in revisions))
+
+    def _is_in(self, group: str | None, spans: Sequence[TimeRange]) -> Column:
+        is_in = F.lit(True) if group is None else F.col(self.spec.group) == group
+        if ALL_TIME in spans:
+            return is_in
+        if group is not None or not self.spec.longer_periods:
+            periods = {_periods_of(span, self._period_s(group) * SECOND_US) for span in spans}
+            is_in &= F.expr(" OR ".join(sorted(periods)))
+        return is_in & within(TimeRange.hull(spans), self.spec.time)
+
+    def _next_version(self, stored: Callable[[], DataFrame], added: DataFrame | None = None) -> None:
+        state, before = self._pointers.latest()[0], self._pointer
+        rows = stored() if added is None else stored().unionByName(added.select(*self.spec.columns))
+        self._start_anew(state, before, self._write(before, rows))
+
+    def _start_anew(self, state: int, before: Pointer, number: int) -> None:
+        self._pointers.record(state + 1, asdict(replace(before, first=number, last=number, failed=(), is_compact=True)))
+
+    def _write(self, before: Pointer, rows: DataFrame) -> int:
+        """Write the next revision, which no reader sees yet, and return its number."""
+        spec, number = self.spec, before.last + 1
+        while not self._folder.claim(_revision_folder(number)):
+            number += 1
+        self._written.add(number)
+
+        labels = {spec.group: F.col(spec.group)} if spec.group else {}
         if spec.time:
-            labels["epoch_day"] = window_number(spec.time, days * DAY_S) * days
+            width = F.lit(self._period_s(None))
+            for group in spec.longer_periods:
+                width = F.when(F.col(spec.group) == group, self._period_s(group)).otherwise(width)
+            labels["period"] = window_number(spec.time, width)
+        if spec.bucketed_by:
+            labels["bucket"] = self._bucket
         typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in spec.columns.items()))
-        labelled = typed.withColumns({**labels, "revision": F.lit(number).cast("bigint")})
         if spec.sorted_by_time:
             # The columns after the time let a single crowded instant spread over several tasks.
             order = dict.fromkeys(filter(None, (spec.group, spec.time, *(spec.keys or spec.columns))))
-            arranged = labelled.repartitionByRange(*order).sortWithinPartitions(*labels, spec.time)
+            arranged = typed.withColumns(labels).repartitionByRange(*order).sortWithinPartitions(*labels, spec.time)
         else:
-            arranged = labelled.hint("rebalance", *labels)
-
-        folder = self._folder.new_subfolder(f"{number:08}")
-        self._written[folder] = set()
+            arranged = typed.withColumns(labels).hint("rebalance", *labels)
         # Spark's default encoding of timestamps has no statistics, so no file could be skipped by time.
-        with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-            arranged.write.partitionBy(*labels).parquet(f"{self._folder.path}/{folder}")
-        parts = self._parts_below(folder)
-        self._written[folder].update(parts)
-        return Revision(self, number, parts)
-
-    def _parts_below(self, revision_folder: str) -> list[Part]:
-        folders = [revision_folder]
-        for _ in range(2 if self.spec.time else 1):
-            folders = [f"{parent}/{name}" for parent in folders for name in self._folder.names(parent) if "=" in name]
-        return [self._part(folder) for folder in folders]
-
-    def _part(self, folder: str) -> Part:
-        labels = dict(level.split("=", 1) for level in folder.split("/")[1:])
-        period = ALL_TIME
-        if "epoch_day" in labels:
-            first_day = int(labels["epoch_day"])
-            period = TimeRange(*(day * DAY_S * SECOND_US for day in (first_day, first_day + self._period_days)))
-        return Part(folder, Slice(period, unquote(labels["group"])))
-
-    def _is_in(self, slices: Sequence[Slice]) -> Column:
-        spans = defaultdict(list)
-        for span, group in slices:
-            spans[group].append(span)
-        in_time = {group: within(TimeRange.hull(spans[group]), self.spec.time) for group in spans}
-        tests = [test if group is None else test & (F.col(self.spec.group) == group) for group, test in in_time.items()]
-        return reduce(or_, tests, F.lit(False))
-
-    def _merged(self, parts: Sequence[Part], select: Selection) -> DataFrame:
-        """The selected rows that count. Only partitions with several revisions need a shuffle for that."""
-        revised = _crowded(parts, 1) if self.spec.keys else []
-        settled = _without(parts, revised)
-        if not revised:
-            return select(self.scan(settled))
-        contested, uncontested = self._contested(revised, select)
-        newest = latest(contested, self.spec.keys, [*map(F.expr, self.spec.version), "revision"])
-        return union_all([newest, *uncontested, *([select(self.scan(settled))] if settled else [])])
-
-    def _contested(self, revised: Sequence[Part], select: Selection) -> tuple[DataFrame, list[DataFrame]]:
-        """The rows whose key may occur in several revisions, and frames of rows whose key cannot.
-
-        If a large first revision was changed only a little, most of its rows skip the shuffle this way.
-        """
-        first = list({part.partition: part for part in reversed(revised)}.values())
-        later = _without(revised, first)
-        first_bytes, later_bytes = (sum(self._folder.size(part.folder) for part in parts) for parts in (first, later))
-        if first_bytes - later_bytes < MIN_SPARED_BYTES:
-            return select(self.scan(revised)), []
-        changes, key = select(self.scan(later)), F.xxhash64(*self.spec.keys)
-        changed, unchanged = sift(select(self.scan(first)), key, changes, key)
-        return changed.unionByName(changes), [unchanged]
-
-
-def _overlapping(parts: Sequence[Part], slices: Sequence[Slice]) -> list[Part]:
-    return [part for part in parts if any(map(part.overlaps, slices))]
+        with session_setting(arranged.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+            arranged.write.partitionBy(*labels).parquet(f"{self._folder.path}/{_revision_folder(number)}")
+        return number
 
 
-def _without(parts: Sequence[Part], others: Sequence[Part]) -> list[Part]:
-    excluded = set(others)
-    return [part for part in parts if part not in excluded]
+def _revision_folder(number: int) -> str:
+    return f"revision={number}"
 
 
-def _crowded(parts: Sequence[Part], max_revisions: int) -> list[Part]:
-    revisions = Counter(part.partition for part in parts)
-    return [part for part in parts if revisions[part.partition] > max_revisions]
+def _periods_of(span: TimeRange, width_us: int) -> str:
+    bounds = {">=": span.start_us, "<=": None if span.end_us is None else span.end_us - 1}
+    return " AND ".join(f"period {test} {bound // width_us}" for test, bound in bounds.items() if bound is not None)

@@ -14,9 +14,14 @@ from groundswell.sources.tables import TableSpec
 from groundswell.streaming.batches import Batch
 
 ALERTS = TableSpec(
-    "alerts", {"doi": "string", "alert_ts": "timestamp", "since_ts": "timestamp", "score": "double"}, ["doi"]
+    "alerts",
+    {"doi": "string", "alert_ts": "timestamp", "since_ts": "timestamp", "score": "double"},
+    ["doi"],
+    bucketed_by="doi",
+)
+CANDIDATES = TableSpec(
+    "alert_candidates", {**POINT_KEY, "seq": "bigint", "score": "double"}, POINT_IDENTITY, ["seq"], bucketed_by="doi"
 )
-CANDIDATES = TableSpec("alert_candidates", {**POINT_KEY, "seq": "bigint", "score": "double"}, POINT_IDENTITY, ["seq"])
 
 
 def candidate_points(writes: DataFrame, horizon: Horizon) -> DataFrame:
@@ -47,10 +52,12 @@ def first_alerts(candidates: DataFrame, horizon: Horizon) -> DataFrame:
 
 
 def update_alerts(store: Store, batch: Batch, horizon: Horizon) -> None:
-    """Upsert the alerts that a batch of the write log affects. Late writes can move one, but never add a second."""
-    raised = store[ALERTS].read().select("doi", "alert_ts")
+    """Upsert the alerts that a batch of the write log affects. Late writes can move one, but never add a second.
+
+    Only the buckets of the batch's own publications are read.
+    """
+    raised = store[ALERTS].matching(batch.rows).select("doi", "alert_ts")
     candidates = candidate_points(batch.rows, horizon).join(raised, "doi", "left")
     # An alert only ever moves earlier, so points after it need not be kept.
-    added = store[CANDIDATES].upsert(candidates.where("alert_ts IS NULL OR ts <= alert_ts"), batch.name)
-    affected = store[CANDIDATES].read().join(added.rows.select("doi").distinct(), "doi", "left_semi")
-    store[ALERTS].upsert(first_alerts(affected, horizon), batch.name)
+    added = store[CANDIDATES].append(candidates.where("alert_ts IS NULL OR ts <= alert_ts"), batch.name)
+    store[ALERTS].append(first_alerts(store[CANDIDATES].matching(added.rows), horizon), batch.name)

@@ -2,23 +2,28 @@
 
 A job is a function that applies one micro-batch to a store. Its results must not depend on arrival order, so no
 watermark may drop a row, and what a job has to remember lies in the store's tables. Spark may hand over a batch
-again after a failure, so every update is an upsert or is made once per batch name, and the clock is a maximum.
+again after a failure, so every write is keyed or is made once per batch name, and the clock is a maximum.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from groundswell.jobs.tiers import compact
+from groundswell.operators.points import extent
 from groundswell.sources.store import Store
-from groundswell.timeline import TimeRange, floor_time, from_micros
+from groundswell.sources.tables import Table
+from groundswell.timeline import SECOND_US, TimeRange, floor_time, from_micros
 
 NEWEST_ARRIVAL = "newest_arrival"
+# Every batch appends to its tables. They are compacted once per so many batches, a day at one every three minutes.
+BATCHES_PER_COMPACTION = 480
 
 
 class Batch(NamedTuple):
@@ -35,11 +40,14 @@ def start(
     stream: DataFrame, store: Store, job: Job, restart_folder: str, interval_s: int | None = None
 ) -> StreamingQuery:
     """Start or resume a job. Without an interval it works through what has arrived and then stops."""
+    handled = itertools.count(1)
 
     def handle(rows: DataFrame, number: int) -> None:
         query = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # What the previous batch superseded has stayed until now for the sake of readers in flight.
         store.sweep()
+        if next(handled) % BATCHES_PER_COMPACTION == 0:
+            compact(store)
         job(store, Batch(rows, f"{query}/{number}"))
 
     trigger = {"availableNow": True} if interval_s is None else {"processingTime": f"{interval_s} seconds"}
@@ -47,10 +55,10 @@ def start(
     return writer.trigger(**trigger).start()
 
 
-def extent(rows: DataFrame, time: str) -> TimeRange:
-    """The smallest range that holds every row's ``time``; empty without rows."""
-    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    return TimeRange(0, 0) if first is None else TimeRange(first, last + 1)
+def forget(table: Table, batch_times: TimeRange, remember_s: int | None) -> None:
+    """Expire what lies over ``remember_s`` before a batch, so that a replay of the batch still finds its own rows."""
+    if remember_s is not None and not batch_times.is_empty:
+        table.expire({None: from_micros(batch_times.start_us - remember_s * SECOND_US)})
 
 
 def note_arrivals(store: Store, rows: DataFrame, arrival: str) -> None:

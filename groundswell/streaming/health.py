@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.functions.time import seconds_between, window_start
-from groundswell.operators.events import parse_events
-from groundswell.runtime import spread_over_cores
+from groundswell.functions.time import seconds_between, window_start, within
+from groundswell.operators.events import parsed_once
 from groundswell.sources.store import Store
 from groundswell.sources.tables import Slice, TableSpec
-from groundswell.streaming.batches import Batch, extent
-from groundswell.timeline import MINUTE_S
+from groundswell.streaming.batches import Batch, forget
+from groundswell.timeline import MINUTE_S, TimeRange
 
 HEALTH_WINDOW_S = 10 * MINUTE_S
 
@@ -20,6 +19,7 @@ RECEIPTS = TableSpec(
     {"window_start": "timestamp", "msg_offset": "bigint", "doi": "string", "lag_s": "double"},
     time="window_start",
 )
+LATE_RECEIPTS = TableSpec("late_ingest_receipts", RECEIPTS.columns)
 HEALTH = TableSpec(
     "ingest_health",
     {
@@ -35,7 +35,7 @@ HEALTH = TableSpec(
 def receipts(messages: DataFrame, window_s: int = HEALTH_WINDOW_S) -> DataFrame:
     """One narrow row per delivery. Only valid messages have a ``doi`` and a ``lag_s``."""
     is_valid = F.isnull("reason")
-    return parse_events(messages).select(
+    return parsed_once(messages).select(
         window_start("received_at", window_s).alias("window_start"),
         "msg_offset",
         F.when(is_valid, F.col("doi")).alias("doi"),
@@ -59,9 +59,15 @@ def window_health(received: DataFrame) -> DataFrame:
     )
 
 
-def update_health(store: Store, batch: Batch, window_s: int = HEALTH_WINDOW_S) -> None:
-    """File a batch's receipts, once, and recount the windows that it reaches, exactly."""
-    filed = store[RECEIPTS].upsert(receipts(spread_over_cores(batch.rows), window_s), batch.name)
-    reached = extent(filed.rows, "window_start")
-    received = store[RECEIPTS].current([Slice(period & reached) for period in filed.periods])
-    store[HEALTH].upsert(window_health(received), batch.name)
+def update_health(store: Store, batch: Batch, window_s: int = HEALTH_WINDOW_S, remember_s: int | None = None) -> None:
+    """File a batch's receipts, once, and recount the windows that it reaches, exactly.
+
+    With ``remember_s`` the receipts are bounded. Older windows then keep their figures, and deliveries that still
+    come for them go to :data:`LATE_RECEIPTS`.
+    """
+    filed = store[RECEIPTS].append(receipts(batch.rows, window_s), batch.name)
+    reached, remembered = TimeRange.hull(filed.extents), TimeRange.since(store[RECEIPTS].kept_from())
+    if filed.extents and reached & remembered != reached:
+        store[LATE_RECEIPTS].append(filed.rows.where(~within(remembered, "window_start")), batch.name)
+    store[HEALTH].append(window_health(store[RECEIPTS].current([Slice(span) for span in filed.extents])), batch.name)
+    forget(store[RECEIPTS], reached, remember_s)

@@ -1,24 +1,30 @@
 """The finest rollup in Spark's own streaming state, for when no raw points need to be stored.
 
 This is the cheapest way to the two-minute windows, but it needs the log to be delivered in order of writing:
-whatever arrives behind the watermark is lost to it. :func:`groundswell.streaming.tiers.close_windows` has no
+whatever arrives behind the watermark is set aside. :func:`groundswell.streaming.tiers.close_windows` has no
 such limit.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from groundswell.functions.time import seconds_between
+from groundswell.functions.time import seconds_between, within
+from groundswell.jobs.ingest import log_writes, set_aside
+from groundswell.operators.points import extent
 from groundswell.operators.rollup import TIER_AGGREGATES, as_tier_fields
 from groundswell.runtime import materialize, session_setting
 from groundswell.schemas import POINT_KEY, TIER_FIELDS
 from groundswell.settings import ROLLUP_INTERVAL_S
+from groundswell.sources.files import Journal
 from groundswell.sources.store import Store
 from groundswell.sources.tables import TableSpec
 from groundswell.streaming.batches import Batch, start
+from groundswell.timeline import SECOND_US, TimeRange
 
 # Each window is emitted once, so the table needs no keys.
 LIVE_WINDOWS = TableSpec("live_windows", {**POINT_KEY, **dict.fromkeys(TIER_FIELDS, "double")}, time="ts")
@@ -26,15 +32,21 @@ LIVE_WINDOWS = TableSpec("live_windows", {**POINT_KEY, **dict.fromkeys(TIER_FIEL
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def watermarked_windows(log: DataFrame, every_s: int, delay_s: int) -> DataFrame:
-    """Roll a streamed write log up into windows, each emitted once it lies ``delay_s`` behind the newest post.
+def _unfit(delay_s: int) -> Column:
+    """Why a write can never be part of a window; null for one that was made within ``delay_s`` after its post.
 
-    Only writes made within ``delay_s`` after their post count. One that is dated ahead would push the watermark
-    past open windows, and a later one would count or not by the chance of batch boundaries.
+    One that is dated ahead would push the watermark past open windows, and a later one would count or not by the
+    chance of batch boundaries.
     """
     lag = seconds_between("ts", "written_at")
+    unplaced = F.when(F.isnull("doi"), "no_doi").when(F.isnull(lag), "no_time")
+    return unplaced.when(lag < 0, "early").when(lag >= delay_s, "late")
+
+
+def watermarked_windows(log: DataFrame, every_s: int, delay_s: int) -> DataFrame:
+    """Roll the punctual writes of a stream up into windows, each emitted ``delay_s`` behind the newest post."""
     return (
-        as_tier_fields(log.where(F.isnotnull("doi") & (lag >= 0) & (lag < delay_s)))
+        as_tier_fields(log.where(F.isnull(_unfit(delay_s))))
         .withWatermark("ts", f"{delay_s} seconds")
         .groupBy("doi", "ts")
         .agg(*(F.max_by(field, "seq").alias(field) for field in TIER_FIELDS))
@@ -44,9 +56,28 @@ def watermarked_windows(log: DataFrame, every_s: int, delay_s: int) -> DataFrame
     )
 
 
-def _store_windows(store: Store, batch: Batch) -> None:
+def _refused_times(store: Store, batch: str, posts: TimeRange, delay_s: int) -> TimeRange:
+    """The times of which Spark's state refused this batch's writes, and a note of the watermark after the batch.
+
+    Spark keeps the watermark in milliseconds, and refuses by the one with which it began the previous batch.
+    """
+    journal = Journal(store.spark, f"{store.root}/{LIVE_WINDOWS.name}/_watermarks")
+    step, noted = journal.latest()
+    watermarks = noted.get("watermarks", [0, 0, 0])
+    if noted.get("batch") != batch:
+        watermarks = [*watermarks[1:], max(watermarks[-1], (posts.end_us - 1) // 1000 * 1000 - delay_s * SECOND_US)]
+        journal.record(step + 1, {"batch": batch, "watermarks": watermarks})
+    return TimeRange(end_us=watermarks[0] + 1)
+
+
+def _store_batch(store: Store, batch: Batch, delay_s: int) -> None:
     # Spark advances its state only by computing the batch, so that must happen even if a replay writes nothing.
-    store[LIVE_WINDOWS].upsert(materialize(batch.rows), batch.name)
+    rows = materialize(batch.rows)
+    writes, unfit = rows.where("write IS NOT NULL").select("write.*"), _unfit(delay_s)
+    refused = _refused_times(store, batch.name, extent(writes.where(F.isnull(unfit)), "ts"), delay_s)
+    reason = F.coalesce(unfit, F.when(within(refused), "behind_watermark"))
+    set_aside(store, writes.where(F.isnotnull(reason)), reason, batch.name)
+    store[LIVE_WINDOWS].append(rows.where("closed IS NOT NULL").select("closed.*"), batch.name)
 
 
 def start_live_windows(
@@ -59,11 +90,14 @@ def start_live_windows(
 ) -> StreamingQuery:
     """Start or resume writing the closed windows of the finest rolled-up tier to :data:`LIVE_WINDOWS`.
 
+    Every write that counts in no window is set aside with its reason.
+
     Spark fixes ``state_partitions`` at the first start and never merges small ones; about one per core is right.
     """
-    windows = watermarked_windows(log, store.rolled_tiers[0].grain_s, delay_s)
+    windows = watermarked_windows(log, store.rolled_tiers[0].grain_s, delay_s).select(F.struct("*").alias("closed"))
+    both = windows.unionByName(log_writes(log).select(F.struct("*").alias("write")), allowMissingColumns=True)
     with (
         session_setting(store.spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE),
         session_setting(store.spark, "spark.sql.shuffle.partitions", str(state_partitions)),
     ):
-        return start(windows, store, _store_windows, restart_folder, interval_s)
+        return start(both, store, partial(_store_batch, delay_s=delay_s), restart_folder, interval_s)

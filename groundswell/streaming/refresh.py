@@ -13,15 +13,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from groundswell.functions.time import within
 from groundswell.jobs import ingest, publish, tiers
 from groundswell.jobs.worker import open_store
 from groundswell.operators.trends import trend_scores
 from groundswell.runtime import concurrently
 from groundswell.settings import COVID, DIGEST_TIME, Topic
 from groundswell.sources.inputs import Inputs
-from groundswell.sources.store import SNAPSHOT, TOPIC_CHART, Store
-from groundswell.sources.streams import folder_stream
+from groundswell.sources.store import TOPIC_CHART, Store
+from groundswell.sources.streams import MAX_BATCH_BYTES, folder_stream
 from groundswell.streaming.batches import Batch, clock, note_arrivals, start
 from groundswell.streaming.tiers import ingest_messages, update_tiers
 from groundswell.timeline import HOUR_S, floor_time
@@ -39,24 +38,22 @@ def update_kpis(store: Store, batch: Batch) -> None:
 
 
 def update_current_trends(store: Store, batch: Batch) -> None:
-    """Take in a batch of the write log and publish the trends of the horizon that reads raw points.
-
-    The clock never moves back, so a write that is already past the raw tier's retention is not stored.
-    """
-    note_arrivals(store, batch.rows, "written_at")
+    """Take in a batch of the write log and publish the trends of the horizon that reads raw points."""
+    concurrently(
+        store.spark,
+        lambda: ingest.store_writes(store, ingest.log_writes(batch.rows), batch.name),
+        lambda: note_arrivals(store, batch.rows, "written_at"),
+    )
     if now := clock(store):
-        retained = batch.rows.where(within(store.raw_tier.retained(now)))
-        ingest.store_writes(store, ingest.log_writes(retained), batch.name)
         publish.publish_trends(store, store.lookback(now, store.horizons[:1]).materialized())
 
 
 def _take_in_messages(store: Store, batch: Batch) -> datetime | None:
     """Take a batch of messages into all tiers and return the clock."""
     concurrently(
-        store.spark,
-        lambda: tiers.repair(store, ingest_messages(store, batch)),
-        lambda: note_arrivals(store, batch.rows, "received_at"),
+        store.spark, lambda: ingest_messages(store, batch), lambda: note_arrivals(store, batch.rows, "received_at")
     )
+    tiers.roll_up_new(store)
     return clock(store)
 
 
@@ -70,6 +67,7 @@ def update_everything(store: Store, batch: Batch, inputs: Inputs, topic: Topic =
     """Take in a batch of messages, publish KPIs, all trend measures, the topic table and the digest, and expire rows.
 
     A horizon is refreshed only when its tier has closed another window, so the year is not measured every minute.
+    If the inputs have a database, it receives the trends and the topic table too.
     """
     now = _take_in_messages(store, batch)
     if now is None:
@@ -78,13 +76,12 @@ def update_everything(store: Store, batch: Batch, inputs: Inputs, topic: Topic =
     due = [horizon for horizon in store.horizons if horizon.tier.has_news(store.mark(marks[horizon]), now)]
     lookback = store.lookback(now, due).materialized()
     publish.publish_kpis(store, lookback)
-    publish.publish_trends(store, lookback)
-    publish.refresh_topic_table(store, store[SNAPSHOT].read(), inputs, topic)
+    publish.publish_trends(store, lookback, inputs.database)
+    publish.publish_topic(store, inputs, topic)
     store.advance({marks[horizon]: now for horizon in due})
     if now.time() >= DIGEST_TIME:
         publish.post_daily_digest(store, inputs, now, topic)
-    # Expiring by the hour spares rewriting each tier's oldest partition after every batch.
-    tiers.expire(store, floor_time(now, HOUR_S))
+    tiers.expire_and_compact_daily(store, floor_time(now, HOUR_S))
 
 
 def start_worker(
@@ -94,14 +91,17 @@ def start_worker(
     restart_folder: str,
     interval_s: int | None = None,
     job: Callable[[Store, Batch, Inputs], None] = update_leaderboard,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> StreamingQuery:
     """Start or resume the continuous worker on a folder of message files, or on any stream of messages.
 
     ``inputs`` has the settings and dimension tables, and any write log from which a new store is first filled.
+    A backlog in a folder is split into batches of ``max_batch_bytes``.
     """
     store = open_store(inputs, store_folder)
     if inputs.has("raw_points") and store.mark("backfilled") is None:
         tiers.build(store, inputs["raw_points"])
         store.advance({"backfilled": datetime.now(UTC)})
-    messages = folder_stream(inputs.spark, source, "discussion_messages") if isinstance(source, str) else source
-    return start(messages, store, partial(job, inputs=inputs), restart_folder, interval_s)
+    if isinstance(source, str):
+        source = folder_stream(inputs.spark, source, "discussion_messages", max_batch_bytes)
+    return start(source, store, partial(job, inputs=inputs), restart_folder, interval_s)

@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundswell.functions.time import decay_weight, window_end
+from groundswell.functions.time import decay_weight, window_end, within
+from groundswell.jobs.ingest import log_writes, set_aside
+from groundswell.operators.points import extent
 from groundswell.runtime import materialize
 from groundswell.sources.store import Store
 from groundswell.sources.tables import TableSpec
-from groundswell.streaming.batches import Batch, extent
-from groundswell.timeline import DAY_S
+from groundswell.streaming.batches import Batch, forget
+from groundswell.timeline import DAY_S, TimeRange
 
 RUNNING_SCORES = TableSpec(
-    "running_scores", {"doi": "string", "writes": "bigint", "last_ts": "timestamp", "score": "double"}, ["doi"]
+    "running_scores",
+    {"doi": "string", "writes": "bigint", "last_ts": "timestamp", "score": "double"},
+    ["doi"],
+    bucketed_by="doi",
 )
 COUNTED_WRITES = TableSpec(
     "counted_writes", {"seq": "bigint", "written_at": "timestamp"}, time="written_at", sorted_by_time=True
@@ -47,16 +52,19 @@ def add_writes(scores: DataFrame, writes: DataFrame, decay_per_s: float) -> Data
     )
 
 
-def update_running_scores(store: Store, batch: Batch, decay_per_s: float) -> None:
-    """Publish the scores that a batch of the write log changes.
+def update_running_scores(store: Store, batch: Batch, decay_per_s: float, remember_s: int | None = None) -> None:
+    """Publish the scores that a batch of the write log changes. Only the buckets of its publications are read.
 
     A repeat of a write may come at any time, so counted writes are kept in a table rather than in streaming
-    state. A repeat has the same ``written_at``, so only the batch's own stretch of that table is read.
+    state. A repeat has the same ``written_at``, so only the batch's own stretch of that table is read. With
+    ``remember_s`` that table is bounded, and a write that is delivered later than that is set aside.
     """
-    writes = batch.rows.where("doi IS NOT NULL").select("seq", "written_at", "doi", "ts", "score")
-    counted = store[COUNTED_WRITES].read(extent(writes, "written_at"))
-    new = materialize(writes.distinct().join(counted, "seq", "left_anti"))
-    before = store[RUNNING_SCORES].read().join(new.select("doi").distinct(), "doi", "left_semi")
+    is_remembered = within(TimeRange.since(store[COUNTED_WRITES].kept_from()), "written_at")
+    set_aside(store, log_writes(batch.rows.where(~is_remembered)), F.lit("too_old"), batch.name)
+    writes = batch.rows.where(is_remembered & F.isnotnull("doi")).select("seq", "written_at", "doi", "ts", "score")
+    arrivals = extent(writes, "written_at")
+    new = materialize(writes.distinct().join(store[COUNTED_WRITES].read(arrivals), "seq", "left_anti"))
     # In this order: a replay finds the same new writes for as long as the scores may lack them.
-    store[RUNNING_SCORES].upsert(add_writes(before, new, decay_per_s), batch.name)
-    store[COUNTED_WRITES].upsert(new, batch.name)
+    store[RUNNING_SCORES].append(add_writes(store[RUNNING_SCORES].matching(new), new, decay_per_s), batch.name)
+    store[COUNTED_WRITES].append(new, batch.name)
+    forget(store[COUNTED_WRITES], arrivals, remember_s)

@@ -7,44 +7,40 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from groundswell.jobs import ingest, tiers
+from groundswell.operators.points import extent
 from groundswell.operators.rollup import downsample, in_tier, rollup_deadline
 from groundswell.runtime import concurrently
-from groundswell.schemas import INPUTS
 from groundswell.settings import ROLLUP_GRACE_S, ROLLUP_INTERVAL_S
 from groundswell.sources.store import RAW_TIER, ROLLED_TIERS, Store
-from groundswell.sources.tables import Revision, TableSpec
-from groundswell.streaming.batches import NEWEST_ARRIVAL, Batch, extent, note_arrivals
+from groundswell.streaming.batches import NEWEST_ARRIVAL, Batch, note_arrivals
 from groundswell.timeline import TimeRange, floor_time, from_micros
 
-LATE_WRITES = TableSpec("late_writes", INPUTS["raw_points"], ["seq"], time="written_at")
 
-
-def ingest_messages(store: Store, batch: Batch) -> Revision:
-    """Upsert a batch's valid messages into the raw tier and quarantine the others."""
-    return ingest.store_messages(store, batch.rows, batch=batch.name)
+def ingest_messages(store: Store, batch: Batch) -> None:
+    """Take a batch's valid messages into the raw tier and quarantine the others."""
+    ingest.store_messages(store, batch.rows, batch=batch.name)
 
 
 def update_tiers(store: Store, batch: Batch) -> None:
-    """Upsert a batch of the write log and revise every window above it, open ones included, however late it is."""
-    tiers.repair(store, ingest.store_writes(store, ingest.log_writes(batch.rows), batch.name))
+    """Store a batch of the write log and revise every window above it, open ones included, however late it is."""
+    ingest.store_writes(store, ingest.log_writes(batch.rows), batch.name)
+    tiers.roll_up_new(store)
 
 
 def close_windows(store: Store, batch: Batch) -> None:
     """Write each window of the finest rolled-up tier once its deadline has passed.
 
-    Late writes go to :data:`LATE_WRITES` and never change a window. A write is late by its own ``written_at``,
+    Late writes are set aside and never change a window. A write is late by its own ``written_at``,
     not by a watermark, so batch boundaries have no effect.
     """
     tier = store.rolled_tiers[0]
     progress = f"closed_up_to.{tier.name}"
     is_late = F.col("written_at") >= rollup_deadline()
-    on_time = ingest.log_writes(batch.rows.where(~is_late))
     posts, *_ = concurrently(
         store.spark,
-        lambda: extent(on_time, "ts"),
+        lambda: extent(batch.rows.where(~is_late), "ts"),
         lambda: note_arrivals(store, batch.rows, "written_at"),
-        lambda: ingest.store_writes(store, on_time, batch.name),
-        lambda: store[LATE_WRITES].upsert(batch.rows.where(is_late & F.isnotnull("doi")).distinct(), batch.name),
+        lambda: ingest.store_writes(store, ingest.log_writes(batch.rows), batch.name, is_late),
     )
     newest_arrival = store.mark(NEWEST_ARRIVAL)
     if newest_arrival is None:
@@ -56,5 +52,5 @@ def close_windows(store: Store, batch: Batch) -> None:
         # A punctual write can still be delivered out of order, after its window was written.
         resume = min(resume, floor_time(from_micros(posts.start_us), tier.grain_s))
     due = store[RAW_TIER].read(TimeRange.since(resume) & TimeRange.before(closed))
-    store[ROLLED_TIERS].upsert(in_tier(downsample(due, tier.grain_s), tier), batch.name)
+    store[ROLLED_TIERS].append(in_tier(downsample(due, tier.grain_s), tier), batch.name)
     store.advance({progress: closed})

@@ -26,7 +26,7 @@ def spark():
 
 @pytest.fixture
 def store(spark, tmp_path):
-    """An empty store with daily partitions."""
+    """An empty store."""
     return Store(spark, str(tmp_path / "store"))
 
 

@@ -65,6 +65,13 @@ def files_below(folder: str | Path) -> set[str]:
     return {str(path) for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def files_read(rows: DataFrame) -> int:
+    """The number of files that Spark's partition pruning leaves to a frame's scans."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaves.apply(at) for at in range(leaves.size()) if leaves.apply(at).nodeName().startswith("Scan parquet")]
+    return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in scans)
+
+
 def write(seq: int, doi: str | None, ts: datetime, score: float = 1.0, **fields) -> dict:
     """A row of the write log, written one second after its post unless ``written_at`` says otherwise."""
     usual = {"contains_abstract_raw": 0.25, "sentiment_raw": -0.5, "followers": 120, "length": 140, "questions": 1}

@@ -1,6 +1,7 @@
 """Streaming results do not depend on arrival order, batch boundaries, failures or restarts."""
 
 import itertools
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -13,17 +14,41 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from groundswell import cli
-from groundswell.jobs.tiers import backfill, in_full
-from groundswell.plans import streams_sql
+from groundswell.jobs.tiers import backfill, build, in_full
+from groundswell.plans import streams, streams_sql
 from groundswell.schemas import INPUTS
 from groundswell.settings import CURRENTLY, TODAY
 from groundswell.sources.inputs import Inputs
-from groundswell.sources.store import HISTORY, KPIS, OUTBOX, RAW_TIER, ROLLED_TIERS, TOPIC_TRENDS, Store
+from groundswell.sources.store import (
+    HISTORY,
+    KPIS,
+    OUTBOX,
+    RAW_TIER,
+    ROLLED_TIERS,
+    SET_ASIDE_WRITES,
+    TOPIC_CHART,
+    TOPIC_MEMBERS,
+    TOPIC_TRENDS,
+    Store,
+)
 from groundswell.sources.streams import folder_stream
 from groundswell.sources.tables import TableSpec
 from groundswell.streaming import alerts, health, live, refresh, scores, tiers
 from groundswell.streaming.batches import Batch, Job, clock, start
-from tests.support import NOW, ago, assert_same_rows, event, frame, rows_of, run_sql, save_table, write
+from tests.awkward import save_settings
+from tests.support import (
+    NOW,
+    ago,
+    assert_same_rows,
+    event,
+    files_read,
+    frame,
+    posts,
+    rows_of,
+    run_sql,
+    save_table,
+    write,
+)
 
 
 class Case(NamedTuple):
@@ -35,6 +60,7 @@ class Case(NamedTuple):
 running_scores = partial(scores.update_running_scores, decay_per_s=TODAY.decay_per_s)
 # By the name of the statement that gives the final result.
 CASES = {
+    "WORKER_STREAM": Case("discussion_messages", refresh.update_leaderboard, TOPIC_CHART),
     "KPI_STREAM": Case("raw_points", refresh.update_kpis, KPIS),
     "TIERS_STREAM": Case("raw_points", tiers.update_tiers, ROLLED_TIERS),
     "TREND_STREAM": Case("raw_points", refresh.update_current_trends, HISTORY),
@@ -48,9 +74,12 @@ CASES = {
 
 def run_shuffled(spark, tables, folder, case):
     """Deliver a table in three random parts. The second batch fails after its work is done, and is replayed."""
-    store, calls = Store(spark, str(folder / "store"), period_days=64), itertools.count()
+    store, calls = Store(spark, str(folder / "store")), itertools.count()
     if case.result is RAW_TIER:
         backfill(store, Inputs(spark, tables)["raw_points"], in_full([store.raw_tier]))
+    if case.result is TOPIC_CHART:
+        build(store, Inputs(spark, tables)["raw_points"])
+        case = case._replace(job=partial(case.job, inputs=Inputs(spark, tables)))
 
     def unreliable(store, batch):
         case.job(store, batch)
@@ -59,7 +88,7 @@ def run_shuffled(spark, tables, folder, case):
 
     def resume():
         stream = folder_stream(spark, str(folder / "inbox"), case.source)
-        start(stream, Store(spark, store.root, period_days=64), unreliable, str(folder / "restart")).awaitTermination()
+        start(stream, Store(spark, store.root), unreliable, str(folder / "restart")).awaitTermination()
 
     rows = pq.read_table(f"{tables}/{case.source}.parquet").to_pylist()
     random.Random(9).shuffle(rows)
@@ -93,16 +122,50 @@ def test_a_shuffled_and_interrupted_stream_ends_like_an_orderly_one(stores, awkw
 
 def test_late_writes_are_set_aside_once(stores, awkward_tables):
     late = f"SELECT DISTINCT seq FROM raw_points WHERE doi IS NOT NULL AND written_at >= {streams_sql.DEADLINE}"
-    set_aside = stores["ROLLUP_STREAM"].result()[tiers.LATE_WRITES].read()
+    set_aside = stores["ROLLUP_STREAM"].result()[SET_ASIDE_WRITES].read().where("reason = 'late'")
     assert_same_rows(set_aside.select("seq"), run_sql(late, awkward_tables))
 
 
+def test_the_members_of_a_topic_are_worked_out_once_for_all_batches(stores):
+    assert stores["WORKER_STREAM"].result()[TOPIC_MEMBERS].revisions == (1,)
+
+
+def test_a_batch_of_one_publication_reads_only_part_of_the_state(spark, stores):
+    states = {"DECAYED_SCORE_STREAM": scores.RUNNING_SCORES, "ELIGIBILITY_ALERT_STREAM": alerts.CANDIDATES}
+    for table in (stores[name].result()[state] for name, state in states.items()):
+        needed = table.matching(frame(spark, "raw_points", [write(1, "busy", NOW)]))
+        assert 0 < 3 * files_read(needed) < files_read(table.read())
+        assert_same_rows(needed, table.read().where("doi = 'busy'"))
+
+
+def test_a_refresh_at_the_same_clock_replaces_the_earlier_one_whole(spark, tmp_path):
+    first = [row | {"written_at": NOW + timedelta(seconds=0.1)} for row in posts("a", [5] * 11)]
+    changes = {"written_at": NOW + timedelta(seconds=0.6), "score": 7.0, "length": None}
+    save_settings(tmp_path)
+    save_table(tmp_path, "raw_points", first + [row | changes | {"seq": row["seq"] + 11} for row in first])
+    kpis = dict(rows_of(streams.kpi_stream(spark, str(tmp_path)).where("horizon = 'currently'"), "metric", "value"))
+    assert kpis["score"] == 77 and len(kpis) == 9 and "length" not in kpis
+    assert streams.trend_stream(spark, str(tmp_path)).isEmpty()
+
+
+def test_bounded_memory_sets_aside_what_it_can_no_longer_tell_from_a_repeat(spark, store):
+    for number, seq, time in [(0, 1, ago(days=3)), (1, 5, NOW), (1, 5, NOW), (2, 1, ago(days=3))]:
+        writes, messages = [write(seq, "a", time)], [(seq, time, event())]
+        running_scores(store, Batch(frame(spark, "raw_points", writes), str(number)), remember_s=3600)
+        health.update_health(store, Batch(frame(spark, "discussion_messages", messages), str(number)), remember_s=3600)
+    assert rows_of(store[scores.RUNNING_SCORES].read(), "writes") == [(2,)]
+    assert rows_of(store[scores.COUNTED_WRITES].read(), "seq") == [(5,)]
+    assert rows_of(store[SET_ASIDE_WRITES].read(), "seq", "reason") == [(1, "too_old")]
+    assert rows_of(store[health.HEALTH].read(), "deliveries") == [(1,), (1,)]
+    assert [store[table].read().count() for table in (health.RECEIPTS, health.LATE_RECEIPTS)] == [1, 1]
+
+
 def test_a_stop_between_publishing_scores_and_noting_their_writes_counts_nothing_twice(spark, store, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
     batch = Batch(frame(spark, "raw_points", [write(1, "a", ago(days=4000), 7), write(2, "a", NOW, 3)]), "only")
-    monkeypatch.setattr(store[scores.COUNTED_WRITES], "upsert", stop)
+    monkeypatch.setattr(store[scores.COUNTED_WRITES], "append", stop)
     with pytest.raises(InterruptedError):
         running_scores(store, batch)
     for name in ("only", "redelivery"):
@@ -116,19 +179,33 @@ def test_watermarked_windows_close_once_also_when_a_batch_is_replayed(spark, sto
         live.start_live_windows(log, store, str(tmp_path / "restart"), state_partitions=2).awaitTermination()
 
     def write_and_stop(rows, batch):
-        if upsert(rows, batch).parts:
+        if not append(rows, batch).rows.isEmpty():
             raise InterruptedError
 
     rewritten = [write(2, "a", ago(minutes=10), 7), write(1, "a", ago(minutes=10), 5)]
     misdated = [write(3, "a", ago(days=-1), written_at=NOW), write(4, "a", ago(minutes=9), written_at=NOW)]
     (tmp_path / "inbox").mkdir()
     save_table(tmp_path / "inbox", "raw_points", [*rewritten, *misdated, write(5, "a", ago(minutes=3))])
-    upsert = store[live.LIVE_WINDOWS].upsert
+    append = store[live.LIVE_WINDOWS].append
     with monkeypatch.context() as failing, pytest.raises(StreamingQueryException):
-        failing.setattr(store[live.LIVE_WINDOWS], "upsert", write_and_stop)
+        failing.setattr(store[live.LIVE_WINDOWS], "append", write_and_stop)
         resume()
     resume()
     assert rows_of(store[live.LIVE_WINDOWS].read(), "ts", "score", "count") == [(ago(minutes=8), 7, 1)]
+    assert rows_of(store[SET_ASIDE_WRITES].read(), "seq", "reason") == [(3, "early"), (4, "late")]
+
+
+@pytest.mark.parametrize("restarts", [True, False])
+def test_every_write_is_in_a_watermarked_window_or_set_aside(spark, store, tmp_path, restarts):
+    (tmp_path / "inbox").mkdir()
+    for seq, minutes in enumerate([20, 50, 24, 23.5, -60]):
+        save_table(tmp_path / "inbox", str(seq), [write(seq, "a", ago(minutes=minutes), 2**seq)], INPUTS["raw_points"])
+        os.utime(tmp_path / "inbox" / f"{seq}.parquet", (NOW.timestamp() + seq,) * 2)
+        if restarts or minutes < 0:
+            log = folder_stream(spark, str(tmp_path / "inbox"), "raw_points", max_batch_bytes=1)
+            live.start_live_windows(log, store, str(tmp_path / "restart"), state_partitions=1).awaitTermination()
+    counted, set_aside = (rows_of(store[t].read(), "sum(score)")[0][0] for t in (live.LIVE_WINDOWS, SET_ASIDE_WRITES))
+    assert set_aside and counted + set_aside == 0b1111 and not int(counted) & int(set_aside)
 
 
 def test_a_running_stream_splits_a_backlog_and_picks_up_later_files(spark, store, tmp_path):

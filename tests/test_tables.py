@@ -1,6 +1,7 @@
-"""Upserts, replacements and expiry of stored tables, and what may be removed from storage."""
+"""Appends, upserts, replacements and expiry of stored tables, and what may be removed from storage."""
 
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,23 +10,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from groundswell.schemas import SchemaError
-from groundswell.sources import tables
 from groundswell.sources.files import ConcurrentWriteError, Folder, Journal
-from groundswell.sources.store import Store, period_days_for
-from groundswell.sources.tables import DuplicateKeyError, Slice, Table, TableSpec
+from groundswell.sources.store import Store
+from groundswell.sources.tables import DuplicateKeyError, Table, TableSpec
 from groundswell.timeline import TimeRange
-from tests.support import NOW, ago, files_below, frame, rows_of
+from tests.support import NOW, ago, files_below, files_read, frame, rows_of
 
-SPEC = TableSpec("readings", {"site": "string", "ts": "timestamp", "n": "int"}, ["site", "ts"], group="site", time="ts")
+COLUMNS = {"site": "string", "ts": "timestamp", "n": "int"}
+SPEC = TableSpec("readings", COLUMNS, ["site", "ts"], group="site", time="ts", longer_periods={"b:/ é": 28})
 OLD, BORDER, KEPT, NEW = ago(days=9), ago(hours=20), ago(hours=3), NOW
-BEFORE_NOON = [Slice(TimeRange.before(ago(hours=12)), "a")]
-
-
-@pytest.fixture(params=["all_rows_shuffled", "unchanged_rows_sifted_out"])
-def any_table_size(request, monkeypatch):
-    """Run a test both ways in which revisions are merged."""
-    if request.param == "unchanged_rows_sifted_out":
-        monkeypatch.setattr(tables, "MIN_SPARED_BYTES", float("-inf"))
+BEFORE_NOON = {"a": ago(hours=12)}
 
 
 @pytest.fixture
@@ -36,7 +30,7 @@ def rows(spark):
 @pytest.fixture
 def table(spark, tmp_path, rows):
     filled = Table(spark, str(tmp_path), SPEC)
-    filled.upsert(rows(("a", OLD, 1), ("a", BORDER, 2), ("a", KEPT, 3), ("b:/ é", OLD, 4)))
+    filled.append(rows(("a", OLD, 1), ("a", BORDER, 2), ("a", KEPT, 3), ("b:/ é", OLD, 4)))
     return filled
 
 
@@ -48,24 +42,33 @@ def stored_numbers(folder):
     return sorted(n for file in folder.rglob("*.parquet") for n in pq.ParquetFile(file).read()["n"].to_pylist())
 
 
-def test_an_upsert_replaces_by_key_without_touching_stored_files(table, rows, tmp_path, any_table_size):
+def test_an_append_replaces_by_key_without_touching_stored_files(table, rows, tmp_path):
     before, earlier_reader = files_below(tmp_path), table.read()
-    written = table.upsert(rows(("a", KEPT, 30), ("a", NEW, 50)))
+    written = table.append(rows(("a", KEPT, 30), ("a", NEW, 50)))
     assert numbers(table.read()) == [1, 2, 4, 30, 50] and numbers(written.rows) == [30, 50]
     assert before < files_below(tmp_path) and numbers(earlier_reader) == [1, 2, 3, 4]
 
 
-def test_a_declared_version_outranks_the_order_of_writing(spark, rows, tmp_path, any_table_size):
+def test_a_declared_version_outranks_the_order_of_writing(spark, rows, tmp_path):
     versioned = Table(spark, str(tmp_path), replace(SPEC, version=["n"]))
     for n in (9, 5):
-        versioned.upsert(rows(("a", NEW, n)))
+        versioned.append(rows(("a", NEW, n)))
     assert numbers(versioned.read()) == [9]
 
 
-def test_a_read_lists_only_the_partitions_that_it_needs(table):
-    recent = table.read(TimeRange.since(KEPT))
-    assert numbers(recent) == [3] and len(recent.inputFiles()) == 1
-    assert numbers(table.read(group="b:/ é")) == [4]
+def test_an_upsert_writes_the_next_version_and_a_second_one_changes_nothing(table, rows):
+    earlier_reader = table.read()
+    for _ in range(2):
+        table.upsert(rows(("a", KEPT, 30), ("a", NEW, 50)))
+        assert numbers(table.read()) == [1, 2, 4, 30, 50] and len(table.revisions) == 1
+    assert numbers(earlier_reader) == [1, 2, 3, 4]
+
+
+def test_a_read_opens_only_the_partitions_that_it_needs(table):
+    recent = table.read(TimeRange.since(KEPT), "a")
+    assert numbers(recent) == [3] and files_read(recent) == 1
+    for group, found in (("b:/ é", [4]), (None, [1, 4])):
+        assert numbers(table.read(TimeRange.last(1, before=OLD + timedelta(seconds=1)), group)) == found
 
 
 def test_files_carry_time_statistics_and_the_session_keeps_its_setting(spark, table, tmp_path):
@@ -76,7 +79,7 @@ def test_files_carry_time_statistics_and_the_session_keeps_its_setting(spark, ta
 def test_a_batch_is_written_once(spark, rows, tmp_path):
     for batch in ("first", "first", "second"):
         log = Table(spark, str(tmp_path), replace(SPEC, keys=()))
-        assert numbers(log.upsert(rows(("a", NEW, 1)), batch).rows) == [1]
+        assert numbers(log.append(rows(("a", NEW, 1)), batch).rows) == [1]
     assert numbers(log.read()) == [1, 1]
 
 
@@ -96,51 +99,55 @@ def test_a_failed_or_ambiguous_replacement_publishes_nothing(table, rows):
     assert numbers(table.read()) == [1, 2, 3, 4]
 
 
-def test_expiry_frees_the_storage_of_this_run_and_is_done_once(table, rows, tmp_path, any_table_size):
-    table.upsert(rows(("a", KEPT, 30)))
-    table.expire(BEFORE_NOON)
-    after = files_below(tmp_path)
-    table.expire(BEFORE_NOON)
-    assert numbers(table.read()) == stored_numbers(tmp_path) == [4, 30] and files_below(tmp_path) == after
+def test_expiry_and_compaction_free_the_storage_of_this_run_and_are_done_once(table, rows, tmp_path):
+    table.append(rows(("a", KEPT, 30)))
+    foreign = tmp_path / SPEC.name / "notes.txt"
+    foreign.write_text("not the table's")
+    states = []
+    for _ in range(2):
+        table.expire(BEFORE_NOON)
+        assert numbers(table.read()) == [4, 30]
+        table.compact()
+        states.append(files_below(tmp_path))
+    assert numbers(table.read()) == stored_numbers(tmp_path) == [4, 30] and states[0] == states[1] and foreign.exists()
 
 
-def test_a_stop_during_expiry_loses_nothing(table, monkeypatch):
+def test_a_write_that_stopped_before_it_was_published_never_counts(spark, table, rows, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
-    monkeypatch.setattr(Journal, "record", stop)
-    with pytest.raises(InterruptedError):
-        table.expire(BEFORE_NOON)
-    assert numbers(table.read()) == [1, 2, 3, 4]
+    table.expire(BEFORE_NOON)
+    for write in (table.compact, lambda: table.append(rows(("a", NEW, 5)))):
+        with monkeypatch.context() as failing, pytest.raises(InterruptedError):
+            failing.setattr(Journal, "record", stop)
+            write()
+    Table(spark, str(tmp_path), SPEC).append(rows(("c", NEW, 6)))
+    assert numbers(table.read()) == [3, 4, 6] and len(table.obsolete_folders()) == 2
 
 
 def test_a_later_run_removes_nothing_but_lists_what_is_obsolete(spark, table, tmp_path):
-    before, later_run = files_below(tmp_path), Table(spark, str(tmp_path), SPEC, period_days=30)
+    before, later_run = files_below(tmp_path), Table(spark, str(tmp_path), SPEC)
     later_run.expire(BEFORE_NOON)
+    assert stored_numbers(tmp_path) == [1, 2, 3, 4]
+    later_run.compact()
     assert numbers(later_run.read()) == [3, 4] and before < files_below(tmp_path)
-    assert [stored_numbers(Path(folder)) for folder in later_run.obsolete_folders()] == [[1], [2, 3]]
+    assert [stored_numbers(Path(folder)) for folder in later_run.obsolete_folders()] == [[1, 2, 3, 4]]
     assert not any(folder in file for folder in later_run.obsolete_folders() for file in later_run.read().inputFiles())
+    folder = Folder(spark, str(tmp_path))
+    assert not folder.claim(SPEC.name)
     with pytest.raises(PermissionError):
-        Folder(spark, str(tmp_path)).remove(SPEC.name)
-
-
-def test_partitions_are_folded_before_they_collect_many_revisions(table, rows, monkeypatch, any_table_size):
-    monkeypatch.setattr(tables, "MAX_REVISIONS_PER_PARTITION", 2)
-    for n in range(10, 14):
-        table.upsert(rows(("a", KEPT, n)))
-    assert len(table.parts([Slice(TimeRange.since(KEPT))])) <= 3
-    table.compact()
-    assert numbers(table.read()) == [1, 2, 4, 13] and len(table.parts()) == 3
+        folder.remove(SPEC.name)
 
 
 def test_a_writer_that_was_overtaken_publishes_nothing(spark, table, rows, tmp_path, monkeypatch):
-    def overtaken(parts):
-        Table(spark, str(tmp_path), SPEC).upsert(rows(("a", KEPT, 30)))
-        return Table.scan(table, parts)
+    def overtaken(revisions):
+        Table(spark, str(tmp_path), SPEC).append(rows(("a", KEPT, 30)))
+        return scan(revisions)
 
+    scan = table.scan
     with monkeypatch.context() as racing, pytest.raises(ConcurrentWriteError):
         racing.setattr(table, "scan", overtaken)
-        table.expire(BEFORE_NOON)
+        table.upsert(rows(("a", NEW, 5)))
     assert numbers(table.read()) == [1, 2, 4, 30]
 
 
@@ -162,7 +169,3 @@ def test_marks_survive_a_restart_and_never_move_back(spark, store):
     store.advance({"a": NEW, "b": OLD})
     store.advance({"a": OLD, "b": KEPT.replace(tzinfo=None)})
     assert [Store(spark, store.root).mark(name) for name in "abc"] == [NEW, KEPT, None]
-
-
-def test_large_data_gets_daily_partitions():
-    assert [period_days_for(size) for size in (0, 10**10, 10**14)] == [64, 4, 1]

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from groundswell.jobs import ingest, tiers
-from groundswell.operators import bloom
+from groundswell.jobs.spellings import merge_spellings
 from groundswell.operators.points import latest_points
 from groundswell.operators.rollup import cascade
-from groundswell.sources.store import RAW_TIER, ROLLED_TIERS
+from groundswell.sources.store import RAW_TIER, ROLLED_TIERS, SET_ASIDE_WRITES, Store
 from groundswell.timeline import ALL_TIME, TimeRange
 from tests.awkward import awkward_writes
 from tests.support import NOW, ago, assert_same_rows, files_below, frame, rows_of, write
@@ -60,9 +60,7 @@ def test_a_scheduled_run_picks_up_late_rows_of_its_own_windows_only(built):
     assert_same_rows(built[ROLLED_TIERS].read().where("doi != 'new'"), before)
 
 
-@pytest.mark.parametrize("filter_words", [1, bloom.WORDS])
-def test_a_repair_rewrites_just_the_windows_above_winning_writes(built, monkeypatch, filter_words):
-    monkeypatch.setattr(bloom, "WORDS", filter_words)
+def test_a_repair_rewrites_just_the_windows_above_winning_writes(built):
     rewritten, outranked = (next(row for row in LOG if row["doi"] == doi) for doi in ("busy", "unlisted"))
     late = [rewritten | {"seq": 9000, "length": None}, outranked | {"seq": -1}, write(9001, "Busy", ago(days=3))]
     for _ in range(2):
@@ -80,6 +78,57 @@ def test_coarse_windows_stay_whole_after_their_points_have_expired(built):
     assert_tiers_hold(built, [*LOG, retained], lambda tier: tier.retained(NOW))
 
 
+def test_expiry_after_an_outage_of_the_rollups_keeps_all_totals(store):
+    take_in(store, [write(1, "a", ago(hours=11), 3)])
+    tiers.catch_up(store, ago(hours=10))
+    take_in(store, [write(2, "a", ago(hours=9), 5), write(3, "a", ago(hours=3), 4)])
+    tiers.expire(store, NOW)
+    tiers.catch_up(store, NOW)
+    assert rows_of(store[RAW_TIER].read(), "score") == [(4,)]
+    assert rows_of(store[ROLLED_TIERS].read().groupBy("tier").sum("score").drop("tier")) == [(12,)] * 5
+
+
+def test_every_write_reaches_all_tiers_or_is_set_aside_with_its_reason(store):
+    tiers.expire(store, NOW + timedelta(seconds=17))
+    in_broken_window, first_whole_window = ago(hours=7, seconds=-30), ago(hours=7, minutes=-2)
+    writes = [write(1, "a", ago(hours=8)), write(2, "a", in_broken_window), write(3, "a", first_whole_window)]
+    for _ in range(2):
+        take_in(store, [*writes, *writes, write(4, None, NOW)])
+        tiers.roll_up_new(store)
+    assert rows_of(store[SET_ASIDE_WRITES].read(), "seq", "reason") == [(1, "too_old"), (2, "too_old"), (4, "no_doi")]
+    assert_tiers_hold(store, writes[2:])
+
+
+def test_upkeep_that_is_stopped_or_repeated_stores_nothing_twice(spark, store, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    log = frame(spark, "raw_points", LOG)
+    with monkeypatch.context() as failing, pytest.raises(InterruptedError):
+        failing.setattr(Store, "advance", stop)
+        tiers.upkeep(store, log, NOW)
+    tiers.upkeep(Store(spark, store.root), log, NOW)
+    finished = files_below(store.root)
+    tiers.upkeep(Store(spark, store.root), log, NOW)
+    assert files_below(store.root) == finished and store[RAW_TIER].revisions == (2,)
+    assert_tiers_hold(store, LOG, lambda tier: tier.retained(NOW))
+
+
+def test_spellings_are_merged_once_and_outranked_points_are_kept(spark, store):
+    spellings = ["a", " DOI:A ", "A", "doi:doi:a", "TWIN", "b"]
+    writes = [write(seq, doi, ago(minutes=seq // 2), score=seq) for seq, doi in enumerate(spellings)]
+    tiers.build(store, frame(spark, "raw_points", writes))
+    listed = frame(spark, "publications", [{"doi": doi} for doi in ("a", "b", "twin", "Twin")])
+    assert rows_of(merge_spellings(store, listed).where("tier = 'currently'").drop("tier")) == [
+        (" DOI:A ", "a", 1, 1, 1, 0, 0, 0),
+        ("A", "a", 1, 1, 2, 0, 0, 0),
+        ("a", None, 1, 1, 0, 2, 2, 3),
+    ]
+    assert merge_spellings(store, listed).isEmpty()
+    assert rows_of(store[SET_ASIDE_WRITES].read(), "seq", "reason") == [(0, "outranked")]
+    assert_tiers_hold(store, [row | {"doi": "a"} for row in writes[:3]] + writes[3:])
+
+
 def test_expiry_keeps_the_row_on_the_border_and_a_second_run_changes_nothing(store):
     times = [ago(hours=7, microseconds=1), ago(hours=7), ago(days=-1)]
     take_in(store, [write(seq, "a", ts) for seq, ts in enumerate(times, start=1)])

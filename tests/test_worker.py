@@ -6,17 +6,18 @@ from datetime import timedelta
 import pytest
 
 from groundswell import cli
-from groundswell.jobs import ingest, publish, worker
+from groundswell.jobs import ingest, publish, tiers, worker
 from groundswell.plans import kpis_sql, topics_sql, trends_sql
 from groundswell.schemas import DIMENSIONS, INPUTS, SchemaError
-from groundswell.settings import CURRENTLY, HORIZONS
+from groundswell.settings import COVID, CURRENTLY, HORIZONS
 from groundswell.sources.inputs import Inputs
-from groundswell.sources.store import HISTORY, KPIS, OUTBOX, REJECTED_MESSAGES, SNAPSHOT, Store
+from groundswell.sources.store import HISTORY, KPIS, OUTBOX, POINT_TABLES, REJECTED_MESSAGES, SNAPSHOT, Store
 from tests.support import (
     NOW,
     ago,
     assert_same_rows,
     current_lookback,
+    event,
     files_below,
     frame,
     posts,
@@ -49,6 +50,27 @@ def test_a_kpi_backfill_replaces_runs_of_the_same_time_and_drops_old_ones(spark,
     assert rows_of(scores, "computed_at", "value") == [(ago(minutes=1), 5), (NOW, 5)]
 
 
+def test_a_rerun_leaves_nothing_of_the_earlier_run_even_if_it_is_empty(spark, store):
+    for name, as_of in (("kept", ago(days=-0.1)), ("replaced", NOW)):
+        publish.publish_trends(store, current_lookback(spark, posts(name, [1, 2]), as_of))
+    publish.publish_trends(store, current_lookback(spark, []))
+    for as_of in (ago(days=1), NOW):
+        publish.publish_kpis(store, current_lookback(spark, [write(1, "a", as_of - timedelta(seconds=1))], as_of))
+    without_length = frame(spark, "raw_points", [write(1, "a", ago(seconds=1), length=None)])
+    publish.backfill_kpis(store, without_length, CURRENTLY, NOW)
+    for _ in range(2):
+        assert rows_of(store[HISTORY].read(), "publication_doi") == [("kept",)]
+        assert rows_of(store[KPIS].read(), "computed_at", "metric = 'length'") == [(NOW, False)] * 9
+        tiers.compact(store)
+
+
+def test_topic_members_follow_a_change_of_the_mentions(spark, store, tmp_path):
+    save_table(tmp_path, "discussion_data", [(1, "COVID-19", "entity")])
+    for doi in ("a", "b"):
+        save_table(tmp_path, "discussion_data_points", [(doi, 1, 1)])
+        assert rows_of(publish.members_of(store, Inputs(spark, str(tmp_path)), COVID)) == [("COVID-19", doi)]
+
+
 def test_the_outbox_takes_one_publishable_digest_per_day(spark, store):
     drafts = spark.sql("SELECT 't' AS topic, 'today' AS duration, 40 AS title_limit")
     for hours, text, publishable in ((5, "short", False), (6, "first", True), (7, "again", True), (30, "next", True)):
@@ -76,19 +98,28 @@ def test_a_stopped_cycle_resumes_and_a_repeated_one_changes_nothing(spark, awkwa
     assert files_below(tmp_path) == finished
 
 
-def test_a_later_cycle_on_expired_tiers_ends_like_a_fresh_one(spark, awkward_tables, tmp_path):
+def test_a_later_cycle_without_new_input_stores_no_point_and_ends_like_a_fresh_one(spark, awkward_tables, tmp_path):
+    revisions = []
     for as_of in (ago(hours=3, seconds=17), NOW):
         store = worker.run_cycle(Inputs(spark, awkward_tables), str(tmp_path), as_of)
+        revisions.append([store[table].revisions for table in POINT_TABLES])
+    assert revisions[0] == revisions[1]
     assert_same_rows(worker.summary(store, NOW), run_sql(trends_sql.WORKER_CYCLE, awkward_tables))
     assert store[HISTORY].read().select("computed_at").distinct().count() == 2
 
 
-def test_a_cycle_needs_neither_a_write_log_nor_horizon_settings(spark, awkward_tables, tmp_path):
+def test_cycles_on_messages_alone_take_in_just_the_new_ones(spark, awkward_tables, tmp_path):
     for name in ("discussion_messages", *DIMENSIONS):
         shutil.copy(f"{awkward_tables}/{name}.parquet", tmp_path)
     store = worker.run_cycle(Inputs(spark, str(tmp_path)), f"{tmp_path}/store", NOW)
     assert len(rows_of(worker.summary(store, NOW).where("tier_rows > 0"))) == len(HORIZONS)
 
+    reached = {table.name: max(store[table].revisions, default=0) for table in POINT_TABLES}
+    messages = rows_of(Inputs(spark, awkward_tables)["discussion_messages"])
+    save_table(tmp_path, "discussion_messages", [*messages, (10**6, NOW, event("new", NOW.isoformat()))])
+    worker.run_cycle(Inputs(spark, str(tmp_path)), store.root, NOW + timedelta(minutes=3))
+    assert [store[table].written_after(reached[table.name]).rows.count() for table in POINT_TABLES] == [1, 5, 0, 0]
+
 
 def test_a_missing_column_or_a_wrong_type_is_named(spark, tmp_path):
     save_table(tmp_path, "authors", [], {"id": "string"})
@@ -101,7 +132,7 @@ def test_single_commands_add_up_to_the_published_tables(spark, awkward_tables, t
     def run(*arguments):
         cli.main([*arguments, "--inputs", awkward_tables, "--store", store.root])
 
-    store = Store(spark, str(tmp_path / "store"), period_days=64)
+    store = Store(spark, str(tmp_path / "store"))
     ingest.store_writes(store, ingest.log_writes(Inputs(spark, awkward_tables)["raw_points"]))
     for command in ("rollup", "kpis", "trends", "digest", "expire"):
         run(command, "--as-of", "2024-01-31T01:00+01:00")
