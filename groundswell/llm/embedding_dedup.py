@@ -130,7 +130,8 @@ def _links(left: pa.StructArray, right: pa.StructArray, is_same: bool, search: S
     linked = vectors[: len(left)] @ vectors[len(left) :].T >= search.threshold
     first, second = np.nonzero(np.triu(linked, 1) if is_same else linked)
     ends = np.stack([first, second + len(left)])
-    linked_nodes, partner_copies = members.field("node").to_numpy()[ends], members.field("copies").to_numpy()[ends[::-1]]
+    linked_nodes = members.field("node").to_numpy()[ends]
+    partner_copies = members.field("copies").to_numpy()[ends[::-1]]
     nodes, parents = smallest_linked(*linked_nodes)
     counts = np.bincount(np.searchsorted(nodes, linked_nodes.ravel()), partner_copies.ravel())
     return nodes, parents, counts.astype(np.int64)
@@ -155,7 +156,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     group = F.concat_ws(" ", F.size("embedding"), F.col("label").cast("string")).cast("binary")
     rows = embeddings.select(F.col("vec_id").cast("bigint"), "embedding", F.when(is_usable, group).alias("group"))
 
-    copies = rows.dropna().groupBy("group", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    alike = rows.dropna().groupBy("group", "embedding")
+    copies = alike.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     distinct = materialize(copies.repartition(shuffle_partitions(rows), "group", "embedding"))
     findings = empty_frame(rows.sparkSession, FINDINGS) if distinct.isEmpty() else _findings(distinct, search)
     components = connected_components(findings.where("parent < node").select("node", "parent"))

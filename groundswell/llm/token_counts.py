@@ -22,7 +22,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     - ``quantile``: the share of documents of this length or less;
     - ``truncated_tokens``: the tokens that remain if every document is cut at this length.
     """
-    counted = lengths.groupBy(F.zeroifnull("n_tokens").cast("bigint").alias("n_tokens")).agg(F.count("*").alias("n_docs"))
+    length = F.zeroifnull("n_tokens").cast("bigint").alias("n_tokens")
+    counted = lengths.groupBy(length).agg(F.count("*").alias("n_docs"))
     longer = Window.orderBy(F.desc("n_tokens")).rowsBetween(Window.unboundedPreceding, 0)
     everything = longer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     docs, tokens = F.sum("n_docs"), F.sum(F.col("n_docs") * F.col("n_tokens"))

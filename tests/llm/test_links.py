@@ -15,7 +15,8 @@ def test_each_pair_of_a_crowded_bucket_meets_once_in_small_tiles(spark):
     met, planned = [], entries.join(plan_tiles(entries, 8), "bucket")
     for is_same, left, right in tile_pairs(deal_into_tiles(planned), "node").collect():
         assert max(len(left), len(right)) <= 20
-        met += [tuple(sorted((a.node, b.node))) for a, b in (combinations(left, 2) if is_same else product(left, right))]
+        pairs = combinations(left, 2) if is_same else product(left, right)
+        met += [tuple(sorted((a.node, b.node))) for a, b in pairs]
     assert sorted(met) == [(a, b) for a, b in combinations(range(100), 2) if a < 60]
 
 

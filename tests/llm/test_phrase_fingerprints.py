@@ -8,7 +8,8 @@ from tests.support import frame, rows_of
 
 
 def likenesses(spark, pairs):
-    rows = frame(spark, {"doc_id": "bigint", "a": "string", "b": "string"}, [(n, *pair) for n, pair in enumerate(pairs)])
+    numbered = [(number, *pair) for number, pair in enumerate(pairs)]
+    rows = frame(spark, {"doc_id": "bigint", "a": "string", "b": "string"}, numbered)
     compared = fingerprint_texts(rows, {"a": "a", "b": "b"}).select("doc_id", likeness("a", "b"))
     return [value for _, value in rows_of(compared)]
 

@@ -13,10 +13,10 @@ from tests.support import rows_of, sample_folder
 
 def test_shards_take_turns_along_their_full_preference_lists():
     size, owners = 101, {}
-    offset, skip = (lambda shard, name=name: xxhash.xxh64_intdigest(name % shard) for name in (b"offset %d", b"skip %d"))
     for turn in range(size):
         shard = turn % 7
-        preferences = [(offset(shard) + step * (skip(shard) % (size - 1) + 1)) % size for step in range(size)]
+        offset, skip = (xxhash.xxh64_intdigest(name % shard) for name in (b"offset %d", b"skip %d"))
+        preferences = [(offset + step * (skip % (size - 1) + 1)) % size for step in range(size)]
         assert sorted(preferences) == list(range(size))
         owners[next(slot for slot in preferences if slot not in owners)] = shard
     assert sharding.lookup_table(range(7), size) == [owners[slot] for slot in range(size)]

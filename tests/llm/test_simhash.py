@@ -12,6 +12,8 @@ from groundswell.llm import golay, queries, simhash
 from tests.llm.corpora import CLASHING, ODD_ROWS, components, documents, in_order, sample_rows
 from tests.support import frame, rows_of, sample_folder
 
+FINGERPRINTS = {"doc_id": "bigint", "bits": "bigint"}
+
 
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
@@ -52,14 +54,14 @@ def test_every_spread_of_errors_is_found_and_no_wider_one(spark, max_distance):
             flips = sum(1 << bit for (low, width), n in parts for bit in chance.sample(range(low, low + width), n))
             bits += [base := chance.getrandbits(64), base ^ flips]
     signed = {doc: value - (value >> 63 << 64) for doc, value in enumerate(bits)}
-    linked = simhash.link_fingerprints(frame(spark, {"doc_id": "bigint", "bits": "bigint"}, signed.items()), max_distance)
+    linked = simhash.link_fingerprints(frame(spark, FINGERPRINTS, signed.items()), max_distance)
     assert dict(rows_of(linked, "doc_id", "component_id")) == plain_components(signed, max_distance)
 
 
 def test_a_crowd_of_near_copies_is_compared_in_tiles(spark, tiny_tasks):
     chance = random.Random(2)
     bits = {doc: sum(1 << bit for bit in chance.sample(range(63), doc % 3 and doc % 6)) for doc in range(900)}
-    linked = simhash.link_fingerprints(frame(spark, {"doc_id": "bigint", "bits": "bigint"}, bits.items()), tile_size=16)
+    linked = simhash.link_fingerprints(frame(spark, FINGERPRINTS, bits.items()), tile_size=16)
     assert dict(rows_of(linked, "doc_id", "component_id")) == plain_components(bits)
 
 
