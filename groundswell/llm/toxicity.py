@@ -1,8 +1,9 @@
 """Grade the toxicity of documents by cumulative-link ordinal regression (McCullagh 1980).
 
-The features of a document are the words that it holds. Their weights add up to one score, which all grades share:
-``P(grade > k) = sigmoid(score - threshold[k])``, with rising thresholds. Weights cannot be negative, so harmless
-words do not hide abuse, and a penalty leaves most of them at zero, so length alone does not raise the score.
+The features of a document are the words that it holds, each counting a little less in a long text, where one may
+turn up by chance. Their weights add up to one score, which all grades share:
+``P(grade > k) = sigmoid(score - threshold[k])``, with rising thresholds. Weights cannot be negative, so no word
+excuses another, and a penalty leaves most of them at zero.
 """
 
 from __future__ import annotations
@@ -28,17 +29,25 @@ MAX_FEATURES = 4096
 MIN_EVIDENCE = 10.83
 # A word marks abuse if at least so many, and such a share, of the labelled documents that hold it are toxic.
 MARKER_DOCS, MARKER_PRECISION = 5, 0.9
+# A word counts fully in a document of this many different words.
+TYPICAL_WORDS = 200
+# Keeping a toxic document is taken to cost twice as much as losing a clean one.
+REJECT_ABOVE = 1 / 3
 STEPS = 600
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Labelled documents as a sparse matrix: document ``rows[i]`` holds ``words[columns[i]]``. Grade 0 is clean."""
+    """Labelled documents as a sparse matrix: document ``rows[i]`` holds ``words[columns[i]]``.
+
+    Each document has one of the ``grades``, where 0 is clean, and one of the ``values``, which all its words take.
+    """
 
     words: list[str]
     rows: np.ndarray
     columns: np.ndarray
     grades: np.ndarray
+    values: np.ndarray
 
     def per_document(self, of_word: np.ndarray) -> np.ndarray:
         """For each document, the sum of a value over its words."""
@@ -58,7 +67,12 @@ class OrdinalModel:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
+    found = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
+    return computed_once(F.array_distinct(found).alias("words"))
+
+
+def _feature_value() -> Column:
+    return F.pow(TYPICAL_WORDS / F.greatest(F.size("words"), F.lit(1)), 0.25).alias("value")
 
 
 def _constant(value: list | dict, kind: str) -> Column:
@@ -87,7 +101,7 @@ def labelled_examples(
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = labelled.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
-    worded = texts.select("doc_id", "grade", computed_once(F.array_distinct(_words()).alias("words")))
+    worded = texts.select("doc_id", "grade", _words())
     # Copies and most near copies agree in their smallest word hashes.
     sketch = F.slice(F.sort_array(F.transform("words", lambda word: F.xxhash64(word))), 1, 6)
     alike = worded.groupBy("grade", sketch.alias("sketch"))
@@ -105,11 +119,11 @@ def labelled_examples(
     )
     words = [row.word for row in telling.orderBy(F.desc("evidence"), "word").take(max_features)]
     features = F.array_intersect("words", _constant(words, "array<string>")).alias("words")
-    held = sample.select(F.col("sketch").cast("string"), F.col("grade").cast("int"), features).toArrow()
-    held = held.sort_by([("sketch", "ascending"), ("grade", "ascending")])
+    held = sample.select(F.col("sketch").cast("string"), F.col("grade").cast("int"), features, _feature_value())
+    held = held.toArrow().sort_by([("sketch", "ascending"), ("grade", "ascending")])
     columns = pc.index_in(pc.list_flatten(held["words"]), pa.array(words, pa.string()))
     rows = pc.list_parent_indices(held["words"])
-    return Examples(words, rows.to_numpy(), columns.to_numpy(), held["grade"].to_numpy())
+    return Examples(words, rows.to_numpy(), columns.to_numpy(), held["grade"].to_numpy(), held["value"].to_numpy())
 
 
 def with_severity_grades(examples: Examples, steps: Sequence[int] = (2, 4)) -> Examples:
@@ -141,12 +155,12 @@ def fit(examples: Examples, lasso: float = 0.02, ridge: float = 0.02) -> Ordinal
 
     def gradient() -> np.ndarray:
         bounds = np.concatenate([[-np.inf], np.cumsum(parameters[words:]), [np.inf]])
-        scores = examples.per_document(parameters[:words])
+        scores = examples.per_document(parameters[:words]) * examples.values
         too_high, too_low = _sigmoid(scores - bounds[grades + 1]), _sigmoid(bounds[grades] - scores)
         narrowness = 1 / np.expm1(np.diff(bounds))[grades]
         by_bound = np.bincount(grades, too_low + narrowness, top + 2)
         by_bound -= np.bincount(grades + 1, too_high + narrowness, top + 2)
-        by_weight = examples.per_word(too_high - too_low) + lasso + ridge * parameters[:words]
+        by_weight = examples.per_word((too_high - too_low) * examples.values) + lasso + ridge * parameters[:words]
         return np.concatenate([by_weight, np.cumsum(by_bound[top:0:-1])[::-1]])
 
     momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
@@ -160,20 +174,21 @@ def fit(examples: Examples, lasso: float = 0.02, ridge: float = 0.02) -> Ordinal
     return OrdinalModel(weights, np.cumsum(parameters[words:]).tolist())
 
 
-def with_toxicity(documents: DataFrame, model: OrdinalModel) -> DataFrame:
+def with_toxicity(documents: DataFrame, model: OrdinalModel, reject_above: float = REJECT_ABOVE) -> DataFrame:
     """Add the model's verdict on every whole text, as column expressions and without a shuffle.
 
-    ``expected_severity`` is the mean grade, ``toxic_probability`` that of any grade above 0, ``grade`` the median
-    grade, and ``is_toxic`` whether that is above 0. A null or empty text is judged like any without a weighted word.
+    ``expected_severity`` is the mean grade and ``grade`` the median one. ``toxic_probability`` is that of any grade
+    above 0, and ``is_toxic`` whether it exceeds ``reject_above``. A null or empty text is judged like any other
+    without a weighted word.
     """
     weights = _constant(model.weights, "map<string, double>")
-    score = array_sum(F.array_intersect(_words(), F.map_keys(weights)), lambda word: weights[word])
-    scored = documents.select(packed_row(), computed_once(score.alias("score")))
+    score = array_sum(F.array_intersect("words", F.map_keys(weights)), lambda word: weights[word]) * _feature_value()
+    scored = documents.select(packed_row(), _words()).select("row", computed_once(score.alias("score")))
     above = [1 / (1 + F.exp(threshold - F.col("score"))) for threshold in model.thresholds] or [F.lit(0.0)]
     results = {
         "expected_severity": sum(above),
         "toxic_probability": above[0],
         "grade": sum((chance > 0.5).cast("int") for chance in above),
-        "is_toxic": above[0] > 0.5,
+        "is_toxic": above[0] > reject_above,
     }
     return unpacked(scored, results)
