@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from groundswell.llm import bpe, line_dedup, packing, simhash, toxicity
 from groundswell.llm.batches import packed_row, unpacked
 from groundswell.llm.queries import read_table, toxicity_model
-from groundswell.runtime import scratch_folder, spread_over_cores
+from groundswell.runtime import shared_folder, spread_over_cores
+from groundswell.sources.files import Folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,10 +49,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read from there."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet to the shared folder and read from there, and removed once the next is written.
+    """
+    docs, shared, previous = read_table(spark, sf_dir, "documents"), Folder(spark, shared_folder(spark)), None
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        result, folder = stage(spark, docs, sf_dir), shared.new_subfolder(f"corpus-{name}")
+        result.write.parquet(f"{shared.path}/{folder}")
+        if previous:
+            shared.remove(previous)
+        docs, previous = spark.read.schema(result.schema).parquet(f"{shared.path}/{folder}"), folder
     return docs
