@@ -35,7 +35,9 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """A whole table, with its column names in lower case. By default it is split by its first integer column."""
-        name, options = self.names.get(table, table), {"fetchsize": "10000", **self.properties}
+        # Filters stay in Spark, because databases may ignore case or trailing spaces when they compare text.
+        options = {"fetchsize": "10000", "pushDownPredicate": "false", **self.properties}
+        name = self.names.get(table, table)
         rows = self.spark.read.jdbc(self.url, name, properties=options)
         integers = (column.name for column in rows.schema if isinstance(column.dataType, IntegralType))
         split = self.split_by.get(table) or next(integers, None)
