@@ -52,6 +52,15 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[list[i
     return sequences, positions, [cheapest(content, content) for content in filled]
 
 
+def _numbered_repeats(rows: DataFrame, at_once: int = 1 << 16) -> DataFrame:
+    """Number equal rows as ``repeat``, without ever gathering them, so that they can go to different pools."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("times"))
+    stretches = counted.selectExpr("*", f"explode(sequence(0L, times - 1, {at_once})) AS first")
+    return stretches.repartition(*rows.columns, "first").selectExpr(
+        *rows.columns, f"explode(sequence(first, least(first + {at_once}, times) - 1)) AS repeat"
+    )
+
+
 def plan_sequences(
     lengths: DataFrame, costs: Mapping[int, float] = DEFAULT_COSTS, pool_size: int = DEFAULT_POOL_SIZE
 ) -> DataFrame:
@@ -66,9 +75,9 @@ def plan_sequences(
         raise ValueError("There must be permitted lengths, all of them positive.")
     longest, costs = max(costs), dict(costs)
     pieces = materialize(
-        lengths.selectExpr("CAST(doc_id AS bigint)", "greatest(CAST(n_tokens AS bigint), 0) AS whole")
+        _numbered_repeats(lengths.selectExpr("CAST(doc_id AS bigint)", "greatest(bigint(n_tokens), 0) AS whole"))
         .selectExpr("*", f"posexplode(sequence(0L, greatest(whole - 1, 0), {longest})) AS (piece, start)")
-        .selectExpr("doc_id", "piece", "start", f"CAST(least(whole - start, {longest}) AS int) AS n_tokens")
+        .selectExpr("doc_id", "piece", "start", f"CAST(least(whole - start, {longest}) AS int) AS n_tokens", "repeat")
     )
     pools = max(math.ceil(pieces.count() / pool_size), 1)
 
@@ -82,7 +91,7 @@ def plan_sequences(
             .append_column("capacity", pa.array(capacities, pa.int32()).take(sequences))
         )
 
-    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "n_tokens"), F.lit(pools)))
+    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64(*pieces.columns), F.lit(pools))).drop("repeat")
     return pooled.groupBy("pool").applyInArrow(pack, PLAN)
 
 
