@@ -177,9 +177,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance:
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Keep of each component of :func:`near_duplicates` one row, that of its smallest id. Rows without an id go."""
+    """Keep of each component of :func:`near_duplicates` one row, that of its smallest id. Rows without an id stay."""
     components = near_duplicates(documents, shingle_words, max_distance)
     keepers = components.where("doc_id = component_id").select("doc_id").hint("merge")
     kept = documents.select(packed_row(), F.col("doc_id").cast("bigint")).join(keepers, "doc_id", "left_semi")
     repeat_number = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return kept.withColumn("repeat", repeat_number).where("repeat = 1").select("row.*")
+    once = kept.withColumn("repeat", repeat_number).where("repeat = 1").select("row.*")
+    return once.union(documents.where("doc_id IS NULL"))

@@ -71,7 +71,7 @@ def test_odd_rows(spark, rows):
     assert rows_of(simhash.near_duplicates(corpus)) == expected_rows(rows)
     kept = simhash.drop_near_duplicates(corpus)
     assert kept.columns == ["doc_id", "text", *CLASHING]
-    assert rows_of(kept, "doc_id") == ([(-6,), (1,), (4,), (5,), (1 << 62,)] if rows else [])
+    assert rows_of(kept, "doc_id") == ([(-6,), (1,), (4,), (5,), (1 << 62,), (None,)] if rows else [])
 
 
 def test_the_query_equals_brute_force(spark):
