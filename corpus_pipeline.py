@@ -1,8 +1,9 @@
 """From raw documents to a plan of training sequences: toxicity, common lines, near-duplicates and packing.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
-the columns that they were given. Odd rows fare as the operators say: null texts count as empty ones, repeated rows
-and rows without an id leave with the near-duplicates, and an empty table gives an empty plan.
+the columns that they were given. Odd rows fare as the operators say: null texts count as empty ones, repeats of a row
+leave with the near-duplicates, rows without an id are never taken for duplicates, and an empty table gives an empty
+plan.
 """
 
 from __future__ import annotations
