@@ -1,7 +1,8 @@
 """Grade the toxicity of documents by cumulative-link ordinal regression (McCullagh 1980).
 
-The features of a document are the words that it holds, each counting a little less in a long text, where one may
-turn up by chance. Their weights add up to one score, which all grades share:
+The features of a document are its words and their stems, which carry a weight over to forms that no labelled document
+has. A feature counts by the logarithm of its repeats, and a little less in a long text, where it may turn up by
+chance. The weighted features add up to one score, which all grades share:
 ``P(grade > k) = sigmoid(score - threshold[k])``, with rising thresholds. Weights cannot be negative, so no word
 excuses another, and a penalty leaves most of them at zero.
 """
@@ -18,14 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.functions.arrays import array_sum, computed_once
+from groundswell.functions.arrays import array_sum, computed_once, let
 from groundswell.llm.batches import packed_row, unpacked
 from groundswell.runtime import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
+# A stem is so many first characters of a longer word, followed by a mark that no word has.
+STEM_LENGTHS, STEM_MARK = (4, 6), "-"
 MAX_TRAINING_DOCS = 20_000
 MAX_FEATURES = 4096
-# The G statistic that a word reaches by chance once in a thousand times.
+# The G statistic that a feature reaches by chance once in a thousand times.
 MIN_EVIDENCE = 10.83
 # A word marks abuse if at least so many, and such a share, of the labelled documents that hold it are toxic.
 MARKER_DOCS, MARKER_PRECISION = 5, 0.9
@@ -38,54 +41,73 @@ STEPS = 600
 
 @dataclass(frozen=True)
 class Examples:
-    """Labelled documents as a sparse matrix: document ``rows[i]`` holds ``words[columns[i]]``.
+    """Labelled documents as a sparse matrix: in document ``rows[i]``, ``features[columns[i]]`` has ``values[i]``.
 
-    Each document has one of the ``grades``, where 0 is clean, and one of the ``values``, which all its words take.
+    Each document has one of the ``grades``, where 0 is clean.
     """
 
-    words: list[str]
+    features: list[str]
     rows: np.ndarray
     columns: np.ndarray
-    grades: np.ndarray
     values: np.ndarray
+    grades: np.ndarray
 
-    def per_document(self, of_word: np.ndarray) -> np.ndarray:
-        """For each document, the sum of a value over its words."""
-        return np.bincount(self.rows, of_word[self.columns], len(self.grades))
+    def per_document(self, of_entry: np.ndarray) -> np.ndarray:
+        """For each document, the sum of a number over its entries."""
+        return np.bincount(self.rows, of_entry, len(self.grades))
 
-    def per_word(self, of_document: np.ndarray) -> np.ndarray:
-        """For each word, the sum of a value over its documents."""
-        return np.bincount(self.columns, of_document[self.rows], len(self.words))
+    def per_feature(self, of_entry: np.ndarray) -> np.ndarray:
+        """For each feature, the sum of a number over its entries."""
+        return np.bincount(self.columns, of_entry, len(self.features))
 
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    """The weights of the words that matter, and the rising thresholds between the grades."""
+    """The weights of the words and stems that matter, and the rising thresholds between the grades."""
 
     weights: dict[str, float]
     thresholds: list[float]
 
 
 def _words() -> Column:
-    found = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
-    return computed_once(F.array_distinct(found).alias("words"))
+    return computed_once(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), 0).alias("words"))
+
+
+def _features() -> Column:
+    """The ``words`` and their stems, repeats included, with nulls for the stems that short words lack."""
+
+    def stems(length: int) -> Column:
+        return F.expr(f"transform(words, w -> IF(length(w) > {length}, left(w, {length}) || '{STEM_MARK}', NULL))")
+
+    return F.concat("words", *map(stems, STEM_LENGTHS))
+
+
+def _entries(known: Sequence[str]) -> Column:
+    """A ``feature`` and its ``value`` for each of the ``known`` features that ``words`` hold."""
+
+    def counted(hits: Column) -> Column:
+        """Sorted hits repeat side by side, so the ends of their runs give the counts."""
+        ends = F.transform(hits, lambda hit, at: F.when(~hit.eqNullSafe(F.get(hits, at + 1)), at + 1))
+        return let(F.array_compact(ends), lambda ends: F.transform(ends, lambda end, run: entry(hits, ends, end, run)))
 
+    def entry(hits: Column, ends: Column, end: Column, run: Column) -> Column:
+        repeats = end - F.coalesce(F.get(ends, run - 1), F.lit(0))
+        return F.struct(F.get(hits, end - 1).alias("feature"), (1 + F.log(repeats)).alias("value"))
 
-def _feature_value() -> Column:
-    return F.pow(TYPICAL_WORDS / F.greatest(F.size("words"), F.lit(1)), 0.25).alias("value")
+    return let(F.sort_array(F.filter(_features(), lambda feature: feature.isin(*known))), counted)
 
 
-def _constant(value: list | dict, kind: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), kind)
+def _length_factor() -> Column:
+    return F.pow(TYPICAL_WORDS / F.greatest(F.size(F.array_distinct("words")), F.lit(1)), 0.25).alias("factor")
 
 
-def _evidence(with_toxic: Column, with_word: Column, toxic: int, total: int) -> Column:
-    """The G statistic of the two-by-two table of documents by word and by label."""
+def _evidence(with_toxic: Column, holders: Column, toxic: int, total: int) -> Column:
+    """The G statistic of the two-by-two table of documents by feature and by label."""
 
     def log_likelihood(hits: Column, trials: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / trials)).otherwise(0) for part in (hits, trials - hits))
 
-    apart = log_likelihood(with_toxic, with_word) + log_likelihood(toxic - with_toxic, total - with_word)
+    apart = log_likelihood(with_toxic, holders) + log_likelihood(toxic - with_toxic, total - holders)
     return 2 * (apart - log_likelihood(F.lit(toxic), F.lit(total)))
 
 
@@ -95,43 +117,47 @@ def labelled_examples(
     """A training sample of at most ``max_docs`` documents that have a ``grade`` in ``grades``, chosen by hash.
 
     Null ids and grades are no labels, and of several labels the highest counts. Copies count once. The features are
-    the at most ``max_features`` words with the most evidence of being commoner in documents that are not clean.
+    the at most ``max_features`` with the most evidence of being commoner in documents that are not clean.
     """
     labels = grades.where("doc_id IS NOT NULL AND grade >= 0").groupBy("doc_id").agg(F.max("grade").alias("grade"))
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = labelled.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
-    worded = texts.select("doc_id", "grade", _words())
     # Copies and most near copies agree in their smallest word hashes.
-    sketch = F.slice(F.sort_array(F.transform("words", lambda word: F.xxhash64(word))), 1, 6)
-    alike = worded.groupBy("grade", sketch.alias("sketch"))
-    sample = materialize(alike.agg(F.min_by("words", "doc_id").alias("words")))
+    sketch = F.slice(F.sort_array(F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))), 1, 6)
+    alike = texts.select("*", _words()).groupBy("grade", sketch.alias("sketch"))
+    sample = materialize(alike.agg(F.min_by("text", "doc_id").alias("text")))
+    worded = sample.select("grade", "sketch", _words())
 
     is_toxic = F.col("grade") > 0
     toxic, total = sample.agg(F.count_if(is_toxic), F.count("*")).first()
     telling = (
-        sample.select("grade", F.explode("words").alias("word"))
-        .groupBy("word")
+        worded.select("grade", F.explode(F.array_distinct(_features())).alias("feature"))
+        .dropna()
+        .groupBy("feature")
         .agg(F.count_if(is_toxic).alias("toxic"), F.count("*").alias("total"))
         .where(F.col("toxic") * total > F.col("total") * toxic)
         .withColumn("evidence", _evidence(F.col("toxic"), F.col("total"), toxic, total))
         .where(F.col("evidence") >= MIN_EVIDENCE)
     )
-    words = [row.word for row in telling.orderBy(F.desc("evidence"), "word").take(max_features)]
-    features = F.array_intersect("words", _constant(words, "array<string>")).alias("words")
-    held = sample.select(F.col("sketch").cast("string"), F.col("grade").cast("int"), features, _feature_value())
+    features = [row.feature for row in telling.orderBy(F.desc("evidence"), "feature").take(max_features)]
+    identity = F.col("sketch").cast("string"), F.col("grade").cast("int")
+    held = worded.select(*identity, _entries(features).alias("entries"), _length_factor())
     held = held.toArrow().sort_by([("sketch", "ascending"), ("grade", "ascending")])
-    columns = pc.index_in(pc.list_flatten(held["words"]), pa.array(words, pa.string()))
-    rows = pc.list_parent_indices(held["words"])
-    return Examples(words, rows.to_numpy(), columns.to_numpy(), held["grade"].to_numpy(), held["value"].to_numpy())
+    entries, rows = pc.list_flatten(held["entries"]), pc.list_parent_indices(held["entries"]).to_numpy()
+    columns = pc.index_in(pc.struct_field(entries, "feature"), pa.array(features, pa.string())).to_numpy()
+    values = pc.struct_field(entries, "value").to_numpy() * held["factor"].to_numpy()[rows]
+    return Examples(features, rows, columns, values, held["grade"].to_numpy())
 
 
 def with_severity_grades(examples: Examples, steps: Sequence[int] = (2, 4)) -> Examples:
     """Refine yes-or-no labels: a toxic document gains a grade at each of ``steps`` different marker words."""
     is_toxic = examples.grades > 0
-    holders = examples.per_word(np.ones(len(is_toxic)))
-    is_marker = examples.per_word(is_toxic) >= np.maximum(MARKER_PRECISION * holders, MARKER_DOCS)
-    return replace(examples, grades=is_toxic * (1 + np.searchsorted(steps, examples.per_document(is_marker), "right")))
+    holders, toxic = examples.per_feature(np.ones(len(examples.rows))), examples.per_feature(is_toxic[examples.rows])
+    is_word = np.array([not feature.endswith(STEM_MARK) for feature in examples.features], bool)
+    is_marker = is_word & (toxic >= np.maximum(MARKER_PRECISION * holders, MARKER_DOCS))
+    markers = examples.per_document(is_marker[examples.columns])
+    return replace(examples, grades=is_toxic * (1 + np.searchsorted(steps, markers, "right")))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -141,27 +167,27 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 def fit(examples: Examples, lasso: float = 0.02, ridge: float = 0.02) -> OrdinalModel:
     """Maximise the likelihood of the grades under an elastic-net penalty, by projected Adam steps.
 
-    ``lasso`` drops needless words, and ``ridge`` shares weight between words that tend to come together.
+    ``lasso`` drops needless features, and ``ridge`` shares weight between those that tend to come together.
     Without a toxic example the model has no thresholds, and finds every document clean.
     """
-    grades, words = examples.grades, len(examples.words)
+    grades, width = examples.grades, len(examples.features)
     top = int(grades.max(initial=0))
     if top == 0:
         return OrdinalModel({}, [])
 
     # The parameters are the weights, the first threshold, and the gaps to the further ones.
-    lowest = np.concatenate([np.zeros(words), [-np.inf], np.full(top - 1, 0.01)])
-    parameters = np.concatenate([np.zeros(words), np.ones(top)])
+    lowest = np.concatenate([np.zeros(width), [-np.inf], np.full(top - 1, 0.01)])
+    parameters = np.concatenate([np.zeros(width), np.ones(top)])
 
     def gradient() -> np.ndarray:
-        bounds = np.concatenate([[-np.inf], np.cumsum(parameters[words:]), [np.inf]])
-        scores = examples.per_document(parameters[:words]) * examples.values
+        bounds = np.concatenate([[-np.inf], np.cumsum(parameters[width:]), [np.inf]])
+        scores = examples.per_document(parameters[examples.columns] * examples.values)
         too_high, too_low = _sigmoid(scores - bounds[grades + 1]), _sigmoid(bounds[grades] - scores)
         narrowness = 1 / np.expm1(np.diff(bounds))[grades]
         by_bound = np.bincount(grades, too_low + narrowness, top + 2)
         by_bound -= np.bincount(grades + 1, too_high + narrowness, top + 2)
-        by_weight = examples.per_word((too_high - too_low) * examples.values) + lasso + ridge * parameters[:words]
-        return np.concatenate([by_weight, np.cumsum(by_bound[top:0:-1])[::-1]])
+        by_weight = examples.per_feature((too_high - too_low)[examples.rows] * examples.values)
+        return np.concatenate([by_weight + lasso + ridge * parameters[:width], np.cumsum(by_bound[top:0:-1])[::-1]])
 
     momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
@@ -170,8 +196,8 @@ def fit(examples: Examples, lasso: float = 0.02, ridge: float = 0.02) -> Ordinal
         direction = momentum / (1 - 0.8**step) / (np.sqrt(scale / (1 - 0.9**step)) + 1e-3)
         parameters = np.maximum(parameters - 0.3 * (1 - step / STEPS) * direction, lowest)
 
-    weights = {word: float(weight) for word, weight in zip(examples.words, parameters) if weight > 0}
-    return OrdinalModel(weights, np.cumsum(parameters[words:]).tolist())
+    weights = {feature: float(weight) for feature, weight in zip(examples.features, parameters) if weight > 0}
+    return OrdinalModel(weights, np.cumsum(parameters[width:]).tolist())
 
 
 def with_toxicity(documents: DataFrame, model: OrdinalModel, reject_above: float = REJECT_ABOVE) -> DataFrame:
@@ -179,11 +205,12 @@ def with_toxicity(documents: DataFrame, model: OrdinalModel, reject_above: float
 
     ``expected_severity`` is the mean grade and ``grade`` the median one. ``toxic_probability`` is that of any grade
     above 0, and ``is_toxic`` whether it exceeds ``reject_above``. A null or empty text is judged like any other
-    without a weighted word.
+    without a weighted feature.
     """
-    weights = _constant(model.weights, "map<string, double>")
-    score = array_sum(F.array_intersect("words", F.map_keys(weights)), lambda word: weights[word]) * _feature_value()
-    scored = documents.select(packed_row(), _words()).select("row", computed_once(score.alias("score")))
+    weights = F.from_json(F.lit(json.dumps(model.weights)), "map<string, double>")
+    total = array_sum(_entries(list(model.weights)), lambda entry: weights[entry["feature"]] * entry["value"])
+    score = computed_once((total * _length_factor()).alias("score"))
+    scored = documents.select(packed_row(), _words()).select("row", score)
     above = [1 / (1 + F.exp(threshold - F.col("score"))) for threshold in model.thresholds] or [F.lit(0.0)]
     results = {
         "expected_severity": sum(above),
