@@ -7,7 +7,8 @@
 
 Two things keep this small. Documents are exploded in *blocks* of a few megabytes, each of which names an n-gram once,
 so even the commonest word has only one entry per block. And a row holds, as arrays, all n-grams that a block has in
-one bucket. Steps 2 and 3 take the hash range in several passes, and free their shuffle files after each.
+one bucket. Steps 2 and 3 take the hash range in several passes, and free their shuffle files after each. They stream
+a bucket's rows and hold only its different n-grams, so the bucket of a common word needs no more memory than others.
 
 Words are lower-cased runs of letters, marks and digits. No n-gram crosses the end of a document.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,9 @@ BACKOFF = 0.4
 BLOCK_BYTES = 5 << 20
 GRAMS_PER_BUCKET = 2_000_000
 GRAMS_PER_ROW = 1 << 16
+BATCH_SIZE = "4m"
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 BLOCKS = "block bigint, doc_ids array<bigint>, lengths array<bigint>, vocabulary binary, words binary"
 COUNTS = "bucket bigint, grams array<bigint>, counts array<bigint>"
@@ -57,7 +61,10 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """A language model: the ``table`` of :data:`COUNTS`, how it is partitioned, and the size of its corpus."""
+    """A language model: the ``table`` of :data:`COUNTS`, how it is partitioned, and the size of its corpus.
+
+    Each row of the table is a sorted stretch of its bucket's n-grams.
+    """
 
     table: DataFrame
     partitioning: Partitioning
@@ -80,7 +87,7 @@ def _combined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> 27).view(np.int64)
 
 
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
@@ -135,10 +142,38 @@ def _exploded(blocks: DataFrame, partitioning: Partitioning, turn: int) -> DataF
 
 
 def _in_passes(blocks: DataFrame, passes: int, one_pass: Callable[[int], DataFrame]) -> DataFrame:
-    with session_setting(blocks.sparkSession, FREE_SHUFFLE_FILES, "true"):
+    spark = blocks.sparkSession
+    with session_setting(spark, FREE_SHUFFLE_FILES, "true"), session_setting(spark, ARROW_BATCH_BYTES, BATCH_SIZE):
         return union_all([materialize(one_pass(turn)).withColumn("turn", F.lit(turn)) for turn in range(passes)])
 
 
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each bucket with a stream of its rows, from batches that are sorted by bucket."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = np.flatnonzero(np.diff(batch["bucket"].to_numpy(), prepend=-1))
+            yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+    return groupby(runs(), lambda run: run["bucket"][0].as_py())
+
+
+def _summed(rows: Iterator[pa.RecordBatch], at_once: int = GRAMS_PER_BUCKET) -> pa.Table:
+    """The total ``count`` of each ``gram`` in rows of :data:`COUNTS`, summed up after every ``at_once`` entries."""
+
+    def totals(parts: list[pa.Table]) -> pa.Table:
+        summed = pa.concat_tables(parts).group_by("gram", use_threads=False).aggregate([("count", "sum")])
+        return pa.table({"gram": summed["gram"], "count": summed["count_sum"]})
+
+    held, waiting = [], 0
+    for batch in rows:
+        if waiting >= at_once:
+            held, waiting = [totals(held)], 0
+        held.append(pa.table({"gram": _flat(batch["grams"]), "count": _flat(batch["counts"])}))
+        waiting += len(held[-1])
+    return totals(held)
+
+
 def count_ngrams(blocks: DataFrame, order: int = 3, min_count: int = 1, passes: int = 4) -> NgramCounts:
     """Count the n-grams of 1 to ``order`` words in all blocks, keeping those seen at least ``min_count`` times.
 
@@ -150,37 +185,52 @@ def count_ngrams(blocks: DataFrame, order: int = 3, min_count: int = 1, passes:
     buckets_per_pass = max(math.ceil(total_words * order / passes / GRAMS_PER_BUCKET), shuffle_partitions(blocks))
     partitioning = Partitioning(order, passes, buckets_per_pass)
 
-    def add_up(bucket: pa.Table) -> pa.Table:
-        entries = pa.table({"gram": _flat(bucket["grams"]), "count": _flat(bucket["counts"])})
-        totals = entries.group_by("gram", use_threads=False).aggregate([("count", "sum")])
-        totals = totals.filter(pc.greater_equal(totals["count_sum"], min_count))
-        starts = np.arange(0, len(totals), GRAMS_PER_ROW)
-        grams, counts = (_lists(totals[name].to_numpy(), starts) for name in ("gram", "count_sum"))
-        return pa.table({"bucket": np.full(len(starts), bucket["bucket"][0].as_py()), "grams": grams, "counts": counts})
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, rows in _by_bucket(batches):
+            totals = _summed(rows)
+            totals = totals.filter(pc.greater_equal(totals["count"], min_count)).sort_by("gram")
+            starts = np.arange(0, len(totals), GRAMS_PER_ROW)
+            grams, counts = (_lists(totals[name].to_numpy(), starts) for name in ("gram", "count"))
+            yield pa.record_batch({"bucket": np.full(len(starts), bucket), "grams": grams, "counts": counts})
 
     def one_pass(turn: int) -> DataFrame:
-        return _exploded(blocks, partitioning, turn).groupBy("bucket").applyInArrow(add_up, COUNTS)
+        by_bucket = _exploded(blocks, partitioning, turn).repartition("bucket").sortWithinPartitions("bucket")
+        return by_bucket.mapInArrow(add_up, COUNTS)
 
     return NgramCounts(_in_passes(blocks, passes, one_pass), partitioning, total_words)
 
 
+def _joined(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join one bucket. Its rows of the count table have no ``block``, and come first and in order of their hashes."""
+    grams, counts = np.array([np.iinfo(np.int64).min]), np.array([0])
+    for batch in rows:
+        table, ngrams = batch[: batch["block"].null_count], batch[batch["block"].null_count :]
+        if len(table):
+            grams, counts = np.append(grams, _flat(table["grams"])), np.append(counts, _flat(table["counts"]))
+        if len(ngrams):
+            wanted, lengths = _flat(ngrams["grams"]), ngrams["grams"].value_lengths().to_numpy()
+            nearest = np.searchsorted(grams, wanted, "right") - 1
+            found = _lists(np.where(grams[nearest] == wanted, counts[nearest], 0), np.cumsum(lengths) - lengths)
+            yield ngrams.select(["block", "bucket"]).append_column("counts", found)
+
+
 def _looked_up(blocks: DataFrame, model: NgramCounts) -> DataFrame:
     """Per block and pass: the model's count of each of its distinct n-grams, in order of their hashes."""
 
-    def join(ngrams: pa.Table, table: pa.Table) -> pa.Table:
-        matches = pc.index_in(_flat(ngrams["grams"]), pa.array(_flat(table["grams"])))
-        counts = pc.take(_flat(table["counts"]), matches).fill_null(0).to_numpy()
-        lengths = pc.list_value_length(ngrams["grams"]).to_numpy()
-        return ngrams.select(["block", "bucket"]).append_column("counts", _lists(counts, np.cumsum(lengths) - lengths))
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _by_bucket(batches):
+            yield from _joined(rows)
 
     def gather(block: pa.Table) -> pa.Table:
         counts = _flat(block.sort_by("bucket")["counts"])
         return pa.table({"block": block["block"][:1], "counts": [_compressed(counts)]})
 
     def one_pass(turn: int) -> DataFrame:
-        ngrams = _exploded(blocks, model.partitioning, turn).drop("counts").groupBy("bucket")
-        table = model.table.where(F.col("turn") == turn).groupBy("bucket")
-        joined = ngrams.cogroup(table).applyInArrow(join, "block bigint, bucket bigint, counts array<bigint>")
+        ngrams = _exploded(blocks, model.partitioning, turn).drop("counts")
+        table = model.table.where(F.col("turn") == turn).drop("turn")
+        both = table.unionByName(ngrams, allowMissingColumns=True).repartition("bucket")
+        merged = both.sortWithinPartitions("bucket", F.asc_nulls_first("block"), F.get("grams", 0))
+        joined = merged.mapInArrow(join, "block bigint, bucket bigint, counts array<bigint>")
         return joined.groupBy("block").applyInArrow(gather, "block bigint, counts binary")
 
     return _in_passes(blocks, model.partitioning.passes, one_pass)
