@@ -87,6 +87,22 @@ def _combined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> 27).view(np.int64)
 
 
+def _sorting_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort``, several times faster than NumPy's.
+
+    Sorting plain numbers is fast, so each hash carries its position in its low bits. Only hashes that agree in all
+    other bits are then still out of order, and a merge sort of nearly sorted input mends that in about one pass.
+    """
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    nearly = np.sort(hashes & ~low_bits | np.arange(len(hashes))) & low_bits
+    return nearly[np.argsort(hashes[nearly], kind="stable")]
+
+
+def _starts_run(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it, as the first does."""
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
+
+
 def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
@@ -103,7 +119,8 @@ def word_blocks(documents: DataFrame) -> DataFrame:
             parts = pc.split_pattern_regex(pc.utf8_lower(batch["text"]), BETWEEN_WORDS)
             is_word = pc.not_equal(parts.flatten(), "")
             words = parts.flatten().filter(is_word).dictionary_encode()
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, words.dictionary.cast(pa.binary()).to_pylist()), np.uint64)
+            spellings = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64)
             block = {
                 "block": [(TaskContext.get().partitionId() << 32) + number],
                 "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
@@ -152,25 +169,27 @@ def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterato
 
     def runs() -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts = np.flatnonzero(np.diff(batch["bucket"].to_numpy(), prepend=-1))
+            starts = np.flatnonzero(_starts_run(batch["bucket"].to_numpy()))
             yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
 
     return groupby(runs(), lambda run: run["bucket"][0].as_py())
 
 
-def _summed(rows: Iterator[pa.RecordBatch], at_once: int = GRAMS_PER_BUCKET) -> pa.Table:
-    """The total ``count`` of each ``gram`` in rows of :data:`COUNTS`, summed up after every ``at_once`` entries."""
+def _summed(rows: Iterator[pa.RecordBatch], at_once: int = GRAMS_PER_BUCKET) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted n-grams of rows of :data:`COUNTS` and their totals, summed up after every ``at_once`` entries."""
 
-    def totals(parts: list[pa.Table]) -> pa.Table:
-        summed = pa.concat_tables(parts).group_by("gram", use_threads=False).aggregate([("count", "sum")])
-        return pa.table({"gram": summed["gram"], "count": summed["count_sum"]})
+    def totals(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        grams, counts = map(np.concatenate, zip(*parts))
+        by_hash = _sorting_order(grams)
+        starts = np.flatnonzero(_starts_run(grams[by_hash]))
+        return grams[by_hash[starts]], np.add.reduceat(counts[by_hash], starts)
 
     held, waiting = [], 0
     for batch in rows:
         if waiting >= at_once:
             held, waiting = [totals(held)], 0
-        held.append(pa.table({"gram": _flat(batch["grams"]), "count": _flat(batch["counts"])}))
-        waiting += len(held[-1])
+        held.append((_flat(batch["grams"]), _flat(batch["counts"])))
+        waiting += len(held[-1][0])
     return totals(held)
 
 
@@ -187,11 +206,11 @@ def count_ngrams(blocks: DataFrame, order: int = 3, min_count: int = 1, passes:
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, rows in _by_bucket(batches):
-            totals = _summed(rows)
-            totals = totals.filter(pc.greater_equal(totals["count"], min_count)).sort_by("gram")
-            starts = np.arange(0, len(totals), GRAMS_PER_ROW)
-            grams, counts = (_lists(totals[name].to_numpy(), starts) for name in ("gram", "count"))
-            yield pa.record_batch({"bucket": np.full(len(starts), bucket), "grams": grams, "counts": counts})
+            grams, counts = _summed(rows)
+            kept = np.flatnonzero(counts >= min_count)
+            starts = np.arange(0, len(kept), GRAMS_PER_ROW)
+            stretches = {"grams": _lists(grams[kept], starts), "counts": _lists(counts[kept], starts)}
+            yield pa.record_batch({"bucket": np.full(len(starts), bucket)} | stretches)
 
     def one_pass(turn: int) -> DataFrame:
         by_bucket = _exploded(blocks, partitioning, turn).repartition("bucket").sortWithinPartitions("bucket")
@@ -255,12 +274,15 @@ def score_blocks(blocks: DataFrame, model: NgramCounts, leave_out: bool = False)
         grams, exists = _ngrams(block, order)
         known = np.concatenate([np.empty(0, np.int64), *map(_expanded, found.sort_by("turn")["counts"].to_pylist())])
         counts, corpus = np.zeros(exists.shape, np.int64), np.full(len(owner), total_words)
-        counts[exists] = known[np.unique(grams, return_inverse=True)[1]]
+        by_hash = _sorting_order(grams)
+        places, is_new_gram = np.flatnonzero(exists)[by_hash], _starts_run(grams[by_hash])
+        sorted_counts = known[np.cumsum(is_new_gram) - 1]
         if leave_out:
-            within_document = _combined(grams, np.broadcast_to(owner, exists.shape)[exists])
-            codes = pa.array(within_document).dictionary_encode().indices.to_numpy()
-            counts[exists] -= np.bincount(codes)[codes]
+            # The order is stable, so the repeats of an n-gram within a document lie side by side.
+            own = np.diff(np.flatnonzero(is_new_gram | _starts_run(np.tile(owner, order)[places])), append=len(grams))
+            sorted_counts -= np.repeat(own, own)
             corpus -= lengths[owner]
+        counts.put(places, sorted_counts)
 
         share, context, matched = 1 / (corpus + 1), corpus, np.zeros(len(owner), np.int64)
         for words, count in enumerate(counts, 1):
