@@ -11,11 +11,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.llm.batches import slices, whole_text
+from groundswell.llm.batches import counting_up, slices, whole_text
 
 SIGNATURE_SIZE = 128
 FINGERPRINT = "struct<signature: array<int>, hex: string>"
@@ -32,10 +31,23 @@ def phrases(text: str) -> set[str]:
     return dictionary
 
 
+def phrase_hashes(parsed: set[str]) -> np.ndarray:
+    """A signed 32-bit hash of each phrase, all computed at once.
+
+    This is tabulation hashing: every pair of a character and its place in the phrase has a pseudo-random number, and
+    these are added up. The constants that scramble the pairs are those of the SplitMix64 generator.
+    """
+    lengths = np.fromiter(map(len, parsed), np.int64, len(parsed))
+    characters = np.frombuffer("".join(parsed).encode("utf-32-le"), "<u4")
+    mixed = ((counting_up(lengths) + 1) << 32 | characters).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
+    return (np.add.reduceat(mixed, np.cumsum(lengths) - lengths) >> 32).astype(np.int32)
+
+
 def signature(text: str, size: int = SIGNATURE_SIZE) -> np.ndarray:
     """The ``size`` smallest signed 32-bit hashes of a text's phrases, in rising order."""
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, phrases(text))), np.uint32)
-    ordered = np.sort(hashes.view(np.int32))
+    ordered = np.sort(phrase_hashes(phrases(text)))
     return np.delete(ordered, np.flatnonzero(ordered[1:] == ordered[:-1]))[:size]
 
 

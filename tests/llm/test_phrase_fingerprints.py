@@ -1,8 +1,10 @@
 """Signatures estimate how many dictionary phrases two texts share."""
 
+from itertools import product
+
 import pytest
 
-from groundswell.llm.phrase_fingerprints import fingerprint_texts, likeness, phrases
+from groundswell.llm.phrase_fingerprints import fingerprint_texts, likeness, phrase_hashes, phrases
 from tests.llm.corpora import ODD_ROWS, documents, sample_rows
 from tests.support import frame, rows_of
 
@@ -19,6 +21,14 @@ def test_a_parse_by_hand():
     assert phrases("é😀é😀") == {"é", "😀", "é😀"}
 
 
+def test_a_phrase_has_its_own_hash_in_any_company():
+    parsed = {"".join(letters) for length in range(1, 6) for letters in product("ab\x00é😀", repeat=length)}
+    hashes = phrase_hashes(parsed).tolist()
+    assert len(set(hashes)) == len(parsed)
+    assert hashes == [phrase_hashes({phrase})[0] for phrase in parsed]
+    assert len(phrase_hashes(set())) == 0
+
+
 def test_short_texts_are_compared_exactly(spark):
     pairs = [("aab", "aac"), ("same", "same"), ("abc", "xyz"), (None, ""), ("", "a")]
     assert likenesses(spark, pairs) == [1 / 3, 1, 0, 1, 0]
