@@ -177,10 +177,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance:
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Keep of each component of :func:`near_duplicates` one row, that of its smallest id. Rows without an id stay."""
+    """Keep of each component of :func:`near_duplicates` one row, that of its smallest id. Rows without an id stay.
+
+    Of rows with the same id, the one whose text has the smallest hash stands for all. Each task picks it before the
+    texts are shuffled, so an id may be repeated any number of times.
+    """
     components = near_duplicates(documents, shingle_words, max_distance)
-    keepers = components.where("doc_id = component_id").select("doc_id").hint("merge")
-    kept = documents.select(packed_row(), F.col("doc_id").cast("bigint")).join(keepers, "doc_id", "left_semi")
-    repeat_number = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    once = kept.withColumn("repeat", repeat_number).where("repeat = 1").select("row.*")
-    return once.union(documents.where("doc_id IS NULL"))
+    keepers = components.where("doc_id = component_id").select("doc_id").distinct().hint("merge")
+    identified = documents.where("doc_id IS NOT NULL").select(packed_row(), F.col("doc_id").cast("bigint"))
+    repeat_number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
+    once = identified.withColumn("repeat", repeat_number).where("repeat = 1")
+    return once.join(keepers, "doc_id", "left_semi").select("row.*").union(documents.where("doc_id IS NULL"))

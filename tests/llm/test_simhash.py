@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from groundswell.llm import golay, queries, simhash
-from tests.llm.corpora import CLASHING, ODD_ROWS, components, documents, in_order, sample_rows
+from tests.llm.corpora import CLASHING, ODD_ROWS, components, documents, in_order, prose, sample_rows
 from tests.support import frame, rows_of, sample_folder
 
 FINGERPRINTS = {"doc_id": "bigint", "bits": "bigint"}
@@ -74,6 +74,14 @@ def test_odd_rows(spark, rows):
     assert rows_of(kept, "doc_id") == ([(-6,), (1,), (4,), (5,), (1 << 62,), (None,)] if rows else [])
 
 
+def test_a_much_repeated_id_is_thinned_out_before_the_shuffle(spark):
+    texts = [prose(seed, 30) for seed in range(5)]
+    kept = simhash.drop_near_duplicates(documents(spark, [(1, "alone"), *((7, text) for text in texts * 200)]))
+    first = min(texts, key=lambda text: int.from_bytes(xxhash.xxh64_digest(text.encode(), 42), signed=True))
+    assert rows_of(kept) == [(1, "alone"), (7, first)]
+    assert re.search(r"WindowGroupLimit .* Partial", kept._jdf.queryExecution().executedPlan().toString())
+
+
 def test_the_query_equals_brute_force(spark):
     expected = expected_rows(sample_rows())
     assert len({root for *_, root in expected}) < len({bits for _, bits, _ in expected})
