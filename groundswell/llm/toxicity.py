@@ -73,13 +73,14 @@ def _words() -> Column:
     return computed_once(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), 0).alias("words"))
 
 
-def _features() -> Column:
+def _features(words: Column) -> Column:
     """The ``words`` and their stems, repeats included, with nulls for the stems that short words lack."""
 
     def stems(length: int) -> Column:
-        return F.expr(f"transform(words, w -> IF(length(w) > {length}, left(w, {length}) || '{STEM_MARK}', NULL))")
+        mark = F.lit(STEM_MARK)
+        return F.transform(words, lambda word: F.when(F.length(word) > length, F.concat(word.substr(1, length), mark)))
 
-    return F.concat("words", *map(stems, STEM_LENGTHS))
+    return F.concat(words, *map(stems, STEM_LENGTHS))
 
 
 def _entries(known: Sequence[str]) -> Column:
@@ -94,7 +95,11 @@ def _entries(known: Sequence[str]) -> Column:
         repeats = end - F.coalesce(F.get(ends, run - 1), F.lit(0))
         return F.struct(F.get(hits, end - 1).alias("feature"), (1 + F.log(repeats)).alias("value"))
 
-    return let(F.sort_array(F.filter(_features(), lambda feature: feature.isin(*known))), counted)
+    # All features of a word begin alike, so one look at its beginning rules out most words before they are stemmed.
+    shared = min(STEM_LENGTHS)
+    beginnings = sorted({feature[:shared] for feature in known})
+    suspects = F.filter("words", lambda word: word.substr(1, shared).isin(*beginnings))
+    return let(F.sort_array(F.filter(let(suspects, _features), lambda feature: feature.isin(*known))), counted)
 
 
 def _length_factor() -> Column:
@@ -131,8 +136,9 @@ def labelled_examples(
 
     is_toxic = F.col("grade") > 0
     toxic, total = sample.agg(F.count_if(is_toxic), F.count("*")).first()
+    each_once = F.array_distinct(let(F.array_distinct("words"), _features))
     telling = (
-        worded.select("grade", F.explode(F.array_distinct(_features())).alias("feature"))
+        worded.select("grade", F.explode(each_once).alias("feature"))
         .dropna()
         .groupBy("feature")
         .agg(F.count_if(is_toxic).alias("toxic"), F.count("*").alias("total"))
