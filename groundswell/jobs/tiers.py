@@ -21,8 +21,8 @@ from groundswell.operators.points import extent, latest_points
 from groundswell.operators.rollup import Stamps, cascade, revise_cascade, sharing_a_window
 from groundswell.runtime import concurrently, literal_frame, materialize
 from groundswell.settings import KPI_RETENTION_S, Tier
-from groundswell.sources.store import KPIS, RAW_TIER, ROLLED_TIERS, Store
-from groundswell.sources.tables import Slice, Written
+from groundswell.sources.store import KPIS, LEDGERS, RAW_TIER, ROLLED_TIERS, Store
+from groundswell.sources.tables import Slice, TableSpec, Written
 from groundswell.timeline import ALL_TIME, TimeRange, floor_time, from_micros, to_micros
 
 # A scheduled run redoes the window before the newest closed one as well, to pick up slightly late rows.
@@ -175,20 +175,25 @@ def expire(store: Store, as_of: datetime) -> None:
     expire_kpis(store, as_of)
 
 
-def compact(store: Store) -> None:
-    """Rewrite the tables that this run has used without their replaced and expired rows."""
+def compact(store: Store, leave: Sequence[TableSpec] = ()) -> None:
+    """Rewrite the tables that this run has used, but for those to ``leave``, without replaced and expired rows."""
     is_rolled_up = not store[RAW_TIER].written_after(store.position(ROLLED_UP) or 0).revisions
-    concurrently(store.spark, *(table.compact for table in store.opened_tables))
+    concurrently(store.spark, *(table.compact for table in store.opened_tables if table.spec not in leave))
     if is_rolled_up:
         store.advance({ROLLED_UP: max(store[RAW_TIER].revisions, default=0)})
 
 
+def compact_working_tables(store: Store) -> None:
+    """The compaction of recurring jobs. It leaves the ledgers, since copying them would cost more every day."""
+    compact(store, leave=LEDGERS)
+
+
 def expire_and_compact_daily(store: Store, as_of: datetime) -> None:
-    """Expire rows, and compact if the last compaction lies a day back."""
+    """Expire rows, and compact the working tables if their last compaction lies a day back."""
     expire(store, as_of)
     due = store.position("compaction_due")
     if due is None or due <= to_micros(as_of):
-        compact(store)
+        compact_working_tables(store)
         store.advance({"compaction_due": as_of + COMPACTION_INTERVAL})
 
 
@@ -203,7 +208,7 @@ def upkeep(store: Store, log: DataFrame, as_of: datetime) -> None:
         store_writes(store, log_writes(new), batch=str(arrivals))
         store.advance({"taken.written_at": from_micros(arrivals.end_us)})
     expire(store, as_of)
-    compact(store)
+    compact_working_tables(store)
 
 
 def reconcile(store: Store) -> DataFrame:

@@ -59,6 +59,8 @@ OUTBOX = TableSpec("outbox", schemas.OUTBOX, ["day", "topic", "duration"], time=
 POINT_TABLES = (RAW_TIER, ROLLED_TIERS, REJECTED_MESSAGES, SET_ASIDE_WRITES)
 PUBLISHED_TABLES = (KPIS, SNAPSHOT, HISTORY, TOPIC_MEMBERS, TOPIC_TRENDS, TOPIC_CHART, OUTBOX)
 STANDARD_TABLES = POINT_TABLES + PUBLISHED_TABLES
+# The tables that are kept for ever, and whose earlier rows no recurring job needs.
+LEDGERS = (HISTORY, REJECTED_MESSAGES, SET_ASIDE_WRITES)
 
 
 class Store:

@@ -7,7 +7,6 @@ again after a failure, so every write is keyed or is made once per batch name, a
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from typing import NamedTuple
@@ -15,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from groundswell.jobs.tiers import compact
+from groundswell.jobs.tiers import compact_working_tables
 from groundswell.operators.points import extent
 from groundswell.sources.store import Store
 from groundswell.sources.tables import Table
@@ -40,14 +39,16 @@ def start(
     stream: DataFrame, store: Store, job: Job, restart_folder: str, interval_s: int | None = None
 ) -> StreamingQuery:
     """Start or resume a job. Without an interval it works through what has arrived and then stops."""
-    handled = itertools.count(1)
 
     def handle(rows: DataFrame, number: int) -> None:
         query = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # What the previous batch superseded has stayed until now for the sake of readers in flight.
         store.sweep()
-        if next(handled) % BATCHES_PER_COMPACTION == 0:
-            compact(store)
+        # Batch numbers go on across restarts. The mark spares a replayed batch, which must find its own writes.
+        compacted_before = f"compacted_before_batch.{query}"
+        if number % BATCHES_PER_COMPACTION == 0 and number > (store.position(compacted_before) or 0):
+            compact_working_tables(store)
+            store.advance({compacted_before: number})
         job(store, Batch(rows, f"{query}/{number}"))
 
     trigger = {"availableNow": True} if interval_s is None else {"processingTime": f"{interval_s} seconds"}
