@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.llm import backoff, bpe, line_dedup, packing, sharding, simhash, token_counts, toxicity
+from groundswell.llm.decontamination import with_overlaps
 from groundswell.llm.embedding_dedup import near_duplicate_vectors
+from groundswell.llm.lexical_search import search
+from groundswell.llm.spelling_variants import group_variants, vocabulary_of
 from groundswell.runtime import spread_over_cores
 
 SHARDS = 256
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables ``documents``, ``labels`` and ``embeddings``."""
+    """One of the tables ``documents``, ``labels``, ``embeddings`` and ``benchmark``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -78,3 +81,22 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = N
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.98 within its label, its component, and whether it is the one to keep."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recurring word of seven or more letters, with the much commoner spelling that it is a variant of."""
+    return group_variants(vocabulary_of(_documents_on_all_cores(spark, data_dir)))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    return search(_documents_on_all_cores(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, those inside ten-word windows of the benchmark, and a digest of those windows' items."""
+    documents = _documents_on_all_cores(spark, data_dir).select("doc_id", "text")
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    items = F.size("item_ids").cast("bigint").alias("n_items"), F.sha2(listed, 256).alias("items_sha256")
+    overlaps = with_overlaps(documents, read_table(spark, data_dir, "benchmark"))
+    return overlaps.select("doc_id", "n_words", "n_hit", *items, "contaminated")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, sample_folder
 
 DOCUMENTS = {"doc_id": "bigint", "text": "string"}
+ITEMS = {"item_id": "bigint", "text": "string"}
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = "row slot shard score grade hash hashes document kept all line bits node repeat words n_tokens a.b".split()
 
@@ -47,6 +49,17 @@ def sample_rows(scale: str = "sf0.01") -> list[tuple[int, str]]:
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
 
 
+def sample_items(scale: str = "sf0.01") -> list[tuple[int, str]]:
+    """The sample benchmark as ``(item_id, text)``."""
+    table: pa.Table = pq.read_table(f"{sample_folder(scale)}/benchmark.parquet")
+    return list(zip(table["item_id"].to_pylist(), table["text"].to_pylist()))
+
+
+def plain_words(text: str | None) -> list[str]:
+    """The words that the searching operators see, by a regular expression."""
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
 def in_order(rows) -> list[tuple]:
     """Tuples sorted as :func:`tests.support.rows_of` sorts them."""
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
