@@ -18,6 +18,7 @@ import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 
 from groundswell.llm.batches import slices, whole_text
+from groundswell.schemas import ddl
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
@@ -39,6 +41,12 @@ NO_MERGE = (1 << 30) - 1
 WORD_PATTERN = r" ?[a-zA-Z{L}]++|'(?:[stmd]|re|ve|ll)| ?{N}++| ?[^\s{L}{N}]++|\s+(?!\S)|\s"
 # The pattern decides where a word ends from at most this many characters after it.
 WORD_LOOKAHEAD = 2
+# A word of so much white space that it would overflow the stack of tiktoken's pattern matcher.
+LONG_GAP = r"(\s{65536,})(?!\S)"
+ENCODED = {"doc_id": "bigint", "n_tokens": "bigint", "token_ids": "binary"}
+
+# From a whole text to its packed ids.
+Encoder = Callable[[str], bytes]
 
 
 def sufficient_lookahead(merges: Sequence[tuple[int, int]]) -> int:
@@ -181,6 +189,11 @@ def unpack_ids(packed: bytes) -> tuple[int, ...]:
     return struct.unpack(f"<{len(packed) // ID_BYTES}I", packed)
 
 
+def _special_pattern(vocabulary: Vocabulary) -> regex.Pattern:
+    longest_first = sorted(vocabulary.specials, key=len, reverse=True)
+    return regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+
+
 class StreamingEncoder:
     """Turns pieces of a text into packed ids. Where the text is cut makes no difference to them.
 
@@ -191,9 +204,8 @@ class StreamingEncoder:
         self._tokens = _WordTokens(vocabulary)
         self._words = regex.compile(vocabulary.word_pattern, regex.V1)
         self._specials = {content: pack_ids([token]) for content, token in vocabulary.specials.items()}
-        longest_first = sorted(self._specials, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._undecided = WORD_LOOKAHEAD + max(map(len, longest_first), default=0)
+        self._special = _special_pattern(vocabulary)
+        self._undecided = WORD_LOOKAHEAD + max(map(len, vocabulary.specials), default=0)
         self.held_text, self.open_word = "", b""
 
     def feed(self, piece: str, final: bool = False) -> bytes:
@@ -241,54 +253,78 @@ class StreamingDecoder:
             yield self.feed(packed[start : start + CHUNK], final=start + CHUNK >= len(packed))
 
 
-def token_counter(vocabulary: Vocabulary) -> Callable[[str], int]:
-    """A function that gives the number of tokens of a text.
+def merges_by_spelling(vocabulary: Vocabulary) -> bool:
+    """Whether merging any two neighbours that together spell a token, as tiktoken does, equals the merge list.
 
-    A text of one chunk needs no streaming, and tiktoken counts the same tokens about twice as fast.
+    The two can first differ only where a token's bytes stand as two parts that are not its own merge. Those bytes
+    would end as the same two parts if they stood alone. So it is enough that every token encodes to itself.
     """
+    words = _WordTokens(vocabulary)
+    return all(words[vocabulary.spelling[token]] == pack_ids([token]) for token in vocabulary.ids)
+
+
+def streaming_encoder(vocabulary: Vocabulary) -> Encoder:
+    """The transducer as a function of whole texts."""
+    transducer = StreamingEncoder(vocabulary)
+    return lambda text: b"".join(transducer.stream(text))
+
+
+def _spelling_encoder(vocabulary: Vocabulary) -> Encoder:
     ranks = {vocabulary.spelling[token]: rank for rank, token in enumerate(vocabulary.ids)}
-    specials = {content: len(ranks) + number for number, content in enumerate(vocabulary.specials)}
-    at_once = tiktoken.Encoding("", pat_str=vocabulary.word_pattern, mergeable_ranks=ranks, special_tokens=specials)
-    streaming = StreamingEncoder(vocabulary)
+    ids, special, long_gap = np.array(vocabulary.ids, "<u4"), _special_pattern(vocabulary), regex.compile(LONG_GAP)
+
+    @cache
+    def splitting_by(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def plain(text: str) -> bytes:
+        parts = zip(long_gap.split(text), cycle([vocabulary.word_pattern, "(?s).+"]))
+        return b"".join(ids[splitting_by(pattern).encode_to_numpy(part)].tobytes() for part, pattern in parts)
 
-    def count(text: str) -> int:
-        if len(text) <= CHUNK:
-            return len(at_once.encode(text, allowed_special="all"))
-        return sum(map(len, streaming.stream(text))) // ID_BYTES
+    def marked(content: str) -> bytes:
+        return pack_ids([vocabulary.specials[content]])
 
-    return count
+    return lambda text: b"".join(encoded(part) for part, encoded in zip(special.split(text), cycle([plain, marked])))
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(doc_id, n_tokens, token_ids)`` for every row. A null or empty text has no tokens.
+def fastest_encoder(vocabulary: Vocabulary) -> Callable[[Vocabulary], Encoder]:
+    """Tiktoken if the vocabulary :func:`merges_by_spelling`, else the transducer, which takes about twice as long.
 
-    No token is added, but a special token that is spelt out in a text is encoded as that token.
+    The vocabulary alone decides, so all texts of a job go through one encoder, whatever their length.
     """
+    return _spelling_encoder if merges_by_spelling(vocabulary) else streaming_encoder
+
+
+def _encoded(
+    documents: DataFrame, vocabulary: Vocabulary, encoder: Callable[[Vocabulary], Encoder], columns: Sequence[str]
+) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = StreamingEncoder(Vocabulary(**shared.value))
+        to_ids = encoder(Vocabulary(**shared.value))
         for batch in slices(batches):
-            packed = [b"".join(encoder.stream(text)) for text in batch["text"].to_pylist()]
+            packed = list(map(to_ids, batch["text"].to_pylist()))
             lengths = [len(ids) // ID_BYTES for ids in packed]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": lengths, "token_ids": packed})
+            yield pa.record_batch(dict(zip(columns, [batch["doc_id"], lengths, packed])))
 
     texts = documents.select(documents["doc_id"].cast("bigint"), whole_text())
-    return texts.mapInArrow(run, "doc_id bigint, n_tokens bigint, token_ids binary")
+    return texts.mapInArrow(run, ddl({name: ENCODED[name] for name in columns}))
 
 
-def token_lengths(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(doc_id, n_tokens)`` as in :func:`encode`, without keeping the ids."""
-    shared = documents.sparkSession.sparkContext.broadcast(vars(vocabulary))
+def encode(
+    documents: DataFrame, vocabulary: Vocabulary, encoder: Callable[[Vocabulary], Encoder] = streaming_encoder
+) -> DataFrame:
+    """``(doc_id, n_tokens, token_ids)`` for every row, repeated or without an id. A null or empty text has no tokens.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = token_counter(Vocabulary(**shared.value))
-        for batch in slices(batches):
-            lengths = list(map(count, batch["text"].to_pylist()))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": lengths})
+    No token is added, but a special token that is spelt out in a text is encoded as that token. Texts may be of any
+    length, other columns are ignored, and an empty table gives no rows.
+    """
+    return _encoded(documents, vocabulary, encoder, list(ENCODED))
 
-    texts = documents.select(documents["doc_id"].cast("bigint"), whole_text())
-    return texts.mapInArrow(run, "doc_id bigint, n_tokens bigint")
+
+def token_lengths(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``(doc_id, n_tokens)`` as in :func:`encode`, without keeping the ids."""
+    return _encoded(documents, vocabulary, fastest_encoder(vocabulary), ["doc_id", "n_tokens"])
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

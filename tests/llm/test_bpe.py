@@ -9,6 +9,7 @@ from itertools import product
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from groundswell.llm import bpe, queries
 from tests.llm.corpora import ODD_ROWS, documents, in_order, sample_rows
@@ -27,7 +28,8 @@ def encoder(vocabulary):
 
 @pytest.fixture(scope="module")
 def counter(vocabulary):
-    return bpe.token_counter(vocabulary)
+    to_ids = bpe.fastest_encoder(vocabulary)(vocabulary)
+    return lambda text: len(to_ids(text)) // bpe.ID_BYTES
 
 
 def fed(encoder, text, step):
@@ -126,3 +128,24 @@ def test_the_query_digests_the_ids_and_texts_of_all_documents(spark, tokenizer):
         digests = (hashlib.sha256(data).hexdigest() for data in (bpe.pack_ids(ids), text.encode()))
         expected.append((doc_id, len(ids), *digests))
     assert rows_of(queries.bpe_round_trip(spark, sample_folder("sf0.01"))) == sorted(expected)
+
+
+def test_a_merge_list_that_spelling_cannot_tell_is_counted_right_at_every_length(spark, vocabulary, tmp_path):
+    # "abc" is a token, but "b c" comes first and leaves a pair that no merge names.
+    tokens = [*sorted(pre_tokenizers.ByteLevel.alphabet()), "bc", "ab", "abc"]
+    merges = [("b", "c"), ("a", "b"), ("ab", "c")]
+    tokenizer = Tokenizer(models.BPE({token: number for number, token in enumerate(tokens)}, merges))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+    awkward = bpe.load_vocabulary(str(tmp_path / "tokenizer.json"))
+    assert bpe.merges_by_spelling(vocabulary) and not bpe.merges_by_spelling(awkward)
+    rows = [(lines, "abc\n" * lines) for lines in (1, 16_384, 16_385)]
+    expected = [(lines, len(tokenizer.encode(text))) for lines, text in rows]
+    assert rows_of(bpe.token_lengths(documents(spark, rows), awkward)) == expected
+
+
+@pytest.mark.parametrize("ending", ["", "x", "<|endoftext|> y"])
+def test_the_fastest_encoder_takes_an_endless_gap(vocabulary, tokenizer, ending):
+    text = "a" + " \n " * 400_000 + ending
+    ids = bpe.fastest_encoder(vocabulary)(vocabulary)(text)
+    assert ids == bpe.pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
