@@ -1,9 +1,9 @@
-"""From raw documents to a plan of training sequences: toxicity, common lines, near-duplicates and packing.
+"""From raw documents to packed training tokens: toxicity, common lines, near-duplicates and packing.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
-the columns that they were given. Odd rows fare as the operators say: null texts count as empty ones, repeats of a row
-leave with the near-duplicates, rows without an id are never taken for duplicates, and an empty table gives an empty
-plan.
+exactly the columns that they were given, also those that bear the name of an operator's result. Odd rows fare as the
+operators say: null texts count as empty ones, very long texts are read whole and packed in several pieces, repeats of a
+row leave with the near-duplicates, rows without an id are never taken for duplicates, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -25,10 +25,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more documents share, and count ``n_chars`` anew. Every document stays."""
+    """Remove the lines that ten or more documents share, and count any ``n_chars`` anew. Every document stays."""
     rest = packed_row().withField("text", F.lit(None).cast("string")).alias("row")
     cleaned = line_dedup.drop_common_lines(docs.select(rest, "doc_id", "text"))
-    return unpacked(cleaned, {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")})
+    results = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return unpacked(cleaned, {name: result for name, result in results.items() if name in docs.columns})
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +38,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every document in a training sequence."""
-    return packing.plan_sequences(bpe.token_lengths(spread_over_cores(docs), bpe.load_vocabulary()))
+    """The tokens of every document in pieces, each with its place in a training sequence.
+
+    :func:`~groundswell.llm.packing.build_sequences` makes padded sequences of them, and needs nothing else.
+    """
+    vocabulary = bpe.load_vocabulary()
+    return packing.place_tokens(bpe.encode(spread_over_cores(docs), vocabulary, bpe.fastest_encoder(vocabulary)))
 
 
 STAGES = [
@@ -50,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``.
+    """Apply the stages to ``documents``. The result holds the cleaned corpus itself, as tokens.
 
     Each result is written as Parquet to the shared folder and read from there, and removed once the next is written.
     """

@@ -69,7 +69,8 @@ def plan_sequences(
     Each result row is a ``piece`` of a document: its ``n_tokens`` from token ``start`` on lie at ``position`` in
     sequence ``sequence_id``, which is ``capacity`` long. A null or zero length gives one piece without tokens. Equal
     lengths go in order of ``doc_id``, so the plan does not depend on partitioning. Repeated rows and rows without
-    an id are placed like any other. ``pool_size`` is the mean number of pieces that are packed together.
+    an id are placed like any other. ``pool_size`` is the mean number of pieces that are packed together. Other
+    columns are ignored, and an empty table gives an empty plan.
     """
     if not costs or min(costs) < 1:
         raise ValueError("There must be permitted lengths, all of them positive.")
@@ -95,16 +96,31 @@ def plan_sequences(
     return pooled.groupBy("pool").applyInArrow(pack, PLAN)
 
 
-def build_sequences(plan: DataFrame, encoded: DataFrame, pad_id: int) -> DataFrame:
-    """Carry out a plan on the result of :func:`~groundswell.llm.bpe.encode`, whose ids must be unique and not null.
+def place_tokens(
+    encoded: DataFrame, costs: Mapping[int, float] = DEFAULT_COSTS, pool_size: int = DEFAULT_POOL_SIZE
+) -> DataFrame:
+    """The rows of :func:`plan_sequences` for ``(doc_id, token_ids)``, each with the ``token_ids`` of its piece.
+
+    The result is all that a trainer needs. Every input row gets a ``document`` number, which tells the pieces of
+    repeated rows and of rows without an id apart, and decides between equal lengths. Null ``token_ids`` are none. The
+    tokens are shuffled once, evenly, and the packing itself sees only their lengths.
+    """
+    ids = F.coalesce("token_ids", F.lit(b"")).alias("token_ids")
+    numbered = materialize(encoded.select("doc_id", F.monotonically_increasing_id().alias("document"), ids))
+    lengths = numbered.selectExpr("document AS doc_id", f"length(token_ids) DIV {ID_BYTES} AS n_tokens")
+    plan = plan_sequences(lengths, costs, pool_size).withColumnRenamed("doc_id", "document")
+    cut = F.col("token_ids").substr((F.col("start") * ID_BYTES + 1).cast("int"), F.col("n_tokens") * ID_BYTES)
+    return numbered.join(plan.hint("shuffle_hash"), "document").select("doc_id", *plan.columns, cut.alias("token_ids"))
+
+
+def build_sequences(placed: DataFrame, pad_id: int) -> DataFrame:
+    """Join up the pieces of :func:`place_tokens`.
 
     Gives per ``sequence_id`` its packed ``token_ids``, padded to its capacity, and the ``doc_ids`` and ``positions``
     of its pieces, from which a trainer masks attention.
     """
-    cut = F.col("token_ids").substr((F.col("start") * ID_BYTES + 1).cast("int"), F.col("n_tokens") * ID_BYTES)
-    placed = plan.join(encoded.select("doc_id", "token_ids").hint("merge"), "doc_id")
-    pieces = F.sort_array(F.collect_list(F.struct("position", "doc_id", cut.alias("ids")))).alias("pieces")
-    joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    pieces = F.sort_array(F.collect_list(F.struct("position", "doc_id", "token_ids"))).alias("pieces")
+    joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (
         placed.groupBy("sequence_id", "capacity")
         .agg(pieces)
