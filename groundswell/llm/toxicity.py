@@ -27,7 +27,6 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 # A stem is so many first characters of a longer word, followed by a mark that no word has.
 STEM_LENGTHS, STEM_MARK = (4, 6), "-"
 MAX_TRAINING_DOCS = 20_000
-MAX_FEATURES = 4096
 # The G statistic that a feature reaches by chance once in a thousand times.
 MIN_EVIDENCE = 10.83
 # A word marks abuse if at least so many, and such a share, of the labelled documents that hold it are toxic.
@@ -116,13 +115,11 @@ def _evidence(with_toxic: Column, holders: Column, toxic: int, total: int) -> Co
     return 2 * (apart - log_likelihood(F.lit(toxic), F.lit(total)))
 
 
-def labelled_examples(
-    documents: DataFrame, grades: DataFrame, max_docs: int = MAX_TRAINING_DOCS, max_features: int = MAX_FEATURES
-) -> Examples:
+def labelled_examples(documents: DataFrame, grades: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> Examples:
     """A training sample of at most ``max_docs`` documents that have a ``grade`` in ``grades``, chosen by hash.
 
     Null ids and grades are no labels, and of several labels the highest counts. Copies count once. The features are
-    the at most ``max_features`` with the most evidence of being commoner in documents that are not clean.
+    all words and stems of the sample with enough evidence of being commoner in documents that are not clean.
     """
     labels = grades.where("doc_id IS NOT NULL AND grade >= 0").groupBy("doc_id").agg(F.max("grade").alias("grade"))
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
@@ -146,7 +143,7 @@ def labelled_examples(
         .withColumn("evidence", _evidence(F.col("toxic"), F.col("total"), toxic, total))
         .where(F.col("evidence") >= MIN_EVIDENCE)
     )
-    features = [row.feature for row in telling.orderBy(F.desc("evidence"), "feature").take(max_features)]
+    features = [row.feature for row in telling.orderBy(F.desc("evidence"), "feature").select("feature").collect()]
     identity = F.col("sketch").cast("string"), F.col("grade").cast("int")
     held = worded.select(*identity, _entries(features).alias("entries"), _length_factor())
     held = held.toArrow().sort_by([("sketch", "ascending"), ("grade", "ascending")])
@@ -211,7 +208,7 @@ def with_toxicity(documents: DataFrame, model: OrdinalModel, reject_above: float
 
     ``expected_severity`` is the mean grade and ``grade`` the median one. ``toxic_probability`` is that of any grade
     above 0, and ``is_toxic`` whether it exceeds ``reject_above``. A null or empty text is judged like any other
-    without a weighted feature.
+    without a weighted feature. Every row stays, so an empty table stays empty, and columns of these names are replaced.
     """
     weights = F.from_json(F.lit(json.dumps(model.weights)), "map<string, double>")
     total = array_sum(_entries(list(model.weights)), lambda entry: weights[entry["feature"]] * entry["value"])
