@@ -1,7 +1,8 @@
 """Near-duplicate embeddings: candidates from an inverted multi-index, verified by their exact cosine.
 
-The index is fitted on a bounded sample and holds every vector. Its search margin is set for a target recall, first on
-pairs that only just reach the threshold, then against a brute-force search of all rows for a bounded set of queries.
+Each length of vector has an index, which is fitted on a bounded sample and holds every such vector whole. Its search
+margin is set for a target recall, first on pairs that only just reach the threshold, then against a brute-force search
+of all rows for a bounded set of queries.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.llm.batches import counting_up, shuffle_partitions, slices
+from groundswell.llm.batches import shuffle_partitions, slices
 from groundswell.llm.links import connected_components, deal_into_tiles, plan_tiles, smallest_linked, tile_pairs
 from groundswell.llm.multi_index import MultiIndex
 from groundswell.runtime import empty_frame, materialize
@@ -46,48 +47,46 @@ class Search:
     tile_size: int = 512
 
 
-def _unit_vectors(lists: pa.ListArray, dimension: int) -> np.ndarray:
-    """Vectors scaled to length one in double precision, then cut or padded with zeros to ``dimension``."""
-    sizes, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy().astype(np.float64)
-    starts, position = np.cumsum(sizes) - sizes, counting_up(sizes)
+def _unit_vectors(lists: pa.ListArray) -> np.ndarray:
+    """Equally long vectors, scaled to length one in double precision."""
+    matrix = lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
     # Scaling by a power of two is exact, and keeps the squares from overflowing.
-    values = np.ldexp(values, -np.repeat(np.frexp(np.maximum.reduceat(np.abs(values), starts))[1], sizes))
-    values /= np.repeat(np.sqrt(np.add.reduceat(values**2, starts)), sizes)
-    matrix = np.zeros((len(sizes), dimension))
-    matrix[np.arange(dimension) < sizes[:, None]] = values[position < dimension]
-    return matrix
+    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def measure_recall(
-    distinct: DataFrame, queries: pa.RecordBatch, index: MultiIndex, threshold: float, margins: np.ndarray
-) -> np.ndarray:
-    """The share of the queries' links to all rows, by brute force, that each margin finds. Without links it is 1."""
-    asked = _unit_vectors(queries["embedding"], index.dimension)
+    vectors: DataFrame, queries: pa.RecordBatch, index: MultiIndex, threshold: float, margins: np.ndarray
+) -> np.ndarray | None:
+    """The share of the queries' links to all rows, by brute force, that each margin finds; unknown without links."""
+    asked = _unit_vectors(queries["embedding"])
     groups, nodes = queries["group"].to_numpy(zero_copy_only=False), queries["node"].to_numpy()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(len(margins) + 1, np.int64)
         for batch in slices(batches, SEARCH_SLICE_BYTES):
-            vectors = _unit_vectors(batch["embedding"], index.dimension)
-            query, row = np.nonzero(asked @ vectors.T >= threshold)
+            stored = _unit_vectors(batch["embedding"])
+            query, row = np.nonzero(asked @ stored.T >= threshold)
             linked = groups[query] == batch["group"].to_numpy(zero_copy_only=False)[row]
             linked &= nodes[query] != batch["node"].to_numpy()[row]
-            needed = index.margins(asked[query[linked]], vectors[row[linked]])
+            needed = index.margins(asked[query[linked]], stored[row[linked]])
             found += np.bincount(np.searchsorted(margins, needed), minlength=len(found))
         yield pa.record_batch({"step": np.arange(len(found)), "links": found})
 
-    counted = distinct.mapInArrow(compare, "step bigint, links bigint").groupBy("step").sum("links")
+    counted = vectors.mapInArrow(compare, "step bigint, links bigint").groupBy("step").sum("links")
     found = np.cumsum([links for _, links in sorted(counted.collect())])
-    return found[:-1] / found[-1] if found[-1] else np.ones(len(margins))
+    return found[:-1] / found[-1] if found[-1] else None
 
 
-def tuned_index(distinct: DataFrame, search: Search) -> tuple[MultiIndex, float]:
-    """A grid for the largest group of vectors, and the least margin that reaches the target recall in it."""
-    groups = distinct.groupBy("group", F.size("embedding").alias("dimension")).count()
-    _, dimension, largest = groups.orderBy(F.desc("count"), "group").first()
-    drawn = distinct.orderBy(F.xxhash64("node")).limit(search.sample_size).toArrow().combine_chunks().to_batches()[0]
-    sample = _unit_vectors(drawn["embedding"], dimension)
-    codewords = min(max(math.ceil(math.sqrt(largest / search.cell_size)), 2), search.max_codewords)
+def tuned_index(vectors: DataFrame, largest_group: int, search: Search) -> tuple[MultiIndex, float]:
+    """A grid for equally long ``vectors``, and the least margin that reaches the target recall in it.
+
+    Every sampled vector gets a partner that only just links with it, so there are always pairs to measure by. Links
+    that the queries really have can only widen the margin.
+    """
+    drawn = vectors.orderBy(F.xxhash64("node")).limit(search.sample_size).toArrow().combine_chunks().to_batches()[0]
+    sample = _unit_vectors(drawn["embedding"])
+    codewords = min(math.ceil(math.sqrt(largest_group / search.cell_size)), search.max_codewords)
     radius = math.sqrt(2 - 2 * search.threshold)
     index = MultiIndex.fit(sample, codewords, radius)
 
@@ -95,21 +94,38 @@ def tuned_index(distinct: DataFrame, search: Search) -> tuple[MultiIndex, float]
     barely_linked = sample + radius * steps / np.linalg.norm(steps, axis=1, keepdims=True)
     least = max(float(np.quantile(index.margins(sample, barely_linked), search.target_recall)), 1e-6)
     margins = np.geomspace(least, EXHAUSTIVE_MARGIN, 64)
-    recall = measure_recall(distinct, drawn[: search.queries], index, search.threshold, margins)
-    return index, float(margins[np.argmax(recall >= search.target_recall)])
+    recall = measure_recall(vectors, drawn[: search.queries], index, search.threshold, margins)
+    return index, least if recall is None else float(margins[np.argmax(recall >= search.target_recall)])
+
+
+def tuned_indexes(distinct: DataFrame, search: Search) -> dict[int, tuple[MultiIndex, float]]:
+    """A :func:`tuned_index` for each length of vector, unless all its groups are small enough to be one cell."""
+    groups = distinct.groupBy("group", F.size("embedding").alias("length")).count()
+    crowded = groups.where(F.col("count") > search.cell_size).groupBy("length").max("count")
+    return {
+        length: tuned_index(distinct.where(F.size("embedding") == length), largest, search)
+        for length, largest in crowded.collect()
+    }
 
 
 def _findings(distinct: DataFrame, search: Search) -> DataFrame:
     """Per pair of tiles and linked vector: its number of links there, and the smallest node that they reach."""
-    index, margin = tuned_index(distinct, search)
+    indexes = tuned_indexes(distinct, search)
+
+    def visits_of(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
+        rows, cells = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
+        if length in indexes:
+            index, margin = indexes[length]
+            rows, cells = index.traverse(_unit_vectors(batch["embedding"]), margin)
+        # Only the vector in the lower cell travels, so no pair is compared or counted twice.
+        homes, upwards = cells[rows], cells >= cells[rows]
+        visits = batch.select(["group", "node"]).take(rows).append_column("cell", pa.array(cells))
+        return visits.append_column("is_visitor", pa.array(cells != homes)).filter(upwards)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, SEARCH_SLICE_BYTES):
-            rows, cells = index.traverse(_unit_vectors(batch["embedding"], index.dimension), margin)
-            # Only the vector in the lower cell travels, so no pair is compared or counted twice.
-            homes, upwards = cells[rows], cells >= cells[rows]
-            visits = batch.select(["group", "node"]).take(rows).append_column("cell", pa.array(cells))
-            yield visits.append_column("is_visitor", pa.array(cells != homes)).filter(upwards)
+            lengths = batch["embedding"].value_lengths().to_numpy()
+            yield from (visits_of(batch.filter(lengths == length), length) for length in np.unique(lengths))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -126,7 +142,7 @@ def _findings(distinct: DataFrame, search: Search) -> DataFrame:
 
 def _links(left: pa.StructArray, right: pa.StructArray, is_same: bool, search: Search) -> tuple[np.ndarray, ...]:
     members = pa.concat_arrays([left, right])
-    vectors = _unit_vectors(members.field("embedding"), len(members.field("embedding")[0]))
+    vectors = _unit_vectors(members.field("embedding"))
     linked = vectors[: len(left)] @ vectors[len(left) :].T >= search.threshold
     first, second = np.nonzero(np.triu(linked, 1) if is_same else linked)
     ends = np.stack([first, second + len(left)])
@@ -149,6 +165,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     ``kept``, whether that is its own. No link is false, and exact copies are always found. A vector links with nothing
     if it or its label is null, if it is empty or zero, or if it holds a null or non-finite number; nor do vectors of
     different lengths link. A repeated row is a copy of itself. A row without an id has no component and is not kept.
+    Other columns are ignored, and an empty table gives no rows.
     """
     is_finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     has_keys = F.col("vec_id").isNotNull() & F.col("label").isNotNull()

@@ -25,12 +25,15 @@ def _nearest(points: np.ndarray, codebook: np.ndarray) -> np.ndarray:
 
 
 def _codebook(points: np.ndarray, size: int, resolution: float) -> np.ndarray:
-    """K-means from the first points. Codewords nearer than ``resolution`` would only cut up groups of copies."""
-    codebook = points[:size]
+    """K-means from the first points, less those within ``resolution`` of an earlier one, which would cut up copies.
+
+    Only the seeds are thinned out. Means of wide vectors all lie near the origin, and still divide the points evenly.
+    """
+    seeds = points[:size]
+    distances = _squared_distances(seeds, seeds) + (seeds**2).sum(axis=1)[:, None]
+    codebook = seeds[~np.tril(distances < resolution**2, -1).any(axis=1)]
     for _ in range(ITERATIONS):
-        lengths = (codebook**2).sum(axis=1)
-        crowded = np.tril(_squared_distances(codebook, codebook) + lengths[:, None] < resolution**2, -1).any(axis=1)
-        _, codes, members = np.unique(_nearest(points, codebook[~crowded]), return_inverse=True, return_counts=True)
+        _, codes, members = np.unique(_nearest(points, codebook), return_inverse=True, return_counts=True)
         codebook = np.zeros((len(members), points.shape[1]))
         np.add.at(codebook, codes, points)
         codebook /= members[:, None]

@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from groundswell.llm import queries
-from groundswell.llm.embedding_dedup import Search, near_duplicate_vectors
+from groundswell.llm.embedding_dedup import Search, measure_recall, near_duplicate_vectors
 from groundswell.llm.multi_index import MultiIndex
 from tests.llm.corpora import components
-from tests.support import frame, rows_of, sample_folder
+from tests.support import frame, rows_of, sample_folder, save_table
 
 EMBEDDINGS = {"vec_id": "bigint", "embedding": "array<double>", "label": "int", "group": "string", "node": "string"}
 
@@ -78,6 +78,40 @@ def test_the_smallest_tables(spark, rows):
     assert rows_of(near_duplicate_vectors(embeddings(spark, rows))) == [(1, 0, 1, True)] * len(rows)
 
 
+@pytest.mark.parametrize("width", [384, 768])
+def test_the_grid_of_wide_vectors_keeps_its_size_so_that_the_work_is_far_from_quadratic(width):
+    chance, comparisons = np.random.default_rng(3), []
+    for count, codewords in ((4000, 8), (16_000, 16)):
+        vectors = unit(chance.normal(size=(count, width)))
+        index = MultiIndex.fit(vectors, codewords, 0.2)
+        margin = np.quantile(index.margins(vectors, vectors + 0.2 * unit(chance.normal(size=vectors.shape))), 0.995)
+        residents = np.bincount(index.homes(vectors), minlength=codewords**2)
+        assert len(index.first) == len(index.second) == codewords and residents.max() < 0.04 * count
+        comparisons.append(residents[index.traverse(vectors, margin)[1]].sum())
+    assert comparisons[1] < 4**1.5 * comparisons[0]
+
+
+def test_the_query_finds_planted_links_among_wide_vectors_of_two_lengths(spark, tmp_path):
+    chance, rows, expected = np.random.default_rng(4), [], []
+    for width, count in ((384, 900), (768, 500)):
+        # The longer vectors differ only behind the end of the shorter ones.
+        originals = np.pad(unit(chance.normal(size=(count, 384))), ((0, 0), (width - 384, 0)))
+        vectors = unit(np.vstack([originals, originals[:300] + 0.19 * unit(chance.normal(size=(300, width)))]))
+        rows += [(len(rows) + at, vector, 0, None, None) for at, vector in enumerate(vectors.tolist())]
+        expected += list((vectors @ vectors.T >= 0.98).sum(axis=1) - 1)
+    save_table(tmp_path, "embeddings", rows, EMBEDDINGS)
+    _, found = np.array(rows_of(queries.embedding_components(spark, str(tmp_path)), "vec_id", "n_links")).T
+    assert (found <= expected).all() and sum(expected) == 1200
+    assert found[:1200].sum() >= 0.97 * 600 and found[1200:].sum() >= 0.97 * 600
+
+
+def test_queries_without_links_measure_no_recall(spark):
+    columns = {"group": "binary", "node": "bigint", "embedding": "array<double>"}
+    vectors = frame(spark, columns, [(b"", node, vector) for node, vector in enumerate(np.eye(4).tolist())])
+    asked = vectors.toArrow().combine_chunks().to_batches()[0]
+    assert measure_recall(vectors, asked, MultiIndex.fit(np.eye(4), 2, 0.2), 0.98, np.ones(1)) is None
+
+
 def test_the_query_returns_every_vector(spark):
     folder = sample_folder("sf0.001")
     expected = rows_of(queries.read_table(spark, folder, "embeddings"), "vec_id")
