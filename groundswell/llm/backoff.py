@@ -263,7 +263,8 @@ def score_blocks(blocks: DataFrame, model: NgramCounts, leave_out: bool = False)
     is one word longer. The first words of a document have less context and are not charged for that.
 
     The result has :data:`SCORES` and the ``perplexity``, ten to the power of minus the score per word. A document
-    without words, such as a null text, scores zero and has no perplexity.
+    without words, such as a null text, scores zero and has no perplexity. A repeated row is a document of its own, and
+    an empty table gives no rows.
     """
     order, total_words = model.partitioning.order, model.total_words
 

@@ -172,8 +172,11 @@ def drop_common_lines(documents: DataFrame, min_docs: int = 10, batches: int = 5
 
     The corpus enters a fresh :class:`LineIndex` in ``batches`` parts, whose number does not change the result. Every
     row stays, with the columns of :func:`without_lines`. A null or empty text is one empty line and comes back empty.
-    A key counts once per row, however often it stands there, and a repeated row counts each time.
+    A key counts once per row, however often it stands there, and a repeated row counts each time. An empty table stays
+    empty, and columns with the names of results are replaced.
     """
+    if batches < 1:
+        raise ValueError("The corpus must enter the index in at least one batch.")
     spark, hashed = documents.sparkSession, materialize(hash_lines(documents))
     shared = Folder(spark, shared_folder(spark))
     scratch = shared.new_subfolder("line-index")

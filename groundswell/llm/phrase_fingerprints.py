@@ -61,7 +61,8 @@ def fingerprint_texts(
 
     ``texts`` maps each new column to the text that it is made from, by default ``fingerprint`` to ``text``. A
     fingerprint is a struct of the :func:`signature` and the same in ``hex``. Equal texts have equal fingerprints, and
-    those of null and empty texts are empty.
+    those of null and empty texts are empty. Texts may be of any length. Repeated rows stay, a new column replaces a
+    kept one of its name, and an empty table gives no rows.
     """
     texts = dict(texts or {"fingerprint": "text"})
     keep = [name for name in keep if name not in texts]

@@ -51,7 +51,8 @@ def assign_shards(
     """Add the ``slot`` that each row's ``key`` hashes to and the ``shard`` that owns it, without a shuffle.
 
     Only the key decides, so a large source or group of copies is spread like any other rows. Rows with equal keys,
-    null included, share a shard. Keep ``table_size`` the same when the shards change.
+    null included, share a shard. Keep ``table_size`` the same when the shards change. Columns of these two names are
+    replaced, and an empty table stays empty.
     """
     owners = enumerate(lookup_table(shards, table_size))
     table = literal_frame(rows.sparkSession, owners, {"slot": "int", "shard": "int"})

@@ -170,7 +170,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance:
     """``(doc_id, fingerprint, component_id)`` for every row, with the fingerprint as 16 hexadecimal digits.
 
     Texts without words have the fingerprint zero, and are linked like any other. A repeated row is returned as often
-    as it comes. A row without an id has a fingerprint but no component.
+    as it comes. A row without an id has a fingerprint but no component. Texts of any length are read whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     linked = link_fingerprints(fingerprints(documents, shingle_words), max_distance)
     return linked.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")

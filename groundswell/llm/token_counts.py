@@ -21,6 +21,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     - ``total_docs``, ``total_tokens``: the same over all lengths;
     - ``quantile``: the share of documents of this length or less;
     - ``truncated_tokens``: the tokens that remain if every document is cut at this length.
+
+    A repeated row counts each time, other columns are ignored, and an empty table gives no rows.
     """
     length = F.zeroifnull("n_tokens").cast("bigint").alias("n_tokens")
     counted = lengths.groupBy(length).agg(F.count("*").alias("n_docs"))

@@ -1,11 +1,14 @@
 """Common lines go from every document, however the corpus is cut into batches."""
 
+import hashlib
+from collections import Counter
+
 import duckdb
 import pytest
 
 from groundswell.llm import line_dedup, queries, queries_sql
 from groundswell.llm.line_dedup import LineIndex, hash_lines, without_lines
-from tests.llm.corpora import CLASHING, ODD_ROWS, documents, in_order
+from tests.llm.corpora import CLASHING, ODD_ROWS, documents, in_order, sample_rows
 from tests.support import assert_same_rows, rows_of, sample_folder
 
 COLUMNS = ("doc_id", "text", "n_lines", "n_dropped")
@@ -65,3 +68,18 @@ def test_the_query_matches_its_sql_and_runs_no_python(spark):
     assert_same_rows(result, expected)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Python" not in plan and "Arrow" not in plan
+
+
+def test_the_query_matches_a_plain_count_of_the_lines(spark):
+    split = [(doc, text.encode().split(b"\n")) for doc, text in sample_rows()]
+    holders = Counter(key for _, lines in split for key in {line.strip().lower() for line in lines} - {b""})
+    expected = []
+    for doc, lines in split:
+        kept = [line for line in lines if holders[line.strip().lower()] < 10]
+        expected.append((doc, len(lines), len(lines) - len(kept), hashlib.sha256(b"\n".join(kept)).hexdigest()))
+    assert rows_of(queries.common_line_removal(spark, sample_folder("sf0.01"))) == sorted(expected)
+
+
+def test_the_corpus_needs_a_batch_to_enter_in(spark):
+    with pytest.raises(ValueError):
+        line_dedup.drop_common_lines(documents(spark, []), batches=0)
