@@ -9,10 +9,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from groundswell.jobs import ingest, publish, tiers, worker
+from groundswell.jobs import catalogue, compaction, corrections, publish, tiers, timetable, totals, worker
 from groundswell.plans.catalogue import ready_made_queries
 from groundswell.runtime import build_session
-from groundswell.settings import Horizon
+from groundswell.settings import COVID, Horizon, Topic
 from groundswell.sources.database import URL_SETTING, Database
 from groundswell.sources.inputs import Inputs
 from groundswell.sources.store import STANDARD_TABLES, Store
@@ -20,7 +20,7 @@ from groundswell.sources.streams import MAX_BATCH_BYTES, MAX_BATCH_MESSAGES, fol
 from groundswell.streaming import refresh
 from groundswell.timeline import floor_time
 
-TABLES = {spec.name: spec for spec in STANDARD_TABLES}
+TABLES = {spec.name: spec for spec in (*STANDARD_TABLES, *catalogue.CATALOGUE_TABLES, *totals.TOTALS_TABLES)}
 
 Command = Callable[[Inputs, Namespace], None]
 
@@ -36,6 +36,15 @@ def _chosen_horizons(store: Store, options: Namespace) -> list[Horizon]:
         raise SystemExit(str(fault)) from None
 
 
+def _topics(inputs: Inputs, options: Namespace, default: Sequence[Topic]) -> Sequence[Topic]:
+    if not options.topic:
+        return default
+    known = {topic.name: topic for topic in inputs.topics()}
+    if unknown := set(options.topic) - set(known):
+        raise SystemExit(f"Unknown topics {sorted(unknown)}; choose from {list(known)}.")
+    return [known[name] for name in options.topic]
+
+
 def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.mode("errorifexists").parquet(options.output)
@@ -45,13 +54,22 @@ def _deliver(rows: DataFrame, options: Namespace) -> None:
 
 def run_cycle(inputs: Inputs, options: Namespace) -> None:
     """Run every stage once, from ingest to expiry, and show what the store then holds."""
-    worker.summary(worker.run_cycle(inputs, options.store, options.as_of), options.as_of).show()
+    store = worker.run_cycle(inputs, options.store, options.as_of, _topics(inputs, options, [COVID]), options.horizon)
+    worker.summary(store, options.as_of).show()
+
+
+def run_timetable(inputs: Inputs, options: Namespace) -> None:
+    """Make the trend runs that were due since a time, each followed by a refresh of the leaderboards."""
+    topics = _topics(inputs, options, inputs.topics())
+    timetable.run_timetable(inputs, options.store, options.since, options.as_of, topics)
 
 
 def run_ingest(inputs: Inputs, options: Namespace) -> None:
-    """Load the new messages and writes into the raw tier and quarantine invalid messages."""
+    """Load the new files of messages and writes into the raw tier and quarantine invalid messages."""
     store = _store(inputs, options)
-    ingest.take_in_new(store, inputs)
+    for table, take_in in worker.INTAKES.values():
+        if inputs.has(table):
+            take_in(store, inputs.path(table))
     if options.repair:
         tiers.roll_up_new(store)
 
@@ -74,7 +92,22 @@ def run_trends(inputs: Inputs, options: Namespace) -> None:
     store = _store(inputs, options)
     lookback = store.lookback(options.as_of, _chosen_horizons(store, options)).materialized()
     publish.publish_trends(store, lookback, inputs.database)
-    publish.publish_topic(store, inputs)
+    publish.publish_topics(store, inputs)
+
+
+def run_correct(inputs: Inputs, options: Namespace) -> None:
+    """Recompute the published trends that later writes have affected, and refresh the topic table."""
+    store = _store(inputs, options)
+    corrections.correct_trends(store, options.as_of, inputs.database, options.horizon)
+    publish.publish_topics(store, inputs)
+
+
+def run_catalogue(inputs: Inputs, options: Namespace) -> None:
+    """Take in a folder with new publications, terms or mentions, refresh the leaderboards and show what changed."""
+    store, delivery = _store(inputs, options), Inputs(inputs.spark, options.delivery.rstrip("/"))
+    tables = (delivery[name] if delivery.has(name) else None for name in ("publications", *worker.MENTIONS))
+    catalogue.take_delivery(store, delivery.folder, *tables)
+    _deliver(catalogue.refresh_leaderboards(store, inputs.topics()).where("change != 'same'"), options)
 
 
 def run_digest(inputs: Inputs, options: Namespace) -> None:
@@ -88,18 +121,19 @@ def run_expire(inputs: Inputs, options: Namespace) -> None:
 
 
 def run_compact(inputs: Inputs, options: Namespace) -> None:
-    """Rewrite the tables without their replaced and expired rows, which leaves their old folders obsolete."""
+    """Rewrite every partition that has replaced or expired rows, which leaves its old folders obsolete."""
     store = _store(inputs, options)
-    store.create_tables()
-    tiers.compact(store)
+    for spec in TABLES.values():
+        compaction.compact_table(store[spec], thorough=True)
 
 
 def run_obsolete(inputs: Inputs, options: Namespace) -> None:
-    """List the folders that no table reads any more."""
+    """List the folders that no table reads any more, and log how much they take up."""
     store = _store(inputs, options)
-    for spec in STANDARD_TABLES:
+    for spec in TABLES.values():
         for folder in store[spec].obsolete_folders():
             print(folder)
+    logging.getLogger(__name__).info("%d bytes are in use and %d are obsolete.", *compaction.storage_use(store))
 
 
 def run_stream(inputs: Inputs, options: Namespace) -> None:
@@ -139,10 +173,14 @@ def build_parser() -> ArgumentParser:
             command.add_argument("--as-of", type=datetime.fromisoformat, default=now, help="ISO 8601; default: now")
         return command
 
-    for run in (run_cycle, run_rollup, run_digest, run_expire):
+    cycle, due = add(run_cycle, timed=True), add(run_timetable, timed=True)
+    cycle.add_argument("--topic", action="append", default=[], help=f"default: {COVID.name}")
+    due.add_argument("--topic", action="append", default=[], help="default: all")
+    due.add_argument("--since", type=datetime.fromisoformat, required=True, help="ISO 8601")
+    for run in (run_rollup, run_digest, run_expire):
         add(run, timed=True)
-    for run in (run_kpis, run_trends):
-        add(run, timed=True).add_argument("--horizon", action="append", default=[], help="default: all")
+    for command in (cycle, *(add(run, timed=True) for run in (run_kpis, run_trends, run_correct))):
+        command.add_argument("--horizon", action="append", default=[], help="default: all")
     add(run_ingest).add_argument("--repair", action="store_true", help="also revise the windows above the new points")
     add(run_compact)
     add(run_obsolete)
@@ -155,10 +193,11 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--batch-bytes", type=int, default=MAX_BATCH_BYTES, help="the most per batch from a folder")
     stream.add_argument("--batch-messages", type=int, default=MAX_BATCH_MESSAGES, help="the most per batch from Kafka")
 
-    show, query = add(run_show), add(run_query, stored=False)
+    delivery, show, query = add(run_catalogue), add(run_show), add(run_query, stored=False)
+    delivery.add_argument("delivery", help="folder with the delivered tables")
     show.add_argument("table", choices=TABLES)
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s")
-    for command in (show, query):
+    for command in (delivery, show, query):
         command.add_argument("--output", help="a new folder to write all rows to, as Parquet")
         command.add_argument("--rows", type=int, default=20, help="how many rows to show without --output")
     return parser

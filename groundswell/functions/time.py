@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 from groundswell.functions import ColumnOrName
 from groundswell.timeline import DAY_S, SECOND_US, TimeRange, to_micros
 
+# Within one era a weight falls by at most e ** -100, which leaves a double most of its range.
+ERA_EXPONENT = 100
+LONGEST_ERA_S = 3650 * DAY_S
+
 
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
@@ -18,9 +23,18 @@ def instant(moment: datetime) -> Column:
 
 def within(span: TimeRange, time: str = "ts") -> Column:
     """Whether a timestamp column lies in ``span``, in a form that Spark pushes down to the scan."""
-    bounds = {">=": span.start_us, "<": span.end_us}
-    tests = [f"`{time}` {test} timestamp_micros({bound})" for test, bound in bounds.items() if bound is not None]
-    return F.expr(" AND ".join(tests) or "true")
+    return within_any([span], time)
+
+
+def within_any(spans: Iterable[TimeRange], time: str = "ts") -> Column:
+    """Whether a timestamp column lies :func:`within` one of several ranges."""
+
+    def test(span: TimeRange) -> str:
+        bounds = {">=": span.start_us, "<": span.end_us}
+        tests = [f"`{time}` {sign} timestamp_micros({bound})" for sign, bound in bounds.items() if bound is not None]
+        return " AND ".join(tests) or "true"
+
+    return F.expr(" OR ".join(dict.fromkeys(test(span) for span in spans if not span.is_empty)) or "false")
 
 
 def window_number(time: ColumnOrName, width_s: int | Column) -> Column:
@@ -33,7 +47,7 @@ def window_start(time: ColumnOrName, width_s: int) -> Column:
     return F.timestamp_seconds(window_number(time, width_s) * width_s)
 
 
-def window_end(time: ColumnOrName, width_s: int, *coarser_widths_s: int) -> Column:
+def window_end(time: ColumnOrName, width_s: int | Column, *coarser_widths_s: int) -> Column:
     """The stamp that ``time`` gets from rolling up through the widths, each end deciding the next window."""
     seconds = F.unix_seconds(time)
     for width in (width_s, *coarser_widths_s):
@@ -65,3 +79,9 @@ def as_utc(local_time: str) -> Column:
 def decay_weight(time: ColumnOrName, at: ColumnOrName, decay_per_s: float | Column) -> Column:
     """The share of a score from ``time`` that is left at the time ``at``."""
     return F.exp(seconds_between(time, at) * decay_per_s)
+
+
+def era_end(time: ColumnOrName, decay_per_s: float | Column) -> Column:
+    """A fixed instant after ``time`` that many times share. Scores that are decayed to it simply add up."""
+    rate = F.greatest(-F.lit(decay_per_s), F.lit(ERA_EXPONENT / LONGEST_ERA_S))
+    return window_end(time, F.ceil(ERA_EXPONENT / rate))

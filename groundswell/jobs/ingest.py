@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -14,19 +14,15 @@ from groundswell.operators.points import POINT_IDENTITY, compact, latest, to_wid
 from groundswell.runtime import concurrently
 from groundswell.schemas import POINT_FIELDS, POINT_KEY
 from groundswell.sources.archive import read_archive
-from groundswell.sources.inputs import Inputs
+from groundswell.sources.layout import TableSpec
 from groundswell.sources.store import RAW_TIER, REJECTED_MESSAGES, SET_ASIDE_WRITES, Store
-from groundswell.sources.tables import TableSpec, Written
-
-# The column that numbers the rows of each log.
-LOG_POSITIONS = {"discussion_messages": "msg_offset", "raw_points": "seq"}
+from groundswell.sources.tables import Written
 
 COMPACTED_POINTS = TableSpec(
     "compacted_points",
     {**POINT_KEY, "seq": "bigint", "written_at": "timestamp", **POINT_FIELDS, "writes": "bigint"},
     POINT_IDENTITY,
     time="ts",
-    sorted_by_time=True,
 )
 IMPORTED_POINTS = TableSpec(
     "imported_points", {**POINT_KEY, **dict.fromkeys(POINT_FIELDS, "double")}, POINT_IDENTITY, time="ts"
@@ -78,39 +74,21 @@ def store_writes(store: Store, writes: DataFrame, batch: str | None = None, is_l
     return stored
 
 
-def store_messages(
-    store: Store, messages: DataFrame, log: DataFrame | None = None, batch: str | None = None
-) -> Written:
-    """Append the valid messages, and any write ``log``, to the raw tier and quarantine the other messages."""
-    parsed = parsed_once(messages)
-    writes = message_writes(parsed) if log is None else message_writes(parsed).unionByName(log_writes(log))
+def store_messages(store: Store, messages: DataFrame, batch: str | None = None) -> Written:
+    """Append the valid messages to the raw tier and quarantine the others."""
+    return store_parsed(store, parsed_once(messages), batch)
+
+
+def store_parsed(store: Store, parsed: DataFrame, batch: str | None = None) -> Written:
+    """Like :func:`store_messages`, for messages that have been parsed already."""
     stored, _ = concurrently(
         store.spark,
-        lambda: store_writes(store, writes, batch),
+        lambda: store_writes(store, message_writes(parsed), batch),
         lambda: store[REJECTED_MESSAGES].append(rejected_messages(parsed), batch),
     )
     return stored
 
 
-def take_in_new(store: Store, inputs: Inputs) -> None:
-    """Store the messages, and the rows of any write log, that lie beyond the positions at which the last run stopped.
-
-    Like a consumer of the topic, this relies on both growing only at their end.
-    """
-    new = {}
-    for name in filter(inputs.has, LOG_POSITIONS):
-        taken = store.position(f"taken.{name}")
-        new[name] = inputs[name] if taken is None else inputs[name].where(F.col(LOG_POSITIONS[name]) > taken)
-
-    def end_of(name: str) -> int | None:
-        return new[name].agg(F.max(LOG_POSITIONS[name])).first()[0]
-
-    ends = concurrently(store.spark, *(partial(end_of, name) for name in new))
-    if reached := {f"taken.{name}": end for name, end in zip(new, ends) if end is not None}:
-        store_messages(store, new["discussion_messages"], new.get("raw_points"), batch=str(reached))
-        store.advance(reached)
-
-
 def quarantine_messages(store: Store, messages: DataFrame) -> None:
     """Quarantine the invalid messages without storing the valid ones."""
     store[REJECTED_MESSAGES].append(rejected_messages(parsed_once(messages)))

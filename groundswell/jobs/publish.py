@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
+import zlib
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.time import instant
-from groundswell.jobs.tiers import expire_kpis
+from groundswell.jobs.tiers import ROLLED_UP, expire_kpis
 from groundswell.operators.charts import rank_listed, ranked_by_score, with_publication
 from groundswell.operators.digest import BOARD, digests, top_publications
 from groundswell.operators.kpis import global_kpis, minutely_kpis, minutely_runs
@@ -16,19 +19,24 @@ from groundswell.operators.lookback import Lookback
 from groundswell.operators.topics import topic_members, topic_trends
 from groundswell.operators.trends import trend_table
 from groundswell.runtime import concurrently, materialize
-from groundswell.schemas import LEADERBOARD_KEY, TREND_KEY, TREND_MEASURES
+from groundswell.schemas import TREND_KEY, TREND_MEASURES, TREND_SCORES
 from groundswell.settings import COVID, TODAY, Horizon, Topic
 from groundswell.sources.database import Database
 from groundswell.sources.inputs import Inputs
-from groundswell.sources.store import HISTORY, KPIS, OUTBOX, SNAPSHOT, TOPIC_MEMBERS, TOPIC_TRENDS, Store
-from groundswell.sources.tables import TableSpec
-from groundswell.timeline import DAY_S, TimeRange, floor_time
+from groundswell.sources.layout import TableSpec
+from groundswell.sources.store import HISTORY, KPIS, LEADERBOARDS, OUTBOX, SNAPSHOT, TOPIC_MEMBERS, TOPIC_TRENDS, Store
+from groundswell.sources.tables import Table
+from groundswell.timeline import DAY_S, TimeRange, floor_time, to_micros
 
-LEADERBOARDS = TableSpec(
-    "leaderboards",
-    {**LEADERBOARD_KEY, "score": "double", "trending_ranking": "bigint", "topic_ranking": "bigint"},
-    list(LEADERBOARD_KEY),
-)
+
+def run_mark(horizon: Horizon) -> str:
+    """The store's mark for the time of a horizon's last published trends."""
+    return f"trends_of.{horizon.name}"
+
+
+def knowledge_mark(horizon: Horizon) -> str:
+    """The store's mark for the last revision of the raw tier that a horizon's published trends rest on."""
+    return f"trends_know.{horizon.name}"
 
 
 def publish_kpis(store: Store, lookback: Lookback) -> None:
@@ -52,10 +60,12 @@ def publish_trends(store: Store, lookback: Lookback, database: Database | None =
 
     A horizon without trends keeps its old snapshot rows, and a failed computation publishes nothing.
     """
-    trends = record_trends(store, lookback)
+    known, trends = store.position(ROLLED_UP) or 0, record_trends(store, lookback)
     store[SNAPSHOT].replace_groups(trends)
     if database:
-        database.replace(SNAPSHOT.name, trends, group="duration")
+        database.replace(SNAPSHOT.name, trends, group="duration", keys=list(TREND_KEY))
+    times = dict.fromkeys(map(run_mark, lookback.horizons), to_micros(lookback.run_times[-1]))
+    store.note(times | dict.fromkeys(map(knowledge_mark, lookback.horizons), known))
     return trends
 
 
@@ -71,44 +81,71 @@ def read_database_snapshot(database: Database) -> DataFrame:
     return database.read(SNAPSHOT.name).join(ranks, list(TREND_KEY), "left").select(*ranks.columns, *TREND_MEASURES)
 
 
-def members_of(store: Store, inputs: Inputs, topic: Topic) -> DataFrame:
-    """The stored publications of a topic. They are worked out anew only when the terms or mentions have changed."""
+def _is_of(topics: Sequence[Topic]) -> Column:
+    return F.col("topic").isin([topic.name for topic in topics])
+
+
+def _replace_topics(table: Table, rows: DataFrame, topics: Sequence[Topic]) -> None:
+    """Put ``rows`` in place of all that a table has of some topics, in one step and only if no key repeats."""
+    table.replace(table.read().where(~_is_of(topics)).unionByName(rows.select(*table.spec.columns)))
+
+
+def members_of(store: Store, inputs: Inputs, topics: Sequence[Topic]) -> DataFrame:
+    """The stored publications of some topics. They are worked out anew only when the terms or mentions have changed."""
     edition = inputs.edition("discussion_data", "discussion_data_points")
-    members = topic_members(inputs.leading_entities(), [topic])
-    store[TOPIC_MEMBERS].replace(members, batch=edition and f"{edition}/{topic.name}")
-    return store[TOPIC_MEMBERS].read()
+    if stale := [topic for topic in topics if store.position(f"members.{topic.name}") != edition]:
+        _replace_topics(store[TOPIC_MEMBERS], topic_members(inputs.leading_entities(), stale), stale)
+        store.note({f"members.{topic.name}": edition for topic in stale})
+    return store[TOPIC_MEMBERS].read().where(_is_of(topics))
 
 
 def refresh_topic_table(
-    store: Store, trends: DataFrame, inputs: Inputs, topic: Topic = COVID, table: TableSpec = TOPIC_TRENDS
+    store: Store, trends: DataFrame, inputs: Inputs, topics: Sequence[Topic] = (COVID,), table: TableSpec = TOPIC_TRENDS
 ) -> None:
-    """Replace a topic table with those of the ranked ``trends`` that have the topic among their leading entities."""
+    """Give each topic, in a topic table, those of the ranked ``trends`` that have it among their leading entities."""
     publications = inputs["publications"]
     ranked, members = concurrently(
-        store.spark, lambda: rank_listed(trends, publications), lambda: members_of(store, inputs, topic)
+        store.spark, lambda: rank_listed(trends, publications), lambda: members_of(store, inputs, topics)
     )
-    store[table].replace(with_publication(topic_trends(ranked, members), publications))
+    _replace_topics(store[table], with_publication(topic_trends(ranked, members), publications), topics)
+
+
+def whole_snapshot(store: Store, database: Database | None = None) -> DataFrame:
+    """The trends that charts are made from: the snapshot of the database, if there is one, else that of the store."""
+    if database is None:
+        return store[SNAPSHOT].read()
+    rows = database.read(SNAPSHOT.name)
+    timed = rows if "computed_at" in rows.columns else rows.withColumn("computed_at", F.lit(None).cast("timestamp"))
+    return timed.select(*SNAPSHOT.columns)
 
 
-def publish_topic(store: Store, inputs: Inputs, topic: Topic = COVID) -> None:
-    """Refresh the topic table from the whole snapshot. With a database, its snapshot counts and it gets the table."""
-    if inputs.database is None:
-        refresh_topic_table(store, store[SNAPSHOT].read(), inputs, topic)
-        return
-    snapshot = inputs.database.read(SNAPSHOT.name)
-    timed = snapshot if "computed_at" in snapshot.columns else snapshot.withColumn("computed_at", F.lit(None))
-    refresh_topic_table(store, timed.select(*SNAPSHOT.columns), inputs, topic)
-    inputs.database.replace(TOPIC_TRENDS.name, store[TOPIC_TRENDS].read().drop("computed_at", "topic"))
+def database_topic_table(topic: Topic) -> str:
+    """The name of a topic's table in a database, unless the database's ``names`` give it another."""
+    if topic.name == COVID.name:
+        return TOPIC_TRENDS.name
+    letters = re.sub("[^a-z0-9]", "", topic.name.lower())[:20]
+    return f"{TOPIC_TRENDS.name}_{letters}_{zlib.crc32(topic.name.encode()):08x}"
 
 
-def read_topic_table(store: Store) -> DataFrame:
-    """The stored topic table in rank order."""
-    return store[TOPIC_TRENDS].read().orderBy("trending_ranking", "duration", "publication_doi")
+def publish_topics(store: Store, inputs: Inputs, topics: Sequence[Topic] = (COVID,)) -> None:
+    """Refresh the topic table from the :func:`whole_snapshot`. A database gets a table per topic."""
+    refresh_topic_table(store, whole_snapshot(store, inputs.database), inputs, topics)
+    for topic in topics if inputs.database else ():
+        rows = store[TOPIC_TRENDS].read().where(_is_of([topic])).drop("computed_at", "topic")
+        inputs.database.replace(database_topic_table(topic), rows)
 
 
-def publish_leaderboards(store: Store, boards: DataFrame) -> None:
-    """Replace :data:`LEADERBOARDS` with the boards of many topics, adding each row's rank within its board."""
-    store[LEADERBOARDS].replace(ranked_by_score(boards, BOARD, "topic_ranking"))
+def read_topic_table(store: Store, topic: Topic = COVID) -> DataFrame:
+    """A topic's part of the stored topic table, in rank order."""
+    return store[TOPIC_TRENDS].read().where(_is_of([topic])).orderBy("trending_ranking", "duration", "publication_doi")
+
+
+def refresh_leaderboards(
+    store: Store, trends: DataFrame, publications: DataFrame, members: DataFrame, topics: Sequence[Topic]
+) -> None:
+    """Replace the topics' leaderboards: their ``members`` among the listed ``trends``, ranked overall and per board."""
+    boards = topic_trends(rank_listed(trends.select(*TREND_SCORES), publications), members)
+    _replace_topics(store[LEADERBOARDS], ranked_by_score(boards, BOARD, "topic_ranking"), topics)
 
 
 def post_digests(store: Store, drafts: DataFrame, as_of: datetime) -> DataFrame:
@@ -124,9 +161,10 @@ def post_digests(store: Store, drafts: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def post_daily_digest(
-    store: Store, inputs: Inputs, as_of: datetime, topic: Topic = COVID, table: TableSpec = TOPIC_TRENDS
+    store: Store, inputs: Inputs, as_of: datetime, topics: Sequence[Topic] = (COVID,), table: TableSpec = TOPIC_TRENDS
 ) -> DataFrame:
-    """Post today's leading publications of a stored topic table."""
-    board = store[table].read(group=TODAY.name).select(*BOARD, "publication_doi", "trending_ranking", "title")
+    """Post each topic's leading publications of today, from a stored topic table."""
+    today = store[table].read(group=TODAY.name).where(_is_of(topics))
+    board = today.select(*BOARD, "publication_doi", "trending_ranking", "title")
     top = top_publications(board, inputs["publication_authors"], inputs["authors"])
-    return post_digests(store, digests(top, [topic], [TODAY.name]), as_of)
+    return post_digests(store, digests(top, topics, [TODAY.name]), as_of)

@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.jobs.ingest import set_aside
-from groundswell.jobs.tiers import in_full
-from groundswell.operators.points import latest
-from groundswell.operators.rollup import cascade
+from groundswell.jobs.tiers import exchange_points, in_full, roll_up_new
+from groundswell.operators.points import POINT_IDENTITY, latest
 from groundswell.runtime import materialize
-from groundswell.sources.store import RAW_TIER, ROLLED_TIERS, Store
-from groundswell.timeline import ALL_TIME
+from groundswell.sources.store import RAW_TIER, Store
 
 TOTALS = {"rows": "count(*)", "count": "CAST(sum(count) AS bigint)", "score": "sum(score)"}
 
@@ -39,28 +37,30 @@ def _totals(store: Store, affected: DataFrame, when: str) -> DataFrame:
 
 
 def merge_spellings(store: Store, publications: DataFrame) -> DataFrame:
-    """Move the points of :func:`misspellings` to their listed DOI in every tier. Nothing may have expired yet.
+    """Move the points of :func:`misspellings` to their listed DOI in every tier.
 
     Where points then coincide the last write wins, and the others are set aside as ``outranked``. Returns per tier and
-    giving or receiving DOI its ``old_`` and ``new_`` rows, count and score. The raw tier changes last, so a stopped
-    merge is simply run again, and a second merge finds nothing to do.
+    giving or receiving DOI its ``old_`` and ``new_`` rows, count and score. Expired points cannot be moved, so what
+    they left in the coarser tiers is the ``new_`` part of a giving DOI. A stopped merge is simply run again, and a
+    second merge changes nothing.
     """
-    if store.open_times() != ALL_TIME:
-        raise ValueError("Windows cannot be merged once some of their points have expired.")
-    points = store[RAW_TIER].read()
-    moves = materialize(misspellings(points, publications))
+    roll_up_new(store)
+    # The coarsest tier never expires, so it has every DOI.
+    moves = materialize(misspellings(store.read_tiers(in_full(store.tiers[-1:])), publications))
     receivers = moves.select(F.col("merged_into").alias("doi")).distinct()
     affected = materialize(moves.unionByName(receivers, allowMissingColumns=True))
     before = materialize(_totals(store, affected, "old"))
 
-    if not moves.isEmpty():
-        involved = materialize(points.join(affected, "doi"))
+    points = store[RAW_TIER].read(store.open_times())
+    given = materialize(points.join(moves, "doi"))
+    if not given.isEmpty():
+        targets = given.select("ts", F.col("merged_into").alias("doi"))
+        involved = given.unionByName(points.join(targets, POINT_IDENTITY, "left_semi"), allowMissingColumns=True)
         respelt = involved.withColumn("doi", F.coalesce("merged_into", "doi")).select(*RAW_TIER.columns)
         winners = materialize(latest(respelt, RAW_TIER.keys, [F.expr(order) for order in RAW_TIER.version]))
         losers = involved.join(winners, ["seq", "origin"], "left_anti").select(*RAW_TIER.columns)
         set_aside(store, losers, F.lit("outranked"))
-        for spec, rows in ((ROLLED_TIERS, cascade(winners, in_full(store.rolled_tiers))), (RAW_TIER, winners)):
-            store[spec].replace(store[spec].read().join(affected, "doi", "left_anti").unionByName(rows))
+        exchange_points(store, given, winners)
 
     both = before.join(materialize(_totals(store, affected, "new")), ["tier", "doi"], "full").fillna(0)
     return both.join(affected, "doi").select("tier", "doi", "merged_into", *both.columns[2:])

@@ -6,30 +6,40 @@ All rolled-up tiers lie in one table, so each job changes them together or not a
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
-from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.time import within
+from groundswell.jobs.compaction import compact
 from groundswell.jobs.ingest import log_writes, store_writes
+from groundswell.jobs.intake import take_in_log
 from groundswell.operators.audits import tier_totals
-from groundswell.operators.points import extent, latest_points
-from groundswell.operators.rollup import Stamps, cascade, revise_cascade, sharing_a_window
+from groundswell.operators.points import POINT_IDENTITY, latest_points, stretches
+from groundswell.operators.rollup import (
+    TIER_ROW,
+    Stamps,
+    cascade,
+    in_tier,
+    revise_cascade,
+    rows_above,
+    sharing_a_window,
+)
+from groundswell.operators.skew import among
 from groundswell.runtime import concurrently, literal_frame, materialize
 from groundswell.settings import KPI_RETENTION_S, Tier
-from groundswell.sources.store import KPIS, LEDGERS, RAW_TIER, ROLLED_TIERS, Store
-from groundswell.sources.tables import Slice, TableSpec, Written
-from groundswell.timeline import ALL_TIME, TimeRange, floor_time, from_micros, to_micros
+from groundswell.sources.store import KPIS, RAW_TIER, ROLLED_TIERS, Store
+from groundswell.sources.tables import Slice, Written
+from groundswell.timeline import ALL_TIME, TimeRange, floor_time, to_micros
 
 # A scheduled run redoes the window before the newest closed one as well, to pick up slightly late rows.
 OVERLAP_WINDOWS = 2
 # The last revision of the raw tier whose points have reached all other tiers.
 ROLLED_UP = "rolled_up_revision"
-COMPACTION_INTERVAL = timedelta(days=1)
+COMPACTION_INTERVAL = timedelta(hours=1)
 # The totals that every tier must share, each with the relative difference that rounding may cause.
 CONSERVED_TOTALS = {"dois": 0.0, "total_count": 0.0, "total_followers": 1e-9, "total_score": 1e-9}
 
@@ -55,8 +65,26 @@ def backfill(store: Store, log: DataFrame, stamps: Stamps) -> None:
     concurrently(store.spark, *steps)
 
 
-def _all_rows(rows: DataFrame, _: Tier) -> DataFrame:
-    return rows
+def _sources(
+    store: Store, stamps: Mapping[Tier, Sequence[TimeRange]], above: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The points, and all versions of the rolled-up rows if there are any, that the ``stamps`` of each tier rest on.
+
+    Given some points, only the rows of the windows ``above`` them. If those are of few publications, Spark skips the
+    buckets and row groups of all others.
+    """
+    finest, table = store.rolled_tiers[0], store[ROLLED_TIERS]
+    may_matter = None if above is None else among(above, "doi")
+
+    def read_for(tier: Tier, group: str | None) -> list[Slice]:
+        return [Slice(span.before_rollup(tier.grain_s), group) for span in stamps[tier]]
+
+    def narrowed(rows: DataFrame, chain: Sequence[Tier]) -> DataFrame:
+        return rows if above is None else sharing_a_window(rows.where(may_matter), chain, above)
+
+    points = narrowed(in_tier(store[RAW_TIER].current(read_for(finest, None)), store.raw_tier), store.tiers[:2])
+    slices = [each for source, tier in pairwise(store.rolled_tiers) for each in read_for(tier, source.name)]
+    return points, narrowed(table.versions(slices), store.rolled_tiers) if table.parts(slices) else None
 
 
 def _revise(
@@ -64,27 +92,20 @@ def _revise(
     stamps: Mapping[Tier, Sequence[TimeRange]],
     is_new_point: Column,
     is_revised: Column,
-    narrow: Callable[[DataFrame, Tier], DataFrame] = _all_rows,
+    above: DataFrame | None = None,
 ) -> Written:
-    """Recompute each tier's windows around ``stamps`` from its source, and append those that are revised.
+    """Recompute each tier's windows at ``stamps`` from its source, and append those that are revised.
 
-    ``is_new_point`` and ``is_revised`` are as in :func:`~groundswell.operators.rollup.revise_cascade`. ``narrow``
-    may drop, from the source rows of a tier, those of windows that are not revised.
+    ``is_new_point`` and ``is_revised`` are as in :func:`~groundswell.operators.rollup.revise_cascade`.
     """
-
-    def read_for(tier: Tier, group: str | None) -> list[Slice]:
-        return [Slice(span.before_rollup(tier.grain_s), group) for span in stamps[tier]]
-
-    finest, table = store.rolled_tiers[0], store[ROLLED_TIERS]
-    points = store[RAW_TIER].current(read_for(finest, None), lambda rows: narrow(rows, finest))
-    stored = {
-        source: narrow(table.versions(read_for(tier, source.name)), tier)
-        for source, tier in pairwise(store.rolled_tiers)
-        if table.revisions
-    }
+    points, stored = _sources(store, stamps, above)
     intact = store.intact_stamps()
     revised = {tier: is_revised & within(TimeRange.hull(stamps[tier]) & intact[tier]) for tier in store.rolled_tiers}
-    return table.append(revise_cascade(points.withColumn("is_new", is_new_point), stored, revised))
+    return store[ROLLED_TIERS].append(revise_cascade(points.withColumn("is_new", is_new_point), stored, revised))
+
+
+def _stamps_above(store: Store, spans: Sequence[TimeRange]) -> dict[Tier, list[TimeRange]]:
+    return {tier: [span.after_rollup(*tier.grains_s) for span in spans] for tier in store.rolled_tiers}
 
 
 def recompute(store: Store, stamps: Stamps) -> Written:
@@ -94,7 +115,7 @@ def recompute(store: Store, stamps: Stamps) -> Written:
 
 def rebuild(store: Store) -> Written:
     """Recompute every window, open ones included, whose source rows are still stored."""
-    taken_in = max(store[RAW_TIER].revisions, default=0)
+    taken_in = store[RAW_TIER].pointer.revision
     written = recompute(store, store.intact_stamps())
     store.advance({ROLLED_UP: taken_in})
     return written
@@ -136,26 +157,41 @@ def repair(store: Store, written: Written) -> Written:
     Only the times that the write reached are read, and of those only the rows that share a window with it are rolled
     up. A window whose source rows have partly expired keeps its value.
     """
-    stamps = {tier: [span.after_rollup(*tier.grains_s) for span in written.extents] for tier in store.rolled_tiers}
-    narrow = partial(sharing_a_window, points=written.rows) if store[ROLLED_TIERS].revisions else _all_rows
-    return _revise(store, stamps, F.col("revision").isin(*written.revisions), F.col("is_new"), narrow)
+    stamps = _stamps_above(store, [span for span, _ in written.slices])
+    above = written.rows if store[ROLLED_TIERS].parts() else None
+    return _revise(store, stamps, written.is_new, F.col("is_new"), above)
 
 
 def roll_up_new(store: Store) -> None:
     """Revise the windows above whatever the raw tier has received since this last ran. Nothing new costs nothing."""
-    new = store[RAW_TIER].written_after(store.position(ROLLED_UP) or 0)
-    if new.revisions:
+    reached, new = store[RAW_TIER].pointer.revision, store[RAW_TIER].written_after(store.position(ROLLED_UP) or 0)
+    if new.parts:
         repair(store, new)
-        store.advance({ROLLED_UP: max(new.revisions)})
+        store.advance({ROLLED_UP: reached})
 
 
 def repair_and_report(store: Store, written: Written) -> DataFrame:
     """Like :func:`repair`, returning the revised rows with the ``old_score`` and ``old_count`` that they replace."""
-    slices = [
-        Slice(span.after_rollup(*tier.grains_s), tier.name) for tier in store.rolled_tiers for span in written.extents
-    ]
-    old = store[ROLLED_TIERS].current(slices).selectExpr(*ROLLED_TIERS.keys, "score AS old_score", "count AS old_count")
-    return repair(store, written).rows.join(old, list(ROLLED_TIERS.keys), "left")
+    stamps = _stamps_above(store, [span for span, _ in written.slices])
+    slices = [Slice(span, tier.name) for tier, spans in stamps.items() for span in spans]
+    old = store[ROLLED_TIERS].current(slices).selectExpr(*TIER_ROW, "score AS old_score", "count AS old_count")
+    return repair(store, written).rows.join(old, TIER_ROW, "left")
+
+
+def exchange_points(store: Store, old: DataFrame, new: DataFrame) -> None:
+    """Put ``new`` points in the place of the stored ``old`` ones in all tiers. Windows that are left empty go.
+
+    Both must be materialized and lie within :meth:`~groundswell.sources.store.Store.open_times`. Only their partitions
+    are rewritten. The raw tier changes last, so a stopped exchange is simply made again.
+    """
+    changed = old.select(*POINT_IDENTITY).unionByName(new.select(*POINT_IDENTITY))
+    windows = materialize(rows_above(changed, store.rolled_tiers))
+    points, stored = _sources(store, _stamps_above(store, stretches(changed, "ts").get(None, [])), changed)
+    points = points.join(changed, POINT_IDENTITY, "left_anti").unionByName(new, allowMissingColumns=True)
+    standing = None if stored is None else stored.join(windows, TIER_ROW, "left_anti")
+    everything = dict.fromkeys(store.rolled_tiers, F.lit(True))
+    store[ROLLED_TIERS].upsert(revise_cascade(points.withColumn("is_new", F.lit(True)), standing, everything), windows)
+    store[RAW_TIER].upsert(new, changed)
 
 
 def expire_kpis(store: Store, as_of: datetime) -> None:
@@ -175,40 +211,25 @@ def expire(store: Store, as_of: datetime) -> None:
     expire_kpis(store, as_of)
 
 
-def compact(store: Store, leave: Sequence[TableSpec] = ()) -> None:
-    """Rewrite the tables that this run has used, but for those to ``leave``, without replaced and expired rows."""
-    is_rolled_up = not store[RAW_TIER].written_after(store.position(ROLLED_UP) or 0).revisions
-    concurrently(store.spark, *(table.compact for table in store.opened_tables if table.spec not in leave))
-    if is_rolled_up:
-        store.advance({ROLLED_UP: max(store[RAW_TIER].revisions, default=0)})
-
-
-def compact_working_tables(store: Store) -> None:
-    """The compaction of recurring jobs. It leaves the ledgers, since copying them would cost more every day."""
-    compact(store, leave=LEDGERS)
-
-
-def expire_and_compact_daily(store: Store, as_of: datetime) -> None:
-    """Expire rows, and compact the working tables if their last compaction lies a day back."""
+def expire_and_compact_hourly(store: Store, as_of: datetime) -> None:
+    """Expire rows, and compact if an hour has passed since the last compaction or since this first ran."""
     expire(store, as_of)
     due = store.position("compaction_due")
-    if due is None or due <= to_micros(as_of):
-        compact_working_tables(store)
-        store.advance({"compaction_due": as_of + COMPACTION_INTERVAL})
+    if due is not None and due > to_micros(as_of):
+        return
+    if due is not None:
+        compact(store)
+    store.advance({"compaction_due": as_of + COMPACTION_INTERVAL})
 
 
-def upkeep(store: Store, log: DataFrame, as_of: datetime) -> None:
-    """Take in what a write log has received since the last run, revise all tiers, expire rows and compact.
+def upkeep(store: Store, log_folder: str, as_of: datetime) -> None:
+    """Take in the files that a write log has gained since the last run, revise all tiers, expire rows and compact.
 
-    The log must grow in order of ``written_at``. Every write ends up in the tiers or is set aside with its reason.
+    Every write ends up in the tiers or is set aside with its reason, in whatever order the files have landed.
     """
-    new = log.where(within(TimeRange.since(store.mark("taken.written_at")), "written_at"))
-    arrivals = extent(new, "written_at")
-    if not arrivals.is_empty:
-        store_writes(store, log_writes(new), batch=str(arrivals))
-        store.advance({"taken.written_at": from_micros(arrivals.end_us)})
+    take_in_log(store, log_folder)
     expire(store, as_of)
-    compact_working_tables(store)
+    compact(store)
 
 
 def reconcile(store: Store) -> DataFrame:

@@ -7,11 +7,12 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.functions.time import decay_weight, instant, shifted, within
 from groundswell.operators.rollup import TIER_AGGREGATES, Aggregate, Stamps, as_tier_fields, cascade, in_tier
+from groundswell.operators.skew import among
 from groundswell.runtime import concurrently, literal_frame, materialize, union_all
 from groundswell.settings import Horizon
 from groundswell.timeline import TimeRange, to_micros
@@ -31,7 +32,15 @@ def stamps_read(horizons: Sequence[Horizon], as_of: RunTimes) -> Stamps:
     return {horizon.tier: TimeRange.hull(map(horizon.range_at, _as_list(as_of))) for horizon in horizons}
 
 
-def _setting(horizons: Sequence[Horizon], name: str) -> Column:
+def runs_of(spark: SparkSession, horizons: Sequence[Horizon], times: Sequence[datetime]) -> DataFrame:
+    """A row of ``horizon`` and ``computed_at`` for each horizon at each time."""
+    named = [(horizon.name, to_micros(time)) for horizon in horizons for time in times]
+    listed = literal_frame(spark, named, {"horizon": "string", "computed_at": "bigint"})
+    return listed.withColumn("computed_at", F.timestamp_micros("computed_at"))
+
+
+def setting_of(horizons: Sequence[Horizon], name: str) -> Column:
+    """An attribute of the one of ``horizons`` that a row's ``horizon`` names."""
     *others, last = horizons
     value = F.lit(getattr(last, name))
     for horizon in others:
@@ -47,7 +56,7 @@ def _per_run(tier_rows: DataFrame | None, horizons: Sequence[Horizon], as_of: Ru
     if len(times) == 1:
         return rows.withColumn("computed_at", times[0])
     run_time = F.col("computed_at")
-    is_read = (F.col("ts") < run_time) & (run_time <= shifted("ts", _setting(horizons, "lookback_s")))
+    is_read = (F.col("ts") < run_time) & (run_time <= shifted("ts", setting_of(horizons, "lookback_s")))
     return rows.withColumn("computed_at", F.explode(F.array(*times))).where(is_read)
 
 
@@ -97,19 +106,26 @@ class Lookback:
     @cached_property
     def runs(self) -> DataFrame:
         """The ``horizon`` and ``computed_at`` of every run, whether it has rows or not."""
-        named = [(horizon.name, to_micros(time)) for horizon in self.horizons for time in self.run_times]
-        listed = literal_frame(self.rows.sparkSession, named, {"horizon": "string", "computed_at": "bigint"})
-        return listed.withColumn("computed_at", F.timestamp_micros("computed_at"))
+        return runs_of(self.rows.sparkSession, self.horizons, self.run_times)
 
     def materialized(self) -> Lookback:
         """The same rows computed once, for operators that read them several times."""
-        parts = {name: getattr(self, name) for name in ("raw", "rolled") if getattr(self, name) is not None}
-        computed = concurrently(self.rows.sparkSession, *(partial(materialize, rows) for rows in parts.values()))
-        return replace(self, **dict(zip(parts, computed)))
+        computed = concurrently(self.rows.sparkSession, *(partial(materialize, rows) for rows in self._parts.values()))
+        return replace(self, **dict(zip(self._parts, computed)))
+
+    def of_series(self, wanted: DataFrame) -> Lookback:
+        """Just the rows of the ``wanted`` pairs of ``doi`` and ``horizon``."""
+        may_be_wanted, by = among(wanted, "doi"), ["doi", "horizon"]
+        parts = {name: rows.where(may_be_wanted).join(wanted, by, "left_semi") for name, rows in self._parts.items()}
+        return replace(self, **parts)
+
+    @property
+    def _parts(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in ("raw", "rolled") if getattr(self, name) is not None}
 
     def setting(self, name: str) -> Column:
         """An attribute of the row's :class:`~groundswell.settings.Horizon`."""
-        return _setting(self.horizons, name)
+        return setting_of(self.horizons, name)
 
     @cached_property
     def is_eligible(self) -> Column:

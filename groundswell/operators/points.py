@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundswell.functions import ColumnOrName
+from groundswell.functions.time import window_number
 from groundswell.schemas import POINT_FIELDS, TIER_FIELDS
-from groundswell.timeline import TimeRange
+from groundswell.timeline import HOUR_S, TimeRange
 
 # What time-series stores call the measurement that holds posts.
 MEASUREMENT = "trending"
 
 # Time first: DOIs share long prefixes, which makes them slow leading sort keys.
 POINT_IDENTITY = ["ts", "doi"]
+# Times are summed up per stretch of the calendar, and a filter that Spark pushes down gets a bounded number of ranges.
+STRETCH_S, MAX_STRETCHES = 2 * HOUR_S, 8
 
 
 def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[ColumnOrName]) -> DataFrame:
@@ -38,6 +42,16 @@ def extent(rows: DataFrame, time: str) -> TimeRange:
     return TimeRange(0, 0) if first is None else TimeRange(first, last + 1)
 
 
+def stretches(rows: DataFrame, time: str, group: str | None = None) -> dict[str | None, list[TimeRange]]:
+    """Per ``group`` with rows: a few ranges that hold every ``time``, and leave out the longest pauses between them."""
+    label, times = F.col(group) if group else F.lit(None).cast("string"), F.unix_micros(time)
+    cells = rows.where(F.isnotnull(time)).groupBy(label, window_number(time, STRETCH_S)).agg(F.min(times), F.max(times))
+    found = defaultdict(list)
+    for name, _, first, last in cells.collect():
+        found[name].append(TimeRange(first, last + 1))
+    return {name: TimeRange.covering(spans, MAX_STRETCHES) for name, spans in found.items()}
+
+
 def point_times(writes: DataFrame) -> DataFrame:
     """Just the ``(doi, ts)`` of the points, for which it does not matter which write won."""
     return writes.where("doi IS NOT NULL").select("doi", "ts").distinct()

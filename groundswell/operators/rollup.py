@@ -7,6 +7,7 @@ Coarser tiers therefore hold means of means and lag a direct rollup slightly.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from groundswell.functions.time import shifted, window_end, within
 from groundswell.operators.points import POINT_IDENTITY, latest
 from groundswell.operators.ranking import aggregate_with_medians
-from groundswell.runtime import materialize, union_all
+from groundswell.runtime import union_all
 from groundswell.schemas import AVERAGED_FIELDS, SUMMED_FIELDS
 from groundswell.settings import ROLLUP_GRACE_S, ROLLUP_INTERVAL_S, Tier
 from groundswell.timeline import TimeRange
@@ -22,6 +23,7 @@ from groundswell.timeline import TimeRange
 Aggregate = Callable[[Column], Column]
 # Which stamps of which tiers are meant.
 Stamps = Mapping[Tier, TimeRange]
+TIER_ROW = [*POINT_IDENTITY, "tier"]
 
 MEDIAN = "median"
 NAMED_AGGREGATES: Mapping[str, Aggregate] = {
@@ -118,42 +120,53 @@ def _tier_by_tier(rows: DataFrame, wanted: Stamps, aggregates: Mapping[str, Aggr
     return union_all(finished)
 
 
-def revise_cascade(points: DataFrame, stored: Mapping[Tier, DataFrame], revised: Mapping[Tier, Column]) -> DataFrame:
+def revise_cascade(points: DataFrame, stored: DataFrame | None, revised: Mapping[Tier, Column]) -> DataFrame:
     """Recompute some windows of tiers that already exist.
 
     ``revised`` gives for each tier, finest first, the condition that picks its windows. It may test their ``ts``,
     or ``is_new``, which tells whether a window lies above a point that is flagged so.
 
-    Each tier rolls up the recomputed rows of the tier before it together with that tier's ``stored`` rows, of
+    Each tier rolls up the recomputed rows of the tier before it together with that ``tier``'s ``stored`` rows, of
     which the highest ``revision`` counts. So a coarse window stays whole when most of its points have expired.
-    """
-    columns, finished = [*_applied(TIER_AGGREGATES), F.bool_or("is_new").alias("is_new")], []
-    source, stored_source = as_tier_fields(points.select("doi", "ts", "is_new", *TIER_AGGREGATES)), None
-    for tier, is_revised in revised.items():
-        stamp = window_end("ts", tier.grain_s)
-        if stored_source is not None:
-            source, stamp = _overlaid(source, stored_source, stamp), F.col("stamp")
-        windows = _next_tier(source, stamp, columns).where(is_revised).drop("is_new")
-        # A tier is read by the next one and by the result, and merging with stored rows is too costly to repeat.
-        windows = materialize(windows) if stored else windows
-        finished.append(in_tier(windows, tier))
-        source, stored_source = windows.withColumn("is_new", F.lit(True)), stored.get(tier)
-    return union_all(finished)
-
 
-def _overlaid(new: DataFrame, stored: DataFrame, stamp: Column) -> DataFrame:
-    """The ``new`` rows of a tier and the stored ones that they leave standing, with their ``stamp`` in the next tier.
-
-    A window has only a handful of rolled-up rows below it, so one shuffle by window serves the rollup as well.
+    After the first rollup the calendar bounds a publication's rows. So one shuffle by DOI serves all further tiers:
+    rows that are not a step's concern pass through it as groups of one.
     """
-    standing = stored.select("doi", "ts", *TIER_AGGREGATES, "revision", F.lit(False).alias("is_new"))
-    versions = new.unionByName(standing, allowMissingColumns=True)
-    by_window = versions.withColumn("stamp", stamp).repartition("stamp", "doi")
-    return latest(by_window, [*POINT_IDENTITY, "stamp"], ["is_new", "revision"])
-
-
-def sharing_a_window(rows: DataFrame, tier: Tier, points: DataFrame) -> DataFrame:
-    """The rows of ``tier``'s source that fall into a window above one of ``points``."""
-    touched = points.select(window_end("ts", *tier.grains_s).alias("stamp"), "doi").distinct()
-    stamped = rows.withColumn("stamp", window_end("ts", tier.grain_s))
-    return stamped.join(touched, ["stamp", "doi"], "left_semi").drop("stamp")
+    finest, *_ = revised
+    is_new, rises = F.col("is_new"), F.col("rises")
+    columns = [*_applied(TIER_AGGREGATES), F.bool_or(is_new).alias("is_new"), F.max("revision").alias("revision")]
+    windows = _next_tier(as_tier_fields(points), window_end("ts", finest.grain_s), columns).where(revised[finest])
+    rows = in_tier(windows, finest).withColumn("is_new", F.lit(True))
+    if stored is not None:
+        rows = rows.unionByName(stored.withColumn("is_new", F.lit(False)))
+    rows = rows.repartition("doi")
+    for source, tier in pairwise(revised):
+        standing = rows if stored is None else latest(rows, TIER_ROW, ["is_new", "revision"])
+        roles = F.when(F.col("tier") == source.name, F.expr("IF(is_new, array(false, true), array(true))"))
+        above = {"tier": F.lit(tier.name), "ts": window_end("ts", tier.grain_s)}
+        rows = (
+            standing.withColumn("rises", F.explode(roles.otherwise(F.array(F.lit(False)))))
+            .withColumns({name: F.when(rises, value).otherwise(F.col(name)) for name, value in above.items()})
+            .groupBy(*TIER_ROW, rises)
+            .agg(*columns)
+            .where(~rises | revised[tier])
+            .withColumn("is_new", is_new | rises)
+        )
+    return rows.select("tier", "doi", "ts", *TIER_AGGREGATES)
+
+
+def rows_above(points: DataFrame, tiers: Sequence[Tier]) -> DataFrame:
+    """The distinct ``(doi, tier, ts)`` that some ``points`` count in."""
+    stamps = [(F.col("ts") if tier.is_raw else window_end("ts", *tier.grains_s)).alias(tier.name) for tier in tiers]
+    return points.unpivot("doi", stamps, "tier", "ts").distinct()
+
+
+def sharing_a_window(rows: DataFrame, chain: Sequence[Tier], points: DataFrame) -> DataFrame:
+    """The ``rows`` that share a window with one of ``points`` in the tier that follows their ``tier`` in ``chain``."""
+
+    def window_in(tier: Tier) -> Column:
+        return F.struct(F.lit(tier.name).alias("tier"), window_end("ts", tier.grain_s).alias("ts"))
+
+    parents = (F.when(F.col("tier") == source.name, window_in(tier)) for source, tier in pairwise(chain))
+    touched = rows_above(points, chain[1:]).select("doi", F.struct("tier", "ts").alias("parent"))
+    return rows.withColumn("parent", F.coalesce(*parents)).join(touched, ["doi", "parent"], "left_semi").drop("parent")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.runtime import materialize
@@ -12,6 +12,7 @@ from groundswell.runtime import materialize
 ROWS_PER_TASK_SETTING = "spark.groundswell.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
 MAX_BROADCAST_ROWS = 100_000
+MAX_LISTED_VALUES = 100
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -24,6 +25,20 @@ def join_side(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast" if rows.count() <= MAX_BROADCAST_ROWS else "merge")
 
 
+def among(wanted: DataFrame, column: str) -> Column:
+    """A test that passes at least the values which ``wanted`` has in a column, ahead of an exact join with it.
+
+    A few values are spelt out, so that Spark can skip buckets and row groups. With more, none could be skipped anyway.
+    """
+    values = [value for (value,) in wanted.select(column).distinct().take(MAX_LISTED_VALUES + 1)]
+    return F.col(column).isin(values) if len(values) <= MAX_LISTED_VALUES else F.lit(True)
+
+
+def only_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` with one of the distinct values that ``wanted`` has in a column, sought :func:`among` them."""
+    return rows.where(among(wanted, column)).join(wanted, column, "left_semi")
+
+
 def _oversized_groups(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     sizes = rows.groupBy(*groups).agg(F.count("*").alias("group_rows"))
     return sizes.where(F.col("group_rows") > rows_per_task(rows.sparkSession))

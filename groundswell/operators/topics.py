@@ -31,17 +31,19 @@ def entity_mentions(mentions: DataFrame, terms: DataFrame) -> DataFrame:
 def leading_entities(mentions: DataFrame, terms: DataFrame, top: int = LEADING_ENTITIES) -> DataFrame:
     """Each publication's entities with an ``entity_rank`` of ``top`` or better by ``mentions``; ties can give more.
 
-    Spark applies the rank limit before the shuffle too, so a much discussed publication ships only its leaders.
+    Only a publication's different counts are ranked, and the leading ones are joined back. So any number of tied
+    entities is counted on the map side and never sorted by publication, and adaptive execution can split their join.
     """
-    most_mentioned_first = Window.partitionBy("publication_doi").orderBy(F.desc("mentions"))
-    return (
-        entity_mentions(mentions, terms)
-        .groupBy("publication_doi", "value")
-        .agg(F.sum("count").alias("mentions"))
-        .withColumn("entity_rank", F.rank().over(most_mentioned_first))
+    sums = entity_mentions(mentions, terms).groupBy("publication_doi", "value").agg(F.sum("count").alias("mentions"))
+    highest_first = Window.partitionBy("publication_doi").orderBy(F.desc("mentions"))
+    leading_counts = (
+        sums.groupBy("publication_doi", "mentions")
+        .agg(F.count("*").alias("ties"))
+        .withColumn("entity_rank", F.sum("ties").over(highest_first) - F.col("ties") + 1)
         .where(F.col("entity_rank") <= top)
-        .withColumn("entity_rank", F.col("entity_rank").cast("bigint"))
     )
+    leaders = sums.join(leading_counts.hint("merge"), ["publication_doi", "mentions"])
+    return leaders.select("publication_doi", "value", "mentions", "entity_rank")
 
 
 def topic_members(leading: DataFrame, topics: Sequence[Topic]) -> DataFrame:

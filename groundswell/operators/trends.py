@@ -68,11 +68,6 @@ def _fully_measured(lookback: Lookback) -> DataFrame:
     return decayed_scores(lookback, *_engagement_measures()).dropna(subset=ENGAGEMENT)
 
 
-def trend_scores(lookback: Lookback) -> DataFrame:
-    """The rows of :func:`trend_table` with ``score`` and ``count`` only, which takes a single aggregation."""
-    return _fully_measured(lookback).withColumnsRenamed(PUBLISHED_NAMES).select(*TREND_SCORES)
-
-
 def trend_table(lookback: Lookback) -> DataFrame:
     """All 17 measures. A series that lacks one, because a field is null throughout, gives no row.
 

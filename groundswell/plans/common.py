@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from groundswell.functions.time import within
 from groundswell.operators.lookback import Lookback, RunTimes
 from groundswell.operators.rollup import tier_aggregates
 from groundswell.operators.series import dense_series
@@ -14,6 +15,7 @@ from groundswell.runtime import scratch_folder
 from groundswell.settings import HORIZONS, Horizon
 from groundswell.sources.inputs import Inputs
 from groundswell.sources.store import Store
+from groundswell.timeline import TimeRange
 
 # A fixed default keeps results repeatable; pass ``as_of`` for any other time.
 RUN_TIME = datetime(2024, 1, 31, tzinfo=UTC)
@@ -32,3 +34,8 @@ def scores_in(inputs: Inputs, horizons: Sequence[Horizon], as_of: RunTimes) -> L
 def series_in(inputs: Inputs, horizons: Sequence[Horizon], as_of: datetime) -> DataFrame:
     """The dense score series of some horizons, straight from the write log."""
     return dense_series(scores_in(inputs, horizons, as_of))
+
+
+def deliver_writes(inputs: Inputs, inbox: str, arrived: TimeRange) -> None:
+    """Add the rows of the write log that were made in a range of time to a folder, as the files of that time."""
+    inputs["raw_points"].where(within(arrived, "written_at")).write.mode("append").parquet(inbox)

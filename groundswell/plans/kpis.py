@@ -13,8 +13,8 @@ from groundswell.operators.topics import topic_members
 from groundswell.plans.common import RUN_TIME, new_store
 from groundswell.settings import CURRENTLY
 from groundswell.sources.inputs import Inputs
+from groundswell.sources.layout import TableSpec
 from groundswell.sources.store import KPIS
-from groundswell.sources.tables import TableSpec
 
 DAILY_SKETCHES = TableSpec("publication_sketches", {"day": "timestamp", "sketch": "binary"}, ["day"])
 QUANTILE_FIELDS = ("score", "followers", "length", "sentiment_raw", "bot_rating")

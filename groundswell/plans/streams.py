@@ -6,7 +6,6 @@ The log is delivered in parts by arrival time. A job stops after each part and r
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from groundswell.sources.inputs import Inputs
 from groundswell.sources.store import HISTORY, KPIS, RAW_TIER, ROLLED_TIERS, TOPIC_CHART, Store
 from groundswell.sources.streams import folder_stream, replay
 from groundswell.streaming import alerts, health, live, refresh, scores, tiers
-from groundswell.streaming.batches import Job, clock, start
+from groundswell.streaming.batches import Job, StatefulJob, clock, start
 
 DELIVERIES = 3
 ARRIVAL_TIMES = {"raw_points": "written_at", "discussion_messages": "received_at"}
@@ -34,7 +33,7 @@ def _replay(inputs: Inputs, table: str, resume: Callable[[DataFrame, str], Strea
         resume(folder_stream(inputs.spark, inbox, table), restart).awaitTermination()
 
 
-def _run_on_replay(inputs: Inputs, table: str, store: Store, job: Job) -> Store:
+def _run_on_replay(inputs: Inputs, table: str, store: Store, job: Job | StatefulJob) -> Store:
     _replay(inputs, table, lambda stream, restart: start(stream, store, job, restart))
     return store
 
@@ -86,9 +85,7 @@ def watermark_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     points are stored, and all other writes are set aside with their reason.
     """
     inputs = Inputs(spark, data_dir)
-    store, cores = new_store(inputs), spark.sparkContext.defaultParallelism
-    _replay(inputs, "raw_points", lambda log, restart: live.start_live_windows(log, store, restart, cores))
-    return store[live.LIVE_WINDOWS].read()
+    return _run_on_replay(inputs, "raw_points", new_store(inputs), live.live_windows_job())[live.LIVE_WINDOWS].read()
 
 
 def tiers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +125,8 @@ def decayed_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     There is no look-back and no threshold: every distinct write counts, decayed to the publication's newest post.
     """
     inputs = Inputs(spark, data_dir)
-    job = partial(scores.update_running_scores, decay_per_s=TODAY.decay_per_s)
-    return _run_on_replay(inputs, "raw_points", new_store(inputs), job)[scores.RUNNING_SCORES].read()
+    store = _run_on_replay(inputs, "raw_points", new_store(inputs), scores.running_scores_job(TODAY.decay_per_s))
+    return scores.read_running_scores(store, TODAY.decay_per_s)
 
 
 def eligibility_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +135,7 @@ def eligibility_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per publication. ``since_ts`` and ``score`` describe the points that raised the alert.
     """
     inputs = Inputs(spark, data_dir)
-    job = partial(alerts.update_alerts, horizon=CURRENTLY)
-    return _run_on_replay(inputs, "raw_points", new_store(inputs), job)[alerts.ALERTS].read()
+    return _run_on_replay(inputs, "raw_points", new_store(inputs), alerts.alerts_job(CURRENTLY))[alerts.ALERTS].read()
 
 
 def worker_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.functions.time import within
 from groundswell.jobs import ingest, tiers
+from groundswell.jobs.compaction import compact
 from groundswell.jobs.spellings import merge_spellings
 from groundswell.jobs.worker import open_store
 from groundswell.operators.rollup import downsample
-from groundswell.plans.common import RUN_TIME, new_store
+from groundswell.plans.common import RUN_TIME, deliver_writes, new_store
 from groundswell.runtime import scratch_folder
 from groundswell.settings import Tier
 from groundswell.sources.inputs import Inputs
 from groundswell.sources.store import SET_ASIDE_WRITES
-from groundswell.timeline import ALL_TIME, HOUR_S, TimeRange
+from groundswell.timeline import ALL_TIME, HOUR_S, TimeRange, to_micros
 
 EVENING_RUN = datetime(2024, 1, 30, 21, 35, tzinfo=UTC)
 OUTAGE_START = datetime(2024, 1, 27, 9, 10, tzinfo=UTC)
@@ -110,20 +112,20 @@ def tier_retention(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIM
     store = new_store(inputs, inputs.horizons())
     tiers.build(store, inputs["raw_points"])
     tiers.expire(store, as_of)
-    tiers.compact(store)
+    compact(store, thorough=True)
     return store.read_tiers(tiers.in_full(store.tiers)).select("tier", "doi", "ts", "score", "count")
 
 
 def store_upkeep(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = UPKEEP_RUNS) -> DataFrame:
     """Keep one store over separate runs with outages between them, and read back its tiers.
 
-    Each run opens the store anew and sees the writes made before it, the last run all. Writes that came after their
+    Each run opens the store anew and finds the files written before it, the last run all. Writes that came after their
     neighbours had expired are not lost: they appear, summed, as the tier ``too_old``.
     """
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "store")
-    for as_of in run_times:
-        arrived = ALL_TIME if as_of == run_times[-1] else TimeRange.before(as_of)
-        tiers.upkeep(open_store(inputs, folder), inputs["raw_points"].where(within(arrived, "written_at")), as_of)
+    for as_of, bounds in zip(run_times, pairwise([None, *map(to_micros, run_times[:-1]), None])):
+        deliver_writes(inputs, f"{folder}/inbox", TimeRange(*bounds))
+        tiers.upkeep(open_store(inputs, folder), f"{folder}/inbox", as_of)
     store, columns = open_store(inputs, folder), ["tier", "doi", "ts", "score", "count"]
     too_old = store[SET_ASIDE_WRITES].read().where("reason = 'too_old'").groupBy("reason", "doi", "ts")
     summed = too_old.agg(F.sum("score"), F.sum("count").cast("double")).toDF(*columns)

@@ -5,23 +5,29 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from groundswell.jobs import publish
+from groundswell.jobs import catalogue, publish
 from groundswell.operators import authors, digest, topics
 from groundswell.operators.charts import with_publication
 from groundswell.operators.lookback import Lookback
 from groundswell.operators.trends import eligible_scores
 from groundswell.plans.charts import listed_charts
 from groundswell.plans.common import RUN_TIME, new_store
+from groundswell.runtime import concurrently
 from groundswell.settings import TODAY
 from groundswell.sources.inputs import Inputs
-from groundswell.sources.store import SNAPSHOT, TOPIC_CHART
+from groundswell.sources.store import LEADERBOARDS, SCORE_SNAPSHOT, SNAPSHOT, TOPIC_CHART, Store
 
 
 def _members(inputs: Inputs) -> DataFrame:
     return topics.topic_members(inputs.leading_entities(), inputs.topics())
 
 
+def _trend_scores(inputs: Inputs, as_of: datetime) -> DataFrame:
+    return eligible_scores(inputs["raw_points"], inputs.horizons(), as_of).where("fully_measured")
+
+
 def _top_publications(inputs: Inputs, as_of: datetime) -> DataFrame:
     boards = topics.topic_trends(listed_charts(inputs, as_of), _members(inputs)).drop("count")
     top = digest.top_publications(boards, inputs["publication_authors"], inputs["authors"])
@@ -86,9 +92,43 @@ def multi_topic_leaderboards(spark: SparkSession, data_dir: str, as_of: datetime
     ``trending_ranking`` is the rank in the overall chart and ``topic_ranking`` that within the topic.
     """
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs)
-    publish.publish_leaderboards(store, topics.topic_trends(listed_charts(inputs, as_of), _members(inputs)))
-    return store[publish.LEADERBOARDS].read()
+    store, trends = new_store(inputs), _trend_scores(inputs, as_of)
+    publish.refresh_leaderboards(store, trends, inputs["publications"], _members(inputs), inputs.topics())
+    return store[LEADERBOARDS].read().drop("count", "computed_at")
+
+
+def catalogue_change_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = RUN_TIME,
+    new_publications: str = "pub_date >= DATE '2024-01-29'",
+    new_mentions: str = "discussion_data_point_id % 4 = 0",
+) -> DataFrame:
+    """Store trends and leaderboards, take a second delivery of the catalogue, and report what that does to the boards.
+
+    The two conditions pick the rows of the second delivery. One row per topic, horizon and publication on either board,
+    with its ``old_rank`` and ``new_rank`` in the overall chart; its ``change`` is ``entered``, ``left``, ``moved`` or
+    ``same``. The second run computes no trend, and ranks entities only where there are new mentions.
+    """
+    inputs = Inputs(spark, data_dir)
+    store, watched = new_store(inputs), inputs.topics()
+
+    def delivery(is_new: bool) -> dict[str, DataFrame]:
+        return {
+            "publications": inputs["publications"].where(F.expr(new_publications).eqNullSafe(True) == is_new),
+            "mentions": inputs["discussion_data_points"].where(F.expr(new_mentions).eqNullSafe(True) == is_new),
+        }
+
+    concurrently(
+        spark,
+        lambda: store[SCORE_SNAPSHOT].replace_groups(_trend_scores(inputs, as_of)),
+        lambda: catalogue.take_delivery(store, "first", terms=inputs["discussion_data"], **delivery(is_new=False)),
+    )
+    catalogue.refresh_leaderboards(store, watched, SCORE_SNAPSHOT)
+
+    later_run = Store(spark, store.root)
+    catalogue.take_delivery(later_run, "second", **delivery(is_new=True))
+    return catalogue.refresh_leaderboards(later_run, watched, SCORE_SNAPSHOT)
 
 
 def topic_top_publications(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:

@@ -90,6 +90,20 @@ MULTI_TOPIC_LEADERBOARDS = query(
     FROM boards""",
 )
 
+_FIRST_DELIVERY = """
+    publications AS (FROM main.publications WHERE coalesce(pub_date < DATE '2024-01-29', true)),
+    discussion_data_points AS (FROM main.discussion_data_points WHERE discussion_data_point_id % 4 != 0)"""
+
+CATALOGUE_CHANGE_REFRESH = query(
+    f"old AS MATERIALIZED ({query(_FIRST_DELIVERY, _CHARTS, _ALL_BOARDS, 'FROM boards')})",
+    f"new AS MATERIALIZED ({query(_CHARTS, _ALL_BOARDS, 'FROM boards')})",
+    """SELECT topic, duration, publication_doi, coalesce(new.score, old.score) AS score,
+        old.trending_ranking AS old_rank, new.trending_ranking AS new_rank,
+        CASE WHEN old_rank IS NULL THEN 'entered' WHEN new_rank IS NULL THEN 'left'
+            WHEN old_rank != new_rank THEN 'moved' ELSE 'same' END AS change
+    FROM old FULL JOIN new USING (topic, duration, publication_doi)""",
+)
+
 TOPIC_TOP_PUBLICATIONS = query(_CHARTS, _ALL_BOARDS, _TOP, "SELECT * FROM top")
 
 MULTI_TOPIC_DIGESTS = query(

@@ -14,6 +14,7 @@ from groundswell.plans.common_sql import (
     TRENDS,
     T,
     plus,
+    points,
     query,
     runs,
     tiers,
@@ -90,3 +91,49 @@ SNAPSHOT_UPSERT = query(
 )
 
 SNAPSHOT_DATABASE_SYNC = query(RUNS_AT_T, f"SELECT {_SCORES}, title FROM scores LEFT JOIN publications USING (doi)")
+
+
+def _tiers_known_at(time: str) -> str:
+    return f"{points(writes=f'(FROM raw_points WHERE written_at < {time})')}, {tiers()}"
+
+
+def _timetable_run(number: int, horizon: str, clock: str) -> str:
+    time = f"TIMESTAMPTZ '2024-01-30 {clock}+00'"
+    scores = query(_tiers_known_at(time), runs(time, only=horizon), ENGAGEMENT, f"SELECT {_SCORES} FROM complete")
+    return f"FROM (SELECT {number} AS run, '{horizon}' AS run_horizon, {time} AS run_at) LEFT JOIN ({scores}) ON true"
+
+
+_DUE = [
+    ("currently", "23:21:15"),
+    ("today", "23:21:15"),
+    ("currently", "23:24:15"),
+    ("week", "23:25:15"),
+    ("currently", "23:27:15"),
+]
+WORKER_TIMETABLE = query(
+    f"results AS MATERIALIZED ({' UNION ALL '.join(_timetable_run(at, *run) for at, run in enumerate(_DUE))})",
+    """snapshots AS (
+        SELECT r.run_horizon, r.run_at, s.* EXCLUDE (run_horizon, run_at)
+        FROM (SELECT DISTINCT run, run_horizon, run_at FROM results) r JOIN results s ON s.run <= r.run
+        QUALIFY s.run = max(s.run) OVER (PARTITION BY r.run, s.duration))""",
+    """charts AS (
+        SELECT *, rank() OVER (PARTITION BY run_horizon, run_at, duration ORDER BY score DESC) AS trending_ranking
+        FROM snapshots WHERE publication_doi IN (SELECT doi FROM publications))""",
+    LEADERS,
+    """SELECT run_horizon, run_at, topic, duration, publication_doi, score, count, trending_ranking,
+        rank() OVER (PARTITION BY run_horizon, run_at, topic, duration ORDER BY score DESC) AS topic_ranking,
+        computed_at
+    FROM charts JOIN members USING (publication_doi)""",
+)
+
+TREND_DATABASE_CORRECTION = query(
+    f"first AS MATERIALIZED ({query(_tiers_known_at(plus(T, -1800)), runs(T), ENGAGEMENT, 'FROM complete')})",
+    RUNS_AT_T,
+    TRENDS,
+    f"affected AS (SELECT DISTINCT doi, horizon FROM ranged WHERE written_at >= {plus(T, -1800)})",
+    """SELECT publication_doi, duration,
+        CASE WHEN a.doi IS NULL THEN 'kept' WHEN f.doi IS NULL THEN 'inserted' ELSE 'replaced' END AS action,
+        f.score AS old_score, t.* EXCLUDE (publication_doi, duration, computed_at)
+    FROM trends t LEFT JOIN first f ON f.doi = publication_doi AND f.horizon = duration
+    LEFT JOIN affected a ON a.doi = publication_doi AND a.horizon = duration""",
+)

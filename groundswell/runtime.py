@@ -22,6 +22,7 @@ from groundswell.schemas import Columns, ddl
 
 # With this setting the last value counts where a JSON object repeats a key. Without it the event is invalid.
 REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+LASTING_PARTITIONS_SETTING = "spark.groundswell.buckets"
 
 SESSION_DEFAULTS = {
     REPEATED_JSON_KEYS: "true",
@@ -36,7 +37,7 @@ SESSION_DEFAULTS = {
 }
 
 _settings_lock = threading.Lock()
-_displaced_settings: WeakKeyDictionary[SparkSession, dict[str, list[str]]] = WeakKeyDictionary()
+_displaced_settings: WeakKeyDictionary[SparkSession, dict[str, list[str | None]]] = WeakKeyDictionary()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -50,13 +51,16 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
     """Change a session setting inside a block. The old value returns when the last thread leaves such a block."""
     with _settings_lock:
         displaced = _displaced_settings.setdefault(spark, {}).setdefault(key, [])
-        displaced.append(spark.conf.get(key))
+        displaced.append(spark.conf.get(key, None))
         spark.conf.set(key, value)
     try:
         yield
     finally:
         with _settings_lock:
-            spark.conf.set(key, displaced.pop())
+            if (old := displaced.pop()) is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, old)
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -64,6 +68,15 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def lasting_partitions(spark: SparkSession) -> int:
+    """The number of buckets of a new table, and of state partitions of a new stream. Both keep theirs for good.
+
+    Unless it is set, that is one per core. A cluster may still be growing, so it gets at least those of a shuffle.
+    """
+    least = 1 if is_single_process(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(LASTING_PARTITIONS_SETTING, str(max(spark.sparkContext.defaultParallelism, least))))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

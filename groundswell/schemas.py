@@ -69,6 +69,13 @@ DIMENSIONS = ("publications", "discussion_data", "discussion_data_points", "publ
 RAW_TIER = {**POINT_KEY, "origin": "string", "seq": "bigint", "written_at": "timestamp", **POINT_FIELDS}
 ROLLED_TIERS = {"tier": "string", **POINT_KEY, **dict.fromkeys(TIER_FIELDS, "double")}
 REJECTED_MESSAGES = {"msg_offset": "bigint", "received_at": "timestamp", "reason": "string", "payload": "string"}
+MESSAGE_OUTCOMES = {
+    "msg_offset": "bigint",
+    "received_at": "timestamp",
+    "file_name": "string",
+    "outcome": "string",
+    **POINT_KEY,
+}
 KPIS = {"horizon": "string", "metric": "string", "value": "double", "computed_at": "timestamp"}
 
 TREND_KEY = {"publication_doi": "string", "duration": "string"}
@@ -104,4 +111,10 @@ TOPIC_TRENDS = {
 TOPIC_CHART = {name: TOPIC_TRENDS[name] for name in (*TREND_KEY, "trending_ranking", "title", *TREND_SCORES, "topic")}
 TOPIC_MEMBERS = {"topic": "string", "publication_doi": "string"}
 LEADERBOARD_KEY = {"topic": "string", "duration": "string", "publication_doi": "string"}
+LEADERBOARDS = {
+    **LEADERBOARD_KEY,
+    "score": "double",
+    **dict.fromkeys(["count", "trending_ranking", "topic_ranking"], "bigint"),
+    "computed_at": "timestamp",
+}
 OUTBOX = {"topic": "string", "duration": "string", "day": "timestamp", "text": "string", "title_limit": "int"}

@@ -9,21 +9,39 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import IntegralType
+from pyspark.sql import functions as F
 
 from groundswell.runtime import is_single_process
+from groundswell.sources import stripes
 
 URL_SETTING = "spark.groundswell.databaseUrl"
 STAGING_ATTEMPTS = 3
+# Spark's usual type for text is a large object in some databases, and those cannot be compared.
+KEY_TYPE = "VARCHAR(4000)"
+# In a staged merge: 1 for a key that gets a row, and 0 for one that loses its row.
+STAYS = "row_stays"
+
+
+def _quoted(column: str) -> str:
+    return f'"{column}"'
+
+
+def _comparable(rows: DataFrame, keys: Sequence[str]) -> dict[str, str]:
+    """The writer's option that makes the texts among some ``keys`` comparable."""
+    types = [f"`{name}` {KEY_TYPE}" for name, kind in rows.dtypes if name in keys and kind == "string"]
+    return {"createTableColumnTypes": ", ".join(types)} if types else {}
 
 
 @dataclass(frozen=True)
 class Database:
     """A JDBC ``url`` with its connection ``properties``, used over at most ``connections`` at a time.
 
-    ``names`` gives the database's own name for any table of this library. ``split_by`` says per table how connections
-    share its rows: by ranges of an integer column, or by a list of predicates of which every row meets exactly one.
+    ``names`` gives the database's own name for any table of this library. ``split_by`` may say per table how
+    connections share its rows: by the quantiles of one column, or by predicates of which every row meets exactly one.
+    ``editions`` may give per table a cheap query whose result changes whenever the table does. ``same_text`` compares
+    two texts of a key exactly; a database that ignores case needs a binary collation here.
     """
 
     spark: SparkSession
@@ -32,52 +50,117 @@ class Database:
     connections: int = 4
     names: Mapping[str, str] = field(default_factory=dict)
     split_by: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
+    editions: Mapping[str, str] = field(default_factory=dict)
+    same_text: str = "{0} = {1} AND LENGTH({0}) = LENGTH({1})"
 
     def read(self, table: str) -> DataFrame:
-        """A whole table, with its column names in lower case. By default it is split by its first integer column."""
+        """A whole table, with its column names in lower case, in stripes of about equally many rows."""
         # Filters stay in Spark, because databases may ignore case or trailing spaces when they compare text.
         options = {"fetchsize": "10000", "pushDownPredicate": "false", **self.properties}
-        name = self.names.get(table, table)
-        rows = self.spark.read.jdbc(self.url, name, properties=options)
-        integers = (column.name for column in rows.schema if isinstance(column.dataType, IntegralType))
-        split = self.split_by.get(table) or next(integers, None)
-        if isinstance(split, str):
-            column = next(column for column in rows.columns if column.lower() == split.lower())
-            lowest, highest = self._numbers(name, f'MIN("{column}")', f'MAX("{column}")')
-            rows = self.spark.read.jdbc(self.url, name, column, lowest, highest, self.connections, properties=options)
-        elif split:
-            rows = self.spark.read.jdbc(self.url, name, predicates=list(split), properties=options)
+        name, split = self.names.get(table, table), self.split_by.get(table)
+        predicates = self._stripes(name, split) if split is None or isinstance(split, str) else list(split)
+        rows = self.spark.read.jdbc(self.url, name, predicates=predicates, properties=options)
         return rows.toDF(*map(str.lower, rows.columns))
 
+    def column_types(self, table: str) -> dict[str, str]:
+        """The columns of a table, in lower case, with the types that Spark reads them as."""
+        return {name.lower(): kind for name, kind in self._unread(table).dtypes}
+
+    def edition(self, table: str) -> str:
+        """A text that changes whenever a table does. Without a query in ``editions``, it takes a scan."""
+        if table in self.editions:
+            reader = self.spark.read.format("jdbc").options(url=self.url, **self.properties)
+            return str(reader.option("query", self.editions[table]).load().first())
+        checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)"))
+        return str(tuple(self.read(table).agg(F.count("*"), checksum).first()))
+
+    def create(self, table: str, rows: DataFrame, keys: Sequence[str] = ()) -> None:
+        """Create a table with the columns of ``rows`` and an index of the ``keys``, unless it exists."""
+        name = self.names.get(table, table)
+        try:
+            self._writer(name, rows.limit(0)).save(**_comparable(rows, keys))
+        except AnalysisException as fault:
+            if "already exists" not in str(fault):
+                raise
+        else:
+            self.transact([f"CREATE INDEX {name}_key ON {name} ({', '.join(map(_quoted, keys))})"] if keys else [])
+
     def load_if_empty(self, table: str, rows: DataFrame) -> None:
         """Fill ``table`` with ``rows``, all or nothing, if it is missing or empty; otherwise leave it alone."""
-        self._writer(self.names.get(table, table), rows.limit(0)).mode("ignore").save()
-        if self.read(table).isEmpty():
+        self.create(table, rows)
+        if self._unread(table).isEmpty():
             self.replace(table, rows)
 
-    def replace(self, table: str, rows: DataFrame, group: str | None = None) -> None:
+    def replace(self, table: str, rows: DataFrame, group: str | None = None, keys: Sequence[str] = ()) -> None:
         """Replace the table's rows, or those of each ``group`` that occurs in ``rows``, all or nothing.
 
-        A missing table is created. One that exists keeps its definition, and takes the columns that it has.
+        A missing table is created, so that it can be merged into by ``keys``. One that exists keeps its definition, and
+        takes the columns that it has.
         """
-        # Spark's usual type for text is a large object in some databases, and those cannot be compared.
-        types = {"createTableColumnTypes": f"`{group}` VARCHAR(255)"} if group else {}
-        name = self.names.get(table, table)
-        self._writer(name, rows.limit(0)).mode("ignore").save(**types)
-        stored = self.spark.read.jdbc(self.url, name, properties=dict(self.properties)).columns
-        targets = {column.lower(): f'"{column}"' for column in stored if column.lower() in rows.columns}
-        with self._staged(name, rows.select(*targets), **types) as staging:
-            replaced = f' WHERE {targets[group]} IN (SELECT DISTINCT "{group}" FROM {staging})' if group else ""
-            sources = ", ".join(f'"{column}"' for column in targets)
+        name, compared = self.names.get(table, table), list(keys) or list(filter(None, [group]))
+        self.create(table, rows, compared)
+        targets = self._targets(table, rows)
+        with self._staged(name, rows.select(*targets), **_comparable(rows, compared)) as staging:
+            replaced = f" WHERE {targets[group]} IN (SELECT DISTINCT {_quoted(group)} FROM {staging})" if group else ""
+            sources = ", ".join(map(_quoted, targets))
             copy = f"INSERT INTO {name} ({', '.join(targets.values())}) SELECT {sources} FROM {staging}"
             self.transact([f"DELETE FROM {name}{replaced}", copy])
 
+    def merge(self, table: str, rows: DataFrame, keys: DataFrame) -> None:
+        """Give each of the distinct ``keys`` its row of ``rows`` in an existing table, or delete it if it has none.
+
+        Tasks fill a staging table, and one ``MERGE`` applies it, all or nothing. No row of another key is touched.
+        """
+        name, targets = self.names.get(table, table), self._targets(table, rows)
+        changes = keys.join(rows.select(*targets, F.lit(1).alias(STAYS)), keys.columns, "left").fillna({STAYS: 0})
+        tests = {column: self.same_text if kind == "string" else "{0} = {1}" for column, kind in keys.dtypes}
+        same_key = " AND ".join(test.format(f"t.{targets[key]}", f"s.{_quoted(key)}") for key, test in tests.items())
+        updates = ", ".join(f"{targets[column]} = s.{_quoted(column)}" for column in targets if column not in tests)
+        values = ", ".join(f"s.{_quoted(column)}" for column in targets)
+        with self._staged(name, changes, **_comparable(changes, keys.columns)) as staging:
+            self.transact(
+                [
+                    f"""MERGE INTO {name} t USING {staging} s ON {same_key}
+                    WHEN MATCHED AND s.{_quoted(STAYS)} = 0 THEN DELETE
+                    WHEN MATCHED THEN UPDATE SET {updates}
+                    WHEN NOT MATCHED AND s.{_quoted(STAYS)} = 1
+                        THEN INSERT ({", ".join(targets.values())}) VALUES ({values})"""
+                ]
+            )
+
     def transact(self, statements: Sequence[str]) -> None:
         """Run statements in one transaction."""
         with self._transaction() as statement:
             for text in statements:
                 statement.executeUpdate(text)
 
+    def _unread(self, table: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, self.names.get(table, table), properties=dict(self.properties))
+
+    def _targets(self, table: str, rows: DataFrame) -> dict[str, str]:
+        """The table's own name for each column of ``rows`` that it has."""
+        return {name.lower(): _quoted(name) for name in self._unread(table).columns if name.lower() in rows.columns}
+
+    def _stripes(self, name: str, only: str | None) -> list[str]:
+        """Predicates that cut a table at the quantiles of its comparable columns, or of ``only`` one.
+
+        Later columns divide the rows that earlier ones leave tied, so a very common value is split too. The quantiles
+        come from a sample of fixed size. They decide the balance only: every row meets exactly one predicate.
+        """
+        with self._transaction() as statement:
+            about = statement.executeQuery(f"SELECT * FROM {name} WHERE 1 = 0").getMetaData()
+            kinds = {about.getColumnName(at): about.getColumnType(at) for at in range(1, about.getColumnCount() + 1)}
+            chosen = (column for column in kinds if only is None or column.lower() == only.lower())
+            order = stripes.sort_keys({_quoted(column): kinds[column] for column in chosen})
+            if not order:
+                return stripes.predicates(order, [])
+            (total,) = self._numbers(name, "COUNT(*)")
+            result, sample = statement.executeQuery(stripes.sample_query(name, order, total, self.connections)), []
+            while result.next():
+                sample.append([result.getString(at + 1) for at in range(len(order))])
+        cuts = range(1, self.connections if sample else 1)
+        return stripes.predicates(order, [sample[len(sample) * cut // self.connections] for cut in cuts])
+
     @contextmanager
     def _staged(self, table: str, rows: DataFrame, **options: str) -> Iterator[str]:
         """A temporary table that tasks have filled with exactly ``rows``, for one transaction to take over.

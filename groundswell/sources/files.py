@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Sequence
+from fnmatch import fnmatchcase
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -30,11 +32,26 @@ class Folder:
         """Whether the entry exists."""
         return self._files.exists(self._entry(name))
 
-    def names(self) -> list[str]:
-        """The entries of the folder; none if it is missing."""
-        entries = self._files.listStatus(self._entry("")) if self.has("") else []
+    def names(self, subfolder: str = "") -> list[str]:
+        """The entries of the folder or of a subfolder; none if it is missing."""
+        entries = self._files.listStatus(self._entry(subfolder)) if self.has(subfolder) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def is_file(self, name: str) -> bool:
+        """Whether an existing entry is a file."""
+        return self._files.getFileStatus(self._entry(name)).isFile()
+
+    def matching(self, steps: Sequence[str]) -> list[str]:
+        """The entries whose paths below the folder match these wildcard patterns, one per level."""
+        found = [""]
+        for step in steps:
+            if "*" in step:
+                listed = ((path, name) for path in found for name in self.names(path))
+                found = [f"{path}{name}/" for path, name in listed if fnmatchcase(name, step)]
+            else:
+                found = [f"{path}{step}/" for path in found if self.has(path + step)]
+        return [path.removesuffix("/") for path in found]
+
     def stamp(self, name: str) -> tuple[int, int]:
         """The bytes stored in or below an entry, and the time at which it last changed."""
         entry = self._entry(name)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -26,29 +26,37 @@ class Inputs:
     """A folder with a Parquet file or folder ``<name>.parquet`` per table of :data:`~groundswell.schemas.INPUTS`.
 
     With a ``database``, the tables ``in_database``, by default the five dimensions, are read from there instead.
+    ``paths`` names the tables that lie elsewhere.
     """
 
     spark: SparkSession
     folder: str
     database: Database | None = None
     in_database: Sequence[str] = DIMENSIONS
+    paths: Mapping[str, str] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         if self._is_in_database(name):
             return self.database.read(name).select(*INPUTS[name])
-        return self.spark.read.schema(ddl(INPUTS[name])).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(ddl(INPUTS[name])).parquet(self.path(name))
+
+    def path(self, name: str) -> str:
+        """The file or folder of a table."""
+        return self.paths.get(name, f"{self.folder}/{name}.parquet")
 
     def has(self, name: str) -> bool:
-        """Whether the folder holds a table."""
-        return Folder(self.spark, self.folder).has(f"{name}.parquet")
+        """Whether there is a file or folder of a table."""
+        return Folder(self.spark, self.path(name)).has("")
+
+    def edition(self, *names: str) -> str:
+        """A text that changes whenever these tables do."""
+
+        def of(name: str) -> object:
+            if self._is_in_database(name):
+                return self.database.edition(name)
+            return sorted(self[name].inputFiles()), Folder(self.spark, self.path(name)).stamp("")
 
-    def edition(self, *names: str) -> str | None:
-        """A text that changes whenever the files of these tables do; none if one lies in the database."""
-        if any(map(self._is_in_database, names)):
-            return None
-        folder = Folder(self.spark, self.folder)
-        files = [(sorted(self[name].inputFiles()), folder.stamp(f"{name}.parquet")) for name in names]
-        return hashlib.sha256(repr(files).encode()).hexdigest()
+        return hashlib.sha256(repr(list(map(of, names))).encode()).hexdigest()
 
     def check(self, *names: str) -> None:
         """Raise :class:`~groundswell.schemas.SchemaError` unless the tables store their declared columns.
@@ -86,8 +94,8 @@ class Inputs:
 
     def _stored_types(self, name: str) -> dict[str, str]:
         if self._is_in_database(name):
-            return dict(self.database.read(name).dtypes)
-        return dict(self.spark.read.parquet(f"{self.folder}/{name}.parquet").dtypes)
+            return self.database.column_types(name)
+        return dict(self.spark.read.parquet(self.path(name)).dtypes)
 
     def _settings(self, name: str) -> list[Row]:
         rows = self[name].take(MAX_SETTINGS_ROWS + 1)

@@ -14,34 +14,42 @@ from pyspark.sql import DataFrame, SparkSession
 from groundswell import schemas
 from groundswell.operators.lookback import RUN, Lookback, RunTimes, stamps_read
 from groundswell.operators.points import POINT_IDENTITY
-from groundswell.operators.rollup import Stamps, as_tier_fields, in_tier
+from groundswell.operators.rollup import TIER_ROW, Stamps, as_tier_fields, in_tier
 from groundswell.runtime import union_all
 from groundswell.settings import HORIZONS, Horizon, tiers_of
 from groundswell.sources.files import Journal
-from groundswell.sources.tables import Slice, Table, TableSpec
+from groundswell.sources.layout import TableSpec
+from groundswell.sources.tables import Slice, Table
 from groundswell.timeline import TimeRange, from_micros, to_micros
 
 # Offsets and log positions cannot be compared, so any message replaces a point that came from the write log.
 WRITE_ORDER = ("origin = 'message'", "seq")
-TREND_KEY = list(schemas.TREND_KEY)
+TREND_KEY, LEADERBOARD_KEY = list(schemas.TREND_KEY), list(schemas.LEADERBOARD_KEY)
 
-RAW_TIER = TableSpec("raw_tier", schemas.RAW_TIER, POINT_IDENTITY, WRITE_ORDER, time="ts", sorted_by_time=True)
+Marks = Mapping[str, datetime | int]
+
+# One publication can have a third of the points, so the time takes part in their bucket. Its windows are few.
+RAW_TIER = TableSpec(
+    "raw_tier", schemas.RAW_TIER, POINT_IDENTITY, WRITE_ORDER, time="ts", bucketed_by=POINT_IDENTITY, sought_by="doi"
+)
 ROLLED_TIERS = TableSpec(
     "rolled_tiers",
     schemas.ROLLED_TIERS,
-    [*POINT_IDENTITY, "tier"],
+    TIER_ROW,
     group="tier",
     time="ts",
     # Days per partition. The raw tier has a week, and each coarser tier has fewer rows per day.
     longer_periods={"today": 14, "week": 28, "month": 56, "year": 112, "history": 224},
-    sorted_by_time=True,
+    bucketed_by=["doi"],
 )
+MESSAGE_OUTCOMES = TableSpec("message_outcomes", schemas.MESSAGE_OUTCOMES, time="received_at")
 REJECTED_MESSAGES = TableSpec("rejected_messages", schemas.REJECTED_MESSAGES, ["msg_offset"], time="received_at")
 SET_ASIDE_WRITES = TableSpec(
     "set_aside_writes", {**schemas.RAW_TIER, "reason": "string"}, ["seq", "origin"], time="written_at", period_days=224
 )
 KPIS = TableSpec("kpis", schemas.KPIS, [*RUN, "metric"], run=RUN, time="computed_at")
 SNAPSHOT = TableSpec("trends", schemas.TRENDS, TREND_KEY, group="duration")
+SCORE_SNAPSHOT = TableSpec("trend_scores", schemas.TREND_SCORES, TREND_KEY, group="duration")
 HISTORY = TableSpec(
     "trend_history",
     schemas.TRENDS,
@@ -52,15 +60,21 @@ HISTORY = TableSpec(
 )
 TOPIC_MEMBERS = TableSpec("topic_members", schemas.TOPIC_MEMBERS, list(schemas.TOPIC_MEMBERS))
 # The topic table comes in two widths: with all 17 measures, and with just what a chart or a digest shows.
-TOPIC_TRENDS = TableSpec("topic_trends", schemas.TOPIC_TRENDS, TREND_KEY, group="duration")
-TOPIC_CHART = TableSpec("topic_chart", schemas.TOPIC_CHART, TREND_KEY, group="duration")
+TOPIC_TRENDS = TableSpec("topic_trends", schemas.TOPIC_TRENDS, LEADERBOARD_KEY, group="duration")
+TOPIC_CHART = TableSpec("topic_chart", schemas.TOPIC_CHART, LEADERBOARD_KEY, group="duration")
+LEADERBOARDS = TableSpec("leaderboards", schemas.LEADERBOARDS, LEADERBOARD_KEY)
+LEADERBOARD_HISTORY = TableSpec(
+    "leaderboard_history",
+    {"run_horizon": "string", "run_at": "timestamp", **schemas.LEADERBOARDS},
+    ["run_horizon", "run_at", *LEADERBOARD_KEY],
+    run=["run_horizon", "run_at", "topic"],
+    time="run_at",
+)
 OUTBOX = TableSpec("outbox", schemas.OUTBOX, ["day", "topic", "duration"], time="day")
 
 POINT_TABLES = (RAW_TIER, ROLLED_TIERS, REJECTED_MESSAGES, SET_ASIDE_WRITES)
-PUBLISHED_TABLES = (KPIS, SNAPSHOT, HISTORY, TOPIC_MEMBERS, TOPIC_TRENDS, TOPIC_CHART, OUTBOX)
-STANDARD_TABLES = POINT_TABLES + PUBLISHED_TABLES
-# The tables that are kept for ever, and whose earlier rows no recurring job needs.
-LEDGERS = (HISTORY, REJECTED_MESSAGES, SET_ASIDE_WRITES)
+TOPIC_TABLES = (TOPIC_MEMBERS, TOPIC_TRENDS, TOPIC_CHART, LEADERBOARDS, LEADERBOARD_HISTORY)
+STANDARD_TABLES = (*POINT_TABLES, MESSAGE_OUTCOMES, KPIS, SNAPSHOT, HISTORY, *TOPIC_TABLES, OUTBOX)
 
 
 class Store:
@@ -77,7 +91,7 @@ class Store:
         self.raw_tier, *self.rolled_tiers = self.tiers
         self._tables: dict[str, Table] = {}
         self._marks = Journal(spark, f"{self.root}/_marks")
-        self._lock = threading.Lock()
+        self._lock = threading.RLock()
 
     def __getitem__(self, spec: TableSpec) -> Table:
         with self._lock:
@@ -137,8 +151,8 @@ class Store:
         """The times at which a new point can still reach every tier."""
         return reduce(and_, (stamps.before_rollup(*tier.grains_s) for tier, stamps in self.intact_stamps().items()))
 
-    def position(self, name: str) -> int | None:
-        """The number recorded under ``name``, if any."""
+    def position(self, name: str) -> int | str | None:
+        """The number or text recorded under ``name``, if any."""
         return self._marks.latest()[1].get(name)
 
     def mark(self, name: str) -> datetime | None:
@@ -146,10 +160,20 @@ class Store:
         recorded = self.position(name)
         return None if recorded is None else from_micros(recorded)
 
-    def advance(self, marks: Mapping[str, datetime | int]) -> None:
-        """Move times or numbers forward, all in one step. None ever moves back."""
+    def behind(self, marks: Marks) -> dict[str, int]:
+        """Those of some times or numbers that lie beyond the recorded ones, as numbers."""
+        state = self._marks.latest()[1]
         numbers = {name: mark if isinstance(mark, int) else to_micros(mark) for name, mark in marks.items()}
+        return {name: number for name, number in numbers.items() if number > state.get(name, number - 1)}
+
+    def advance(self, marks: Marks) -> None:
+        """Move times or numbers forward, all in one step. None ever moves back."""
+        with self._lock:
+            self.note(self.behind(marks))
+
+    def note(self, values: Mapping[str, int | str]) -> None:
+        """Record numbers or texts, all in one step, whatever stood there before."""
         with self._lock:
             step, state = self._marks.latest()
-            if moved := {name: number for name, number in numbers.items() if number > state.get(name, number - 1)}:
-                self._marks.record(step + 1, state | moved)
+            if not values.items() <= state.items():
+                self._marks.record(step + 1, state | dict(values))

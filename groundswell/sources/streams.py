@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from groundswell.functions.time import within
 from groundswell.runtime import shared_folder
@@ -19,12 +21,40 @@ MAX_TOPIC_PARTITIONS = 2**14
 MAX_BATCH_BYTES, MAX_BATCH_MESSAGES = 16 * 2**30, 50_000_000
 
 
+class Batch(NamedTuple):
+    """The rows of a micro-batch, a name that only a replay of it shares, and its number, which survives restarts."""
+
+    rows: DataFrame
+    name: str
+    number: int = 0
+
+
 def folder_stream(spark: SparkSession, folder: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, with the declared schema of the input ``table``.
+    """The Parquet files that arrive in or below ``folder``, with the declared schema of the input ``table``.
 
-    ``max_batch_bytes`` splits a backlog over several batches.
+    ``max_batch_bytes`` splits a backlog over several batches. A file must appear whole, and not change afterwards.
     """
-    return spark.readStream.schema(ddl(INPUTS[table])).option("maxBytesPerTrigger", max_batch_bytes).parquet(folder)
+    # By default Spark ignores a file that is dated a week before the newest one, as a late copy may well be.
+    options = {"maxBytesPerTrigger": max_batch_bytes, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+    return spark.readStream.schema(ddl(INPUTS[table])).options(**options).parquet(folder)
+
+
+def for_each_batch(
+    stream: DataFrame,
+    handle: Callable[[Batch], object],
+    restart_folder: str,
+    interval_s: int | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start or resume a stream. Without an interval it works through what has arrived and then stops."""
+    context = stream.sparkSession.sparkContext
+
+    def named(rows: DataFrame, number: int) -> None:
+        handle(Batch(rows, f"{context.getLocalProperty('sql.streaming.queryId')}/{number}", number))
+
+    trigger = {"availableNow": True} if interval_s is None else {"processingTime": f"{interval_s} seconds"}
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(named).option("checkpointLocation", restart_folder)
+    return writer.trigger(**trigger).start()
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:

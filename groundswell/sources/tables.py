@@ -1,34 +1,33 @@
 """Partitioned Parquet tables behind one small pointer, so that a failed write publishes nothing.
 
-Spark writes every *revision* to its own partition ``revision=n``, and the pointer says which revisions count. An append
-extends that range, and readers keep the latest row per key. Any other write is the table's next version, and starts the
-range anew. A table has one writer at a time.
+Spark puts every write into new folders, one *part* per partition, and the pointer lists the parts that count. An append
+adds parts, and readers keep the latest row per key. Any other change swaps the parts of just the partitions that it
+concerns. A table has one writer at a time.
 
-A run removes superseded revisions only if it wrote them itself. :meth:`Table.obsolete_folders` lists the others for
-whoever owns the storage.
+A run removes superseded parts only if it wrote them itself. :meth:`Table.obsolete_folders` lists the others for whoever
+owns the storage.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from functools import cached_property, lru_cache, reduce
-from operator import or_
+from operator import and_, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundswell.functions.time import window_number, within
-from groundswell.operators.points import latest
-from groundswell.runtime import empty_frame, session_setting
+from groundswell.functions.time import within_any
+from groundswell.operators.points import latest, stretches
+from groundswell.runtime import lasting_partitions
 from groundswell.schemas import Columns, SchemaError, ddl
 from groundswell.sources.files import Folder, Journal
-from groundswell.timeline import ALL_TIME, DAY_S, SECOND_US, TimeRange, from_micros, to_micros
-
-BUCKETS = 32
+from groundswell.sources.layout import Layout, Part, TableSpec
+from groundswell.timeline import ALL_TIME, TimeRange, from_micros, to_micros
 
 Selection = Callable[[DataFrame], DataFrame]
 
@@ -37,31 +36,6 @@ class DuplicateKeyError(ValueError):
     """Rows that were about to be published repeat a key."""
 
 
-@dataclass(frozen=True)
-class TableSpec:
-    """What a table holds and how it is laid out, which is the same at every size.
-
-    Of rows with equal ``keys``, the highest by the ``version`` expressions counts, and then the last written. Without
-    keys, rows only add up. Where some of the keys name a ``run``, the last write of a run replaces all its rows.
-
-    The table is partitioned by its ``group`` column, by periods of its ``time`` column, and by a hash of the column
-    ``bucketed_by``. A period has ``period_days``, or a group's ``longer_periods``. ``sorted_by_time`` suits large
-    tables: it costs a sampling pass per write, and lets a read of a few hours skip most files of their period.
-    """
-
-    name: str
-    columns: Columns
-    keys: Sequence[str] = ()
-    version: Sequence[str] = ()
-    run: Sequence[str] = ()
-    group: str | None = None
-    time: str | None = None
-    period_days: int = 7
-    longer_periods: Mapping[str, int] = field(default_factory=dict)
-    sorted_by_time: bool = False
-    bucketed_by: str | None = None
-
-
 class Slice(NamedTuple):
     """The rows of a time range, in one group or in all."""
 
@@ -71,40 +45,46 @@ class Slice(NamedTuple):
 
 @dataclass(frozen=True)
 class Pointer:
-    """A table is its revisions from ``first`` to ``last`` but the ``failed`` ones, from the times ``kept_from`` on."""
+    """A table is its ``parts``, from the times ``kept_from`` on.
+
+    ``revision`` is the last of its ``writes`` that changed rows, under the name ``batch``. The parts still show the
+    table as it was at any revision since ``traceable_from``.
+    """
 
     columns: Columns
-    first: int = 1
-    last: int = 0
-    failed: Sequence[int] = ()
+    buckets: int
+    step: int = 0
+    parts: Sequence[str] = ()
+    writes: int = 0
+    revision: int = 0
     batch: str | None = None
+    traceable_from: int = 0
     kept_from: Mapping[str, int] = field(default_factory=dict)
-    is_compact: bool = True
-
-    @property
-    def revisions(self) -> tuple[int, ...]:
-        """The numbers of the revisions that count."""
-        return tuple(number for number in range(self.first, self.last + 1) if number not in self.failed)
 
 
 @dataclass(frozen=True)
 class Written:
-    """What some revisions of a table wrote."""
+    """What the revisions ``after`` some other one wrote to a table."""
 
     table: Table
-    revisions: tuple[int, ...]
+    parts: tuple[Part, ...]
+    after: int
+
+    @property
+    def is_new(self) -> Column:
+        """Whether a row with its ``revision`` is one of these."""
+        return F.col("revision") > self.after
 
     @cached_property
     def rows(self) -> DataFrame:
         """The written rows, read from their files."""
-        return self.table.declared(self.table.scan(self.revisions))
+        return self.table.declared(self.table.scan(self.parts).where(self.is_new))
 
     @cached_property
-    def extents(self) -> list[TimeRange]:
-        """The range from the first to the last row of each period that was written to."""
-        times = F.unix_micros(self.table.spec.time)
-        periods = self.table.scan(self.revisions).groupBy("period").agg(F.min(times), F.max(times) + 1)
-        return [TimeRange(*bounds) for _, *bounds in periods.collect()]
+    def slices(self) -> list[Slice]:
+        """A few slices per group that hold all the rows."""
+        found = stretches(self.rows, self.table.spec.time, self.table.spec.group) if self.parts else {}
+        return [Slice(span, group) for group, spans in found.items() for span in spans]
 
 
 class Table:
@@ -113,207 +93,209 @@ class Table:
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
-        self.scan = lru_cache(maxsize=2)(self._scan)
         self._folder = Folder(spark, f"{root}/{spec.name}")
         self._pointers = Journal(spark, f"{self._folder.path}/_pointer")
-        self._written: set[int] = set()
-        if self._pointer.columns != dict(spec.columns):
-            raise SchemaError(f"{self._folder.path} holds {ddl(self._pointer.columns)}, not {ddl(spec.columns)}.")
+        self._unwritten = Pointer(dict(spec.columns), lasting_partitions(spark))
+        self._layouts = lru_cache(lambda buckets: Layout(spark, self._folder, spec, buckets))
+        self._own_writes: set[str] = set()
+        self.scan = lru_cache(maxsize=4)(lambda parts: self._layout.scan(parts))
+        if self.pointer.columns != dict(spec.columns):
+            raise SchemaError(f"{self._folder.path} holds {ddl(self.pointer.columns)}, not {ddl(spec.columns)}.")
 
     @property
-    def revisions(self) -> tuple[int, ...]:
-        """The numbers of the revisions that make up the table."""
-        return self._pointer.revisions
+    def pointer(self) -> Pointer:
+        """The table's present state."""
+        step, state = self._pointers.latest()
+        return Pointer(**state) if step else self._unwritten
+
+    def parts(self, slices: Sequence[Slice] = (Slice(),)) -> tuple[Part, ...]:
+        """The parts that can hold rows of the table, or of some slices, oldest first."""
+        return tuple(
+            part
+            for part in map(self._layout.part, self.pointer.parts)
+            if any(group in (None, part.group) and span.overlaps(part.span) for span, group in slices)
+        )
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        if not self._pointers.latest()[0]:
-            self._pointers.record(1, asdict(self._pointer))
+        if not (pointer := self.pointer).step:
+            self._record(pointer)
 
     def read(self, span: TimeRange = ALL_TIME, group: str | None = None) -> DataFrame:
         """The current rows, or those of a time range or group."""
         return self.declared(self.current([Slice(span, group)]))
 
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose ``bucketed_by`` value occurs in ``wanted``. Other buckets are not read."""
-        column = self.spec.bucketed_by
-        is_near = F.col("bucket").isin([bucket for (bucket,) in wanted.select(self._bucket).distinct().collect()])
-        values = wanted.select(column).distinct()
-        found = self.current([Slice()], lambda rows: rows.where(is_near).join(values, column, "left_semi"))
-        return self.declared(found)
-
-    def current(self, slices: Sequence[Slice], narrow: Selection = lambda rows: rows) -> DataFrame:
+    def current(self, slices: Sequence[Slice] = (Slice(),), narrow: Selection = lambda rows: rows) -> DataFrame:
         """Like :meth:`versions`, with just the rows that count. ``narrow`` may drop whole keys beforehand."""
-        spec, rows = self.spec, narrow(self.versions(slices))
-        if not spec.keys or len(self.revisions) < 2:
-            return rows
-        if spec.run:
-            last_writes = rows.groupBy(*spec.run).agg(F.max("revision").alias("revision"))
-            return rows.join(last_writes, [*spec.run, "revision"], "left_semi")
-        return latest(rows, spec.keys, [*map(F.expr, spec.version), "revision"])
+        return self._counting(narrow(self.versions(slices)), self.parts(slices))
 
     def versions(self, slices: Sequence[Slice]) -> DataFrame:
-        """All unexpired rows in ``slices`` with their ``revision``, and maybe rows of those periods in between."""
-        pointer, spans = self._pointer, defaultdict(list)
-        for span, group in slices:
-            spans[group].append(span)
-        rows = self.scan(pointer.revisions).where(reduce(or_, map(self._is_in, spans, spans.values()), F.lit(False)))
-        for group, cutoff in pointer.kept_from.items():
-            rows = rows.where(within(TimeRange(cutoff), self.spec.time) | ~self._is_in(group or None, [ALL_TIME]))
-        return rows
+        """All unexpired rows in ``slices`` with their ``revision``, superseded ones too."""
+        rows = self.scan(self.parts(slices)).where(self.is_in(slices) & self.is_kept)
+        return rows.select(*self.spec.columns, "revision")
 
     def declared(self, rows: DataFrame) -> DataFrame:
-        """Scanned rows without the partition columns, and without the rows that only stand for a run."""
+        """Scanned rows with just the table's columns, and without the rows that only stand for a run."""
         return (rows.dropna(subset=list(self.spec.keys)) if self.spec.run else rows).select(*self.spec.columns)
 
-    def written_after(self, revision: int) -> Written:
-        """What was written after a revision."""
-        return Written(self, tuple(number for number in self.revisions if number > revision))
+    def is_in(self, slices: Iterable[Slice]) -> Column:
+        """Whether a row lies in one of the slices."""
+        spans, tests = defaultdict(list), []
+        for span, group in slices:
+            spans[group].append(span)
+        for group, ranges in spans.items():
+            in_time = within_any(ranges, self.spec.time)
+            tests.append(in_time if group is None else (F.col(self.spec.group) == group) & in_time)
+        return reduce(or_, tests, F.lit(False))
+
+    @property
+    def is_kept(self) -> Column:
+        """Whether a row has not expired."""
+        expired = (Slice(TimeRange(end_us=cutoff), group or None) for group, cutoff in self.pointer.kept_from.items())
+        return reduce(and_, (~self.is_in([each]) for each in expired), F.lit(True))
 
     def kept_from(self, group: str | None = None) -> datetime | None:
         """The time before which the rows of the table, or of one group, have been expired."""
-        cutoff = self._pointer.kept_from.get(group or "")
+        cutoff = self.pointer.kept_from.get(group or "")
         return None if cutoff is None else from_micros(cutoff)
 
+    def written_after(self, revision: int) -> Written:
+        """What was written after a revision."""
+        is_behind = revision < self.pointer.revision
+        return Written(self, tuple(part for part in self.parts() if is_behind and part.write > revision), revision)
+
     def append(self, rows: DataFrame, batch: str | None = None) -> Written:
         """Add ``rows``, which must not repeat a key. Readers see them in place of stored rows with the same keys.
 
-        If the last write was made under the same ``batch`` name, nothing is written and that write is returned.
+        If the last change was made under the same ``batch`` name, nothing is written and that change is returned.
         """
-        state, before = self._pointers.latest()[0], self._pointer
-        if batch is not None and batch == before.batch:
-            return Written(self, (before.last,))
-        number = self._write(before, rows)
-        failed = [*before.failed, *range(before.last + 1, number)]
-        after = replace(before, last=number, failed=failed, batch=batch, is_compact=not before.revisions)
-        self._pointers.record(state + 1, asdict(after))
-        return Written(self, (number,))
+        return self._change(self.pointer, rows.drop("revision"), batch=batch)
 
     def replace_runs(self, runs: DataFrame, rows: DataFrame) -> Written:
         """Put ``rows`` in place of all that is stored for the ``runs``, also for those that have no rows now."""
         # Each run gets one more row with nothing but its name, so that an empty run supersedes the stored one too.
         return self.append(rows.unionByName(runs.toDF(*self.spec.run), allowMissingColumns=True))
 
-    def upsert(self, rows: DataFrame, by: Sequence[str] | None = None) -> None:
-        """Write the next version: ``rows``, and the stored rows that equal none of them in the keys, or in ``by``."""
-        by = list(by or self.spec.keys)
-        self._next_version(lambda: self.read().join(rows.select(*by).distinct(), by, "left_anti"), rows)
-
     def replace_groups(self, rows: DataFrame) -> None:
-        """Replace all rows of each group that occurs in ``rows``. Other groups stay, so no rows change nothing."""
-        self.upsert(rows, by=[self.spec.group])
+        """Replace all rows of each group that occurs in ``rows``. No row of another group is read or written."""
+
+        def of_same_groups(added: Sequence[Part]) -> Sequence[Part]:
+            return self.parts([Slice(group=group) for group in {part.group for part in added}])
+
+        self._change(self.pointer, rows.drop("revision"), of_same_groups)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Replace the whole table, unless the last write was made under the same ``batch`` name.
+        """Replace the whole table, unless the last change was made under the same ``batch`` name.
 
         Raises :class:`DuplicateKeyError`, and changes nothing, if a key repeats.
         """
-        state, before = self._pointers.latest()[0], self._pointer
-        if batch is not None and batch == before.batch:
-            return
-        number = self._write(before, rows)
-        copies = self.scan((number,)).groupBy(*self.spec.keys).agg(F.count("*").alias("copies"))
-        if repeated := copies.where("copies > 1").first():
-            raise DuplicateKeyError(f"{self.spec.name} would hold {repeated.asDict()}")
-        self._start_anew(state, replace(before, batch=batch), number)
+
+        def all_if_unique(added: Sequence[Part]) -> Sequence[Part]:
+            copies = self.scan(tuple(added)).groupBy(*self.spec.keys).agg(F.count("*").alias("copies"))
+            if repeated := copies.where("copies > 1").first():
+                raise DuplicateKeyError(f"{self.spec.name} would hold {repeated.asDict()}")
+            return self.parts()
+
+        self._change(self.pointer, rows.drop("revision"), all_if_unique, batch)
+
+    def upsert(self, rows: DataFrame, instead_of: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of the stored ones with their keys, or with those of ``instead_of``, a superset.
+
+        Only the partitions of those keys are written anew.
+        """
+        before, keys = self.pointer, (rows if instead_of is None else instead_of).select(*self.spec.keys)
+        labels = self.spec.partition_labels()
+        partitions = keys.select(*(labels.get(name, F.lit(None)) for name in (self.spec.group, "period")))
+        reached = set(map(tuple, partitions.toDF("group", "period").distinct().collect()))
+        parts = tuple(part for part in self.parts() if part.partition in reached)
+        staying = self._counting_in(parts).join(keys, list(self.spec.keys), "left_anti")
+        merged = staying.unionByName(rows.select(*self.spec.columns), allowMissingColumns=True)
+        self._change(before, merged, lambda _: parts)
+
+    def merge(self, parts: Sequence[Part]) -> None:
+        """Write the newest ``parts`` of some partitions as one each, without their superseded and expired rows."""
+        before = self.pointer
+        number, added = self._write(before, self._counting_in(tuple(parts)))
+        self._record(before, added, parts, writes=number, traceable_from=before.revision)
 
     def expire(self, cutoffs: Mapping[str | None, datetime]) -> None:
         """Stop reading the rows before each group's cutoff, or before that of ``None`` in all groups.
 
-        Only the pointer moves. :meth:`compact` then leaves those rows behind.
+        Only the pointer moves. It lets go of the periods that have expired whole.
         """
-        state, before = self._pointers.latest()[0], self._pointer
+        before = self.pointer
         wanted = {group or "": to_micros(cutoff) for group, cutoff in cutoffs.items()}
         kept_from = before.kept_from | {group: max(at, before.kept_from.get(group, at)) for group, at in wanted.items()}
-        if kept_from != before.kept_from:
-            self._pointers.record(state + 1, asdict(replace(before, kept_from=kept_from, is_compact=not before.last)))
 
-    def compact(self) -> None:
-        """Write the current rows as the next version, which is read without a shuffle, and sweep."""
-        if not self._pointer.is_compact:
-            self._next_version(self.read)
-        self.sweep()
+        def has_expired(part: Part) -> bool:
+            return any(not part.span.overlaps(TimeRange(kept_from.get(group))) for group in ("", part.group))
+
+        if kept_from != before.kept_from:
+            self._record(before, dropped=filter(has_expired, self.parts()), kept_from=kept_from)
 
     def sweep(self) -> None:
-        """Remove the revisions that this run wrote and that are not, or no longer, part of the table."""
-        for number in self._written - set(self.revisions):
-            self._folder.remove(_revision_folder(number))
-            self._written.remove(number)
+        """Remove the folders that this run wrote and that are not, or no longer, part of the table."""
+        for name in self._unused(self._own_writes):
+            self._folder.remove(name)
+            self._own_writes.discard(name)
 
     def obsolete_folders(self) -> list[str]:
-        """The stored revisions that are not part of the table. They are safe to delete while no job writes to it."""
-        stored = {name for name in self._folder.names() if name.startswith("revision=")}
-        return [f"{self._folder.path}/{name}" for name in sorted(stored - set(map(_revision_folder, self.revisions)))]
+        """The stored folders that are not part of the table. They are safe to delete while no job writes to it."""
+        return [f"{self._folder.path}/{name}" for name in self._unused(self._folder.matching(["write=*"]))]
 
     @property
-    def _pointer(self) -> Pointer:
-        return Pointer(**self._pointers.latest()[1] or {"columns": dict(self.spec.columns)})
+    def _layout(self) -> Layout:
+        return self._layouts(self.pointer.buckets)
+
+    def _unused(self, write_folders: Iterable[str]) -> list[str]:
+        used, unused = set(self.pointer.parts), []
+        in_use = {folder.partition("/")[0] for folder in used}
+        for name in sorted(write_folders):
+            stored = [part.folder for part in self._layout.parts_in(name)] if name in in_use else [name]
+            unused += [folder for folder in stored if folder not in used]
+        return unused
+
+    def _counting_in(self, parts: tuple[Part, ...]) -> DataFrame:
+        return self._counting(self.scan(parts).where(self.is_kept).select(*self.spec.columns, "revision"), parts)
+
+    def _counting(self, rows: DataFrame, parts: Sequence[Part]) -> DataFrame:
+        spec = self.spec
+        if not spec.keys or len({part.partition for part in parts}) == len(parts):
+            return rows
+        if spec.run:
+            last_writes = rows.groupBy(*spec.run).agg(F.max("revision").alias("revision"))
+            return rows.join(last_writes, [*spec.run, "revision"], "left_semi")
+        if spec.summed:
+            sums = [F.max("revision").alias("revision"), *(F.sum(name).alias(name) for name in spec.summed)]
+            return rows.groupBy(*spec.keys).agg(*sums).where(" OR ".join(f"`{name}` != 0" for name in spec.summed))
+        return latest(rows, spec.keys, [*map(F.expr, spec.version), "revision"])
 
-    @property
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.spec.bucketed_by), F.lit(BUCKETS))
-
-    def _period_s(self, group: str | None) -> int:
-        return self.spec.longer_periods.get(group, self.spec.period_days) * DAY_S
-
-    def _scan(self, revisions: tuple[int, ...]) -> DataFrame:
-        """The rows of some revisions, with the partition columns."""
-        partitions = {"revision": True, "period": self.spec.time, "bucket": self.spec.bucketed_by}
-        columns = {**self.spec.columns, **{name: "bigint" for name, is_used in partitions.items() if is_used}}
-        if not revisions:
-            return empty_frame(self.spark, columns)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self._folder.path)
-        return reader.parquet(*(f"{self._folder.path}/{_revision_folder(number)}" for number in revisions))
-
-    def _is_in(self, group: str | None, spans: Sequence[TimeRange]) -> Column:
-        is_in = F.lit(True) if group is None else F.col(self.spec.group) == group
-        if ALL_TIME in spans:
-            return is_in
-        if group is not None or not self.spec.longer_periods:
-            periods = {_periods_of(span, self._period_s(group) * SECOND_US) for span in spans}
-            is_in &= F.expr(" OR ".join(sorted(periods)))
-        return is_in & within(TimeRange.hull(spans), self.spec.time)
-
-    def _next_version(self, stored: Callable[[], DataFrame], added: DataFrame | None = None) -> None:
-        state, before = self._pointers.latest()[0], self._pointer
-        rows = stored() if added is None else stored().unionByName(added.select(*self.spec.columns))
-        self._start_anew(state, before, self._write(before, rows))
-
-    def _start_anew(self, state: int, before: Pointer, number: int) -> None:
-        self._pointers.record(state + 1, asdict(replace(before, first=number, last=number, failed=(), is_compact=True)))
-
-    def _write(self, before: Pointer, rows: DataFrame) -> int:
-        """Write the next revision, which no reader sees yet, and return its number."""
-        spec, number = self.spec, before.last + 1
-        while not self._folder.claim(_revision_folder(number)):
+    def _change(
+        self,
+        before: Pointer,
+        rows: DataFrame,
+        replaced_by: Callable[[Sequence[Part]], Sequence[Part]] = lambda _: (),
+        batch: str | None = None,
+    ) -> Written:
+        if batch is not None and batch == before.batch:
+            return self.written_after(before.revision - 1)
+        number, added = self._write(before, rows)
+        dropped = replaced_by(added)
+        traceable_from = number if dropped else before.traceable_from
+        self._record(before, added, dropped, writes=number, revision=number, batch=batch, traceable_from=traceable_from)
+        return Written(self, tuple(added), number - 1)
+
+    def _write(self, before: Pointer, rows: DataFrame) -> tuple[int, list[Part]]:
+        """Write parts that no reader sees yet. The number of the write is the revision of the rows that have none."""
+        number = before.writes + 1
+        while not self._folder.claim(folder := f"write={number}"):
             number += 1
-        self._written.add(number)
-
-        labels = {spec.group: F.col(spec.group)} if spec.group else {}
-        if spec.time:
-            width = F.lit(self._period_s(None))
-            for group in spec.longer_periods:
-                width = F.when(F.col(spec.group) == group, self._period_s(group)).otherwise(width)
-            labels["period"] = window_number(spec.time, width)
-        if spec.bucketed_by:
-            labels["bucket"] = self._bucket
-        typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in spec.columns.items()))
-        if spec.sorted_by_time:
-            # The columns after the time let a single crowded instant spread over several tasks.
-            order = dict.fromkeys(filter(None, (spec.group, spec.time, *(spec.keys or spec.columns))))
-            arranged = typed.withColumns(labels).repartitionByRange(*order).sortWithinPartitions(*labels, spec.time)
-        else:
-            arranged = typed.withColumns(labels).hint("rebalance", *labels)
-        # Spark's default encoding of timestamps has no statistics, so no file could be skipped by time.
-        with session_setting(arranged.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-            arranged.write.partitionBy(*labels).parquet(f"{self._folder.path}/{_revision_folder(number)}")
-        return number
-
-
-def _revision_folder(number: int) -> str:
-    return f"revision={number}"
-
-
-def _periods_of(span: TimeRange, width_us: int) -> str:
-    bounds = {">=": span.start_us, "<=": None if span.end_us is None else span.end_us - 1}
-    return " AND ".join(f"period {test} {bound // width_us}" for test, bound in bounds.items() if bound is not None)
+        self._own_writes.add(folder)
+        revision = F.coalesce("revision", F.lit(number)) if "revision" in rows.columns else F.lit(number)
+        self._layout.write(folder, rows.withColumn("revision", revision))
+        return number, self._layout.parts_in(folder)
+
+    def _record(self, before: Pointer, added: Iterable[Part] = (), dropped: Iterable[Part] = (), **changes) -> None:
+        gone = {part.folder for part in dropped}
+        parts = [*(folder for folder in before.parts if folder not in gone), *(part.folder for part in added)]
+        self._pointers.record(before.step + 1, asdict(replace(before, step=before.step + 1, parts=parts, **changes)))

@@ -1,63 +1,102 @@
-"""One alert per publication, for the moment at which it first has enough points to trend."""
+"""One alert per publication, for the moment at which it first has enough points to trend.
+
+Late writes can only move an alert earlier, so a publication's keyed state is its points up to the alert. Those are at
+most the minimum count per look-back, however busy it is. Each task thins out its writes by the same rule before they
+are shuffled, so a publication with a third of them reaches its state as a few rows per task.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from groundswell.functions.time import decay_weight, shifted, window_number
-from groundswell.operators.points import POINT_IDENTITY, latest_points
-from groundswell.schemas import POINT_KEY
 from groundswell.settings import Horizon
-from groundswell.sources.store import Store
-from groundswell.sources.tables import TableSpec
-from groundswell.streaming.batches import Batch
+from groundswell.sources.layout import TableSpec
+from groundswell.streaming.batches import StatefulJob
+from groundswell.timeline import SECOND_US
 
 ALERTS = TableSpec(
     "alerts",
     {"doi": "string", "alert_ts": "timestamp", "since_ts": "timestamp", "score": "double"},
     ["doi"],
-    bucketed_by="doi",
-)
-CANDIDATES = TableSpec(
-    "alert_candidates", {**POINT_KEY, "seq": "bigint", "score": "double"}, POINT_IDENTITY, ["seq"], bucketed_by="doi"
+    version=["-unix_micros(alert_ts)"],
+    bucketed_by=["doi"],
 )
+POINT = ("time", "seq", "score")
+STATE = "times array<bigint>, seqs array<bigint>, scores array<double>"
+ALERT = "doi string, alert_time bigint, since_time bigint, score double"
+# A task passes on what it has kept once that is so many rows.
+THINNED_ROWS = 50_000
 
 
-def candidate_points(writes: DataFrame, horizon: Horizon) -> DataFrame:
-    """The points that can ever be part of a first alert: the earliest few of each look-back-sized block of time.
+def up_to_first_alert(
+    dois: np.ndarray, times: np.ndarray, seqs: np.ndarray, horizon: Horizon
+) -> tuple[np.ndarray, np.ndarray]:
+    """The writes that are points up to their numbered DOI's first alert, in order, and which of them raise it."""
+    order = np.lexsort((seqs, times, dois))
+    is_last_write = np.append((np.diff(dois[order]) != 0) | (np.diff(times[order]) != 0), True)
+    points = order[is_last_write]
+    dois, times, places = dois[points], times[points], np.arange(len(points))
+    first_of_doi, back = np.searchsorted(dois, dois), places - horizon.min_count
+    qualifies = (back >= first_of_doi) & (times[np.maximum(back, 0)] > times - horizon.lookback_s * SECOND_US)
+    earlier_alerts = np.cumsum(qualifies) - qualifies
+    matters = earlier_alerts == earlier_alerts[first_of_doi]
+    return points[matters], qualifies[matters]
 
-    Once a block holds enough points, the last of those qualifies, and later ones cannot matter. This bounds
-    what is kept and sorted per DOI by the calendar, however busy the DOI is.
-    """
-    in_block = Window.partitionBy(window_number("ts", horizon.lookback_s), "doi").orderBy("ts")
-    numbered = latest_points(writes.select(*CANDIDATES.columns)).withColumn("place", F.row_number().over(in_block))
-    return numbered.where(F.col("place") <= horizon.min_count + 1).drop("place")
-
-
-def first_alerts(candidates: DataFrame, horizon: Horizon) -> DataFrame:
-    """Each DOI's earliest point with more than ``min_count`` points in the look-back that ends with it."""
-    ts, alert_ts, of_doi = F.col("ts"), F.col("alert_ts"), Window.partitionBy("doi")
-    return (
-        candidates.withColumn("leaves_range", shifted(ts, horizon.lookback_s))
-        .withColumn("qualifies", F.lag("leaves_range", horizon.min_count).over(of_doi.orderBy(ts)) > ts)
-        .withColumn("alert_ts", F.min(F.when(F.col("qualifies"), ts)).over(of_doi))
-        .where((ts <= alert_ts) & (alert_ts < F.col("leaves_range")))
-        .groupBy("doi", "alert_ts")
-        .agg(
-            F.min(ts).alias("since_ts"),
-            F.sum(F.col("score") * decay_weight(ts, alert_ts, horizon.decay_per_s)).alias("score"),
-        )
-    )
-
-
-def update_alerts(store: Store, batch: Batch, horizon: Horizon) -> None:
-    """Upsert the alerts that a batch of the write log affects. Late writes can move one, but never add a second.
-
-    Only the buckets of the batch's own publications are read.
+
+def _thinned(batches: Iterable[pa.RecordBatch], horizon: Horizon) -> Iterator[pa.RecordBatch]:
+    kept = []
+    for batch in filter(len, batches):
+        writes = pa.concat_batches([*kept, batch])
+        dois = writes["doi"].dictionary_encode().indices.to_numpy()
+        kept = [writes.take(up_to_first_alert(dois, writes["time"].to_numpy(), writes["seq"].to_numpy(), horizon)[0])]
+        if len(kept[0]) >= THINNED_ROWS:
+            yield kept.pop()
+    yield from kept
+
+
+def _changed_alerts(log: DataFrame, horizon: Horizon, idle_s: int | None) -> DataFrame:
+    def update(key: tuple[str], arrived: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        known = points = tuple(state.get) if state.exists else ([], [], [])
+        for writes in arrived:
+            columns = [writes[name].to_numpy() for name in POINT]
+            times, seqs, scores = (np.append(new, np.array(old, new.dtype)) for old, new in zip(points, columns))
+            kept, qualifies = up_to_first_alert(np.zeros_like(times), times, seqs, horizon)
+            points = tuple(column[kept].tolist() for column in (times, seqs, scores))
+        state.update(points)
+        if idle_s is not None:
+            state.setTimeoutTimestamp(state.getCurrentProcessingTimeMs() + 1000 * idle_s)
+        if qualifies[-1] and points != known:
+            times, scores = (column[kept[-horizon.min_count - 1 :]] for column in (times, scores))
+            score = scores @ np.exp(horizon.decay_per_s * ((times[-1] - times) / SECOND_US))
+            yield pd.DataFrame({"doi": key, "alert_time": times[-1], "since_time": times[0], "score": score})
+
+    writes = log.where("doi IS NOT NULL").select("doi", F.unix_micros("ts").alias("time"), "seq", "score")
+    writes, timeout = writes.mapInArrow(partial(_thinned, horizon=horizon), writes.schema), GroupStateTimeout.NoTimeout
+    if idle_s is not None:
+        # Time is told by when batches run. So no write is ever late, and a stream without input does not keep running.
+        writes = writes.withColumn("batch_time", F.current_timestamp()).withWatermark("batch_time", "0 seconds")
+        timeout = GroupStateTimeout.EventTimeTimeout
+    alerts = writes.groupBy("doi").applyInPandasWithState(update, ALERT, STATE, "update", timeout)
+    return alerts.select("doi", *map(F.timestamp_micros, ("alert_time", "since_time")), "score").toDF(*ALERTS.columns)
+
+
+def alerts_job(horizon: Horizon, idle_s: int | None = None) -> StatefulJob:
+    """The job that upserts the :data:`ALERTS` which the batches of a write log raise or change.
+
+    An alert is a publication's earliest point with more than ``min_count`` points in the look-back that ends with it.
+    With ``idle_s``, the state of a publication times out when it has had no write for that long. Its later writes then
+    count afresh, and can raise an alert only if that is earlier than the stored one.
     """
-    raised = store[ALERTS].matching(batch.rows).select("doi", "alert_ts")
-    candidates = candidate_points(batch.rows, horizon).join(raised, "doi", "left")
-    # An alert only ever moves earlier, so points after it need not be kept.
-    added = store[CANDIDATES].append(candidates.where("alert_ts IS NULL OR ts <= alert_ts"), batch.name)
-    store[ALERTS].append(first_alerts(store[CANDIDATES].matching(added.rows), horizon), batch.name)
+    track = partial(_changed_alerts, horizon=horizon, idle_s=idle_s)
+    return StatefulJob(track, lambda store, batch: store[ALERTS].append(batch.rows, batch.name))

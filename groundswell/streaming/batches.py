@@ -1,59 +1,74 @@
 """How the streaming jobs are wired and started.
 
-A job is a function that applies one micro-batch to a store. Its results must not depend on arrival order, so no
-watermark may drop a row, and what a job has to remember lies in the store's tables. Spark may hand over a batch
-again after a failure, so every write is keyed or is made once per batch name, and the clock is a maximum.
+A job is a function that applies one micro-batch to a store. What it has to remember lies in the store's tables, or in
+Spark's keyed state ahead of it. Spark may hand over a batch again after a failure, so every write is keyed or is made
+once per batch name, and the clock is a maximum.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from datetime import datetime, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from groundswell.jobs.tiers import compact_working_tables
+from groundswell.jobs.compaction import compact
 from groundswell.operators.points import extent
+from groundswell.runtime import lasting_partitions, materialize, session_setting
 from groundswell.sources.store import Store
+from groundswell.sources.streams import Batch, for_each_batch
 from groundswell.sources.tables import Table
 from groundswell.timeline import SECOND_US, TimeRange, floor_time, from_micros
 
 NEWEST_ARRIVAL = "newest_arrival"
-# Every batch appends to its tables. They are compacted once per so many batches, a day at one every three minutes.
-BATCHES_PER_COMPACTION = 480
+# Every batch appends to its tables. They are compacted once per so many batches, an hour at one every three minutes.
+BATCHES_PER_COMPACTION = 20
+# State lies on disk, so it need not fit the executors' memory, and a batch uploads only what it has changed.
+STATE_SETTINGS = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+}
 
+Job = Callable[[Store, Batch], object]
 
-class Batch(NamedTuple):
-    """The rows of a micro-batch, and a name that only a replay of this batch shares."""
 
-    rows: DataFrame
-    name: str
+class StatefulJob(NamedTuple):
+    """A job behind keyed state: ``track`` turns a stream into the rows that change, and ``publish`` stores those."""
 
+    track: Callable[[DataFrame], DataFrame]
+    publish: Job
+    output_mode: str = "update"
 
-Job = Callable[[Store, Batch], object]
+
+def _apply(store: Store, job: Job, batch: Batch) -> None:
+    # What the previous batch superseded has stayed until now for the sake of readers in flight.
+    store.sweep()
+    job(store, batch)
+    if (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
+        compact(store)
 
 
 def start(
-    stream: DataFrame, store: Store, job: Job, restart_folder: str, interval_s: int | None = None
+    stream: DataFrame, store: Store, job: Job | StatefulJob, restart_folder: str, interval_s: int | None = None
 ) -> StreamingQuery:
     """Start or resume a job. Without an interval it works through what has arrived and then stops."""
-
-    def handle(rows: DataFrame, number: int) -> None:
-        query = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # What the previous batch superseded has stayed until now for the sake of readers in flight.
-        store.sweep()
-        # Batch numbers go on across restarts. The mark spares a replayed batch, which must find its own writes.
-        compacted_before = f"compacted_before_batch.{query}"
-        if number % BATCHES_PER_COMPACTION == 0 and number > (store.position(compacted_before) or 0):
-            compact_working_tables(store)
-            store.advance({compacted_before: number})
-        job(store, Batch(rows, f"{query}/{number}"))
-
-    trigger = {"availableNow": True} if interval_s is None else {"processingTime": f"{interval_s} seconds"}
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", restart_folder)
-    return writer.trigger(**trigger).start()
+    if not isinstance(job, StatefulJob):
+        return for_each_batch(stream, partial(_apply, store, job), restart_folder, interval_s)
+
+    def publish(batch: Batch) -> None:
+        # Spark advances its state by computing the batch. That must happen once, even if a replay writes nothing.
+        _apply(store, job.publish, batch._replace(rows=materialize(batch.rows)))
+
+    settings = {f"spark.sql.streaming.stateStore.{key}": value for key, value in STATE_SETTINGS.items()}
+    settings["spark.sql.shuffle.partitions"] = str(lasting_partitions(store.spark))
+    with ExitStack() as changed:
+        for key, value in settings.items():
+            changed.enter_context(session_setting(store.spark, key, value))
+        return for_each_batch(job.track(stream), publish, restart_folder, interval_s, job.output_mode)
 
 
 def forget(table: Table, batch_times: TimeRange, remember_s: int | None) -> None:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from groundswell.functions.time import seconds_between, window_start, within
 from groundswell.operators.events import parsed_once
+from groundswell.sources.layout import TableSpec
 from groundswell.sources.store import Store
-from groundswell.sources.tables import Slice, TableSpec
-from groundswell.streaming.batches import Batch, forget
+from groundswell.sources.streams import Batch
+from groundswell.streaming.batches import forget
 from groundswell.timeline import MINUTE_S, TimeRange
 
 HEALTH_WINDOW_S = 10 * MINUTE_S
@@ -66,8 +67,8 @@ def update_health(store: Store, batch: Batch, window_s: int = HEALTH_WINDOW_S, r
     come for them go to :data:`LATE_RECEIPTS`.
     """
     filed = store[RECEIPTS].append(receipts(batch.rows, window_s), batch.name)
-    reached, remembered = TimeRange.hull(filed.extents), TimeRange.since(store[RECEIPTS].kept_from())
-    if filed.extents and reached & remembered != reached:
+    reached, remembered = TimeRange.hull(span for span, _ in filed.slices), TimeRange.since(store[RECEIPTS].kept_from())
+    if filed.slices and reached & remembered != reached:
         store[LATE_RECEIPTS].append(filed.rows.where(~within(remembered, "window_start")), batch.name)
-    store[HEALTH].append(window_health(store[RECEIPTS].current([Slice(span) for span in filed.extents])), batch.name)
+    store[HEALTH].append(window_health(store[RECEIPTS].current(filed.slices)), batch.name)
     forget(store[RECEIPTS], reached, remember_s)

@@ -11,25 +11,20 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from groundswell.functions.time import seconds_between, within
+from groundswell.functions.time import seconds_between
 from groundswell.jobs.ingest import log_writes, set_aside
-from groundswell.operators.points import extent
 from groundswell.operators.rollup import TIER_AGGREGATES, as_tier_fields
-from groundswell.runtime import materialize, session_setting
 from groundswell.schemas import POINT_KEY, TIER_FIELDS
-from groundswell.settings import ROLLUP_INTERVAL_S
-from groundswell.sources.files import Journal
+from groundswell.settings import ROLLUP_INTERVAL_S, TODAY
+from groundswell.sources.layout import TableSpec
 from groundswell.sources.store import Store
-from groundswell.sources.tables import TableSpec
-from groundswell.streaming.batches import Batch, start
-from groundswell.timeline import SECOND_US, TimeRange
+from groundswell.sources.streams import Batch
+from groundswell.streaming.batches import StatefulJob
+from groundswell.streaming.watermarks import results_and_writes, with_writes
 
 # Each window is emitted once, so the table needs no keys.
 LIVE_WINDOWS = TableSpec("live_windows", {**POINT_KEY, **dict.fromkeys(TIER_FIELDS, "double")}, time="ts")
-# Keeps state on disk, so a large backlog in one batch does not fill the executors' memory.
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _unfit(delay_s: int) -> Column:
@@ -43,61 +38,29 @@ def _unfit(delay_s: int) -> Column:
     return unplaced.when(lag < 0, "early").when(lag >= delay_s, "late")
 
 
-def watermarked_windows(log: DataFrame, every_s: int, delay_s: int) -> DataFrame:
-    """Roll the punctual writes of a stream up into windows, each emitted ``delay_s`` behind the newest post."""
-    return (
-        as_tier_fields(log.where(F.isnull(_unfit(delay_s))))
-        .withWatermark("ts", f"{delay_s} seconds")
-        .groupBy("doi", "ts")
+def _windows_and_writes(log: DataFrame, every_s: int, delay_s: int) -> DataFrame:
+    punctual = as_tier_fields(log.where(F.isnull(_unfit(delay_s)))).withWatermark("ts", f"{delay_s} seconds")
+    windows = (
+        punctual.groupBy("doi", "ts")
         .agg(*(F.max_by(field, "seq").alias(field) for field in TIER_FIELDS))
         .groupBy("doi", F.window("ts", f"{every_s} seconds"))
         .agg(*(aggregate(F.col(field)).alias(field) for field, aggregate in TIER_AGGREGATES.items()))
         .select("doi", F.col("window.end").alias("ts"), *TIER_FIELDS)
     )
-
-
-def _refused_times(store: Store, batch: str, posts: TimeRange, delay_s: int) -> TimeRange:
-    """The times of which Spark's state refused this batch's writes, and a note of the watermark after the batch.
-
-    Spark keeps the watermark in milliseconds, and refuses by the one with which it began the previous batch.
-    """
-    journal = Journal(store.spark, f"{store.root}/{LIVE_WINDOWS.name}/_watermarks")
-    step, noted = journal.latest()
-    watermarks = noted.get("watermarks", [0, 0, 0])
-    if noted.get("batch") != batch:
-        watermarks = [*watermarks[1:], max(watermarks[-1], (posts.end_us - 1) // 1000 * 1000 - delay_s * SECOND_US)]
-        journal.record(step + 1, {"batch": batch, "watermarks": watermarks})
-    return TimeRange(end_us=watermarks[0] + 1)
+    return with_writes(windows, log_writes(log), punctual, "ts")
 
 
 def _store_batch(store: Store, batch: Batch, delay_s: int) -> None:
-    # Spark advances its state only by computing the batch, so that must happen even if a replay writes nothing.
-    rows = materialize(batch.rows)
-    writes, unfit = rows.where("write IS NOT NULL").select("write.*"), _unfit(delay_s)
-    refused = _refused_times(store, batch.name, extent(writes.where(F.isnull(unfit)), "ts"), delay_s)
-    reason = F.coalesce(unfit, F.when(within(refused), "behind_watermark"))
+    windows, writes = results_and_writes(batch.rows, "ts")
+    reason = F.coalesce(_unfit(delay_s), F.when(F.col("is_refused"), "behind_watermark"))
     set_aside(store, writes.where(F.isnotnull(reason)), reason, batch.name)
-    store[LIVE_WINDOWS].append(rows.where("closed IS NOT NULL").select("closed.*"), batch.name)
+    store[LIVE_WINDOWS].append(windows, batch.name)
 
 
-def start_live_windows(
-    log: DataFrame,
-    store: Store,
-    restart_folder: str,
-    state_partitions: int,
-    interval_s: int | None = None,
-    delay_s: int = ROLLUP_INTERVAL_S,
-) -> StreamingQuery:
-    """Start or resume writing the closed windows of the finest rolled-up tier to :data:`LIVE_WINDOWS`.
+def live_windows_job(every_s: int = TODAY.tier.grain_s, delay_s: int = ROLLUP_INTERVAL_S) -> StatefulJob:
+    """The job that writes each window of a log to :data:`LIVE_WINDOWS`, ``delay_s`` behind the newest punctual post.
 
     Every write that counts in no window is set aside with its reason.
-
-    Spark fixes ``state_partitions`` at the first start and never merges small ones; about one per core is right.
     """
-    windows = watermarked_windows(log, store.rolled_tiers[0].grain_s, delay_s).select(F.struct("*").alias("closed"))
-    both = windows.unionByName(log_writes(log).select(F.struct("*").alias("write")), allowMissingColumns=True)
-    with (
-        session_setting(store.spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE),
-        session_setting(store.spark, "spark.sql.shuffle.partitions", str(state_partitions)),
-    ):
-        return start(both, store, partial(_store_batch, delay_s=delay_s), restart_folder, interval_s)
+    track = partial(_windows_and_writes, every_s=every_s, delay_s=delay_s)
+    return StatefulJob(track, partial(_store_batch, delay_s=delay_s), output_mode="append")

@@ -1,7 +1,7 @@
 """Streaming jobs that refresh KPIs, trends and the topic table after each batch, at the stream's clock.
 
-Medians and fitted forecasts cannot be merged batch by batch, and a sliding year would copy each row into
-hundreds of windows of state. So each refresh is the batch job, run on the stored tiers.
+KPIs and rankings come from running :mod:`~groundswell.jobs.totals`, so they cost what a batch has changed. Medians and
+fitted forecasts cannot be merged batch by batch; they are the batch job, run for the horizons that have news.
 """
 
 from __future__ import annotations
@@ -13,15 +13,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from groundswell.jobs import ingest, publish, tiers
+from groundswell.jobs import ingest, publish, tiers, totals
 from groundswell.jobs.worker import open_store
-from groundswell.operators.trends import trend_scores
+from groundswell.operators.lookback import runs_of
 from groundswell.runtime import concurrently
 from groundswell.settings import COVID, DIGEST_TIME, Topic
 from groundswell.sources.inputs import Inputs
-from groundswell.sources.store import TOPIC_CHART, Store
-from groundswell.sources.streams import MAX_BATCH_BYTES, folder_stream
-from groundswell.streaming.batches import Batch, clock, note_arrivals, start
+from groundswell.sources.store import KPIS, TOPIC_CHART, Store
+from groundswell.sources.streams import MAX_BATCH_BYTES, Batch, folder_stream
+from groundswell.streaming.batches import clock, note_arrivals, start
 from groundswell.streaming.tiers import ingest_messages, update_tiers
 from groundswell.timeline import HOUR_S, floor_time
 
@@ -34,7 +34,7 @@ def update_kpis(store: Store, batch: Batch) -> None:
         lambda: note_arrivals(store, batch.rows, "written_at"),
     )
     if now := clock(store):
-        publish.publish_kpis(store, store.lookback(now))
+        store[KPIS].replace_runs(runs_of(store.spark, store.horizons, [now]), totals.current_kpis(store, now))
 
 
 def update_current_trends(store: Store, batch: Batch) -> None:
@@ -60,7 +60,7 @@ def _take_in_messages(store: Store, batch: Batch) -> datetime | None:
 def update_leaderboard(store: Store, batch: Batch, inputs: Inputs, topic: Topic = COVID) -> None:
     """Take in a batch of messages, rank all horizons anew and replace the topic's chart of ranks and scores."""
     if now := _take_in_messages(store, batch):
-        publish.refresh_topic_table(store, trend_scores(store.lookback(now)), inputs, topic, TOPIC_CHART)
+        publish.refresh_topic_table(store, totals.current_scores(store, now), inputs, [topic], TOPIC_CHART)
 
 
 def update_everything(store: Store, batch: Batch, inputs: Inputs, topic: Topic = COVID) -> None:
@@ -77,11 +77,11 @@ def update_everything(store: Store, batch: Batch, inputs: Inputs, topic: Topic =
     lookback = store.lookback(now, due).materialized()
     publish.publish_kpis(store, lookback)
     publish.publish_trends(store, lookback, inputs.database)
-    publish.publish_topic(store, inputs, topic)
+    publish.publish_topics(store, inputs, [topic])
     store.advance({marks[horizon]: now for horizon in due})
     if now.time() >= DIGEST_TIME:
-        publish.post_daily_digest(store, inputs, now, topic)
-    tiers.expire_and_compact_daily(store, floor_time(now, HOUR_S))
+        publish.post_daily_digest(store, inputs, now, [topic])
+    tiers.expire(store, floor_time(now, HOUR_S))
 
 
 def start_worker(

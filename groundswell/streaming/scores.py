@@ -1,70 +1,79 @@
-"""A running time-decayed score per publication, which never rereads the writes that it has counted."""
+"""A running time-decayed score per publication, in Spark's keyed state.
+
+Spark remembers the writes that it has counted and a sum per publication, and emits just the sums that a batch changes.
+Sums are taken on the map side first, so a publication with a third of the writes reaches its state as a few rows.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundswell.functions.time import decay_weight, window_end, within
+from groundswell.functions.time import decay_weight, era_end
 from groundswell.jobs.ingest import log_writes, set_aside
-from groundswell.operators.points import extent
-from groundswell.runtime import materialize
+from groundswell.sources.layout import TableSpec
 from groundswell.sources.store import Store
-from groundswell.sources.tables import TableSpec
-from groundswell.streaming.batches import Batch, forget
-from groundswell.timeline import DAY_S, TimeRange
-
-RUNNING_SCORES = TableSpec(
-    "running_scores",
-    {"doi": "string", "writes": "bigint", "last_ts": "timestamp", "score": "double"},
-    ["doi"],
-    bucketed_by="doi",
-)
-COUNTED_WRITES = TableSpec(
-    "counted_writes", {"seq": "bigint", "written_at": "timestamp"}, time="written_at", sorted_by_time=True
-)
-
-# Within one era a weight falls by at most e ** -100, which leaves a double most of its range.
-ERA_EXPONENT = 100
-LONGEST_ERA_S = 3650 * DAY_S
+from groundswell.sources.streams import Batch
+from groundswell.streaming.batches import StatefulJob
+from groundswell.streaming.watermarks import results_and_writes, with_writes
 
+# A score is decayed to the end of its era of some weeks, since no single instant suits all times.
+ERA_SCORES = TableSpec(
+    "era_scores",
+    {"doi": "string", "era": "timestamp", "writes": "bigint", "last_ts": "timestamp", "score": "double"},
+    ["doi", "era"],
+    bucketed_by=["doi"],
+)
 
-def add_writes(scores: DataFrame, writes: DataFrame, decay_per_s: float) -> DataFrame:
-    """Add ``writes`` to running ``scores``, each of which is decayed to its publication's ``last_ts``.
 
-    Decayed to a fixed instant, scores simply add up, so a busy DOI is combined on the map side. No single
-    instant suits all times, so writes are summed per era of some weeks, and the few sums are aged afterwards.
-    """
-    era_end = window_end("ts", int(ERA_EXPONENT / max(-decay_per_s, ERA_EXPONENT / LONGEST_ERA_S)))
-    per_era = writes.groupBy("doi", era_end.alias("valued_at")).agg(
-        F.count("*").alias("writes"),
-        F.max("ts").alias("last_ts"),
-        F.sum(F.col("score") * decay_weight("ts", era_end, decay_per_s)).alias("score"),
-    )
+def _changed_scores(writes: DataFrame, decay_per_s: float) -> DataFrame:
+    distinct = writes.select("seq", "written_at", "doi", "ts", "score").dropDuplicates(["seq", "written_at"])
     return (
-        per_era.unionByName(scores.withColumn("valued_at", F.col("last_ts")))
-        .withColumn("last_ts", F.max("last_ts").over(Window.partitionBy("doi")))
-        .groupBy("doi", "last_ts")
+        distinct.withColumn("era", era_end("ts", decay_per_s))
+        .groupBy("doi", "era")
         .agg(
-            F.sum("writes").alias("writes"),
-            F.sum(F.col("score") * decay_weight("valued_at", "last_ts", decay_per_s)).alias("score"),
+            F.count("*").alias("writes"),
+            F.max("ts").alias("last_ts"),
+            F.sum(F.col("score") * decay_weight("ts", "era", decay_per_s)).alias("score"),
         )
     )
 
 
-def update_running_scores(store: Store, batch: Batch, decay_per_s: float, remember_s: int | None = None) -> None:
-    """Publish the scores that a batch of the write log changes. Only the buckets of its publications are read.
+def _with_bounded_memory(log: DataFrame, decay_per_s: float, remember_s: int) -> DataFrame:
+    writes = log.where("doi IS NOT NULL")
+    timed = writes.withWatermark("written_at", f"{remember_s} seconds")
+    return with_writes(_changed_scores(timed, decay_per_s), log_writes(writes), timed, "written_at")
+
 
-    A repeat of a write may come at any time, so counted writes are kept in a table rather than in streaming
-    state. A repeat has the same ``written_at``, so only the batch's own stretch of that table is read. With
-    ``remember_s`` that table is bounded, and a write that is delivered later than that is set aside.
+def _publish(store: Store, batch: Batch) -> None:
+    store[ERA_SCORES].append(batch.rows, batch.name)
+
+
+def _publish_and_set_aside(store: Store, batch: Batch) -> None:
+    scores, writes = results_and_writes(batch.rows, "written_at")
+    set_aside(store, writes.where("is_refused"), F.lit("too_old"), batch.name)
+    _publish(store, batch._replace(rows=scores))
+
+
+def running_scores_job(decay_per_s: float, remember_s: int | None = None) -> StatefulJob:
+    """The job that counts every distinct write of a log with a DOI, and upserts the changed :data:`ERA_SCORES`.
+
+    A repeat may come at any time, so by default every write is remembered. With ``remember_s`` one times out that long
+    behind the newest ``written_at``, and a write that is delivered later than that is set aside.
     """
-    is_remembered = within(TimeRange.since(store[COUNTED_WRITES].kept_from()), "written_at")
-    set_aside(store, log_writes(batch.rows.where(~is_remembered)), F.lit("too_old"), batch.name)
-    writes = batch.rows.where(is_remembered & F.isnotnull("doi")).select("seq", "written_at", "doi", "ts", "score")
-    arrivals = extent(writes, "written_at")
-    new = materialize(writes.distinct().join(store[COUNTED_WRITES].read(arrivals), "seq", "left_anti"))
-    # In this order: a replay finds the same new writes for as long as the scores may lack them.
-    store[RUNNING_SCORES].append(add_writes(store[RUNNING_SCORES].matching(new), new, decay_per_s), batch.name)
-    store[COUNTED_WRITES].append(new, batch.name)
-    forget(store[COUNTED_WRITES], arrivals, remember_s)
+    if remember_s is None:
+        return StatefulJob(lambda log: _changed_scores(log.where("doi IS NOT NULL"), decay_per_s), _publish)
+    track = partial(_with_bounded_memory, decay_per_s=decay_per_s, remember_s=remember_s)
+    return StatefulJob(track, _publish_and_set_aside)
+
+
+def read_running_scores(store: Store, decay_per_s: float) -> DataFrame:
+    """``(doi, writes, last_ts, score)``, with the score decayed to the publication's last post. It takes no shuffle."""
+    eras = store[ERA_SCORES].read().withColumn("last_ts", F.max("last_ts").over(Window.partitionBy("doi")))
+    return eras.groupBy("doi").agg(
+        F.sum("writes").alias("writes"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum(F.col("score") * decay_weight("era", "last_ts", decay_per_s)).alias("score"),
+    )

@@ -12,7 +12,8 @@ from groundswell.operators.rollup import downsample, in_tier, rollup_deadline
 from groundswell.runtime import concurrently
 from groundswell.settings import ROLLUP_GRACE_S, ROLLUP_INTERVAL_S
 from groundswell.sources.store import RAW_TIER, ROLLED_TIERS, Store
-from groundswell.streaming.batches import NEWEST_ARRIVAL, Batch, note_arrivals
+from groundswell.sources.streams import Batch
+from groundswell.streaming.batches import NEWEST_ARRIVAL, note_arrivals
 from groundswell.timeline import TimeRange, floor_time, from_micros
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from itertools import pairwise
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 SECOND_US = 1_000_000
@@ -64,6 +65,14 @@ class TimeRange:
         starts, ends = [r.start_us for r in ranges], [r.end_us for r in ranges]
         return cls(None if None in starts else min(starts, default=0), None if None in ends else max(ends, default=0))
 
+    @classmethod
+    def covering(cls, ranges: Iterable[TimeRange], at_most: int) -> list[TimeRange]:
+        """Cover closed ``ranges`` that do not overlap by ``at_most`` so many, leaving out the widest gaps."""
+        ranges = sorted(ranges, key=lambda r: r.start_us)
+        by_gap = sorted(range(1, len(ranges)), key=lambda at: ranges[at - 1].end_us - ranges[at].start_us)
+        cuts = [0, *sorted(by_gap[: at_most - 1]), len(ranges)]
+        return [cls.hull(ranges[start:end]) for start, end in pairwise(cuts) if start < end]
+
     def __and__(self, other: TimeRange) -> TimeRange:
         starts = [r.start_us for r in (self, other) if r.start_us is not None]
         ends = [r.end_us for r in (self, other) if r.end_us is not None]
@@ -78,6 +87,11 @@ class TimeRange:
         """Whether some instant lies in both ranges."""
         return not (self & other).is_empty
 
+    def rounded_up(self, width_s: int) -> TimeRange:
+        """The range with the same stamps of windows of ``width_s`` whose bounds are such stamps themselves."""
+        width = width_s * SECOND_US
+        return TimeRange(*(None if bound is None else bound + -bound % width for bound in (self.start_us, self.end_us)))
+
     def before_rollup(self, *grains_s: int) -> TimeRange:
         """The times of the rows that end up stamped in this range once rolled up through ``grains_s``."""
         bounds = (self.start_us, self.end_us)
