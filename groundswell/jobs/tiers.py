@@ -87,21 +87,10 @@ def _sources(
     return points, narrowed(table.versions(slices), store.rolled_tiers) if table.parts(slices) else None
 
 
-def _revise(
-    store: Store,
-    stamps: Mapping[Tier, Sequence[TimeRange]],
-    is_new_point: Column,
-    is_revised: Column,
-    above: DataFrame | None = None,
-) -> Written:
-    """Recompute each tier's windows at ``stamps`` from its source, and append those that are revised.
-
-    ``is_new_point`` and ``is_revised`` are as in :func:`~groundswell.operators.rollup.revise_cascade`.
-    """
-    points, stored = _sources(store, stamps, above)
-    intact = store.intact_stamps()
-    revised = {tier: is_revised & within(TimeRange.hull(stamps[tier]) & intact[tier]) for tier in store.rolled_tiers}
-    return store[ROLLED_TIERS].append(revise_cascade(points.withColumn("is_new", is_new_point), stored, revised))
+def _revise(store: Store, points: DataFrame, stored: DataFrame | None, revised: Mapping[Tier, Column]) -> Written:
+    """Append the result of :func:`~groundswell.operators.rollup.revise_cascade`, for the windows that are intact."""
+    intact = {tier: revised[tier] & within(stamps) for tier, stamps in store.intact_stamps().items()}
+    return store[ROLLED_TIERS].append(revise_cascade(points, stored, intact))
 
 
 def _stamps_above(store: Store, spans: Sequence[TimeRange]) -> dict[Tier, list[TimeRange]]:
@@ -110,7 +99,9 @@ def _stamps_above(store: Store, spans: Sequence[TimeRange]) -> dict[Tier, list[T
 
 def recompute(store: Store, stamps: Stamps) -> Written:
     """Recompute and store the given stamps of every rolled-up tier from the stored tier before it."""
-    return _revise(store, {tier: [span] for tier, span in stamps.items()}, F.lit(True), F.lit(True))
+    points, stored = _sources(store, {tier: [span] for tier, span in stamps.items()})
+    revised = {tier: within(span) for tier, span in stamps.items()}
+    return _revise(store, points.withColumn("is_new", F.lit(True)), stored, revised)
 
 
 def rebuild(store: Store) -> Written:
@@ -158,16 +149,19 @@ def repair(store: Store, written: Written) -> Written:
     up. A window whose source rows have partly expired keeps its value.
     """
     stamps = _stamps_above(store, [span for span, _ in written.slices])
-    above = written.rows if store[ROLLED_TIERS].parts() else None
-    return _revise(store, stamps, written.is_new, F.col("is_new"), above)
+    points, stored = _sources(store, stamps, above=written.rows)
+    revised = dict.fromkeys(store.rolled_tiers, F.col("is_new"))
+    return _revise(store, points.withColumn("is_new", written.is_new), stored, revised)
 
 
 def roll_up_new(store: Store) -> None:
     """Revise the windows above whatever the raw tier has received since this last ran. Nothing new costs nothing."""
     reached, new = store[RAW_TIER].pointer.revision, store[RAW_TIER].written_after(store.position(ROLLED_UP) or 0)
-    if new.parts:
+    if new.parts and store[ROLLED_TIERS].parts():
         repair(store, new)
         store.advance({ROLLED_UP: reached})
+    elif new.parts:
+        rebuild(store)
 
 
 def repair_and_report(store: Store, written: Written) -> DataFrame:

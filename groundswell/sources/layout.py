@@ -112,11 +112,13 @@ class Layout:
         """The parts that are stored of one write."""
         return list(map(self.part, self._folder.matching([write_folder, *(f"{name}=*" for name in self._labels)])))
 
-    def write(self, write_folder: str, rows: DataFrame) -> None:
+    def write(self, write_folder: str, rows: DataFrame, revision: Column) -> None:
         """Write rows to a new folder."""
         spec, path = self._spec, f"{self._folder.path}/{write_folder}"
         columns = self._stored | self._labels
-        labelled = rows.withColumns(spec.partition_labels())
+        # The revision is added behind the shuffle, so that the code which makes the rows is compiled only once.
+        dealt = rows.repartition(self._buckets, *spec.bucketed_by) if spec.bucketed_by else rows
+        labelled = dealt.withColumns({**spec.partition_labels(), "revision": revision})
         typed = labelled.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()))
         # Spark's default encoding of timestamps has no statistics, so nothing could be skipped by time.
         with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
@@ -127,7 +129,7 @@ class Layout:
                 return
             name = self._external_table(path, self._labels)
             try:
-                typed.repartition(self._buckets, *spec.bucketed_by).write.insertInto(name)
+                typed.write.insertInto(name)
             finally:
                 self._spark.sql(f"DROP TABLE {name}")
 

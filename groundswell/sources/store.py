@@ -15,7 +15,7 @@ from groundswell import schemas
 from groundswell.operators.lookback import RUN, Lookback, RunTimes, stamps_read
 from groundswell.operators.points import POINT_IDENTITY
 from groundswell.operators.rollup import TIER_ROW, Stamps, as_tier_fields, in_tier
-from groundswell.runtime import union_all
+from groundswell.runtime import concurrently, union_all
 from groundswell.settings import HORIZONS, Horizon, tiers_of
 from groundswell.sources.files import Journal
 from groundswell.sources.layout import TableSpec
@@ -108,8 +108,7 @@ class Store:
 
     def create_tables(self) -> None:
         """Create the standard tables that are missing and keep those that exist."""
-        for spec in STANDARD_TABLES:
-            self[spec].create()
+        concurrently(self.spark, *(self[spec].create for spec in STANDARD_TABLES))
 
     @property
     def opened_tables(self) -> list[Table]:

@@ -292,7 +292,7 @@ class Table:
             number += 1
         self._own_writes.add(folder)
         revision = F.coalesce("revision", F.lit(number)) if "revision" in rows.columns else F.lit(number)
-        self._layout.write(folder, rows.withColumn("revision", revision))
+        self._layout.write(folder, rows, revision)
         return number, self._layout.parts_in(folder)
 
     def _record(self, before: Pointer, added: Iterable[Part] = (), dropped: Iterable[Part] = (), **changes) -> None:

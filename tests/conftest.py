@@ -3,7 +3,7 @@
 import pytest
 
 from groundswell.operators.skew import ROWS_PER_TASK_SETTING
-from groundswell.runtime import build_session
+from groundswell.runtime import LASTING_PARTITIONS_SETTING, build_session
 from groundswell.sources.store import Store
 from tests.awkward import write_awkward_tables
 
@@ -15,7 +15,10 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Queries on a few rows end before the optimising compiler could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            LASTING_PARTITIONS_SETTING: "3",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
         }

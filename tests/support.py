@@ -72,6 +72,39 @@ def files_read(rows: DataFrame) -> int:
     return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in scans)
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The plan that Spark ends up running for a frame."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute a frame, and count the rows that its file scans deliver."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        return sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def stored_rows(files) -> int:
+    """The number of rows in those of some files that are Parquet."""
+    return sum(pq.read_metadata(file).num_rows for file in files if file.endswith(".parquet"))
+
+
+def stop(*_, **__):
+    """Stands in for a step at which a job is interrupted."""
+    raise InterruptedError
+
+
 def write(seq: int, doi: str | None, ts: datetime, score: float = 1.0, **fields) -> dict:
     """A row of the write log, written one second after its post unless ``written_at`` says otherwise."""
     usual = {"contains_abstract_raw": 0.25, "sentiment_raw": -0.5, "followers": 120, "length": 140, "questions": 1}

@@ -1,56 +1,102 @@
-"""When recurring jobs compact, and which tables they leave alone."""
+"""What a compaction copies, what it leaves alone, and when recurring jobs make one."""
 
 from datetime import timedelta
 
-import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
-from groundswell.jobs import ingest, publish, tiers
-from groundswell.schemas import INPUTS, ddl
-from groundswell.sources.store import HISTORY, RAW_TIER, SET_ASIDE_WRITES, Store
+from groundswell.jobs import ingest, tiers
+from groundswell.jobs.compaction import Size, compact, storage_use, worth_merging
+from groundswell.schemas import INPUTS
+from groundswell.sources.store import RAW_TIER, ROLLED_TIERS, Store
+from groundswell.sources.streams import folder_stream
 from groundswell.streaming import batches
-from tests.support import NOW, ago, arrow_table, current_lookback, frame, posts, rows_of, write
+from tests.support import NOW, ago, files_below, frame, rows_of, save_table, stored_rows, write
 
 
-def test_the_daily_compaction_copies_no_ledger_but_one_on_request_does(spark, store):
-    def revisions():
-        return [len(store[table].revisions) for table in (RAW_TIER, HISTORY, SET_ASIDE_WRITES)]
+@pytest.mark.parametrize(
+    ("sizes", "thrifty", "thorough"),
+    [
+        ([(100, 0)], 0, 0),
+        ([(100, 1)], 0, 1),
+        ([(50, 50)], 1, 1),
+        ([(100, 0), (1, 0)], 0, 2),
+        ([(100, 0), (1, 0), (1, 0)], 2, 3),
+        ([(100, 0), (60, 0), (40, 0)], 3, 3),
+        ([(0, 0), (0, 0)], 2, 2),
+    ],
+)
+def test_a_part_is_copied_once_newer_and_expired_rows_match_its_own(sizes, thrifty, thorough):
+    sizes = [Size(*size) for size in sizes]
+    assert (worth_merging(sizes), worth_merging(sizes, thorough=True)) == (thrifty, thorough)
 
-    for run in (1, 2):
-        log = frame(spark, "raw_points", [write(run, "a", ago(minutes=run)), write(10 + run, None, NOW)])
-        ingest.store_writes(store, ingest.log_writes(log))
-        publish.record_trends(store, current_lookback(spark, posts("a", [1, 2]), NOW + timedelta(minutes=run)))
-    tiers.expire_and_compact_daily(store, NOW)
-    assert revisions() == [1, 2, 2]
-    tiers.compact(store)
-    assert revisions() == [1, 1, 1]
-    assert [store[table].read().count() for table in (RAW_TIER, HISTORY, SET_ASIDE_WRITES)] == [2, 2, 2]
 
+@given(st.lists(st.integers(1, 1000), min_size=1, max_size=300))
+def test_parts_and_copies_stay_logarithmic(appends):
+    parts, copied = [], 0
+    for rows in appends:
+        parts.append(rows)
+        if merged := worth_merging(list(map(Size, parts))):
+            parts[-merged:] = [sum(parts[-merged:])]
+            copied += parts[-1]
+    assert len(parts) <= sum(appends).bit_length() and copied <= sum(appends) * sum(appends).bit_length()
 
-def test_a_stream_that_is_started_for_every_batch_compacts_but_not_before_a_replay(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
-    inbox, seen = tmp_path / "inbox", []
+
+def test_a_run_with_little_input_writes_little_and_copies_no_old_period(spark, store, tmp_path):
+    def run(name, rows, as_of):
+        save_table(tmp_path / "inbox", name, rows, INPUTS["raw_points"])
+        before, own = files_below(store.root), Store(spark, store.root)
+        tiers.upkeep(own, str(tmp_path / "inbox"), as_of)
+        return stored_rows(files_below(store.root) - before), storage_use(own)
+
+    (tmp_path / "inbox").mkdir()
+    backlog = [write(seq, f"d{seq % 50}", ago(seconds=1.006**seq)) for seq in range(3000)]
+    first_rows, _ = run("backlog", backlog, NOW)
+    history = set(store[ROLLED_TIERS].parts())
+    later_rows, use = run("little", [write(9000, "d1", NOW)], NOW + timedelta(minutes=5))
+    assert first_rows > 3000 and later_rows == len(store.tiers)
+    assert history < set(store[ROLLED_TIERS].parts()) and use.live > 0 and use.obsolete == 0
+
+
+def test_a_cycle_compacts_hourly_but_not_at_first_and_that_makes_no_point_new_again(spark, store):
+    parts = []
+    for seq, minutes in enumerate([0, 30, 60]):
+        for copy in (0, 10):
+            ingest.store_writes(store, ingest.log_writes(frame(spark, "raw_points", [write(seq + copy, "a", NOW)])))
+        tiers.expire_and_compact_hourly(store, NOW + timedelta(minutes=minutes))
+        parts.append(len(store[RAW_TIER].parts()))
+    finished = files_below(store.root)
+    tiers.roll_up_new(store)
+    compact(store, thorough=True)
+    assert parts == [2, 4, 1] and rows_of(store[RAW_TIER].read(), "seq") == [(12,)]
+    assert files_below(store.root) == finished
+
+
+def test_a_stream_that_is_started_for_every_batch_compacts_and_a_replay_finds_its_rows(spark, tmp_path, monkeypatch):
+    inbox, seen, failures = tmp_path / "inbox", [], [RuntimeError("The second batch fails once, after the compaction.")]
     inbox.mkdir()
 
     def job(store, batch):
         written = ingest.store_writes(store, ingest.log_writes(batch.rows), batch.name)
-        seen.append((rows_of(written.rows, "seq"), len(store[RAW_TIER].revisions)))
-        if len(seen) == 3:
-            raise RuntimeError("The third batch fails once, after its write.")
+        seen.append((rows_of(written.rows, "seq"), len(store[RAW_TIER].parts())))
+
+    def compact_and_fail_once(store):
+        compact(store)
+        if failures:
+            raise failures.pop()
 
     def run(*arriving):
         for seq in arriving:
-            rows = arrow_table(INPUTS["raw_points"], [write(seq, "a", ago(minutes=seq))])
-            pq.write_table(rows, inbox / f"{seq}.parquet")
-        store = Store(spark, str(tmp_path / "store"))
-        store.create_tables()
-        stream = spark.readStream.schema(ddl(INPUTS["raw_points"])).parquet(str(inbox))
-        batches.start(stream, store, job, str(tmp_path / "restart")).awaitTermination()
+            save_table(inbox, str(seq), [write(seq, "a", ago(minutes=seq))], INPUTS["raw_points"])
+        stream = folder_stream(spark, str(inbox), "raw_points")
+        batches.start(stream, Store(spark, f"{tmp_path}/store"), job, f"{tmp_path}/restart").awaitTermination()
 
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(batches, "compact", compact_and_fail_once)
     run(1)
-    run(2)
     with pytest.raises(StreamingQueryException):
-        run(3)
-    run()
-    assert seen == [([(1,)], 1), ([(2,)], 2), ([(3,)], 2), ([(3,)], 2)]
+        run(2)
+    run(3)
+    assert seen == [([(1,)], 1), ([(2,)], 2), ([(2,)], 1), ([(3,)], 2)]

@@ -6,14 +6,17 @@ from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
-from groundswell.jobs import worker
+from groundswell.jobs import ingest, publish, tiers, worker
+from groundswell.jobs.corrections import correct_trends
 from groundswell.schemas import TREND_MEASURES
+from groundswell.settings import COVID, CURRENTLY
 from groundswell.sources.database import Database, connect
 from groundswell.sources.inputs import Inputs
-from groundswell.sources.store import SNAPSHOT, TOPIC_TRENDS, Store
+from groundswell.sources.store import SNAPSHOT, TOPIC_MEMBERS, TOPIC_TRENDS, Store
 from groundswell.streaming import refresh
-from tests.support import NOW, assert_same_rows, frame, rows_of
+from tests.support import NOW, ago, assert_same_rows, frame, posts, rows_of, save_table, write
 
 COLUMNS = {"doi": "string", "duration": "string", "score": "double"}
 
@@ -63,6 +66,72 @@ def test_a_table_of_others_is_read_over_several_connections(database, split, tas
     assert rows_of(read) == [*rows, ("none", None, None)] and read.rdd.getNumPartitions() == tasks
 
 
+@pytest.mark.parametrize("table", ["trends", "discussion_data_points"])
+def test_no_stripe_has_twice_the_mean_although_one_value_is_huge_or_very_common(spark, database, table):
+    numbers, doi = spark.range(6000), "IF(id % 3 = 0, \"it's\", id || chr(92)) AS doi"
+    columns = {
+        "trends": ["IF(id = 0, 1000000, 11 + id % 5) AS count", "rand(1) AS score"],
+        "discussion_data_points": [doi, "IF(id % 2 = 0, 0, id) AS term", "id % 7 AS n"],
+    }
+    rows = numbers.selectExpr(*columns[table])
+    database.replace(table, rows, keys=["doi"] * ("doi" in rows.columns))
+    read = replace(database, connections=12).read(table)
+    sizes = [size for _, size in rows_of(read.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 6000 and max(sizes) < 2 * 6000 / 12
+    assert_same_rows(read, rows)
+
+
+def test_a_merge_touches_only_its_keys_which_compare_exactly_and_is_all_or_nothing(spark, database):
+    def merge(rows, keys):
+        database.merge("scores", frame(spark, COLUMNS, rows), frame(spark, COLUMNS, keys).drop("score"))
+
+    columns = "id INT GENERATED ALWAYS AS IDENTITY, doi VARCHAR(9), duration VARCHAR(9), score DOUBLE CHECK (score > 0)"
+    stored = [("a", "today", 1), ("a ", "today", 2), ("A", "today", 3), ("a", "week", 4), ("b", "today", 5)]
+    insert = f"INSERT INTO scores (doi, duration, score) VALUES {', '.join(map(str, stored))}"
+    database.transact([f"CREATE TABLE scores ({columns})", insert])
+    keys = [("a", "today"), ("a  ", "today"), ("b", "today"), ("never", "today")]
+    with pytest.raises(Py4JJavaError):
+        merge([("a", "today", 10), ("a  ", "today", -1)], keys)
+    assert rows_of(database.read("scores")) == [(number, *row) for number, row in enumerate(stored, start=1)]
+
+    for _ in range(2):
+        merge([("a", "today", 10), ("a  ", "today", 6)], keys)
+        *known, inserted = rows_of(database.read("scores"))
+        assert known == [(1, "a", "today", 10), (2, *stored[1]), (3, *stored[2]), (4, *stored[3])]
+        assert inserted[1:] == ("a  ", "today", 6)
+
+
+def test_a_correction_recomputes_the_keys_of_winning_late_writes_only(spark, database, store):
+    def take_in(rows):
+        ingest.store_writes(store, ingest.log_writes(frame(spark, "raw_points", rows)))
+        tiers.roll_up_new(store)
+
+    take_in([row for doi in ("kept", "grows", "drops") for row in posts(doi, [1] * 11)] + posts("joins", [1] * 10))
+    publish.publish_trends(store, store.lookback(NOW, [CURRENTLY]), database)
+    outranked, out_of_range = posts("kept", [9])[0] | {"seq": -1}, write(50, "kept", ago(hours=7))
+    emptied = [row | {"seq": 99, "length": None} for row in posts("drops", [1] * 11)]
+    take_in([outranked, out_of_range, write(51, "grows", ago(hours=1)), write(52, "joins", ago(hours=1)), *emptied])
+
+    for corrected in (["drops", "grows", "joins"], []):
+        assert rows_of(correct_trends(store, NOW, database, ["currently"]), "publication_doi") == list(zip(corrected))
+        counts = rows_of(database.read(SNAPSHOT.name), "publication_doi", "count")
+        assert counts == [("grows", 12), ("joins", 11), ("kept", 11)]
+    assert_same_rows(database.read(SNAPSHOT.name), store[SNAPSHOT].read())
+    with pytest.raises(ValueError, match="currently"):
+        correct_trends(store, ago(minutes=3), database, ["currently"])
+
+
+@pytest.mark.parametrize("query", [None, 'SELECT SUM("count") n FROM discussion_data_points'])
+def test_mentions_in_a_database_are_ranked_again_only_when_they_have_changed(spark, database, store, tmp_path, query):
+    editions = {"discussion_data_points": query} if query else {}
+    save_table(tmp_path, "discussion_data", [(1, "COVID-19", "entity")])
+    inputs = Inputs(spark, str(tmp_path), replace(database, editions=editions), ["discussion_data_points"])
+    for doi, count in [("a", 1), ("a", 1), ("b", 2)]:
+        database.replace("discussion_data_points", frame(spark, "discussion_data_points", [(doi, 1, count)]))
+        assert rows_of(publish.members_of(store, inputs, [COVID]), "publication_doi") == [(doi,)]
+        assert store[TOPIC_MEMBERS].pointer.revision == count
+
+
 def test_rows_that_a_retried_task_staged_twice_are_loaded_again(database, monkeypatch):
     writer, doubled = Database._writer, []
 

@@ -1,9 +1,11 @@
 """Properties of physical plans on which the cost at scale depends."""
 
 import re
+from collections import Counter
 from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import functions as F
 
 from groundswell import runtime
 from groundswell.jobs.tiers import in_full
@@ -14,6 +16,7 @@ from groundswell.operators.rollup import cascade
 from groundswell.operators.topics import leading_entities
 from groundswell.operators.trends import trend_table
 from groundswell.plans import series
+from groundswell.schemas import INPUTS
 from groundswell.settings import HORIZONS, tiers_of
 from groundswell.sources.inputs import Inputs
 from tests.support import NOW, current_lookback, posts, save_table
@@ -51,9 +54,20 @@ def test_range_and_columns_reach_the_scan_below_the_last_write_rule(spark, awkwa
     assert "ReadSchema: struct<seq:bigint,doi:string,ts:timestamp,score:double>" in plan
 
 
-@pytest.mark.parametrize("source", [Inputs.points, Inputs.leading_entities])
-def test_limits_per_key_apply_before_the_shuffle(inputs, executed, source):
-    assert re.search(r"WindowGroupLimit .*Partial", executed(source(inputs)))
+def test_the_last_write_rule_applies_before_the_shuffle(inputs, executed):
+    assert re.search(r"WindowGroupLimit .*Partial", executed(inputs.points()))
+
+
+def test_the_tied_entities_of_one_publication_spread_over_tasks(spark):
+    numbers = spark.range(60_000, numPartitions=8)
+    mentions = numbers.selectExpr("string(IF(id % 3 = 0, 0, id))", "id", "1L").toDF(*INPUTS["discussion_data_points"])
+    terms = numbers.selectExpr("id", "sha1(string(id)) AS value", "'entity' AS type")
+    with ExitStack() as settings:
+        for key, value in AS_IF_HUGE.items():
+            settings.enter_context(runtime.session_setting(spark, key, value))
+        leaders = leading_entities(mentions, terms).withColumn("task", F.spark_partition_id()).collect()
+    tasks = Counter(row.task for row in leaders if row.publication_doi == "0")
+    assert tasks.total() == 20_000 and max(tasks.values()) < 5000
 
 
 @pytest.mark.parametrize("wanted", [in_full(tiers_of(HORIZONS)[1:]), stamps_read(HORIZONS[1:], NOW)])

@@ -8,6 +8,7 @@ from datetime import timedelta
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 from groundswell import cli
 from groundswell.jobs.tiers import backfill, build, in_full
 from groundswell.plans import streams, streams_sql
+from groundswell.runtime import LASTING_PARTITIONS_SETTING, session_setting
 from groundswell.schemas import INPUTS
 from groundswell.settings import CURRENTLY, TODAY
 from groundswell.sources.inputs import Inputs
+from groundswell.sources.layout import TableSpec
 from groundswell.sources.store import (
     HISTORY,
     KPIS,
@@ -31,33 +34,31 @@ from groundswell.sources.store import (
     TOPIC_TRENDS,
     Store,
 )
-from groundswell.sources.streams import folder_stream
-from groundswell.sources.tables import TableSpec
+from groundswell.sources.streams import Batch, folder_stream
 from groundswell.streaming import alerts, health, live, refresh, scores, tiers
-from groundswell.streaming.batches import Batch, Job, clock, start
+from groundswell.streaming.batches import Job, StatefulJob, clock, start
 from tests.awkward import save_settings
 from tests.support import (
     NOW,
     ago,
     assert_same_rows,
     event,
-    files_read,
     frame,
     posts,
     rows_of,
     run_sql,
     save_table,
+    stop,
     write,
 )
 
 
 class Case(NamedTuple):
     source: str
-    job: Job
+    job: Job | StatefulJob
     result: TableSpec
 
 
-running_scores = partial(scores.update_running_scores, decay_per_s=TODAY.decay_per_s)
 # By the name of the statement that gives the final result.
 CASES = {
     "WORKER_STREAM": Case("discussion_messages", refresh.update_leaderboard, TOPIC_CHART),
@@ -67,8 +68,8 @@ CASES = {
     "INGEST_STREAM": Case("discussion_messages", tiers.ingest_messages, RAW_TIER),
     "INGEST_HEALTH_STREAM": Case("discussion_messages", health.update_health, health.HEALTH),
     "ROLLUP_STREAM": Case("raw_points", tiers.close_windows, ROLLED_TIERS),
-    "DECAYED_SCORE_STREAM": Case("raw_points", running_scores, scores.RUNNING_SCORES),
-    "ELIGIBILITY_ALERT_STREAM": Case("raw_points", partial(alerts.update_alerts, horizon=CURRENTLY), alerts.ALERTS),
+    "DECAYED_SCORE_STREAM": Case("raw_points", scores.running_scores_job(TODAY.decay_per_s), scores.ERA_SCORES),
+    "ELIGIBILITY_ALERT_STREAM": Case("raw_points", alerts.alerts_job(CURRENTLY), alerts.ALERTS),
 }
 
 
@@ -81,14 +82,17 @@ def run_shuffled(spark, tables, folder, case):
         build(store, Inputs(spark, tables)["raw_points"])
         case = case._replace(job=partial(case.job, inputs=Inputs(spark, tables)))
 
+    is_stateful = isinstance(case.job, StatefulJob)
+
     def unreliable(store, batch):
-        case.job(store, batch)
+        (case.job.publish if is_stateful else case.job)(store, batch)
         if next(calls) == 1:
             raise InterruptedError
 
     def resume():
         stream = folder_stream(spark, str(folder / "inbox"), case.source)
-        start(stream, Store(spark, store.root), unreliable, str(folder / "restart")).awaitTermination()
+        job = case.job._replace(publish=unreliable) if is_stateful else unreliable
+        start(stream, Store(spark, store.root), job, str(folder / "restart")).awaitTermination()
 
     rows = pq.read_table(f"{tables}/{case.source}.parquet").to_pylist()
     random.Random(9).shuffle(rows)
@@ -114,6 +118,8 @@ def stores(spark, awkward_tables, tmp_path_factory):
 def test_a_shuffled_and_interrupted_stream_ends_like_an_orderly_one(stores, awkward_tables, name):
     store, expected = stores[name].result(), run_sql(getattr(streams_sql, name), awkward_tables)
     rows = store[CASES[name].result].read()
+    if CASES[name].result is scores.ERA_SCORES:
+        rows = scores.read_running_scores(store, TODAY.decay_per_s)
     if "computed_at" in rows.columns:
         rows = rows.where(F.col("computed_at") == clock(store))
     assert expected.num_rows
@@ -127,15 +133,53 @@ def test_late_writes_are_set_aside_once(stores, awkward_tables):
 
 
 def test_the_members_of_a_topic_are_worked_out_once_for_all_batches(stores):
-    assert stores["WORKER_STREAM"].result()[TOPIC_MEMBERS].revisions == (1,)
+    assert stores["WORKER_STREAM"].result()[TOPIC_MEMBERS].pointer.revision == 1
+
+
+@pytest.fixture
+def small_state(spark):
+    with session_setting(spark, LASTING_PARTITIONS_SETTING, "2"):
+        yield
+
+
+@pytest.fixture
+def deliver(spark, store, tmp_path, small_state):
+    """Add a file to the write log, resume a job on it and return the state figures of each batch."""
+    (tmp_path / "inbox").mkdir()
+    names = itertools.count()
+
+    def and_resume(job, writes):
+        save_table(tmp_path / "inbox", str(next(names)), writes, INPUTS["raw_points"])
+        query = start(folder_stream(spark, f"{tmp_path}/inbox", "raw_points"), store, job, f"{tmp_path}/restart")
+        query.awaitTermination()
+        return [progress.stateOperators for progress in query.recentProgress]
+
+    return and_resume
 
 
-def test_a_batch_of_one_publication_reads_only_part_of_the_state(spark, stores):
-    states = {"DECAYED_SCORE_STREAM": scores.RUNNING_SCORES, "ELIGIBILITY_ALERT_STREAM": alerts.CANDIDATES}
-    for table in (stores[name].result()[state] for name, state in states.items()):
-        needed = table.matching(frame(spark, "raw_points", [write(1, "busy", NOW)]))
-        assert 0 < 3 * files_read(needed) < files_read(table.read())
-        assert_same_rows(needed, table.read().where("doi = 'busy'"))
+@pytest.mark.parametrize("name", ["DECAYED_SCORE_STREAM", "ELIGIBILITY_ALERT_STREAM"])
+def test_a_batch_of_one_publication_touches_only_its_state_and_writes_one_row(store, deliver, name):
+    _, job, table = CASES[name]
+    deliver(job, [write(seq, f"d{seq % 100}", ago(minutes=seq // 100)) for seq in range(1200)])
+    (operators,) = deliver(job, [write(5000, "d7", ago(hours=1))])
+    assert all(operator.numRowsUpdated == 1 and operator.numRowsTotal >= 100 for operator in operators)
+    assert rows_of(store[table].written_after(1).rows, "doi") == [("d7",)]
+
+
+def test_a_task_passes_on_only_the_first_few_points_of_a_busy_publication():
+    times = np.random.default_rng(0).permutation(100_000)
+    kept, qualifies = alerts.up_to_first_alert(times % 2, times, times, CURRENTLY)
+    assert times[kept].tolist() == [*range(0, 22, 2), *range(1, 22, 2)]
+    assert np.flatnonzero(qualifies).tolist() == [10, 21]
+
+
+def test_an_idle_publication_times_out_and_gets_no_second_alert(store, deliver):
+    job = alerts.alerts_job(CURRENTLY, idle_s=0)
+    deliver(job, [row | {"ts": row["ts"] - timedelta(days=1)} for row in posts("a", [1] * 11)])
+    batches = deliver(job, posts("b", [1]))
+    assert sum(state.numRowsRemoved for (state,) in batches) == 1
+    deliver(job, posts("a", [1] * 11))
+    assert rows_of(store[alerts.ALERTS].read(), "doi", "alert_ts") == [("a", ago(days=1, seconds=1))]
 
 
 def test_a_refresh_at_the_same_clock_replaces_the_earlier_one_whole(spark, tmp_path):
@@ -148,35 +192,36 @@ def test_a_refresh_at_the_same_clock_replaces_the_earlier_one_whole(spark, tmp_p
     assert streams.trend_stream(spark, str(tmp_path)).isEmpty()
 
 
-def test_bounded_memory_sets_aside_what_it_can_no_longer_tell_from_a_repeat(spark, store):
-    for number, seq, time in [(0, 1, ago(days=3)), (1, 5, NOW), (1, 5, NOW), (2, 1, ago(days=3))]:
-        writes, messages = [write(seq, "a", time)], [(seq, time, event())]
-        running_scores(store, Batch(frame(spark, "raw_points", writes), str(number)), remember_s=3600)
-        health.update_health(store, Batch(frame(spark, "discussion_messages", messages), str(number)), remember_s=3600)
-    assert rows_of(store[scores.RUNNING_SCORES].read(), "writes") == [(2,)]
-    assert rows_of(store[scores.COUNTED_WRITES].read(), "seq") == [(5,)]
+def test_bounded_memory_sets_aside_what_it_can_no_longer_tell_from_a_repeat(store, deliver):
+    job = scores.running_scores_job(TODAY.decay_per_s, remember_s=3600)
+    for seq, time in [(1, ago(days=3)), (5, NOW), (5, NOW), (1, ago(days=3))]:
+        *_, operators = deliver(job, [write(seq, "a", NOW, written_at=time)])
+    assert rows_of(scores.read_running_scores(store, TODAY.decay_per_s), "writes") == [(2,)]
+    assert [operator.numRowsTotal for operator in operators[:2]] == [1, 1]
     assert rows_of(store[SET_ASIDE_WRITES].read(), "seq", "reason") == [(1, "too_old")]
+
+
+def test_bounded_receipts_keep_the_figures_of_old_windows(spark, store):
+    for number, offset, time in [(0, 1, ago(days=3)), (1, 5, NOW), (1, 5, NOW), (2, 1, ago(days=3))]:
+        messages = frame(spark, "discussion_messages", [(offset, time, event())])
+        health.update_health(store, Batch(messages, str(number)), remember_s=3600)
     assert rows_of(store[health.HEALTH].read(), "deliveries") == [(1,), (1,)]
     assert [store[table].read().count() for table in (health.RECEIPTS, health.LATE_RECEIPTS)] == [1, 1]
 
 
-def test_a_stop_between_publishing_scores_and_noting_their_writes_counts_nothing_twice(spark, store, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
-    batch = Batch(frame(spark, "raw_points", [write(1, "a", ago(days=4000), 7), write(2, "a", NOW, 3)]), "only")
-    monkeypatch.setattr(store[scores.COUNTED_WRITES], "append", stop)
-    with pytest.raises(InterruptedError):
-        running_scores(store, batch)
-    for name in ("only", "redelivery"):
-        running_scores(Store(spark, store.root), batch._replace(name=name))
-    assert rows_of(store[scores.RUNNING_SCORES].read()) == [("a", 2, NOW, pytest.approx(3))]
+def test_a_stop_before_the_scores_are_published_and_a_redelivery_count_nothing_twice(store, deliver):
+    job = scores.running_scores_job(TODAY.decay_per_s)
+    writes = [write(1, "a", ago(days=4000), 7), write(2, "a", NOW, 3)]
+    with pytest.raises(StreamingQueryException):
+        deliver(job._replace(publish=stop), writes)
+    deliver(job, writes)
+    assert rows_of(scores.read_running_scores(store, TODAY.decay_per_s)) == [("a", 2, NOW, pytest.approx(3))]
 
 
-def test_watermarked_windows_close_once_also_when_a_batch_is_replayed(spark, store, tmp_path, monkeypatch):
+def test_watermarked_windows_close_once_also_when_a_batch_is_replayed(spark, store, tmp_path, small_state, monkeypatch):
     def resume():
         log = folder_stream(spark, str(tmp_path / "inbox"), "raw_points")
-        live.start_live_windows(log, store, str(tmp_path / "restart"), state_partitions=2).awaitTermination()
+        start(log, store, live.live_windows_job(), str(tmp_path / "restart")).awaitTermination()
 
     def write_and_stop(rows, batch):
         if not append(rows, batch).rows.isEmpty():
@@ -196,16 +241,20 @@ def test_watermarked_windows_close_once_also_when_a_batch_is_replayed(spark, sto
 
 
 @pytest.mark.parametrize("restarts", [True, False])
-def test_every_write_is_in_a_watermarked_window_or_set_aside(spark, store, tmp_path, restarts):
+def test_every_write_is_in_a_watermarked_window_or_set_aside(spark, store, tmp_path, small_state, restarts):
     (tmp_path / "inbox").mkdir()
+    dropped = 0
     for seq, minutes in enumerate([20, 50, 24, 23.5, -60]):
         save_table(tmp_path / "inbox", str(seq), [write(seq, "a", ago(minutes=minutes), 2**seq)], INPUTS["raw_points"])
         os.utime(tmp_path / "inbox" / f"{seq}.parquet", (NOW.timestamp() + seq,) * 2)
         if restarts or minutes < 0:
             log = folder_stream(spark, str(tmp_path / "inbox"), "raw_points", max_batch_bytes=1)
-            live.start_live_windows(log, store, str(tmp_path / "restart"), state_partitions=1).awaitTermination()
+            query = start(log, store, live.live_windows_job(), str(tmp_path / "restart"))
+            query.awaitTermination()
+            dropped += sum(max(op.numRowsDroppedByWatermark for op in at.stateOperators) for at in query.recentProgress)
     counted, set_aside = (rows_of(store[t].read(), "sum(score)")[0][0] for t in (live.LIVE_WINDOWS, SET_ASIDE_WRITES))
     assert set_aside and counted + set_aside == 0b1111 and not int(counted) & int(set_aside)
+    assert dropped == int(set_aside).bit_count()
 
 
 def test_a_running_stream_splits_a_backlog_and_picks_up_later_files(spark, store, tmp_path):

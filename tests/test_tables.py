@@ -1,5 +1,6 @@
 """Appends, upserts, replacements and expiry of stored tables, and what may be removed from storage."""
 
+import shutil
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -9,12 +10,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from groundswell.jobs.compaction import compact_table
+from groundswell.runtime import LASTING_PARTITIONS_SETTING, session_setting
 from groundswell.schemas import SchemaError
 from groundswell.sources.files import ConcurrentWriteError, Folder, Journal
+from groundswell.sources.layout import TableSpec
 from groundswell.sources.store import Store
-from groundswell.sources.tables import DuplicateKeyError, Table, TableSpec
+from groundswell.sources.tables import DuplicateKeyError, Table
 from groundswell.timeline import TimeRange
-from tests.support import NOW, ago, files_below, files_read, frame, rows_of
+from tests.support import NOW, ago, executed_plan, files_below, files_read, frame, rows_of, stop, stored_rows
 
 COLUMNS = {"site": "string", "ts": "timestamp", "n": "int"}
 SPEC = TableSpec("readings", COLUMNS, ["site", "ts"], group="site", time="ts", longer_periods={"b:/ é": 28})
@@ -27,9 +31,9 @@ def rows(spark):
     return lambda *values: frame(spark, SPEC.columns, values)
 
 
-@pytest.fixture
-def table(spark, tmp_path, rows):
-    filled = Table(spark, str(tmp_path), SPEC)
+@pytest.fixture(params=[(), ["ts"]], ids=["plain", "bucketed"])
+def table(spark, tmp_path, rows, request):
+    filled = Table(spark, str(tmp_path), replace(SPEC, bucketed_by=request.param))
     filled.append(rows(("a", OLD, 1), ("a", BORDER, 2), ("a", KEPT, 3), ("b:/ é", OLD, 4)))
     return filled
 
@@ -56,17 +60,19 @@ def test_a_declared_version_outranks_the_order_of_writing(spark, rows, tmp_path)
     assert numbers(versioned.read()) == [9]
 
 
-def test_an_upsert_writes_the_next_version_and_a_second_one_changes_nothing(table, rows):
+def test_an_upsert_rewrites_just_its_partitions_and_a_second_one_changes_nothing(table, rows):
     earlier_reader = table.read()
     for _ in range(2):
         table.upsert(rows(("a", KEPT, 30), ("a", NEW, 50)))
-        assert numbers(table.read()) == [1, 2, 4, 30, 50] and len(table.revisions) == 1
+        assert numbers(table.read()) == [1, 2, 4, 30, 50] and [part.write == 1 for part in table.parts()] == [1, 1, 0]
     assert numbers(earlier_reader) == [1, 2, 3, 4]
+    table.upsert(rows(), instead_of=rows(("a", NEW, 0), ("a", OLD, 0)))
+    assert numbers(table.read()) == [2, 4, 30]
 
 
-def test_a_read_opens_only_the_partitions_that_it_needs(table):
-    recent = table.read(TimeRange.since(KEPT), "a")
-    assert numbers(recent) == [3] and files_read(recent) == 1
+def test_a_read_opens_only_the_partitions_that_it_needs(table, tmp_path):
+    recent, newest_period = table.read(TimeRange.since(KEPT), "a"), max(tmp_path.glob("*/*/site=a/*"))
+    assert numbers(recent) == [3] and files_read(recent) == len(list(newest_period.glob("*.parquet")))
     for group, found in (("b:/ é", [4]), (None, [1, 4])):
         assert numbers(table.read(TimeRange.last(1, before=OLD + timedelta(seconds=1)), group)) == found
 
@@ -76,6 +82,25 @@ def test_files_carry_time_statistics_and_the_session_keeps_its_setting(spark, ta
     assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
 
 
+def test_a_bucketed_table_keeps_its_buckets_and_picks_the_last_write_without_a_shuffle(spark, rows, tmp_path):
+    folder, spec = str(tmp_path / "it's 100% odd"), replace(SPEC, bucketed_by=["ts"])
+    for n in (3, 4, 5):
+        with session_setting(spark, LASTING_PARTITIONS_SETTING, str(n)):
+            Table(spark, folder, spec).append(rows(("a", NEW, n), ("b:/ é", ago(minutes=n), 10 * n)))
+    read = Table(spark, folder, spec).read()
+    plan = executed_plan(read)
+    assert numbers(read) == [5, 30, 40, 50] and "Window" in plan and "Exchange" not in plan and "out of 3" in plan
+
+
+def test_summed_rows_add_up_and_vanish_at_zero(spark, rows, tmp_path):
+    counts = Table(spark, str(tmp_path), replace(SPEC, summed=["n"]))
+    for change in ([("a", NEW, 2), ("a", KEPT, 7)], [("a", NEW, 3), ("a", KEPT, -7)]):
+        counts.append(rows(*change))
+    assert numbers(counts.read()) == [5]
+    compact_table(counts)
+    assert numbers(counts.read()) == stored_numbers(tmp_path) == [5]
+
+
 def test_a_batch_is_written_once(spark, rows, tmp_path):
     for batch in ("first", "first", "second"):
         log = Table(spark, str(tmp_path), replace(SPEC, keys=()))
@@ -83,10 +108,11 @@ def test_a_batch_is_written_once(spark, rows, tmp_path):
     assert numbers(log.read()) == [1, 1]
 
 
-def test_replacing_groups_leaves_the_others_and_no_rows_change_nothing(table, rows):
+def test_replacing_groups_writes_no_row_of_the_others_and_no_rows_change_nothing(table, rows, tmp_path):
+    before = files_below(tmp_path)
     table.replace_groups(rows(("a", NEW, 5)))
     table.replace_groups(rows())
-    assert numbers(table.read()) == [4, 5]
+    assert numbers(table.read()) == [4, 5] and stored_rows(files_below(tmp_path) - before) == 1
     table.replace(rows())
     assert table.read().isEmpty()
 
@@ -107,32 +133,32 @@ def test_expiry_and_compaction_free_the_storage_of_this_run_and_are_done_once(ta
     for _ in range(2):
         table.expire(BEFORE_NOON)
         assert numbers(table.read()) == [4, 30]
-        table.compact()
+        compact_table(table, thorough=True)
         states.append(files_below(tmp_path))
     assert numbers(table.read()) == stored_numbers(tmp_path) == [4, 30] and states[0] == states[1] and foreign.exists()
 
 
 def test_a_write_that_stopped_before_it_was_published_never_counts(spark, table, rows, tmp_path, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
     table.expire(BEFORE_NOON)
-    for write in (table.compact, lambda: table.append(rows(("a", NEW, 5)))):
+    for write in (lambda: compact_table(table), lambda: table.append(rows(("a", NEW, 5)))):
         with monkeypatch.context() as failing, pytest.raises(InterruptedError):
             failing.setattr(Journal, "record", stop)
             write()
-    Table(spark, str(tmp_path), SPEC).append(rows(("c", NEW, 6)))
-    assert numbers(table.read()) == [3, 4, 6] and len(table.obsolete_folders()) == 2
+    Table(spark, str(tmp_path), table.spec).append(rows(("c", NEW, 6)))
+    assert numbers(table.read()) == [3, 4, 6]
+    assert [stored_numbers(Path(folder)) for folder in table.obsolete_folders()] == [[1], [3], [5]]
 
 
 def test_a_later_run_removes_nothing_but_lists_what_is_obsolete(spark, table, tmp_path):
-    before, later_run = files_below(tmp_path), Table(spark, str(tmp_path), SPEC)
+    before, later_run = files_below(tmp_path), Table(spark, str(tmp_path), table.spec)
     later_run.expire(BEFORE_NOON)
     assert stored_numbers(tmp_path) == [1, 2, 3, 4]
-    later_run.compact()
+    compact_table(later_run)
     assert numbers(later_run.read()) == [3, 4] and before < files_below(tmp_path)
-    assert [stored_numbers(Path(folder)) for folder in later_run.obsolete_folders()] == [[1, 2, 3, 4]]
-    assert not any(folder in file for folder in later_run.obsolete_folders() for file in later_run.read().inputFiles())
+    assert [stored_numbers(Path(folder)) for folder in later_run.obsolete_folders()] == [[1], [2, 3]]
+    for folder in later_run.obsolete_folders():
+        shutil.rmtree(folder)
+    assert numbers(Table(spark, str(tmp_path), table.spec).read()) == [3, 4]
     folder = Folder(spark, str(tmp_path))
     assert not folder.claim(SPEC.name)
     with pytest.raises(PermissionError):
@@ -140,9 +166,9 @@ def test_a_later_run_removes_nothing_but_lists_what_is_obsolete(spark, table, tm
 
 
 def test_a_writer_that_was_overtaken_publishes_nothing(spark, table, rows, tmp_path, monkeypatch):
-    def overtaken(revisions):
-        Table(spark, str(tmp_path), SPEC).append(rows(("a", KEPT, 30)))
-        return scan(revisions)
+    def overtaken(parts):
+        Table(spark, str(tmp_path), table.spec).append(rows(("a", KEPT, 30)))
+        return scan(parts)
 
     scan = table.scan
     with monkeypatch.context() as racing, pytest.raises(ConcurrentWriteError):

@@ -9,10 +9,11 @@ from groundswell.jobs import ingest, tiers
 from groundswell.jobs.spellings import merge_spellings
 from groundswell.operators.points import latest_points
 from groundswell.operators.rollup import cascade
+from groundswell.runtime import LASTING_PARTITIONS_SETTING, session_setting
 from groundswell.sources.store import RAW_TIER, ROLLED_TIERS, SET_ASIDE_WRITES, Store
 from groundswell.timeline import ALL_TIME, TimeRange
 from tests.awkward import awkward_writes
-from tests.support import NOW, ago, assert_same_rows, files_below, frame, rows_of, write
+from tests.support import NOW, ago, assert_same_rows, files_below, frame, rows_of, rows_scanned, save_table, stop, write
 
 LOG = [row for row in awkward_writes(700) if row["ts"] > ago(days=5)]
 
@@ -99,21 +100,33 @@ def test_every_write_reaches_all_tiers_or_is_set_aside_with_its_reason(store):
     assert_tiers_hold(store, writes[2:])
 
 
-def test_upkeep_that_is_stopped_or_repeated_stores_nothing_twice(spark, store, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
+def test_upkeep_that_is_stopped_or_repeated_stores_nothing_twice(spark, store, tmp_path, monkeypatch):
+    def upkeep():
+        tiers.upkeep(Store(spark, store.root), str(tmp_path / "inbox"), NOW)
 
-    log = frame(spark, "raw_points", LOG)
+    (tmp_path / "inbox").mkdir()
+    save_table(tmp_path / "inbox", "raw_points", LOG)
     with monkeypatch.context() as failing, pytest.raises(InterruptedError):
         failing.setattr(Store, "advance", stop)
-        tiers.upkeep(store, log, NOW)
-    tiers.upkeep(Store(spark, store.root), log, NOW)
+        upkeep()
+    upkeep()
     finished = files_below(store.root)
-    tiers.upkeep(Store(spark, store.root), log, NOW)
-    assert files_below(store.root) == finished and store[RAW_TIER].revisions == (2,)
+    upkeep()
+    assert files_below(store.root) == finished and store[RAW_TIER].pointer.revision == 1
     assert_tiers_hold(store, LOG, lambda tier: tier.retained(NOW))
 
 
+def test_repairing_one_publication_scans_a_small_share_of_the_rows(spark, store, monkeypatch):
+    writes = [write(seq, f"d{seq % 4000}", ago(seconds=1 + seq // 4000)) for seq in range(8000)]
+    with session_setting(spark, LASTING_PARTITIONS_SETTING, "16"):
+        tiers.build(store, frame(spark, "raw_points", writes))
+    late = take_in(store, [write(20_000, "d7", ago(seconds=1.5))])
+    monkeypatch.setattr(store[ROLLED_TIERS], "append", rows_scanned)
+    # All rows are of the same few windows, so time rules out none. Buckets do in the rolled-up tiers, and Bloom filters
+    # in the raw tier, where the publication's two points can lie in two of the buckets.
+    assert 0 < tiers.repair(store, late) < store.read_tiers(tiers.in_full(store.tiers)).count() / 10
+
+
 def test_spellings_are_merged_once_and_outranked_points_are_kept(spark, store):
     spellings = ["a", " DOI:A ", "A", "doi:doi:a", "TWIN", "b"]
     writes = [write(seq, doi, ago(minutes=seq // 2), score=seq) for seq, doi in enumerate(spellings)]
@@ -129,6 +142,15 @@ def test_spellings_are_merged_once_and_outranked_points_are_kept(spark, store):
     assert_tiers_hold(store, [row | {"doi": "a"} for row in writes[:3]] + writes[3:])
 
 
+def test_in_a_live_store_the_points_that_are_left_are_merged_and_the_rest_is_reported(spark, store):
+    writes = [write(1, "A", ago(hours=9), 1), write(2, "A", ago(hours=6), 2), write(3, "a", ago(hours=5), 4)]
+    take_in(store, writes)
+    tiers.expire(store, NOW)
+    report = merge_spellings(store, frame(spark, "publications", [{"doi": "a"}])).where("tier = 'history'")
+    assert rows_of(report, "doi", "old_score", "new_score") == [("A", 3, 1), ("a", 4, 6)]
+    assert_tiers_hold(store, [writes[0], writes[1] | {"doi": "a"}, writes[2]], lambda tier: tier.retained(NOW))
+
+
 def test_expiry_keeps_the_row_on_the_border_and_a_second_run_changes_nothing(store):
     times = [ago(hours=7, microseconds=1), ago(hours=7), ago(days=-1)]
     take_in(store, [write(seq, "a", ts) for seq, ts in enumerate(times, start=1)])

@@ -6,12 +6,22 @@ from datetime import timedelta
 import pytest
 
 from groundswell import cli
-from groundswell.jobs import ingest, publish, tiers, worker
-from groundswell.plans import kpis_sql, topics_sql, trends_sql
+from groundswell.jobs import ingest, intake, publish, timetable, worker
+from groundswell.jobs.compaction import compact
+from groundswell.plans import kpis_sql, topics_sql, trends, trends_sql
 from groundswell.schemas import DIMENSIONS, INPUTS, SchemaError
 from groundswell.settings import COVID, CURRENTLY, HORIZONS
 from groundswell.sources.inputs import Inputs
-from groundswell.sources.store import HISTORY, KPIS, OUTBOX, POINT_TABLES, REJECTED_MESSAGES, SNAPSHOT, Store
+from groundswell.sources.store import (
+    HISTORY,
+    KPIS,
+    OUTBOX,
+    POINT_TABLES,
+    REJECTED_MESSAGES,
+    SNAPSHOT,
+    TOPIC_TRENDS,
+    Store,
+)
 from tests.support import (
     NOW,
     ago,
@@ -24,6 +34,7 @@ from tests.support import (
     rows_of,
     run_sql,
     save_table,
+    stop,
     write,
 )
 
@@ -61,14 +72,14 @@ def test_a_rerun_leaves_nothing_of_the_earlier_run_even_if_it_is_empty(spark, st
     for _ in range(2):
         assert rows_of(store[HISTORY].read(), "publication_doi") == [("kept",)]
         assert rows_of(store[KPIS].read(), "computed_at", "metric = 'length'") == [(NOW, False)] * 9
-        tiers.compact(store)
+        compact(store, thorough=True)
 
 
 def test_topic_members_follow_a_change_of_the_mentions(spark, store, tmp_path):
     save_table(tmp_path, "discussion_data", [(1, "COVID-19", "entity")])
     for doi in ("a", "b"):
         save_table(tmp_path, "discussion_data_points", [(doi, 1, 1)])
-        assert rows_of(publish.members_of(store, Inputs(spark, str(tmp_path)), COVID)) == [("COVID-19", doi)]
+        assert rows_of(publish.members_of(store, Inputs(spark, str(tmp_path)), [COVID])) == [("COVID-19", doi)]
 
 
 def test_the_outbox_takes_one_publishable_digest_per_day(spark, store):
@@ -80,15 +91,12 @@ def test_the_outbox_takes_one_publishable_digest_per_day(spark, store):
 
 
 def test_a_stopped_cycle_resumes_and_a_repeated_one_changes_nothing(spark, awkward_tables, tmp_path, monkeypatch):
-    def stop(*_, **__):
-        raise InterruptedError
-
     inputs = Inputs(spark, awkward_tables)
     with monkeypatch.context() as failing, pytest.raises(InterruptedError):
         failing.setattr(publish, "refresh_topic_table", stop)
         worker.run_cycle(inputs, str(tmp_path), NOW)
 
-    monkeypatch.setattr(ingest, "store_messages", stop)
+    monkeypatch.setattr(intake, "parsed_once", stop)
     store = worker.run_cycle(inputs, str(tmp_path), NOW)
     assert_same_rows(worker.summary(store, NOW), run_sql(trends_sql.WORKER_CYCLE, awkward_tables))
     assert not store[REJECTED_MESSAGES].read().isEmpty()
@@ -102,7 +110,7 @@ def test_a_later_cycle_without_new_input_stores_no_point_and_ends_like_a_fresh_o
     revisions = []
     for as_of in (ago(hours=3, seconds=17), NOW):
         store = worker.run_cycle(Inputs(spark, awkward_tables), str(tmp_path), as_of)
-        revisions.append([store[table].revisions for table in POINT_TABLES])
+        revisions.append([store[table].pointer.revision for table in POINT_TABLES])
     assert revisions[0] == revisions[1]
     assert_same_rows(worker.summary(store, NOW), run_sql(trends_sql.WORKER_CYCLE, awkward_tables))
     assert store[HISTORY].read().select("computed_at").distinct().count() == 2
@@ -114,13 +122,57 @@ def test_cycles_on_messages_alone_take_in_just_the_new_ones(spark, awkward_table
     store = worker.run_cycle(Inputs(spark, str(tmp_path)), f"{tmp_path}/store", NOW)
     assert len(rows_of(worker.summary(store, NOW).where("tier_rows > 0"))) == len(HORIZONS)
 
-    reached = {table.name: max(store[table].revisions, default=0) for table in POINT_TABLES}
+    reached = {table.name: store[table].pointer.revision for table in POINT_TABLES}
     messages = rows_of(Inputs(spark, awkward_tables)["discussion_messages"])
     save_table(tmp_path, "discussion_messages", [*messages, (10**6, NOW, event("new", NOW.isoformat()))])
     worker.run_cycle(Inputs(spark, str(tmp_path)), store.root, NOW + timedelta(minutes=3))
     assert [store[table].written_after(reached[table.name]).rows.count() for table in POINT_TABLES] == [1, 5, 0, 0]
 
 
+def test_runs_of_single_horizons_and_topics_at_one_time_add_up_to_one_run_of_all(spark, awkward_tables, tmp_path):
+    inputs, horizons = Inputs(spark, awkward_tables), ["currently", "today", "week"]
+    topics = [COVID, inputs.topics()[0]]
+    worker.run_cycle(inputs, f"{tmp_path}/together", NOW, stages=["log", "rollup"])
+    shutil.copytree(tmp_path / "together", tmp_path / "singly")
+    stages = ["kpis", "trends", "topics", "digest"]
+    together = worker.run_cycle(inputs, f"{tmp_path}/together", NOW, topics, horizons, stages)
+    for horizon, topic in [*((name, topics[0]) for name in horizons), ("today", topics[1])]:
+        singly = worker.run_cycle(inputs, f"{tmp_path}/singly", NOW, [topic], [horizon], stages)
+
+    for table in (KPIS, SNAPSHOT, HISTORY, TOPIC_TRENDS, OUTBOX):
+        assert_same_rows(singly[table].read(), together[table].read())
+    assert len(set(rows_of(singly[TOPIC_TRENDS].read(), "topic", "duration"))) == 6
+    assert singly[OUTBOX].read().count() == 1
+    # Each run wrote its own horizon and no other.
+    assert [(part.write, part.group) for part in singly[SNAPSHOT].parts()] == list(enumerate(horizons, start=1))
+    assert not singly[SNAPSHOT].obsolete_folders()
+
+
+def test_the_timetable_orders_runs_by_time_and_then_by_tier():
+    due = timetable.due_runs(HORIZONS, ago(minutes=38, seconds=45), ago(minutes=32, seconds=45))
+    named = [(f"{time:%M:%S}", horizon.name) for time, horizon in due]
+    assert named == [("21:15", "currently"), ("21:15", "today"), ("24:15", "currently"), ("25:15", "week")]
+    assert len(timetable.due_runs(HORIZONS, ago(days=1), NOW)) == 480 + 144 + 24 + 8 + 1
+
+
+def test_a_timetable_resumes_after_a_stop_and_a_repeat_changes_nothing(spark, awkward_tables, tmp_path, monkeypatch):
+    def replay():
+        return trends.worker_timetable(spark, awkward_tables, end=ago(minutes=38), store_folder=str(tmp_path))
+
+    def stopping_at_today(store, horizon, *rest):
+        return stop() if horizon.name == "today" else keep(store, horizon, *rest)
+
+    keep = timetable._keep_leaderboards
+    with monkeypatch.context() as failing, pytest.raises(InterruptedError):
+        failing.setattr(timetable, "_keep_leaderboards", stopping_at_today)
+        replay()
+    first_runs = f"FROM ({trends_sql.WORKER_TIMETABLE}) WHERE minute(run_at) = 21"
+    assert_same_rows(replay(), run_sql(first_runs, awkward_tables))
+    finished = files_below(tmp_path)
+    replay()
+    assert files_below(tmp_path) == finished
+
+
 def test_a_missing_column_or_a_wrong_type_is_named(spark, tmp_path):
     save_table(tmp_path, "authors", [], {"id": "string"})
     save_table(tmp_path, "events", [], {**INPUTS["events"], "ts": "timestamp_ntz", "extra": "int"})
@@ -134,7 +186,7 @@ def test_single_commands_add_up_to_the_published_tables(spark, awkward_tables, t
 
     store = Store(spark, str(tmp_path / "store"))
     ingest.store_writes(store, ingest.log_writes(Inputs(spark, awkward_tables)["raw_points"]))
-    for command in ("rollup", "kpis", "trends", "digest", "expire"):
+    for command in ("rollup", "kpis", "trends", "correct", "digest", "expire"):
         run(command, "--as-of", "2024-01-31T01:00+01:00")
     run("compact")
     run("show", "kpis", "--output", str(tmp_path / "kpis"))
