@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.time import instant
-from groundswell.jobs.tiers import ROLLED_UP, expire_kpis
+from groundswell.jobs.tiers import expire_kpis
 from groundswell.operators.charts import rank_listed, ranked_by_score, with_publication
 from groundswell.operators.digest import BOARD, digests, top_publications
 from groundswell.operators.kpis import global_kpis, minutely_kpis, minutely_runs
@@ -35,10 +35,15 @@ def run_mark(horizon: Horizon) -> str:
 
 
 def knowledge_mark(horizon: Horizon) -> str:
-    """The store's mark for the last revision of the raw tier that a horizon's published trends rest on."""
+    """The store's mark for the revision of its tier's table that a horizon's published trends rest on."""
     return f"trends_know.{horizon.name}"
 
 
+def present_knowledge(store: Store, horizons: Sequence[Horizon]) -> dict[str, int]:
+    """The :func:`knowledge_mark` of each horizon, for trends that are computed now."""
+    return {knowledge_mark(horizon): store.table_of(horizon.tier)[0].pointer.revision for horizon in horizons}
+
+
 def publish_kpis(store: Store, lookback: Lookback) -> None:
     """Add the runs' KPIs to the KPI table, in place of all earlier results of the same horizon and time."""
     store[KPIS].replace_runs(lookback.runs, global_kpis(lookback))
@@ -60,12 +65,11 @@ def publish_trends(store: Store, lookback: Lookback, database: Database | None =
 
     A horizon without trends keeps its old snapshot rows, and a failed computation publishes nothing.
     """
-    known, trends = store.position(ROLLED_UP) or 0, record_trends(store, lookback)
+    known, trends = present_knowledge(store, lookback.horizons), record_trends(store, lookback)
     store[SNAPSHOT].replace_groups(trends)
     if database:
         database.replace(SNAPSHOT.name, trends, group="duration", keys=list(TREND_KEY))
-    times = dict.fromkeys(map(run_mark, lookback.horizons), to_micros(lookback.run_times[-1]))
-    store.note(times | dict.fromkeys(map(knowledge_mark, lookback.horizons), known))
+    store.note(known | dict.fromkeys(map(run_mark, lookback.horizons), to_micros(lookback.run_times[-1])))
     return trends
 
 

@@ -61,14 +61,13 @@ class Standing(NamedTuple):
 
 def _can_follow(store: Store, old: Standing, new: Standing) -> bool:
     """Whether the tiers still show what the ``old`` totals were made from."""
-    if old.settings != new.settings or old.as_of_us > new.as_of_us:
-        return False
-    for horizon in store.horizons:
-        table, revision = (store[RAW_TIER], old.raw) if horizon.tier.is_raw else (store[ROLLED_TIERS], old.rolled)
-        span, group = old.slice(horizon)
-        if table.pointer.traceable_from > revision or span & TimeRange.since(table.kept_from(group)) != span:
-            return False
-    return True
+    return (
+        old.settings == new.settings
+        and old.as_of_us <= new.as_of_us
+        and store[RAW_TIER].pointer.traceable_from <= old.raw
+        and store[ROLLED_TIERS].pointer.traceable_from <= old.rolled
+        and all(store.keeps(horizon.tier, old.slice(horizon).span) for horizon in store.horizons)
+    )
 
 
 def _changes_in(table: Table, known: int, before: Sequence[Slice], now: Sequence[Slice]) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
 from groundswell.operators.points import latest_points
 from groundswell.operators.topics import leading_entities
@@ -19,6 +19,8 @@ from groundswell.sources.files import Folder
 
 # Settings become part of query plans, so their tables must be small.
 MAX_SETTINGS_ROWS = 10_000
+# The tables whose files keep landing, in any subfolders. Their folder may still be empty.
+LANDING = ("discussion_messages", "raw_points")
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         if self._is_in_database(name):
             return self.database.read(name).select(*INPUTS[name])
-        return self.spark.read.schema(ddl(INPUTS[name])).parquet(self.path(name))
+        return self._reader(name).schema(ddl(INPUTS[name])).parquet(self.path(name))
 
     def path(self, name: str) -> str:
         """The file or folder of a table."""
@@ -95,7 +97,12 @@ class Inputs:
     def _stored_types(self, name: str) -> dict[str, str]:
         if self._is_in_database(name):
             return self.database.column_types(name)
-        return dict(self.spark.read.parquet(self.path(name)).dtypes)
+        if name in LANDING and not self[name].inputFiles():
+            return dict(INPUTS[name])
+        return dict(self._reader(name).parquet(self.path(name)).dtypes)
+
+    def _reader(self, name: str) -> DataFrameReader:
+        return self.spark.read.option("recursiveFileLookup", name in LANDING)
 
     def _settings(self, name: str) -> list[Row]:
         rows = self[name].take(MAX_SETTINGS_ROWS + 1)

@@ -83,6 +83,11 @@ class Part(NamedTuple):
         """The group and the period."""
         return self.group, self.period
 
+    @property
+    def labels(self) -> list[str]:
+        """The write and the partition as texts."""
+        return [str(label) for label in (self.write, *self.partition) if label is not None]
+
 
 def _quoted(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -135,28 +140,32 @@ class Layout:
 
     def scan(self, parts: Sequence[Part]) -> DataFrame:
         """The rows of some parts, with their ``write`` and partition."""
-        labels = {"write": "bigint"} | self._labels
+        labels, path = {"write": "bigint"} | self._labels, self._folder.path
         if not parts:
             return empty_frame(self._spark, self._stored | labels)
         if not self._spec.bucketed_by:
-            reader = self._spark.read.schema(ddl(self._stored | labels)).option("basePath", self._folder.path)
-            return reader.parquet(*(f"{self._folder.path}/{part.folder}" for part in parts))
-
-        def values(part: Part) -> list[str]:
-            return [str(value) for value in (part.write, *part.partition) if value is not None]
-
-        def entry(part: Part) -> str:
-            named = ", ".join(f"`{label}` = {_quoted(value)}" for label, value in zip(labels, values(part)))
-            return f"PARTITION ({named}) LOCATION {_quoted(f'{self._folder.path}/{part.folder}')}"
-
-        name = self._catalog_name(self._folder.path)
+            reader = self._spark.read.schema(ddl(self._stored | labels)).option("basePath", path)
+            return reader.parquet(*(f"{path}/{part.folder}" for part in parts))
         with _catalog_lock:
             if missing := set(parts) - self._entered:
-                self._external_table(self._folder.path, labels)
-                self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(entry, missing))}")
+                entries = (f"{self._entry(part)} LOCATION {_quoted(f'{path}/{part.folder}')}" for part in missing)
+                name = self._external_table(path, labels)
+                self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(entries)}")
                 self._entered |= missing
-        wanted = ", ".join(_quoted("/".join(values(part))) for part in parts)
-        return self._spark.table(name).where(f"concat_ws('/', {', '.join(labels)}) IN ({wanted})")
+        wanted = ", ".join(_quoted("/".join(part.labels)) for part in parts)
+        return self._spark.table(self._catalog_name(path)).where(f"concat_ws('/', {', '.join(labels)}) IN ({wanted})")
+
+    def forget(self, folders: Sequence[str]) -> None:
+        """Take the parts in removed folders out of the catalog, so that a stream's entries do not pile up."""
+        with _catalog_lock:
+            if gone := {part for part in self._entered if {part.folder, f"write={part.write}"} & set(folders)}:
+                name = self._catalog_name(self._folder.path)
+                self._spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(self._entry, gone))}")
+                self._entered -= gone
+
+    def _entry(self, part: Part) -> str:
+        named = (f"`{name}` = {_quoted(label)}" for name, label in zip(["write", *self._labels], part.labels))
+        return f"PARTITION ({', '.join(named)})"
 
     @property
     def _options(self) -> dict[str, str]:

@@ -16,7 +16,7 @@ from groundswell.operators.lookback import RUN, Lookback, RunTimes, stamps_read
 from groundswell.operators.points import POINT_IDENTITY
 from groundswell.operators.rollup import TIER_ROW, Stamps, as_tier_fields, in_tier
 from groundswell.runtime import concurrently, union_all
-from groundswell.settings import HORIZONS, Horizon, tiers_of
+from groundswell.settings import HORIZONS, Horizon, Tier, tiers_of
 from groundswell.sources.files import Journal
 from groundswell.sources.layout import TableSpec
 from groundswell.sources.tables import Slice, Table
@@ -138,11 +138,21 @@ class Store:
             self[ROLLED_TIERS].current(slices).select(*ROLLED_TIERS.columns) if slices else None,
         )
 
+    def table_of(self, tier: Tier) -> tuple[Table, str | None]:
+        """The table that holds a tier, and the tier's group in it."""
+        return (self[RAW_TIER], None) if tier.is_raw else (self[ROLLED_TIERS], tier.name)
+
+    def keeps(self, tier: Tier, span: TimeRange) -> bool:
+        """Whether nothing of a range has been expired from a tier."""
+        table, group = self.table_of(tier)
+        return span & TimeRange.since(table.kept_from(group)) == span
+
     def intact_stamps(self) -> Stamps:
         """The stamps of each rolled-up tier whose source rows are all kept. Recomputing older ones would lose data."""
         intact = {}
         for source, tier in pairwise(self.tiers):
-            kept_from = self[RAW_TIER].kept_from() if source.is_raw else self[ROLLED_TIERS].kept_from(source.name)
+            table, group = self.table_of(source)
+            kept_from = table.kept_from(group)
             intact[tier] = TimeRange.since(kept_from and kept_from + timedelta(seconds=tier.grain_s))
         return intact
 

@@ -235,7 +235,8 @@ class Table:
 
     def sweep(self) -> None:
         """Remove the folders that this run wrote and that are not, or no longer, part of the table."""
-        for name in self._unused(self._own_writes):
+        self._layout.forget(unused := self._unused(self._own_writes))
+        for name in unused:
             self._folder.remove(name)
             self._own_writes.discard(name)
 

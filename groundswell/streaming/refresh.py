@@ -7,13 +7,13 @@ fitted forecasts cannot be merged batch by batch; they are the batch job, run fo
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from groundswell.jobs import ingest, publish, tiers, totals
+from groundswell.jobs import ingest, intake, publish, tiers, totals
 from groundswell.jobs.worker import open_store
 from groundswell.operators.lookback import runs_of
 from groundswell.runtime import concurrently
@@ -95,14 +95,14 @@ def start_worker(
 ) -> StreamingQuery:
     """Start or resume the continuous worker on a folder of message files, or on any stream of messages.
 
-    ``inputs`` has the settings and dimension tables, and any write log from which a new store is first filled.
+    ``inputs`` has the settings and dimension tables, and any write log, whose new files are taken in first.
     A backlog in a folder is split into batches of ``max_batch_bytes``.
     """
     store = open_store(inputs, store_folder)
     store.create_tables()
-    if inputs.has("raw_points") and store.mark("backfilled") is None:
-        tiers.build(store, inputs["raw_points"])
-        store.advance({"backfilled": datetime.now(UTC)})
+    if inputs.has("raw_points"):
+        # The first batch rolls these points up along with its own.
+        intake.take_in_log(store, inputs.path("raw_points"))
     if isinstance(source, str):
         source = folder_stream(inputs.spark, source, "discussion_messages", max_batch_bytes)
     return start(source, store, partial(job, inputs=inputs), restart_folder, interval_s)
