@@ -15,6 +15,7 @@ import os
 import struct
 import sys
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -279,7 +280,8 @@ def _spelling_encoder(vocabulary: Vocabulary) -> Encoder:
 
     def plain(text: str) -> bytes:
         parts = zip(long_gap.split(text), cycle([vocabulary.word_pattern, "(?s).+"]))
-        return b"".join(ids[splitting_by(pattern).encode_to_numpy(part)].tobytes() for part, pattern in parts)
+        ranked = (array("I", splitting_by(pattern).encode_ordinary(part)) for part, pattern in parts)
+        return ids[np.frombuffer(b"".join(ranked), np.uintc)].tobytes()
 
     def marked(content: str) -> bytes:
         return pack_ids([vocabulary.specials[content]])
