@@ -10,6 +10,7 @@ from groundswell.jobs import ingest, tiers, totals
 from groundswell.jobs.compaction import compact
 from groundswell.operators.kpis import global_kpis
 from groundswell.operators.trends import eligible_scores
+from groundswell.runtime import LASTING_PARTITIONS_SETTING, session_setting
 from groundswell.schemas import KPIS, TREND_SCORES
 from groundswell.sources.store import Store
 from tests.awkward import awkward_writes
@@ -64,7 +65,9 @@ def test_a_small_batch_reads_a_small_share_of_the_look_backs_and_twins_stay_tied
 
     ages = [timedelta(days=2 + seq % 360, hours=seq // 360) for seq in range(3000)]
     recent = [row for seq in range(5000, 5030) for row in twins(seq, ago(minutes=seq - 4900))]
-    take_in(store, [write(seq, f"d{seq % 7}", NOW - age) for seq, age in enumerate(ages)] + recent[:-19])
+    # Files this small are skipped whole or not at all, so the share depends on their number.
+    with session_setting(spark, LASTING_PARTITIONS_SETTING, "8"):
+        take_in(store, [write(seq, f"d{seq % 7}", NOW - age) for seq, age in enumerate(ages)] + recent[:-19])
     totals.current_scores(store, NOW + timedelta(seconds=1))
     old, later = totals.Standing.present(store, NOW + timedelta(seconds=1)), NOW + timedelta(minutes=3)
 
