@@ -1,14 +1,13 @@
 """Stupid-backoff language-model scores (Brants et al. 2007) from hash-partitioned n-gram count tables.
 
-1. Documents are exploded into n-grams, which are known by 64-bit hashes.
-2. Grouping them by hash bucket and summing gives the count table.
-3. The exploded n-grams are joined to the table, bucket by bucket.
-4. Their counts return to their documents, where the scores of the words are summed.
+1. Documents are exploded into n-grams, which are known by 64-bit hashes and partitioned by them.
+2. Grouping those rows gives the count table.
+3. The exploded n-grams are joined to the table. Both sides lie in the same partitions, so that takes no shuffle.
+4. The counts that were found return to their words, whose scores are summed per document.
 
-Two things keep this small. Documents are exploded in *blocks* of a few megabytes, each of which names an n-gram once,
-so even the commonest word has only one entry per block. And a row holds, as arrays, all n-grams that a block has in
-one bucket. Steps 2 and 3 take the hash range in several passes, and free their shuffle files after each. They stream
-a bucket's rows and hold only its different n-grams, so the bucket of a common word needs no more memory than others.
+Documents are exploded in *blocks* of a few megabytes, each of which names an n-gram once. So even the commonest word
+has only one row per block, and a task holds just the different n-grams of its hash bucket. The hash range is taken in
+several passes, which free their shuffle files.
 
 Words are lower-cased runs of letters, marks and digits. No n-gram crosses the end of a document.
 """
@@ -18,7 +17,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +33,14 @@ from groundswell.runtime import materialize, session_setting, union_all
 BETWEEN_WORDS = r"[^\pL\pM\pN]+"
 BACKOFF = 0.4
 BLOCK_BYTES = 5 << 20
-GRAMS_PER_BUCKET = 2_000_000
-GRAMS_PER_ROW = 1 << 16
+GRAMS_PER_BUCKET = 1_000_000
 BATCH_SIZE = "4m"
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 BLOCKS = "block bigint, doc_ids array<bigint>, lengths array<bigint>, vocabulary binary, words binary"
-COUNTS = "bucket bigint, grams array<bigint>, counts array<bigint>"
-SCORES = "doc_id bigint, n_words bigint, n_unknown bigint, n_backed_off bigint, log10_score double"
+WORD_SCORES = "block bigint, document int, doc_id bigint, score double, is_unknown boolean, backs_off boolean"
+NGRAM = ["bucket", "gram"]
 
 
 @dataclass(frozen=True)
@@ -58,13 +55,14 @@ class Partitioning:
         """The bucket of each hash. It rises with the hash, so sorted hashes are grouped by bucket."""
         return ((grams >> 32) + (1 << 31)) * (self.passes * self.buckets_per_pass) >> 32
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """The rows of one pass, with a partition for each ``bucket``."""
+        return rows.repartitionById(self.buckets_per_pass, "bucket")
+
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """A language model: the ``table`` of :data:`COUNTS`, how it is partitioned, and the size of its corpus.
-
-    Each row of the table is a sorted stretch of its bucket's n-grams.
-    """
+    """A language model: the ``table`` of ``(bucket, gram, total, turn)``, its partitioning, and its corpus's size."""
 
     table: DataFrame
     partitioning: Partitioning
@@ -103,8 +101,8 @@ def _starts_run(values: np.ndarray) -> np.ndarray:
     return np.append(True, values[1:] != values[:-1])[: len(values)]
 
 
-def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
+def _run_lengths(starts_run: np.ndarray) -> np.ndarray:
+    return np.diff(np.flatnonzero(starts_run), append=len(starts_run))
 
 
 def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
@@ -142,20 +140,35 @@ def _ngrams(block: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[exists], exists
 
 
-def _exploded(blocks: DataFrame, partitioning: Partitioning, turn: int) -> DataFrame:
-    """The n-grams of one pass with their counts within the block, sorted, as one row per block and bucket."""
+def _measured(blocks: DataFrame, order: int, passes: int) -> tuple[Partitioning, int]:
+    """A partitioning whose buckets fit a task, and the number of words in all blocks."""
+    if min(order, passes) < 1:
+        raise ValueError("The order and the number of passes must be positive.")
+    total_words = blocks.select(F.explode("lengths").alias("words")).agg(F.zeroifnull(F.sum("words"))).first()[0]
+    buckets_per_pass = max(math.ceil(total_words * order / passes / GRAMS_PER_BUCKET), shuffle_partitions(blocks))
+    return Partitioning(order, passes, buckets_per_pass), total_words
+
+
+def exploded_ngrams(blocks: DataFrame, partitioning: Partitioning, turn: int) -> DataFrame:
+    """A row per n-gram of one pass and ``block``, with its ``count`` there, partitioned by ``bucket``.
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``entry`` numbers the n-grams that a block has in a bucket. They cross the shuffle as one array, which halves it.
+    """
+
+    def list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             for block in batch.to_pylist():
                 grams, _ = _ngrams(block, partitioning.order)
                 in_pass = partitioning.bucket(grams) // partitioning.buckets_per_pass == turn
                 grams, counts = np.unique(grams[in_pass], return_counts=True)
-                buckets, starts = np.unique(partitioning.bucket(grams), return_index=True)
-                rows = {"bucket": buckets, "grams": _lists(grams, starts), "counts": _lists(counts, starts)}
-                yield pa.record_batch(rows | {"block": np.full(len(buckets), block["block"])})
+                buckets = partitioning.bucket(grams).astype(np.int32)
+                starts = np.flatnonzero(_starts_run(buckets))
+                rows = {"bucket": buckets[starts], "gram": _lists(grams, starts), "count": _lists(counts, starts)}
+                yield pa.record_batch(rows | {"block": np.full(len(starts), block["block"])})
 
-    return blocks.mapInArrow(explode, f"{COUNTS}, block bigint")
+    lists = blocks.mapInArrow(list_ngrams, "bucket int, gram array<bigint>, count array<bigint>, block bigint")
+    each = F.posexplode(F.arrays_zip("gram", "count")).alias("entry", "counted")
+    return partitioning.deal(lists).select("bucket", "block", each).select("bucket", "counted.*", "block", "entry")
 
 
 def _in_passes(blocks: DataFrame, passes: int, one_pass: Callable[[int], DataFrame]) -> DataFrame:
@@ -164,95 +177,117 @@ def _in_passes(blocks: DataFrame, passes: int, one_pass: Callable[[int], DataFra
         return union_all([materialize(one_pass(turn)).withColumn("turn", F.lit(turn)) for turn in range(passes)])
 
 
-def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
-    """Each bucket with a stream of its rows, from batches that are sorted by bucket."""
-
-    def runs() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts = np.flatnonzero(_starts_run(batch["bucket"].to_numpy()))
-            yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
-
-    return groupby(runs(), lambda run: run["bucket"][0].as_py())
-
-
-def _summed(rows: Iterator[pa.RecordBatch], at_once: int = GRAMS_PER_BUCKET) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted n-grams of rows of :data:`COUNTS` and their totals, summed up after every ``at_once`` entries."""
-
-    def totals(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        grams, counts = map(np.concatenate, zip(*parts))
-        by_hash = _sorting_order(grams)
-        starts = np.flatnonzero(_starts_run(grams[by_hash]))
-        return grams[by_hash[starts]], np.add.reduceat(counts[by_hash], starts)
-
-    held, waiting = [], 0
-    for batch in rows:
-        if waiting >= at_once:
-            held, waiting = [totals(held)], 0
-        held.append((_flat(batch["grams"]), _flat(batch["counts"])))
-        waiting += len(held[-1][0])
-    return totals(held)
-
-
 def count_ngrams(blocks: DataFrame, order: int = 3, min_count: int = 1, passes: int = 4) -> NgramCounts:
     """Count the n-grams of 1 to ``order`` words in all blocks, keeping those seen at least ``min_count`` times.
 
     More ``passes`` need less disk at a time and do not change the counts.
     """
-    if min(order, passes) < 1:
-        raise ValueError("The order and the number of passes must be positive.")
-    total_words = blocks.select(F.explode("lengths").alias("words")).agg(F.zeroifnull(F.sum("words"))).first()[0]
-    buckets_per_pass = max(math.ceil(total_words * order / passes / GRAMS_PER_BUCKET), shuffle_partitions(blocks))
-    partitioning = Partitioning(order, passes, buckets_per_pass)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, rows in _by_bucket(batches):
-            grams, counts = _summed(rows)
-            kept = np.flatnonzero(counts >= min_count)
-            starts = np.arange(0, len(kept), GRAMS_PER_ROW)
-            stretches = {"grams": _lists(grams[kept], starts), "counts": _lists(counts[kept], starts)}
-            yield pa.record_batch({"bucket": np.full(len(starts), bucket)} | stretches)
+    partitioning, total_words = _measured(blocks, order, passes)
 
     def one_pass(turn: int) -> DataFrame:
-        by_bucket = _exploded(blocks, partitioning, turn).repartition("bucket").sortWithinPartitions("bucket")
-        return by_bucket.mapInArrow(add_up, COUNTS)
+        table = exploded_ngrams(blocks, partitioning, turn).groupBy(*NGRAM).agg(F.sum("count").alias("total"))
+        return table.where(F.col("total") >= min_count)
 
     return NgramCounts(_in_passes(blocks, passes, one_pass), partitioning, total_words)
 
 
-def _joined(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join one bucket. Its rows of the count table have no ``block``, and come first and in order of their hashes."""
-    grams, counts = np.array([np.iinfo(np.int64).min]), np.array([0])
-    for batch in rows:
-        table, ngrams = batch[: batch["block"].null_count], batch[batch["block"].null_count :]
-        if len(table):
-            grams, counts = np.append(grams, _flat(table["grams"])), np.append(counts, _flat(table["counts"]))
-        if len(ngrams):
-            wanted, lengths = _flat(ngrams["grams"]), ngrams["grams"].value_lengths().to_numpy()
-            nearest = np.searchsorted(grams, wanted, "right") - 1
-            found = _lists(np.where(grams[nearest] == wanted, counts[nearest], 0), np.cumsum(lengths) - lengths)
-            yield ngrams.select(["block", "bucket"]).append_column("counts", found)
-
+def counts_elsewhere(ngrams: DataFrame) -> DataFrame:
+    """Those of :func:`exploded_ngrams` that other blocks hold too, with the count that is ``found`` in those.
 
-def _looked_up(blocks: DataFrame, model: NgramCounts) -> DataFrame:
-    """Per block and pass: the model's count of each of its distinct n-grams, in order of their hashes."""
+    The count table and its join read one shuffle. Most n-grams lie in a single block, and need no row in the table.
+    """
+    is_shared = (F.min("block") < F.max("block")).alias("is_shared")
+    table = ngrams.groupBy(*NGRAM).agg(F.sum("count").alias("total"), is_shared).where("is_shared")
+    return ngrams.join(table.hint("shuffle_hash"), NGRAM).withColumn("found", F.expr("total - count"))
+
+
+def _per_block(joined: DataFrame) -> DataFrame:
+    """What was ``found`` for the n-grams of each block as one row, with the ``places`` of their buckets and entries."""
+
+    def gather(rows: pa.Table) -> pa.Table:
+        places, found = rows["place"].to_numpy(), rows["found"].to_numpy()
+        in_order = np.argsort(places, kind="stable")
+        steps, counts = _compressed(np.diff(places[in_order], prepend=0)), _compressed(found[in_order])
+        return pa.table({"block": rows["block"][:1], "places": [steps], "found": [counts]})
+
+    placed = joined.selectExpr("block", "shiftleft(bigint(bucket), 32) | entry AS place", "found")
+    return placed.groupBy("block").applyInArrow(gather, "block bigint, places binary, found binary")
+
+
+def _found_counts(answers: pa.Table, buckets: np.ndarray) -> np.ndarray:
+    """From the rows of :func:`_per_block`: a count for each different n-gram of the block, given their ``buckets``."""
+    counts = np.zeros(len(buckets), np.int64)
+    for answer in answers.to_pylist():
+        bucket, entry = np.divmod(np.cumsum(_expanded(answer["places"])), 1 << 32)
+        counts[np.searchsorted(buckets, bucket) + entry] = _expanded(answer["found"])
+    return counts
+
+
+def _backed_off(counts: np.ndarray, exists: np.ndarray, corpus: np.ndarray) -> dict[str, np.ndarray]:
+    """Score each word by the ``counts`` of the n-grams that end in it, and the size of the ``corpus`` behind them."""
+    share, context, matched = 1 / (corpus + 1), corpus, np.zeros(len(corpus), np.int64)
+    for words, count in enumerate(counts, 1):
+        seen = (count > 0) & (context > 0)
+        np.divide(count, context, out=share, where=seen)
+        matched[seen], context = words, np.roll(count, 1)
+    given_up = exists.sum(axis=0) - np.maximum(matched, 1)
+    score = np.log10(share) + given_up * math.log10(BACKOFF)
+    return {"score": score, "is_unknown": matched == 0, "backs_off": given_up > 0}
+
+
+def _scores(
+    blocks: DataFrame,
+    look_up: Callable[[DataFrame, int], DataFrame],
+    partitioning: Partitioning,
+    total_words: int,
+    add_block: bool = False,
+    leave_out: bool = False,
+) -> DataFrame:
+    """Score by what ``look_up`` finds for the n-grams of each pass, plus a block's own counts and less a document's."""
+    order = partitioning.order
+
+    def score_words(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        block = stored.to_pylist()[0]
+        lengths = np.array(block["lengths"])
+        owner = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        grams, exists = _ngrams(block, order)
+        by_hash = _sorting_order(grams)
+        grams, places = grams[by_hash], np.flatnonzero(exists)[by_hash]
+        is_new_gram = _starts_run(grams)
+        found, in_block = _found_counts(answers, partitioning.bucket(grams[is_new_gram])), _run_lengths(is_new_gram)
+        sorted_counts, corpus = np.repeat(found + in_block * add_block, in_block), np.full(len(owner), total_words)
+        if leave_out:
+            # The order is stable, so the repeats of an n-gram within a document lie side by side.
+            own = _run_lengths(is_new_gram | _starts_run(np.tile(owner, order)[places]))
+            sorted_counts -= np.repeat(own, own)
+            corpus -= lengths[owner]
+        counts = np.zeros(exists.shape, np.int64)
+        counts.put(places, sorted_counts)
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in _by_bucket(batches):
-            yield from _joined(rows)
+        def of_documents(numbers: np.ndarray) -> dict:
+            doc_ids = pc.list_flatten(stored["doc_ids"]).take(numbers)
+            return {"block": np.full(len(numbers), block["block"]), "document": numbers, "doc_id": doc_ids}
 
-    def gather(block: pa.Table) -> pa.Table:
-        counts = _flat(block.sort_by("bucket")["counts"])
-        return pa.table({"block": block["block"][:1], "counts": [_compressed(counts)]})
+        words = pa.table(of_documents(owner) | _backed_off(counts, exists, corpus))
+        wordless = pa.table(of_documents(np.flatnonzero(lengths == 0).astype(np.int32)))
+        return pa.concat_tables([words, wordless], promote_options="default")
 
     def one_pass(turn: int) -> DataFrame:
-        ngrams = _exploded(blocks, model.partitioning, turn).drop("counts")
-        table = model.table.where(F.col("turn") == turn).drop("turn")
-        both = table.unionByName(ngrams, allowMissingColumns=True).repartition("bucket")
-        merged = both.sortWithinPartitions("bucket", F.asc_nulls_first("block"), F.get("grams", 0))
-        joined = merged.mapInArrow(join, "block bigint, bucket bigint, counts array<bigint>")
-        return joined.groupBy("block").applyInArrow(gather, "block bigint, counts binary")
-
-    return _in_passes(blocks, model.partitioning.passes, one_pass)
+        return _per_block(look_up(exploded_ngrams(blocks, partitioning, turn), turn))
+
+    answers = _in_passes(blocks, partitioning.passes, one_pass)
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score_words, WORD_SCORES)
+    return (
+        scored.groupBy("block", "document", "doc_id")
+        .agg(
+            F.count("score").alias("n_words"),
+            F.count_if("is_unknown").alias("n_unknown"),
+            F.count_if("backs_off").alias("n_backed_off"),
+            F.zeroifnull(F.sum("score")).alias("log10_score"),
+        )
+        .drop("block", "document")
+        .withColumn("perplexity", F.expr("pow(10, -try_divide(log10_score, n_words))"))
+    )
 
 
 def score_blocks(blocks: DataFrame, model: NgramCounts, leave_out: bool = False) -> DataFrame:
@@ -262,51 +297,21 @@ def score_blocks(blocks: DataFrame, model: NgramCounts, leave_out: bool = False)
     :data:`BACKOFF` for every word of context that had to be given up. An unknown word counts as one in a corpus that
     is one word longer. The first words of a document have less context and are not charged for that.
 
-    The result has :data:`SCORES` and the ``perplexity``, ten to the power of minus the score per word. A document
-    without words, such as a null text, scores zero and has no perplexity. A repeated row is a document of its own, and
-    an empty table gives no rows.
+    The result has ``doc_id``, ``n_words``, ``n_unknown``, ``n_backed_off``, the summed ``log10_score`` and the
+    ``perplexity``, ten to the power of minus the score per word. Texts of any length are scored whole. A document
+    without words, such as a null text, scores zero and has no perplexity. A repeated row, or one without an id, is a
+    document of its own, other columns are ignored, and an empty table gives no rows.
     """
-    order, total_words = model.partitioning.order, model.total_words
 
-    def score(stored: pa.Table, found: pa.Table) -> pa.Table:
-        block = stored.to_pylist()[0]
-        lengths = np.array(block["lengths"])
-        owner = np.repeat(np.arange(len(lengths)), lengths)
-        grams, exists = _ngrams(block, order)
-        known = np.concatenate([np.empty(0, np.int64), *map(_expanded, found.sort_by("turn")["counts"].to_pylist())])
-        counts, corpus = np.zeros(exists.shape, np.int64), np.full(len(owner), total_words)
-        by_hash = _sorting_order(grams)
-        places, is_new_gram = np.flatnonzero(exists)[by_hash], _starts_run(grams[by_hash])
-        sorted_counts = known[np.cumsum(is_new_gram) - 1]
-        if leave_out:
-            # The order is stable, so the repeats of an n-gram within a document lie side by side.
-            own = np.diff(np.flatnonzero(is_new_gram | _starts_run(np.tile(owner, order)[places])), append=len(grams))
-            sorted_counts -= np.repeat(own, own)
-            corpus -= lengths[owner]
-        counts.put(places, sorted_counts)
+    def look_up(ngrams: DataFrame, turn: int) -> DataFrame:
+        table = model.table.where(F.col("turn") == turn).selectExpr(*NGRAM, "total AS found")
+        return ngrams.join(model.partitioning.deal(table).hint("shuffle_hash"), NGRAM)
 
-        share, context, matched = 1 / (corpus + 1), corpus, np.zeros(len(owner), np.int64)
-        for words, count in enumerate(counts, 1):
-            seen = (count > 0) & (context > 0)
-            share[seen], matched[seen] = count[seen] / context[seen], words
-            context = np.roll(count, 1)
-        given_up = exists.sum(axis=0) - np.maximum(matched, 1)
-        log_scores = np.log10(share) + given_up * math.log10(BACKOFF)
-        scores = {
-            "doc_id": pc.list_flatten(stored["doc_ids"]),
-            "n_words": lengths,
-            "n_unknown": np.bincount(owner[matched == 0], minlength=len(lengths)),
-            "n_backed_off": np.bincount(owner[given_up > 0], minlength=len(lengths)),
-            "log10_score": np.bincount(owner, log_scores, len(lengths)).astype(np.float64),
-        }
-        return pa.table(scores)
-
-    scored = blocks.groupBy("block").cogroup(_looked_up(blocks, model).groupBy("block")).applyInArrow(score, SCORES)
-    return scored.withColumn("perplexity", F.expr("pow(10, -try_divide(log10_score, n_words))"))
+    return _scores(blocks, look_up, model.partitioning, model.total_words, leave_out=leave_out)
 
 
 def score_against_rest(documents: DataFrame, order: int = 3, passes: int = 4) -> DataFrame:
     """Score each document as in :func:`score_blocks`, by the counts of all other documents, its copies included."""
     blocks = word_blocks(documents)
-    # An n-gram that occurs once is in no other document, so the table is exact without it.
-    return score_blocks(blocks, count_ngrams(blocks, order, min_count=2, passes=passes), leave_out=True)
+    size = _measured(blocks, order, passes)
+    return _scores(blocks, lambda ngrams, _: counts_elsewhere(ngrams), *size, add_block=True, leave_out=True)
