@@ -152,7 +152,7 @@ def _measured(blocks: DataFrame, order: int, passes: int) -> tuple[Partitioning,
 def exploded_ngrams(blocks: DataFrame, partitioning: Partitioning, turn: int) -> DataFrame:
     """A row per n-gram of one pass and ``block``, with its ``count`` there, partitioned by ``bucket``.
 
-    ``entry`` numbers the n-grams that a block has in a bucket. They cross the shuffle as one array, which halves it.
+    ``entry`` numbers the n-grams that a block has in a bucket. They cross the shuffle as one array.
     """
 
     def list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,16 +202,29 @@ def counts_elsewhere(ngrams: DataFrame) -> DataFrame:
 
 
 def _per_block(joined: DataFrame) -> DataFrame:
-    """What was ``found`` for the n-grams of each block as one row, with the ``places`` of their buckets and entries."""
+    """What was ``found`` for the n-grams of each block as one row, with the ``places`` of their buckets and entries.
 
-    def gather(rows: pa.Table) -> pa.Table:
-        places, found = rows["place"].to_numpy(), rows["found"].to_numpy()
+    Rows of a block that lie side by side cross the shuffle as one.
+    """
+
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block, *values = (column.to_numpy() for column in batch.columns)
+            starts = np.flatnonzero(_starts_run(block))
+            yield pa.record_batch([block[starts], *(_lists(column, starts) for column in values)], batch.column_names)
+
+    def gather(runs: pa.Table) -> pa.Table:
+        places, found = (pc.list_flatten(runs[name]).to_numpy() for name in ("place", "found"))
         in_order = np.argsort(places, kind="stable")
         steps, counts = _compressed(np.diff(places[in_order], prepend=0)), _compressed(found[in_order])
-        return pa.table({"block": rows["block"][:1], "places": [steps], "found": [counts]})
+        return pa.table({"block": runs["block"][:1], "places": [steps], "found": [counts]})
 
-    placed = joined.selectExpr("block", "shiftleft(bigint(bucket), 32) | entry AS place", "found")
-    return placed.groupBy("block").applyInArrow(gather, "block bigint, places binary, found binary")
+    return (
+        joined.selectExpr("block", "shiftleft(bigint(bucket), 32) | entry AS place", "found")
+        .mapInArrow(list_runs, "block bigint, place array<bigint>, found array<bigint>")
+        .groupBy("block")
+        .applyInArrow(gather, "block bigint, places binary, found binary")
+    )
 
 
 def _found_counts(answers: pa.Table, buckets: np.ndarray) -> np.ndarray:
