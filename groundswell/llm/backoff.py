@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.llm.batches import counting_up, shuffle_partitions, slices, whole_text
+from groundswell.llm.words import Words
 from groundswell.runtime import materialize, session_setting, union_all
 
 BETWEEN_WORDS = r"[^\pL\pM\pN]+"
@@ -109,22 +110,37 @@ def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
 
 
+def _numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of a vocabulary, the place in it of every word of some texts, and each text's number of words.
+
+    Texts are first cut at ASCII separators, so that the slow regular expression sees each different run only once.
+    """
+    rough = Words.of(texts)
+    runs = rough.spellings.dictionary_encode()
+    parts = pc.split_pattern_regex(pc.utf8_lower(runs.dictionary.cast(pa.large_string())), BETWEEN_WORDS)
+    is_word = pc.not_equal(parts.flatten(), "")
+    spellings = parts.flatten().filter(is_word).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    sizes = np.bincount(pc.list_parent_indices(parts).filter(is_word), minlength=len(parts))
+    firsts, counts = (per_run[runs.indices.to_numpy()] for per_run in (np.cumsum(sizes) - sizes, sizes))
+    return (
+        np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64),
+        np.repeat(firsts, counts) + counting_up(counts),
+        np.diff(np.append(0, np.cumsum(counts))[rough.first]),
+    )
+
+
 def word_blocks(documents: DataFrame) -> DataFrame:
     """Split the documents into words once, and store them as the blocks that counting and scoring read."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(slices(batches, BLOCK_BYTES)):
-            parts = pc.split_pattern_regex(pc.utf8_lower(batch["text"]), BETWEEN_WORDS)
-            is_word = pc.not_equal(parts.flatten(), "")
-            words = parts.flatten().filter(is_word).dictionary_encode()
-            spellings = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64)
+            vocabulary, words, lengths = _numbered_words(batch["text"])
             block = {
                 "block": [(TaskContext.get().partitionId() << 32) + number],
                 "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-                "lengths": [np.bincount(pc.list_parent_indices(parts).filter(is_word), minlength=len(batch))],
-                "vocabulary": [_compressed(hashes)],
-                "words": [_compressed(words.indices.to_numpy())],
+                "lengths": [lengths],
+                "vocabulary": [_compressed(vocabulary)],
+                "words": [_compressed(words)],
             }
             yield pa.record_batch(block)
 
