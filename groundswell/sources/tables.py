@@ -239,6 +239,8 @@ class Table:
         for name in unused:
             self._folder.remove(name)
             self._own_writes.discard(name)
+            # A write that was never published leaves its number to the next, whose files an old scan would miss.
+            self.scan.cache_clear()
 
     def obsolete_folders(self) -> list[str]:
         """The stored folders that are not part of the table. They are safe to delete while no job writes to it."""

@@ -125,6 +125,14 @@ def test_a_failed_or_ambiguous_replacement_publishes_nothing(table, rows):
     assert numbers(table.read()) == [1, 2, 3, 4]
 
 
+def test_a_refused_replacement_can_be_made_again_after_its_files_were_swept(table, rows):
+    with pytest.raises(DuplicateKeyError):
+        table.replace(rows(("a", NEW, 1), ("a", NEW, 2)))
+    table.sweep()
+    table.replace(rows(("a", NEW, 7)))
+    assert numbers(table.read()) == [7]
+
+
 def test_expiry_and_compaction_free_the_storage_of_this_run_and_are_done_once(table, rows, tmp_path):
     table.append(rows(("a", KEPT, 30)))
     foreign = tmp_path / SPEC.name / "notes.txt"
