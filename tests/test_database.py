@@ -121,6 +121,24 @@ def test_a_correction_recomputes_the_keys_of_winning_late_writes_only(spark, dat
         correct_trends(store, ago(minutes=3), database, ["currently"])
 
 
+def test_a_corrected_empty_run_treats_the_rows_of_the_run_before_as_a_rerun_would(spark, database, store):
+    def take_in(rows):
+        ingest.store_writes(store, ingest.log_writes(frame(spark, "raw_points", rows)))
+
+    def snapshot_after(late_write):
+        take_in([late_write])
+        correct_trends(store, NOW, database, ["currently"])
+        assert_same_rows(database.read(SNAPSHOT.name), store[SNAPSHOT].read())
+        return rows_of(store[SNAPSHOT].read(), "publication_doi")
+
+    faded = [write(at, doi, ago(hours=6, seconds=at + 1)) for doi in ("faded", "stirs") for at in range(11)]
+    take_in(faded + posts("joins", [1] * 10))
+    for run_time in (ago(hours=1), NOW):
+        publish.publish_trends(store, store.lookback(run_time, [CURRENTLY]), database)
+    assert snapshot_after(write(50, "stirs", ago(hours=1))) == [("faded",), ("stirs",)]
+    assert snapshot_after(write(51, "joins", ago(hours=1))) == [("joins",)]
+
+
 @pytest.mark.parametrize("query", [None, 'SELECT SUM("count") n FROM discussion_data_points'])
 def test_mentions_in_a_database_are_ranked_again_only_when_they_have_changed(spark, database, store, tmp_path, query):
     editions = {"discussion_data_points": query} if query else {}
