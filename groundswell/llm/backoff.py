@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,11 @@ class Partitioning:
         """The bucket of each hash. It rises with the hash, so sorted hashes are grouped by bucket."""
         return ((grams >> 32) + (1 << 31)) * (self.passes * self.buckets_per_pass) >> 32
 
+    def of_pass(self, grams: np.ndarray, turn: int) -> np.ndarray:
+        """The hashes whose buckets belong to one pass."""
+        low, high = ((math.ceil((edge << 32) / self.passes) - (1 << 31)) << 32 for edge in (turn, turn + 1))
+        return grams.compress((grams >= low) & (grams <= high - 1))
+
     def deal(self, rows: DataFrame) -> DataFrame:
         """The rows of one pass, with a partition for each ``bucket``."""
         return rows.repartitionById(self.buckets_per_pass, "bucket")
@@ -71,12 +77,18 @@ class NgramCounts:
 
 
 def _compressed(numbers: np.ndarray) -> bytes:
-    """Integers with their bytes regrouped by significance, which lets small ones shrink to about a byte."""
-    return zstandard.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Natural numbers as the bytes that the largest needs, regrouped by significance so that small ones shrink."""
+    width = math.ceil(int(numbers.max(initial=1)).bit_length() / 8)
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width].copy()
+    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
 
 
 def _expanded(stored: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(stored), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+    planes = np.frombuffer(zstandard.decompress(stored[1:]), np.uint8).reshape(stored[0], -1)
+    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    for significance, plane in enumerate(planes):
+        numbers[:, significance] = plane
+    return numbers.view("<i8").ravel()
 
 
 def _combined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -129,11 +141,22 @@ def _numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     )
 
 
+def _even_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into the fewest even blocks with at most :data:`BLOCK_BYTES` besides their first text.
+
+    The fuller a block is, the more repeats of an n-gram it adds up before the shuffle.
+    """
+    for batch in filter(len, batches):
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 1)
+        starts = np.flatnonzero(_starts_run((ends - 1) * math.ceil(ends[-1] / BLOCK_BYTES) // ends[-1]))
+        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+
 def word_blocks(documents: DataFrame) -> DataFrame:
     """Split the documents into words once, and store them as the blocks that counting and scoring read."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(slices(batches, BLOCK_BYTES)):
+        for number, batch in enumerate(_even_blocks(batches)):
             vocabulary, words, lengths = _numbered_words(batch["text"])
             block = {
                 "block": [(TaskContext.get().partitionId() << 32) + number],
@@ -175,16 +198,16 @@ def exploded_ngrams(blocks: DataFrame, partitioning: Partitioning, turn: int) ->
         for batch in slices(batches):
             for block in batch.to_pylist():
                 grams, _ = _ngrams(block, partitioning.order)
-                in_pass = partitioning.bucket(grams) // partitioning.buckets_per_pass == turn
-                grams, counts = np.unique(grams[in_pass], return_counts=True)
+                grams, counts = np.unique(partitioning.of_pass(grams, turn), return_counts=True)
                 buckets = partitioning.bucket(grams).astype(np.int32)
                 starts = np.flatnonzero(_starts_run(buckets))
                 rows = {"bucket": buckets[starts], "gram": _lists(grams, starts), "count": _lists(counts, starts)}
                 yield pa.record_batch(rows | {"block": np.full(len(starts), block["block"])})
 
     lists = blocks.mapInArrow(list_ngrams, "bucket int, gram array<bigint>, count array<bigint>, block bigint")
-    each = F.posexplode(F.arrays_zip("gram", "count")).alias("entry", "counted")
-    return partitioning.deal(lists).select("bucket", "block", each).select("bucket", "counted.*", "block", "entry")
+    each = partitioning.deal(lists).select("bucket", "block", "count", F.posexplode("gram").alias("entry", "gram"))
+    # Indexing spares the struct per n-gram that zipping the two arrays would allocate.
+    return each.withColumn("count", F.expr("count[entry]"))
 
 
 def _in_passes(blocks: DataFrame, passes: int, one_pass: Callable[[int], DataFrame]) -> DataFrame:
@@ -212,7 +235,7 @@ def counts_elsewhere(ngrams: DataFrame) -> DataFrame:
 
     The count table and its join read one shuffle. Most n-grams lie in a single block, and need no row in the table.
     """
-    is_shared = (F.min("block") < F.max("block")).alias("is_shared")
+    is_shared = (F.count("block") > 1).alias("is_shared")
     table = ngrams.groupBy(*NGRAM).agg(F.sum("count").alias("total"), is_shared).where("is_shared")
     return ngrams.join(table.hint("shuffle_hash"), NGRAM).withColumn("found", F.expr("total - count"))
 
@@ -248,7 +271,9 @@ def _found_counts(answers: pa.Table, buckets: np.ndarray) -> np.ndarray:
     counts = np.zeros(len(buckets), np.int64)
     for answer in answers.to_pylist():
         bucket, entry = np.divmod(np.cumsum(_expanded(answer["places"])), 1 << 32)
-        counts[np.searchsorted(buckets, bucket) + entry] = _expanded(answer["found"])
+        is_new = _starts_run(bucket)
+        firsts = np.repeat(np.searchsorted(buckets, bucket[is_new]), _run_lengths(is_new))
+        counts[firsts + entry] = _expanded(answer["found"])
     return counts
 
 
