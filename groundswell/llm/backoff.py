@@ -2,7 +2,7 @@
 
 1. Documents are exploded into n-grams, which are known by 64-bit hashes and partitioned by them.
 2. Grouping those rows gives the count table.
-3. The exploded n-grams are joined to the table. Both sides lie in the same partitions, so that takes no shuffle.
+3. The exploded n-grams are joined to the table. It is dealt to their partitions, so they are shuffled only once.
 4. The counts that were found return to their words, whose scores are summed per document.
 
 Documents are exploded in *blocks* of a few megabytes, each of which names an n-gram once. So even the commonest word
@@ -36,6 +36,8 @@ BETWEEN_WORDS = r"[^\pL\pM\pN]+"
 BACKOFF = 0.4
 BLOCK_BYTES = 5 << 20
 GRAMS_PER_BUCKET = 1_000_000
+# With several slots per n-gram of a bucket, few of them share one by chance.
+FILTER_SLOTS = 1 << 23
 BATCH_SIZE = "4m"
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -188,11 +190,8 @@ def _measured(blocks: DataFrame, order: int, passes: int) -> tuple[Partitioning,
     return Partitioning(order, passes, buckets_per_pass), total_words
 
 
-def exploded_ngrams(blocks: DataFrame, partitioning: Partitioning, turn: int) -> DataFrame:
-    """A row per n-gram of one pass and ``block``, with its ``count`` there, partitioned by ``bucket``.
-
-    ``entry`` numbers the n-grams that a block has in a bucket. They cross the shuffle as one array.
-    """
+def ngram_lists(blocks: DataFrame, partitioning: Partitioning, turn: int) -> DataFrame:
+    """Per ``block`` and ``bucket`` of one pass: arrays of each ``gram`` and its ``count``, partitioned by bucket."""
 
     def list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -205,11 +204,36 @@ def exploded_ngrams(blocks: DataFrame, partitioning: Partitioning, turn: int) ->
                 yield pa.record_batch(rows | {"block": np.full(len(starts), block["block"])})
 
     lists = blocks.mapInArrow(list_ngrams, "bucket int, gram array<bigint>, count array<bigint>, block bigint")
-    each = partitioning.deal(lists).select("bucket", "block", "count", F.posexplode("gram").alias("entry", "gram"))
+    # Spark would infer this filter for a join but not for counting, and the two could then not share the shuffle.
+    return partitioning.deal(lists.where("bucket IS NOT NULL AND gram IS NOT NULL AND size(gram) > 0"))
+
+
+def exploded(lists: DataFrame) -> DataFrame:
+    """A row per n-gram of :func:`ngram_lists`, with the number of its ``entry`` in the list."""
+    each = lists.select("bucket", "block", "count", F.posexplode("gram").alias("entry", "gram"))
     # Indexing spares the struct per n-gram that zipping the two arrays would allocate.
     return each.withColumn("count", F.expr("count[entry]"))
 
 
+def _maybe_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``(bucket, gram, count)`` of a partition's lists, less most of those whose n-gram is in no other list.
+
+    An entry is held back for as long as no other has hit its slot. So no entry of a shared n-gram is lost, and no more
+    are held than there are slots.
+    """
+    hits, held = np.zeros(FILTER_SLOTS, np.uint8), []
+    for batch in batches:
+        buckets = np.repeat(batch["bucket"].to_numpy(), batch["gram"].value_lengths().to_numpy())
+        entries = pa.record_batch({"bucket": buckets} | {name: batch[name].flatten() for name in ("gram", "count")})
+        slots = (entries["gram"].to_numpy() & FILTER_SLOTS - 1).astype(np.int32)
+        hit, times = np.unique(slots, return_counts=True)
+        hits[hit] = np.minimum(hits[hit] + times, 2)
+        is_alone = hits[slots] == 1
+        held.append((entries.take(np.flatnonzero(is_alone)), slots.compress(is_alone)))
+        yield entries.take(np.flatnonzero(~is_alone))
+    yield from (entries.take(np.flatnonzero(hits[slots] > 1)) for entries, slots in held)
+
+
 def _in_passes(blocks: DataFrame, passes: int, one_pass: Callable[[int], DataFrame]) -> DataFrame:
     spark = blocks.sparkSession
     with session_setting(spark, FREE_SHUFFLE_FILES, "true"), session_setting(spark, ARROW_BATCH_BYTES, BATCH_SIZE):
@@ -224,20 +248,29 @@ def count_ngrams(blocks: DataFrame, order: int = 3, min_count: int = 1, passes:
     partitioning, total_words = _measured(blocks, order, passes)
 
     def one_pass(turn: int) -> DataFrame:
-        table = exploded_ngrams(blocks, partitioning, turn).groupBy(*NGRAM).agg(F.sum("count").alias("total"))
+        table = exploded(ngram_lists(blocks, partitioning, turn)).groupBy(*NGRAM).agg(F.sum("count").alias("total"))
         return table.where(F.col("total") >= min_count)
 
     return NgramCounts(_in_passes(blocks, passes, one_pass), partitioning, total_words)
 
 
-def counts_elsewhere(ngrams: DataFrame) -> DataFrame:
-    """Those of :func:`exploded_ngrams` that other blocks hold too, with the count that is ``found`` in those.
+def _joined(lists: DataFrame, table: DataFrame, partitioning: Partitioning) -> DataFrame:
+    return exploded(lists).join(partitioning.deal(table).hint("shuffle_hash"), NGRAM)
+
 
-    The count table and its join read one shuffle. Most n-grams lie in a single block, and need no row in the table.
+def counts_elsewhere(lists: DataFrame, partitioning: Partitioning) -> DataFrame:
+    """The :func:`exploded` n-grams that other blocks hold too, with the count that is ``found`` in those.
+
+    Most different n-grams lie in a single block and need no row in the count table, so they are not even grouped.
     """
-    is_shared = (F.count("block") > 1).alias("is_shared")
-    table = ngrams.groupBy(*NGRAM).agg(F.sum("count").alias("total"), is_shared).where("is_shared")
-    return ngrams.join(table.hint("shuffle_hash"), NGRAM).withColumn("found", F.expr("total - count"))
+    table = (
+        lists.mapInArrow(_maybe_shared, "bucket int, gram bigint, count bigint")
+        .groupBy(*NGRAM)
+        .agg(F.sum("count").alias("total"), F.count("*").alias("blocks"))
+        .where("blocks > 1")
+        .drop("blocks")
+    )
+    return _joined(lists, table, partitioning).withColumn("found", F.expr("total - count"))
 
 
 def _per_block(joined: DataFrame) -> DataFrame:
@@ -327,7 +360,7 @@ def _scores(
         return pa.concat_tables([words, wordless], promote_options="default")
 
     def one_pass(turn: int) -> DataFrame:
-        return _per_block(look_up(exploded_ngrams(blocks, partitioning, turn), turn))
+        return _per_block(look_up(ngram_lists(blocks, partitioning, turn), turn))
 
     answers = _in_passes(blocks, partitioning.passes, one_pass)
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score_words, WORD_SCORES)
@@ -357,9 +390,9 @@ def score_blocks(blocks: DataFrame, model: NgramCounts, leave_out: bool = False)
     document of its own, other columns are ignored, and an empty table gives no rows.
     """
 
-    def look_up(ngrams: DataFrame, turn: int) -> DataFrame:
+    def look_up(lists: DataFrame, turn: int) -> DataFrame:
         table = model.table.where(F.col("turn") == turn).selectExpr(*NGRAM, "total AS found")
-        return ngrams.join(model.partitioning.deal(table).hint("shuffle_hash"), NGRAM)
+        return _joined(lists, table, model.partitioning)
 
     return _scores(blocks, look_up, model.partitioning, model.total_words, leave_out=leave_out)
 
@@ -367,5 +400,9 @@ def score_blocks(blocks: DataFrame, model: NgramCounts, leave_out: bool = False)
 def score_against_rest(documents: DataFrame, order: int = 3, passes: int = 4) -> DataFrame:
     """Score each document as in :func:`score_blocks`, by the counts of all other documents, its copies included."""
     blocks = word_blocks(documents)
-    size = _measured(blocks, order, passes)
-    return _scores(blocks, lambda ngrams, _: counts_elsewhere(ngrams), *size, add_block=True, leave_out=True)
+    partitioning, total_words = _measured(blocks, order, passes)
+
+    def look_up(lists: DataFrame, _: int) -> DataFrame:
+        return counts_elsewhere(lists, partitioning)
+
+    return _scores(blocks, look_up, partitioning, total_words, add_block=True, leave_out=True)
