@@ -39,6 +39,10 @@ GRAMS_PER_BUCKET = 1_000_000
 # With several slots per n-gram of a bucket, few of them share one by chance.
 FILTER_SLOTS = 1 << 23
 BATCH_SIZE = "4m"
+# Only at this limit does Spark not measure a batch after every row, which is slow for the many small rows of a join.
+UNMEASURED_BATCH_SIZE = str(2**31 - 1)
+# So many blocks fit one batch. A file split of the usual size gives fewer.
+BLOCKS_PER_BATCH = 100
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -235,8 +239,9 @@ def _maybe_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _in_passes(blocks: DataFrame, passes: int, one_pass: Callable[[int], DataFrame]) -> DataFrame:
-    spark = blocks.sparkSession
-    with session_setting(spark, FREE_SHUFFLE_FILES, "true"), session_setting(spark, ARROW_BATCH_BYTES, BATCH_SIZE):
+    spark, beyond_one_batch = blocks.sparkSession, blocks.where(F.col("block") % (1 << 32) >= BLOCKS_PER_BATCH)
+    batch_size = BATCH_SIZE if beyond_one_batch.count() else UNMEASURED_BATCH_SIZE
+    with session_setting(spark, FREE_SHUFFLE_FILES, "true"), session_setting(spark, ARROW_BATCH_BYTES, batch_size):
         return union_all([materialize(one_pass(turn)).withColumn("turn", F.lit(turn)) for turn in range(passes)])
 
 
