@@ -36,13 +36,13 @@ def _chosen_horizons(store: Store, options: Namespace) -> list[Horizon]:
         raise SystemExit(str(fault)) from None
 
 
-def _topics(inputs: Inputs, options: Namespace, default: Sequence[Topic]) -> Sequence[Topic]:
+def _topics(inputs: Inputs, options: Namespace, default: Sequence[Topic] = (COVID,)) -> Sequence[Topic]:
     if not options.topic:
         return default
     known = {topic.name: topic for topic in inputs.topics()}
     if unknown := set(options.topic) - set(known):
         raise SystemExit(f"Unknown topics {sorted(unknown)}; choose from {list(known)}.")
-    return [known[name] for name in options.topic]
+    return [known[name] for name in dict.fromkeys(options.topic)]
 
 
 def _deliver(rows: DataFrame, options: Namespace) -> None:
@@ -54,7 +54,7 @@ def _deliver(rows: DataFrame, options: Namespace) -> None:
 
 def run_cycle(inputs: Inputs, options: Namespace) -> None:
     """Run every stage once, from ingest to expiry, and show what the store then holds."""
-    store = worker.run_cycle(inputs, options.store, options.as_of, _topics(inputs, options, [COVID]), options.horizon)
+    store = worker.run_cycle(inputs, options.store, options.as_of, _topics(inputs, options), options.horizon)
     worker.summary(store, options.as_of).show()
 
 
@@ -89,17 +89,17 @@ def run_kpis(inputs: Inputs, options: Namespace) -> None:
 
 def run_trends(inputs: Inputs, options: Namespace) -> None:
     """Publish trends to the snapshot and the history and refresh the topic table, in any database as well."""
-    store = _store(inputs, options)
+    store, topics = _store(inputs, options), _topics(inputs, options)
     lookback = store.lookback(options.as_of, _chosen_horizons(store, options)).materialized()
     publish.publish_trends(store, lookback, inputs.database)
-    publish.publish_topics(store, inputs)
+    publish.publish_topics(store, inputs, topics)
 
 
 def run_correct(inputs: Inputs, options: Namespace) -> None:
     """Recompute the published trends that later writes have affected, and refresh the topic table."""
-    store = _store(inputs, options)
+    store, topics = _store(inputs, options), _topics(inputs, options)
     corrections.correct_trends(store, options.as_of, inputs.database, options.horizon)
-    publish.publish_topics(store, inputs)
+    publish.publish_topics(store, inputs, topics)
 
 
 def run_catalogue(inputs: Inputs, options: Namespace) -> None:
@@ -111,8 +111,9 @@ def run_catalogue(inputs: Inputs, options: Namespace) -> None:
 
 
 def run_digest(inputs: Inputs, options: Namespace) -> None:
-    """Put the day's digest into the outbox, if it is publishable, and show it."""
-    publish.post_daily_digest(_store(inputs, options), inputs, options.as_of).show(truncate=False, vertical=True)
+    """Put each topic's digest of the day into the outbox, if it is publishable, and show it."""
+    drafts = publish.post_daily_digest(_store(inputs, options), inputs, options.as_of, _topics(inputs, options))
+    drafts.show(truncate=False, vertical=True)
 
 
 def run_expire(inputs: Inputs, options: Namespace) -> None:
@@ -173,13 +174,15 @@ def build_parser() -> ArgumentParser:
             command.add_argument("--as-of", type=datetime.fromisoformat, default=now, help="ISO 8601; default: now")
         return command
 
-    cycle, due = add(run_cycle, timed=True), add(run_timetable, timed=True)
-    cycle.add_argument("--topic", action="append", default=[], help=f"default: {COVID.name}")
+    timed_runs = run_cycle, run_timetable, run_kpis, run_trends, run_correct, run_digest
+    cycle, due, kpis, trends, correct, digest = (add(run, timed=True) for run in timed_runs)
+    for command in (cycle, trends, correct, digest):
+        command.add_argument("--topic", action="append", default=[], help=f"default: {COVID.name}")
     due.add_argument("--topic", action="append", default=[], help="default: all")
     due.add_argument("--since", type=datetime.fromisoformat, required=True, help="ISO 8601")
-    for run in (run_rollup, run_digest, run_expire):
+    for run in (run_rollup, run_expire):
         add(run, timed=True)
-    for command in (cycle, *(add(run, timed=True) for run in (run_kpis, run_trends, run_correct))):
+    for command in (cycle, kpis, trends, correct):
         command.add_argument("--horizon", action="append", default=[], help="default: all")
     add(run_ingest).add_argument("--repair", action="store_true", help="also revise the windows above the new points")
     add(run_compact)

@@ -100,11 +100,11 @@ class Store:
             return self._tables[spec.name]
 
     def horizons_named(self, names: Sequence[str]) -> list[Horizon]:
-        """The horizons of these names, or all if none is named."""
+        """The horizons of these names, each once, or all if none is named."""
         known = {horizon.name: horizon for horizon in self.horizons}
         if unknown := set(names) - set(known):
             raise ValueError(f"Unknown horizons {sorted(unknown)}; choose from {list(known)}.")
-        return [known[name] for name in names or known]
+        return [known[name] for name in dict.fromkeys(names or known)]
 
     def create_tables(self) -> None:
         """Create the standard tables that are missing and keep those that exist."""

@@ -202,6 +202,27 @@ def test_single_commands_add_up_to_the_published_tables(spark, awkward_tables, t
         run("trends", "--horizon", "decade")
 
 
+def test_single_commands_serve_any_topic_and_take_a_repeated_name_once(spark, store, awkward_tables, capsys):
+    def run(command, *arguments):
+        cli.main([command, *arguments, "--as-of", NOW.isoformat(), "--inputs", awkward_tables, "--store", store.root])
+
+    inputs = Inputs(spark, awkward_tables)
+    topic = next(topic for topic in inputs.topics() if topic.name != COVID.name)
+    worker.run_cycle(inputs, store.root, NOW, stages=["log", "rollup"])
+    shutil.copytree(store.root, f"{store.root}-cycle")
+    cycled = worker.run_cycle(inputs, f"{store.root}-cycle", NOW, [topic], ["today"], ["trends", "topics"])
+    with pytest.raises(SystemExit, match="unwatched"):
+        run("trends", "--topic", "unwatched")
+    assert not store[SNAPSHOT].parts()
+
+    for command in ("trends", "correct"):
+        run(command, *["--horizon", "today", "--topic", topic.name] * 2)
+        assert_same_rows(store[TOPIC_TRENDS].read(), cycled[TOPIC_TRENDS].read())
+    assert set(rows_of(store[TOPIC_TRENDS].read(), "topic")) == {(topic.name,)}
+    run("digest", "--topic", topic.name)
+    assert f"| {topic.name} " in capsys.readouterr().out
+
+
 def test_a_query_runs_from_the_command_line(spark, awkward_tables, capsys):
     cli.main(["query", "top_entities", "--inputs", awkward_tables])
     assert "entity_rank" in capsys.readouterr().out
