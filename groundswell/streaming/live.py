@@ -3,28 +3,45 @@
 This is the cheapest way to the two-minute windows, but it needs the log to be delivered in order of writing:
 whatever arrives behind the watermark is set aside. :func:`groundswell.streaming.tiers.close_windows` has no
 such limit.
+
+The watermark lags a batch behind, so every write of a backlog passes through the state. Spark pays for each key there,
+which is why the open windows share a fixed number of shards, each with its waiting writes as one Arrow table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import partial
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from groundswell.functions.time import seconds_between
+from groundswell.functions.time import seconds_between, window_end
 from groundswell.jobs.ingest import log_writes, set_aside
-from groundswell.operators.rollup import TIER_AGGREGATES, as_tier_fields
-from groundswell.schemas import POINT_KEY, TIER_FIELDS
+from groundswell.operators.rollup import as_tier_fields
+from groundswell.schemas import AVERAGED_FIELDS, POINT_KEY, SUMMED_FIELDS, TIER_FIELDS, ddl
 from groundswell.settings import ROLLUP_INTERVAL_S, TODAY
 from groundswell.sources.layout import TableSpec
 from groundswell.sources.store import Store
 from groundswell.sources.streams import Batch
 from groundswell.streaming.batches import StatefulJob
-from groundswell.streaming.watermarks import results_and_writes, with_writes
+from groundswell.streaming.watermarks import beside_writes, results_and_writes
 
 # Each window is emitted once, so the table needs no keys.
 LIVE_WINDOWS = TableSpec("live_windows", {**POINT_KEY, **dict.fromkeys(TIER_FIELDS, "double")}, time="ts")
+STATE_SHARDS = 256
+
+# Times are in microseconds. A write's stamp is the end of its window.
+_WAITING = pa.schema(
+    {"doi": pa.string()} | dict.fromkeys(["stamp", "posted", "seq"], pa.int64()) | dict.fromkeys(TIER_FIELDS, "double")
+)
+_CLOSED = {"doi": "string", "stamp": "bigint", **dict.fromkeys(TIER_FIELDS, "double")}
+_AGGREGATES = dict.fromkeys(SUMMED_FIELDS, "sum") | dict.fromkeys(AVERAGED_FIELDS, "mean")
 
 
 def _unfit(delay_s: int) -> Column:
@@ -38,16 +55,60 @@ def _unfit(delay_s: int) -> Column:
     return unplaced.when(lag < 0, "early").when(lag >= delay_s, "late")
 
 
-def _windows_and_writes(log: DataFrame, every_s: int, delay_s: int) -> DataFrame:
+def _shard_update() -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """The stateful step. It is a closure, so executors need not have the library installed.
+
+    It yields a shard's closed windows, and a row without a DOI whose ``stamp`` is the oldest post that it was given.
+    """
+
+    def rolled_up(writes: pa.Table) -> pd.DataFrame:
+        in_order = writes.sort_by("seq").append_column("place", pa.array(np.arange(len(writes))))
+        last = in_order.group_by(["doi", "posted"], use_threads=False).aggregate([("place", "max")])
+        windows = in_order.take(last["place_max"]).group_by(["doi", "stamp"], use_threads=False)
+        names = {f"{field}_{how}": field for field, how in _AGGREGATES.items()}
+        return windows.aggregate(list(_AGGREGATES.items())).to_pandas(use_threads=False).rename(columns=names)
+
+    def packed(writes: pa.Table) -> bytes:
+        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(sink, _WAITING, options=options) as stream:
+            stream.write_table(writes.combine_chunks())
+        return sink.getvalue().to_pybytes()
+
+    def update(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        parts = [pa.Table.from_pandas(rows, _WAITING, nthreads=1) for rows in arrivals if len(rows)]
+        if parts:
+            oldest = min(pc.min(part["posted"]).as_py() for part in parts)
+            yield pd.DataFrame([dict.fromkeys(_CLOSED, 0.0) | {"doi": None, "stamp": oldest}])
+        if state.exists:
+            parts.append(pa.ipc.open_stream(bytes(state.get[0])).read_all())
+        writes = pa.concat_tables(parts)
+        is_closed = pc.less_equal(writes["stamp"], state.getCurrentWatermarkMs() * 1000)
+        if len(closed := writes.filter(is_closed)):
+            yield rolled_up(closed)[list(_CLOSED)]
+        if len(waiting := writes.filter(pc.invert(is_closed))):
+            state.update((packed(waiting),))
+            # A timeout fires once the watermark has passed it, and a window closes when the watermark reaches its end.
+            state.setTimeoutTimestamp(pc.min(waiting["stamp"]).as_py() // 1000 - 1)
+        else:
+            state.remove()
+
+    return update
+
+
+def _windows_and_writes(log: DataFrame, every_s: int, delay_s: int, shards: int) -> DataFrame:
     punctual = as_tier_fields(log.where(F.isnull(_unfit(delay_s)))).withWatermark("ts", f"{delay_s} seconds")
-    windows = (
-        punctual.groupBy("doi", "ts")
-        .agg(*(F.max_by(field, "seq").alias(field) for field in TIER_FIELDS))
-        .groupBy("doi", F.window("ts", f"{every_s} seconds"))
-        .agg(*(aggregate(F.col(field)).alias(field) for field, aggregate in TIER_AGGREGATES.items()))
-        .select("doi", F.col("window.end").alias("ts"), *TIER_FIELDS)
+    stamp = F.unix_micros(window_end("ts", every_s))
+    closed = (
+        punctual.withColumns({"stamp": stamp, "posted": F.unix_micros("ts")})
+        .select(F.pmod(F.xxhash64("doi", "stamp"), F.lit(shards)).alias("shard"), "ts", *_WAITING.names)
+        .groupBy("shard")
+        .applyInPandasWithState(
+            _shard_update(), ddl(_CLOSED), "writes binary", "append", GroupStateTimeout.EventTimeTimeout
+        )
     )
-    return with_writes(windows, log_writes(log), punctual, "ts")
+    window = F.struct("doi", F.timestamp_micros("stamp").alias("ts"), *TIER_FIELDS)
+    result, admitted = F.when(F.isnotnull("doi"), window), F.when(F.isnull("doi"), F.col("stamp"))
+    return beside_writes(closed.select(result.alias("result"), admitted.alias("admitted")), log_writes(log))
 
 
 def _store_batch(store: Store, batch: Batch, delay_s: int) -> None:
@@ -57,10 +118,13 @@ def _store_batch(store: Store, batch: Batch, delay_s: int) -> None:
     store[LIVE_WINDOWS].append(windows, batch.name)
 
 
-def live_windows_job(every_s: int = TODAY.tier.grain_s, delay_s: int = ROLLUP_INTERVAL_S) -> StatefulJob:
+def live_windows_job(
+    every_s: int = TODAY.tier.grain_s, delay_s: int = ROLLUP_INTERVAL_S, shards: int = STATE_SHARDS
+) -> StatefulJob:
     """The job that writes each window of a log to :data:`LIVE_WINDOWS`, ``delay_s`` behind the newest punctual post.
 
-    Every write that counts in no window is set aside with its reason.
+    Every write that counts in no window is set aside with its reason. A task holds one of the ``shards`` of a batch
+    at a time. Their number must stay the same for a restart folder.
     """
-    track = partial(_windows_and_writes, every_s=every_s, delay_s=delay_s)
+    track = partial(_windows_and_writes, every_s=every_s, delay_s=delay_s, shards=shards)
     return StatefulJob(track, partial(_store_batch, delay_s=delay_s), output_mode="append")

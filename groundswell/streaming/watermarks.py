@@ -17,11 +17,17 @@ def with_writes(results: DataFrame, writes: DataFrame, watermarked: DataFrame, t
     """One stream with the ``results`` of a ``watermarked`` one, its admitted values of ``time``, and the ``writes``."""
     # The clock is that of the batch, so a time that an earlier batch had is no duplicate.
     admitted = watermarked.select(time, F.current_timestamp().alias("batch")).dropDuplicates()
-    return (
-        results.select(F.struct("*").alias("result"))
-        .unionByName(writes.select(F.struct("*").alias("write")), allowMissingColumns=True)
-        .unionByName(admitted.select(F.unix_micros(time).alias("admitted")), allowMissingColumns=True)
-    )
+    times = admitted.select(F.unix_micros(time).alias("admitted"))
+    parts = results.select(F.struct("*").alias("result")).unionByName(times, allowMissingColumns=True)
+    return beside_writes(parts, writes)
+
+
+def beside_writes(parts: DataFrame, writes: DataFrame) -> DataFrame:
+    """Like :func:`with_writes`, for a step whose rows are each a ``result`` or a time that it has ``admitted``.
+
+    Times are in microseconds, and the oldest of a batch must be among them.
+    """
+    return parts.unionByName(writes.select(F.struct("*").alias("write")), allowMissingColumns=True)
 
 
 def results_and_writes(rows: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from groundswell import cli
 from groundswell.jobs.tiers import backfill, build, in_full
+from groundswell.operators.points import latest_points
+from groundswell.operators.rollup import downsample
 from groundswell.plans import streams, streams_sql
 from groundswell.runtime import LASTING_PARTITIONS_SETTING, session_setting
 from groundswell.schemas import INPUTS
@@ -257,6 +259,24 @@ def test_every_write_is_in_a_watermarked_window_or_set_aside(spark, store, tmp_p
     assert dropped == int(set_aside).bit_count()
 
 
+def test_a_backlog_passes_through_few_state_keys_and_leaves_only_the_open_window(spark, store, deliver):
+    backlog = [write(seq, f"d{seq % 50}", ago(minutes=10, seconds=7 * seq), seq) for seq in range(3000)]
+    backlog += [row | {"seq": row["seq"] + 3000, "length": None, "followers": None} for row in backlog[::9]] * 2
+    batches = deliver(live.live_windows_job(), [*backlog, write(9000, "open", NOW)])
+    assert sum(state.numRowsUpdated for states in batches for state in states) < len(backlog) / 10
+    assert sum(state.numRowsTotal for state in batches[-1]) == 1
+    expected = downsample(latest_points(frame(spark, "raw_points", backlog)), TODAY.tier.grain_s)
+    assert_same_rows(store[live.LIVE_WINDOWS].read(), expected)
+
+
+def test_a_window_closes_just_when_the_watermark_reaches_its_end(store, deliver):
+    job = live.live_windows_job()
+    deliver(job, [write(2, "a", ago(minutes=4, microseconds=1), 5), write(3, "b", ago(milliseconds=1))])
+    assert store[live.LIVE_WINDOWS].read().isEmpty()
+    deliver(job, [write(1, "a", ago(minutes=4, microseconds=1), 7), write(4, "b", NOW)])
+    assert rows_of(store[live.LIVE_WINDOWS].read(), "doi", "ts", "score", "count") == [("a", ago(minutes=4), 5, 1)]
+
+
 def test_a_running_stream_splits_a_backlog_and_picks_up_later_files(spark, store, tmp_path):
     def deliver(seq):
         save_table(tmp_path, "raw_points", [write(seq, "a", NOW)])
