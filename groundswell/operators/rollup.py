@@ -7,9 +7,9 @@ Coarser tiers therefore hold means of means and lag a direct rollup slightly.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import pairwise
+from itertools import pairwise, zip_longest
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundswell.functions.time import shifted, window_end, within
@@ -24,6 +24,8 @@ Aggregate = Callable[[Column], Column]
 # Which stamps of which tiers are meant.
 Stamps = Mapping[Tier, TimeRange]
 TIER_ROW = [*POINT_IDENTITY, "tier"]
+# A second that sorts behind the end of any window.
+NO_STAMP = 2**43
 
 MEDIAN = "median"
 NAMED_AGGREGATES: Mapping[str, Aggregate] = {
@@ -129,30 +131,62 @@ def revise_cascade(points: DataFrame, stored: DataFrame | None, revised: Mapping
     Each tier rolls up the recomputed rows of the tier before it together with that ``tier``'s ``stored`` rows, of
     which the highest ``revision`` counts. So a coarse window stays whole when most of its points have expired.
 
-    After the first rollup the calendar bounds a publication's rows. So one shuffle by DOI serves all further tiers:
-    rows that are not a step's concern pass through it as groups of one.
+    After the first rollup the calendar bounds a publication's rows. So one shuffle by DOI serves all further tiers.
     """
     finest, *_ = revised
-    is_new, rises = F.col("is_new"), F.col("rises")
-    columns = [*_applied(TIER_AGGREGATES), F.bool_or(is_new).alias("is_new"), F.max("revision").alias("revision")]
+    columns = [*_applied(TIER_AGGREGATES), F.bool_or("is_new").alias("is_new")]
     windows = _next_tier(as_tier_fields(points), window_end("ts", finest.grain_s), columns).where(revised[finest])
+    return _up_the_tiers(windows, stored, revised, TIER_AGGREGATES)
+
+
+def _with_stamps(rows: DataFrame, tiers: Sequence[Tier], names: Sequence[str]) -> DataFrame:
+    """Add the second of the window that a row counts in, per tier. Tiers finer than its own get :data:`NO_STAMP`."""
+    above = F.lit(NO_STAMP)
+    for tier, name, coarser in zip_longest(tiers, names, tiers[1:]):
+        rows = rows.withColumn(name, F.when(F.col("tier") == tier.name, F.unix_seconds("ts")).otherwise(above))
+        if coarser:
+            end = F.unix_seconds(window_end(F.timestamp_seconds(name), coarser.grain_s))
+            above = F.when(F.col(name) != NO_STAMP, end).otherwise(NO_STAMP)
+    return rows
+
+
+def _up_the_tiers(
+    windows: DataFrame, stored: DataFrame | None, revised: Mapping[Tier, Column], aggregates: Mapping[str, Aggregate]
+) -> DataFrame:
+    """The ``windows`` of the finest tier and the ``revised`` ones above, as :func:`revise_cascade` defines them.
+
+    Sorted by DOI and by their stamps from the coarsest down, the rows of every window of every tier lie together. So
+    one sort serves all tiers, and beyond it a task holds only a window per tier. The first row of a recomputed window
+    takes on its values and ``stands`` for it in the next tier; in any other window the stored row does.
+    """
+    finest, *coarser = tiers = list(revised)
+    stamps = [f"stamp_{depth}" for depth in range(len(tiers))]
+    is_new, stands = F.col("is_new"), F.col("stands")
+
+    def finished(tier: Tier) -> Column:
+        return F.when(is_new, F.struct(F.lit(tier.name).alias("tier"), "ts", *aggregates))
+
     rows = in_tier(windows, finest).withColumn("is_new", F.lit(True))
     if stored is not None:
-        rows = rows.unionByName(stored.withColumn("is_new", F.lit(False)))
-    rows = rows.repartition("doi")
-    for source, tier in pairwise(revised):
-        standing = rows if stored is None else latest(rows, TIER_ROW, ["is_new", "revision"])
-        roles = F.when(F.col("tier") == source.name, F.expr("IF(is_new, array(false, true), array(true))"))
-        above = {"tier": F.lit(tier.name), "ts": window_end("ts", tier.grain_s)}
-        rows = (
-            standing.withColumn("rises", F.explode(roles.otherwise(F.array(F.lit(False)))))
-            .withColumns({name: F.when(rises, value).otherwise(F.col(name)) for name, value in above.items()})
-            .groupBy(*TIER_ROW, rises)
-            .agg(*columns)
-            .where(~rises | revised[tier])
-            .withColumn("is_new", is_new | rises)
-        )
-    return rows.select("tier", "doi", "ts", *TIER_AGGREGATES)
+        rows = rows.unionByName(stored.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+    rows = _with_stamps(rows.repartition("doi"), tiers, stamps)
+    if stored is not None:
+        rows = latest(rows, ["doi", *reversed(stamps)], ["is_new", "revision"])
+    rows = rows.withColumns({"stands": F.col("tier") == finest.name, "finished_0": finished(finest)})
+    for depth, tier in enumerate(coarser, start=1):
+        in_order = Window.partitionBy("doi", *reversed(stamps[depth:])).orderBy(*reversed(stamps[:depth]))
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        values = {f"all_{name}": how(F.when(stands, F.col(name))).over(whole) for name, how in aggregates.items()}
+        # Without a source row, ``is_new`` is null.
+        about = {"ts": F.timestamp_seconds(stamps[depth]), "is_new": F.max(F.when(stands, is_new)).over(whole)}
+        rows = rows.withColumns(values | about | {"is_first": F.row_number().over(in_order) == 1})
+        is_recomputed = F.isnotnull(is_new) & revised[tier]
+        carries = is_recomputed & F.col("is_first")
+        taken = {name: F.when(carries, F.col(f"all_{name}")).otherwise(F.col(name)) for name in aggregates}
+        roles = {"is_new": carries, "stands": carries | (~is_recomputed & (F.col("tier") == tier.name))}
+        rows = rows.withColumns(taken | roles).withColumn(f"finished_{depth}", finished(tier))
+    results = F.inline(F.array(*(f"finished_{depth}" for depth in range(len(tiers)))))
+    return rows.select("doi", results).where("tier IS NOT NULL").select("tier", "doi", "ts", *aggregates)
 
 
 def rows_above(points: DataFrame, tiers: Sequence[Tier]) -> DataFrame:
