@@ -1,15 +1,32 @@
-"""What one task holds does not grow with the number of tiers."""
+"""What one task holds does not grow with the input, nor with the number of tiers."""
+
+import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from groundswell.jobs import tiers
 from groundswell.operators.rollup import TIER_AGGREGATES, downsample, in_tier, revise_cascade
-from groundswell.runtime import union_all
+from groundswell.plans import tiers_sql
+from groundswell.plans.common import new_store
+from groundswell.plans.tiers import rollup_late_repair
+from groundswell.runtime import BYTES_PER_TASK_SETTING, LASTING_PARTITIONS_SETTING, sized_session, union_all
 from groundswell.settings import HORIZONS, tiers_of
 from groundswell.sources.inputs import Inputs
-from tests.support import assert_same_rows, executed_plan
+from groundswell.sources.store import RAW_TIER, ROLLED_TIERS
+from tests.awkward import awkward_writes
+from tests.support import assert_same_rows, executed_plan, run_sql, save_table
 
 ROLLED = tiers_of(HORIZONS)[1:]
+SHUFFLE = "spark.sql.shuffle.partitions"
+
+
+@pytest.fixture
+def own_session(spark):
+    session = spark.newSession()
+    session.conf.unset(LASTING_PARTITIONS_SETTING)
+    return session
 
 
 def one_tier_after_another(rows):
@@ -25,3 +42,36 @@ def test_one_sort_serves_all_coarser_tiers_and_none_is_held_in_a_hash_table(spar
     plan = executed_plan(revised)
     assert plan.count("HashAggregate") == 2 and plan.count(" Sort [") == 1
     assert_same_rows(revised, expected.select("tier", "doi", "ts", *TIER_AGGREGATES))
+
+
+def test_a_larger_input_gets_more_tasks_and_the_callers_session_stays_as_it_is(own_session):
+    own_session.conf.set(BYTES_PER_TASK_SETTING, "1m")
+    own_session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    before = own_session.conf.getAll
+    assert sized_session(own_session, 2**20) is own_session
+    for tasks in (1000, 6000):
+        settings = sized_session(own_session, tasks * 2**20).conf
+        assert settings.get(SHUFFLE) == settings.get(LASTING_PARTITIONS_SETTING) == str(tasks)
+        assert settings.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == str(2**20)
+        assert settings.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
+    assert own_session.conf.getAll == before
+    own_session.conf.set(LASTING_PARTITIONS_SETTING, "5")
+    assert sized_session(own_session, 2**40).conf.get(LASTING_PARTITIONS_SETTING) == "5"
+
+
+def test_a_new_store_has_a_bucket_per_share_of_its_input(own_session, tmp_path):
+    save_table(tmp_path, "raw_points", awkward_writes(100))
+    stored = os.path.getsize(tmp_path / "raw_points.parquet")
+    share = stored // (own_session.sparkContext.defaultParallelism + 2)
+    own_session.conf.set(BYTES_PER_TASK_SETTING, share)
+    inputs = Inputs(own_session, str(tmp_path))
+    tiers.build(store := new_store(inputs), inputs["raw_points"])
+    assert store[RAW_TIER].pointer.buckets == store[ROLLED_TIERS].pointer.buckets == math.ceil(stored / share)
+    assert_same_rows(store[ROLLED_TIERS].read(), one_tier_after_another(inputs.points()))
+
+
+def test_a_repair_in_many_small_tasks_gives_the_same_rows(own_session, awkward_tables):
+    stored = os.path.getsize(f"{awkward_tables}/raw_points.parquet")
+    own_session.conf.set(BYTES_PER_TASK_SETTING, stored // (own_session.sparkContext.defaultParallelism + 1))
+    expected = run_sql(tiers_sql.ROLLUP_LATE_REPAIR, awkward_tables)
+    assert_same_rows(rollup_late_repair(own_session, awkward_tables), expected)
