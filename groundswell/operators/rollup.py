@@ -39,6 +39,8 @@ NAMED_AGGREGATES: Mapping[str, Aggregate] = {
 }
 # Aggregates whose result does not depend on the tiers in between.
 ASSOCIATIVE = {F.sum, F.min, F.max, F.bit_or}
+# Aggregates that Spark can also take over a window of rows.
+PLAIN = {*ASSOCIATIVE, F.avg}
 
 TIER_AGGREGATES: Mapping[str, Aggregate] = dict.fromkeys(SUMMED_FIELDS, F.sum) | dict.fromkeys(AVERAGED_FIELDS, F.avg)
 
@@ -100,8 +102,11 @@ def cascade(points: DataFrame, wanted: Stamps, aggregates: Mapping[str, Aggregat
     """``(tier, doi, ts, *fields)`` for the wanted stamps of one chain's rolled-up tiers, from one pass over points."""
     needed = TimeRange.hull(stamps.before_rollup(*tier.grains_s) for tier, stamps in wanted.items())
     rows = as_tier_fields(points.where(within(needed)).select("doi", "ts", *aggregates))
-    build = _straight_to_each_tier if ASSOCIATIVE.issuperset(aggregates.values()) else _tier_by_tier
-    return build(rows, wanted, aggregates)
+    if ASSOCIATIVE.issuperset(aggregates.values()):
+        return _straight_to_each_tier(rows, wanted, aggregates)
+    if PLAIN.issuperset(aggregates.values()) and any(len(tier.grains_s) > 2 for tier in wanted):
+        return _by_one_sort(rows, wanted, aggregates)
+    return _tier_by_tier(rows, wanted, aggregates)
 
 
 def _straight_to_each_tier(points: DataFrame, wanted: Stamps, aggregates: Mapping[str, Aggregate]) -> DataFrame:
@@ -113,6 +118,18 @@ def _straight_to_each_tier(points: DataFrame, wanted: Stamps, aggregates: Mappin
     return stamped.groupBy("tier", "doi", "ts").agg(*_applied(aggregates))
 
 
+def _by_one_sort(points: DataFrame, wanted: Stamps, aggregates: Mapping[str, Aggregate]) -> DataFrame:
+    """Two shuffles, however many tiers there are. The rows come out dealt by DOI, as the stored tiers are."""
+    grains = max((tier.grains_s for tier in wanted), key=len)
+    chain = [Tier(str(depth), grains[:depth]) for depth in range(1, len(grains) + 1)]
+    windows = _next_tier(points, window_end("ts", grains[0]), _applied(aggregates))
+    rows = _up_the_tiers(windows, None, dict.fromkeys(chain, F.lit(True)), aggregates)
+    names = (
+        F.when((F.col("tier") == str(len(tier.grains_s))) & within(span), tier.name) for tier, span in wanted.items()
+    )
+    return rows.withColumn("tier", F.explode(F.array(*names))).where("tier IS NOT NULL")
+
+
 def _tier_by_tier(rows: DataFrame, wanted: Stamps, aggregates: Mapping[str, Aggregate]) -> DataFrame:
     columns, finished = _applied(aggregates), []
     for depth, grain_s in enumerate(max((tier.grains_s for tier in wanted), key=len), start=1):

@@ -73,7 +73,8 @@ def test_the_tied_entities_of_one_publication_spread_over_tasks(spark):
 @pytest.mark.parametrize("wanted", [in_full(tiers_of(HORIZONS)[1:]), stamps_read(HORIZONS[1:], NOW)])
 def test_all_tiers_come_from_one_scan_and_one_shuffle_each(inputs, executed, wanted):
     plan = executed(cascade(inputs.points(), wanted))
-    assert plan.count("FileScan") == 1 and plan.count("+- Exchange") == len(wanted) + 1
+    # One each for the points, the finest tier and all coarser tiers together.
+    assert plan.count("FileScan") == 1 and plan.count("+- Exchange") == 3
 
 
 @pytest.mark.parametrize("operator", ["leading_entities", "lead_authors", "bylines"])
