@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
 from itertools import pairwise
 
@@ -29,7 +30,7 @@ from groundswell.operators.rollup import (
     sharing_a_window,
 )
 from groundswell.operators.skew import among
-from groundswell.runtime import concurrently, literal_frame, materialize
+from groundswell.runtime import concurrently, literal_frame, materialize, session_setting
 from groundswell.settings import KPI_RETENTION_S, Tier
 from groundswell.sources.store import KPIS, RAW_TIER, ROLLED_TIERS, Store
 from groundswell.sources.tables import Slice, Written
@@ -65,6 +66,14 @@ def backfill(store: Store, log: DataFrame, stamps: Stamps) -> None:
     concurrently(store.spark, *steps)
 
 
+def _joining_within_buckets(store: Store) -> AbstractContextManager[None]:
+    """A block in which rolled-up rows stay in their buckets for a join, although it has more keys than their DOI.
+
+    The other side is then dealt by DOI alone. So it must be distinct windows, of which the calendar bounds a DOI's.
+    """
+    return session_setting(store.spark, "spark.sql.requireAllClusterKeysForCoPartition", "false")
+
+
 def _sources(
     store: Store, stamps: Mapping[Tier, Sequence[TimeRange]], above: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -184,7 +193,9 @@ def exchange_points(store: Store, old: DataFrame, new: DataFrame) -> None:
     points = points.join(changed, POINT_IDENTITY, "left_anti").unionByName(new, allowMissingColumns=True)
     standing = None if stored is None else stored.join(windows, TIER_ROW, "left_anti")
     everything = dict.fromkeys(store.rolled_tiers, F.lit(True))
-    store[ROLLED_TIERS].upsert(revise_cascade(points.withColumn("is_new", F.lit(True)), standing, everything), windows)
+    revised = revise_cascade(points.withColumn("is_new", F.lit(True)), standing, everything)
+    with _joining_within_buckets(store):
+        store[ROLLED_TIERS].upsert(revised, windows)
     store[RAW_TIER].upsert(new, changed)
 
 

@@ -1,5 +1,6 @@
 """Keeping stored tiers right. A full cascade over all points is the yardstick throughout."""
 
+import re
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -10,10 +11,23 @@ from groundswell.jobs.spellings import merge_spellings
 from groundswell.operators.points import latest_points
 from groundswell.operators.rollup import cascade
 from groundswell.runtime import LASTING_PARTITIONS_SETTING, session_setting
+from groundswell.sources.layout import Layout
 from groundswell.sources.store import RAW_TIER, ROLLED_TIERS, SET_ASIDE_WRITES, Store
 from groundswell.timeline import ALL_TIME, TimeRange
 from tests.awkward import awkward_writes
-from tests.support import NOW, ago, assert_same_rows, files_below, frame, rows_of, rows_scanned, save_table, stop, write
+from tests.support import (
+    NOW,
+    ago,
+    assert_same_rows,
+    executed_plan,
+    files_below,
+    frame,
+    rows_of,
+    rows_scanned,
+    save_table,
+    stop,
+    write,
+)
 
 LOG = [row for row in awkward_writes(700) if row["ts"] > ago(days=5)]
 
@@ -176,3 +190,24 @@ def test_reconciliation_fails_on_a_lost_point_and_on_a_repeated_key(built):
     built[ROLLED_TIERS].upsert(window.union(window))
     with pytest.raises(tiers.ReconciliationError, match="week repeats 1 keys.*today has total_count"):
         tiers.reconcile(built)
+
+
+@pytest.fixture
+def read_by_bucket(spark, built, monkeypatch):
+    """For each scan of rolled-up rows in later writes, whether it uses the buckets. Nothing is broadcast."""
+    found, write_rows = [], Layout.write
+
+    def watched(layout, folder, rows, revision):
+        found.extend(re.findall(r"FileScan parquet \S*rolled_tiers.*? Bucketed: (\w+)", executed_plan(rows)))
+        write_rows(layout, folder, rows, revision)
+
+    monkeypatch.setattr(Layout, "write", watched)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield found
+
+
+def test_an_exchange_of_points_finds_the_stored_windows_in_their_buckets(built, read_by_bucket):
+    old = built[RAW_TIER].read().where("doi = 'busy'").localCheckpoint()
+    tiers.exchange_points(built, old, old.withColumn("doi", F.lit("moved")).localCheckpoint())
+    assert set(read_by_bucket) == {"true"}
+    assert_tiers_hold(built, [row | {"doi": "moved"} if row["doi"] == "busy" else row for row in LOG])
