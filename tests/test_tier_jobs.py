@@ -211,3 +211,16 @@ def test_an_exchange_of_points_finds_the_stored_windows_in_their_buckets(built,
     tiers.exchange_points(built, old, old.withColumn("doi", F.lit("moved")).localCheckpoint())
     assert set(read_by_bucket) == {"true"}
     assert_tiers_hold(built, [row | {"doi": "moved"} if row["doi"] == "busy" else row for row in LOG])
+
+
+def test_reconciliation_counts_the_rows_of_a_key_without_shuffling_them(built, monkeypatch):
+    plans, materialize = [], tiers.materialize
+
+    def watched(rows):
+        plans.append(executed_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(tiers, "materialize", watched)
+    sizes = built.read_tiers(tiers.in_full(built.tiers)).groupBy("tier").count()
+    assert rows_of(tiers.reconcile(built), "tier", "tier_rows") == rows_of(sizes)
+    assert plans and not re.search(r"(Exchange hashpartitioning\(|HashAggregate\(keys=\[)[^])]*\bts#", "".join(plans))
