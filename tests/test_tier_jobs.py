@@ -213,6 +213,13 @@ def test_an_exchange_of_points_finds_the_stored_windows_in_their_buckets(built,
     assert_tiers_hold(built, [row | {"doi": "moved"} if row["doi"] == "busy" else row for row in LOG])
 
 
+def test_a_repair_finds_the_stored_windows_in_their_buckets(built, read_by_bucket):
+    late = [write(9000, "busy", ago(days=2, seconds=0.25)), write(9001, "new", ago(hours=3))]
+    tiers.repair(built, take_in(built, late))
+    assert set(read_by_bucket) == {"true"}
+    assert_tiers_hold(built, LOG + late)
+
+
 def test_reconciliation_counts_the_rows_of_a_key_without_shuffling_them(built, monkeypatch):
     plans, materialize = [], tiers.materialize
 
