@@ -29,7 +29,7 @@ from groundswell.operators.rollup import (
     rows_above,
     sharing_a_window,
 )
-from groundswell.operators.skew import among
+from groundswell.operators.skew import among, crowded_in
 from groundswell.runtime import concurrently, literal_frame, materialize, session_setting, union_all
 from groundswell.settings import KPI_RETENTION_S, Tier
 from groundswell.sources.store import KPIS, RAW_TIER, ROLLED_TIERS, Store
@@ -58,9 +58,13 @@ def backfill(store: Store, log: DataFrame, stamps: Stamps) -> None:
     """Fill the given stamps of tiers straight from a write log. Rolled-up tiers lose whatever else they held."""
     rolled = {tier: span for tier, span in stamps.items() if not tier.is_raw}
     raw = TimeRange.hull(span for tier, span in stamps.items() if tier.is_raw)
-    steps = []
-    if rolled:
-        steps.append(lambda: store[ROLLED_TIERS].replace_groups(cascade(latest_points(log), rolled)))
+
+    def roll_up() -> None:
+        needed = TimeRange.hull(span.before_rollup(*tier.grains_s) for tier, span in rolled.items())
+        crowded = crowded_in(log.where(within(needed)), "doi")
+        store[ROLLED_TIERS].replace_groups(cascade(latest_points(log), rolled, crowded=crowded))
+
+    steps = [roll_up] if rolled else []
     if not raw.is_empty:
         steps.append(lambda: store_writes(store, log_writes(log.where(within(raw) & F.isnotnull("doi")))))
     concurrently(store.spark, *steps)
@@ -96,10 +100,18 @@ def _sources(
     return points, narrowed(table.versions(slices), store.rolled_tiers) if table.parts(slices) else None
 
 
-def _revise(store: Store, points: DataFrame, stored: DataFrame | None, revised: Mapping[Tier, Column]) -> Written:
+def _crowded_below(store: Store, stamps: Sequence[TimeRange]) -> Column:
+    """The test for the publications that have many of the raw tier's rows below some stamps of the finest tier."""
+    slices = [Slice(span.before_rollup(store.rolled_tiers[0].grain_s)) for span in stamps]
+    return crowded_in(store[RAW_TIER].versions(slices), "doi")
+
+
+def _revise(
+    store: Store, points: DataFrame, stored: DataFrame | None, revised: Mapping[Tier, Column], crowded: Column | None
+) -> Written:
     """Append the result of :func:`~groundswell.operators.rollup.revise_cascade`, for the windows that are intact."""
     intact = {tier: revised[tier] & within(stamps) for tier, stamps in store.intact_stamps().items()}
-    return store[ROLLED_TIERS].append(revise_cascade(points, stored, intact))
+    return store[ROLLED_TIERS].append(revise_cascade(points, stored, intact, crowded))
 
 
 def _stamps_above(store: Store, spans: Sequence[TimeRange]) -> dict[Tier, list[TimeRange]]:
@@ -110,7 +122,8 @@ def recompute(store: Store, stamps: Stamps) -> Written:
     """Recompute and store the given stamps of every rolled-up tier from the stored tier before it."""
     points, stored = _sources(store, {tier: [span] for tier, span in stamps.items()})
     revised = {tier: within(span) for tier, span in stamps.items()}
-    return _revise(store, points.withColumn("is_new", F.lit(True)), stored, revised)
+    crowded = _crowded_below(store, [stamps[store.rolled_tiers[0]]])
+    return _revise(store, points.withColumn("is_new", F.lit(True)), stored, revised, crowded)
 
 
 def rebuild(store: Store) -> Written:
@@ -161,7 +174,7 @@ def repair(store: Store, written: Written) -> Written:
     points, stored = _sources(store, stamps, above=written.rows)
     revised = dict.fromkeys(store.rolled_tiers, F.col("is_new"))
     with _joining_within_buckets(store):
-        return _revise(store, points.withColumn("is_new", written.is_new), stored, revised)
+        return _revise(store, points.withColumn("is_new", written.is_new), stored, revised, None)
 
 
 def roll_up_new(store: Store) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundswell.functions.time import shifted, window_end, within
-from groundswell.operators.points import POINT_IDENTITY, latest
+from groundswell.operators.points import POINT_IDENTITY
 from groundswell.operators.ranking import aggregate_with_medians
 from groundswell.runtime import union_all
 from groundswell.schemas import AVERAGED_FIELDS, SUMMED_FIELDS
@@ -98,14 +98,22 @@ def in_tier(rows: DataFrame, tier: Tier) -> DataFrame:
     return rows.select(F.lit(tier.name).alias("tier"), "*")
 
 
-def cascade(points: DataFrame, wanted: Stamps, aggregates: Mapping[str, Aggregate] = TIER_AGGREGATES) -> DataFrame:
-    """``(tier, doi, ts, *fields)`` for the wanted stamps of one chain's rolled-up tiers, from one pass over points."""
+def cascade(
+    points: DataFrame,
+    wanted: Stamps,
+    aggregates: Mapping[str, Aggregate] = TIER_AGGREGATES,
+    crowded: Column | None = None,
+) -> DataFrame:
+    """``(tier, doi, ts, *fields)`` for the wanted stamps of one chain's rolled-up tiers, all in one plan.
+
+    ``crowded`` is as in :func:`revise_cascade`.
+    """
     needed = TimeRange.hull(stamps.before_rollup(*tier.grains_s) for tier, stamps in wanted.items())
     rows = as_tier_fields(points.where(within(needed)).select("doi", "ts", *aggregates))
     if ASSOCIATIVE.issuperset(aggregates.values()):
         return _straight_to_each_tier(rows, wanted, aggregates)
     if PLAIN.issuperset(aggregates.values()) and any(len(tier.grains_s) > 2 for tier in wanted):
-        return _by_one_sort(rows, wanted, aggregates)
+        return _by_one_sort(rows, wanted, aggregates, crowded)
     return _tier_by_tier(rows, wanted, aggregates)
 
 
@@ -118,12 +126,14 @@ def _straight_to_each_tier(points: DataFrame, wanted: Stamps, aggregates: Mappin
     return stamped.groupBy("tier", "doi", "ts").agg(*_applied(aggregates))
 
 
-def _by_one_sort(points: DataFrame, wanted: Stamps, aggregates: Mapping[str, Aggregate]) -> DataFrame:
-    """Two shuffles, however many tiers there are. The rows come out dealt by DOI, as the stored tiers are."""
+def _by_one_sort(
+    points: DataFrame, wanted: Stamps, aggregates: Mapping[str, Aggregate], crowded: Column | None
+) -> DataFrame:
+    """At most two shuffles, however many tiers there are. The rows come out dealt by DOI, as the stored tiers are."""
     grains = max((tier.grains_s for tier in wanted), key=len)
     chain = [Tier(str(depth), grains[:depth]) for depth in range(1, len(grains) + 1)]
-    windows = _next_tier(points, window_end("ts", grains[0]), _applied(aggregates))
-    rows = _up_the_tiers(windows, None, dict.fromkeys(chain, F.lit(True)), aggregates)
+    everything = dict.fromkeys(chain, F.lit(True))
+    rows = _up_the_tiers(points.withColumn("is_new", F.lit(True)), None, everything, aggregates, crowded)
     names = (
         F.when((F.col("tier") == str(len(tier.grains_s))) & within(span), tier.name) for tier, span in wanted.items()
     )
@@ -139,7 +149,9 @@ def _tier_by_tier(rows: DataFrame, wanted: Stamps, aggregates: Mapping[str, Aggr
     return union_all(finished)
 
 
-def revise_cascade(points: DataFrame, stored: DataFrame | None, revised: Mapping[Tier, Column]) -> DataFrame:
+def revise_cascade(
+    points: DataFrame, stored: DataFrame | None, revised: Mapping[Tier, Column], crowded: Column | None = None
+) -> DataFrame:
     """Recompute some windows of tiers that already exist.
 
     ``revised`` gives for each tier, finest first, the condition that picks its windows. It may test their ``ts``,
@@ -148,12 +160,23 @@ def revise_cascade(points: DataFrame, stored: DataFrame | None, revised: Mapping
     Each tier rolls up the recomputed rows of the tier before it together with that ``tier``'s ``stored`` rows, of
     which the highest ``revision`` counts. So a coarse window stays whole when most of its points have expired.
 
-    After the first rollup the calendar bounds a publication's rows. So one shuffle by DOI serves all further tiers.
+    One shuffle by DOI serves all tiers. Publications that may have too many points for one task are rolled up once
+    before it, after which the calendar bounds their rows. These are all publications, unless a test from
+    :func:`~groundswell.operators.skew.crowded_in` tells the ``crowded`` ones. The result is the same either way.
     """
-    finest, *_ = revised
-    columns = [*_applied(TIER_AGGREGATES), F.bool_or("is_new").alias("is_new")]
-    windows = _next_tier(as_tier_fields(points), window_end("ts", finest.grain_s), columns).where(revised[finest])
-    return _up_the_tiers(windows, stored, revised, TIER_AGGREGATES)
+    return _up_the_tiers(as_tier_fields(points), stored, revised, TIER_AGGREGATES, crowded)
+
+
+def _stamped(points: DataFrame, grain_s: int, aggregates: Mapping[str, Aggregate], crowded: Column | None) -> DataFrame:
+    """The points with the end of their window as ``ts``. The ``crowded`` ones are merged into one row per window.
+
+    Rolling up such a row again leaves it as it is, for every :data:`PLAIN` aggregate.
+    """
+    stamp, columns = window_end("ts", grain_s), [*_applied(aggregates), F.bool_or("is_new").alias("is_new")]
+    if crowded is None:
+        return _next_tier(points, stamp, columns)
+    others = points.where(~crowded).select("doi", stamp.alias("ts"), *aggregates, "is_new")
+    return _next_tier(points.where(crowded), stamp, columns).unionByName(others)
 
 
 def _with_stamps(rows: DataFrame, tiers: Sequence[Tier], names: Sequence[str]) -> DataFrame:
@@ -168,39 +191,46 @@ def _with_stamps(rows: DataFrame, tiers: Sequence[Tier], names: Sequence[str]) -
 
 
 def _up_the_tiers(
-    windows: DataFrame, stored: DataFrame | None, revised: Mapping[Tier, Column], aggregates: Mapping[str, Aggregate]
+    points: DataFrame,
+    stored: DataFrame | None,
+    revised: Mapping[Tier, Column],
+    aggregates: Mapping[str, Aggregate],
+    crowded: Column | None,
 ) -> DataFrame:
-    """The ``windows`` of the finest tier and the ``revised`` ones above, as :func:`revise_cascade` defines them.
+    """The ``revised`` windows above some ``points``, as :func:`revise_cascade` defines them.
 
     Sorted by DOI and by their stamps from the coarsest down, the rows of every window of every tier lie together. So
     one sort serves all tiers, and beyond it a task holds only a window per tier. The first row of a recomputed window
     takes on its values and ``stands`` for it in the next tier; in any other window the stored row does.
     """
-    finest, *coarser = tiers = list(revised)
+    finest, *_ = tiers = list(revised)
     stamps = [f"stamp_{depth}" for depth in range(len(tiers))]
-    is_new, stands = F.col("is_new"), F.col("stands")
+    is_new, is_stored, stands = F.col("is_new"), F.col("is_stored"), F.col("stands")
 
     def finished(tier: Tier) -> Column:
         return F.when(is_new, F.struct(F.lit(tier.name).alias("tier"), "ts", *aggregates))
 
-    rows = in_tier(windows, finest).withColumn("is_new", F.lit(True))
-    if stored is not None:
-        rows = rows.unionByName(stored.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
-    rows = _with_stamps(rows.repartition("doi"), tiers, stamps)
+    rows = in_tier(_stamped(points, finest.grain_s, aggregates, crowded), finest).withColumn("is_stored", F.lit(False))
+    latest_stored_first = [is_stored.desc()]
     if stored is not None:
-        rows = latest(rows, ["doi", *reversed(stamps)], ["is_new", "revision"])
-    rows = rows.withColumns({"stands": F.col("tier") == finest.name, "finished_0": finished(finest)})
-    for depth, tier in enumerate(coarser, start=1):
-        in_order = Window.partitionBy("doi", *reversed(stamps[depth:])).orderBy(*reversed(stamps[:depth]))
+        rows = rows.unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+        latest_stored_first.append(F.desc("revision"))
+    rows = _with_stamps(rows.repartition("doi"), tiers, stamps).withColumn("stands", ~is_stored)
+    for depth, tier in enumerate(tiers):
+        order = reversed(stamps[:depth]) if depth else latest_stored_first
+        in_order = Window.partitionBy("doi", *reversed(stamps[depth:])).orderBy(*order)
         whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         values = {f"all_{name}": how(F.when(stands, F.col(name))).over(whole) for name, how in aggregates.items()}
         # Without a source row, ``is_new`` is null.
         about = {"ts": F.timestamp_seconds(stamps[depth]), "is_new": F.max(F.when(stands, is_new)).over(whole)}
         rows = rows.withColumns(values | about | {"is_first": F.row_number().over(in_order) == 1})
+        if not depth:
+            # This drops the merged points, and the superseded stored rows of every tier.
+            rows = rows.where("is_first")
         is_recomputed = F.isnotnull(is_new) & revised[tier]
         carries = is_recomputed & F.col("is_first")
         taken = {name: F.when(carries, F.col(f"all_{name}")).otherwise(F.col(name)) for name in aggregates}
-        roles = {"is_new": carries, "stands": carries | (~is_recomputed & (F.col("tier") == tier.name))}
+        roles = {"is_new": carries, "stands": carries | (~is_recomputed & is_stored & (F.col("tier") == tier.name))}
         rows = rows.withColumns(taken | roles).withColumn(f"finished_{depth}", finished(tier))
     results = F.inline(F.array(*(f"finished_{depth}" for depth in range(len(tiers)))))
     return rows.select("doi", results).where("tier IS NOT NULL").select("tier", "doi", "ts", *aggregates)
