@@ -11,7 +11,7 @@ from groundswell.functions.time import within
 from groundswell.operators.lookback import Lookback, RunTimes
 from groundswell.operators.rollup import tier_aggregates
 from groundswell.operators.series import dense_series
-from groundswell.runtime import scratch_folder
+from groundswell.runtime import COMPRESSION, scratch_folder
 from groundswell.settings import HORIZONS, Horizon
 from groundswell.sources.inputs import Inputs
 from groundswell.sources.store import Store
@@ -38,4 +38,5 @@ def series_in(inputs: Inputs, horizons: Sequence[Horizon], as_of: datetime) -> D
 
 def deliver_writes(inputs: Inputs, inbox: str, arrived: TimeRange) -> None:
     """Add the rows of the write log that were made in a range of time to a folder, as the files of that time."""
-    inputs["raw_points"].where(within(arrived, "written_at")).write.mode("append").parquet(inbox)
+    writes = inputs["raw_points"].where(within(arrived, "written_at"))
+    writes.write.parquet(inbox, mode="append", compression=COMPRESSION)

@@ -1,16 +1,20 @@
 """A rollup holds only the windows of crowded publications in hash tables, and shuffles all other points once."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from groundswell.jobs.timetable import run_timetable
 from groundswell.operators import skew
 from groundswell.operators.rollup import TIER_AGGREGATES, revise_cascade
 from groundswell.plans import tiers as tier_plans
 from groundswell.plans import tiers_sql
+from groundswell.plans.common import deliver_writes
 from groundswell.sources.inputs import Inputs
 from groundswell.sources.layout import Layout
+from groundswell.timeline import ALL_TIME
 from tests.awkward import write_awkward_tables
-from tests.support import ago, assert_same_rows, rows_of, run_sql, save_table, write
+from tests.support import NOW, ago, assert_same_rows, files_below, rows_of, run_sql, save_table, write
 from tests.test_task_sizes import ROLLED, one_tier_after_another
 
 QUIET = 1000
@@ -32,6 +36,11 @@ def total_of(rows, operator, metric):
     return below(rows._jdf.queryExecution().executedPlan())
 
 
+def codecs_below(folder):
+    files = [pq.read_metadata(file) for file in files_below(folder) if file.endswith(".parquet")]
+    return {file.row_group(0).column(0).compression for file in files if file.num_row_groups}
+
+
 @pytest.fixture
 def tables(tmp_path):
     """Input tables with one busy publication among many that have a post on each of two days."""
@@ -76,3 +85,12 @@ def test_the_tiers_are_the_same_whichever_publications_are_crowded(spark, awkwar
 def test_a_catch_up_hashes_few_windows(spark, tables, hashed):
     assert_same_rows(tier_plans.rollup_catch_up(spark, tables), run_sql(tiers_sql.ROLLUP_CATCH_UP, tables))
     assert len(hashed) == 2 and 0 < min(hashed) and max(hashed) < QUIET / 2
+
+
+def test_a_timetable_gets_compact_deliveries_and_hashes_few_windows(spark, tables, tmp_path, hashed):
+    inbox = str(tmp_path / "inbox")
+    deliver_writes(Inputs(spark, tables), inbox, ALL_TIME)
+    assert codecs_below(inbox) == {"ZSTD"}
+    inputs = Inputs(spark, tables, paths={"raw_points": inbox})
+    run_timetable(inputs, str(tmp_path / "store"), ago(minutes=4), NOW, [], ["log", "rollup"])
+    assert len(hashed) == 1 and 0 < hashed[0] < QUIET / 2
