@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.functions.time import window_number
-from groundswell.runtime import empty_frame, session_setting
+from groundswell.runtime import COMPRESSION, empty_frame, session_setting
 from groundswell.schemas import Columns, ddl
 from groundswell.sources.files import Folder
 from groundswell.timeline import ALL_TIME, DAY_S, SECOND_US, TimeRange
@@ -169,11 +169,12 @@ class Layout:
 
     @property
     def _options(self) -> dict[str, str]:
+        options = {"compression": COMPRESSION}
         if not self._spec.sought_by:
-            return {}
+            return options
         # An adaptive filter is as small as the values of its row group allow.
         switches = f"enabled#{self._spec.sought_by}", "adaptive.enabled"
-        return {f"parquet.bloom.filter.{switch}": "true" for switch in switches}
+        return options | {f"parquet.bloom.filter.{switch}": "true" for switch in switches}
 
     def _catalog_name(self, path: str) -> str:
         digest = hashlib.sha256(repr((path, self._spec, self._buckets)).encode()).hexdigest()

@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from groundswell.jobs import tiers
+from groundswell.jobs.compaction import compact
 from groundswell.jobs.timetable import run_timetable
 from groundswell.operators import skew
 from groundswell.operators.rollup import TIER_AGGREGATES, revise_cascade
@@ -94,3 +96,11 @@ def test_a_timetable_gets_compact_deliveries_and_hashes_few_windows(spark, table
     inputs = Inputs(spark, tables, paths={"raw_points": inbox})
     run_timetable(inputs, str(tmp_path / "store"), ago(minutes=4), NOW, [], ["log", "rollup"])
     assert len(hashed) == 1 and 0 < hashed[0] < QUIET / 2
+
+
+def test_full_tiers_hash_few_windows_and_stay_compact_through_an_expiry(spark, tables, store, hashed):
+    tiers.build(store, Inputs(spark, tables)["raw_points"])
+    assert len(hashed) == 1 and 0 < hashed[0] < QUIET / 2
+    tiers.expire(store, NOW)
+    compact(store, thorough=True)
+    assert codecs_below(store.root) == {"ZSTD"}
