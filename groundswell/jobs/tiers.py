@@ -23,8 +23,8 @@ from groundswell.operators.points import POINT_IDENTITY, latest_points, stretche
 from groundswell.operators.rollup import (
     TIER_ROW,
     Stamps,
+    beside_points,
     cascade,
-    in_tier,
     revise_cascade,
     rows_above,
     sharing_a_window,
@@ -87,17 +87,20 @@ def _sources(
     buckets and row groups of all others.
     """
     finest, table = store.rolled_tiers[0], store[ROLLED_TIERS]
-    may_matter = None if above is None else among(above, "doi")
 
     def read_for(tier: Tier, group: str | None) -> list[Slice]:
         return [Slice(span.before_rollup(tier.grain_s), group) for span in stamps[tier]]
 
-    def narrowed(rows: DataFrame, chain: Sequence[Tier]) -> DataFrame:
-        return rows if above is None else sharing_a_window(rows.where(may_matter), chain, above)
-
-    points = narrowed(in_tier(store[RAW_TIER].current(read_for(finest, None)), store.raw_tier), store.tiers[:2])
+    points = store[RAW_TIER].current(read_for(finest, None))
     slices = [each for source, tier in pairwise(store.rolled_tiers) for each in read_for(tier, source.name)]
-    return points, narrowed(table.versions(slices), store.rolled_tiers) if table.parts(slices) else None
+    stored = table.versions(slices) if table.parts(slices) else None
+    if above is None:
+        return points, stored
+    may_matter = among(above, "doi")
+    return (
+        beside_points(points.where(may_matter), finest.grain_s, above),
+        None if stored is None else sharing_a_window(stored.where(may_matter), store.rolled_tiers, above),
+    )
 
 
 def _crowded_below(store: Store, stamps: Sequence[TimeRange]) -> Column:

@@ -242,6 +242,16 @@ def rows_above(points: DataFrame, tiers: Sequence[Tier]) -> DataFrame:
     return points.unpivot("doi", stamps, "tier", "ts").distinct()
 
 
+def beside_points(rows: DataFrame, grain_s: int, points: DataFrame) -> DataFrame:
+    """The ``rows`` that share their DOI and their window of ``grain_s`` seconds with one of ``points``.
+
+    The join has the very keys of a rollup to that grain, so one shuffle serves both.
+    """
+    stamp = window_end("ts", grain_s)
+    touched = points.select(stamp.alias("touched_stamp"), F.col("doi").alias("touched_doi")).distinct()
+    return rows.join(touched, (stamp == F.col("touched_stamp")) & (F.col("doi") == F.col("touched_doi")), "left_semi")
+
+
 def sharing_a_window(rows: DataFrame, chain: Sequence[Tier], points: DataFrame) -> DataFrame:
     """The ``rows`` that share a window with one of ``points`` in the tier that follows their ``tier`` in ``chain``."""
 

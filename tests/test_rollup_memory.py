@@ -12,11 +12,15 @@ from groundswell.operators.rollup import TIER_AGGREGATES, revise_cascade
 from groundswell.plans import tiers as tier_plans
 from groundswell.plans import tiers_sql
 from groundswell.plans.common import deliver_writes
+from groundswell.runtime import session_setting
 from groundswell.sources.inputs import Inputs
 from groundswell.sources.layout import Layout
+from groundswell.sources.store import ROLLED_TIERS
+from groundswell.sources.streams import Batch
+from groundswell.streaming.tiers import update_tiers
 from groundswell.timeline import ALL_TIME
 from tests.awkward import write_awkward_tables
-from tests.support import NOW, ago, assert_same_rows, files_below, rows_of, run_sql, save_table, write
+from tests.support import NOW, ago, assert_same_rows, executed_plan, files_below, rows_of, run_sql, save_table, write
 from tests.test_task_sizes import ROLLED, one_tier_after_another
 
 QUIET = 1000
@@ -104,3 +108,20 @@ def test_full_tiers_hash_few_windows_and_stay_compact_through_an_expiry(spark, t
     tiers.expire(store, NOW)
     compact(store, thorough=True)
     assert codecs_below(store.root) == {"ZSTD"}
+
+
+def test_a_later_batch_rolls_up_its_points_where_the_join_has_left_them(spark, tables, store, monkeypatch):
+    inputs, plans = Inputs(spark, tables), []
+
+    def watched(*arguments):
+        plans.append(executed_plan(rows := revise_cascade(*arguments)))
+        return rows
+
+    update_tiers(store, Batch(inputs["raw_points"].where("seq % 3 = 0"), "first"))
+    monkeypatch.setattr(tiers, "revise_cascade", watched)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        update_tiers(store, Batch(inputs["raw_points"].where("seq % 3 > 0"), "second"))
+    (plan,) = plans
+    above_partial_rollup = plan[: plan.index("partial_sum")].splitlines()[-2]
+    assert "HashAggregate" in above_partial_rollup
+    assert_same_rows(store[ROLLED_TIERS].read(), one_tier_after_another(inputs.points()))
