@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from groundswell.jobs import tiers
 from groundswell.jobs.compaction import compact
 from groundswell.jobs.timetable import run_timetable
+from groundswell.jobs.worker import run_cycle
 from groundswell.operators import skew
 from groundswell.operators.rollup import TIER_AGGREGATES, revise_cascade
 from groundswell.plans import tiers as tier_plans
@@ -125,3 +126,10 @@ def test_a_later_batch_rolls_up_its_points_where_the_join_has_left_them(spark, t
     above_partial_rollup = plan[: plan.index("partial_sum")].splitlines()[-2]
     assert "HashAggregate" in above_partial_rollup
     assert_same_rows(store[ROLLED_TIERS].read(), one_tier_after_another(inputs.points()))
+
+
+def test_a_first_cycle_hashes_few_windows(spark, tables, tmp_path, hashed):
+    inputs = Inputs(spark, tables)
+    store = run_cycle(inputs, str(tmp_path / "store"), NOW, stages=["log", "rollup"])
+    assert len(hashed) == 1 and 0 < hashed[0] < QUIET / 2
+    assert_same_rows(store[ROLLED_TIERS].read(), one_tier_after_another(inputs.points()))
