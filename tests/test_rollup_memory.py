@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from groundswell.jobs import tiers
+from groundswell.jobs import intake, tiers
 from groundswell.jobs.compaction import compact
 from groundswell.jobs.timetable import run_timetable
 from groundswell.jobs.worker import run_cycle
@@ -133,3 +133,13 @@ def test_a_first_cycle_hashes_few_windows(spark, tables, tmp_path, hashed):
     store = run_cycle(inputs, str(tmp_path / "store"), NOW, stages=["log", "rollup"])
     assert len(hashed) == 1 and 0 < hashed[0] < QUIET / 2
     assert_same_rows(store[ROLLED_TIERS].read(), one_tier_after_another(inputs.points()))
+
+
+def test_points_that_were_taken_in_twice_hash_few_windows_and_count_once(spark, tables, store, tmp_path, hashed):
+    inputs, inbox = Inputs(spark, tables), str(tmp_path / "inbox")
+    for _ in range(2):
+        deliver_writes(inputs, inbox, ALL_TIME)
+        intake.take_in_log(store, inbox)
+    tiers.roll_up_new(store)
+    assert len(hashed) == 1 and 0 < hashed[0] < QUIET / 2
+    assert_same_rows(store[ROLLED_TIERS].read(), one_tier_after_another(inputs.points()))
