@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from groundswell.functions.time import within
-from groundswell.runtime import shared_folder
+from groundswell.runtime import COMPRESSION, shared_folder
 from groundswell.schemas import INPUTS, ddl
 from groundswell.sources.files import Folder
 from groundswell.timeline import TimeRange
@@ -89,7 +89,8 @@ def replay(log: DataFrame, arrival: str, deliveries: int) -> Iterator[str]:
     inbox = shared.new_subfolder("groundswell-inbox")
     try:
         for bounds in pairwise([None, *sorted(set(cuts or [])), None]):
-            log.where(within(TimeRange(*bounds), arrival)).write.mode("append").parquet(f"{shared.path}/{inbox}")
+            part = log.where(within(TimeRange(*bounds), arrival))
+            part.write.parquet(f"{shared.path}/{inbox}", mode="append", compression=COMPRESSION)
             yield f"{shared.path}/{inbox}"
     finally:
         shared.remove(inbox)

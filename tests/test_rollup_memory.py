@@ -17,7 +17,7 @@ from groundswell.runtime import session_setting
 from groundswell.sources.inputs import Inputs
 from groundswell.sources.layout import Layout
 from groundswell.sources.store import ROLLED_TIERS
-from groundswell.sources.streams import Batch
+from groundswell.sources.streams import Batch, replay
 from groundswell.streaming.tiers import update_tiers
 from groundswell.timeline import ALL_TIME
 from tests.awkward import write_awkward_tables
@@ -143,3 +143,10 @@ def test_points_that_were_taken_in_twice_hash_few_windows_and_count_once(spark,
     tiers.roll_up_new(store)
     assert len(hashed) == 1 and 0 < hashed[0] < QUIET / 2
     assert_same_rows(store[ROLLED_TIERS].read(), one_tier_after_another(inputs.points()))
+
+
+def test_a_replay_is_compact_and_its_first_batch_hashes_few_windows(spark, tables, store, hashed):
+    for inbox in replay(Inputs(spark, tables)["raw_points"], "written_at", 1):
+        assert codecs_below(inbox.removeprefix("file:")) == {"ZSTD"}
+        update_tiers(store, Batch(spark.read.parquet(inbox), "first"))
+    assert len(hashed) == 1 and 0 < hashed[0] < QUIET / 2
