@@ -88,15 +88,18 @@ class Lookback:
         horizons: Sequence[Horizon],
         as_of: RunTimes,
         aggregates: Mapping[str, Aggregate] = TIER_AGGREGATES,
+        crowded: Column | None = None,
     ) -> Lookback:
-        """Roll up just the points and fields that the runs need, without storing any tier."""
+        """Roll up just the points and fields that the runs need, without storing any tier.
+
+        ``crowded`` is as in :func:`~groundswell.operators.rollup.revise_cascade`.
+        """
         stamps = stamps_read(horizons, as_of)
         fields = as_tier_fields(points.select("doi", "ts", *aggregates))
         raw = [in_tier(fields.where(within(span)), tier) for tier, span in stamps.items() if tier.is_raw]
         rolled = {tier: span for tier, span in stamps.items() if not tier.is_raw}
-        return cls.from_tiers(
-            union_all(raw) if raw else None, cascade(fields, rolled, aggregates) if rolled else None, horizons, as_of
-        )
+        windows = cascade(fields, rolled, aggregates, crowded) if rolled else None
+        return cls.from_tiers(union_all(raw) if raw else None, windows, horizons, as_of)
 
     @cached_property
     def rows(self) -> DataFrame:

@@ -11,6 +11,7 @@ from groundswell.jobs import catalogue, publish
 from groundswell.operators import authors, digest, topics
 from groundswell.operators.charts import with_publication
 from groundswell.operators.lookback import Lookback
+from groundswell.operators.skew import crowded_in
 from groundswell.operators.trends import eligible_scores
 from groundswell.plans.charts import listed_charts
 from groundswell.plans.common import RUN_TIME, new_store
@@ -68,7 +69,9 @@ def topic_leaderboard(spark: SparkSession, data_dir: str, as_of: datetime = RUN_
     """
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs, inputs.horizons())
-    publish.publish_trends(store, Lookback.from_points(inputs.points(), store.horizons, as_of).materialized())
+    crowded = crowded_in(inputs["raw_points"], "doi")
+    lookback = Lookback.from_points(inputs.points(), store.horizons, as_of, crowded=crowded)
+    publish.publish_trends(store, lookback.materialized())
     publish.refresh_topic_table(store, store[SNAPSHOT].read(), inputs)
     return publish.read_topic_table(store).drop("computed_at", "topic")
 

@@ -9,10 +9,12 @@ from groundswell.jobs.compaction import compact
 from groundswell.jobs.timetable import run_timetable
 from groundswell.jobs.worker import run_cycle
 from groundswell.operators import skew
+from groundswell.operators.lookback import Lookback
 from groundswell.operators.rollup import TIER_AGGREGATES, revise_cascade
 from groundswell.plans import tiers as tier_plans
 from groundswell.plans import tiers_sql
 from groundswell.plans.common import deliver_writes
+from groundswell.plans.topics import topic_leaderboard
 from groundswell.runtime import session_setting
 from groundswell.sources.inputs import Inputs
 from groundswell.sources.layout import Layout
@@ -150,3 +152,17 @@ def test_a_replay_is_compact_and_its_first_batch_hashes_few_windows(spark, table
         assert codecs_below(inbox.removeprefix("file:")) == {"ZSTD"}
         update_tiers(store, Batch(spark.read.parquet(inbox), "first"))
     assert len(hashed) == 1 and 0 < hashed[0] < QUIET / 2
+
+
+def test_a_leaderboard_shuffles_a_point_once_for_its_last_write_and_once_for_all_tiers(spark, tables, monkeypatch):
+    shuffled = []
+
+    def count_and_stop(lookback):
+        shuffled.append(total_of(lookback.rolled, "ShuffleExchangeExec", "shuffleRecordsWritten"))
+        raise InterruptedError
+
+    monkeypatch.setattr(Lookback, "materialized", count_and_stop)
+    with pytest.raises(InterruptedError):
+        topic_leaderboard(spark, tables)
+    points = Inputs(spark, tables).points().count()
+    assert points < shuffled[0] <= 2 * points
