@@ -4,13 +4,16 @@ import re
 
 import pytest
 
-from groundswell.jobs import intake
+from groundswell.jobs import intake, tiers
 from groundswell.operators import skew
+from groundswell.runtime import session_setting
 from groundswell.schemas import INPUTS
 from groundswell.sources.layout import Layout
-from groundswell.sources.store import MESSAGE_OUTCOMES, RAW_TIER, REJECTED_MESSAGES
-from tests.support import executed_plan, rows_of, save_table
+from groundswell.sources.store import MESSAGE_OUTCOMES, RAW_TIER, REJECTED_MESSAGES, ROLLED_TIERS
+from tests.support import ago, assert_same_rows, executed_plan, rows_of, save_table, write
 from tests.test_intake import message
+from tests.test_rollup_memory import QUIET, total_of
+from tests.test_task_sizes import one_tier_after_another
 
 
 @pytest.fixture
@@ -39,6 +42,15 @@ def plans(monkeypatch):
     return found
 
 
+@pytest.fixture
+def logged(store, tmp_path):
+    """Tiers with a point each of many quiet publications, and one a few seconds after the messages on another."""
+    log = [write(seq, f"quiet/{seq}" if seq else "a", ago(seconds=3595), score=100) for seq in range(QUIET)]
+    save_table(tmp_path, "raw_points", log)
+    intake.take_in_log(store, str(tmp_path / "raw_points.parquet"))
+    tiers.roll_up_new(store)
+
+
 def test_the_offsets_of_a_large_backlog_are_not_broadcast(store, deliver, plans):
     first = [message(1), message(2), message(3, None), message(4, "b")]
     deliver("first", first)
@@ -49,3 +61,29 @@ def test_the_offsets_of_a_large_backlog_are_not_broadcast(store, deliver, plans)
     assert rows_of(store[MESSAGE_OUTCOMES].read(), "msg_offset", "outcome") == list(enumerate(outcomes, start=1))
     assert rows_of(store[RAW_TIER].read(), "seq") == [(2,), (5,), (6,)]
     assert rows_of(store[REJECTED_MESSAGES].read(), "msg_offset") == [(3,)]
+
+
+def test_the_windows_of_a_large_delivery_are_not_broadcast(store, logged, deliver, plans):
+    deliver("late", [message(1), message(2, "b"), message(3, "quiet/7")])
+    tiers.roll_up_new(store)
+    broadcasts = re.findall(r"BroadcastHashJoin .*", plans[-1])
+    assert broadcasts and all("sieve_word" in join for join in broadcasts)
+    assert_same_rows(store[ROLLED_TIERS].read(), one_tier_after_another(store[RAW_TIER].read()))
+
+
+def test_a_report_does_not_shuffle_the_windows_without_messages(spark, store, logged, deliver):
+    deliver("late", [message(1), message(2, "b"), message(3, None)])
+    tiers.roll_up_new(store)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        report = intake.message_report(store)
+        assert total_of(report, "ShuffleExchangeExec", "shuffleRecordsWritten") < QUIET / 10
+    assert rows_of(report, "msg_offset", "stored_offset", "window_score") == [(1, 1, 101), (2, 2, 2), (3, None, None)]
+
+
+@pytest.mark.parametrize(("words", "most_passing"), [(1, 10_000), (2**20, 1010)])
+def test_a_sieve_loses_no_wanted_row_however_full_it_is(spark, monkeypatch, words, most_passing):
+    monkeypatch.setattr(skew, "SIEVE_WORDS", words)
+    rows = spark.range(10_000).selectExpr("id", "nullif(string(id % 5000), '0') AS doi")
+    wanted = rows.where("id % 10 = 0")
+    passing = rows_of(skew.sifted(rows, wanted, "doi"), "id")
+    assert set(rows_of(wanted, "id")) <= set(passing) and len(set(passing)) == len(passing) <= most_passing
